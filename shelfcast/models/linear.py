@@ -1,0 +1,87 @@
+"""Backtesting thousands of least-squares models in two passes over the feature table.
+
+A linear fit needs only the sums of products of its columns. One pass gathers these for each month; any range of months
+and any choice of inputs is then a small system of equations. A second pass scores all models on their holdouts.
+"""
+
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+RIDGE = 1e-9
+"""Just enough shrinkage to give duplicate and all-zero inputs a solution."""
+
+
+@dataclass(frozen=True, order=True)
+class LinearTrial:
+    """A fit of `y` on `inputs` over `[train_start, holdout_start)`, scored on `[holdout_start, holdout_end)`."""
+
+    inputs: tuple[str, ...]
+    train_start: str
+    holdout_start: str
+    holdout_end: str
+
+
+def score_trials(rows: DataFrame, trials: Collection[LinearTrial]) -> dict[LinearTrial, float]:
+    """The RMSE, in units, of each trial that has training and holdout rows. A missing input counts as 0."""
+    inputs = sorted({column for trial in trials for column in trial.inputs})
+    numbers = [F.coalesce(F.col(column).cast("double"), F.lit(0.0)) for column in inputs]
+    matrix = rows.select("period", F.lit(1.0), *numbers, "y").toDF("period", *map(str, range(len(inputs) + 2)))
+    products = _monthly_products(matrix)
+
+    fitted = {}
+    for trial in sorted(set(trials)):
+        months = [sums for period, sums in products.items() if trial.train_start <= period < trial.holdout_start]
+        if months:
+            fitted[trial] = _solve(sum(months), [0, *(1 + inputs.index(column) for column in trial.inputs)])
+    return _holdout_rmse(matrix, list(fitted), np.array(list(fitted.values()))) if fitted else {}
+
+
+def _monthly_products(matrix: DataFrame) -> dict[str, np.ndarray]:
+    """For each period, the sums of products of all other columns: a size that doesn't depend on the number of rows."""
+    width = len(matrix.columns) - 1
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
+        for batch in batches:
+            for period, month in batch.set_index("period").groupby("period"):
+                block = month.to_numpy()
+                sums[period] = sums.get(period, 0) + block.T @ block
+        for period, products in sums.items():
+            cells = np.flatnonzero(np.triu(products))
+            yield pd.DataFrame({"period": period, "cell": cells, "value": products.ravel()[cells]})
+
+    partial = matrix.mapInPandas(partial_sums, "period string, cell bigint, value double")
+    totals = partial.groupBy("period", "cell").agg(F.sum("value").alias("value")).toArrow().to_pandas()
+    products = {}
+    for period, cells in totals.groupby("period"):
+        upper = np.bincount(cells["cell"], cells["value"], width * width).reshape(width, width)
+        products[period] = upper + np.triu(upper, 1).T
+    return products
+
+
+def _solve(products: np.ndarray, used: Sequence[int]) -> np.ndarray:
+    """The coefficients that best give the last column from the `used` ones; 0 for all others."""
+    means, coefficients = products / products[0, 0], np.zeros(len(products) - 1)
+    coefficients[used] = np.linalg.solve(means[np.ix_(used, used)] + RIDGE * np.eye(len(used)), means[used, -1])
+    return coefficients
+
+
+def _holdout_rmse(matrix: DataFrame, trials: list[LinearTrial], coefficients: np.ndarray) -> dict[LinearTrial, float]:
+    holdouts = [(trial.holdout_start, trial.holdout_end) for trial in trials]
+
+    def partial_errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for period, month in batch.set_index("period").groupby("period"):
+                block, scored = month.to_numpy(), np.flatnonzero([start <= period < end for start, end in holdouts])
+                errors = np.expm1(block[:, :-1] @ coefficients[scored].T) - np.expm1(block[:, -1:])
+                yield pd.DataFrame({"trial": scored, "n_rows": len(block), "squares": np.square(errors).sum(axis=0)})
+
+    held_out = matrix.where(F.col("period") >= min(holdouts)[0])
+    partial = held_out.mapInPandas(partial_errors, "trial bigint, n_rows bigint, squares double")
+    scores = partial.groupBy("trial").agg(F.sqrt(F.sum("squares") / F.sum("n_rows")))
+    return {trials[at]: rmse for at, rmse in scores.collect()}

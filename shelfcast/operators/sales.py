@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import finite, total
 from shelfcast.functions.periods import month_of_day, parse_sale_date, to_period, weekday_name
 from shelfcast.functions.text import interaction_key
+from shelfcast.operators.joins import with_pinned
 from shelfcast.settings import SERIES_KEY, Calendar
 
 
@@ -20,8 +21,7 @@ def type_sales(raw: DataFrame, strict: bool = False) -> DataFrame:
     day = parse_sale_date(F.col("sale_date"))
     if strict:
         day = F.coalesce(day, F.raise_error(F.concat_ws(" ", F.lit("unreadable sale_date:"), "sale_date")))
-    # Catalyst copies a projected expression into every later filter; a generated column is computed just once.
-    dated = raw.withColumn("sale_day", F.explode(F.array(day))).withColumn("month_no", month_of_day(F.col("sale_day")))
+    dated = with_pinned(raw, "sale_day", day).withColumn("month_no", month_of_day(F.col("sale_day")))
     return dated.withColumns(
         {
             "period": to_period(F.col("month_no")),
@@ -34,9 +34,9 @@ def type_sales(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def valid_sales(raw: DataFrame, strict: bool = False) -> DataFrame:
+def valid_sales(raw: DataFrame) -> DataFrame:
     """The typed sales that have both ids and a real date. Repeats, returns and unknown ids are all valid."""
-    return type_sales(raw, strict).where(_has_key() & F.col("sale_day").isNotNull()).drop("reject_reason")
+    return type_sales(raw).where(_has_key() & F.col("sale_day").isNotNull()).drop("reject_reason")
 
 
 def rejected_sales(raw: DataFrame, strict: bool = False) -> DataFrame:

@@ -71,7 +71,7 @@ def features_at_forecast(
 
     named = [value.alias(name) for name, value in features.items()]
     sold = history_totals(sales, calendar).groupBy(*SERIES_KEY).agg(*named)
-    return universe.join(sold.hint("merge"), list(SERIES_KEY), "left").fillna(0, list(features))
+    return universe.join(sold, list(SERIES_KEY), "left").select(*universe.columns, *features).fillna(0, list(features))
 
 
 def in_time_order(series: Sequence[str] = FORECAST_KEY) -> WindowSpec:

@@ -3,7 +3,7 @@
 Texts come as `doc_id` and `text`. Term counts are `doc_id`, `term` and `term_count`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import ngram_order, tokens
@@ -28,7 +28,8 @@ def count_terms(texts: DataFrame, ngram_range: tuple[int, int] = WORDS_AND_PAIRS
         raise ValueError(f"ngram_range must be two lengths in ascending order, not {ngram_range}")
     # Texts are smaller than their terms, so shuffle those: counting then needs no further shuffle.
     words = texts.repartition("doc_id").select("doc_id", tokens(F.col("text")).alias("words"))
-    starts = words.select("doc_id", "words", F.posexplode("words").alias("at", "word"))
+    # For an inner explode, Catalyst would tokenize a second time just to filter out the empty texts.
+    starts = words.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
     ngrams = [
         F.concat("word", *(F.concat(F.lit(" "), F.get("words", F.col("at") + step)) for step in range(1, length)))
         for length in range(shortest, longest + 1)
@@ -59,11 +60,10 @@ def distinct_terms(vocabulary: DataFrame) -> DataFrame:
     return groups.agg(preferred.alias("term"), F.count("*").cast("int").alias("group_size"))
 
 
-def duplicate_terms(vocabulary: DataFrame) -> DataFrame:
-    """The terms that `distinct_terms` drops, each with the `kept_term` that stands for it."""
-    groups = distinct_terms(vocabulary).where(F.col("group_size") > 1).withColumnRenamed("term", "kept_term")
-    members = lookup(vocabulary, groups, ["fingerprint", "doc_count"], "inner")
-    return members.where(F.col("term") != F.col("kept_term")).select("term", "kept_term", "group_size", "doc_count")
+def with_kept_term(vocabulary: DataFrame) -> DataFrame:
+    """Add the `kept_term` that stands for each term among the `distinct_terms`, and their `group_size`."""
+    groups = distinct_terms(vocabulary).withColumnRenamed("term", "kept_term")
+    return lookup(vocabulary, groups, ["fingerprint", "doc_count"], "inner").drop("fingerprint")
 
 
 def keep_terms(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -76,40 +76,60 @@ def bag_of_words(counts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     return keep_terms(counts, distinct_terms(term_vocabulary(counts, min_docs)))
 
 
-def tfidf(counts: DataFrame, n_texts: int, min_docs: int = MIN_DOCS) -> DataFrame:
-    """The `weight` of each term that is not rare: count times smoothed IDF, scaled to unit length in each text.
+def tfidf(counts: DataFrame, vocabulary: DataFrame, n_texts: int) -> DataFrame:
+    """The `weight` of each of the vocabulary's terms: count times smoothed IDF, scaled to unit length in each text.
 
     `n_texts` includes the texts without any term.
     """
     idf = F.log((1 + n_texts) / (1 + F.col("doc_count"))) + 1
-    rarity = term_vocabulary(counts, min_docs).select("term", idf.alias("idf"))
+    rarity = vocabulary.select("term", idf.alias("idf"))
     raw = F.col("term_count") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("doc_id")))
     return lookup(counts, rarity, "term", "inner").select("doc_id", "term", (raw / length).alias("weight"))
 
 
-def term_matrix(texts: DataFrame, values: DataFrame, value: str, prefix: str) -> DataFrame:
-    """Pivot `values` to one row per text and one zero-filled column `<prefix><term>` per term.
+def encode_texts(texts: DataFrame, encoding: str, max_docs: int | None = None) -> DataFrame:
+    """The non-zero `value` of each term that is not rare in each text.
+
+    `words` counts single words. `distinct_terms` counts words and word pairs, without duplicate columns. `tfidf`
+    weighs words and word pairs.
+    """
+    if encoding not in ("words", "distinct_terms", "tfidf"):
+        raise ValueError(f"unknown text encoding {encoding!r}")
+    counts = count_terms(texts, WORDS if encoding == "words" else WORDS_AND_PAIRS)
+    vocabulary = term_vocabulary(counts, max_docs=max_docs)
+    if encoding == "tfidf":
+        return tfidf(counts, vocabulary, texts.count()).withColumnRenamed("weight", "value")
+    kept = distinct_terms(vocabulary) if encoding == "distinct_terms" else vocabulary
+    return keep_terms(counts, kept).withColumnRenamed("term_count", "value")
+
+
+def term_matrix(texts: DataFrame, values: DataFrame, prefix: str) -> DataFrame:
+    """Pivot encoded `values` to one row per text and one zero-filled column `<prefix><term>` per term.
 
     This suits the small vocabularies of dimension names. A larger one is refused rather than cut.
     """
-    vocabulary = small_vocabulary(values)
-    by_text = values.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("term", value))).alias("values"))
+    vocabulary = sorted(row["term"] for row in values.select("term").distinct().take(MAX_MATRIX_COLUMNS + 1))
+    if len(vocabulary) > MAX_MATRIX_COLUMNS:
+        raise ValueError(f"over {MAX_MATRIX_COLUMNS} terms are too many for a dense matrix; use the long form")
+    by_text = values.groupBy("doc_id").agg(F.map_from_entries(_entries()).alias("values"))
     columns = [F.coalesce(F.col("values")[term], F.lit(0)).alias(prefix + term) for term in vocabulary]
     return texts.join(by_text, "doc_id", "left").select("doc_id", *columns)
 
 
-def small_vocabulary(values: DataFrame) -> list[str]:
-    """The sorted terms of `values`, provided that they are few enough to become columns."""
-    found = values.select("term").distinct().take(MAX_MATRIX_COLUMNS + 1)
-    if len(found) > MAX_MATRIX_COLUMNS:
-        raise ValueError(f"over {MAX_MATRIX_COLUMNS} terms are too many for a dense matrix; use the long form")
-    return sorted(row["term"] for row in found)
+def melt_matrix(matrix: DataFrame, name: str, value: str) -> DataFrame:
+    """One row for each cell of a matrix whose first column is its key, with the `name` of the cell's column."""
+    key, *columns = matrix.columns
+    cells = F.map_from_arrays(F.lit(columns).cast("array<string>"), F.array(*columns))
+    return matrix.select(key, F.explode(cells).alias(name, value))
 
 
-def describe_terms(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each text's counts in one readable column, `terms`, such as `mill=1;old=2`; empty if it has none."""
-    entries = F.sort_array(F.collect_list(F.struct("term", "term_count")))
-    listed = F.array_join(F.transform(entries, lambda entry: F.concat_ws("=", entry.term, entry.term_count)), ";")
-    by_text = counts.groupBy("doc_id").agg(listed.alias("terms"))
+def describe_terms(texts: DataFrame, values: DataFrame) -> DataFrame:
+    """Each text's encoded `values` in one readable column, `terms`, such as `mill=1;old=2`; empty if it has none."""
+    listed = F.array_join(F.transform(_entries(), lambda entry: F.concat_ws("=", entry.term, entry.value)), ";")
+    by_text = values.groupBy("doc_id").agg(listed.alias("terms"))
     return texts.select("doc_id").join(by_text, "doc_id", "left").fillna("", ["terms"])
+
+
+def _entries() -> Column:
+    return F.sort_array(F.collect_list(F.struct("term", "value")))

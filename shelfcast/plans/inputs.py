@@ -1,0 +1,82 @@
+"""The steps from input tables to sales, panels, names and features that many jobs begin with."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.concurrency import map_concurrently, run_concurrently
+from shelfcast.operators.features import FeatureTable, series_features
+from shelfcast.operators.names import DIMENSIONS, Dimension, name_features
+from shelfcast.operators.panel import attach_category, build_panel, scale_panel
+from shelfcast.operators.sales import rejected_sales, valid_sales
+from shelfcast.operators.terms import as_texts
+from shelfcast.operators.translation import entries_for, translate
+from shelfcast.scratch import materialize
+from shelfcast.settings import Calendar, Experiment
+from shelfcast.sources.store import quarantine
+from shelfcast.sources.tables import has_table, read_table
+
+
+def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid daily sales."""
+    return valid_sales(read_table(spark, data_dir, "daily_sales"))
+
+
+def quarantine_invalid_sales(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the rows that `load_sales` leaves out, with their reason, and return them."""
+    return quarantine(rejected_sales(read_table(spark, data_dir, "daily_sales")), output_dir, "daily_sales")
+
+
+def load_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast keys with their item's category."""
+    return attach_category(read_table(spark, data_dir, "forecast_keys"), read_table(spark, data_dir, "item_catalog"))
+
+
+def load_panel(spark: SparkSession, data_dir: str, calendar: Calendar, full_grid: bool = False) -> DataFrame:
+    """The panel of the forecast keys, with categories."""
+    return build_panel(load_sales(spark, data_dir), load_keys(spark, data_dir), calendar, full_grid=full_grid)
+
+
+def load_targets(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
+    """The panel with its target `y`, for jobs that need no categories and hence no catalog."""
+    return scale_panel(build_panel(load_sales(spark, data_dir), read_table(spark, data_dir, "forecast_keys"), calendar))
+
+
+def load_translated(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    """The dimension with its English names from the dictionary."""
+    rows, dictionary = read_table(spark, data_dir, dimension.table), read_table(spark, data_dir, "name_translations")
+    return translate(rows, dimension.name_column, entries_for(dictionary, rows, dimension.name_column))
+
+
+def load_english_names(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    """The dimension's English names as texts: those that `translate_names` left in `data_dir`, or else fresh ones."""
+    if has_table(spark, data_dir, dimension.english_table):
+        rows = read_table(spark, data_dir, dimension.english_table)
+    else:
+        rows = materialize(load_translated(spark, data_dir, dimension))
+    return as_texts(rows, dimension.id_column, dimension.english_column)
+
+
+def load_name_tables(spark: SparkSession, data_dir: str, encoding: str) -> Sequence[DataFrame]:
+    """The term columns of each dimension under a text encoding."""
+    return map_concurrently(
+        spark,
+        lambda dimension: name_features(dimension, load_english_names(spark, data_dir, dimension), encoding),
+        () if encoding == "none" else DIMENSIONS,
+    )
+
+
+def load_series_features(spark: SparkSession, data_dir: str, experiment: Experiment) -> DataFrame:
+    """The experiment's panel with its target and all features but those from names."""
+    panel = load_panel(spark, data_dir, experiment.calendar, experiment.full_grid)
+    return series_features(panel, experiment.features, price_cutoff=experiment.folds.holdout_start)
+
+
+def load_features(spark: SparkSession, data_dir: str, experiment: Experiment) -> FeatureTable:
+    """The experiment's feature table, computed once for all the fits and predictions that follow."""
+    series, name_tables = run_concurrently(
+        spark,
+        lambda: materialize(load_series_features(spark, data_dir, experiment)),
+        lambda: load_name_tables(spark, data_dir, experiment.features.text),
+    )
+    return FeatureTable(series, name_tables, experiment.features)

@@ -1,6 +1,10 @@
 """Typed, immutable settings of a forecasting experiment. Each is checked when it is made, before any job starts."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, replace
+from typing import Self
+
+from pyspark.ml import Predictor
 
 from shelfcast.months import add_months, month_number
 
@@ -82,10 +86,14 @@ class FoldPlan:
             for number, start in enumerate(starts, 1)
         ]
 
+    def final(self, calendar: Calendar) -> Fold:
+        """The last refit, which trains on all months up to the forecast month and predicts that one."""
+        return Fold(self.count + 1, self.train_start, calendar.forecast_period, add_months(calendar.forecast_period, 1))
+
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """What a model sees besides the shop, the category, the year and the month."""
+    """Which features are derived, which columns a model never sees, and which it treats as unordered categories."""
 
     lags: tuple[int, ...] = tuple(range(1, 13))
     windows: tuple[int, ...] = ()
@@ -93,6 +101,8 @@ class FeatureSet:
     interaction: bool = True
     lagged_price: bool = False
     text: str = "distinct_terms"
+    ignored: tuple[str, ...] = ("id", "period", "log_price", "item_id")
+    categorical: tuple[str, ...] = ("shop_id", "item_id", "year", "month", "item_category_id", "shop_category")
 
     def __post_init__(self) -> None:
         for name in ("lags", "windows"):
@@ -103,42 +113,54 @@ class FeatureSet:
         if self.text not in TEXT_ENCODINGS:
             raise ValueError(f"text must be one of {TEXT_ENCODINGS}, not {self.text!r}")
 
+    @classmethod
+    def covering(cls, sets: Collection[Self]) -> Self:
+        """A set with every series feature of any of `sets`, so that one table can serve them all."""
+        return cls(
+            lags=tuple(lag for features in sets for lag in features.lags),
+            windows=tuple(window for features in sets for window in features.windows),
+            lagged_price=any(features.lagged_price for features in sets),
+        )
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Squared-error gradient boosting. With `all_categorical`, numeric inputs are unordered categories too."""
+    """Squared-error gradient boosting. A depth of 5 gives trees of up to 32 leaves."""
 
     trees: int = 100
     learning_rate: float = 0.1
     max_depth: int = 5
     min_leaf_rows: int = 20
-    all_categorical: bool = False
 
     def __post_init__(self) -> None:
-        _require_positive(
-            trees=self.trees,
-            learning_rate=self.learning_rate,
-            max_depth=self.max_depth,
-            min_leaf_rows=self.min_leaf_rows,
-        )
-
-
-@dataclass(frozen=True)
-class LeastSquares:
-    """A linear model with intercept: far cheaper than trees, and a yardstick for them."""
-
-
-Learner = BoostedTrees | LeastSquares
+        _require_positive(**asdict(self))
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """All that decides an experiment's result. With `full_grid`, series start with the history, sold or not."""
+    """All that decides an experiment's result.
+
+    `learner` may also be any Spark ML regressor that takes row weights. With `all_categorical`, numeric inputs are
+    unordered categories too. With `full_grid`, every series starts with the history, sold or not.
+    """
 
     calendar: Calendar = Calendar()
     folds: FoldPlan = FoldPlan()
     features: FeatureSet = FeatureSet()
-    learner: Learner = BoostedTrees()
+    learner: BoostedTrees | Predictor = BoostedTrees()
+    all_categorical: bool = False
     full_grid: bool = False
     seed: int = DEFAULT_SEED
     importance_sample: int = 5000
+
+    def backtest_folds(self) -> list[Fold]:
+        """The folds, checked against the calendar."""
+        return self.folds.within(self.calendar)
+
+    def first_fold(self) -> Fold:
+        """The first fold alone, whether or not the later ones fit the calendar."""
+        return replace(self.folds, count=1).within(self.calendar)[0]
+
+    def final_fold(self) -> Fold:
+        """The refit that predicts the forecast month."""
+        return self.folds.final(self.calendar)

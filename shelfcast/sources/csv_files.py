@@ -24,22 +24,15 @@ def scan_csv(
     """Read a CSV file or folder, stopping at a malformed record. Without `schema`, all columns are text.
 
     Turn `multi_line` off where no field holds a line break: Spark can then split a large file among tasks. An empty
-    field is null; with `keep_empty_text`, a quoted one (`""`) stays an empty text.
+    field is null; with `keep_empty_text`, a quoted one (`""`) stays an empty text. Of an output of `publish_csv`, the
+    latest content is read.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST")
     if keep_empty_text:
         reader = reader.option("nullValue", "\0")
-    return reader.csv(path, schema=schema)
+    return reader.csv(Versions(spark, path).current() or path, schema=schema)
 
 
 def publish_csv(rows: DataFrame, path: str) -> None:
     """Make `rows` the content of the CSV output at `path`, one file for each partition."""
     Versions(rows.sparkSession, path).write(rows.write.format("csv").options(**_DIALECT))
-
-
-def latest_csv(spark: SparkSession, path: str) -> str:
-    """The folder of files last written to `path` by `publish_csv`."""
-    current = Versions(spark, path).current()
-    if not current:
-        raise FileNotFoundError(f"nothing has been written to {path}")
-    return current[0]

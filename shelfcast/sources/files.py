@@ -17,10 +17,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its scheme."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from its file system's root, without scheme or host."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().getPath()
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:

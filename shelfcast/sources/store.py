@@ -1,20 +1,20 @@
 """Output tables that a stopped or repeated job cannot damage.
 
 Every write is an ordinary Spark write into a new numbered subfolder, and counts only once Spark has left its
-`_SUCCESS` marker there. Readers therefore see a write whole or not at all, and nothing is overwritten in place. A
-write can carry a name, such as a delivery or a micro-batch; a name that is already in the table is skipped, which
-makes retries safe. A table expects one writer at a time.
+`_SUCCESS` marker there. Readers therefore see a write whole or not at all, and nothing is ever deleted. A write can
+carry a name, such as a delivery; a name that is already in the table is skipped, which makes retries safe. A table
+expects one writer at a time.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.joins import literal_table, stack
 from shelfcast.sources import files
 
 MAX_DELTAS = 16
@@ -72,11 +72,20 @@ class StoredTable(Versions):
         """Make `rows` the whole table."""
         self.write(self._writer(rows), name)
 
+    def create_if_absent(self, rows: DataFrame) -> None:
+        """Start the table with `rows`, unless it has been written before."""
+        if not self.current():
+            self.replace(rows)
+
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Add `rows` in place of all earlier rows with one of their keys. Only `rows` are written."""
-        self.write(self._writer(rows), name, delta=True)
         if len(self.current()) > MAX_DELTAS:
             self.replace(self.read().hint("rebalance", *self.partition_by))
+        self.write(self._writer(rows), name, delta=True)
+
+    def last_written(self) -> DataFrame:
+        """The rows of the latest write alone."""
+        return self._scan(self.current()[-1])
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the result. An unwritten table is empty."""
@@ -84,16 +93,15 @@ class StoredTable(Versions):
         if not parts:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return literal_table(self.spark, [], self.schema)
         if len(parts) == 1 or not self.key:
-            return reduce(DataFrame.unionByName, parts)
+            return stack(parts)
 
         # The deltas are resolved among themselves, so the base, which is usually far larger, is only filtered.
         base, key = parts[0], list(self.key)
-        numbered = [part.withColumn("_write", F.lit(number)) for number, part in enumerate(parts[1:])]
-        deltas = reduce(DataFrame.unionByName, numbered)
+        deltas = stack(part.withColumn("_write", F.lit(number)) for number, part in enumerate(parts[1:]))
         newest = deltas.groupBy(*key).agg(F.max("_write").alias("_write"))
-        changed = deltas if len(numbered) == 1 else deltas.join(newest, [*key, "_write"], "left_semi")
+        changed = deltas if len(parts) == 2 else deltas.join(newest, [*key, "_write"], "left_semi")
         return base.join(newest, key, "left_anti").unionByName(changed.drop("_write")).select(*base.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -111,6 +119,11 @@ def publish(rows: DataFrame, folder: str, *names: str) -> DataFrame:
     return table.read()
 
 
+def quarantine(rejected: DataFrame, folder: str, name: str) -> DataFrame:
+    """Publish the rows that an input's checks set aside, under `quarantine/name`."""
+    return publish(rejected, folder, "quarantine", name)
+
+
 def read_published(spark: SparkSession, folder: str, *names: str) -> DataFrame:
     """The latest content of a table written by `publish`."""
     return StoredTable(spark, files.join(folder, *names)).read()

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources import files
@@ -48,6 +48,8 @@ SCHEMAS = {
     "item_catalog": TableSchema({"item_id": "bigint", "item_name": "string", "item_category_id": "bigint"}),
     "shops": TableSchema({"shop_id": "bigint", "shop_name": "string"}),
     "item_categories": TableSchema({"item_category_id": "bigint", "item_category_name": "string"}),
+    "shops_en": TableSchema({"shop_id": "bigint", "shop_name_en": "string"}),
+    "item_categories_en": TableSchema({"item_category_id": "bigint", "item_category_name_en": "string"}),
     "name_translations": TableSchema({"source_text": "string", "target_text": "string"}),
     "run_ledger": TableSchema(
         {
@@ -77,16 +79,31 @@ _CONVERTIBLE = {
 }
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether `read_table` would find the table."""
+    return any(files.exists(spark, files.join(folder, f"{name}.{kind}")) for kind in ("parquet", "csv"))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The declared columns of `folder/name.parquet` or, failing that, of the headered `folder/name.csv`."""
     parquet, csv = files.join(folder, f"{name}.parquet"), files.join(folder, f"{name}.csv")
     if files.exists(spark, parquet):
         return conform(spark.read.parquet(parquet), name)
     if files.exists(spark, csv):
-        return conform(_typed_csv(spark, csv, SCHEMAS[name]), name)
+        return read_csv_table(spark, folder, name)
     raise FileNotFoundError(f"neither {parquet} nor {csv} exists")
 
 
+def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The declared columns of `folder/name.csv`, matched by header: Spark would apply a schema by position."""
+    schema = SCHEMAS[name]
+    texts = scan_csv(spark, files.join(folder, f"{name}.csv"), multi_line=schema.has_free_text)
+    texts = texts.withColumnsRenamed(dict(schema.csv_headers))
+    texts = texts.withColumns({column: F.lit(None) for column in schema.optional_in_csv if column not in texts.columns})
+    found = {column: data_type for column, data_type in schema.columns.items() if column in texts.columns}
+    return conform(texts.select(*(_from_text(column, data_type) for column, data_type in found.items())), name)
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Check `rows` against the schema of table `name`, and keep its columns in their declared order and types."""
     declared, found = SCHEMAS[name].columns, dict(rows.dtypes)
@@ -98,8 +115,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*(F.col(column).cast(data_type) for column, data_type in declared.items()))
 
 
-def _typed_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
-    """Columns are matched by header, because Spark would apply a schema by position."""
-    texts = scan_csv(spark, path, multi_line=schema.has_free_text).withColumnsRenamed(dict(schema.csv_headers))
-    texts = texts.withColumns({name: F.lit(None) for name in schema.optional_in_csv if name not in texts.columns})
-    return texts.select(*(F.col(name).cast(kind) for name, kind in schema.columns.items() if name in texts.columns))
+def _from_text(column: str, data_type: str) -> Column:
+    # Tools that lack nullable integers write 7 as 7.0.
+    text = F.regexp_replace(column, r"\.0\z", "") if data_type.endswith("int") else F.col(column)
+    return text.cast(data_type).alias(column)
