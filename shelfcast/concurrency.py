@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 10
+MAX_CONCURRENT_JOBS = 16
 
 
 def map_concurrently[Item, Result](

@@ -34,6 +34,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def weighted_mean(value: Column) -> Column:
+    """Aggregate: the mean over all rows, where each row stands for as many as its `weight` says."""
+    return F.sum(value * F.col("weight")) / F.sum("weight")
+
+
 def rmse(predicted: Column, actual: Column) -> Column:
     """Aggregate: the root mean squared error."""
     error = predicted - actual

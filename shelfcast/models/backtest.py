@@ -47,7 +47,7 @@ class FoldResult:
 def run_fold(features: FeatureTable, fold: Fold, experiment: Experiment) -> FoldResult:
     """Fit and score one fold. `constant_rmse` is the error of predicting the training mean for every row."""
     forecaster, holdout = fit_forecaster(features, fold, experiment), features.holdout(fold)
-    actual, constant = unlog_scale(F.col("y")), unlog_scale(F.lit(forecaster.encoding.overall_mean))
+    actual, constant = unlog_scale(F.col("y")), unlog_scale(F.lit(forecaster.mean_y))
     scores = forecaster.predict(holdout).agg(F.count("*"), rmse(constant, actual), rmse(F.col("predicted"), actual))
     holdout_rows, *errors = scores.first()
     logger.info("fold %d, holding out %s: RMSE %s", fold.number, fold.holdout_start, errors[-1])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import total, unlog_scale, varies
+from shelfcast.functions.numbers import total, unlog_scale, varies, weighted_mean
 from shelfcast.functions.periods import in_periods
 from shelfcast.operators.series import lag_name
 from shelfcast.operators.splits import assign_folds
@@ -53,8 +53,3 @@ def holdout_errors(points: DataFrame, lines: DataFrame, by: Sequence[str] = ())
         F.sqrt(weighted_mean(error * error)).alias("rmse"),
         weighted_mean(error).alias("bias"),
     )
-
-
-def weighted_mean(value: Column) -> Column:
-    """Aggregate: the mean over the rows that weighted points stand for."""
-    return F.sum(value * F.col("weight")) / F.sum("weight")

@@ -1,72 +1,136 @@
-"""Turning model inputs into the vector that Spark ML learns from.
+"""Turning model inputs into numbers, one for each input.
 
 Each level of a categorical input is replaced by its mean target in the training rows. Trees then separate the levels
-that sell well from those that don't, as they would with unordered splits (Wright and König, 2019), at one column per
-input. One-hot columns would run into thousands, each of which Spark's trees store for every row; and their own
-categorical splits send an unseen level to the best-selling side of every tree.
+that sell well from those that don't, as they would with unordered splits (Wright and König, 2019). One-hot columns
+would run into thousands, each of which Spark's trees store for every row; and their own categorical splits send an
+unseen level to the best-selling side of every tree.
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import weighted_mean
+from shelfcast.operators.features import FeatureTable
+from shelfcast.operators.joins import lookup
 from shelfcast.scratch import materialize
 
-VECTOR = "features"
+ENCODED = "encoded"
 
 PRIOR_ROWS = 20
 """A level's mean is drawn toward the overall mean as if it had this many more, average, rows."""
 
 MAX_INLINE_LEVELS = 256
-"""The means of an input with up to this many levels go into the query as constants; those of any other are joined."""
+"""The means of a column with up to this many levels go into the query as constants; those of any other are joined."""
 
 
 @dataclass(frozen=True)
-class InputEncoding:
-    """What was learned from training rows. Null is a level; an unseen value gets the overall mean, like no level."""
+class ColumnEncoding:
+    """Numbers for some columns of one table. Null is a level; a value that is no level gets the overall mean."""
 
-    inputs: Sequence[str]
-    overall_mean: float
+    fallbacks: Mapping[str, float]
     inline_means: Mapping[str, Mapping[int, float]]
     joined_means: Mapping[str, DataFrame]
 
     @classmethod
-    def fit(cls, examples: DataFrame, inputs: Sequence[str], categorical: Collection[str], overall_mean: float) -> Self:
-        """Learn the levels' means from rows that have the inputs, `y` and a `weight`."""
-        columns = [column for column in inputs if column in categorical]
-        if not columns:
-            return cls(inputs, overall_mean, {}, {})
-        levels = examples.select("y", "weight", F.posexplode(F.array(*map(_level, columns))).alias("input", "level"))
-        smoothed = (F.sum(F.col("y") * F.col("weight")) + PRIOR_ROWS * overall_mean) / (F.sum("weight") + PRIOR_ROWS)
-        means = materialize(levels.groupBy("input", "level").agg(F.round(smoothed, 10).alias("mean")))
-
-        sizes = means.groupBy("input").count()
-        large = [row["input"] for row in sizes.where(F.col("count") > MAX_INLINE_LEVELS).collect()]
+    def fit(
+        cls, examples: DataFrame, columns: Sequence[str], categorical: Collection[str], overall_mean: float
+    ) -> Self:
+        """Learn the levels' means from rows that have the columns, `y` and a `weight`."""
+        fallbacks = {column: overall_mean if column in categorical else 0.0 for column in columns}
+        levelled = [column for column in columns if column in categorical]
+        if not levelled:
+            return cls(fallbacks, {}, {})
+        levels = examples.select("y", "weight", F.posexplode(F.array(*map(_level, levelled))).alias("at", "_level"))
+        mean = _smoothed(F.sum(F.col("y") * F.col("weight")), F.sum("weight"), overall_mean)
+        means = materialize(levels.groupBy("at", "_level").agg(mean))
+
+        large = [at for at, n_levels in means.groupBy("at").count().collect() if n_levels > MAX_INLINE_LEVELS]
         inline = {}
-        for at, level, mean in means.where(~F.col("input").isin(large)).collect():
-            inline.setdefault(columns[at], {})[level] = mean
-        joined = {columns[at]: means.where(F.col("input") == at).select("level", "mean") for at in large}
-        return cls(inputs, overall_mean, inline, joined)
+        for at, level, value in means.where(~F.col("at").isin(large)).collect():
+            inline.setdefault(levelled[at], {})[level] = value
+        return cls(fallbacks, inline, {levelled[at]: means.where(F.col("at") == at).drop("at") for at in large})
+
+    def for_training(self, examples: DataFrame) -> Self:
+        """The encoding to train with, in which the columns with many levels take their means from earlier months only.
+
+        Such levels have few rows each. A row's own target would show in its level's mean, and the model would come to
+        trust that mean far more than it deserves in later months.
+        """
+        earlier = Window.partitionBy("_level").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+        y_sum, weight = F.sum(F.sum(F.col("y") * F.col("weight"))).over(earlier), F.sum(F.sum("weight")).over(earlier)
+
+        def monthly_means(column: str) -> DataFrame:
+            by_month = examples.withColumn("_level", _level(column)).groupBy("_level", "period")
+            return by_month.agg(_smoothed(y_sum, weight, self.fallbacks[column]))
+
+        return replace(self, joined_means={column: monthly_means(column) for column in self.joined_means})
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the input vector. A missing number counts as 0."""
-        encoded, values = rows, []
-        for at, column in enumerate(self.inputs):
+        """Add the numbers as the array `encoded`. A missing number counts as 0."""
+        joined, numbers = rows, []
+        for at, (column, fallback) in enumerate(self.fallbacks.items()):
             if column in self.joined_means:
-                means = self.joined_means[column].toDF(f"_level{at}", f"_mean{at}")
-                encoded = encoded.join(means, _level(column) == F.col(f"_level{at}"), "left")
-                values.append(F.coalesce(f"_mean{at}", F.lit(self.overall_mean)))
+                means, number = self.joined_means[column].withColumnRenamed("mean", f"_mean{at}"), F.col(f"_mean{at}")
+                joined = lookup(joined.withColumn("_level", _level(column)), means, means.columns[:-1])
             elif column in self.inline_means:
                 entries = ", ".join(f"{level}L, {mean!r}D" for level, mean in self.inline_means[column].items())
-                values.append(F.coalesce(F.expr(f"map({entries})")[_level(column)], F.lit(self.overall_mean)))
+                number = F.expr(f"map({entries})")[_level(column)]
             else:
-                values.append(F.coalesce(F.col(column).cast("double"), F.lit(0.0)))
-        size = {"ml_attr": {"num_attrs": len(values)}}
-        return encoded.select(*rows.columns, array_to_vector(F.array(*values)).alias(VECTOR, metadata=size))
+                number = F.col(column).try_cast("double")
+            numbers.append(F.coalesce(number, F.lit(fallback)))
+        return joined.select(*rows.columns, F.array(*numbers).cast("array<double>").alias(ENCODED))
+
+
+@dataclass(frozen=True)
+class InputEncoding:
+    """Numbers for all inputs of a feature table. Terms are encoded once per shop or category, not once per row."""
+
+    series: ColumnEncoding
+    names: Sequence[tuple[ColumnEncoding, DataFrame]]
+
+    @classmethod
+    def fit(
+        cls, features: FeatureTable, examples: DataFrame, categorical: Collection[str], overall_mean: float
+    ) -> Self:
+        """Learn from `examples`, which are weighted series rows."""
+
+        def learn(rows: DataFrame, columns: Sequence[str]) -> ColumnEncoding:
+            inputs = [column for column in features.inputs if column in columns]
+            return ColumnEncoding.fit(rows, inputs, categorical, overall_mean)
+
+        names = []
+        for table in features.name_tables:
+            key, *terms = table.columns
+            by_id = examples.groupBy(key).agg(weighted_mean(F.col("y")).alias("y"), F.sum("weight").alias("weight"))
+            names.append((learn(by_id.join(table, key), terms), table))
+        return cls(learn(examples, features.series.columns), names)
+
+    @property
+    def inputs(self) -> list[str]:
+        """The inputs in the order of their numbers."""
+        return [*self.series.fallbacks, *(column for encoding, _ in self.names for column in encoding.fallbacks)]
+
+    def for_training(self, examples: DataFrame) -> Self:
+        """The encoding for the `examples` themselves; see `ColumnEncoding.for_training`."""
+        return replace(self, series=self.series.for_training(examples))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the array `encoded` to series rows."""
+        encoded = self.series.transform(rows)
+        for encoding, table in self.names:
+            key, unknown = table.columns[0], F.lit(list(encoding.fallbacks.values()))
+            terms = encoding.transform(table).select(key, F.col(ENCODED).alias("_terms"))
+            both = F.concat(ENCODED, F.coalesce("_terms", unknown))
+            encoded = encoded.join(terms, key, "left").select(*rows.columns, both.alias(ENCODED))
+        return encoded
+
+
+def _smoothed(y_sum: Column, weight: Column, overall_mean: float) -> Column:
+    return F.round((y_sum + PRIOR_ROWS * overall_mean) / (weight + PRIOR_ROWS), 10).alias("mean")
 
 
 def _level(column: str) -> Column:

@@ -4,12 +4,13 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import PredictionModel, Predictor
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import clip, total, unlog_scale
-from shelfcast.models.encoding import VECTOR, InputEncoding
+from shelfcast.functions.numbers import clip, total, unlog_scale, weighted_mean
+from shelfcast.models.encoding import ENCODED, InputEncoding
 from shelfcast.operators.features import FeatureTable
 from shelfcast.scratch import materialize
 from shelfcast.settings import BoostedTrees, Experiment, Fold
@@ -19,22 +20,28 @@ MAX_BINS = 128
 MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 1_000_000
 """Boosting runs a job per tree level. Smaller tasks would be all overhead, and larger ones would crowd the cache."""
 
+_VECTOR = "features"
+
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A fitted encoding and model, which can score any rows that have the inputs. Without training rows it says 0."""
+    """A fitted encoding and model, which can score any series rows. Without training rows it predicts 0."""
 
     encoding: InputEncoding
     model: PredictionModel | None
     train_rows: int
+    mean_y: float
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`, on the scale of `y`, and `predicted`, in units and unclipped."""
+    def score(self, encoded: DataFrame) -> DataFrame:
+        """Add the `prediction` of `y` to rows that are already encoded."""
         if self.model is None:
-            scored = rows.withColumn("prediction", F.lit(0.0))
-        else:
-            scored = self.model.transform(self.encoding.transform(rows)).drop(VECTOR)
-        return scored.withColumn("predicted", unlog_scale(F.col("prediction")))
+            return encoded.withColumn("prediction", F.lit(self.mean_y))
+        return self.model.transform(encoded.withColumn(_VECTOR, array_to_vector(F.col(ENCODED)))).drop(_VECTOR)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `predicted`, the unclipped units."""
+        scored = self.score(self.encoding.transform(rows))
+        return scored.select(*rows.columns, unlog_scale(F.col("prediction")).alias("predicted"))
 
     def forecast(self, rows: DataFrame) -> DataFrame:
         """Each row's `id` and `item_cnt_month`: the predicted units, clipped like the ones that were learned."""
@@ -43,25 +50,27 @@ class Forecaster:
 
 def fit_forecaster(features: FeatureTable, fold: Fold, experiment: Experiment) -> Forecaster:
     """Learn the encoding and the model from the fold's training rows, and from nothing else."""
-    examples, inputs = materialize(features.examples(fold)), features.inputs
-    n_examples, train_rows, y_sum = examples.agg(
-        F.count("*"), total("weight"), total(F.col("y") * F.col("weight"))
-    ).first()
+    examples = materialize(features.examples(fold))
+    mean = F.coalesce(F.round(weighted_mean(F.col("y")), 10), F.lit(0.0))
+    n_examples, train_rows, mean_y = examples.agg(F.count("*"), total("weight"), mean).first()
+    categorical = features.inputs if experiment.all_categorical else features.settings.categorical
+    encoding = InputEncoding.fit(features, examples, categorical, mean_y)
     if not train_rows:
-        return Forecaster(InputEncoding(inputs, 0.0, {}, {}), None, 0)
+        return Forecaster(encoding, None, train_rows, mean_y)
 
-    categorical = inputs if experiment.all_categorical else features.settings.categorical
-    encoding = InputEncoding.fit(examples, inputs, categorical, round(y_sum / train_rows, 10))
-    vectors = encoding.transform(examples).select(VECTOR, "y", "weight", F.xxhash64(*inputs).alias("order"))
+    width = {"ml_attr": {"num_attrs": len(encoding.inputs)}}
+    vector = array_to_vector(F.col(ENCODED)).alias(_VECTOR, metadata=width)
+    encoded = encoding.for_training(examples).transform(examples)
+    vectors = encoded.select(vector, "y", "weight", F.xxhash64(*examples.columns).alias("order"))
     # Split points come from a sample, so a fixed arrangement of the rows makes the model repeatable.
     tasks = _training_tasks(examples.sparkSession, n_examples)
     arranged = vectors.repartition(tasks, "order").sortWithinPartitions("order")
 
     learner = experiment.learner
     regressor = boosted_trees(learner, train_rows, experiment.seed) if isinstance(learner, BoostedTrees) else learner
-    columns = {"featuresCol": VECTOR, "labelCol": "y", "weightCol": "weight", "predictionCol": "prediction"}
+    columns = {"featuresCol": _VECTOR, "labelCol": "y", "weightCol": "weight", "predictionCol": "prediction"}
     model = regressor.fit(arranged, {regressor.getParam(param): column for param, column in columns.items()})
-    return Forecaster(encoding, model, train_rows)
+    return Forecaster(encoding, model, train_rows, mean_y)
 
 
 def boosted_trees(settings: BoostedTrees, train_rows: int, seed: int) -> GBTRegressor:

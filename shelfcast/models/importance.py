@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import varies
+from shelfcast.models.encoding import ENCODED
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.operators.features import ROW_KEY
 from shelfcast.operators.joins import literal_table
@@ -13,41 +15,30 @@ from shelfcast.scratch import materialize
 def score_drops(forecaster: Forecaster, rows: DataFrame, sample_size: int, seed: int) -> DataFrame:
     """For each `input`, the `score_drop` in R squared of `y` over a uniform sample of `n_scored` rows.
 
-    Each sampled row draws one donor, and takes one input at a time from it; all these variants are scored in a single
-    job. A variant equal to its row can't change the score and is skipped, which is most of them for sparse inputs.
-    The drop is null if `y` is constant in the sample.
+    A random permutation gives each sampled row a donor, from which it takes one input at a time. Each input is encoded
+    by itself, so taking its number is the same as taking its value. A variant equal to its row can't change the score
+    and is skipped, which is most of them for sparse inputs. The drop is null if `y` is constant in the sample.
     """
-    inputs = forecaster.encoding.inputs
     squared_error = F.pow(F.col("prediction") - F.col("y"), 2)
-    drawn = forecaster.predict(sample_by_key(rows, ROW_KEY, sample_size, seed))
+    drawn = forecaster.score(forecaster.encoding.transform(sample_by_key(rows, ROW_KEY, sample_size, seed)))
     # The sample size bounds these two windows.
-    place, donor_place = (
-        F.row_number().over(Window.orderBy(F.xxhash64(F.lit(seed + offset), *ROW_KEY), *ROW_KEY)) for offset in (1, 2)
-    )
-    sample = materialize(
-        drawn.select(
-            F.struct(*inputs).alias("own"),
-            "y",
-            squared_error.alias("own_error"),
-            place.alias("place"),
-            donor_place.alias("donor_place"),
-        )
-    )
-    n_scored, variance = sample.agg(F.count("*"), F.when(F.min("y") < F.max("y"), F.var_pop("y"))).first()
+    places = {
+        name: F.row_number().over(Window.orderBy(F.xxhash64(F.lit(name), F.lit(seed), *ROW_KEY), *ROW_KEY))
+        for name in ("place", "donor_place")
+    }
+    sample = materialize(drawn.withColumns(places).select(ENCODED, "y", squared_error.alias("own_error"), *places))
+    n_scored, variance = sample.agg(F.count("*"), F.when(varies(F.col("y")), F.var_pop("y"))).first()
 
-    spark = rows.sparkSession
-    donors = sample.select(F.col("place").alias("donor_place"), F.col("own").alias("donor"))
-    own, donor = F.col("own"), F.col("donor")
-    differences = F.posexplode(F.array(*(~own[column].eqNullSafe(donor[column]) for column in inputs)))
+    spark, input_no, donated = rows.sparkSession, F.col("input_no"), F.col("donated")
+    donors = sample.select(F.col("place").alias("donor_place"), F.col(ENCODED).alias("donor"))
     paired = sample.join(donors, "donor_place").repartition(spark.sparkContext.defaultParallelism, "place")
-    variants = paired.select("*", differences.alias("input_no", "differs")).where("differs")
-    mixed = [
-        F.when(F.col("input_no") == at, donor[column]).otherwise(own[column]).alias(column)
-        for at, column in enumerate(inputs)
-    ]
-    scored = forecaster.predict(variants.select("input_no", "y", "own_error", *mixed))
-    added = scored.groupBy("input_no").agg(F.sum(squared_error - F.col("own_error")).alias("added_error"))
+    offers = paired.select("*", F.posexplode("donor").alias("input_no", "donated"))
+    mixed = F.transform(ENCODED, lambda own, at: F.when(at == input_no, donated).otherwise(own))
+    variants = forecaster.score(offers.where(donated != F.col(ENCODED)[input_no]).withColumn(ENCODED, mixed))
+    added = variants.groupBy(input_no).agg(F.sum(squared_error - F.col("own_error")).alias("added_error"))
 
+    inputs = literal_table(spark, enumerate(forecaster.encoding.inputs), "input_no int, input string")
     drop = F.coalesce("added_error", F.lit(0.0)) / (F.lit(variance).cast("double") * n_scored)
-    by_input = literal_table(spark, enumerate(inputs), "input_no int, input string").join(added, "input_no", "left")
-    return by_input.select("input", F.lit(n_scored).cast("bigint").alias("n_scored"), drop.alias("score_drop"))
+    return inputs.join(added, "input_no", "left").select(
+        "input", F.lit(n_scored).cast("bigint").alias("n_scored"), drop.alias("score_drop")
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import interaction_key
@@ -64,28 +64,30 @@ class FeatureTable:
 
     def wide(self) -> DataFrame:
         """All rows with all columns. An unknown shop or category has null terms."""
-        return self._with_names(self.series)
+        rows = self.series
+        for table in self.name_tables:
+            rows = rows.join(table, table.columns[0], "left").select(*rows.columns, *table.columns[1:])
+        return rows
 
     def holdout(self, fold: Fold) -> DataFrame:
-        """The wide rows that the fold predicts."""
-        return self.wide().where(in_holdout(fold))
+        """The series rows that the fold predicts."""
+        return self.series.where(in_holdout(fold))
 
     def examples(self, fold: Fold) -> DataFrame:
-        """The fold's training rows, those with equal inputs merged into one with their mean `y` and their `weight`.
+        """The series rows that the fold trains on; a month's equal inputs become one row of mean `y` and `weight`.
 
         Squared error gives the same model either way, and the many idle series of a large panel all look alike.
         """
-        needed = {*self.inputs, *(table.columns[0] for table in self.name_tables)}
-        alike = self.series.where(in_training(fold)).groupBy(*(c for c in self.series.columns if c in needed))
+        needed = {"period", *self.inputs, *(table.columns[0] for table in self.name_tables)}
+        columns = [column for column in self.series.columns if column in needed]
+        alike = self.series.where(in_training(fold)).groupBy(*columns)
         # Rounding keeps the order of summation from reaching the model.
-        return self._with_names(alike.agg(F.round(F.avg("y"), 10).alias("y"), F.count("*").alias("weight")))
+        return alike.agg(F.round(F.avg("y"), 10).alias("y"), F.count("*").alias("weight"))
 
-    def inputs_and_target(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Wide `rows` as two tables that share the `ROW_KEY`: the model inputs, and the target."""
+    def inputs_and_target(self, belongs: Column) -> dict[str, DataFrame]:
+        """Some rows as two tables that share the `ROW_KEY`: the model's `inputs`, and its `target`."""
         inputs = [column for column in self.inputs if column not in ROW_KEY]
-        return rows.select(*ROW_KEY, *inputs), rows.select(*ROW_KEY, "y")
-
-    def _with_names(self, rows: DataFrame) -> DataFrame:
-        for table in self.name_tables:
-            rows = rows.join(table, table.columns[0], "left").select(*rows.columns, *table.columns[1:])
-        return rows
+        return {
+            "inputs": self.wide().where(belongs).select(*ROW_KEY, *inputs),
+            "target": self.series.where(belongs).select(*ROW_KEY, "y"),
+        }

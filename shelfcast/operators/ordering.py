@@ -16,7 +16,8 @@ from shelfcast.scratch import materialize
 def with_row_index(rows: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
     """Number the rows from `start` without gaps. `order_by` should leave no ties."""
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    ranged = materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranged = materialize(ordered.withColumns(places))
 
     # One row for each shuffle partition.
     ranges = sorted(ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_serial").alias("first")).collect())

@@ -47,7 +47,7 @@ def fold_early_sales(sales: DataFrame, calendar: Calendar) -> DataFrame:
 def history_totals(sales: DataFrame, calendar: Calendar, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """`monthly_totals` as the panel sees them: nothing from the forecast month on, and early sales folded in."""
     past = sales.where(F.col("month_no") < calendar.forecast_month)
-    return monthly_totals(fold_early_sales(past, calendar), keys).select(*keys, "month_no", "item_cnt_day", "item_price")
+    return monthly_totals(fold_early_sales(past, calendar), keys).drop("period", "n_rows")
 
 
 def build_panel(

@@ -47,7 +47,7 @@ def with_rolling_means(
     earlier_rows = F.row_number().over(order) - 1
     means = {months: F.avg(column).over(order.rowsBetween(-months, -1)) for months in windows}
     return panel.withColumns(
-        {rolling_mean_name(months): F.when(earlier_rows >= months, mean).otherwise(0.0) for months, mean in means.items()}
+        {rolling_mean_name(n): F.when(earlier_rows >= n, mean).otherwise(0.0) for n, mean in means.items()}
     )
 
 

@@ -58,7 +58,8 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFra
     partial = keyed.groupBy("merge_group").agg(
         F.count("*").alias("n_rows"), F.call_function("approx_top_k_accumulate", F.col("key"), tracked).alias("sketch")
     )
-    merged = partial.agg(
+    # Unlike an ungrouped aggregate, this gives no row for an empty table, where there is nothing to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n_rows").alias("total_rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )

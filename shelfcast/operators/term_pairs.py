@@ -61,7 +61,7 @@ def term_correlation_matrix(values: DataFrame, n_texts: int) -> DataFrame:
 
 
 def strong_pairs(values: DataFrame, n_texts: int, threshold: float = STRONG_CORRELATION) -> DataFrame:
-    """Exactly the pairs whose `corr` exceeds `threshold`, the lower term on the left; each varying term with itself too.
+    """Exactly the pairs whose `corr` exceeds `threshold`, the lower term on the left, and the diagonal among them.
 
     This is prefix filtering (Bayardo, Ma and Srikant, 2007). Each term sets its longest texts aside for as long as
     they alone could not lift any correlation above the threshold. Pairs come only from the remaining texts, and the
@@ -129,7 +129,8 @@ def _shared_sums(values: DataFrame) -> DataFrame:
 def _with_sides(pairs: DataFrame, terms: DataFrame) -> DataFrame:
     """Add each term's row of `terms`, as the structs `left` and `right`."""
     for side in ("left", "right"):
-        pairs = lookup(pairs, terms.select(F.col("term").alias(f"{side}_term"), F.struct("*").alias(side)), f"{side}_term")
+        key = f"{side}_term"
+        pairs = lookup(pairs, terms.select(F.col("term").alias(key), F.struct("*").alias(side)), key)
     return pairs
 
 

@@ -46,7 +46,9 @@ def term_vocabulary(counts: DataFrame, min_docs: int = MIN_DOCS, max_docs: int |
     """
     digests = [F.bit_xor(F.xxhash64(F.lit(half), "doc_id", "term_count")).alias(half) for half in ("high", "low")]
     stats = counts.groupBy("term").agg(
-        F.count("*").alias("doc_count"), F.sum("term_count").alias("total_count"), F.struct(*digests).alias("fingerprint")
+        F.count("*").alias("doc_count"),
+        F.sum("term_count").alias("total_count"),
+        F.struct(*digests).alias("fingerprint"),
     )
     doc_count = F.col("doc_count")
     kept = stats.where(doc_count >= min_docs if max_docs is None else doc_count.between(min_docs, max_docs))

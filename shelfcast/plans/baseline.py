@@ -8,9 +8,9 @@ from shelfcast.models.baseline import fit_lines, fold_points, holdout_errors, pr
 from shelfcast.operators.panel import scale_panel
 from shelfcast.operators.series import with_lags
 from shelfcast.operators.splits import fold_table, with_mean_rmse
-from shelfcast.plans.inputs import load_panel, load_targets
 from shelfcast.scratch import output_folder
 from shelfcast.settings import Calendar, FoldPlan
+from shelfcast.sources.inputs import load_panel, load_targets
 from shelfcast.sources.run_outputs import Run, RunLedger, backtest_settings, publish_forecast
 from shelfcast.sources.tables import read_table
 

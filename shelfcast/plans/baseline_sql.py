@@ -1,6 +1,6 @@
 """The results of `shelfcast.plans.baseline` in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import FEATURES, FOLDS
+from shelfcast.sources.inputs_sql import FEATURES, FOLDS
 
 _LINE = "if(min(x) < max(x), regr_slope(y, x), 0 * avg(y)) AS slope, avg(y) - slope * avg(x) AS intercept"
 _POINTS = f"{FEATURES}, points AS (SELECT *, item_cnt_day_lag1 AS x FROM features)"

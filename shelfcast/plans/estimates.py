@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.months import month_number
 from shelfcast.operators.panel import attach_category
 from shelfcast.operators.sketches import estimate_active_series, estimate_medians, frequent_keys
-from shelfcast.plans.inputs import load_sales
 from shelfcast.settings import SERIES_KEY, FoldPlan
+from shelfcast.sources.inputs import load_sales
 from shelfcast.sources.tables import read_table
 
 

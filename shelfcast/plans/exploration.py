@@ -15,9 +15,9 @@ from shelfcast.operators.panel import attach_category, month_calendar
 from shelfcast.operators.profiling import column_correlations, matching_rows
 from shelfcast.operators.sales import in_history, monthly_totals, rejected_sales, series_label
 from shelfcast.operators.sampling import sample_rows
-from shelfcast.plans.inputs import load_sales
 from shelfcast.scratch import output_folder
 from shelfcast.settings import DEFAULT_SEED, SERIES_KEY, Calendar
+from shelfcast.sources.inputs import load_sales
 from shelfcast.sources.store import publish
 from shelfcast.sources.tables import read_table
 
@@ -98,7 +98,8 @@ def sales_drilldown(
     By default `item_shop` shows the busiest series, and `item_price` that item's sales at its rarest price.
     """
     sales = load_sales(spark, data_dir)
-    found = (labelled(matching_rows(sales, equals), lookup=name) for name, equals in (lookups or _oddities(sales)).items())
+    lookups = lookups or _oddities(sales)
+    found = (labelled(matching_rows(sales, equals), lookup=name) for name, equals in lookups.items())
     return stack(found).select("lookup", "sale_day", *SERIES_KEY, "item_price", "item_cnt_day")
 
 
@@ -132,12 +133,17 @@ def category_seasonality(spark: SparkSession, data_dir: str, calendar: Calendar
     """Each category's units in each calendar month, against its average month, with its peak month marked."""
     sales = load_sales(spark, data_dir).where(in_history(calendar))
     by_item = sales.groupBy("item_id", month_part(F.col("month_no")).alias("month"))
-    categorised = attach_category(by_item.agg(F.sum("item_cnt_day").alias("units")), read_table(spark, data_dir, "item_catalog"))
+    catalog = read_table(spark, data_dir, "item_catalog")
+    categorised = attach_category(by_item.agg(F.sum("item_cnt_day").alias("units")), catalog)
 
     years = Counter(month_no % 12 + 1 for month_no in calendar.history_months)
     units = {month: total(F.when(F.col("month") == month, F.col("units"))) for month in range(1, 13)}
     year = [
-        F.struct(F.lit(month).alias("month"), sold.alias("units"), F.try_divide(sold, F.lit(years[month])).alias("mean_units"))
+        F.struct(
+            F.lit(month).alias("month"),
+            sold.alias("units"),
+            F.try_divide(sold, F.lit(years[month])).alias("mean_units"),
+        )
         for month, sold in units.items()
     ]
     by_category = categorised.where(F.col("item_category_id").isNotNull()).groupBy("item_category_id")

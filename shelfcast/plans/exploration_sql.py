@@ -1,6 +1,6 @@
 """The results of `shelfcast.plans.exploration` in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import SALES
+from shelfcast.sources.inputs_sql import SALES
 
 MONTHLY_TREND = f"""WITH {SALES}
 SELECT '_' || period AS label, period[1:4]::INT AS year, period[5:6]::INT AS month, sum(item_cnt_day) AS units,
@@ -69,6 +69,7 @@ by_month AS (
     FROM monthly JOIN item_catalog USING (item_id) CROSS JOIN range(1, 13) AS months(month)
     WHERE period BETWEEN '201301' AND '201510' AND item_category_id IS NOT NULL GROUP BY item_category_id, months.month
 )
-SELECT *, CASE WHEN sum(units) OVER category > 0 THEN mean_units / (sum(units) OVER category / 34) END AS seasonal_index,
+SELECT *,
+       CASE WHEN sum(units) OVER category > 0 THEN mean_units / (sum(units) OVER category / 34) END AS seasonal_index,
        row_number() OVER (category ORDER BY mean_units DESC, month) = 1 AS is_peak
 FROM by_month WINDOW category AS (PARTITION BY item_category_id)"""

@@ -21,9 +21,9 @@ from shelfcast.operators.series import (
 )
 from shelfcast.operators.splits import in_training, role_in
 from shelfcast.operators.terms import describe_terms, encode_texts
-from shelfcast.plans.inputs import load_english_names, load_keys, load_sales, load_series_features, load_targets
 from shelfcast.scratch import materialize, output_folder
 from shelfcast.settings import Calendar, Experiment
+from shelfcast.sources.inputs import load_english_names, load_keys, load_sales, load_series_features, load_targets
 from shelfcast.sources.store import publish, read_published
 from shelfcast.sources.tables import read_table
 
@@ -112,7 +112,8 @@ def series_tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_correlation(spark: SparkSession, data_dir: str, experiment: Experiment = Experiment()) -> DataFrame:
     """How well each of the experiment's lags tracks the target over the training months, to help choose among them."""
     lags = experiment.features.lags
-    training = with_lags(load_targets(spark, data_dir, experiment.calendar), lags).where(in_training(experiment.final_fold()))
+    lagged = with_lags(load_targets(spark, data_dir, experiment.calendar), lags)
+    training = lagged.where(in_training(experiment.final_fold()))
     long = training.select("y", F.posexplode(F.array(*map(lag_name, lags)).cast("array<double>")).alias("at", "lagged"))
     found = long.groupBy("at").agg(F.count("*").alias("n_rows"), pearson(F.col("y"), F.col("lagged")).alias("corr"))
     listed = literal_table(spark, enumerate(lags), "at int, lag_months int")

@@ -1,6 +1,6 @@
 """The results of `shelfcast.plans.features` in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import FEATURES, NAMES, TERMS
+from shelfcast.sources.inputs_sql import FEATURES, NAMES, TERMS
 
 _LAGS = ", ".join(f"item_cnt_day_lag{k}" for k in range(1, 13))
 
@@ -39,7 +39,8 @@ LAG_CORRELATION = f"""WITH {FEATURES},
 points AS (
     SELECT y, unnest([{_LAGS}]) AS x, unnest(range(1, 13)) AS k FROM features WHERE period BETWEEN '201401' AND '201510'
 )
-SELECT k::INT AS lag_months, count(y) AS n_rows, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS corr
+SELECT k::INT AS lag_months, count(y) AS n_rows,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS corr
 FROM range(1, 13) AS lags(k) LEFT JOIN points USING (k) GROUP BY k"""
 
 RECENCY_LEAK_AUDIT = f"""WITH {FEATURES}

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import unlog_scale
 from shelfcast.models.backtest import importance_table, run_backtest, score_table
 from shelfcast.models.forecaster import fit_forecaster
-from shelfcast.plans.inputs import load_features
 from shelfcast.scratch import output_folder
 from shelfcast.settings import SERIES_KEY, Experiment
+from shelfcast.sources.inputs import load_features
 from shelfcast.sources.run_outputs import publish_forecast
 from shelfcast.sources.store import publish
 

@@ -45,7 +45,8 @@ def importance_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that each run added to, dropped from or kept of its parent's, and how their importance moved."""
-    shifts = shifts_from_parent(read_table(spark, data_dir, "run_importances"), read_table(spark, data_dir, "run_ledger"))
+    ledger = read_table(spark, data_dir, "run_ledger")
+    shifts = shifts_from_parent(read_table(spark, data_dir, "run_importances"), ledger)
     return shifts.select("exp_id", "feature", "parent_id", "importance", "parent_importance", "status", "delta")
 
 

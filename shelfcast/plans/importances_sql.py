@@ -6,7 +6,8 @@ means AS (SELECT exp_id, feature, avg(importance) AS value FROM run_importances
 """
 
 IMPORTANCE_REPORT = f"""WITH placed AS (
-    SELECT *, row_number() OVER (PARTITION BY exp_id ORDER BY round(total_importance, 9) DESC, feature)::INT AS position,
+    SELECT *,
+           row_number() OVER (PARTITION BY exp_id ORDER BY round(total_importance, 9) DESC, feature)::INT AS position,
            count(*) OVER (PARTITION BY exp_id) AS n
     FROM (SELECT exp_id, feature, {_TOTAL} AS total_importance FROM run_importances GROUP BY ALL)
 )
@@ -29,9 +30,12 @@ paired AS (
            max(value) FILTER (means.exp_id = parent_id) AS parent_importance
     FROM (SELECT exp_id, parent_id, unnest([exp_id, parent_id]) AS side FROM run_ledger) run
     JOIN means ON means.exp_id = side
-    WHERE parent_id <> run.exp_id AND run.exp_id IN (SELECT exp_id FROM means) AND parent_id IN (SELECT exp_id FROM means)
+    WHERE parent_id <> run.exp_id
+      AND run.exp_id IN (SELECT exp_id FROM means) AND parent_id IN (SELECT exp_id FROM means)
     GROUP BY ALL
 )
-SELECT *, CASE WHEN parent_importance IS NULL THEN 'added' WHEN importance IS NULL THEN 'dropped' ELSE 'kept' END AS status,
+SELECT *,
+       CASE WHEN parent_importance IS NULL THEN 'added' WHEN importance IS NULL THEN 'dropped' ELSE 'kept' END
+           AS status,
        coalesce(importance, 0) - coalesce(parent_importance, 0) AS delta
 FROM paired"""

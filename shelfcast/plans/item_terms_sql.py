@@ -1,6 +1,6 @@
 """The results of `shelfcast.plans.item_terms` in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import TERMS
+from shelfcast.sources.inputs_sql import TERMS
 
 _ITEM_TERMS = f"texts AS (SELECT 'item' AS corpus, item_id AS doc_id, item_name AS text FROM item_catalog), {TERMS}"
 
@@ -13,7 +13,8 @@ moments AS (
     FROM sparse CROSS JOIN sizes GROUP BY term, n_texts
 ),
 pairs AS (
-    SELECT left_term, right_term, shared_items, (products - a.total * b.total / a.n_texts) / (a.spread * b.spread) AS corr
+    SELECT left_term, right_term, shared_items,
+           (products - a.total * b.total / a.n_texts) / (a.spread * b.spread) AS corr
     FROM (
         SELECT a.term AS left_term, b.term AS right_term, count(*) AS shared_items, sum(a.value * b.value) AS products
         FROM sparse a JOIN sparse b ON a.doc_id = b.doc_id AND a.term <> b.term GROUP BY ALL

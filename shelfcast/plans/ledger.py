@@ -11,11 +11,11 @@ from shelfcast.months import period_of
 from shelfcast.operators.graphs import trace_roots
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.ledger import SETTINGS, with_fold_scores, with_settings
-from shelfcast.plans.inputs import load_targets
 from shelfcast.scratch import output_folder
 from shelfcast.settings import Calendar
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import publish_csv
+from shelfcast.sources.inputs import load_targets
 from shelfcast.sources.run_outputs import MEAN_FOLD_SCORE, SCORE_DECIMALS
 from shelfcast.sources.tables import read_csv_table, read_table
 

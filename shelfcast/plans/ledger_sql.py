@@ -1,6 +1,6 @@
 """The results of `shelfcast.plans.ledger` in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import PANEL
+from shelfcast.sources.inputs_sql import PANEL
 
 _RUNS = """
 runs AS (

@@ -10,10 +10,10 @@ from shelfcast.operators.names import CATEGORIES, DIMENSIONS, SHOPS, Dimension,
 from shelfcast.operators.ordering import with_row_index
 from shelfcast.operators.term_pairs import is_strong, term_correlation_matrix
 from shelfcast.operators.translation import translate
-from shelfcast.plans.inputs import load_english_names, load_translated
 from shelfcast.scratch import materialize, output_folder
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import publish_csv, scan_csv
+from shelfcast.sources.inputs import load_english_names, load_translated
 from shelfcast.sources.store import publish
 from shelfcast.sources.tables import read_table
 

@@ -1,6 +1,6 @@
 """The results of `shelfcast.plans.names` in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import NAMES, TERMS
+from shelfcast.sources.inputs_sql import NAMES, TERMS
 
 TRANSLATE_NAMES = f"WITH {NAMES} SELECT * FROM names"
 

@@ -11,9 +11,9 @@ from shelfcast.operators.panel import DEFAULT_SCALING, Scaling, attach_category,
 from shelfcast.operators.prices import with_imputed_price
 from shelfcast.operators.sales import monthly_totals
 from shelfcast.operators.series import lag_name, with_lags
-from shelfcast.plans.inputs import load_keys, load_panel, load_sales, quarantine_invalid_sales
 from shelfcast.scratch import output_folder
 from shelfcast.settings import SERIES_KEY, Calendar, FoldPlan
+from shelfcast.sources.inputs import load_keys, load_panel, load_sales, quarantine_invalid_sales
 from shelfcast.sources.panel_store import PanelStore
 from shelfcast.sources.tables import read_table
 

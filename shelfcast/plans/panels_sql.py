@@ -1,6 +1,6 @@
 """The results of `shelfcast.plans.panels` in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import PANEL, SALES
+from shelfcast.sources.inputs_sql import PANEL, SALES
 
 MONTHLY_PANEL = f"""WITH {PANEL}
 SELECT id, period, shop_id, item_id, item_category_id, year, month, item_cnt_day, item_price, is_forecast FROM panel"""

@@ -21,10 +21,10 @@ from shelfcast.operators.features import series_columns
 from shelfcast.operators.joins import literal_table
 from shelfcast.operators.ledger import SETTINGS, with_settings
 from shelfcast.plans.comparisons import backtest_variants
-from shelfcast.plans.inputs import load_features
 from shelfcast.scratch import materialize, output_folder
 from shelfcast.settings import Calendar, Experiment, FeatureSet, FoldPlan
 from shelfcast.sources import files
+from shelfcast.sources.inputs import load_features
 from shelfcast.sources.run_outputs import MEAN_FOLD_SCORE, SCORE_DECIMALS
 from shelfcast.sources.store import StoredTable
 from shelfcast.sources.tables import read_table
@@ -32,6 +32,8 @@ from shelfcast.sources.tables import read_table
 LINEAR_BATCH, LEARNER_BATCH = 1000, 2
 """How many distinct settings are backtested between two saves."""
 
+_Scores = dict[str, float | None]
+
 
 def replay_recorded_runs(
     spark: SparkSession,
@@ -120,11 +122,11 @@ def _recorded_experiment(run: Row, base: Experiment) -> Experiment:
     return replace(base, folds=folds, features=features, seed=base.seed if seed is None else seed)
 
 
-def _learner_scores(spark: SparkSession, data_dir: str, experiments: Mapping[str, Experiment]) -> dict[str, float | None]:
+def _learner_scores(spark: SparkSession, data_dir: str, experiments: Mapping[str, Experiment]) -> _Scores:
     return dict(backtest_variants(spark, data_dir, experiments).groupBy("variant").agg(F.avg("rmse")).collect())
 
 
-def _linear_scores(spark: SparkSession, data_dir: str, experiments: Mapping[str, Experiment]) -> dict[str, float | None]:
+def _linear_scores(spark: SparkSession, data_dir: str, experiments: Mapping[str, Experiment]) -> _Scores:
     earliest = min(experiments.values(), key=lambda experiment: experiment.folds.holdout_start)
     covering = FeatureSet.covering([experiment.features for experiment in experiments.values()])
     table = load_features(spark, data_dir, replace(earliest, features=replace(covering, text=earliest.features.text)))

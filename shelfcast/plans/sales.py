@@ -8,9 +8,9 @@ from shelfcast.functions.numbers import clip, total
 from shelfcast.operators.joins import labelled, lookup, stack
 from shelfcast.operators.profiling import missing_values
 from shelfcast.operators.sales import in_history, monthly_totals, rejected_sales, type_sales, valid_sales
-from shelfcast.plans.inputs import load_keys, load_panel, load_sales
 from shelfcast.scratch import output_folder
 from shelfcast.settings import SERIES_KEY, Calendar
+from shelfcast.sources.inputs import load_keys, load_panel, load_sales
 from shelfcast.sources.store import publish, quarantine
 from shelfcast.sources.tables import read_table
 

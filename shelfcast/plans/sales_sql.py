@@ -1,6 +1,6 @@
 """The results of `shelfcast.plans.sales` in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import PANEL, SALES
+from shelfcast.sources.inputs_sql import PANEL, SALES
 
 CLEAN_SALES = f"""WITH {SALES}
 SELECT sale_date, sale_day, period, dayname(sale_day) AS weekday, shop_id, item_id, shop_id || '_' || item_id AS mkey,

@@ -10,9 +10,9 @@ from shelfcast.models.levels import OneHotEncoding, count_levels
 from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.series import lag_name
 from shelfcast.operators.splits import assign_folds, in_holdout, in_training, role_in
-from shelfcast.plans.inputs import load_features, load_name_tables, load_panel, load_series_features, load_targets
 from shelfcast.scratch import materialize, output_folder
 from shelfcast.settings import Calendar, Experiment, FoldPlan
+from shelfcast.sources.inputs import load_features, load_name_tables, load_panel, load_series_features, load_targets
 from shelfcast.sources.store import publish
 
 PANEL_CATEGORIES = ("shop_id", "item_id", "year", "month", "item_category_id")
@@ -39,7 +39,7 @@ def time_split(
     tables = {
         (name, part): rows
         for name, belongs in sets.items()
-        for part, rows in zip(("inputs", "target"), features.inputs_and_target(features.wide().where(belongs)))
+        for part, rows in features.inputs_and_target(belongs).items()
     }
     map_concurrently(spark, lambda names: publish(tables[names], output_dir, "splits", *names), tables)
 

@@ -1,6 +1,6 @@
 """The results of `shelfcast.plans.splits` in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import FEATURES, FOLDS, PANEL
+from shelfcast.sources.inputs_sql import FEATURES, FOLDS, PANEL
 
 TIME_SPLIT = f"""WITH {FEATURES}
 SELECT id, period,

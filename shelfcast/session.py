@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM won't compile a longer method, and the code generated for a wide feature table easily is longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Boosting broadcasts a few kilobytes for every tree level, and each broadcast allocates a whole block.
+    "spark.broadcast.blockSize": "512k",
     # No sale is ever too late, so streaming state only grows; it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

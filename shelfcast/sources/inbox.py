@@ -58,13 +58,13 @@ class Inbox(ABC):
 
     def inventory(self) -> DataFrame:
         """The name, the columns and the number of records of every CSV file."""
-        is_csv = F.col("file_path").endswith(CSV_SUFFIX)
+        is_csv, file_name = F.col("file_path").endswith(CSV_SUFFIX), F.substring_index("file_path", "/", -1)
         by_file = self._fields(is_csv).groupBy("file_path", "header")
         shapes = by_file.agg(F.count_if(~F.col("is_header")).alias("n_rows"), F.count_if("is_ragged").alias("n_ragged"))
         listed = self.paths().where(is_csv).join(shapes, "file_path", "left")
         return listed.select(
             "file_path",
-            F.substring_index(F.left("file_path", F.length("file_path") - len(CSV_SUFFIX)), "/", -1).alias("table_name"),
+            F.left(file_name, F.length(file_name) - len(CSV_SUFFIX)).alias("table_name"),
             F.coalesce(F.array_size("header"), F.lit(0)).alias("n_columns"),
             F.concat_ws("|", "header").alias("column_names"),
             *(F.coalesce(count, F.lit(0)).alias(count) for count in ("n_rows", "n_ragged")),
@@ -95,7 +95,8 @@ class TableInbox(Inbox):
         )
         rows = blocks.repartition("file_path", "start").select("*", F.posexplode("block").alias("at", "record"))
         position = (F.col("start") + F.col("at")).cast("bigint")
-        return rows.select("file_path", "header", position.alias("position"), "record", (position == 0).alias("is_header"))
+        is_header = (position == 0).alias("is_header")
+        return rows.select("file_path", "header", position.alias("position"), "record", is_header)
 
 
 @dataclass(frozen=True)

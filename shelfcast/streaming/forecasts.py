@@ -57,9 +57,8 @@ def stream_forecast_error(
     sold = units.join(keys, list(SERIES_KEY)).select(
         "shop_id", F.lit(0).alias("n_keys"), clip(_units_at(2)).alias("forecast"), clip(_units_at(1)).alias("actual")
     )
-    shops = materialize(
-        keys.groupBy("shop_id").agg(F.count("*").alias("n_keys"), F.lit(0.0).alias("forecast"), F.lit(0.0).alias("actual"))
-    )
+    zeros = F.lit(0.0).alias("forecast"), F.lit(0.0).alias("actual")
+    shops = materialize(keys.groupBy("shop_id").agg(F.count("*").alias("n_keys"), *zeros))
     stored = StoredTable(spark, files.join(output_dir, "forecast_error"), _shop_errors(shops).schema)
     stored.create_if_absent(_shop_errors(shops))
 

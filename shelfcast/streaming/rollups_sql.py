@@ -1,6 +1,6 @@
 """What the tables of `shelfcast.streaming.rollups` hold once all sales have arrived, in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import SALES
+from shelfcast.sources.inputs_sql import SALES
 
 STREAM_MONTHLY_ROLLUP = f"WITH {SALES} SELECT * FROM monthly"
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfcast.session import build_session
+from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
 
@@ -15,7 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
+        "spark.driver.extraJavaOptions": "-Xmn600m -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -33,8 +34,23 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["small_data", "awkward_data", "empty_data"])
+def any_data(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
-def make_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+def make_data(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes a folder of input tables from lists of rows; tables that aren't given are empty."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), **tables)
 

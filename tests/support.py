@@ -1,16 +1,23 @@
-"""Building input tables, and comparing results."""
+"""Building input tables, comparing results, and interrupting jobs."""
 
+import csv
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.sources.store import Versions
 from shelfcast.sources.tables import SCHEMAS
 
 INPUT_TABLES = [name for name in SCHEMAS if not name.endswith("_en")]
@@ -31,6 +38,19 @@ def write_tables(folder: Path, **tables: Iterable[Sequence[object]]) -> str:
     return str(folder)
 
 
+def sale(day: str, shop_id: int, item_id: int, units: float, price: float | None = None) -> tuple:
+    """A row of `daily_sales`, loaded on the day of the sale."""
+    return day, shop_id, item_id, price, units, datetime.strptime(day, "%d.%m.%Y").date()
+
+
+def csv_records(spark: SparkSession, path: str) -> list[list[str]]:
+    """The header and the records of a published CSV output, as Python's reader sees them."""
+    (folder,) = Versions(spark, path).current()
+    parts = [part.read_bytes().decode() for part in sorted(Path(folder.removeprefix("file:")).glob("*.csv"))]
+    tables = [list(csv.reader(io.StringIO(part, newline=""))) for part in parts]
+    return tables[0][:1] + [record for table in tables for record in table[1:]]
+
+
 def query(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
@@ -55,8 +75,41 @@ def assert_matches_sql(found: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(found, result.fetchall())
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under other session settings."""
+    earlier = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+class Stop(BaseException):
+    """Stands for a killed process: no handler of ordinary errors sees it."""
+
+
+@contextmanager
+def stop_at_call(owner: object, name: str, call: int = 1, after: bool = False, error: type = Stop) -> Iterator[None]:
+    """Make a function fail at its `call`th use, before or `after` it has done its work."""
+    original, calls = getattr(owner, name), count(1)
+
+    def interrupted(*args: object, **kwargs: object) -> object:
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise error("stopped by the test")
+
+    with patch.object(owner, name, interrupted):
+        yield
+
+
 def _sort_key(row: Sequence[object]) -> tuple[list[str], list[float]]:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [-math.inf if math.isnan(value) else round(value, 7) for value in row if isinstance(value, float)]
 
 
