@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite, total
 from shelfcast.operators.joins import lookup
+from shelfcast.scratch import materialize
 
 ZERO_TOLERANCE = 1e-12
 """A sum of importances this close to zero is taken for rounding error."""
@@ -33,7 +34,7 @@ def extreme_features(importances: DataFrame, count: int) -> DataFrame:
 
     `position` counts from the top. The two ends are found separately, so no task sorts all of a run's features.
     """
-    totals = summed_importances(importances, ["exp_id"])
+    totals = materialize(summed_importances(importances, ["exp_id"]))
     # Rounding keeps the order of summation from deciding between equal totals.
     run, rounded = Window.partitionBy("exp_id"), F.round("importance", 9)
     from_top = F.row_number().over(run.orderBy(rounded.desc(), F.asc("feature")))
@@ -54,7 +55,7 @@ def run_means(importances: DataFrame) -> DataFrame:
 
 def shifts_from_parent(importances: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each feature's mean importance in a run and in its parent, where both runs have importances."""
-    means = run_means(importances)
+    means = materialize(run_means(importances))
     inherited = means.withColumnsRenamed({"exp_id": "parent_id", "importance": "parent_importance"})
     links = ledger.where(F.col("parent_id") != F.col("exp_id")).select("exp_id", "parent_id")
     for side, key in ((means, "exp_id"), (inherited, "parent_id")):

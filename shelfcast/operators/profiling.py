@@ -39,14 +39,14 @@ def column_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     every partner.
     """
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    values = [F.col(column).cast("double") for column in columns]
     summaries = [
-        F.struct(F.avg(value).alias("mean"), F.min(value).alias("low"), F.max(value).alias("high"))
-        for value in (F.col(column).cast("double") for column in columns)
+        F.struct((F.sum(value) / F.count("*")).alias("mean"), F.min(value).alias("low"), F.max(value).alias("high"))
+        for value in values
     ]
-    moments = rows.groupBy(*(F.col(column).isNull() for column in columns)).agg(
-        F.count("*").alias("n"),
-        F.array(*summaries).alias("summaries"),
-        F.array(*(F.covar_pop(columns[x], columns[y]) for x, y in pairs)).alias("covariances"),
+    covariances = [F.var_pop(values[x]) if x == y else F.covar_pop(values[x], values[y]) for x, y in pairs]
+    moments = rows.groupBy(F.xxhash64(*(value.isNull() for value in values))).agg(
+        F.count("*").alias("n"), F.array(*summaries).alias("summaries"), F.array(*covariances).alias("covariances")
     )
 
     cells = [

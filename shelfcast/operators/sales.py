@@ -1,8 +1,9 @@
 """Validating daily sales and rolling them up to months."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite, total
@@ -11,6 +12,9 @@ from shelfcast.functions.text import interaction_key
 from shelfcast.operators.joins import with_pinned
 from shelfcast.settings import SERIES_KEY, Calendar
 
+USUAL_YEARS = range(2000, 2040)
+"""Dates of these years are read faster than others, with the same result."""
+
 
 def type_sales(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Add `sale_day`, `month_no`, `period`, `weekday`, the series label `mkey` and a `reject_reason`.
@@ -18,10 +22,7 @@ def type_sales(raw: DataFrame, strict: bool = False) -> DataFrame:
     The reason is `bad_date`, `no_key` or, for a valid sale, null. NaN and infinite numbers become null. With
     `strict`, the first unreadable date fails the job instead. Works on streams too.
     """
-    day = parse_sale_date(F.col("sale_date"))
-    if strict:
-        day = F.coalesce(day, F.raise_error(F.concat_ws(" ", F.lit("unreadable sale_date:"), "sale_date")))
-    dated = with_pinned(raw, "sale_day", day).withColumn("month_no", month_of_day(F.col("sale_day")))
+    dated = _with_sale_day(raw, strict).withColumn("month_no", month_of_day(F.col("sale_day")))
     return dated.withColumns(
         {
             "period": to_period(F.col("month_no")),
@@ -44,6 +45,15 @@ def rejected_sales(raw: DataFrame, strict: bool = False) -> DataFrame:
     return type_sales(raw, strict).where(F.col("reject_reason").isNotNull())
 
 
+def usual_dates(spark: SparkSession) -> DataFrame:
+    """Each `_day` of the `USUAL_YEARS` with its `_spelling`, both with and without leading zeros."""
+    first, end = date(USUAL_YEARS.start, 1, 1), date(USUAL_YEARS.stop, 1, 1)
+    day = F.date_add(F.lit(first), F.col("id").cast("int"))
+    spellings = F.array_distinct(F.array(F.date_format(day, "dd.MM.yyyy"), F.date_format(day, "d.M.yyyy")))
+    days = spark.range((end - first).days, numPartitions=1)
+    return days.select(day.alias("_day"), F.explode(spellings).alias("_spelling"))
+
+
 def series_label() -> Column:
     """A series written as one text, `shop_item`."""
     return interaction_key(*map(F.col, SERIES_KEY))
@@ -67,5 +77,16 @@ def monthly_totals(sales: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFr
     return totals.withColumn("period", to_period(F.col("month_no")))
 
 
+def _with_sale_day(raw: DataFrame, strict: bool) -> DataFrame:
+    """Read `sale_date`. Parsing would be most of a scan's cost, so the usual spellings are looked up instead."""
+    text = F.col("sale_date")
+    day = F.coalesce(F.when(F.col("_spelling") == text, F.col("_day")), parse_sale_date(text))
+    if strict:
+        day = F.coalesce(day, F.raise_error(F.concat_ws(" ", F.lit("unreadable sale_date:"), text)))
+    # The spellings are a fixed table of under 30,000 rows. Spark probes a numeric key much faster than a text.
+    found = raw.join(F.broadcast(usual_dates(raw.sparkSession)), F.xxhash64(text) == F.xxhash64("_spelling"), "left")
+    return with_pinned(found, "sale_day", day).drop("_day", "_spelling")
+
+
 def _has_key() -> Column:
     return F.col("shop_id").isNotNull() & F.col("item_id").isNotNull()

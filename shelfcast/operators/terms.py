@@ -28,10 +28,10 @@ def count_terms(texts: DataFrame, ngram_range: tuple[int, int] = WORDS_AND_PAIRS
         raise ValueError(f"ngram_range must be two lengths in ascending order, not {ngram_range}")
     # Texts are smaller than their terms, so shuffle those: counting then needs no further shuffle.
     words = texts.repartition("doc_id").select("doc_id", tokens(F.col("text")).alias("words"))
-    # For an inner explode, Catalyst would tokenize a second time just to filter out the empty texts.
-    starts = words.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
+    shifted = [F.slice("words", at, F.size("words")).alias(f"word{at}") for at in range(1, longest + 1)]
+    starts = words.select("doc_id", F.inline(F.arrays_zip(*shifted)))
     ngrams = [
-        F.concat("word", *(F.concat(F.lit(" "), F.get("words", F.col("at") + step)) for step in range(1, length)))
+        F.when(F.col(f"word{length}").isNotNull(), F.concat_ws(" ", *starts.columns[1 : length + 1]))
         for length in range(shortest, longest + 1)
     ]
     terms = starts.select("doc_id", F.explode(F.array(*ngrams)).alias("term")).where(F.col("term").isNotNull())

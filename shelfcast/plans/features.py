@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import map_concurrently, run_concurrently
+from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.numbers import pearson
 from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.joins import literal_table, stack
@@ -43,15 +43,11 @@ def feature_table(
         listed = describe_terms(texts, values).toDF(dimension.id_column, f"{dimension.label}_terms")
         return name_matrix(dimension, texts, values), listed
 
-    series, names = run_concurrently(
-        spark,
-        lambda: materialize(load_series_features(spark, data_dir, experiment)),
-        lambda: map_concurrently(spark, encode, () if experiment.features.text == "none" else DIMENSIONS),
-    )
-    output_dir = output_folder(spark, output_dir)
+    names = map_concurrently(spark, encode, () if experiment.features.text == "none" else DIMENSIONS)
+    series, output_dir = load_series_features(spark, data_dir, experiment), output_folder(spark, output_dir)
     wide = publish(FeatureTable(series, [matrix for matrix, _ in names]).wide(), output_dir, "features")
     publish(missing_values(wide), output_dir, "feature_audit")
-    return FeatureTable(series, [listed for _, listed in names]).wide().drop("log_price")
+    return FeatureTable(wide.select(*series.columns), [listed for _, listed in names]).wide().drop("log_price")
 
 
 def feature_audit(

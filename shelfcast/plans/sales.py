@@ -61,10 +61,9 @@ def panel_reconciliation(spark: SparkSession, data_dir: str, calendar: Calendar
 def forecast_key_coverage(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
     """Per shop, how many keys to forecast have sold there, only elsewhere or never, and how many lack a category."""
     past = load_sales(spark, data_dir).where(F.col("month_no") < calendar.forecast_month)
-    sold_pairs = past.select(*SERIES_KEY).distinct()
-    sold_items = sold_pairs.select("item_id").distinct()
-    keys = lookup(load_keys(spark, data_dir), labelled(sold_items, anywhere=True), "item_id")
-    keys = keys.join(labelled(sold_pairs, here=True), list(SERIES_KEY), "left")
+    sold_pairs = past.groupBy(*SERIES_KEY).agg(F.count("*").alias("here"))
+    sold_items = sold_pairs.groupBy("item_id").agg(F.sum("here").alias("anywhere"))
+    keys = lookup(load_keys(spark, data_dir), sold_items, "item_id").join(sold_pairs, list(SERIES_KEY), "left")
     return keys.groupBy("shop_id").agg(
         F.count("*").alias("n_keys"),
         F.count("here").alias("n_sold_here"),

@@ -86,15 +86,13 @@ class TableInbox(Inbox):
 
     def records(self, wanted: Column) -> DataFrame:
         split = self.contents.where(wanted).select("file_path", split_records(F.col("file_text")).alias("records"))
-        starts = F.explode(F.sequence(F.lit(0), F.size("records"), F.lit(BLOCK_RECORDS)))
-        blocks = split.withColumn("start", starts).select(
-            "file_path",
-            "start",
-            header_names(F.get("records", 0)).alias("header"),
-            F.slice("records", F.col("start") + 1, BLOCK_RECORDS).alias("block"),
-        )
-        rows = blocks.repartition("file_path", "start").select("*", F.posexplode("block").alias("at", "record"))
-        position = (F.col("start") + F.col("at")).cast("bigint")
+        starts = F.sequence(F.lit(1), F.size("records") + 1, F.lit(BLOCK_RECORDS))
+        # Cutting before exploding keeps a large file from being copied into the row of each of its blocks.
+        cut = F.posexplode(F.transform(starts, lambda start: F.slice("records", start, BLOCK_RECORDS)))
+        headed = split.withColumn("header", header_names(F.get("records", 0)))
+        blocks = headed.select("file_path", "header", cut.alias("block_no", "block"))
+        rows = blocks.repartition("file_path", "block_no").select("*", F.posexplode("block").alias("at", "record"))
+        position = F.col("block_no").cast("bigint") * BLOCK_RECORDS + F.col("at")
         is_header = (position == 0).alias("is_header")
         return rows.select("file_path", "header", position.alias("position"), "record", is_header)
 

@@ -130,6 +130,11 @@ def test_a_file_split_inside_quoted_fields_gives_the_same_records(spark, awkward
         assert [list(row) for row in rows.orderBy("position").select(*expected[0]).collect()] == expected[1:]
 
 
+def test_one_very_large_file_needs_no_more_memory_than_its_size_suggests(spark, make_data):
+    data = make_data(inbox_files=[("sales/year.csv", "date,shop_id,item_id\n" + '7.3.2014,"1",2\n' * 1_000_000)])
+    assert folder_inventory(spark, data).first().n_rows == 1_000_000
+
+
 @pytest.mark.parametrize("from_folder", [False, True])
 def test_a_file_is_fetched_by_folder_and_stem(spark, make_data, tmp_path, from_folder):
     data = make_data(inbox_files=[("a/shops.csv", ',name\n0,"Mill, ""old"""\n1,\n'), ("b/shops.csv", "other\nx\n")])
@@ -169,7 +174,7 @@ def test_delivered_importances_replace_only_their_own_runs(spark, any_data, outp
     expected = delivered + [row for row in query(any_data, stored).fetchall() if row[0] not in replaced]
 
     assert_rows(replace_run_importances(spark, any_data, output_dir), expected)
-    written = {path: path.stat().st_mtime_ns for path in Path(output_dir).glob("run_importances/*/exp_id=*/*.parquet")}
-    assert {path.parent.name for path in written} >= {f"exp_id={row[0]}" for row in expected}
+    written = {path: path.stat().st_mtime_ns for path in Path(output_dir).glob("run_importances/*/*/*.parquet")}
+    assert {path.parent.name for path in written} == {f"exp_id_range={row[0] // 1024}" for row in expected}
     assert_rows(replace_run_importances(spark, any_data, output_dir), expected)
     assert written == {path: path.stat().st_mtime_ns for path in written}
