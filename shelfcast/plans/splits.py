@@ -12,9 +12,16 @@ from shelfcast.operators.series import lag_name
 from shelfcast.operators.splits import assign_folds, in_holdout, in_training, role_in
 from shelfcast.scratch import materialize, output_folder
 from shelfcast.settings import Calendar, Experiment, FoldPlan
+from shelfcast.sources import files
 from shelfcast.sources.inputs import load_features, load_name_tables, load_panel, load_series_features, load_targets
-from shelfcast.sources.store import publish
-
+from shelfcast.sources.store import StoredTable, read_published
+
+SPLITS = {
+    "train": ("role", "train"),
+    "holdout": ("role", "holdout"),
+    "final_train": ("final_role", "train"),
+    "forecast": ("final_role", "forecast"),
+}
 PANEL_CATEGORIES = ("shop_id", "item_id", "year", "month", "item_category_id")
 ONE_HOT_COLUMNS = ("shop_id", "item_category_id", "year", "month", "shop_category", "months_since_sale")
 
@@ -24,27 +31,31 @@ def time_split(
 ) -> DataFrame:
     """Split the feature table for the first holdout and for the last refit, for use with any modelling tool.
 
-    Writes `splits/<set>/inputs` and `splits/<set>/target` for the sets `train`, `holdout`, `final_train` and
-    `forecast`. Returns each row's `role` and `final_role` with its longest lag, which may read months that neither
-    split uses.
+    Writes the model inputs and, apart from them, the target; `read_split` gives each set. Returns every row's `role`
+    and `final_role` with its longest lag, which may read months that neither split uses.
     """
-    first, final = experiment.first_fold(), experiment.final_fold()
+    roles = {"role": role_in(experiment.first_fold()), "final_role": role_in(experiment.final_fold(), "forecast")}
     features, output_dir = load_features(spark, data_dir, experiment), output_folder(spark, output_dir)
-    sets = {
-        "train": in_training(first),
-        "holdout": in_holdout(first),
-        "final_train": in_training(final),
-        "forecast": in_holdout(final),
-    }
-    tables = {
-        (name, part): rows
-        for name, belongs in sets.items()
-        for part, rows in features.inputs_and_target(belongs).items()
-    }
-    map_concurrently(spark, lambda names: publish(tables[names], output_dir, "splits", *names), tables)
-
-    roles = role_in(first).alias("role"), role_in(final, "forecast").alias("final_role")
-    return features.series.select("id", "period", *roles, "y", *map(lag_name, experiment.features.lags[-1:]))
+    parts = features.inputs_and_target(F.col("period") >= experiment.folds.train_start)
+
+    def write(part: str) -> None:
+        # The two training sets overlap; partitioning by both roles stores each row once.
+        table = StoredTable(spark, files.join(output_dir, "splits", part), partition_by=list(roles))
+        table.replace(parts[part].withColumns(roles))
+
+    map_concurrently(spark, write, parts)
+    longest_lag = map(lag_name, experiment.features.lags[-1:])
+    return features.series.withColumns(roles).select("id", "period", *roles, "y", *longest_lag)
+
+
+def read_split(spark: SparkSession, output_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The inputs and the target, both keyed by `id` and `period`, of one of the `SPLITS` that `time_split` wrote."""
+    column, role = SPLITS[name]
+    inputs, target = (
+        read_published(spark, output_dir, "splits", part).where(F.col(column) == role).drop("role", "final_role")
+        for part in ("inputs", "target")
+    )
+    return inputs, target
 
 
 def walk_forward_folds(

@@ -115,11 +115,12 @@ def test_the_wide_table_has_the_listed_terms_and_is_audited(spark, awkward_data,
 def test_splits_deliver_inputs_apart_from_the_target(spark, data, output_dir):
     experiment = Experiment(CALENDAR, FoldPlan("201508", "201510"), FeatureSet(lags=(1,)))
     splits.time_split(spark, data, output_dir, experiment)
-    inputs, target = (read_published(spark, output_dir, "splits", "train", part) for part in ("inputs", "target"))
+    inputs, target = splits.read_split(spark, output_dir, "train")
     assert inputs.drop("id", "period").columns == (
         ["shop_id", "item_category_id", "year", "month", "item_cnt_day_lag1", "shop_category", "months_since_sale"]
     )
     assert_rows(target, [(0, "201508", 0.0), (0, "201509", math.log(21))])
+    assert [splits.read_split(spark, output_dir, name)[0].count() for name in splits.SPLITS] == [2, 2, 4, 3]
     with pytest.raises(ValueError, match="reaches the forecast month"):
         splits.time_split(spark, data, experiment=Experiment(folds=FoldPlan(holdout_months=6)))
 
