@@ -7,15 +7,14 @@ unseen level to the best-selling side of every tree.
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import weighted_mean
 from shelfcast.operators.features import FeatureTable
-from shelfcast.operators.joins import lookup
 from shelfcast.scratch import materialize
 
 ENCODED = "encoded"
@@ -23,9 +22,13 @@ ENCODED = "encoded"
 PRIOR_ROWS = 20
 """A level's mean is drawn toward the overall mean as if it had this many more, average, rows."""
 
-MAX_INLINE_LEVELS = 256
+FEW_LEVELS = 256
 """The means of a column with up to this many levels go into the query as constants; those of any other are joined."""
 
+MIN_LEVEL_ROWS = 100
+"""Among many levels, one needs this many rows for a mean of its own. A smaller one holds just a series or two, so its
+mean would show the model the very targets that it is learning."""
+
 
 @dataclass(frozen=True)
 class ColumnEncoding:
@@ -44,38 +47,26 @@ class ColumnEncoding:
         levelled = [column for column in columns if column in categorical]
         if not levelled:
             return cls(fallbacks, {}, {})
-        levels = examples.select("y", "weight", F.posexplode(F.array(*map(_level, levelled))).alias("at", "_level"))
-        mean = _smoothed(F.sum(F.col("y") * F.col("weight")), F.sum("weight"), overall_mean)
-        means = materialize(levels.groupBy("at", "_level").agg(mean))
+        levels = examples.select("y", "weight", F.posexplode(F.array(*map(_level, levelled))).alias("at", "level"))
+        mean = (F.sum(F.col("y") * F.col("weight")) + PRIOR_ROWS * overall_mean) / (F.sum("weight") + PRIOR_ROWS)
+        by_level = levels.groupBy("at", "level")
+        means = materialize(by_level.agg(F.round(mean, 10).alias("mean"), F.sum("weight").alias("n_rows")))
 
-        large = [at for at, n_levels in means.groupBy("at").count().collect() if n_levels > MAX_INLINE_LEVELS]
+        large = [at for at, n_levels in means.groupBy("at").count().collect() if n_levels > FEW_LEVELS]
         inline = {}
-        for at, level, value in means.where(~F.col("at").isin(large)).collect():
+        for at, level, value, _ in means.where(~F.col("at").isin(large)).collect():
             inline.setdefault(levelled[at], {})[level] = value
-        return cls(fallbacks, inline, {levelled[at]: means.where(F.col("at") == at).drop("at") for at in large})
-
-    def for_training(self, examples: DataFrame) -> Self:
-        """The encoding to train with, in which the columns with many levels take their means from earlier months only.
-
-        Such levels have few rows each. A row's own target would show in its level's mean, and the model would come to
-        trust that mean far more than it deserves in later months.
-        """
-        earlier = Window.partitionBy("_level").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-        y_sum, weight = F.sum(F.sum(F.col("y") * F.col("weight"))).over(earlier), F.sum(F.sum("weight")).over(earlier)
-
-        def monthly_means(column: str) -> DataFrame:
-            by_month = examples.withColumn("_level", _level(column)).groupBy("_level", "period")
-            return by_month.agg(_smoothed(y_sum, weight, self.fallbacks[column]))
-
-        return replace(self, joined_means={column: monthly_means(column) for column in self.joined_means})
+        common = means.where(F.col("n_rows") >= MIN_LEVEL_ROWS)
+        joined = {levelled[at]: common.where(F.col("at") == at).select("level", "mean") for at in large}
+        return cls(fallbacks, inline, joined)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the numbers as the array `encoded`. A missing number counts as 0."""
         joined, numbers = rows, []
         for at, (column, fallback) in enumerate(self.fallbacks.items()):
             if column in self.joined_means:
-                means, number = self.joined_means[column].withColumnRenamed("mean", f"_mean{at}"), F.col(f"_mean{at}")
-                joined = lookup(joined.withColumn("_level", _level(column)), means, means.columns[:-1])
+                means, number = self.joined_means[column].toDF(f"_level{at}", f"_mean{at}"), F.col(f"_mean{at}")
+                joined = joined.join(means, _level(column) == F.col(f"_level{at}"), "left")
             elif column in self.inline_means:
                 entries = ", ".join(f"{level}L, {mean!r}D" for level, mean in self.inline_means[column].items())
                 number = F.expr(f"map({entries})")[_level(column)]
@@ -114,10 +105,6 @@ class InputEncoding:
         """The inputs in the order of their numbers."""
         return [*self.series.fallbacks, *(column for encoding, _ in self.names for column in encoding.fallbacks)]
 
-    def for_training(self, examples: DataFrame) -> Self:
-        """The encoding for the `examples` themselves; see `ColumnEncoding.for_training`."""
-        return replace(self, series=self.series.for_training(examples))
-
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the array `encoded` to series rows."""
         encoded = self.series.transform(rows)
@@ -129,10 +116,6 @@ class InputEncoding:
         return encoded
 
 
-def _smoothed(y_sum: Column, weight: Column, overall_mean: float) -> Column:
-    return F.round((y_sum + PRIOR_ROWS * overall_mean) / (weight + PRIOR_ROWS), 10).alias("mean")
-
-
 def _level(column: str) -> Column:
     """A value of any type as a 64-bit key."""
     return F.xxhash64(column)

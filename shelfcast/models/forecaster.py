@@ -60,8 +60,7 @@ def fit_forecaster(features: FeatureTable, fold: Fold, experiment: Experiment) -
 
     width = {"ml_attr": {"num_attrs": len(encoding.inputs)}}
     vector = array_to_vector(F.col(ENCODED)).alias(_VECTOR, metadata=width)
-    encoded = encoding.for_training(examples).transform(examples)
-    vectors = encoded.select(vector, "y", "weight", F.xxhash64(*examples.columns).alias("order"))
+    vectors = encoding.transform(examples).select(vector, "y", "weight", F.xxhash64(*examples.columns).alias("order"))
     # Split points come from a sample, so a fixed arrangement of the rows makes the model repeatable.
     tasks = _training_tasks(examples.sparkSession, n_examples)
     arranged = vectors.repartition(tasks, "order").sortWithinPartitions("order")

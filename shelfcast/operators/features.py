@@ -74,11 +74,11 @@ class FeatureTable:
         return self.series.where(in_holdout(fold))
 
     def examples(self, fold: Fold) -> DataFrame:
-        """The series rows that the fold trains on; a month's equal inputs become one row of mean `y` and `weight`.
+        """The series rows that the fold trains on; those with equal inputs become one, with a mean `y` and a `weight`.
 
         Squared error gives the same model either way, and the many idle series of a large panel all look alike.
         """
-        needed = {"period", *self.inputs, *(table.columns[0] for table in self.name_tables)}
+        needed = {*self.inputs, *(table.columns[0] for table in self.name_tables)}
         columns = [column for column in self.series.columns if column in needed]
         alike = self.series.where(in_training(fold)).groupBy(*columns)
         # Rounding keeps the order of summation from reaching the model.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast import BoostedTrees, Experiment, FeatureSet
 from shelfcast.models import encoding
 from shelfcast.models.backtest import run_fold
-from shelfcast.models.encoding import ENCODED, PRIOR_ROWS, ColumnEncoding
+from shelfcast.models.encoding import ENCODED, FEW_LEVELS, MIN_LEVEL_ROWS, PRIOR_ROWS, ColumnEncoding
 from shelfcast.models.forecaster import fit_forecaster
 from shelfcast.models.importance import score_drops
 from shelfcast.models.levels import OneHotEncoding
@@ -49,20 +49,19 @@ def test_one_hot_slots_come_from_training_rows_only(spark):
 
 @pytest.mark.parametrize("inline_levels", [0, 256], ids=["joined", "inline"])
 def test_levels_become_smoothed_means_and_unseen_values_the_overall_mean(spark, monkeypatch, inline_levels):
-    monkeypatch.setattr(encoding, "MAX_INLINE_LEVELS", inline_levels)
-    examples = [("a", 0, 3.0, PRIOR_ROWS), (None, 0, 0.0, 2 * PRIOR_ROWS)]
+    monkeypatch.setattr(encoding, "FEW_LEVELS", inline_levels)
+    examples = [("a", 0, 3.0, 9 * PRIOR_ROWS), (None, 0, 0.0, 7 * PRIOR_ROWS)]
     training = literal_table(spark, examples, "kind string, size int, y double, weight bigint")
     fitted = ColumnEncoding.fit(training, ["kind", "size"], ["kind"], overall_mean=1.0)
     rows = literal_table(spark, [("a", 5), (None, 6), ("new", None)], "kind string, size int")
-    assert_rows([row[ENCODED] for row in fitted.transform(rows).collect()], [(2.0, 5.0), (1 / 3, 6.0), (1.0, 0.0)])
+    assert_rows([row[ENCODED] for row in fitted.transform(rows).collect()], [(2.8, 5.0), (1 / 8, 6.0), (1.0, 0.0)])
 
 
-def test_training_rows_of_a_many_levelled_column_see_only_earlier_months(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INLINE_LEVELS", 0)
-    examples = [("a", period, y, PRIOR_ROWS) for period, y in (("201401", 3.0), ("201402", 5.0), ("201403", 0.0))]
-    training = literal_table(spark, examples, "kind string, period string, y double, weight bigint")
-    encoded = ColumnEncoding.fit(training, ["kind"], ["kind"], 1.0).for_training(training).transform(training)
-    assert_rows(encoded.select("period", F.col(ENCODED)[0]), [("201401", 1.0), ("201402", 2.0), ("201403", 3.0)])
+def test_among_many_levels_the_small_ones_give_no_target_away(spark):
+    examples = [(level, 3.0, MIN_LEVEL_ROWS - (level > 0)) for level in range(FEW_LEVELS + 1)]
+    training = literal_table(spark, examples, "kind int, y double, weight bigint")
+    encoded = ColumnEncoding.fit(training, ["kind"], ["kind"], overall_mean=1.0).transform(training)
+    assert_rows(encoded.where(F.col(ENCODED)[0] != 1.0).select("kind"), [(0,)])
 
 
 @pytest.mark.parametrize(
