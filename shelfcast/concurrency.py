@@ -10,10 +10,10 @@ MAX_CONCURRENT_JOBS = 16
 
 
 def map_concurrently[Item, Result](
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:
     """`job(item)` for each item, in order. The first failure is raised, and jobs not yet started are dropped."""
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         # Each job gets its own copy of the caller's job group and scheduler pool.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

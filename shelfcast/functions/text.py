@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import finite
 
 # A token is two or more letters, numbers or underscores, in any script.
-TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+TOKEN_PATTERN = _WORD_CHARACTER + "{2,}+"
+
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
@@ -15,6 +17,19 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
+def text_pieces(text: Column, length: int, overlap: int) -> Column:
+    """The lower-cased text cut between words into structs of `text`, about `length` long, and what is `following`.
+
+    That reaches through the next `overlap` tokens, however far off they are.
+    """
+    piece = F.lit(f"(?s).{{1,{length}}}+{_WORD_CHARACTER}*+(?=((?:.*?{TOKEN_PATTERN}){{0,{overlap}}}))")
+    lowered = F.lower(text)
+    return F.arrays_zip(
+        F.regexp_extract_all(lowered, piece, 0).alias("text"),
+        F.regexp_extract_all(lowered, piece, 1).alias("following"),
+    )
+
+
 def ngram_order(term: Column) -> Column:
     """The number of tokens in a term."""
     return F.size(F.split(term, " "))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.numbers import rmse, unlog_scale
-from shelfcast.models.forecaster import Forecaster, fit_forecaster
+from shelfcast.models.forecaster import Forecaster, concurrent_fits, fit_forecaster
 from shelfcast.models.importance import score_drops
 from shelfcast.operators.features import FeatureTable
+from shelfcast.operators.frames import labelled, literal_table, stack
 from shelfcast.operators.importances import with_shares
-from shelfcast.operators.joins import labelled, literal_table, stack
 from shelfcast.operators.splits import with_mean_rmse
 from shelfcast.settings import Experiment, Fold
 
@@ -55,8 +55,9 @@ def run_fold(features: FeatureTable, fold: Fold, experiment: Experiment) -> Fold
 
 
 def run_backtest(features: FeatureTable, folds: Sequence[Fold], experiment: Experiment) -> list[FoldResult]:
-    """Run the folds side by side, since one alone leaves cores idle between the levels of its trees."""
-    return map_concurrently(features.series.sparkSession, lambda fold: run_fold(features, fold, experiment), folds)
+    """Run the folds side by side, since a small fit leaves cores idle between the levels of its trees."""
+    spark = features.series.sparkSession
+    return map_concurrently(spark, lambda fold: run_fold(features, fold, experiment), folds, concurrent_fits(features))
 
 
 def score_table(results: Sequence[FoldResult]) -> DataFrame:

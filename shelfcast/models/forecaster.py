@@ -9,6 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import MAX_CONCURRENT_JOBS
 from shelfcast.functions.numbers import clip, total, unlog_scale, weighted_mean
 from shelfcast.models.encoding import ENCODED, InputEncoding
 from shelfcast.operators.features import FeatureTable
@@ -72,6 +73,12 @@ def fit_forecaster(features: FeatureTable, fold: Fold, experiment: Experiment) -
     return Forecaster(encoding, model, train_rows, mean_y)
 
 
+def concurrent_fits(features: FeatureTable) -> int:
+    """How many models to fit at once: each caches its training rows, and a large one keeps all cores busy anyway."""
+    capacity = features.series.sparkSession.sparkContext.defaultParallelism * MAX_TASK_ROWS
+    return min(math.ceil(capacity / max(features.series.count(), 1)), MAX_CONCURRENT_JOBS)
+
+
 def boosted_trees(settings: BoostedTrees, train_rows: int, seed: int) -> GBTRegressor:
     """Spark's gradient boosting for weighted examples that stand for `train_rows` rows in all."""
     leaf_share = (settings.min_leaf_rows - 0.5) / train_rows

@@ -7,7 +7,7 @@ from shelfcast.functions.numbers import varies
 from shelfcast.models.encoding import ENCODED
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.operators.features import ROW_KEY
-from shelfcast.operators.joins import literal_table
+from shelfcast.operators.frames import literal_table
 from shelfcast.operators.sampling import sample_by_key
 from shelfcast.scratch import materialize
 

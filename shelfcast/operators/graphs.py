@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import lookup, stack
+from shelfcast.operators.frames import stack
+from shelfcast.operators.joins import lookup
 from shelfcast.scratch import materialize
 
 JUMPS_PER_PASS = 3

@@ -1,13 +1,8 @@
-"""Ways of combining tables that stay balanced when one key holds a large share of the rows."""
+"""Joining so that the work stays balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -18,31 +13,3 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     key does not; rebalancing `table`, the smaller side, makes it so.
     """
     return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def labelled(rows: DataFrame, **labels: object) -> DataFrame:
-    """The rows behind constant columns that tell them from the others in a `stack`."""
-    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
-
-
-def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once. Catalyst would copy a projection into every filter on it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def each_of(records: Iterable[Sequence[object]], schema: str) -> Column:
-    """A generator that repeats a row once for each of a few records, adding the record's fields as columns."""
-    structs = [F.struct(*(F.lit(value).alias(f"_{at}") for at, value in enumerate(record))) for record in records]
-    return F.inline(F.array(*structs).cast(f"array<{StructType.fromDDL(schema).simpleString()}>"))
-
-
-def literal_table(spark: SparkSession, records: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
-    """A few settings or scores as a table. Going through Arrow spares starting Python workers to read them."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    named = [dict(zip(fields.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)

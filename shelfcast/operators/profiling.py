@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite, total
-from shelfcast.operators.joins import each_of, literal_table
+from shelfcast.operators.frames import each_of, literal_table
 
 
 def missing_values(rows: DataFrame) -> DataFrame:

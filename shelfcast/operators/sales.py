@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import finite, total
 from shelfcast.functions.periods import month_of_day, parse_sale_date, to_period, weekday_name
 from shelfcast.functions.text import interaction_key
-from shelfcast.operators.joins import with_pinned
+from shelfcast.operators.frames import with_pinned
 from shelfcast.settings import SERIES_KEY, Calendar
 
 USUAL_YEARS = range(2000, 2040)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.periods import in_periods
-from shelfcast.operators.joins import each_of, literal_table
+from shelfcast.operators.frames import each_of, literal_table
 from shelfcast.settings import Fold
 
 _FOLD_SCHEMA = "fold int, train_start string, holdout_start string, holdout_end string"

@@ -7,7 +7,8 @@ over the texts that the two share.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import lookup, stack
+from shelfcast.operators.frames import stack
+from shelfcast.operators.joins import lookup
 from shelfcast.operators.terms import MAX_MATRIX_COLUMNS
 from shelfcast.scratch import materialize
 

@@ -6,7 +6,7 @@ Texts come as `doc_id` and `text`. Term counts are `doc_id`, `term` and `term_co
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.text import ngram_order, tokens
+from shelfcast.functions.text import ngram_order, text_pieces, tokens
 from shelfcast.operators.joins import lookup
 
 MIN_DOCS = 3
@@ -14,6 +14,7 @@ MIN_DOCS = 3
 
 WORDS, WORDS_AND_PAIRS = (1, 1), (1, 2)
 MAX_MATRIX_COLUMNS = 2000
+PIECE_CHARS = 250_000
 
 
 def as_texts(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -23,19 +24,17 @@ def as_texts(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def count_terms(texts: DataFrame, ngram_range: tuple[int, int] = WORDS_AND_PAIRS) -> DataFrame:
     """Count, in each text, every run of consecutive tokens whose length is within `ngram_range`."""
-    shortest, longest = ngram_range
-    if not 1 <= shortest <= longest:
-        raise ValueError(f"ngram_range must be two lengths in ascending order, not {ngram_range}")
     # Texts are smaller than their terms, so shuffle those: counting then needs no further shuffle.
-    words = texts.repartition("doc_id").select("doc_id", tokens(F.col("text")).alias("words"))
-    shifted = [F.slice("words", at, F.size("words")).alias(f"word{at}") for at in range(1, longest + 1)]
-    starts = words.select("doc_id", F.inline(F.arrays_zip(*shifted)))
-    ngrams = [
-        F.when(F.col(f"word{length}").isNotNull(), F.concat_ws(" ", *starts.columns[1 : length + 1]))
-        for length in range(shortest, longest + 1)
-    ]
-    terms = starts.select("doc_id", F.explode(F.array(*ngrams)).alias("term")).where(F.col("term").isNotNull())
-    return terms.groupBy("doc_id", "term").agg(F.count("*").cast("int").alias("term_count"))
+    return _count_ngrams(texts.repartition("doc_id").withColumn("following", F.lit("")), ngram_range)
+
+
+def count_terms_of_documents(texts: DataFrame, ngram_range: tuple[int, int] = WORDS_AND_PAIRS) -> DataFrame:
+    """`count_terms` for texts of any length: a very long one is cut into pieces that many tasks count."""
+    is_long = F.octet_length("text") > PIECE_CHARS
+    cut = F.posexplode(text_pieces(F.col("text"), PIECE_CHARS, overlap=max(ngram_range) - 1))
+    pieces = texts.where(is_long).select("doc_id", cut.alias("piece_no", "piece")).repartition("doc_id", "piece_no")
+    in_pieces = _count_ngrams(pieces.select("doc_id", "piece.*"), ngram_range)
+    return count_terms(texts.where(~is_long), ngram_range).unionByName(in_pieces)
 
 
 def term_vocabulary(counts: DataFrame, min_docs: int = MIN_DOCS, max_docs: int | None = None) -> DataFrame:
@@ -133,5 +132,21 @@ def describe_terms(texts: DataFrame, values: DataFrame) -> DataFrame:
     return texts.select("doc_id").join(by_text, "doc_id", "left").fillna("", ["terms"])
 
 
+def _count_ngrams(pieces: DataFrame, ngram_range: tuple[int, int]) -> DataFrame:
+    """Count the n-grams that start in each `text`; they may end in what is `following` it."""
+    shortest, longest = ngram_range
+    if not 1 <= shortest <= longest:
+        raise ValueError(f"ngram_range must be two lengths in ascending order, not {ngram_range}")
+    words = pieces.select("doc_id", tokens(F.col("text")).alias("word1"), tokens(F.col("following")).alias("more"))
+    later = [F.slice(F.concat("word1", "more"), at, F.size("word1")).alias(f"word{at}") for at in range(2, longest + 1)]
+    starts = words.select("doc_id", F.inline(F.arrays_zip("word1", *later)))
+    ngrams = [
+        F.when(F.col(f"word{length}").isNotNull(), F.concat_ws(" ", *starts.columns[1 : length + 1]))
+        for length in range(shortest, longest + 1)
+    ]
+    terms = starts.select("doc_id", F.explode(F.array(*ngrams)).alias("term")).where(F.col("term").isNotNull())
+    return terms.groupBy("doc_id", "term").agg(F.count("*").cast("int").alias("term_count"))
+
+
 def _entries() -> Column:
     return F.sort_array(F.collect_list(F.struct("term", "value")))

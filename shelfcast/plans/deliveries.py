@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_concurrently
-from shelfcast.operators.joins import labelled
+from shelfcast.operators.frames import labelled
 from shelfcast.scratch import materialize, output_folder
 from shelfcast.sources import files
 from shelfcast.sources.deliveries import catalog_records, importance_records, sales_records

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.numbers import total
 from shelfcast.functions.periods import month_part, to_period, year_part
-from shelfcast.operators.joins import labelled, stack
+from shelfcast.operators.frames import labelled, stack
 from shelfcast.operators.ordering import with_row_index
 from shelfcast.operators.panel import attach_category, month_calendar
 from shelfcast.operators.profiling import column_correlations, matching_rows
@@ -54,7 +54,7 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         month_part(month_no).alias("month"),
         "units",
         "active_series",
-        F.sum("new").over(Window.partitionBy()).alias("total_series"),
+        F.sum("new").over(Window.partitionBy()).alias("total_series"),  # One row per month.
     )
 
 
@@ -117,16 +117,23 @@ def series_lifespan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_turnover(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
     """For each history month, the series that start, end, sell and lie dormant: how fast old history loses its use."""
-    month_no, series = F.col("month_no"), Window.partitionBy(*SERIES_KEY)
-    active = monthly_totals(load_sales(spark, data_dir).where(in_history(calendar))).withColumns(
-        {"starts": month_no == F.min(month_no).over(series), "ends": month_no == F.max(month_no).over(series)}
+    sold, month_no, series = F.col("sold"), F.col("month_no"), Window.partitionBy(*SERIES_KEY).orderBy("month_no")
+    # A spell is a month with a sale and the dormant months up to the series' next one.
+    spells = monthly_totals(load_sales(spark, data_dir).where(in_history(calendar))).select(
+        month_no.alias("sold"),
+        F.lag(month_no).over(series).isNull().alias("is_first"),
+        F.lead(month_no).over(series).alias("next"),
     )
-    counts = active.groupBy(month_no).agg(
-        F.count_if("starts").alias("n_started"), F.count_if("ends").alias("n_ended"), F.count("*").alias("n_active")
-    )
-    months = month_calendar(spark, calendar).join(counts, "month_no", "left").fillna(0)
-    alive = F.sum(F.col("n_started") - F.col("n_ended")).over(Window.orderBy(month_no)) + F.col("n_ended")
-    return months.withColumn("n_dormant", alive - F.col("n_active")).drop("month_no")
+    covered = F.explode(F.sequence(sold, F.coalesce(F.col("next") - 1, sold)))
+    months = spells.groupBy(*spells.columns).count().withColumn("month_no", covered)
+    kinds = {
+        "n_started": (month_no == sold) & F.col("is_first"),
+        "n_ended": F.col("next").isNull(),
+        "n_active": month_no == sold,
+        "n_dormant": month_no > sold,
+    }
+    by_period = month_calendar(spark, calendar).join(months, "month_no", "left").groupBy("period")
+    return by_period.agg(*(total(F.when(applies, F.col("count"))).alias(name) for name, applies in kinds.items()))
 
 
 def category_seasonality(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.numbers import pearson
 from shelfcast.operators.features import FeatureTable
-from shelfcast.operators.joins import literal_table, stack
+from shelfcast.operators.frames import literal_table, stack
 from shelfcast.operators.names import DIMENSIONS, Dimension, name_matrix
 from shelfcast.operators.profiling import missing_values
 from shelfcast.operators.series import (

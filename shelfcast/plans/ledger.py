@@ -10,8 +10,8 @@ from shelfcast.functions.periods import to_month_no, to_period
 from shelfcast.months import period_of
 from shelfcast.operators.graphs import trace_roots
 from shelfcast.operators.joins import lookup
-from shelfcast.operators.ledger import SETTINGS, with_fold_scores, with_settings
-from shelfcast.scratch import output_folder
+from shelfcast.operators.ledger import SETTINGS, fold_scores, with_settings
+from shelfcast.scratch import materialize, output_folder
 from shelfcast.settings import Calendar
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import publish_csv
@@ -70,7 +70,7 @@ def best_run_per_setting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's recorded fold scores beside its parent's for the same holdout month."""
-    scores = with_fold_scores(_runs(spark, data_dir)).select("exp_id", "parent_id", F.inline("fold_scores"))
+    scores = materialize(fold_scores(_runs(spark, data_dir), ["parent_id"]))
     by_month = scores.groupBy(F.col("exp_id").alias("parent_id"), "holdout_start")
     paired = lookup(scores, by_month.agg(F.min_by("rmse", "fold").alias("parent_rmse")), ["parent_id", "holdout_start"])
     delta = (F.col("rmse") - F.col("parent_rmse")).alias("delta")
@@ -79,12 +79,11 @@ def run_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs whose recorded score is missing, or further from the mean of their fold scores than rounding allows."""
-    n_folds = F.size("fold_scores")
-    mean = F.try_divide(F.aggregate("fold_scores.rmse", F.lit(0.0), lambda summed, rmse: summed + rmse), n_folds)
-    runs = with_fold_scores(_runs(spark, data_dir)).where(n_folds > 0)
-    audited = runs.select("exp_id", n_folds.alias("n_folds"), mean.alias("mean_rmse"), "score")
+    by_run = fold_scores(_runs(spark, data_dir), ["score"]).groupBy("exp_id", "score")
+    runs = by_run.agg(F.count("*").cast("int").alias("n_folds"), F.avg("rmse").alias("mean_rmse"))
     gap = F.col("score") - F.col("mean_rmse")
-    return audited.where(gap.isNull() | (F.abs(gap) > 10**-SCORE_DECIMALS)).withColumn("gap", gap)
+    suspect = runs.where(gap.isNull() | (F.abs(gap) > 10**-SCORE_DECIMALS))
+    return suspect.select("exp_id", "n_folds", "mean_rmse", "score", gap.alias("gap"))
 
 
 def run_fold_plan(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.operators import terms
-from shelfcast.operators.joins import labelled, stack
+from shelfcast.operators.frames import labelled, stack
 from shelfcast.operators.names import CATEGORIES, DIMENSIONS, SHOPS, Dimension, name_matrix
 from shelfcast.operators.ordering import with_row_index
 from shelfcast.operators.term_pairs import is_strong, term_correlation_matrix

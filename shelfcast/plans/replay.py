@@ -18,7 +18,7 @@ from shelfcast.functions.periods import to_month_no
 from shelfcast.models.forecaster import describe_learner
 from shelfcast.models.linear import LinearTrial, score_trials
 from shelfcast.operators.features import series_columns
-from shelfcast.operators.joins import literal_table
+from shelfcast.operators.frames import literal_table
 from shelfcast.operators.ledger import SETTINGS, with_settings
 from shelfcast.plans.comparisons import backtest_variants
 from shelfcast.scratch import materialize, output_folder

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_concurrently
 from shelfcast.functions.numbers import clip, total
-from shelfcast.operators.joins import labelled, lookup, stack
+from shelfcast.operators.frames import labelled, stack
+from shelfcast.operators.joins import lookup
 from shelfcast.operators.profiling import missing_values
 from shelfcast.operators.sales import in_history, monthly_totals, rejected_sales, type_sales, valid_sales
 from shelfcast.scratch import output_folder

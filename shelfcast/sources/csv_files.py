@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from shelfcast.sources.store import Versions
 
+MISSING_TEXTS = ("", "NaN", "n/a")
+"""What exports write in place of a missing number or date."""
+
 _DIALECT = {
     "header": True,
     "escape": '"',

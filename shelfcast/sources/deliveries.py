@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.periods import parse_sale_date
 from shelfcast.functions.text import parse_decimal, parse_integer
+from shelfcast.sources.csv_files import MISSING_TEXTS
 from shelfcast.sources.inbox import CSV_SUFFIX, Inbox
 
 _IMPORTANCE_PATH = r"\Aruns/exp_([0-9]{1,18})/importance\.csv\z"
@@ -19,7 +20,7 @@ _IMPORTANCE_PATH = r"\Aruns/exp_([0-9]{1,18})/importance\.csv\z"
 def sales_records(inbox: Inbox) -> DataFrame:
     """The records of `sales/*.csv`. They need a date and both ids; price and quantity may be missing."""
     headers = {"sale_day": "date"} | {name: name for name in ("shop_id", "item_id", "item_price", "item_cnt_day")}
-    texts = inbox.read(_csv_files_in("sales"), headers, null_texts=("", "NaN", "n/a"))
+    texts = inbox.read(_csv_files_in("sales"), headers, MISSING_TEXTS)
     values = {
         "sale_day": parse_sale_date(F.col("sale_day")),
         "shop_id": parse_integer(F.col("shop_id")),

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_text import header_names, split_fields, split_records, toggles_quoting, unquote
-from shelfcast.operators.joins import literal_table, lookup
+from shelfcast.operators.frames import literal_table
+from shelfcast.operators.joins import lookup
 from shelfcast.scratch import materialize
 from shelfcast.sources import files
 from shelfcast.sources.tables import read_table
@@ -99,7 +100,10 @@ class TableInbox(Inbox):
 
 @dataclass(frozen=True)
 class FolderInbox(Inbox):
-    """The UTF-8 files below a folder. They are read line by line, so Spark can split a large one among tasks."""
+    """The UTF-8 files below a folder. They are read line by line, so Spark can split a large one among tasks.
+
+    As always in Spark, names that start with `.` or `_` are hidden.
+    """
 
     spark: SparkSession
     folder: str

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.joins import literal_table, stack
+from shelfcast.operators.frames import literal_table, stack
 from shelfcast.sources import files
 
 MAX_DELTAS = 16
@@ -83,10 +83,6 @@ class StoredTable(Versions):
             self.replace(self.read().hint("rebalance", *self.partition_by))
         self.write(self._writer(rows), name, delta=True)
 
-    def last_written(self) -> DataFrame:
-        """The rows of the latest write alone."""
-        return self._scan(self.current()[-1])
-
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the result. An unwritten table is empty."""
         parts = [self._scan(path) for path in self.current()]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources import files
-from shelfcast.sources.csv_files import scan_csv
+from shelfcast.sources.csv_files import MISSING_TEXTS, scan_csv
 
 
 class SchemaError(ValueError):
@@ -63,7 +63,20 @@ SCHEMAS = {
             "score": "double",
             "benchmark_score": "double",
             "params": "string",
-        }
+        },
+        # The headers that the experiment logger writes.
+        csv_headers={
+            "ProjectName": "project_name",
+            "ExpID": "exp_id",
+            "ParentID": "parent_id",
+            "Description": "description",
+            "StartTime": "start_time",
+            "EndTime": "end_time",
+            "ScoreType": "score_type",
+            "Score": "score",
+            "Benchmark": "benchmark_score",
+            "Params": "params",
+        },
     ),
     "run_importances": TableSchema({"exp_id": "bigint", "holdout": "int", "feature": "string", "importance": "double"}),
     "inbox_files": TableSchema({"file_path": "string", "file_text": "string"}),
@@ -116,6 +129,9 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _from_text(column: str, data_type: str) -> Column:
+    text = F.col(column)
+    if data_type == "string":
+        return text
     # Tools that lack nullable integers write 7 as 7.0.
-    text = F.regexp_replace(column, r"\.0\z", "") if data_type.endswith("int") else F.col(column)
-    return text.cast(data_type).alias(column)
+    value = F.regexp_replace(text, r"\.0\z", "") if data_type.endswith("int") else text
+    return F.when(~text.isin(*MISSING_TEXTS), value.cast(data_type)).alias(column)

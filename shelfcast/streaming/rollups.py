@@ -1,14 +1,14 @@
 """Monthly totals that stay current as sales arrive.
 
 There is no watermark, because a sale may come months late and still has to count. The running sums live in Spark's
-state store, and each batch upserts the new totals of the months it touched; storing a batch twice changes nothing.
+state store, so a batch costs as much as the series and months that it touches, however long the history is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import total
-from shelfcast.functions.periods import month_of_day, to_period
+from shelfcast.functions.numbers import total, varies
+from shelfcast.functions.periods import month_of_day
 from shelfcast.operators.sales import monthly_totals, rejected_sales, valid_sales
 from shelfcast.scratch import output_folder
 from shelfcast.settings import SERIES_KEY
@@ -16,9 +16,14 @@ from shelfcast.sources import files
 from shelfcast.sources.store import StoredTable
 from shelfcast.streaming.arrivals import catch_up, for_each_batch, sales_stream
 
+_TREND_SCHEMA = "period string, units double, active_series bigint, n_rows bigint, n_late bigint"
+
 
 def stream_monthly_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored `monthly_rollup` up to date and return it. Invalid rows go to `quarantine/streamed_sales`."""
+    """Bring the stored `monthly_rollup` up to date and return it. Invalid rows go to `quarantine/streamed_sales`.
+
+    Each batch upserts the new totals of the months that it touched, so storing a batch twice changes nothing.
+    """
     output_dir = output_folder(spark, output_dir)
     raw, key = sales_stream(spark, data_dir, output_dir), [*SERIES_KEY, "period"]
     totals = monthly_totals(valid_sales(raw)).select(*key, "item_cnt_day", "item_price", "n_rows")
@@ -35,32 +40,37 @@ def stream_monthly_rollup(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored `monthly_trend` of units, active series and late sales up to date, and return it.
 
-    A sale is late if it was loaded after the first day of the next month. Series are counted exactly, from a stored
-    row for each series and month; a batch recounts only the months that it touched.
+    A sale is late if it was loaded after the first day of the next month. Series are counted exactly: the state knows
+    each series and month, and a batch adds those that it is the first to see.
     """
-    output_dir, key = output_folder(spark, output_dir), [*SERIES_KEY, "month_no"]
-    is_late = month_of_day(F.date_sub("load_date", 1)) > F.col("month_no")
-    by_series = valid_sales(sales_stream(spark, data_dir, output_dir)).groupBy(*key)
-    totals = by_series.agg(
-        total("item_cnt_day").alias("units"), F.count("*").alias("n_rows"), F.count_if(is_late).alias("n_late")
+    output_dir = output_folder(spark, output_dir)
+    sales = valid_sales(sales_stream(spark, data_dir, output_dir)).withColumns(
+        {"is_late": month_of_day(F.date_sub("load_date", 1)) > F.col("month_no"), "batch_time": F.current_timestamp()}
+    )
+    # Unlike `dropDuplicates`, an aggregate combines a busy series' rows before they are shuffled.
+    totals = sales.groupingSets([["period"], ["period", *SERIES_KEY]], "period", *SERIES_KEY).agg(
+        total("item_cnt_day").alias("units"),
+        F.count("*").alias("n_rows"),
+        F.count_if("is_late").alias("n_late"),
+        (~varies(F.col("batch_time"))).alias("is_new"),
     )
-    series_months = StoredTable(spark, files.join(output_dir, "trend_series_months"), totals.schema, key)
-    trend = StoredTable(spark, files.join(output_dir, "monthly_trend"), _trend(series_months.read()).schema, ["period"])
+    trend = StoredTable(spark, files.join(output_dir, "monthly_trend"), _TREND_SCHEMA)
 
-    def store(changed: DataFrame) -> None:
-        # Sorted files let the recount skip the row groups of other months.
-        series_months.upsert(changed.sortWithinPartitions("month_no"))
-        touched = [month_no for (month_no,) in series_months.last_written().select("month_no").distinct().collect()]
-        trend.upsert(_trend(series_months.read().where(F.col("month_no").isin(touched))))
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if trend.has(f"batch_{batch_id}"):
+            # The batch was stored just before a stop. Only its state still has to be rebuilt.
+            changed.write.format("noop").mode("append").save()
+        else:
+            trend.replace(_advance_trend(trend.read(), changed), f"batch_{batch_id}")
 
-    catch_up(output_dir, monthly_trend=for_each_batch(totals, "update", store))
+    catch_up(output_dir, monthly_trend=totals.writeStream.outputMode("update").foreachBatch(store))
     return trend.read()
 
 
-def _trend(series_months: DataFrame) -> DataFrame:
-    return series_months.groupBy(to_period(F.col("month_no")).alias("period")).agg(
-        F.sum("units").alias("units"),
-        F.count("*").alias("active_series"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_late").alias("n_late"),
-    )
+def _advance_trend(trend: DataFrame, changed: DataFrame) -> DataFrame:
+    """Add a batch's new series to the trend, and take each month's sums from the row that has seen the most sales."""
+    is_series = F.col("shop_id").isNotNull()
+    updates = changed.withColumn("active_series", (is_series & F.col("is_new")).cast("bigint")).select(*trend.columns)
+    latest = F.max(F.struct("n_rows", "units", "n_late")).alias("sums")
+    months = updates.unionByName(trend).groupBy("period").agg(latest, F.sum("active_series").alias("active_series"))
+    return months.select("period", "sums.units", "active_series", "sums.n_rows", "sums.n_late")

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import BoostedTrees, Experiment, FeatureSet, FoldPlan, cli
-from shelfcast.operators.ledger import with_fold_scores, with_settings
+from shelfcast.operators.ledger import fold_scores, with_settings
 from shelfcast.plans import comparisons, forecasting, replay
 from shelfcast.plans.baseline_sql import BASELINE_BACKTEST
-from shelfcast.plans.experiment import forecast_name, run_experiment
+from shelfcast.plans.experiment import output_name, run_experiment
 from shelfcast.plans.names_sql import NAME_BAG_OF_WORDS
 from shelfcast.sources.inputs_sql import PANEL
 from shelfcast.sources.run_outputs import ImportanceStore, RunLedger, read_forecast
@@ -41,7 +41,7 @@ def test_the_default_experiment_is_accurate_on_held_out_months(spark, medium_dat
     best = totals.orderBy(F.desc("total")).take(2)
     assert {row.feature for row in best} == {"months_since_sale", "item_cnt_day_lag1"}
 
-    forecast = dict(read_forecast(spark, output_dir, forecast_name(summary.exp_id)).collect())
+    forecast = dict(read_forecast(spark, output_dir, output_name(summary.exp_id)).collect())
     last_month = query(medium_data, f"WITH {PANEL} SELECT id, y > 0 FROM panel WHERE period = '201510'").fetchall()
     selling, idle = (fmean(forecast[key] for key, sold in last_month if sold is wanted) for wanted in (True, False))
     assert selling > 3 * idle
@@ -132,7 +132,7 @@ def test_a_stopped_or_repeated_experiment_leaves_one_set_of_outputs(spark, small
     recorded = RunLedger(spark, output_dir).read().where(F.col("exp_id") >= exp_id)
     settings = with_settings(recorded).select("description", "parent_id", "train_start", "folds", "lags")
     assert_rows(settings, [("again", 3, "201401", 1, ",".join(map(str, range(1, 13))))])
-    assert with_fold_scores(recorded).first().fold_scores == recorded.first().fold_scores
+    assert fold_scores(recorded).drop("exp_id").collect() == recorded.first().fold_scores
     assert not read_published(spark, output_dir, "quarantine", "daily_sales").isEmpty()
 
 

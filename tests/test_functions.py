@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast import BoostedTrees, Calendar, Experiment, FeatureSet, FoldPlan
 from shelfcast.functions import numbers, periods, run_params, text
 from shelfcast.months import add_months
-from shelfcast.operators.joins import literal_table
+from shelfcast.operators.frames import literal_table
 
 
 def evaluate(spark, function, values, data_type="string"):

@@ -6,6 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from shelfcast.cli import available_jobs
+from shelfcast.concurrency import map_concurrently
 from tests.support import assert_matches_sql
 
 JOBS = available_jobs()
@@ -21,5 +22,8 @@ def test_every_statement_belongs_to_a_job():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, any_data, name):
-    assert_matches_sql(JOBS[name](spark, any_data), any_data, STATEMENTS[name])
+def test_job_matches_its_statement(spark, small_data, awkward_data, empty_data, name):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    map_concurrently(spark, check, [small_data, awkward_data, empty_data])

@@ -17,7 +17,7 @@ from shelfcast.models.importance import score_drops
 from shelfcast.models.levels import OneHotEncoding
 from shelfcast.models.linear import LinearTrial, score_trials
 from shelfcast.operators.features import FeatureTable
-from shelfcast.operators.joins import literal_table
+from shelfcast.operators.frames import literal_table
 from shelfcast.settings import Fold
 from tests.support import assert_rows
 

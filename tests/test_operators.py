@@ -6,8 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from shelfcast.operators.frames import literal_table
 from shelfcast.operators.graphs import connected_components, trace_roots
-from shelfcast.operators.joins import literal_table
 from shelfcast.operators.ordering import exact_medians, with_row_index
 from shelfcast.operators.sampling import sample_rows
 from shelfcast.operators.sketches import frequent_keys

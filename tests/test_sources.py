@@ -1,5 +1,6 @@
 """Reading inputs with declared schemas, and outputs that survive stops and reruns."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import literal_table
+from shelfcast.operators.frames import literal_table
 from shelfcast.plans import names, names_sql
 from shelfcast.scratch import shared_folder
 from shelfcast.sources import store
@@ -24,6 +25,15 @@ def test_csv_columns_are_found_by_header(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "daily_sales"), [("7.3.2014", 1, 2, None, 1.5, None)])
 
 
+def test_a_loggers_own_ledger_file_is_read(spark, tmp_path):
+    (tmp_path / "run_ledger.csv").write_text(
+        "ProjectName,ExpID,ParentID,Description,StartTime,EndTime,Duration,ScoreType,Score,Benchmark,Params\n"
+        'Shelf,2,1.0,n/a,2016-01-02 03:04:05,,,RMSE,n/a,1,"{""folds"":\n 5}"\n'
+    )
+    run = (2, "Shelf", 1, "n/a", datetime(2016, 1, 2, 3, 4, 5), None, "RMSE", None, 1.0, '{"folds":\n 5}')
+    assert_rows(read_table(spark, str(tmp_path), "run_ledger"), [run])
+
+
 def test_a_missing_table_column_or_type_stops_the_job(spark, tmp_path):
     (tmp_path / "shops.csv").write_text("shop_id\n1\n")
     pq.write_table(pa.table({"id": [1], "shop_id": [1.5], "item_id": [1]}), tmp_path / "forecast_keys.parquet")
