@@ -21,7 +21,8 @@ from shelfcast.sources.store import publish
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command and show the start of its result."""
     jobs = available_jobs()
-    options = _parser(jobs).parse_args(argv)
+    parser = _parser(jobs)
+    options = parser.parse_args(argv)
     if options.command == "list":
         for name, job in jobs.items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
@@ -29,7 +30,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    experiment = _experiment(options)
+    try:
+        experiment = _experiment(options)
+    except ValueError as error:
+        parser.error(str(error))
     job = run_experiment if options.command == "experiment" else jobs[options.name]
     offered = vars(options) | {"experiment": experiment, "calendar": experiment.calendar, "folds": experiment.folds}
     wanted = inspect.signature(job).parameters

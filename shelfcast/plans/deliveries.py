@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import run_concurrently
 from shelfcast.operators.frames import labelled
 from shelfcast.scratch import materialize, output_folder
-from shelfcast.sources import files
 from shelfcast.sources.deliveries import catalog_records, importance_records, sales_records
 from shelfcast.sources.inbox import open_inbox
-from shelfcast.sources.store import StoredTable, quarantine
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.store import quarantine
+from shelfcast.sources.tables import maintained_table, read_table
 
 
 def folder_inventory(spark: SparkSession, data_dir: str, inbox_dir: str | None = None) -> DataFrame:
@@ -50,11 +49,11 @@ def merge_catalog_files(
     """Upsert the files under `catalog/` into a stored copy of `item_catalog`, and return that.
 
     An item's last record in the last file, by path, wins whole. `origin` is `kept`, `inserted` or `replaced`, always
-    against the input catalog, so that merging again changes nothing.
+    against the catalog that the copy started as, so that merging again changes nothing.
     """
-    output_dir, catalog = output_folder(spark, output_dir), read_table(spark, data_dir, "item_catalog")
-    original = catalog.withColumn("origin", F.lit("kept"))
-    stored = StoredTable(spark, files.join(output_dir, "item_catalog"), original.schema, key=["item_id"])
+    output_dir = output_folder(spark, output_dir)
+    original = read_table(spark, data_dir, "item_catalog").withColumn("origin", F.lit("kept"))
+    stored = maintained_table(spark, output_dir, "item_catalog")
     _, records = run_concurrently(
         spark,
         lambda: stored.create_if_absent(original),
@@ -63,7 +62,7 @@ def merge_catalog_files(
 
     latest = F.max_by(F.struct("item_name", "item_category_id"), F.struct("file_path", "position"))
     winners = records.groupBy("item_id").agg(latest.alias("latest")).select("item_id", "latest.*")
-    known = labelled(catalog.select("item_id"), origin="replaced")
+    known = labelled(stored.read().where(F.col("origin") != "inserted").select("item_id"), origin="replaced")
     stored.upsert(winners.join(known, "item_id", "left").fillna("inserted", ["origin"]))
     return stored.read()
 

@@ -2,7 +2,8 @@
 
 A run's months, folds, lags, windows and seed come from the ledger, and everything else from the `experiment` argument:
 the ledger describes models only as free text, which is never evaluated. Runs with equal settings share one backtest.
-Scores are stored batch by batch under `replay_scores`, so a stopped replay resumes where it was.
+Scores are stored batch by batch under `replay_scores`, so a stopped replay resumes where it was. If the output
+folder has a ledger of its own, that one is replayed.
 """
 
 from collections.abc import Mapping
@@ -27,7 +28,7 @@ from shelfcast.sources import files
 from shelfcast.sources.inputs import load_features
 from shelfcast.sources.run_outputs import MEAN_FOLD_SCORE, SCORE_DECIMALS
 from shelfcast.sources.store import StoredTable
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import has_table, read_table
 
 LINEAR_BATCH, LEARNER_BATCH = 1000, 2
 """How many distinct settings are backtested between two saves."""
@@ -48,8 +49,9 @@ def replay_recorded_runs(
     for a whole batch. With `linear=False`, each fold of each run gets a fit of the experiment's learner. `status` is
     `replayed`, or says why a run can't be.
     """
-    runs = materialize(_recorded_runs(spark, data_dir, experiment.calendar))
-    return _replay(runs, data_dir, output_folder(spark, output_dir), experiment, linear)
+    output_dir = output_folder(spark, output_dir)
+    runs = materialize(_recorded_runs(spark, data_dir, output_dir, experiment.calendar))
+    return _replay(runs, data_dir, output_dir, experiment, linear)
 
 
 def replay_best_runs(
@@ -60,16 +62,18 @@ def replay_best_runs(
     count: int = 1,
 ) -> DataFrame:
     """Check the top of the leaderboard: replay the `count` best runs that can be, with the experiment's learner."""
-    runs = _recorded_runs(spark, data_dir, experiment.calendar)
+    output_dir = output_folder(spark, output_dir)
+    runs = _recorded_runs(spark, data_dir, output_dir, experiment.calendar)
     scored = runs.where((F.col("score_type") == MEAN_FOLD_SCORE) & F.col("recorded_score").isNotNull())
     best = materialize(scored.where(F.col("obstacle").isNull()).orderBy("recorded_score", "exp_id").limit(count))
-    return _replay(best, data_dir, output_folder(spark, output_dir), experiment, linear=False)
+    return _replay(best, data_dir, output_dir, experiment, linear=False)
 
 
-def _recorded_runs(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
+def _recorded_runs(spark: SparkSession, data_dir: str, output_dir: str, calendar: Calendar) -> DataFrame:
     """The runs with their settings and, for those that can't be replayed, the `obstacle`."""
+    ledger = read_table(spark, output_dir if has_table(spark, output_dir, "run_ledger") else data_dir, "run_ledger")
     # Runs from before rolling means were tried don't mention them.
-    runs = with_settings(read_table(spark, data_dir, "run_ledger"), [*SETTINGS, "seed"]).fillna("", ["rolling_windows"])
+    runs = with_settings(ledger, [*SETTINGS, "seed"]).fillna("", ["rolling_windows"])
     counts = [F.col(name) for name in ("folds", "holdout_months", "holdout_shift")]
     end = to_month_no(F.col("hold_start")) + (counts[0] - 1) * counts[2] + counts[1]
     shows_target = F.concat_ws(",", "lags", "rolling_windows").rlike(r"-|\b0+\b")

@@ -1,32 +1,41 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. They also run under Spark's defaults."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Boosting broadcasts a few kilobytes for every tree level, and each broadcast allocates a whole block.
+    "spark.broadcast.blockSize": "512k",
+    # Recording the Python call site of every expression is most of the cost of building a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM won't compile a longer method, and the code generated for a wide feature table easily is longer.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Boosting broadcasts a few kilobytes for every tree level, and each broadcast allocates a whole block.
-    "spark.broadcast.blockSize": "512k",
     # No sale is ever too late, so streaming state only grows; it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression is most of the cost of building a wide plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch the session. Leave `master` out under `spark-submit`; `settings` win over the defaults."""
-    builder = SparkSession.builder.appName("shelfcast").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or fetch the session. Leave `master` out under `spark-submit`.
+
+    `settings` win over all of the above, and the cluster's own configuration wins over the `SQL_DEFAULTS`.
+    """
+    builder = SparkSession.builder.appName("shelfcast").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark

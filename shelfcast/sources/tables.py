@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import MISSING_TEXTS, scan_csv
+from shelfcast.sources.store import StoredTable
 
 
 class SchemaError(ValueError):
@@ -16,16 +17,23 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class TableSchema:
-    """Column names and types, with what a CSV export of the table may do differently."""
+    """Column names and types, what a CSV export may do differently, and what a maintained copy adds."""
 
     columns: Mapping[str, str]
     csv_headers: Mapping[str, str] = field(default_factory=dict)
     optional_in_csv: tuple[str, ...] = ()
     has_free_text: bool = True
+    stored_columns: Mapping[str, str] = field(default_factory=dict)
+    stored_key: tuple[str, ...] = ()
+    stored_partitions: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
+        return ", ".join(map(" ".join, self.columns.items()))
+
+    @property
+    def stored_ddl(self) -> str:
+        return ", ".join([self.ddl, *map(" ".join, self.stored_columns.items())])
 
 
 SCHEMAS = {
@@ -45,7 +53,11 @@ SCHEMAS = {
     "forecast_keys": TableSchema(
         {"id": "bigint", "shop_id": "bigint", "item_id": "bigint"}, csv_headers={"ID": "id"}, has_free_text=False
     ),
-    "item_catalog": TableSchema({"item_id": "bigint", "item_name": "string", "item_category_id": "bigint"}),
+    "item_catalog": TableSchema(
+        {"item_id": "bigint", "item_name": "string", "item_category_id": "bigint"},
+        stored_columns={"origin": "string"},
+        stored_key=("item_id",),
+    ),
     "shops": TableSchema({"shop_id": "bigint", "shop_name": "string"}),
     "item_categories": TableSchema({"item_category_id": "bigint", "item_category_name": "string"}),
     "shops_en": TableSchema({"shop_id": "bigint", "shop_name_en": "string"}),
@@ -77,8 +89,20 @@ SCHEMAS = {
             "Benchmark": "benchmark_score",
             "Params": "params",
         },
+        stored_columns={
+            "run_name": "string",
+            "status": "string",
+            "error": "string",
+            "fold_scores": "array<struct<fold: int, holdout_start: string, rmse: double>>",
+        },
+        stored_key=("exp_id",),
+    ),
+    "run_importances": TableSchema(
+        {"exp_id": "bigint", "holdout": "int", "feature": "string", "importance": "double"},
+        stored_columns={"from_file": "boolean", "exp_id_range": "bigint"},
+        stored_key=("exp_id",),
+        stored_partitions=("exp_id_range",),
     ),
-    "run_importances": TableSchema({"exp_id": "bigint", "holdout": "int", "feature": "string", "importance": "double"}),
     "inbox_files": TableSchema({"file_path": "string", "file_text": "string"}),
     "documents": TableSchema({"doc_id": "bigint", "text": "string"}),
 }
@@ -94,11 +118,23 @@ _CONVERTIBLE = {
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether `read_table` would find the table."""
-    return any(files.exists(spark, files.join(folder, f"{name}.{kind}")) for kind in ("parquet", "csv"))
+    as_file = any(files.exists(spark, files.join(folder, f"{name}.{kind}")) for kind in ("parquet", "csv"))
+    return as_file or _is_maintained(spark, folder, name)
+
+
+def maintained_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
+    """The copy of a table that jobs keep up to date in their output folder."""
+    schema = SCHEMAS[name]
+    return StoredTable(spark, files.join(folder, name), schema.stored_ddl, schema.stored_key, schema.stored_partitions)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of `folder/name.parquet` or, failing that, of the headered `folder/name.csv`."""
+    """The declared columns of `folder/name.parquet` or, failing that, of the headered `folder/name.csv`.
+
+    A `maintained_table` comes before both, so one job's output folder can be another's input.
+    """
+    if _is_maintained(spark, folder, name):
+        return conform(maintained_table(spark, folder, name).read(), name)
     parquet, csv = files.join(folder, f"{name}.parquet"), files.join(folder, f"{name}.csv")
     if files.exists(spark, parquet):
         return conform(spark.read.parquet(parquet), name)
@@ -128,6 +164,10 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*(F.col(column).cast(data_type) for column, data_type in declared.items()))
 
 
+def _is_maintained(spark: SparkSession, folder: str, name: str) -> bool:
+    return bool(SCHEMAS[name].stored_key and maintained_table(spark, folder, name).current())
+
+
 def _from_text(column: str, data_type: str) -> Column:
     text = F.col(column)
     if data_type == "string":

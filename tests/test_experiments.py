@@ -153,6 +153,14 @@ def test_the_command_line_runs_an_experiment_on_csv_inputs(spark, small_data, tm
     features = {row.feature for row in ImportanceStore(spark, output_dir).read().collect()}
     assert features == {"shop_id", "item_category_id", "Year", "Month", "shop_category", "rolling_mean_3"}
 
+    cli.main(["job", "importance_report", "--data-dir", output_dir, "--output-dir", output_dir])
+    report = read_published(spark, output_dir, "results", "importance_report")
+    assert {row.feature for row in report.collect()} == features
+    own_run = replay.replay_recorded_runs(spark, str(tmp_path), output_dir)
+    assert_rows(own_run.select("exp_id", "status", "lags", "rolling_windows"), [(1, "replayed", "", "3")])
+
+    with pytest.raises(SystemExit):
+        cli.main(["experiment", *folders, "--train-start", "201413"])
     cli.main(["job", "baseline_backtest", *folders, "--folds", "2"])
     assert read_published(spark, output_dir, "results", "baseline_backtest").count() == 2
 

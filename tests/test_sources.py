@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from shelfcast.operators.frames import literal_table
 from shelfcast.plans import names, names_sql
 from shelfcast.scratch import shared_folder
+from shelfcast.session import build_session
 from shelfcast.sources import store
 from shelfcast.sources.store import StoredTable, read_published
 from shelfcast.sources.tables import SchemaError, read_table
-from tests.support import assert_matches_sql, assert_rows, csv_records, query
+from tests.support import assert_matches_sql, assert_rows, csv_records, query, settings
 
 SCHEMA = "key int, value string"
 
@@ -66,6 +67,12 @@ def test_a_failed_write_is_invisible_and_a_named_one_happens_once(spark, output_
     assert table.read().count() == 2
 
 
+def test_recommended_settings_yield_to_those_already_chosen(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert build_session().conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
