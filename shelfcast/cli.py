@@ -7,6 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from importlib import import_module
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,8 @@ from shelfcast.settings import TEXT_ENCODINGS, BoostedTrees, Calendar, Experimen
 from shelfcast.sources.run_outputs import DEFAULT_PROJECT
 from shelfcast.sources.store import publish
 
+_Settings = TypeVar("_Settings")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command and show the start of its result."""
@@ -59,7 +62,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _experiment(options: argparse.Namespace) -> Experiment:
-    def given[Settings](kind: type[Settings], **more: object) -> Settings:
+    def given(kind: type[_Settings], **more: object) -> _Settings:
         values = {field.name: getattr(options, field.name, None) for field in fields(kind)} | more
         return kind(**{name: value for name, value in values.items() if value is not None})
 

@@ -2,14 +2,18 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 16
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
-def map_concurrently[Item, Result](
+
+def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:
     """`job(item)` for each item, in order. The first failure is raised, and jobs not yet started are dropped."""
@@ -22,6 +26,6 @@ def map_concurrently[Item, Result](
         pool.shutdown(cancel_futures=True)
 
 
-def run_concurrently[Result](spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """The results of jobs that take no arguments."""
     return map_concurrently(spark, lambda job: job(), jobs)

@@ -25,7 +25,7 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
 
 def matching_rows(rows: DataFrame, equals: Mapping[str, object]) -> DataFrame:
-    """The rows that have all the given column values; `None` matches null. The conditions reach the file scan."""
+    """The rows that have all the given column values; `None` matches null."""
     for column, value in equals.items():
         rows = rows.where(F.col(column).eqNullSafe(value))
     return rows

@@ -1,11 +1,14 @@
 """Running recorded experiments again on today's data, to see whether their settings still rank as they did.
 
-A run's months, folds, lags, windows and seed come from the ledger, and everything else from the `experiment` argument:
-the ledger describes models only as free text, which is never evaluated. Runs with equal settings share one backtest.
-Scores are stored batch by batch under `replay_scores`, so a stopped replay resumes where it was. If the output
-folder has a ledger of its own, that one is replayed.
+A run recorded by `run_experiment` brings all its settings but the calendar. Of any other run, the ledger gives months,
+folds, lags, windows and seed, and the `experiment` argument gives the rest: their models are only free text, which is
+never evaluated. If the output folder has a ledger of its own, that one is replayed.
+
+Runs with equal settings share one backtest. Scores are stored batch by batch under `replay_scores`, so a stopped replay
+resumes where it was.
 """
 
+from collections import ChainMap
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import cache
@@ -73,7 +76,7 @@ def _recorded_runs(spark: SparkSession, data_dir: str, output_dir: str, calendar
     """The runs with their settings and, for those that can't be replayed, the `obstacle`."""
     ledger = read_table(spark, output_dir if has_table(spark, output_dir, "run_ledger") else data_dir, "run_ledger")
     # Runs from before rolling means were tried don't mention them.
-    runs = with_settings(ledger, [*SETTINGS, "seed"]).fillna("", ["rolling_windows"])
+    runs = with_settings(ledger, [*SETTINGS, "seed", "experiment"]).fillna("", ["rolling_windows"])
     counts = [F.col(name) for name in ("folds", "holdout_months", "holdout_shift")]
     end = to_month_no(F.col("hold_start")) + (counts[0] - 1) * counts[2] + counts[1]
     shows_target = F.concat_ws(",", "lags", "rolling_windows").rlike(r"-|\b0+\b")
@@ -84,7 +87,7 @@ def _recorded_runs(spark: SparkSession, data_dir: str, output_dir: str, calendar
         .when(end > calendar.forecast_month, "reaches_forecast_month")
     )
     recorded = finite(F.col("score")).alias("recorded_score")
-    return runs.select("exp_id", *SETTINGS, "seed", "score_type", recorded, obstacle.alias("obstacle"))
+    return runs.select("exp_id", *SETTINGS, "seed", "experiment", "score_type", recorded, obstacle.alias("obstacle"))
 
 
 def _replay(runs: DataFrame, data_dir: str, output_dir: str, base: Experiment, linear: bool) -> DataFrame:
@@ -92,7 +95,7 @@ def _replay(runs: DataFrame, data_dir: str, output_dir: str, base: Experiment, l
     learner = "least squares" if linear else describe_learner(base.learner)
     score, batch_size = (_linear_scores, LINEAR_BATCH) if linear else (_learner_scores, LEARNER_BATCH)
     # Least squares uses no seed, so there runs that differ only in theirs share a backtest.
-    settings = [*SETTINGS] if linear else [*SETTINGS, "seed"]
+    settings = [*SETTINGS, "experiment"] if linear else [*SETTINGS, "experiment", "seed"]
     shared = F.lit(f"{learner} {replace(base, learner=None)}")
     keyed = runs.withColumn("trial", F.when(F.col("obstacle").isNull(), F.md5(F.to_json(F.struct(shared, *settings)))))
 
@@ -116,6 +119,9 @@ def _replay(runs: DataFrame, data_dir: str, output_dir: str, base: Experiment, l
 
 
 def _recorded_experiment(run: Row, base: Experiment) -> Experiment:
+    if run["experiment"]:
+        return replace(Experiment.from_json(run["experiment"], base.learner), calendar=base.calendar)
+
     def months(listed: str) -> tuple[int, ...]:
         # Anything longer than the history would be a column of zeros.
         return tuple(int(item) for item in listed.split(",") if item and int(item) <= len(base.calendar.history_months))
@@ -131,6 +137,13 @@ def _learner_scores(spark: SparkSession, data_dir: str, experiments: Mapping[str
 
 
 def _linear_scores(spark: SparkSession, data_dir: str, experiments: Mapping[str, Experiment]) -> _Scores:
+    by_table = {}
+    for name, experiment in experiments.items():
+        by_table.setdefault((experiment.full_grid, experiment.features.text), {})[name] = experiment
+    return dict(ChainMap(*(_linear_scores_on_one_table(spark, data_dir, group) for group in by_table.values())))
+
+
+def _linear_scores_on_one_table(spark: SparkSession, data_dir: str, experiments: Mapping[str, Experiment]) -> _Scores:
     earliest = min(experiments.values(), key=lambda experiment: experiment.folds.holdout_start)
     covering = FeatureSet.covering([experiment.features for experiment in experiments.values()])
     table = load_features(spark, data_dir, replace(earliest, features=replace(covering, text=earliest.features.text)))

@@ -1,5 +1,6 @@
 """Typed, immutable settings of a forecasting experiment. Each is checked when it is made, before any job starts."""
 
+import json
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
 from typing import Self
@@ -110,6 +111,8 @@ class FeatureSet:
             if months and months[0] < 1:
                 raise ValueError(f"{name} must look at least one month back, or they would show the target")
             object.__setattr__(self, name, months)
+        for name in ("ignored", "categorical"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
         if self.text not in TEXT_ENCODINGS:
             raise ValueError(f"text must be one of {TEXT_ENCODINGS}, not {self.text!r}")
 
@@ -164,3 +167,16 @@ class Experiment:
     def final_fold(self) -> Fold:
         """The refit that predicts the forecast month."""
         return self.folds.final(self.calendar)
+
+    def to_json(self) -> str:
+        """All settings as text. A learner other than `BoostedTrees` can't be written down, and is left out."""
+        return json.dumps(asdict(self if isinstance(self.learner, BoostedTrees) else replace(self, learner=None)))
+
+    @classmethod
+    def from_json(cls, text: str, other_learner: BoostedTrees | Predictor = BoostedTrees()) -> Self:
+        """The experiment that `to_json` wrote, with `other_learner` in place of one that was left out."""
+        values = json.loads(text)
+        kinds = {"calendar": Calendar, "folds": FoldPlan, "features": FeatureSet}
+        parts = {name: kind(**values[name]) for name, kind in kinds.items()}
+        parts["learner"] = BoostedTrees(**values["learner"]) if values["learner"] else other_learner
+        return cls(**values | parts)

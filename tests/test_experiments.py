@@ -158,6 +158,7 @@ def test_the_command_line_runs_an_experiment_on_csv_inputs(spark, small_data, tm
     assert {row.feature for row in report.collect()} == features
     own_run = replay.replay_recorded_runs(spark, str(tmp_path), output_dir)
     assert_rows(own_run.select("exp_id", "status", "lags", "rolling_windows"), [(1, "replayed", "", "3")])
+    assert replay.replay_best_runs(spark, str(tmp_path), output_dir).first().change == 0
 
     with pytest.raises(SystemExit):
         cli.main(["experiment", *folders, "--train-start", "201413"])

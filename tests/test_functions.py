@@ -75,6 +75,12 @@ def test_folds_expand_and_must_end_before_the_forecast_month():
         too_many.backtest_folds()
 
 
+def test_settings_survive_being_written_down():
+    features = FeatureSet(lags=(), windows=(3,), text="tfidf", ignored=("id", "period"))
+    experiment = Experiment(Calendar("201201"), FoldPlan(count=2), features, BoostedTrees(trees=7), full_grid=True)
+    assert Experiment.from_json(experiment.to_json()) == experiment
+
+
 @pytest.mark.parametrize(
     ("kind", "values"),
     [
