@@ -44,9 +44,9 @@ class FoldResult:
         return self.fold.number, self.fold.holdout_start, *sizes, self.constant_rmse, self.rmse
 
 
-def run_fold(features: FeatureTable, fold: Fold, experiment: Experiment) -> FoldResult:
+def run_fold(features: FeatureTable, fold: Fold, experiment: Experiment, fits_at_once: int = 1) -> FoldResult:
     """Fit and score one fold. `constant_rmse` is the error of predicting the training mean for every row."""
-    forecaster, holdout = fit_forecaster(features, fold, experiment), features.holdout(fold)
+    forecaster, holdout = fit_forecaster(features, fold, experiment, fits_at_once), features.holdout(fold)
     actual, constant = unlog_scale(F.col("y")), unlog_scale(F.lit(forecaster.mean_y))
     scores = forecaster.predict(holdout).agg(F.count("*"), rmse(constant, actual), rmse(F.col("predicted"), actual))
     holdout_rows, *errors = scores.first()
@@ -56,8 +56,8 @@ def run_fold(features: FeatureTable, fold: Fold, experiment: Experiment) -> Fold
 
 def run_backtest(features: FeatureTable, folds: Sequence[Fold], experiment: Experiment) -> list[FoldResult]:
     """Run the folds side by side, since a small fit leaves cores idle between the levels of its trees."""
-    spark = features.series.sparkSession
-    return map_concurrently(spark, lambda fold: run_fold(features, fold, experiment), folds, concurrent_fits(features))
+    spark, at_once = features.series.sparkSession, concurrent_fits(features, len(folds))
+    return map_concurrently(spark, lambda fold: run_fold(features, fold, experiment, at_once), folds, at_once)
 
 
 def score_table(results: Sequence[FoldResult]) -> DataFrame:

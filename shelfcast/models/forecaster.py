@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import PredictionModel, Predictor
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import MAX_CONCURRENT_JOBS
@@ -49,8 +49,11 @@ class Forecaster:
         return self.predict(rows).select("id", clip(F.col("predicted")).alias("item_cnt_month"))
 
 
-def fit_forecaster(features: FeatureTable, fold: Fold, experiment: Experiment) -> Forecaster:
-    """Learn the encoding and the model from the fold's training rows, and from nothing else."""
+def fit_forecaster(features: FeatureTable, fold: Fold, experiment: Experiment, fits_at_once: int = 1) -> Forecaster:
+    """Learn the encoding and the model from the fold's training rows, and from nothing else.
+
+    `fits_at_once` says how many fits share the cluster, so that this one uses no more tasks than it has cores for.
+    """
     examples = materialize(features.examples(fold))
     mean = F.coalesce(F.round(weighted_mean(F.col("y")), 10), F.lit(0.0))
     n_examples, train_rows, mean_y = examples.agg(F.count("*"), total("weight"), mean).first()
@@ -63,7 +66,7 @@ def fit_forecaster(features: FeatureTable, fold: Fold, experiment: Experiment) -
     vector = array_to_vector(F.col(ENCODED)).alias(_VECTOR, metadata=width)
     vectors = encoding.transform(examples).select(vector, "y", "weight", F.xxhash64(*examples.columns).alias("order"))
     # Split points come from a sample, so a fixed arrangement of the rows makes the model repeatable.
-    tasks = _training_tasks(examples.sparkSession, n_examples)
+    tasks = _training_tasks(n_examples, cores=examples.sparkSession.sparkContext.defaultParallelism / fits_at_once)
     arranged = vectors.repartition(tasks, "order").sortWithinPartitions("order")
 
     learner = experiment.learner
@@ -73,10 +76,12 @@ def fit_forecaster(features: FeatureTable, fold: Fold, experiment: Experiment) -
     return Forecaster(encoding, model, train_rows, mean_y)
 
 
-def concurrent_fits(features: FeatureTable) -> int:
+def concurrent_fits(features: FeatureTable, wanted: int) -> int:
     """How many models to fit at once: each caches its training rows, and a large one keeps all cores busy anyway."""
     capacity = features.series.sparkSession.sparkContext.defaultParallelism * MAX_TASK_ROWS
-    return min(math.ceil(capacity / max(features.series.count(), 1)), MAX_CONCURRENT_JOBS)
+    limit = min(math.ceil(capacity / max(features.series.count(), 1)), MAX_CONCURRENT_JOBS)
+    # Fits take about equally long, so equal waves avoid a last one that leaves most cores idle.
+    return math.ceil(wanted / math.ceil(wanted / limit))
 
 
 def boosted_trees(settings: BoostedTrees, train_rows: int, seed: int) -> GBTRegressor:
@@ -104,6 +109,5 @@ def describe_learner(learner: BoostedTrees | Predictor) -> str:
     return f"{type(learner).__name__}({', '.join(chosen)})"
 
 
-def _training_tasks(spark: SparkSession, n_examples: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_examples / MIN_TASK_ROWS))
-    return max(worthwhile, math.ceil(n_examples / MAX_TASK_ROWS))
+def _training_tasks(n_examples: int, cores: float) -> int:
+    return math.ceil(max(min(cores, n_examples / MIN_TASK_ROWS), n_examples / MAX_TASK_ROWS))
