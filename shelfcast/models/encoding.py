@@ -25,7 +25,7 @@ PRIOR_ROWS = 20
 FEW_LEVELS = 256
 """The means of a column with up to this many levels go into the query as constants; those of any other are joined."""
 
-MIN_LEVEL_ROWS = 100
+MIN_LEVEL_ROWS = 50
 """Among many levels, one needs this many rows for a mean of its own. A smaller one holds just a series or two, so its
 mean would show the model the very targets that it is learning."""
 

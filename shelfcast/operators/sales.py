@@ -49,7 +49,9 @@ def usual_dates(spark: SparkSession) -> DataFrame:
     """Each `_day` of the `USUAL_YEARS` with its `_spelling`, both with and without leading zeros."""
     first, end = date(USUAL_YEARS.start, 1, 1), date(USUAL_YEARS.stop, 1, 1)
     day = F.date_add(F.lit(first), F.col("id").cast("int"))
-    spellings = F.array_distinct(F.array(F.date_format(day, "dd.MM.yyyy"), F.date_format(day, "d.M.yyyy")))
+    short = F.concat_ws(".", F.dayofmonth(day), F.month(day), F.year(day))
+    padded = F.concat_ws(".", F.reverse(F.split(day.cast("string"), "-")))
+    spellings = F.array_distinct(F.array(short, padded))
     days = spark.range((end - first).days, numPartitions=1)
     return days.select(day.alias("_day"), F.explode(spellings).alias("_spelling"))
 
