@@ -10,7 +10,6 @@ from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +50,11 @@ def csv_records(spark: SparkSession, path: str) -> list[list[str]]:
     return tables[0][:1] + [record for table in tables for record in table[1:]]
 
 
-def query(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
+def query(data_dir: str, sql: str):
+    """A DuckDB cursor on the statement's result, with the folder's tables as views."""
+    # Spark's callback threads can keep this module alive at exit, and DuckDB reports leaks if it is still referred to.
+    import duckdb
+
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
