@@ -14,14 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import distinct, find, hash_spans, list_array, mix, text_slices
+from shelfcast.llm.arrays import distinct, expand, find, hash_spans, list_array, mix, text_slices
 from shelfcast.llm.corpus import id_and_text
 from shelfcast.llm.factorization import Examples, FactorizationMachine
 from shelfcast.llm.words import Kind, Tokens
 from shelfcast.scratch import materialize
 
-STEM_CHARACTERS = 5
-"""A longer word also counts as the term made of its first characters, which its inflections share."""
+STEM_LENGTHS = (3, 4, 5)
+"""A longer word also counts as the terms made of this many first characters, which its inflections share."""
+
+DENSITIES = (1 / 1000, 1 / 300, 1 / 100)
+"""A repeated term counts as a further one for each of these shares of a text's tokens that it reaches."""
 
 _TERM_BITS = 31
 
@@ -31,16 +34,16 @@ class Training:
     """The bounds and settings of a fit.
 
     At most `max_documents` labelled documents are drawn, by the hashes of their ids. Of their terms, the `max_terms`
-    most telling ones are used, if their G statistic against the label reaches `min_evidence` (15 is p = 0.0001). If
+    most telling ones are used, if their G statistic against the label reaches `min_evidence` (11 is p = 0.001). If
     the documents have over `max_entries` such terms in all, they are thinned evenly to about that many.
     """
 
     max_documents: int = 50_000
     max_terms: int = 8192
     max_entries: int = 2_000_000
-    min_evidence: float = 15.0
+    min_evidence: float = 11.0
     rank: int = 4
-    steps: int = 200
+    steps: int = 150
     penalty: float = 0.2
     seed: int = 0
 
@@ -67,9 +70,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     def hash_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows, terms = _terms(batch["text"])
-            pairs = distinct(rows << _TERM_BITS | terms)
-            sizes = np.bincount(pairs >> _TERM_BITS, minlength=len(batch))
-            yield batch.set_column(2, "terms", list_array((pairs % (1 << _TERM_BITS)).astype(np.int32), sizes))
+            yield batch.set_column(2, "terms", list_array(terms.astype(np.int32), np.bincount(rows, minlength=len(batch))))
 
     hashed = texts.mapInArrow(hash_terms, "key bigint, toxic int, terms array<int>")
     hashed = materialize(hashed.dropDuplicates(["key", "toxic"]))
@@ -95,13 +96,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of each word and each stem."""
+    """The row and the hash of each distinct term of each text, in order of row."""
     tokens = Tokens.of(texts)
     is_word = tokens.kinds == Kind.WORD
-    has_stem = is_word & (tokens.lengths > STEM_CHARACTERS)
-    stems = hash_spans(tokens.folded, tokens.starts[has_stem], np.broadcast_to(STEM_CHARACTERS, has_stem.sum()))
-    hashes = np.concatenate([tokens.hashes()[is_word], mix(stems)]) >> 64 - _TERM_BITS
-    return np.concatenate([tokens.rows[is_word], tokens.rows[has_stem]]), hashes.astype(np.int64)
+    rows, hashes = [tokens.rows[is_word]], [tokens.hashes()[is_word]]
+    for length in STEM_LENGTHS:
+        longer = np.flatnonzero(is_word & (tokens.lengths > length))
+        rows.append(tokens.rows[longer])
+        hashes.append(mix(hash_spans(tokens.folded, tokens.starts[longer], np.broadcast_to(length, len(longer)))))
+    terms = (np.concatenate(hashes) >> 64 - _TERM_BITS).view(np.int64)
+    pairs, counts = np.unique(np.concatenate(rows) << _TERM_BITS | terms, return_counts=True)
+
+    density = counts / np.bincount(tokens.rows)[pairs >> _TERM_BITS]
+    pair, level = expand(1 + (counts > 1) * np.searchsorted(DENSITIES, density, side="right"))
+    return pairs[pair] >> _TERM_BITS, (pairs[pair] + level) % (1 << _TERM_BITS)
 
 
 def _examples(count: int, rows: np.ndarray, terms: np.ndarray, used_terms: np.ndarray) -> Examples:
