@@ -19,6 +19,9 @@ PRIOR_ROWS = 10
 PRIOR_ACCURACY = 0.9
 """Each rule starts as if it had voted on `PRIOR_ROWS` rows of each class with this accuracy."""
 
+MAX_FALSE_ALARMS = 0.05
+"""No rule is believed to object to more than this share of the good rows."""
+
 _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-9
 
@@ -43,8 +46,9 @@ class LabelModel:
 def fit_label_model(rows: DataFrame, votes: Sequence[Column]) -> LabelModel:
     """Estimate from all `rows` how likely each rule is to cast each vote on a good row and on a bad one.
 
-    Free estimates would split even a flawless corpus into two classes. So a vote never counts for its opposite, an
-    abstention counts for nothing, and a row that no rule objects to is at least as likely good as bad.
+    Free estimates would split even a flawless corpus, or a worthless one, into two classes. So a vote never counts for
+    its opposite, an abstention counts for nothing, a row that no rule objects to is at least as likely good as bad, and
+    `MAX_FALSE_ALARMS` holds.
     """
     if len(votes) > MAX_RULES:
         raise ValueError(f"at most {MAX_RULES} rules can vote")
@@ -58,8 +62,9 @@ def fit_label_model(rows: DataFrame, votes: Sequence[Column]) -> LabelModel:
     for _ in range(_MAX_ITERATIONS):
         good, bad = counts * is_good, counts * (1 - is_good)
         on_good, on_bad = np.tensordot(good, cast, 1) + assumed, np.tensordot(bad, cast, 1) + assumed[::-1]
-        odds = np.log((good.sum() + PRIOR_ROWS) / (bad.sum() + PRIOR_ROWS))
-        prior, weights = max(odds, 0.0), np.clip(np.log(on_good / on_bad) - odds, [-np.inf, 0], [0, np.inf])
+        if_good = np.minimum(on_good / (good.sum() + PRIOR_ROWS), [MAX_FALSE_ALARMS, 1])
+        weights = np.clip(np.log(if_good / (on_bad / (bad.sum() + PRIOR_ROWS))), [-np.inf, 0], [0, np.inf])
+        prior = max(np.log((good.sum() + PRIOR_ROWS) / (bad.sum() + PRIOR_ROWS)), 0.0)
         before, is_good = is_good, _sigmoid(prior + np.tensordot(cast, weights, 2))
         if np.allclose(before, is_good, rtol=0, atol=_TOLERANCE):
             break

@@ -77,6 +77,8 @@ class SharedTokenizer:
         is_cut = np.zeros(len(data) + 1, bool)
         if self.splits_at_words:
             is_cut[:-1] = self._word_bounds(data)
+        # A cut next to either end of a text would depend on the neighbouring text.
+        is_cut[np.maximum(offsets - 1, 0)] = is_cut[np.minimum(offsets + 1, len(data))] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = binary_array(data, cuts).dictionary_encode()
