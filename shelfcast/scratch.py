@@ -4,6 +4,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,14 +43,27 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
     This cuts the lineage, pins anything that depends on partitioning, and shows the optimizer the true size, so that
     only a table that really is small gets broadcast. The table is removed when the application ends.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    files.remove_at_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_scratch(rows, new_folder(rows.sparkSession, "scratch"), partition_by)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for a table that nothing reads after the block, and that is removed there and then."""
+    path = new_folder(rows.sparkSession, "scratch")
+    try:
+        yield _write_scratch(rows, path, ())
+    finally:
+        files.remove(rows.sparkSession, path)
+
+
+def _write_scratch(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    files.remove_at_exit(rows.sparkSession, path)
+    scan = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return scan.select(*rows.columns) if partition_by else scan

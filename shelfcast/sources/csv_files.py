@@ -1,10 +1,15 @@
 """Headered UTF-8 CSV with doubled quotes, written so that any text survives reading back."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.store import Versions
 
+logger = logging.getLogger(__name__)
+
 MISSING_TEXTS = ("", "NaN", "n/a")
 """What exports write in place of a missing number or date."""
 
@@ -36,6 +41,14 @@ def scan_csv(
     return reader.csv(Versions(spark, path).current() or path, schema=schema)
 
 
+def follow_csv(reader: DataStreamReader, spark: SparkSession, folder: str) -> DataFrame:
+    """The text columns of a folder of single-line CSV files as a stream. A file with another header stops it."""
+    texts = reader.schema(scan_csv(spark, folder, multi_line=False).schema)
+    return texts.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).csv(folder)
+
+
 def publish_csv(rows: DataFrame, path: str) -> None:
-    """Make `rows` the content of the CSV output at `path`, one file for each partition."""
-    Versions(rows.sparkSession, path).write(rows.write.format("csv").options(**_DIALECT))
+    """Make `rows` the content of the CSV output at `path`, and log the subfolder in which any CSV reader finds them."""
+    versions = Versions(rows.sparkSession, path)
+    versions.write(rows.write.format("csv").options(**_DIALECT))
+    logger.info("wrote %s", versions.latest())

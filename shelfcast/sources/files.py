@@ -1,9 +1,10 @@
 """The few file system calls that the library needs. They go through Hadoop, so they work wherever Spark reads."""
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -31,9 +32,52 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match `pattern`."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
-    system, location = _locate(spark, join(literal_folder, pattern))
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+
+
+def hidden_files(spark: SparkSession, folder: str, suffix: str) -> set[str]:
+    """The files with this suffix that Spark's readers skip, because a name on their path starts with `.` or `_`."""
+    found, levels = set(), ["*"]
+    while len(_matches(spark, folder, "/".join(levels))):
+        for hidden in range(len(levels)):
+            matches = _matches(spark, folder, "/".join([*levels[:hidden], "[._]*", *levels[hidden + 1 :]]) + suffix)
+            found |= {status.getPath().toString() for status in matches if status.isFile()}
+        levels.append("*")
+    return found
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of each file of a scan, straight from Spark's file index. A `binaryFile` scan would skip empty ones."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
+def version_of(spark: SparkSession, path: str) -> str:
+    """A file's size and time of modification."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless one is there."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that is still free."""
+    delete_source = overwrite = False
+    tools, settings = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
+    tools.copy(*_locate(spark, source), *_locate(spark, target), delete_source, overwrite, settings)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
 
 
 def remove_at_exit(spark: SparkSession, path: str) -> None:
@@ -42,6 +86,12 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
+    system, location = _locate(spark, join(literal_folder, pattern))
+    return system.globStatus(location) or []
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

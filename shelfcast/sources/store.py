@@ -22,6 +22,7 @@ MAX_DELTAS = 16
 
 _FULL, _DELTA = "full", "delta"
 _NUMBERED = "[0-9]" * 8
+_EARLIER_NAMES = "_names"
 
 
 @dataclass(frozen=True)
@@ -32,13 +33,17 @@ class Versions:
     path: str
 
     def has(self, name: str) -> bool:
-        """Whether a write of this name has finished."""
-        return bool(self._finished(f"{_NUMBERED}-{{{_FULL},{_DELTA}}}-{_folder_safe(name)}"))
+        """Whether a write of this name has finished, even if its subfolder has expired since."""
+        remembered = files.exists(self.spark, files.join(self.path, _EARLIER_NAMES, _folder_safe(name)))
+        return remembered or bool(self._finished(f"{_NUMBERED}-{{{_FULL},{_DELTA}}}-{_folder_safe(name)}"))
 
     def write(self, writer: DataFrameWriter, name: str | None = None, delta: bool = False) -> None:
         """Run `writer` into the next subfolder, unless a write of this name has finished before."""
         if name is not None and self.has(name):
             return
+        for superseded in [] if delta else self.current():
+            for earlier_name in _name_parts(superseded)[2:]:
+                files.touch(self.spark, files.join(self.path, _EARLIER_NAMES, earlier_name))
         begun = files.glob(self.spark, self.path, f"{_NUMBERED}-*")
         number = int(_name_parts(begun[-1])[0]) + 1 if begun else 1
         parts = [f"{number:08d}", _DELTA if delta else _FULL, *([] if name is None else [_folder_safe(name)])]
@@ -51,6 +56,12 @@ class Versions:
         last_full = max((at for at, path in enumerate(finished) if _name_parts(path)[1] == _FULL), default=0)
         return finished[last_full:]
 
+    def latest(self) -> str:
+        """The subfolder of the last finished write."""
+        if not (current := self.current()):
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return current[-1]
+
     def superseded(self) -> list[str]:
         """The subfolders that new readers no longer use, for a retention policy to expire."""
         current = self.current()
@@ -108,9 +119,9 @@ class StoredTable(Versions):
         return reader.parquet(path)
 
 
-def publish(rows: DataFrame, folder: str, *names: str) -> DataFrame:
+def publish(rows: DataFrame, folder: str, *names: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the content of the table at `folder/names`, and return it read back."""
-    table = StoredTable(rows.sparkSession, files.join(folder, *names), rows.schema)
+    table = StoredTable(rows.sparkSession, files.join(folder, *names), rows.schema, partition_by=partition_by)
     table.replace(rows)
     return table.read()
 

@@ -94,6 +94,7 @@ SCHEMAS = {
             "status": "string",
             "error": "string",
             "fold_scores": "array<struct<fold: int, holdout_start: string, rmse: double>>",
+            "forecast_path": "string",
         },
         stored_key=("exp_id",),
     ),
@@ -145,8 +146,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The declared columns of `folder/name.csv`, matched by header: Spark would apply a schema by position."""
+    texts = scan_csv(spark, files.join(folder, f"{name}.csv"), multi_line=SCHEMAS[name].has_free_text)
+    return from_csv_texts(texts, name)
+
+
+def from_csv_texts(texts: DataFrame, name: str) -> DataFrame:
+    """The declared columns of table `name` from the text columns of its CSV export. Works on streams too."""
     schema = SCHEMAS[name]
-    texts = scan_csv(spark, files.join(folder, f"{name}.csv"), multi_line=schema.has_free_text)
     texts = texts.withColumnsRenamed(dict(schema.csv_headers))
     texts = texts.withColumns({column: F.lit(None) for column in schema.optional_in_csv if column not in texts.columns})
     found = {column: data_type for column, data_type in schema.columns.items() if column in texts.columns}

@@ -1,5 +1,6 @@
 """Reading inputs with declared schemas, and outputs that survive stops and reruns."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -67,6 +68,16 @@ def test_a_failed_write_is_invisible_and_a_named_one_happens_once(spark, output_
     assert table.read().count() == 2
 
 
+def test_a_named_write_is_still_skipped_after_compaction_and_expiry(spark, tmp_path):
+    table, rows = StoredTable(spark, str(tmp_path / "table"), SCHEMA), literal_table(spark, [(1, "a")], SCHEMA)
+    table.upsert(rows, "May")
+    table.replace(table.read())
+    expired = shutil.ignore_patterns(*(Path(folder).name for folder in table.superseded()))
+    retained = StoredTable(spark, str(shutil.copytree(table.path, tmp_path / "retained", ignore=expired)), SCHEMA)
+    retained.upsert(rows, "May")
+    assert table.superseded() and not retained.superseded() and retained.read().count() == 1
+
+
 def test_recommended_settings_yield_to_those_already_chosen(spark):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         assert build_session().conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
