@@ -1,11 +1,14 @@
-"""The command line: `experiment` runs the main job with any settings, and `job` runs any other by name."""
+"""The command line: `experiment` runs the main job with any settings, and `job` runs any other by name.
+
+`train` stores a model, and `score` applies a stored one.
+"""
 
 import argparse
 import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from importlib import import_module
 from typing import TypeVar
 
@@ -13,12 +16,14 @@ from pyspark.sql import DataFrame
 
 from shelfcast import plans, streaming
 from shelfcast.plans.experiment import run_experiment
+from shelfcast.plans.stored_models import score_with_model, train_model
 from shelfcast.session import build_session
-from shelfcast.settings import TEXT_ENCODINGS, BoostedTrees, Calendar, Experiment, FeatureSet, FoldPlan
+from shelfcast.settings import CATEGORY_ENCODINGS, KEY_COLUMNS, SCALED_NAMES, TEXT_ENCODINGS, Experiment
 from shelfcast.sources.run_outputs import DEFAULT_PROJECT
 from shelfcast.sources.store import publish
 
 _Settings = TypeVar("_Settings")
+_COMMANDS = {"experiment": run_experiment, "train": train_model, "score": score_with_model}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,19 +38,20 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
+    job = _COMMANDS.get(options.command) or jobs[options.name]
+    wanted = inspect.signature(job).parameters
     try:
-        experiment = _experiment(options)
+        experiment = _experiment(options, wanted["experiment"].default if "experiment" in wanted else Experiment())
     except ValueError as error:
         parser.error(str(error))
-    job = run_experiment if options.command == "experiment" else jobs[options.name]
     offered = vars(options) | {"experiment": experiment, "calendar": experiment.calendar, "folds": experiment.folds}
-    wanted = inspect.signature(job).parameters
     arguments = {name: value for name, value in offered.items() if name in wanted and value is not None}
 
     result = job(build_session(options.master), **arguments)
-    if options.command == "job":
+    if options.command in ("job", "score"):
         result = publish(result, options.output_dir, "results", job.__name__)
-    result.show(truncate=40)
+    if isinstance(result, DataFrame):
+        result.show(truncate=40)
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -61,18 +67,13 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def _experiment(options: argparse.Namespace) -> Experiment:
-    def given(kind: type[_Settings], **more: object) -> _Settings:
-        values = {field.name: getattr(options, field.name, None) for field in fields(kind)} | more
-        return kind(**{name: value for name, value in values.items() if value is not None})
+def _experiment(options: argparse.Namespace, default: Experiment) -> Experiment:
+    def given(settings: _Settings, **more: object) -> _Settings:
+        values = {field.name: getattr(options, field.name, None) for field in fields(settings)} | more
+        return replace(settings, **{name: value for name, value in values.items() if value is not None})
 
-    return given(
-        Experiment,
-        calendar=given(Calendar),
-        folds=given(FoldPlan, count=options.folds),
-        features=given(FeatureSet),
-        learner=given(BoostedTrees),
-    )
+    parts = {name: given(getattr(default, name)) for name in ("calendar", "series", "features", "learner")}
+    return given(default, folds=given(default.folds, count=options.folds), **parts)
 
 
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
@@ -92,7 +93,16 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     folds.add_argument("--importance-sample", type=int, help="holdout rows used for permutation importance")
     folds.add_argument("--seed", type=int)
 
+    series = shared.add_argument_group("what is forecast")
+    series.add_argument("--series-key", dest="key", nargs="+", choices=KEY_COLUMNS)
+    series.add_argument("--target", choices=SCALED_NAMES)
+    series.add_argument(
+        "--scale", dest="scaled", nargs=3, action="append", metavar=("COLUMN", "LOW", "HIGH"), help="once per column"
+    )
+
     features = shared.add_argument_group("features")
+    features.add_argument("--ignored", nargs="*", metavar="COLUMN", help="columns that the model never sees")
+    features.add_argument("--categorical", nargs="*", metavar="COLUMN", help="inputs that are unordered categories")
     features.add_argument("--lags", type=int, nargs="*", metavar="MONTHS")
     features.add_argument("--windows", type=int, nargs="*", metavar="MONTHS", help="lengths of rolling means")
     features.add_argument("--text", choices=TEXT_ENCODINGS, help="encoding of shop and category names")
@@ -102,6 +112,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     model = shared.add_argument_group("model")
     for name, kind in (("trees", int), ("learning-rate", float), ("max-depth", int), ("min-leaf-rows", int)):
         model.add_argument(f"--{name}", type=kind)
+    model.add_argument("--encoding", choices=CATEGORY_ENCODINGS, help="how categories become numbers")
     model.add_argument("--all-categorical", action=argparse.BooleanOptionalAction)
 
     parser = argparse.ArgumentParser(prog="shelfcast", description="Retail demand analytics and forecasting on Spark.")
@@ -115,6 +126,9 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     experiment.add_argument("--project-name", default=DEFAULT_PROJECT)
     experiment.add_argument("--benchmark-score", type=float, help="the score to beat")
 
+    for name, purpose in (("train", "fit and store a model"), ("score", "score later months with a stored model")):
+        commands.add_parser(name, parents=[shared], help=purpose).add_argument("--model-name")
+
     job = commands.add_parser("job", parents=[shared], help="run one job and store its result under results/NAME")
     job.add_argument("name", choices=jobs, metavar="NAME", help="a job from the list")
     job.add_argument("--inbox-dir", help="folder of delivered files, in place of the table inbox_files")

@@ -29,6 +29,11 @@ def unlog_scale(value: Column) -> Column:
     return F.expm1(value)
 
 
+def actual_units() -> Column:
+    """The clipped units that the target `y` stands for. Rounding undoes the last-digit error of the logarithm."""
+    return F.round(unlog_scale(F.col("y")), 10)
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: the sum, and 0 if there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -1,15 +1,15 @@
 """Walk-forward backtests: a fresh model for each fold, scored and explained on the months that it has not seen."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
-from shelfcast.functions.numbers import rmse, unlog_scale
-from shelfcast.models.forecaster import Forecaster, concurrent_fits, fit_forecaster
+from shelfcast.functions.numbers import actual_units, clip, rmse, unlog_scale
+from shelfcast.models.forecaster import Forecaster, fit_forecasters
 from shelfcast.models.importance import score_drops
 from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.frames import labelled, literal_table, stack
@@ -26,53 +26,84 @@ SCORE_SCHEMA = (
     "fold int, holdout_start string, train_rows bigint, holdout_rows bigint, constant_rmse double, rmse double"
 )
 
+Forecasters = Mapping[Fold, Forecaster]
+"""The model of each fold. The folds' numbers differ."""
 
-@dataclass(frozen=True)
-class FoldResult:
-    """A fold's model and its errors in units, which are `None` without training or holdout rows."""
 
-    fold: Fold
-    forecaster: Forecaster
-    holdout: DataFrame
-    holdout_rows: int
-    constant_rmse: float | None
-    rmse: float | None
+class FoldScore(NamedTuple):
+    """A record of the `SCORE_SCHEMA`. The errors are in units, and `None` without training or holdout rows.
 
-    def scores(self) -> tuple[object, ...]:
-        """A record of the `SCORE_SCHEMA`."""
-        sizes = self.forecaster.train_rows, self.holdout_rows
-        return self.fold.number, self.fold.holdout_start, *sizes, self.constant_rmse, self.rmse
+    `constant_rmse` is the error of predicting the training mean for every row.
+    """
 
+    fold: int
+    holdout_start: str
+    train_rows: int
+    holdout_rows: int = 0
+    constant_rmse: float | None = None
+    rmse: float | None = None
 
-def run_fold(features: FeatureTable, fold: Fold, experiment: Experiment, fits_at_once: int = 1) -> FoldResult:
-    """Fit and score one fold. `constant_rmse` is the error of predicting the training mean for every row."""
-    forecaster, holdout = fit_forecaster(features, fold, experiment, fits_at_once), features.holdout(fold)
-    actual, constant = unlog_scale(F.col("y")), unlog_scale(F.lit(forecaster.mean_y))
-    scores = forecaster.predict(holdout).agg(F.count("*"), rmse(constant, actual), rmse(F.col("predicted"), actual))
-    holdout_rows, *errors = scores.first()
-    logger.info("fold %d, holding out %s: RMSE %s", fold.number, fold.holdout_start, errors[-1])
-    return FoldResult(fold, forecaster, holdout, holdout_rows, *(errors if forecaster.train_rows else (None, None)))
 
+def fit_folds(features: FeatureTable, folds: Sequence[Fold], experiment: Experiment) -> Forecasters:
+    """Fit a model for each fold."""
+    return dict(zip(folds, fit_forecasters(features, folds, experiment), strict=True))
 
-def run_backtest(features: FeatureTable, folds: Sequence[Fold], experiment: Experiment) -> list[FoldResult]:
-    """Run the folds side by side, since a small fit leaves cores idle between the levels of its trees."""
-    spark, at_once = features.series.sparkSession, concurrent_fits(features, len(folds))
-    return map_concurrently(spark, lambda fold: run_fold(features, fold, experiment, at_once), folds, at_once)
 
+def run_backtest(features: FeatureTable, folds: Sequence[Fold], experiment: Experiment) -> list[FoldScore]:
+    """Fit and score each fold."""
+    forecasters = fit_folds(features, folds, experiment)
+    return score_folds(prediction_table(features, forecasters, experiment), forecasters)
 
-def score_table(results: Sequence[FoldResult]) -> DataFrame:
+
+def prediction_table(features: FeatureTable, forecasters: Forecasters, experiment: Experiment) -> DataFrame:
+    """Each `fold`'s holdout rows with its model's `train_rows` and `n_levels`, and `actual` and `predicted` units.
+
+    In the forecast month alone, `actual` is null and `predicted` is clipped. Without training rows it is null.
+    """
+    is_forecast, units = F.col("period") == experiment.calendar.forecast_period, F.col("predicted")
+    bounded = F.when(is_forecast, clip(units, experiment.series.target_bounds)).otherwise(units)
+
+    def predict(fold: Fold) -> DataFrame:
+        forecaster = forecasters[fold]
+        return forecaster.predict(features.holdout(fold)).select(
+            F.lit(fold.number).alias("fold"),
+            *experiment.series.identity,
+            "period",
+            F.lit(forecaster.train_rows).cast("bigint").alias("train_rows"),
+            F.lit(forecaster.encoding.n_levels).cast("bigint").alias("n_levels"),
+            F.when(~is_forecast, actual_units()).alias("actual"),
+            F.when(F.lit(forecaster.train_rows > 0), bounded).alias("predicted"),
+        )
+
+    return stack(map_concurrently(features.series.sparkSession, predict, forecasters))
+
+
+def score_folds(predictions: DataFrame, forecasters: Forecasters) -> list[FoldScore]:
+    """Each fold's sizes and errors, from one pass over a `prediction_table`."""
+    means = {fold.number: model.encoding.overall_mean for fold, model in forecasters.items() if model.train_rows}
+    mean_of = F.create_map(*(F.lit(part) for entry in means.items() for part in entry)).cast("map<int, double>")
+    errors = (rmse(units, F.col("actual")) for units in (unlog_scale(mean_of[F.col("fold")]), F.col("predicted")))
+    measured = {number: rest for number, *rest in predictions.groupBy("fold").agg(F.count("*"), *errors).collect()}
+    scores = [
+        FoldScore(fold.number, fold.holdout_start, forecaster.train_rows, *measured.get(fold.number, ()))
+        for fold, forecaster in forecasters.items()
+    ]
+    logger.info("RMSE by holdout: %s", {score.holdout_start: score.rmse for score in scores})
+    return scores
+
+
+def score_table(spark: SparkSession, scores: Sequence[FoldScore]) -> DataFrame:
     """One row for each fold, with its sizes, its errors and the `mean_rmse` of all folds."""
-    spark = results[0].holdout.sparkSession
-    return with_mean_rmse(literal_table(spark, (result.scores() for result in results), SCORE_SCHEMA))
+    return with_mean_rmse(literal_table(spark, scores, SCORE_SCHEMA))
 
 
-def importance_table(results: Sequence[FoldResult], experiment: Experiment) -> DataFrame:
+def importance_table(features: FeatureTable, forecasters: Forecasters, experiment: Experiment) -> DataFrame:
     """For each fold (`holdout`) and `feature`, the `score_drop` and its share of the fold's total, `importance`."""
 
-    def explain(result: FoldResult) -> DataFrame:
-        drops = score_drops(result.forecaster, result.holdout, experiment.importance_sample, experiment.seed)
-        return labelled(drops, holdout=result.fold.number)
+    def explain(fold: Fold) -> DataFrame:
+        drops = score_drops(forecasters[fold], features.holdout(fold), experiment.importance_sample, experiment.seed)
+        return labelled(drops, holdout=fold.number)
 
-    drops = stack(map_concurrently(results[0].holdout.sparkSession, explain, results))
+    drops = stack(map_concurrently(features.series.sparkSession, explain, forecasters))
     named = drops.withColumnRenamed("input", "feature").replace(FEATURE_LABELS, subset=["feature"])
     return with_shares(named, "score_drop", ["holdout"], "importance")

@@ -1,121 +1,165 @@
-"""Turning model inputs into numbers, one for each input.
+"""Turning model inputs into numbers. Every level of a categorical input is treated alike, however many there are.
 
-Each level of a categorical input is replaced by its mean target in the training rows. Trees then separate the levels
-that sell well from those that don't, as they would with unordered splits (Wright and König, 2019). One-hot columns
-would run into thousands, each of which Spark's trees store for every row; and their own categorical splits send an
-unseen level to the best-selling side of every tree.
+`level_means` replaces a level by its mean target in the training rows, so that trees separate the levels that sell well
+from those that don't, as they would with unordered splits (Wright and König, 2019). It takes one column per input. The
+training rows are dealt into parts, and each is encoded by the means of the other parts, so no row sees its own target.
+
+`one_hot` gives each level an indicator. Spark's trees store every indicator for every row, so that costs far more.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import weighted_mean
+from shelfcast.functions.numbers import total
 from shelfcast.operators.features import FeatureTable
+from shelfcast.operators.frames import stack
 from shelfcast.scratch import materialize
 
-ENCODED = "encoded"
+ENCODED, VECTOR, PART = "encoded", "features", "part"
+
+PARTS = 5
+"""Training rows have a `PART` below this. Any other row is encoded as part `PARTS`, by all training rows."""
 
 PRIOR_ROWS = 20
 """A level's mean is drawn toward the overall mean as if it had this many more, average, rows."""
 
 FEW_LEVELS = 256
-"""The means of a column with up to this many levels go into the query as constants; those of any other are joined."""
-
-MIN_LEVEL_ROWS = 50
-"""Among many levels, one needs this many rows for a mean of its own. A smaller one holds just a series or two, so its
-mean would show the model the very targets that it is learning."""
-
-
-@dataclass(frozen=True)
-class ColumnEncoding:
-    """Numbers for some columns of one table. Null is a level; a value that is no level gets the overall mean."""
-
-    fallbacks: Mapping[str, float]
-    inline_means: Mapping[str, Mapping[int, float]]
-    joined_means: Mapping[str, DataFrame]
-
-    @classmethod
-    def fit(
-        cls, examples: DataFrame, columns: Sequence[str], categorical: Collection[str], overall_mean: float
-    ) -> Self:
-        """Learn the levels' means from rows that have the columns, `y` and a `weight`."""
-        fallbacks = {column: overall_mean if column in categorical else 0.0 for column in columns}
-        levelled = [column for column in columns if column in categorical]
-        if not levelled:
-            return cls(fallbacks, {}, {})
-        levels = examples.select("y", "weight", F.posexplode(F.array(*map(_level, levelled))).alias("at", "level"))
-        mean = (F.sum(F.col("y") * F.col("weight")) + PRIOR_ROWS * overall_mean) / (F.sum("weight") + PRIOR_ROWS)
-        by_level = levels.groupBy("at", "level")
-        means = materialize(by_level.agg(F.round(mean, 10).alias("mean"), F.sum("weight").alias("n_rows")))
-
-        large = [at for at, n_levels in means.groupBy("at").count().collect() if n_levels > FEW_LEVELS]
-        inline = {}
-        for at, level, value, _ in means.where(~F.col("at").isin(large)).collect():
-            inline.setdefault(levelled[at], {})[level] = value
-        common = means.where(F.col("n_rows") >= MIN_LEVEL_ROWS)
-        joined = {levelled[at]: common.where(F.col("at") == at).select("level", "mean") for at in large}
-        return cls(fallbacks, inline, joined)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the numbers as the array `encoded`. A missing number counts as 0."""
-        joined, numbers = rows, []
-        for at, (column, fallback) in enumerate(self.fallbacks.items()):
-            if column in self.joined_means:
-                means, number = self.joined_means[column].toDF(f"_level{at}", f"_mean{at}"), F.col(f"_mean{at}")
-                joined = joined.join(means, _level(column) == F.col(f"_level{at}"), "left")
-            elif column in self.inline_means:
-                entries = ", ".join(f"{level}L, {mean!r}D" for level, mean in self.inline_means[column].items())
-                number = F.expr(f"map({entries})")[_level(column)]
-            else:
-                number = F.col(column).try_cast("double")
-            numbers.append(F.coalesce(number, F.lit(fallback)))
-        return joined.select(*rows.columns, F.array(*numbers).cast("array<double>").alias(ENCODED))
+"""The numbers of an input with up to this many levels go into the query as constants, and others are joined."""
 
 
 @dataclass(frozen=True)
 class InputEncoding:
-    """Numbers for all inputs of a feature table. Terms are encoded once per shop or category, not once per row."""
+    """A number for each of the `inputs`; `sizes` counts the levels of those that are categorical.
 
-    series: ColumnEncoding
-    names: Sequence[tuple[ColumnEncoding, DataFrame]]
+    `levels` has a row for each `input` and `level`, with its `numbers` by part: means or, if `one_hot`, its index. A
+    value that is no level gets the `overall_mean`, or no indicator. Null is a level for means only.
+    """
+
+    inputs: Sequence[str]
+    sizes: Mapping[str, int]
+    one_hot: bool
+    overall_mean: float
+    levels: DataFrame
 
     @classmethod
     def fit(
-        cls, features: FeatureTable, examples: DataFrame, categorical: Collection[str], overall_mean: float
+        cls, features: FeatureTable, examples: DataFrame, categorical: Sequence[str], one_hot: bool, overall_mean: float
     ) -> Self:
-        """Learn from `examples`, which are weighted series rows."""
-
-        def learn(rows: DataFrame, columns: Sequence[str]) -> ColumnEncoding:
-            inputs = [column for column in features.inputs if column in columns]
-            return ColumnEncoding.fit(rows, inputs, categorical, overall_mean)
-
-        names = []
+        """Learn from `examples`, which are series rows with a `weight` and a `PART`."""
+        columns = [column for column in features.inputs if column in categorical]
+        weighted = examples.withColumn("y", F.col("y") * F.col("weight"))
+        sources = [weighted]
         for table in features.name_tables:
             key, *terms = table.columns
-            by_id = examples.groupBy(key).agg(weighted_mean(F.col("y")).alias("y"), F.sum("weight").alias("weight"))
-            names.append((learn(by_id.join(table, key), terms), table))
-        return cls(learn(examples, features.series.columns), names)
+            if set(terms) & set(columns):
+                by_id = weighted.groupBy(key, PART).agg(F.sum("y").alias("y"), F.sum("weight").alias("weight"))
+                sources.append(by_id.join(table, key).drop(key))
+        occurrences = stack(_long_form(rows, columns, with_nulls=not one_hot) for rows in sources)
+        by_level = occurrences.groupBy("input", "level")
+
+        def mean_without(part: int) -> Column:
+            y, weight = (total(F.when(F.col(PART) != part, F.col(column))) for column in ("y", "weight"))
+            # Rounding keeps the order of summation from reaching the model.
+            return F.round((y + PRIOR_ROWS * overall_mean) / (weight + PRIOR_ROWS), 8)
+
+        levels = by_level.agg(F.array(*map(mean_without, range(PARTS + 1))).alias("numbers"))
+        if one_hot:
+            # Every vector spans all levels, so one task can number those of an input.
+            index = F.row_number().over(Window.partitionBy("input").orderBy("level")) - 1.0
+            levels = levels.withColumn("numbers", F.array_repeat(index, PARTS + 1))
+        levels = materialize(levels)
+        counted = dict(levels.groupBy("input").count().collect())
+        return cls(features.inputs, {name: counted.get(name, 0) for name in columns}, one_hot, overall_mean, levels)
+
+    @property
+    def n_levels(self) -> int:
+        return sum(self.sizes.values())
 
     @property
-    def inputs(self) -> list[str]:
-        """The inputs in the order of their numbers."""
-        return [*self.series.fallbacks, *(column for encoding, _ in self.names for column in encoding.fallbacks)]
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the array `encoded` to series rows."""
-        encoded = self.series.transform(rows)
-        for encoding, table in self.names:
-            key, unknown = table.columns[0], F.lit(list(encoding.fallbacks.values()))
-            terms = encoding.transform(table).select(key, F.col(ENCODED).alias("_terms"))
-            both = F.concat(ENCODED, F.coalesce("_terms", unknown))
-            encoded = encoded.join(terms, key, "left").select(*rows.columns, both.alias(ENCODED))
-        return encoded
-
-
-def _level(column: str) -> Column:
-    """A value of any type as a 64-bit key."""
-    return F.xxhash64(column)
+    def width(self) -> int:
+        """The length of the vectors that a learner sees."""
+        return len(self.inputs) - len(self.sizes) + self.n_levels if self.one_hot else len(self.inputs)
+
+    def transform(self, rows: DataFrame, name_tables: Sequence[DataFrame] = ()) -> DataFrame:
+        """Add the array `encoded` to series rows. Terms are encoded once per shop or category, not once per row."""
+        found = {*rows.columns, *(column for table in name_tables for column in table.columns[1:])}
+        if missing := [column for column in self.inputs if column not in found]:
+            raise ValueError(f"the rows lack the model's inputs {missing}")
+
+        own = [column for column in self.inputs if column in rows.columns]
+        joined, numbers = self._numbers(rows if PART in rows.columns else rows.withColumn(PART, F.lit(PARTS)), own)
+        for at, table in enumerate(name_tables):
+            key, terms = table.columns[0], [column for column in table.columns[1:] if column in self.inputs]
+            parted, of_terms = self._numbers(table.withColumn(PART, F.explode(F.lit(list(range(PARTS + 1))))), terms)
+            encoded = F.array(*of_terms.values()).cast("array<double>").alias(f"_terms{at}")
+            joined = joined.join(parted.select(key, PART, encoded), [key, PART], "left")
+            numbers |= {term: F.col(f"_terms{at}")[place] for place, term in enumerate(terms)}
+        filled = (F.coalesce(numbers[column], F.lit(self._fallback(column))) for column in self.inputs)
+        return joined.select(*rows.columns, F.array(*filled).cast("array<double>").alias(ENCODED))
+
+    def with_vector(self, encoded: DataFrame) -> DataFrame:
+        """Add the vector `features` to encoded rows."""
+        if not (self.one_hot and self.sizes):
+            width = {"ml_attr": {"num_attrs": self.width}}
+            return encoded.select("*", array_to_vector(F.col(ENCODED)).alias(VECTOR, metadata=width))
+
+        numbers, indexes = {}, {}
+        for at, column in enumerate(self.inputs):
+            if column not in self.sizes:
+                numbers[f"_number{at}"] = F.col(ENCODED)[at].alias(f"_number{at}")
+            elif self.sizes[column]:
+                # The extra last value stands for "no level", and is the one that the encoder leaves out.
+                nominal = {"ml_attr": {"type": "nominal", "num_vals": self.sizes[column] + 1}}
+                indexes[f"_index{at}"] = F.col(ENCODED)[at].alias(f"_index{at}", metadata=nominal)
+        spread, hot = encoded.select("*", *numbers.values(), *indexes.values()), [f"{name}_hot" for name in indexes]
+        indicated = OneHotEncoder(inputCols=list(indexes), outputCols=hot).fit(spread).transform(spread)
+        assembler = VectorAssembler(inputCols=[*numbers, *hot], outputCol=VECTOR)
+        return assembler.transform(indicated).select(*encoded.columns, VECTOR)
+
+    def count_unseen(self) -> Column:
+        """How many inputs of a one-hot `encoded` row set no indicator."""
+        unseen = F.lit([self.sizes.get(column) for column in self.inputs]).cast("array<double>")
+        return F.size(F.filter(ENCODED, lambda number, at: number == unseen[at]))
+
+    @cached_property
+    def _constants(self) -> dict[str, str]:
+        """For each input with few levels, their numbers as an SQL map."""
+        few, entries = [column for column, size in self.sizes.items() if size <= FEW_LEVELS], {}
+        for column, level, numbers in self.levels.where(F.col("input").isin(few)).collect():
+            entries.setdefault(column, []).append(f"{level}L, array({', '.join(f'{one!r}D' for one in numbers)})")
+        return {column: f"map({', '.join(listed)})" for column, listed in entries.items()}
+
+    def _numbers(self, rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+        """The rows with the joins that they need, and each column's number, which is null if it has none."""
+        numbers = {}
+        for at, column in enumerate(columns):
+            if column not in self.sizes:
+                numbers[column] = F.col(column).try_cast("double")
+            elif column in self._constants:
+                numbers[column] = F.expr(self._constants[column])[F.xxhash64(column)][F.col(PART)]
+            else:
+                levels = self.levels.where(F.col("input") == column).drop("input").toDF(f"_level{at}", f"_numbers{at}")
+                rows = rows.join(levels, F.xxhash64(column) == F.col(f"_level{at}"), "left")
+                numbers[column] = F.col(f"_numbers{at}")[F.col(PART)]
+        return rows, numbers
+
+    def _fallback(self, column: str) -> float:
+        if column not in self.sizes:
+            return 0.0
+        return float(self.sizes[column]) if self.one_hot else self.overall_mean
+
+
+def _long_form(rows: DataFrame, columns: Sequence[str], with_nulls: bool) -> DataFrame:
+    """A row for each of the `columns` that the rows have, with its value of any type as a 64-bit `level`."""
+    entries = []
+    for column in (column for column in columns if column in rows.columns):
+        entries += [F.lit(column), F.when(F.col(column).isNotNull() | F.lit(with_nulls), F.xxhash64(column))]
+    levels = F.explode(F.create_map(*entries).cast("map<string, bigint>")).alias("input", "level")
+    return rows.select(PART, "y", "weight", levels).where(F.col("level").isNotNull())

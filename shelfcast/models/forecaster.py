@@ -1,27 +1,32 @@
-"""Fitting a model to a fold's training rows, and predicting with it."""
+"""Fitting a model to a fold's training rows, and predicting with it.
+
+The rows, the settings and the seed decide a model. Cores, partitions and what else is running do not.
+"""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml import PredictionModel, Predictor
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import MAX_CONCURRENT_JOBS
-from shelfcast.functions.numbers import clip, total, unlog_scale, weighted_mean
-from shelfcast.models.encoding import ENCODED, InputEncoding
+from shelfcast.concurrency import MAX_CONCURRENT_JOBS, map_concurrently
+from shelfcast.functions.numbers import total, unlog_scale, weighted_mean
+from shelfcast.models.encoding import ENCODED, PART, PARTS, InputEncoding
 from shelfcast.operators.features import FeatureTable
-from shelfcast.scratch import materialize
+from shelfcast.operators.splits import in_training
+from shelfcast.scratch import temporary_table
 from shelfcast.settings import BoostedTrees, Experiment, Fold
 
 MAX_BINS = 128
 
-MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 1_000_000
-"""Boosting runs a job per tree level. Smaller tasks would be all overhead, and larger ones would crowd the cache."""
+TASK_CELLS = 1 << 24
+"""Training rows times vector length in a task. Boosting runs a job per tree level, so less would be all overhead."""
 
-_VECTOR = "features"
+TASKS_PER_CORE = 4
+"""Fits run side by side until they have this many tasks per core, each of which caches four bytes a cell."""
 
 
 @dataclass(frozen=True)
@@ -29,58 +34,63 @@ class Forecaster:
     """A fitted encoding and model, which can score any series rows. Without training rows it predicts 0."""
 
     encoding: InputEncoding
-    model: PredictionModel | None
+    model: Transformer | None
     train_rows: int
-    mean_y: float
+    name_tables: Sequence[DataFrame] = ()
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the array `encoded`, with a number for each input."""
+        return self.encoding.transform(rows, self.name_tables)
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add the `prediction` of `y` to rows that are already encoded."""
         if self.model is None:
-            return encoded.withColumn("prediction", F.lit(self.mean_y))
-        return self.model.transform(encoded.withColumn(_VECTOR, array_to_vector(F.col(ENCODED)))).drop(_VECTOR)
+            return encoded.withColumn("prediction", F.lit(self.encoding.overall_mean))
+        return self.model.transform(self.encoding.with_vector(encoded)).select(*encoded.columns, "prediction")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted`, the unclipped units."""
-        scored = self.score(self.encoding.transform(rows))
-        return scored.select(*rows.columns, unlog_scale(F.col("prediction")).alias("predicted"))
-
-    def forecast(self, rows: DataFrame) -> DataFrame:
-        """Each row's `id` and `item_cnt_month`: the predicted units, clipped like the ones that were learned."""
-        return self.predict(rows).select("id", clip(F.col("predicted")).alias("item_cnt_month"))
+        return self.score(self.encode(rows)).select(*rows.columns, unlog_scale(F.col("prediction")).alias("predicted"))
 
 
-def fit_forecaster(features: FeatureTable, fold: Fold, experiment: Experiment, fits_at_once: int = 1) -> Forecaster:
-    """Learn the encoding and the model from the fold's training rows, and from nothing else.
+def fit_forecasters(features: FeatureTable, folds: Sequence[Fold], experiment: Experiment) -> list[Forecaster]:
+    """For each fold, an encoding and a model learned from its training rows, and from nothing else.
 
-    `fits_at_once` says how many fits share the cluster, so that this one uses no more tasks than it has cores for.
+    The training rows of all folds are prepared once, and folds with the same training months share a model. Fits run
+    side by side, since a small one leaves cores idle between the levels of its trees.
     """
-    examples = materialize(features.examples(fold))
-    mean = F.coalesce(F.round(weighted_mean(F.col("y")), 10), F.lit(0.0))
-    n_examples, train_rows, mean_y = examples.agg(F.count("*"), total("weight"), mean).first()
-    categorical = features.inputs if experiment.all_categorical else features.settings.categorical
-    encoding = InputEncoding.fit(features, examples, categorical, mean_y)
-    if not train_rows:
-        return Forecaster(encoding, None, train_rows, mean_y)
-
-    width = {"ml_attr": {"num_attrs": len(encoding.inputs)}}
-    vector = array_to_vector(F.col(ENCODED)).alias(_VECTOR, metadata=width)
-    vectors = encoding.transform(examples).select(vector, "y", "weight", F.xxhash64(*examples.columns).alias("order"))
-    # Split points come from a sample, so a fixed arrangement of the rows makes the model repeatable.
-    tasks = _training_tasks(n_examples, cores=examples.sparkSession.sparkContext.defaultParallelism / fits_at_once)
-    arranged = vectors.repartition(tasks, "order").sortWithinPartitions("order")
-
-    learner = experiment.learner
-    regressor = boosted_trees(learner, train_rows, experiment.seed) if isinstance(learner, BoostedTrees) else learner
-    columns = {"featuresCol": _VECTOR, "labelCol": "y", "weightCol": "weight", "predictionCol": "prediction"}
-    model = regressor.fit(arranged, {regressor.getParam(param): column for param, column in columns.items()})
-    return Forecaster(encoding, model, train_rows, mean_y)
-
-
-def concurrent_fits(features: FeatureTable, wanted: int) -> int:
-    """How many models to fit at once: each caches its training rows, and a large one keeps all cores busy anyway."""
-    capacity = features.series.sparkSession.sparkContext.defaultParallelism * MAX_TASK_ROWS
-    limit = min(math.ceil(capacity / max(features.series.count(), 1)), MAX_CONCURRENT_JOBS)
-    # Fits take about equally long, so equal waves avoid a last one that leaves most cores idle.
+    spans = {(fold.train_start, fold.holdout_start): fold for fold in folds}
+    widest = replace(folds[0], train_start=min(start for start, _ in spans), holdout_start=max(end for _, end in spans))
+    examples = features.examples(widest, merged=isinstance(experiment.learner, BoostedTrees))
+    parted = examples.withColumn(PART, F.pmod(F.hash(*examples.drop("y", "weight").columns), F.lit(PARTS)))
+
+    with temporary_table(parted) as stored:
+        fitted = map_concurrently(
+            stored.sparkSession,
+            lambda fold: _fit(features, stored.where(in_training(fold)), experiment),
+            spans.values(),
+            in_equal_waves(len(spans), room_for_fits(features, experiment)),
+        )
+    by_span = dict(zip(spans, fitted, strict=True))
+    return [by_span[fold.train_start, fold.holdout_start] for fold in folds]
+
+
+def fit_forecaster(features: FeatureTable, fold: Fold, experiment: Experiment) -> Forecaster:
+    """`fit_forecasters` for one fold."""
+    return fit_forecasters(features, [fold], experiment)[0]
+
+
+def room_for_fits(features: FeatureTable, experiment: Experiment) -> int:
+    """How many of the experiment's models the cluster can usefully fit at once. This never changes a model."""
+    columns = [column for column in _categorical(features, experiment) if column in features.series.columns]
+    counts = map(F.approx_count_distinct, columns if experiment.encoding == "one_hot" else [])
+    n_rows, *levels = features.series.agg(F.count("*"), *counts).first()
+    capacity = features.series.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE * TASK_CELLS
+    return min(math.ceil(capacity / max(n_rows * (len(features.inputs) + sum(levels)), 1)), MAX_CONCURRENT_JOBS)
+
+
+def in_equal_waves(wanted: int, limit: int) -> int:
+    """How many of `wanted` jobs of equal length to run at once, so that no last wave leaves most cores idle."""
     return math.ceil(wanted / math.ceil(wanted / limit))
 
 
@@ -89,6 +99,7 @@ def boosted_trees(settings: BoostedTrees, train_rows: int, seed: int) -> GBTRegr
     leaf_share = (settings.min_leaf_rows - 0.5) / train_rows
     can_split = leaf_share < 0.5
     return GBTRegressor(
+        weightCol="weight",
         maxIter=settings.trees if can_split else 1,
         # Spark fits each tree to twice the residual, so half the step gives the usual meaning of a learning rate.
         stepSize=settings.learning_rate / 2,
@@ -101,13 +112,35 @@ def boosted_trees(settings: BoostedTrees, train_rows: int, seed: int) -> GBTRegr
     )
 
 
-def describe_learner(learner: BoostedTrees | Predictor) -> str:
+def describe_learner(learner: BoostedTrees | Estimator | Transformer) -> str:
     """The learner and its settings as a text that is the same in every session."""
     if isinstance(learner, BoostedTrees):
         return repr(learner)
+    if isinstance(learner, Pipeline):
+        return f"Pipeline({', '.join(map(describe_learner, learner.getStages()))})"
     chosen = (f"{param.name}={learner.getOrDefault(param)}" for param in learner.params if learner.isSet(param))
     return f"{type(learner).__name__}({', '.join(chosen)})"
 
 
-def _training_tasks(n_examples: int, cores: float) -> int:
-    return math.ceil(max(min(cores, n_examples / MIN_TASK_ROWS), n_examples / MAX_TASK_ROWS))
+def _fit(features: FeatureTable, examples: DataFrame, experiment: Experiment) -> Forecaster:
+    mean = F.coalesce(F.round(weighted_mean(F.col("y")), 10), F.lit(0.0))
+    n_examples, train_rows, mean_y = examples.agg(F.count("*"), total("weight"), mean).first()
+    one_hot = experiment.encoding == "one_hot"
+    encoding = InputEncoding.fit(features, examples, _categorical(features, experiment), one_hot, mean_y)
+    untrained = Forecaster(encoding, None, train_rows, features.name_tables)
+    if not train_rows:
+        return untrained
+
+    # Split points come from a sample of each partition, so the rows alone decide how they are arranged.
+    order = F.xxhash64(*examples.drop("y").columns).alias("order")
+    encoded = untrained.encode(examples).select(ENCODED, F.col("y").alias("label"), "weight", order)
+    tasks = max(math.ceil(n_examples * encoding.width / TASK_CELLS), 1)
+    arranged = encoding.with_vector(encoded.repartition(tasks, "order").sortWithinPartitions("order", "label"))
+
+    learner = experiment.learner
+    estimator = boosted_trees(learner, train_rows, experiment.seed) if isinstance(learner, BoostedTrees) else learner
+    return replace(untrained, model=estimator.fit(arranged))
+
+
+def _categorical(features: FeatureTable, experiment: Experiment) -> list[str]:
+    return [name for name in features.inputs if experiment.all_categorical or name in features.settings.categorical]

@@ -20,7 +20,7 @@ def score_drops(forecaster: Forecaster, rows: DataFrame, sample_size: int, seed:
     and is skipped, which is most of them for sparse inputs. The drop is null if `y` is constant in the sample.
     """
     squared_error = F.pow(F.col("prediction") - F.col("y"), 2)
-    drawn = forecaster.score(forecaster.encoding.transform(sample_by_key(rows, ROW_KEY, sample_size, seed)))
+    drawn = forecaster.score(forecaster.encode(sample_by_key(rows.dropna(subset="y"), ROW_KEY, sample_size, seed)))
     # The sample size bounds these two windows.
     places = {
         name: F.row_number().over(Window.orderBy(F.xxhash64(F.lit(name), F.lit(seed), *ROW_KEY), *ROW_KEY))

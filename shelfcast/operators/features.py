@@ -1,47 +1,65 @@
 """The table that models learn from."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import interaction_key
+from shelfcast.operators.names import DIMENSIONS
 from shelfcast.operators.panel import scale_panel
 from shelfcast.operators.prices import with_imputed_price
 from shelfcast.operators.series import lag_name, rolling_mean_name, with_lags, with_recency, with_rolling_means
 from shelfcast.operators.splits import in_holdout, in_training
-from shelfcast.settings import FeatureSet, Fold
+from shelfcast.settings import SCALED_NAMES, FeatureSet, Fold, Series
 
 ROW_KEY = ("id", "period")
-PANEL_COLUMNS = (*ROW_KEY, "shop_id", "item_id", "item_category_id", "year", "month", "log_price", "y")
 
+_INTERACTION = ("shop_id", "item_category_id")
 
-def series_columns(features: FeatureSet) -> list[str]:
+
+def series_columns(features: FeatureSet, series: Series = Series()) -> list[str]:
     """The columns that `series_features` gives."""
     optional = {
-        "shop_category": features.interaction,
+        "shop_category": features.interaction and set(_INTERACTION) <= set(series.attributes),
         "months_since_sale": features.recency,
         "price_lag1": features.lagged_price,
     }
     return [
-        *PANEL_COLUMNS,
-        *map(lag_name, features.lags),
+        *(*ROW_KEY, *series.attributes, "year", "month", *series.scaling),
+        *(lag_name(lag, series.target) for lag in features.lags),
         *map(rolling_mean_name, features.windows),
         *(column for column, wanted in optional.items() if wanted),
     ]
 
 
-def series_features(panel: DataFrame, features: FeatureSet, price_cutoff: str) -> DataFrame:
+def series_features(panel: DataFrame, features: FeatureSet, price_cutoff: str, series: Series = Series()) -> DataFrame:
     """The panel with the target `y` and all features but those from names. One sort serves all the windows.
 
     Fallback prices are learned from the months before `price_cutoff`.
     """
-    rows = with_recency(with_rolling_means(with_lags(scale_panel(panel), features.lags), features.windows))
+    own = (*series.key, "id")
+    rows = with_lags(scale_panel(panel, series.scaling), features.lags, series=own, prefix=series.target)
+    rows = with_recency(with_rolling_means(rows, features.windows, series=own), series=own)
     if features.lagged_price:
-        rows = with_imputed_price(rows, price_cutoff)
-    shop_category = interaction_key(F.col("shop_id"), F.col("item_category_id"), missing="nan")
-    return rows.withColumn("shop_category", shop_category).select(*series_columns(features))
+        rows = with_imputed_price(rows, price_cutoff, series.attributes[-1], own)
+    columns = {name: F.col(name) for name in series_columns(features, series)}
+    if "shop_category" in columns:
+        columns["shop_category"] = interaction_key(*map(F.col, _INTERACTION), missing="nan").alias("shop_category")
+    return rows.select(*columns.values())
+
+
+def unknown_roles(features: FeatureSet, columns: Collection[str] | None = None) -> list[str]:
+    """The ignored and categorical names that are neither among `columns` nor features that are merely switched off.
+
+    Without `columns`, before the vocabulary is known, any term of a name passes.
+    """
+    everything = replace(features, recency=True, interaction=True, lagged_price=True)
+    known = {*series_columns(everything), *SCALED_NAMES.values(), *(columns or ())}
+    prefixes = tuple(dimension.feature_prefix for dimension in DIMENSIONS if columns is None)
+    return sorted(name for name in {*features.ignored, *features.categorical} - known if not name.startswith(prefixes))
 
 
 @dataclass(frozen=True)
@@ -56,6 +74,14 @@ class FeatureTable:
     name_tables: Sequence[DataFrame] = ()
     settings: FeatureSet = FeatureSet()
 
+    @classmethod
+    def of(cls, series: DataFrame, name_tables: Sequence[DataFrame], settings: FeatureSet) -> Self:
+        """With those `name_tables` whose key the series have. Settings that name an unknown column are an error."""
+        tables = [table for table in name_tables if table.columns[0] in series.columns]
+        if unknown := unknown_roles(settings, [column for table in (series, *tables) for column in table.columns]):
+            raise ValueError(f"the settings name the unknown columns {unknown}")
+        return cls(series, tables, settings)
+
     @property
     def inputs(self) -> list[str]:
         """What a model sees: all columns but the target and the ignored ones."""
@@ -73,16 +99,19 @@ class FeatureTable:
         """The series rows that the fold predicts."""
         return self.series.where(in_holdout(fold))
 
-    def examples(self, fold: Fold) -> DataFrame:
-        """The series rows that the fold trains on; those with equal inputs become one, with a mean `y` and a `weight`.
+    def examples(self, fold: Fold, merged: bool = True) -> DataFrame:
+        """The `period`, inputs, `y` and `weight` of the series rows with a target that the fold trains on.
 
-        Squared error gives the same model either way, and the many idle series of a large panel all look alike.
+        If `merged`, a month's rows with equal inputs become one, with their mean `y`. Squared error gives the same
+        model either way, and the many idle series of a large panel all look alike.
         """
-        needed = {*self.inputs, *(table.columns[0] for table in self.name_tables)}
+        needed = {"period", *self.inputs, *(table.columns[0] for table in self.name_tables)}
         columns = [column for column in self.series.columns if column in needed]
-        alike = self.series.where(in_training(fold)).groupBy(*columns)
+        rows = self.series.where(in_training(fold) & F.col("y").isNotNull())
+        if not merged:
+            return rows.select(*columns, "y", F.lit(1).cast("bigint").alias("weight"))
         # Rounding keeps the order of summation from reaching the model.
-        return alike.agg(F.round(F.avg("y"), 10).alias("y"), F.count("*").alias("weight"))
+        return rows.groupBy(*columns).agg(F.round(F.avg("y"), 10).alias("y"), F.count("*").alias("weight"))
 
     def inputs_and_target(self, belongs: Column) -> dict[str, DataFrame]:
         """Some rows as two tables that share the `ROW_KEY`: the model's `inputs`, and its `target`."""

@@ -54,8 +54,8 @@ def baseline_forecast(
     """Fit the line on all training months, write every key's clipped forecast as CSV, and return it read back."""
     rows = with_lags(load_targets(spark, data_dir, calendar), [1])
     line = fit_lines(fold_points(rows, [folds.final(calendar)])).select(F.struct("slope", "intercept")).scalar()
-    units = F.coalesce(clip(predicted_units(F.col("line.slope"), F.col("line.intercept"))), F.lit(0.0))
-    forecast = rows.where("is_forecast").withColumn("line", line).select("id", units.alias("item_cnt_month"))
+    units = clip(predicted_units(F.col("line.slope"), F.col("line.intercept")))
+    forecast = rows.where("is_forecast").withColumn("line", line).select("id", units.alias("predicted"))
     return publish_forecast(forecast, output_folder(spark, output_dir), experiment_name)
 
 

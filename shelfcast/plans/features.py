@@ -31,7 +31,7 @@ from shelfcast.sources.tables import read_table
 def feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, experiment: Experiment = Experiment()
 ) -> DataFrame:
-    """Write the wide `features`, with a column for each term, and `feature_audit`, its shape and missing values.
+    """Write the wide `features`, by year and with a column for each term, and `feature_audit`, its shape and gaps.
 
     The returned rows are the same, but list each dimension's terms in one text column, so that their schema doesn't
     depend on the vocabulary.
@@ -43,9 +43,11 @@ def feature_table(
         listed = describe_terms(texts, values).toDF(dimension.id_column, f"{dimension.label}_terms")
         return name_matrix(dimension, texts, values), listed
 
-    names = map_concurrently(spark, encode, () if experiment.features.text == "none" else DIMENSIONS)
+    dimensions = [dimension for dimension in DIMENSIONS if dimension.id_column in experiment.series.attributes]
+    names = map_concurrently(spark, encode, () if experiment.features.text == "none" else dimensions)
     series, output_dir = load_series_features(spark, data_dir, experiment), output_folder(spark, output_dir)
-    wide = publish(FeatureTable(series, [matrix for matrix, _ in names]).wide(), output_dir, "features")
+    wide = FeatureTable.of(series, [matrix for matrix, _ in names], experiment.features).wide()
+    wide = publish(wide, output_dir, "features", partition_by=["year"])
     publish(missing_values(wide), output_dir, "feature_audit")
     return FeatureTable(wide.select(*series.columns), [listed for _, listed in names]).wide().drop("log_price")
 

@@ -5,11 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import unlog_scale
-from shelfcast.models.backtest import importance_table, run_backtest, score_table
+from shelfcast.functions.numbers import actual_units
+from shelfcast.models.backtest import fit_folds, importance_table, prediction_table, run_backtest, score_table
 from shelfcast.models.forecaster import fit_forecaster
+from shelfcast.operators.features import FeatureTable
 from shelfcast.scratch import output_folder
-from shelfcast.settings import SERIES_KEY, Experiment
+from shelfcast.settings import Experiment
 from shelfcast.sources.inputs import load_features
 from shelfcast.sources.run_outputs import publish_forecast
 from shelfcast.sources.store import publish
@@ -24,8 +25,8 @@ def walk_forward_backtest(
 ) -> DataFrame:
     """Fit and score a fresh model for each fold, and write the scores and their mean to `backtests/<name>`."""
     folds = experiment.backtest_folds()
-    results = run_backtest(load_features(spark, data_dir, experiment), folds, experiment)
-    return publish(score_table(results), output_folder(spark, output_dir), "backtests", experiment_name)
+    scores = run_backtest(load_features(spark, data_dir, experiment), folds, experiment)
+    return publish(score_table(spark, scores), output_folder(spark, output_dir), "backtests", experiment_name)
 
 
 def full_grid_backtest(
@@ -39,8 +40,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str, experiment: Experime
     """Every row of the first holdout with its clipped `actual` units and the model's unclipped `predicted` ones."""
     fold, features = experiment.first_fold(), load_features(spark, data_dir, experiment)
     scored = fit_forecaster(features, fold, experiment).predict(features.holdout(fold))
-    # Rounding undoes the last-digit error of the trip through the logarithm.
-    return scored.select("id", *SERIES_KEY, F.round(unlog_scale(F.col("y")), 12).alias("actual"), "predicted")
+    return scored.select("id", *experiment.series.key, actual_units().alias("actual"), "predicted")
 
 
 def permutation_importance(
@@ -51,9 +51,8 @@ def permutation_importance(
     experiment_name: str = "default",
 ) -> DataFrame:
     """How far each fold's score drops when an input is shuffled. All folds are written to `importances/<name>`."""
-    folds = experiment.backtest_folds()
-    results = run_backtest(load_features(spark, data_dir, experiment), folds, experiment)
-    importances = importance_table(results, experiment)
+    folds, features = experiment.backtest_folds(), load_features(spark, data_dir, experiment)
+    importances = importance_table(features, fit_folds(features, folds, experiment), experiment)
     return publish(importances, output_folder(spark, output_dir), "importances", experiment_name)
 
 
@@ -65,6 +64,32 @@ def final_forecast(
     experiment_name: str = "default",
 ) -> DataFrame:
     """Refit on all training months, write every key's clipped forecast as CSV, and return it read back."""
-    fold, features = experiment.final_fold(), load_features(spark, data_dir, experiment)
-    forecast = fit_forecaster(features, fold, experiment).forecast(features.holdout(fold))
-    return publish_forecast(forecast, output_folder(spark, output_dir), experiment_name)
+    return _forecast(load_features(spark, data_dir, experiment), experiment, output_dir, experiment_name)
+
+
+def full_grid_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    experiment: Experiment = Experiment(),
+    experiment_name: str = "full_grid",
+) -> DataFrame:
+    """The forecast of a model that has also seen keys before their first sale, and so doesn't overrate unsold ones.
+
+    `sales_history` tells whether a key sold last month (`recent`), only before that (`lapsed`) or `never`.
+    """
+    if not experiment.features.recency:
+        raise ValueError("the sales history of a key is read from its recency, which the experiment leaves out")
+    experiment = replace(experiment, full_grid=True)
+    features, identity = load_features(spark, data_dir, experiment), list(experiment.series.identity)
+    forecast = _forecast(features, experiment, output_dir, experiment_name)
+
+    months = F.col("months_since_sale")
+    history = F.when(months == 0, "never").when(months == 1, "recent").otherwise("lapsed").alias("sales_history")
+    return features.holdout(experiment.final_fold()).select(*identity, history).join(forecast, identity)
+
+
+def _forecast(features: FeatureTable, experiment: Experiment, output_dir: str | None, name: str) -> DataFrame:
+    predictions = prediction_table(features, fit_folds(features, [experiment.final_fold()], experiment), experiment)
+    output_dir = output_folder(predictions.sparkSession, output_dir)
+    return publish_forecast(predictions, output_dir, name, experiment.series.identity)

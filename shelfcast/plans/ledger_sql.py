@@ -18,7 +18,7 @@ def _value(key: str, form: str) -> str:
 
 def _items(column: str) -> str:
     bounds = f"regexp_extract_all({column}, '-?[0-9]+')"
-    counted = f"range({bounds}[1]::INT, {bounds}[2]::INT)::VARCHAR[]"
+    counted = f"range({bounds}[1]::BIGINT, {bounds}[2]::BIGINT)::VARCHAR[]"
     listed = f"array_to_string(CASE WHEN {column} LIKE 'list%' THEN {counted} ELSE {bounds} END, ',')"
     return f"CASE WHEN {column} IS NOT NULL THEN coalesce({listed}, '') END AS {column}"
 

@@ -1,17 +1,16 @@
 """Running recorded experiments again on today's data, to see whether their settings still rank as they did.
 
-A run recorded by `run_experiment` brings all its settings but the calendar. Of any other run, the ledger gives months,
-folds, lags, windows and seed, and the `experiment` argument gives the rest: their models are only free text, which is
-never evaluated. If the output folder has a ledger of its own, that one is replayed.
+A run recorded by `run_experiment` brings all its settings but the calendar, its trees included. Of any other run, the
+ledger gives months, folds, lags, windows, seed, series key, target and column roles, as far as it has them, and the
+`experiment` argument gives the rest: their models are free text, which is never evaluated. If the output folder has
+a ledger of its own, that one is replayed.
 
-Runs with equal settings share one backtest. Scores are stored batch by batch under `replay_scores`, so a stopped replay
-resumes where it was.
+Every distinct model is fitted once, in full, so a ledger of many distinct runs is a long job. Scores are stored as
+they come under `replay_scores`, by settings and by the content of the data, so a stopped replay resumes where it was.
 """
 
-from collections import ChainMap
-from collections.abc import Mapping
+import threading
 from dataclasses import replace
-from functools import cache
 from statistics import fmean
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,41 +19,38 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import finite
 from shelfcast.functions.periods import to_month_no
 from shelfcast.models.forecaster import describe_learner
-from shelfcast.models.linear import LinearTrial, score_trials
-from shelfcast.operators.features import series_columns
+from shelfcast.models.variants import Backtests, backtest_variants
+from shelfcast.operators.features import unknown_roles
 from shelfcast.operators.frames import literal_table
-from shelfcast.operators.ledger import SETTINGS, with_settings
-from shelfcast.plans.comparisons import backtest_variants
+from shelfcast.operators.ledger import ROLES, SETTINGS, with_settings
 from shelfcast.scratch import materialize, output_folder
-from shelfcast.settings import Calendar, Experiment, FeatureSet, FoldPlan
+from shelfcast.settings import Experiment, FoldPlan
 from shelfcast.sources import files
-from shelfcast.sources.inputs import load_features
+from shelfcast.sources.inputs import data_fingerprint
 from shelfcast.sources.run_outputs import MEAN_FOLD_SCORE, SCORE_DECIMALS
 from shelfcast.sources.store import StoredTable
 from shelfcast.sources.tables import has_table, read_table
 
-LINEAR_BATCH, LEARNER_BATCH = 1000, 2
-"""How many distinct settings are backtested between two saves."""
+TRIALS_AT_ONCE = 1000
+"""How many distinct settings are fetched, and share their features, at a time."""
 
-_Scores = dict[str, float | None]
+# How other tools' ledgers name columns of the feature table.
+_RECORDED_NAMES = {"ID": "id", "Year": "year", "Month": "month", "item_price": "log_price", "item_cnt_day": "y"}
+
+_TRIAL = (*SETTINGS, *ROLES, "seed", "experiment")
+_SCORES_SCHEMA = "trial string, outcome string, learner string, replayed_score double"
 
 
 def replay_recorded_runs(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    experiment: Experiment = Experiment(),
-    linear: bool = True,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, experiment: Experiment = Experiment()
 ) -> DataFrame:
     """Backtest the settings of every recorded run, and set its `replayed_score` beside its `recorded_score`.
 
-    By default all runs are fitted by least squares on their numeric inputs, which takes two passes over the features
-    for a whole batch. With `linear=False`, each fold of each run gets a fit of the experiment's learner. `status` is
-    `replayed`, or says why a run can't be.
+    `status` is `replayed`, or says why a run can't be.
     """
     output_dir = output_folder(spark, output_dir)
-    runs = materialize(_recorded_runs(spark, data_dir, output_dir, experiment.calendar))
-    return _replay(runs, data_dir, output_dir, experiment, linear)
+    runs = materialize(_recorded_runs(spark, data_dir, output_dir, experiment))
+    return _replay(runs, data_dir, output_dir, experiment)
 
 
 def replay_best_runs(
@@ -64,102 +60,103 @@ def replay_best_runs(
     experiment: Experiment = Experiment(),
     count: int = 1,
 ) -> DataFrame:
-    """Check the top of the leaderboard: replay the `count` best runs that can be, with the experiment's learner."""
+    """Check the top of the leaderboard: replay the `count` best runs that can be."""
     output_dir = output_folder(spark, output_dir)
-    runs = _recorded_runs(spark, data_dir, output_dir, experiment.calendar)
+    runs = _recorded_runs(spark, data_dir, output_dir, experiment)
     scored = runs.where((F.col("score_type") == MEAN_FOLD_SCORE) & F.col("recorded_score").isNotNull())
     best = materialize(scored.where(F.col("obstacle").isNull()).orderBy("recorded_score", "exp_id").limit(count))
-    return _replay(best, data_dir, output_dir, experiment, linear=False)
+    return _replay(best, data_dir, output_dir, experiment)
 
 
-def _recorded_runs(spark: SparkSession, data_dir: str, output_dir: str, calendar: Calendar) -> DataFrame:
+def _recorded_runs(spark: SparkSession, data_dir: str, output_dir: str, base: Experiment) -> DataFrame:
     """The runs with their settings and, for those that can't be replayed, the `obstacle`."""
     ledger = read_table(spark, output_dir if has_table(spark, output_dir, "run_ledger") else data_dir, "run_ledger")
-    # Runs from before rolling means were tried don't mention them.
-    runs = with_settings(ledger, [*SETTINGS, "seed", "experiment"]).fillna("", ["rolling_windows"])
+    lists = (",".join(map(str, months)) for months in (base.features.lags, base.features.windows))
+    runs = with_settings(ledger, _TRIAL).fillna(dict(zip(SETTINGS, [*vars(base.folds).values(), *lists], strict=True)))
+
     counts = [F.col(name) for name in ("folds", "holdout_months", "holdout_shift")]
     end = to_month_no(F.col("hold_start")) + (counts[0] - 1) * counts[2] + counts[1]
     shows_target = F.concat_ws(",", "lags", "rolling_windows").rlike(r"-|\b0+\b")
     obstacle = (
         F.when(~F.col("readable"), "unreadable_settings")
-        .when(F.concat(*(F.col(name).cast("string") for name in SETTINGS)).isNull(), "incomplete_settings")
         .when((F.least(*counts) < 1) | (F.col("train_start") >= F.col("hold_start")) | shows_target, "invalid_settings")
-        .when(end > calendar.forecast_month, "reaches_forecast_month")
+        .when(end > base.calendar.forecast_month, "reaches_forecast_month")
     )
+    settings = (F.when(F.col("readable"), F.col(name)).alias(name) for name in _TRIAL)
     recorded = finite(F.col("score")).alias("recorded_score")
-    return runs.select("exp_id", *SETTINGS, "seed", "experiment", "score_type", recorded, obstacle.alias("obstacle"))
+    return runs.select("exp_id", *settings, "score_type", recorded, obstacle.alias("obstacle"))
 
 
-def _replay(runs: DataFrame, data_dir: str, output_dir: str, base: Experiment, linear: bool) -> DataFrame:
+def _replay(runs: DataFrame, data_dir: str, output_dir: str, base: Experiment) -> DataFrame:
     spark = runs.sparkSession
-    learner = "least squares" if linear else describe_learner(base.learner)
-    score, batch_size = (_linear_scores, LINEAR_BATCH) if linear else (_learner_scores, LEARNER_BATCH)
-    # Least squares uses no seed, so there runs that differ only in theirs share a backtest.
-    settings = [*SETTINGS, "experiment"] if linear else [*SETTINGS, "experiment", "seed"]
-    shared = F.lit(f"{learner} {replace(base, learner=None)}")
-    keyed = runs.withColumn("trial", F.when(F.col("obstacle").isNull(), F.md5(F.to_json(F.struct(shared, *settings)))))
-
-    done = StoredTable(spark, files.join(output_dir, "replay_scores"), "trial string, replayed_score double")
-    trials = keyed.where(F.col("trial").isNotNull()).select("trial", *settings).distinct()
-    while batch := trials.join(done.read(), "trial", "left_anti").orderBy(*settings).take(batch_size):
-        experiments = {row["trial"]: _recorded_experiment(row, base) for row in batch}
-        scores = score(spark, data_dir, experiments)
-        done.upsert(literal_table(spark, [(trial, scores[trial]) for trial in experiments], done.schema).coalesce(1))
+    shared = F.lit(f"{data_fingerprint(spark, data_dir)} {describe_learner(base.learner)} {base.to_json()}")
+    keyed = runs.withColumn("trial", F.when(F.col("obstacle").isNull(), F.md5(F.to_json(F.struct(shared, *_TRIAL)))))
+
+    done = StoredTable(spark, files.join(output_dir, "replay_scores"), _SCORES_SCHEMA)
+    trials = keyed.where(F.col("trial").isNotNull()).select("trial", *_TRIAL).distinct()
+    while batch := trials.join(done.read(), "trial", "left_anti").orderBy("seed", *_TRIAL).take(TRIALS_AT_ONCE):
+        _backtest_trials(batch, data_dir, base, done)
 
     replayed = F.round("replayed_score", SCORE_DECIMALS)
     return keyed.join(done.read(), "trial", "left").select(
         "exp_id",
-        F.coalesce("obstacle", F.when(replayed.isNull(), "no_rows_in_folds"), F.lit("replayed")).alias("status"),
+        F.coalesce("obstacle", "outcome").alias("status"),
         *SETTINGS,
-        F.when(replayed.isNotNull(), learner).alias("learner"),
+        "learner",
         "recorded_score",
         replayed.alias("replayed_score"),
         F.round(replayed - F.col("recorded_score"), SCORE_DECIMALS).alias("change"),
     )
 
 
-def _recorded_experiment(run: Row, base: Experiment) -> Experiment:
-    if run["experiment"]:
-        return replace(Experiment.from_json(run["experiment"], base.learner), calendar=base.calendar)
-
-    def months(listed: str) -> tuple[int, ...]:
-        # Anything longer than the history would be a column of zeros.
-        return tuple(int(item) for item in listed.split(",") if item and int(item) <= len(base.calendar.history_months))
-
-    folds = FoldPlan(run["train_start"], run["hold_start"], run["folds"], run["holdout_months"], run["holdout_shift"])
-    features = replace(base.features, lags=months(run["lags"]), windows=months(run["rolling_windows"]))
-    seed = run.asDict().get("seed")
-    return replace(base, folds=folds, features=features, seed=base.seed if seed is None else seed)
-
+def _backtest_trials(trials: list[Row], data_dir: str, base: Experiment, done: StoredTable) -> None:
+    one_writer = threading.Lock()
 
-def _learner_scores(spark: SparkSession, data_dir: str, experiments: Mapping[str, Experiment]) -> _Scores:
-    return dict(backtest_variants(spark, data_dir, experiments).groupBy("variant").agg(F.avg("rmse")).collect())
+    def save(records: list[tuple]) -> None:
+        with one_writer:
+            done.upsert(literal_table(done.spark, records, _SCORES_SCHEMA).coalesce(1))
 
+    def save_scores(finished: Backtests) -> None:
+        records = []
+        for trial, (_, scores) in finished.items():
+            errors = [score.rmse for score in scores if score.rmse is not None]
+            learner = describe_learner(experiments[trial].learner)
+            outcome = ("replayed", learner, fmean(errors)) if errors else ("no_rows_in_folds", None, None)
+            records.append((trial, *outcome))
+        save(records)
 
-def _linear_scores(spark: SparkSession, data_dir: str, experiments: Mapping[str, Experiment]) -> _Scores:
-    by_table = {}
-    for name, experiment in experiments.items():
-        by_table.setdefault((experiment.full_grid, experiment.features.text), {})[name] = experiment
-    return dict(ChainMap(*(_linear_scores_on_one_table(spark, data_dir, group) for group in by_table.values())))
+    experiments, invalid = {}, []
+    for trial in trials:
+        try:
+            experiments[trial["trial"]] = _recorded_experiment(trial, base)
+        except ValueError:
+            invalid.append((trial["trial"], "invalid_settings", None, None))
+    if invalid:
+        save(invalid)
+    backtest_variants(done.spark, data_dir, experiments, save_scores)
 
 
-def _linear_scores_on_one_table(spark: SparkSession, data_dir: str, experiments: Mapping[str, Experiment]) -> _Scores:
-    earliest = min(experiments.values(), key=lambda experiment: experiment.folds.holdout_start)
-    covering = FeatureSet.covering([experiment.features for experiment in experiments.values()])
-    table = load_features(spark, data_dir, replace(earliest, features=replace(covering, text=earliest.features.text)))
+def _recorded_experiment(run: Row, base: Experiment) -> Experiment:
+    if run["experiment"]:
+        return replace(Experiment.from_json(run["experiment"], base.learner), calendar=base.calendar)
 
-    @cache
-    def numeric_inputs(features: FeatureSet) -> tuple[str, ...]:
-        own = replace(table, series=table.series.select(*series_columns(features)), settings=features)
-        return tuple(column for column in own.inputs if column not in features.categorical)
+    def listed(name: str) -> list[str]:
+        return [item for item in run[name].split(",") if item]
 
-    trials = {
-        name: [
-            LinearTrial(numeric_inputs(experiment.features), fold.train_start, fold.holdout_start, fold.holdout_end)
-            for fold in experiment.backtest_folds()
-        ]
-        for name, experiment in experiments.items()
+    roles = {
+        name: [_RECORDED_NAMES.get(column, column) for column in listed(name)]
+        for name in ("ignored", "categorical")
+        if run[name] is not None
     }
-    errors = score_trials(table.wide(), {trial for folds in trials.values() for trial in folds})
-    scored = {name: [errors[trial] for trial in folds if trial in errors] for name, folds in trials.items()}
-    return {name: fmean(rmses) if rmses else None for name, rmses in scored.items()}
+    lags, windows = (tuple(map(int, listed(name))) for name in ("lags", "rolling_windows"))
+    features = replace(base.features, lags=lags, windows=windows, **roles)
+    if unknown := unknown_roles(features):
+        raise ValueError(f"the run names the unknown columns {unknown}")
+    key = base.series.key if run["series_key"] is None else listed("series_key")
+    return replace(
+        base,
+        folds=FoldPlan(run.train_start, run.hold_start, run.folds, run.holdout_months, run.holdout_shift),
+        features=features,
+        series=replace(base.series, key=key, target=run["target"] or base.series.target),
+        seed=int(run["seed"] or base.seed),
+    )

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 
-from pyspark.ml import Predictor
+from pyspark.ml import Estimator
 
 from shelfcast.months import add_months, month_number
 
@@ -20,6 +20,13 @@ UNIT_BOUNDS = (0.0, 20.0)
 
 DEFAULT_SEED = 123
 TEXT_ENCODINGS = ("none", "words", "distinct_terms", "tfidf")
+CATEGORY_ENCODINGS = ("level_means", "one_hot")
+
+KEY_COLUMNS = (*SERIES_KEY, "item_category_id")
+"""The columns that a series key can be made of."""
+
+SCALED_NAMES = {"item_cnt_day": "log_units", "item_price": "log_price"}
+"""The panel's numeric columns, and what each is called once it is scaled, unless it is the target `y`."""
 
 
 def _require_positive(**values: float) -> None:
@@ -92,6 +99,49 @@ class FoldPlan:
         return Fold(self.count + 1, self.train_start, calendar.forecast_period, add_months(calendar.forecast_period, 1))
 
 
+@dataclass(frozen=True)
+class Series:
+    """What is forecast: the `key` of a series, the `target`, and the columns that are clipped and log-`scaled`.
+
+    Under a coarser key than shop and item, the series are those of the forecast keys, and each counts all its sales.
+    """
+
+    key: tuple[str, ...] = SERIES_KEY
+    target: str = "item_cnt_day"
+    scaled: tuple[tuple[str, float, float], ...] = (("item_price", *UNIT_BOUNDS), ("item_cnt_day", *UNIT_BOUNDS))
+
+    def __post_init__(self) -> None:
+        bounds = {column: (float(low), float(high)) for column, low, high in self.scaled}
+        if not self.key or not set(self.key) <= set(KEY_COLUMNS):
+            raise ValueError(f"the series key must be some of the columns {KEY_COLUMNS}, not {self.key}")
+        if not {self.target} <= set(bounds) <= set(SCALED_NAMES):
+            raise ValueError(f"the scaled columns must be among {tuple(SCALED_NAMES)} and include the target")
+        if not all(-1 < low < high for low, high in bounds.values()):
+            raise ValueError("bounds must be ascending and above -1")
+        object.__setattr__(self, "key", tuple(column for column in KEY_COLUMNS if column in self.key))
+        object.__setattr__(self, "scaled", tuple((column, *ends) for column, ends in bounds.items()))
+
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns that name a series in a forecast."""
+        return ("id",) if self.key == SERIES_KEY else self.key
+
+    @property
+    def attributes(self) -> tuple[str, ...]:
+        """The `KEY_COLUMNS` that are fixed within a series: an item also has a category."""
+        return tuple(dict.fromkeys((*self.key, "item_category_id"))) if "item_id" in self.key else self.key
+
+    @property
+    def scaling(self) -> dict[str, tuple[str, tuple[float, float]]]:
+        """For each scaled column, the column that it is made from and that one's bounds."""
+        names = SCALED_NAMES | {self.target: "y"}
+        return {names[column]: (column, (low, high)) for column, low, high in self.scaled}
+
+    @property
+    def target_bounds(self) -> tuple[float, float]:
+        return self.scaling["y"][1]
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """Which features are derived, which columns a model never sees, and which it treats as unordered categories."""
@@ -102,7 +152,7 @@ class FeatureSet:
     interaction: bool = True
     lagged_price: bool = False
     text: str = "distinct_terms"
-    ignored: tuple[str, ...] = ("id", "period", "log_price", "item_id")
+    ignored: tuple[str, ...] = ("id", "period", "log_price", "log_units", "item_id")
     categorical: tuple[str, ...] = ("shop_id", "item_id", "year", "month", "item_category_id", "shop_category")
 
     def __post_init__(self) -> None:
@@ -110,6 +160,8 @@ class FeatureSet:
             months = tuple(sorted(set(getattr(self, name))))
             if months and months[0] < 1:
                 raise ValueError(f"{name} must look at least one month back, or they would show the target")
+            if months and months[-1] >= 2**31:
+                raise ValueError(f"{name} must be 32-bit integers")
             object.__setattr__(self, name, months)
         for name in ("ignored", "categorical"):
             object.__setattr__(self, name, tuple(getattr(self, name)))
@@ -143,18 +195,27 @@ class BoostedTrees:
 class Experiment:
     """All that decides an experiment's result.
 
-    `learner` may also be any Spark ML regressor that takes row weights. With `all_categorical`, numeric inputs are
-    unordered categories too. With `full_grid`, every series starts with the history, sold or not.
+    `learner` may also be any Spark ML estimator or pipeline that reads `features` and `label` and writes `prediction`.
+    `encoding` is how categories become numbers; with `all_categorical`, numeric inputs are unordered categories too.
+    With `full_grid`, every series starts with the history, sold or not.
     """
 
     calendar: Calendar = Calendar()
     folds: FoldPlan = FoldPlan()
     features: FeatureSet = FeatureSet()
-    learner: BoostedTrees | Predictor = BoostedTrees()
+    learner: BoostedTrees | Estimator = BoostedTrees()
     all_categorical: bool = False
     full_grid: bool = False
     seed: int = DEFAULT_SEED
     importance_sample: int = 5000
+    series: Series = Series()
+    encoding: str = "level_means"
+
+    def __post_init__(self) -> None:
+        if self.encoding not in CATEGORY_ENCODINGS:
+            raise ValueError(f"encoding must be one of {CATEGORY_ENCODINGS}, not {self.encoding!r}")
+        if not -(2**63) <= self.seed < 2**63:
+            raise ValueError("seed must be a 64-bit integer")
 
     def backtest_folds(self) -> list[Fold]:
         """The folds, checked against the calendar."""
@@ -173,10 +234,10 @@ class Experiment:
         return json.dumps(asdict(self if isinstance(self.learner, BoostedTrees) else replace(self, learner=None)))
 
     @classmethod
-    def from_json(cls, text: str, other_learner: BoostedTrees | Predictor = BoostedTrees()) -> Self:
+    def from_json(cls, text: str, other_learner: BoostedTrees | Estimator = BoostedTrees()) -> Self:
         """The experiment that `to_json` wrote, with `other_learner` in place of one that was left out."""
         values = json.loads(text)
-        kinds = {"calendar": Calendar, "folds": FoldPlan, "features": FeatureSet}
-        parts = {name: kind(**values[name]) for name, kind in kinds.items()}
+        kinds = {"calendar": Calendar, "folds": FoldPlan, "features": FeatureSet, "series": Series}
+        parts = {name: kind(**values.get(name, {})) for name, kind in kinds.items()}
         parts["learner"] = BoostedTrees(**values["learner"]) if values["learner"] else other_learner
         return cls(**values | parts)

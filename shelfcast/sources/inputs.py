@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently, run_concurrently
 from shelfcast.operators.features import FeatureTable, series_features
 from shelfcast.operators.names import DIMENSIONS, Dimension, name_features
 from shelfcast.operators.panel import attach_category, build_panel, scale_panel
-from shelfcast.operators.sales import rejected_sales, valid_sales
+from shelfcast.operators.sales import monthly_totals, rejected_sales, valid_sales
 from shelfcast.operators.terms import as_texts
 from shelfcast.operators.translation import entries_for, translate
 from shelfcast.scratch import materialize
-from shelfcast.settings import Calendar, Experiment
+from shelfcast.settings import SERIES_KEY, Calendar, Experiment, Series
 from shelfcast.sources.store import quarantine
 from shelfcast.sources.tables import has_table, read_table
 
@@ -37,6 +38,18 @@ def load_panel(spark: SparkSession, data_dir: str, calendar: Calendar, full_grid
     return build_panel(load_sales(spark, data_dir), load_keys(spark, data_dir), calendar, full_grid=full_grid)
 
 
+def load_series_panel(
+    spark: SparkSession, data_dir: str, calendar: Calendar, series: Series, full_grid: bool = False
+) -> DataFrame:
+    """The panel under any series key. A coarser series counts all its sales, and its `id` is a hash of its key."""
+    if series.key == SERIES_KEY:
+        return load_panel(spark, data_dir, calendar, full_grid)
+    universe = load_keys(spark, data_dir).select(*series.attributes).dropna(subset=series.key).distinct()
+    # Rolling up first keeps a busy item's daily rows out of the catalog join.
+    sales = attach_category(monthly_totals(load_sales(spark, data_dir)), read_table(spark, data_dir, "item_catalog"))
+    return build_panel(sales, universe.withColumn("id", F.xxhash64(*series.key)), calendar, series.key, full_grid)
+
+
 def load_targets(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
     """The panel with its target `y`, for jobs that need no categories and hence no catalog."""
     return scale_panel(build_panel(load_sales(spark, data_dir), read_table(spark, data_dir, "forecast_keys"), calendar))
@@ -68,15 +81,29 @@ def load_name_tables(spark: SparkSession, data_dir: str, encoding: str) -> Seque
 
 def load_series_features(spark: SparkSession, data_dir: str, experiment: Experiment) -> DataFrame:
     """The experiment's panel with its target and all features but those from names."""
-    panel = load_panel(spark, data_dir, experiment.calendar, experiment.full_grid)
-    return series_features(panel, experiment.features, price_cutoff=experiment.folds.holdout_start)
+    panel = load_series_panel(spark, data_dir, experiment.calendar, experiment.series, experiment.full_grid)
+    return series_features(panel, experiment.features, experiment.folds.holdout_start, experiment.series)
 
 
 def load_features(spark: SparkSession, data_dir: str, experiment: Experiment) -> FeatureTable:
-    """The experiment's feature table, computed once for all the fits and predictions that follow."""
+    """The experiment's feature table, computed once and laid out by month for the fits and holdouts that follow."""
     series, name_tables = run_concurrently(
         spark,
-        lambda: materialize(load_series_features(spark, data_dir, experiment)),
+        lambda: materialize(load_series_features(spark, data_dir, experiment), ["period"]),
         lambda: load_name_tables(spark, data_dir, experiment.features.text),
     )
-    return FeatureTable(series, name_tables, experiment.features)
+    return FeatureTable.of(series, name_tables, experiment.features)
+
+
+def data_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A text that changes with any row of the tables that features are made from, but not with their order."""
+
+    def digest(name: str) -> str:
+        rows = read_table(spark, data_dir, name)
+        # A hash skips nulls, so it has to be told where they are.
+        hashed = F.xxhash64(*rows.columns, *(F.col(column).isNull() for column in rows.columns))
+        return f"{name}:{rows.agg(F.sum(hashed.cast('decimal(20)'))).first()[0]}"
+
+    names = ["daily_sales", "forecast_keys", "item_catalog", "name_translations"]
+    names += [name for dimension in DIMENSIONS for name in (dimension.table, dimension.english_table)]
+    return " ".join(map_concurrently(spark, digest, [name for name in names if has_table(spark, data_dir, name)]))

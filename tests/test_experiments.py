@@ -1,24 +1,30 @@
-"""The jobs that fit models. All but the accuracy test use a few small trees, which suffice to check their steps."""
+"""The jobs that fit models. All but the accuracy tests use a few small trees, which suffice to check their steps."""
 
 import math
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast import BoostedTrees, Experiment, FeatureSet, FoldPlan, cli
+from shelfcast import BoostedTrees, Experiment, FeatureSet, FoldPlan, Series, cli
+from shelfcast.models import forecaster
 from shelfcast.operators.ledger import fold_scores, with_settings
-from shelfcast.plans import comparisons, forecasting, replay
+from shelfcast.plans import baseline, comparisons, forecasting, replay, stored_models
 from shelfcast.plans.baseline_sql import BASELINE_BACKTEST
-from shelfcast.plans.experiment import output_name, run_experiment
+from shelfcast.plans.experiment import CATEGORY_DEMAND, configured_experiment, output_name, run_experiment
+from shelfcast.plans.importances import replace_run_importances
 from shelfcast.plans.names_sql import NAME_BAG_OF_WORDS
+from shelfcast.plans.panels_sql import SHOP_CATEGORY_PANEL
+from shelfcast.sources.inputs import load_features
 from shelfcast.sources.inputs_sql import PANEL
-from shelfcast.sources.run_outputs import ImportanceStore, RunLedger, read_forecast
+from shelfcast.sources.run_outputs import ImportanceStore, RunLedger, forecast_folder, read_forecast
 from shelfcast.sources.store import StoredTable, read_published
 from shelfcast.sources.tables import SchemaError
-from tests.support import Stop, assert_rows, csv_records, query, stop_at_call
+from tests.awkward_tables import awkward_tables
+from tests.support import Stop, assert_rows, csv_records, query, settings, stop_at_call
 
 QUICK = Experiment(folds=FoldPlan(count=2), learner=BoostedTrees(trees=2, max_depth=2))
 ONE_FOLD = replace(QUICK, folds=FoldPlan(count=1))
@@ -37,7 +43,12 @@ def test_the_default_experiment_is_accurate_on_held_out_months(spark, medium_dat
     assert summary.score < 0.9 * query(medium_data, BASELINE_BACKTEST).fetchall()[0][-1]
     assert summary.importance_rows == 5 * default_inputs(medium_data)
 
-    totals = ImportanceStore(spark, output_dir).read().groupBy("feature").agg(F.sum("importance").alias("total"))
+    scores = sorted(read_published(spark, output_dir, "backtests", output_name(summary.exp_id)).collect())
+    assert summary.score < 0.85 * fmean(score.constant_rmse for score in scores)
+    assert scores[0].rmse < 0.85 * scores[0].constant_rmse
+
+    importances = ImportanceStore(spark, output_dir).read(summary.exp_id)
+    totals = importances.groupBy("feature").agg(F.sum("importance").alias("total"))
     best = totals.orderBy(F.desc("total")).take(2)
     assert {row.feature for row in best} == {"months_since_sale", "item_cnt_day_lag1"}
 
@@ -47,6 +58,97 @@ def test_the_default_experiment_is_accurate_on_held_out_months(spark, medium_dat
     assert selling > 3 * idle
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("name", ["lag_sets", "history_starts", "text_encodings", "feature_groups", "learners"])
+def test_every_variant_is_accurate_at_its_full_settings(spark, medium_data, name):
+    scores = getattr(comparisons, f"compare_{name}")(spark, medium_data)
+    ratios = dict(scores.groupBy("variant").agg(F.avg("rmse") / F.avg("constant_rmse")).collect())
+    if name == "lag_sets":
+        assert max(ratios.values()) < 1 and ratios["lags_1_to_12"] < min(0.85, ratios["none"])
+    else:
+        assert max(ratios.values()) < 0.85
+
+
+@pytest.mark.slow
+def test_the_full_grid_backtest_is_accurate(spark, medium_data):
+    scores = forecasting.full_grid_backtest(spark, medium_data)
+    assert scores.agg(F.avg("rmse") / F.avg("constant_rmse")).first()[0] < 0.85
+
+
+@pytest.mark.slow
+def test_the_full_grid_forecast_ranks_unsold_keys_lowest(spark, medium_data):
+    forecast = forecasting.full_grid_forecast(spark, medium_data)
+    means = dict(forecast.groupBy("sales_history").avg("item_cnt_month").collect())
+    assert means["recent"] >= max(3 * means["lapsed"], 10 * means["never"])
+
+
+@pytest.mark.slow
+def test_the_stored_one_hot_model_is_accurate(spark, medium_data):
+    rows = stored_models.stored_model_scoring(spark, medium_data).dropna().collect()
+    mean = panel_value(medium_data, "SELECT exp(avg(y)) - 1 FROM panel WHERE period BETWEEN '201401' AND '201505'")
+    own = fmean((row.predicted - row.actual) ** 2 for row in rows)
+    assert own < 0.85**2 * fmean((mean - row.actual) ** 2 for row in rows)
+
+
+@pytest.mark.slow
+def test_category_demand_is_forecast_better_than_by_last_month(spark, medium_data):
+    last_month = {row[:3]: max(row[4], 0) for row in query(medium_data, SHOP_CATEGORY_PANEL).fetchall()}
+    rows = configured_experiment(spark, medium_data).dropna().collect()
+    own = fmean((math.log1p(row.predicted) - math.log1p(row.actual)) ** 2 for row in rows)
+    assert own < 0.9**2 * fmean((math.log1p(last_month[row[:3]]) - math.log1p(row.actual)) ** 2 for row in rows)
+
+
+def test_a_model_of_several_tasks_is_the_same_in_every_job(spark, small_data, output_dir, monkeypatch):
+    monkeypatch.setattr(forecaster, "TASK_CELLS", 200_000)
+    experiment = replace(QUICK, features=FeatureSet(ignored=("period", "log_price")), full_grid=True)
+    name = output_name(run_experiment(spark, small_data, output_dir, experiment).first().exp_id)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        forecast = forecasting.final_forecast(spark, small_data, experiment=experiment).collect()
+        holdout = forecasting.holdout_predictions(spark, small_data, experiment).select("id", "predicted").collect()
+    assert_rows(read_forecast(spark, output_dir, name), forecast)
+    first_fold = read_published(spark, output_dir, "predictions", name).where("fold = 1")
+    assert_rows(first_fold.select("id", "predicted"), holdout)
+
+
+def test_another_series_key_with_one_hot_categories(spark, awkward_data, output_dir):
+    experiment = replace(CATEGORY_DEMAND, folds=FoldPlan(count=1), learner=QUICK.learner)
+    rows = configured_experiment(spark, awkward_data, output_dir, experiment, exp_id=7).collect()
+    panel, expected = query(awkward_data, SHOP_CATEGORY_PANEL).fetchall(), []
+    for shop, category, period, units, *_ in (row for row in panel if row[2] in ("201506", "201511")):
+        training = [(row[0], row[1], row[2][:4], row[2][4:], row[:2]) for row in panel if "201401" <= row[2] < period]
+        n_levels = sum(len(set(values)) for values in zip(*training))
+        actual = max(units, 0.0) if period < "201511" else None
+        expected.append((shop, category, period, len(training), n_levels, actual))
+    assert_rows([row[:-1] for row in rows], expected)
+    forecast = [(*row[:2], row.predicted) for row in rows if row.actual is None]
+    assert_rows(read_forecast(spark, output_dir, "exp_7"), forecast)
+    run = RunLedger(spark, output_dir).read().where("exp_id = 7")
+    recorded = with_settings(run, ["series_key", "target", "ignored"])
+    assert recorded.first()[-3:] == ("shop_id,item_category_id", "item_cnt_day", ",".join(FeatureSet.ignored))
+
+
+def test_settings_that_name_an_unknown_column_stop_the_job(spark, empty_data):
+    for wrong in ({"key": ("shop",)}, {"target": "units"}, {"scaled": (("item_cnt_day", 0, 9), ("cost", 0, 9))}):
+        with pytest.raises(ValueError, match="column"):
+            Series(**wrong)
+    with pytest.raises(ValueError, match="unknown columns .'shop'."):
+        run_experiment(spark, empty_data, experiment=replace(QUICK, features=FeatureSet(categorical=("shop", "month"))))
+
+
+def test_a_stored_model_scores_every_later_month_in_a_job_of_its_own(spark, awkward_data, output_dir):
+    experiment = replace(stored_models.INDICATORS_ONLY, learner=QUICK.learner)
+    rows = stored_models.stored_model_scoring(spark, awkward_data, output_dir, experiment).collect()
+    with stop_at_call(forecaster, "_fit"):
+        assert_rows(stored_models.score_with_model(spark, awkward_data, output_dir), rows)
+
+    features = load_features(spark, awkward_data, experiment)
+    frame = features.wide().toPandas().set_index(["id", "period"], drop=False)
+    training, later = frame[frame.period.between("201401", "201505")], frame[frame.period >= "201506"]
+    unseen = sum(~later[column].isin(training[column].dropna()) for column in features.inputs)
+    width = int(training[features.inputs].nunique().sum())
+    assert_rows([row[:4] for row in rows], [(*key, width, count) for key, count in unseen.items()])
+
+
 def test_backtest_scores_agree_with_the_holdout_predictions(spark, awkward_data, output_dir):
     first, second = sorted(forecasting.walk_forward_backtest(spark, awkward_data, output_dir, QUICK).collect())
     assert [first[:4], second[:4]] == [row[:4] for row in sorted(query(awkward_data, BASELINE_BACKTEST).fetchall())[:2]]
@@ -64,6 +166,11 @@ def test_the_full_grid_scores_every_key(spark, awkward_data):
     scores = forecasting.full_grid_backtest(spark, awkward_data, experiment=QUICK)
     assert_rows(scores.select("train_rows", "holdout_rows"), [(17 * n_keys, n_keys), (18 * n_keys, n_keys)])
 
+    last_sale = "max(period) FILTER (y > 0)"
+    history = f"SELECT id, if({last_sale} = '201510', 'recent', if({last_sale} < '201510', 'lapsed', 'never'))"
+    forecast = forecasting.full_grid_forecast(spark, awkward_data, experiment=QUICK).drop("item_cnt_month")
+    assert_rows(forecast, query(awkward_data, f"WITH {PANEL} {history} FROM panel GROUP BY id").fetchall())
+
 
 def test_each_folds_importances_add_up_to_one(spark, small_data):
     experiment = replace(QUICK, importance_sample=100)
@@ -86,6 +193,7 @@ def test_folds_without_rows_have_no_scores(spark, empty_data):
     assert_rows(scores, [(1, "201506", 0, 0, None, None, None)])
     summary = run_experiment(spark, empty_data, experiment=ONE_FOLD)
     assert_rows(summary, [(1, "Completed", "Average RMSE", None, 1.0, 0, 18, 18, 0)])
+    assert stored_models.stored_model_scoring(spark, empty_data).isEmpty()
 
 
 def test_variants_differ_in_their_inputs_and_match_separate_backtests(spark, awkward_data):
@@ -112,8 +220,12 @@ def test_each_comparison_takes_its_variants_as_a_parameter(spark, small_data, ou
     whole, recent = (row.train_rows for row in sorted(starts.collect()))
     assert whole - recent == panel_value(small_data, "SELECT count(*) FROM panel WHERE year = 2013")
 
-    stump = {"stump": {"learner": BoostedTrees(trees=1, max_depth=1), "all_categorical": True}}
-    assert comparisons.compare_learners(spark, small_data, output_dir, stump, ONE_FOLD).first().rmse > 0
+    few_trees = {
+        name: {**changes, "learner": replace(changes.get("learner", BoostedTrees()), trees=2)}
+        for name, changes in comparisons.LEARNERS.items()
+    }
+    learners = comparisons.compare_learners(spark, small_data, output_dir, few_trees, ONE_FOLD).collect()
+    assert len({row.rmse for row in learners}) == 3 and all(row.rmse < row.constant_rmse for row in learners)
     assert len(list(Path(output_dir, "comparisons").glob("[a-z]*"))) == 4
 
 
@@ -134,6 +246,23 @@ def test_a_stopped_or_repeated_experiment_leaves_one_set_of_outputs(spark, small
     assert_rows(settings, [("again", 3, "201401", 1, ",".join(map(str, range(1, 13))))])
     assert fold_scores(recorded).drop("exp_id").collect() == recorded.first().fold_scores
     assert not read_published(spark, output_dir, "quarantine", "daily_sales").isEmpty()
+    assert spark.read.csv(recorded.first().forecast_path, header=True, recursiveFileLookup=True).count() == sizes[1]
+    audit = read_published(spark, output_dir, "feature_audits", output_name(exp_id))
+    assert_rows(audit.where("column_name = 'log_price'").select("n_rows", "has_missing"), [(sizes[0], True)])
+
+    earlier_runs = replace_run_importances(spark, small_data, output_dir).where(F.col("exp_id") != exp_id)
+    assert earlier_runs.count() == replace_run_importances(spark, small_data).where(F.col("exp_id") != exp_id).count()
+
+
+def test_a_stopped_or_repeated_baseline_leaves_one_run_and_one_forecast(spark, awkward_data, output_dir):
+    with stop_at_call(RunLedger, "record_success"), pytest.raises(Stop):
+        baseline.record_baseline_run(spark, awkward_data, output_dir)
+    for _ in range(2):
+        ledger = baseline.record_baseline_run(spark, awkward_data, output_dir).collect()
+        forecast = baseline.baseline_forecast(spark, awkward_data, output_dir).collect()
+    earlier_runs = panel_value(awkward_data, "SELECT count(*) FROM run_ledger")
+    assert sum(run.is_new for run in ledger) == 1 == len(ledger) - earlier_runs
+    assert_rows(spark.read.csv(forecast_folder(spark, output_dir, "baseline"), header=True, inferSchema=True), forecast)
 
 
 def test_a_failure_is_recorded_and_raised(spark, tmp_path, output_dir):
@@ -157,8 +286,14 @@ def test_the_command_line_runs_an_experiment_on_csv_inputs(spark, small_data, tm
     report = read_published(spark, output_dir, "results", "importance_report")
     assert {row.feature for row in report.collect()} == features
     own_run = replay.replay_recorded_runs(spark, str(tmp_path), output_dir)
-    assert_rows(own_run.select("exp_id", "status", "lags", "rolling_windows"), [(1, "replayed", "", "3")])
-    assert replay.replay_best_runs(spark, str(tmp_path), output_dir).first().change == 0
+    columns = ["exp_id", "status", "lags", "rolling_windows", "change"]
+    assert_rows(own_run.select(*columns), [(1, "replayed", "", "3", 0.0)])
+    assert own_run.first().learner == repr(BoostedTrees(trees=1))
+
+    per_item = "--series-key item_id --scale item_cnt_day 0 inf --categorical month --text none --trees 1"
+    cli.main(["train", *folders, *per_item.split()])
+    cli.main(["score", *folders])
+    assert read_published(spark, output_dir, "results", "score_with_model").columns[:2] == ["item_id", "period"]
 
     with pytest.raises(SystemExit):
         cli.main(["experiment", *folders, "--train-start", "201413"])
@@ -166,23 +301,46 @@ def test_the_command_line_runs_an_experiment_on_csv_inputs(spark, small_data, tm
     assert read_published(spark, output_dir, "results", "baseline_backtest").count() == 2
 
 
-def test_a_replay_resumes_without_repeating_finished_batches(spark, small_data, output_dir, monkeypatch):
-    uninterrupted = replay.replay_recorded_runs(spark, small_data).collect()
-    assert len(uninterrupted) == panel_value(small_data, "SELECT count(*) FROM run_ledger")
-    assert all((run.status == "replayed") == (run.replayed_score is not None) for run in uninterrupted)
-
-    monkeypatch.setattr(replay, "LINEAR_BATCH", 8)
-    with stop_at_call(StoredTable, "upsert", after=True), pytest.raises(Stop):
-        replay.replay_recorded_runs(spark, small_data, output_dir)
-    assert_rows(replay.replay_recorded_runs(spark, small_data, output_dir), uninterrupted)
-    stored = read_published(spark, output_dir, "replay_scores")
-    assert 8 < stored.count() == stored.select("trial").distinct().count()
+def with_runs(make_data, *params: str, **tables: list) -> str:
+    runs = [(at, "p", None, "", datetime(2016, 1, 1), None, "RMSE", 1.0, 1.0, text) for at, text in enumerate(params)]
+    return make_data(**awkward_tables() | {"run_ledger": runs} | tables)
 
 
-def test_a_replay_says_why_it_skips_a_run(spark, awkward_data):
-    statuses = {run.status for run in replay.replay_recorded_runs(spark, awkward_data).collect()}
-    faulty_settings = {"unreadable_settings", "incomplete_settings", "invalid_settings"}
-    assert statuses == {"replayed", "reaches_forecast_month", *faulty_settings}
+def test_a_replay_fits_each_model_once_and_resumes_only_on_the_same_data(spark, make_data, output_dir, monkeypatch):
+    fits, fit = [], forecaster._fit
+    monkeypatch.setattr(forecaster, "_fit", lambda *args: fits.append(args[-1]) or fit(*args))
+    monkeypatch.setattr(replay, "TRIALS_AT_ONCE", 2)
+    params = ["{'folds': 1}", "{'folds': 1}", "{'folds': 2}", "{'folds': 1, 'seed': 12345678901}"]
+    data = with_runs(make_data, *params)
+    with stop_at_call(StoredTable, "upsert", after=True), pytest.raises(Stop):
+        replay.replay_recorded_runs(spark, data, output_dir, QUICK)
+    runs = sorted(replay.replay_recorded_runs(spark, data, output_dir, QUICK).collect())
+    assert [experiment.seed for experiment in fits] == [123, 123, 12345678901]
+    assert runs[0].replayed_score == runs[1].replayed_score != runs[2].replayed_score
+
+    fewer_sales = with_runs(make_data, params[0], daily_sales=awkward_tables()["daily_sales"][::2])
+    again = replay.replay_recorded_runs(spark, fewer_sales, output_dir, QUICK).first()
+    assert again.replayed_score != runs[0].replayed_score
+
+
+def test_a_replay_takes_the_recorded_column_roles_and_says_why_it_skips_a_run(spark, make_data):
+    ignored = ["ID", "period", "item_price", "Year"]
+    roles = str({"mkey_cols": ["shop_id"], "ignorecols": ignored, "categoricalcols": ["Month"]})
+    statuses = {
+        roles: "replayed",
+        "{'folds': 1": "unreadable_settings",
+        "{'laglist': [0]}": "invalid_settings",
+        "{'ignorecols': ['colour']}": "invalid_settings",
+        "{'folds': 6}": "reaches_forecast_month",
+        "{'trainstart': '200001', 'holdstart': '200002'}": "no_rows_in_folds",
+    }
+    data = with_runs(make_data, *statuses)
+    runs = sorted(replay.replay_recorded_runs(spark, data, experiment=ONE_FOLD).collect())
+    assert [run.status for run in runs] == list(statuses.values())
+    features = FeatureSet(ignored=("id", "period", "log_price", "year"), categorical=("month",))
+    per_shop = replace(ONE_FOLD, series=Series(("shop_id",)), features=features)
+    direct = forecasting.walk_forward_backtest(spark, data, experiment=per_shop)
+    assert runs[0].replayed_score == round(direct.first().rmse, 4)
 
 
 def test_a_replayed_score_is_that_of_a_backtest_with_the_recorded_settings(spark, awkward_data):

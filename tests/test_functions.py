@@ -53,6 +53,7 @@ def test_list_settings_are_matched_and_never_evaluated(spark):
         '"[]"': "",
         "'list(range(2, 5))'": "2,3,4",
         "list(range(5, 2))": "",
+        "list(range(10000000000, 10000000002))": "10000000000,10000000001",
         "[1] + [2]": None,
         "[1.5]": None,
         "print(1)": None,

@@ -5,17 +5,19 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from shelfcast import BoostedTrees, Experiment, FeatureSet
 from shelfcast.models import encoding
-from shelfcast.models.backtest import run_fold
-from shelfcast.models.encoding import ENCODED, FEW_LEVELS, MIN_LEVEL_ROWS, PRIOR_ROWS, ColumnEncoding
+from shelfcast.models.backtest import fit_folds, prediction_table, score_folds
+from shelfcast.models.encoding import ENCODED, FEW_LEVELS, PRIOR_ROWS, VECTOR, InputEncoding
 from shelfcast.models.forecaster import fit_forecaster
 from shelfcast.models.importance import score_drops
 from shelfcast.models.levels import OneHotEncoding
-from shelfcast.models.linear import LinearTrial, score_trials
+from shelfcast.models.storage import StoredForecaster, store_forecaster
 from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.frames import literal_table
 from shelfcast.settings import Fold
@@ -47,21 +49,62 @@ def test_one_hot_slots_come_from_training_rows_only(spark):
     assert_rows(encoded, [(0, [0, 3], 0), (1, [1], 1), (2, [], 2)])
 
 
+def fit_encoding(spark, examples: list[tuple], kind: str = "string", one_hot: bool = False) -> tuple:
+    training = literal_table(spark, examples, f"kind {kind}, size int, y double, weight bigint, part int")
+    features = FeatureTable(training.drop("weight", "part"))
+    return InputEncoding.fit(features, training, ["kind"], one_hot, overall_mean=1.0), training
+
+
+def scores_of(features: FeatureTable, experiment: Experiment) -> tuple:
+    forecasters = fit_folds(features, [FOLD], experiment)
+    return forecasters[FOLD], score_folds(prediction_table(features, forecasters, experiment), forecasters)[0]
+
+
 @pytest.mark.parametrize("inline_levels", [0, 256], ids=["joined", "inline"])
 def test_levels_become_smoothed_means_and_unseen_values_the_overall_mean(spark, monkeypatch, inline_levels):
     monkeypatch.setattr(encoding, "FEW_LEVELS", inline_levels)
-    examples = [("a", 0, 3.0, 9 * PRIOR_ROWS), (None, 0, 0.0, 7 * PRIOR_ROWS)]
-    training = literal_table(spark, examples, "kind string, size int, y double, weight bigint")
-    fitted = ColumnEncoding.fit(training, ["kind", "size"], ["kind"], overall_mean=1.0)
+    fitted, _ = fit_encoding(spark, [("a", 0, 3.0, 9 * PRIOR_ROWS, 0), (None, 0, 0.0, 7 * PRIOR_ROWS, 1)])
     rows = literal_table(spark, [("a", 5), (None, 6), ("new", None)], "kind string, size int")
     assert_rows([row[ENCODED] for row in fitted.transform(rows).collect()], [(2.8, 5.0), (1 / 8, 6.0), (1.0, 0.0)])
 
 
-def test_among_many_levels_the_small_ones_give_no_target_away(spark):
-    examples = [(level, 3.0, MIN_LEVEL_ROWS - (level > 0)) for level in range(FEW_LEVELS + 1)]
-    training = literal_table(spark, examples, "kind int, y double, weight bigint")
-    encoded = ColumnEncoding.fit(training, ["kind"], ["kind"], overall_mean=1.0).transform(training)
-    assert_rows(encoded.where(F.col(ENCODED)[0] != 1.0).select("kind"), [(0,)])
+@pytest.mark.parametrize("n_levels", [FEW_LEVELS, FEW_LEVELS + 1])
+def test_small_levels_count_however_many_there_are_but_never_for_their_own_rows(spark, n_levels):
+    examples = [(level, 0, y, 5, part) for level in range(n_levels) for part, y in enumerate((6.0, 11.0))]
+    fitted, training = fit_encoding(spark, examples, "int")
+    assert_rows(fitted.transform(training).select("y", F.col(ENCODED)[0]).distinct(), [(6.0, 3.0), (11.0, 2.0)])
+    assert_rows(fitted.transform(training.drop("part")).select(F.col(ENCODED)[0]).distinct(), [(3.5,)])
+
+
+def test_a_signal_that_lies_only_in_small_levels_is_learned(spark):
+    rows = [(at, f"20140{at // 400 % 3 + 1}", at % 400, at // 400, float(at % 400 % 7 < 3)) for at in range(400 * 15)]
+    series = literal_table(spark, rows, "id bigint, period string, shop_id bigint, noise int, y double")
+    _, score = scores_of(FeatureTable(series), QUICK)
+    assert score.rmse < 0.01 * score.constant_rmse
+
+
+def test_one_hot_vectors_have_an_indicator_for_each_training_value(spark):
+    fitted, _ = fit_encoding(spark, [("a", 0, 1.0, 99, 0), ("b", 0, 1.0, 1, 1), (None, 0, 1.0, 9, 2)], one_hot=True)
+    rows = literal_table(spark, [("a", 5), ("b", 6), ("new", 7), (None, 8)], "kind string, size int")
+    vectors = fitted.with_vector(fitted.transform(rows)).orderBy("size").select(VECTOR, fitted.count_unseen()).collect()
+    assert fitted.width == 3 and [(vector[0], unseen) for vector, unseen in vectors] == [(5, 0), (6, 0), (7, 1), (8, 1)]
+    indicators = [list(vector)[1:] for vector, _ in vectors]
+    assert sorted(indicators[:2]) == [[0, 1], [1, 0]] and indicators[2:] == [[0, 0]] * 2
+
+
+def test_a_stored_model_predicts_the_same_and_refuses_rows_without_its_inputs(spark, planted, output_dir):
+    scaler = StandardScaler(inputCol=VECTOR, outputCol="scaled")
+    stages = [scaler, LinearRegression(featuresCol="scaled", regParam=1e-6)]
+    experiment = Experiment(learner=Pipeline(stages=stages), encoding="one_hot")
+    categorised = replace(planted, settings=replace(planted.settings, categorical=("signal", "mall")))
+    forecaster, score = scores_of(categorised, experiment)
+    assert score.rmse < 0.1 * score.constant_rmse
+
+    store_forecaster(forecaster, experiment, output_dir, "staged")
+    stored, rows = StoredForecaster(spark, output_dir, "staged"), planted.holdout(FOLD)
+    assert_rows(stored.load(planted.name_tables).predict(rows), forecaster.predict(rows).collect())
+    with pytest.raises(ValueError, match="'noise', 'mall'"):
+        stored.load().predict(rows.drop("noise"))
 
 
 @pytest.mark.parametrize(
@@ -70,11 +113,11 @@ def test_among_many_levels_the_small_ones_give_no_target_away(spark):
     ids=["trees", "all_categorical", "own_regressor"],
 )
 def test_a_model_finds_and_explains_the_planted_signal(planted, experiment):
-    result = run_fold(planted, FOLD, experiment or Experiment(learner=LinearRegression(regParam=1e-6)))
-    assert (result.forecaster.train_rows, result.holdout_rows) == (1000, 500)
-    assert result.rmse < 0.1 * result.constant_rmse
+    forecaster, score = scores_of(planted, experiment or Experiment(learner=LinearRegression(regParam=1e-6)))
+    assert (score.train_rows, score.holdout_rows) == (1000, 500)
+    assert score.rmse < 0.1 * score.constant_rmse
 
-    drops = score_drops(result.forecaster, result.holdout, sample_size=400, seed=1).collect()
+    drops = score_drops(forecaster, planted.holdout(FOLD), sample_size=400, seed=1).collect()
     assert {row.n_scored for row in drops} == {400}
     drop = {row.input: row.score_drop for row in drops}
     # Shuffling an input that explains a share of the variance costs twice that share.
@@ -104,19 +147,3 @@ def test_leaf_sizes_count_rows_and_the_rate_is_a_share_of_the_residual(spark):
     assert predictions([57, 19], trees=1) == pytest.approx([0.25, 0.25])
     assert predictions([3, 1], trees=1) == pytest.approx([0.25, 0.25])
     assert predictions([20, 20, 20], trees=2, learning_rate=0.1) == pytest.approx([0.45, 0.525, 3.025])
-
-
-def test_shared_sums_give_the_same_errors_as_separate_least_squares_fits(planted):
-    trials = [
-        LinearTrial(("signal", "mall", "constant"), "201401", "201403", "201404"),
-        LinearTrial(("noise", "signal"), "201401", "201402", "201404"),
-        LinearTrial((), "201402", "201403", "201404"),
-    ]
-    frame, expected = planted.wide().toPandas().fillna(0), {}
-    for trial in trials:
-        train = frame[(frame.period >= trial.train_start) & (frame.period < trial.holdout_start)]
-        holdout, columns = frame[frame.period >= trial.holdout_start], ["constant", *trial.inputs]
-        predicted = holdout[columns].to_numpy() @ np.linalg.lstsq(train[columns], train.y)[0]
-        expected[trial] = math.sqrt(np.mean((np.expm1(predicted) - np.expm1(holdout.y)) ** 2))
-    without_rows = [LinearTrial((), "201301", "201401", "201402"), LinearTrial((), "201401", "201501", "201502")]
-    assert score_trials(planted.wide().repartition(3), trials + without_rows) == pytest.approx(expected, rel=1e-5)
