@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.periods import first_day
 from shelfcast.months import add_months
-from shelfcast.operators.panel import DEFAULT_SCALING, Scaling, attach_category, build_panel, scale_panel
+from shelfcast.operators.panel import DEFAULT_SCALING, Scaling, build_panel, scale_panel
 from shelfcast.operators.prices import with_imputed_price
-from shelfcast.operators.sales import monthly_totals
 from shelfcast.operators.series import lag_name, with_lags
 from shelfcast.scratch import output_folder
-from shelfcast.settings import SERIES_KEY, Calendar, FoldPlan
-from shelfcast.sources.inputs import load_keys, load_panel, load_sales, quarantine_invalid_sales
+from shelfcast.settings import SERIES_KEY, Calendar, FoldPlan, Series
+from shelfcast.sources.inputs import load_panel, load_sales, load_series_panel, quarantine_invalid_sales
 from shelfcast.sources.panel_store import PanelStore
 from shelfcast.sources.tables import read_table
 
@@ -57,10 +56,7 @@ def shop_category_panel(
 
     The series are those of the forecast keys, but each counts all its sales, of forecast items or not.
     """
-    universe = load_keys(spark, data_dir).select(*keys).dropna().distinct()
-    # Rolling up first keeps a busy item's daily rows out of the catalog join.
-    sales = attach_category(monthly_totals(load_sales(spark, data_dir)), read_table(spark, data_dir, "item_catalog"))
-    panel = build_panel(sales, universe, calendar, keys).withColumnRenamed("item_cnt_day", "units")
+    panel = load_series_panel(spark, data_dir, calendar, Series(keys)).withColumnRenamed("item_cnt_day", "units")
     lagged = with_lags(panel, lags, "units", keys, prefix="units")
     return lagged.select(*keys, "period", "units", *(lag_name(lag, "units") for lag in lags))
 
@@ -76,16 +72,14 @@ def impute_price(
 def panel_month_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = Calendar()
 ) -> DataFrame:
-    """Move the stored panel on to the calendar's forecast month, merging the sales loaded since last month's cut.
+    """Move the stored panel on to the calendar's forecast month, merging the sales that it doesn't have yet.
 
-    Last month's panel, of the sales loaded through the first day of its forecast month, is stored first if it isn't
-    there yet. `status` tells which rows the refresh inserted, revised or kept.
+    A new store starts with last month's panel, of the sales loaded through the first day of its forecast month.
+    `status` tells which rows the refresh inserted, revised or kept.
     """
     sales, keys = load_sales(spark, data_dir), read_table(spark, data_dir, "forecast_keys")
     last_month = Calendar(calendar.history_start, add_months(calendar.forecast_period, -1))
-    loaded_since = F.col("load_date") > first_day(F.lit(last_month.forecast_month))
-
     store = PanelStore(spark, output_folder(spark, output_dir))
-    store.merge(last_month.forecast_period, sales.where(~loaded_since), keys, last_month)
-    store.merge(calendar.forecast_period, sales.where(loaded_since | F.col("load_date").isNull()), keys, calendar)
-    return store.read(calendar.forecast_period).drop(*SERIES_KEY)
+    if not store.is_started():
+        store.catch_up(sales.where(F.col("load_date") <= first_day(F.lit(last_month.forecast_month))), keys, last_month)
+    return store.read(store.catch_up(sales, keys, calendar)).drop(*SERIES_KEY)

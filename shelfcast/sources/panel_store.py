@@ -1,5 +1,7 @@
 """A stored panel that moves forward delivery by delivery, without reading earlier daily sales again."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ from shelfcast.sources.store import StoredTable
 _SERIES_MONTH = [*SERIES_KEY, "month_no"]
 _SUMS_SCHEMA = (
     "shop_id bigint, item_id bigint, month_no int, units double, price_sum double, n_prices bigint, n_rows bigint, "
-    "delivery string"
+    "open_day date, delivery string"
 )
 _PANEL_SCHEMA = (
     "shop_id bigint, item_id bigint, id bigint, slot int, month_no int, first_month int, item_cnt_day double, "
     "item_price double, status string, delivery string"
 )
 _FORECAST_SLOT = -1
+_BEFORE_ANY_LOAD = date(1900, 1, 1)
 
 
 class PanelStore:
@@ -34,23 +37,45 @@ class PanelStore:
         self._sums = StoredTable(spark, files.join(output_dir, "panel_sums"), _SUMS_SCHEMA)
         self._panel = StoredTable(spark, files.join(output_dir, "panel"), _PANEL_SCHEMA, key=["id", "slot"])
 
+    def is_started(self) -> bool:
+        """Whether a first panel has been stored."""
+        return bool(self._panel.current())
+
     def merge(self, delivery: str, sales: DataFrame, universe: DataFrame, calendar: Calendar) -> None:
         """Add a delivery of valid `sales` and move on to the calendar's forecast month.
 
         The keys of `universe` and the start of the history must stay as they were in the first delivery.
         """
-        if self._panel.has(delivery):
-            return
-        self._sums.upsert(_monthly_sums(sales, calendar).withColumn("delivery", F.lit(delivery)), delivery)
+        sums = _monthly_sums(sales.withColumn("open_day", F.lit(None).cast("date")), calendar)
+        self._sums.upsert(sums.withColumn("delivery", F.lit(delivery)), delivery)
+        self._apply(delivery, universe, calendar)
 
-        placeholders = self._panel.read().where(F.col("slot") == _FORECAST_SLOT)
-        old_forecast = placeholders.agg(F.max("month_no")).first()[0] or calendar.first_month - 1
-        if old_forecast > calendar.forecast_month:
-            raise ValueError(f"the stored panel is already past {calendar.forecast_period}")
-        series = universe.join(placeholders.select("id", F.col("first_month").alias("old_first")), "id", "left")
-        totals = materialize(self._changed_totals(delivery, old_forecast, calendar))
-        changes = _changed_rows(series, totals, old_forecast, calendar.forecast_month)
-        self._panel.upsert(changes.withColumn("delivery", F.lit(delivery)), delivery)
+    def catch_up(self, sales: DataFrame, universe: DataFrame, calendar: Calendar) -> str:
+        """`merge` those of all valid `sales` that earlier calls have not, and return that delivery's name.
+
+        Rows are told apart by `load_date`. The last day merged may not have been over, so its sums are kept apart, and
+        the next call takes them back and reads that day again. Rows without a load date always belong to that day.
+        """
+        begun = self._sums.read().groupBy("delivery").agg(F.max("open_day")).collect()  # One row per delivery.
+        for delivery, _ in sorted(begun):
+            self._apply(delivery, universe, calendar)
+        open_day = max((day for _, day in begun if day), default=_BEFORE_ANY_LOAD)
+
+        loaded = F.col("load_date")
+        recent = sales.where((loaded >= open_day) | loaded.isNull())
+        sizes = dict(recent.groupBy(loaded).count().orderBy(loaded.desc_nulls_first()).take(2))
+        last_day = max(filter(None, sizes), default=open_day)
+        delivery = f"{calendar.forecast_period} {last_day} {sizes.get(last_day, 0) + sizes.get(None, 0)}"
+
+        is_open = (loaded == last_day) | loaded.isNull()
+        tagged = recent.where(is_open | (loaded < last_day)).withColumn("open_day", F.when(is_open, last_day))
+        negated = {name: -F.col(name) for name in ("units", "price_sum", "n_prices", "n_rows")}
+        taken_back = self._sums.read().where(F.col("open_day") == open_day).withColumns(negated).drop("delivery")
+        changes = _monthly_sums(tagged, calendar).unionByName(taken_back).groupBy(*_SERIES_MONTH, "open_day")
+        net = changes.agg(*(F.sum(name).alias(name) for name in negated))
+        self._sums.upsert(net.withColumn("delivery", F.lit(delivery)), delivery)
+        self._apply(delivery, universe, calendar)
+        return delivery
 
     def read(self, delivery: str) -> DataFrame:
         """The panel. `status` tells what the latest `delivery` did to each row: `inserted`, `revised` or `kept`."""
@@ -63,6 +88,19 @@ class PanelStore:
             F.when(F.col("delivery") == delivery, F.col("status")).otherwise("kept").alias("status"),
         )
 
+    def _apply(self, delivery: str, universe: DataFrame, calendar: Calendar) -> None:
+        """Bring the panel in line with the stored sums of a delivery, unless that has been done."""
+        if self._panel.has(delivery):
+            return
+        placeholders = self._panel.read().where(F.col("slot") == _FORECAST_SLOT)
+        old_forecast = placeholders.agg(F.max("month_no")).first()[0] or calendar.first_month - 1
+        if old_forecast > calendar.forecast_month:
+            raise ValueError(f"the stored panel is already past {calendar.forecast_period}")
+        series = universe.join(placeholders.select("id", F.col("first_month").alias("old_first")), "id", "left")
+        totals = materialize(self._changed_totals(delivery, old_forecast, calendar))
+        changes = _changed_rows(series, totals, old_forecast, calendar.forecast_month)
+        self._panel.upsert(changes.withColumn("delivery", F.lit(delivery)), delivery)
+
     def _changed_totals(self, delivery: str, old_forecast: int, calendar: Calendar) -> DataFrame:
         """Totals over all deliveries of the months that this one touches, and of those that become history now."""
         sums = self._sums.read().where(F.col("month_no") < calendar.forecast_month)
@@ -72,13 +110,13 @@ class PanelStore:
         return changed.groupBy(*_SERIES_MONTH).agg(
             F.sum("units").alias("item_cnt_day"),
             F.try_divide(F.sum("price_sum"), F.sum("n_prices")).alias("item_price"),
-            F.bool_or(arrived & (F.col("n_rows") > 0)).alias("has_new_sales"),
+            (total(F.when(arrived, F.col("n_rows"))) > 0).alias("has_new_sales"),
         )
 
 
 def _monthly_sums(sales: DataFrame, calendar: Calendar) -> DataFrame:
     """Sums rather than means, so that deliveries add up. Months after the history wait here for their turn."""
-    by_month = fold_early_sales(sales, calendar).groupBy(*_SERIES_MONTH)
+    by_month = fold_early_sales(sales, calendar).groupBy(*_SERIES_MONTH, "open_day")
     return by_month.agg(
         total("item_cnt_day").alias("units"),
         total("item_price").alias("price_sum"),

@@ -151,3 +151,19 @@ def test_any_sequence_of_deliveries_gives_the_rebuilt_panel(spark, awkward_data,
     assert_rows(stored, build_panel(all_sales, keys, calendar).select(*stored.columns).collect())
     with pytest.raises(ValueError, match="already past"):
         store.merge("stale", all_sales, keys, Calendar("201303", "201409"))
+
+
+def test_refreshing_month_after_month_counts_every_sale_once(spark, make_data, output_dir):
+    arrivals = [
+        ("201511", [sale("3.9.2015", 1, 1, 2), sale("1.10.2015", 1, 1, 4), sale("5.11.2015", 1, 1, 8, 3.0)]),
+        ("201511", [sale("5.11.2015", 1, 2, 1), ("4.8.2015", *sale("5.11.2015", 1, 1, 16)[1:])]),
+        ("201512", []),
+        ("201601", [sale("20.11.2015", 1, 1, 32, 5.0), sale("2.12.2015", 1, 2, 64)]),
+    ]
+    loaded = []
+    for period, new in arrivals:
+        loaded, calendar = loaded + new, Calendar(forecast_period=period)
+        data = make_data(daily_sales=loaded, forecast_keys=[(0, 1, 1), (1, 1, 2)])
+        refreshed = panels.panel_month_refresh(spark, data, output_dir, calendar).drop("status")
+        rebuilt = panels.monthly_panel(spark, data, calendar=calendar)
+        assert_rows(refreshed, rebuilt.select(*refreshed.columns).collect())
