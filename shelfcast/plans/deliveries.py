@@ -12,9 +12,10 @@ from shelfcast.concurrency import run_concurrently
 from shelfcast.operators.frames import labelled
 from shelfcast.scratch import materialize, output_folder
 from shelfcast.sources.deliveries import catalog_records, importance_records, sales_records
-from shelfcast.sources.inbox import open_inbox
+from shelfcast.sources.inbox import CSV_SUFFIX, open_inbox
 from shelfcast.sources.store import quarantine
 from shelfcast.sources.tables import maintained_table, read_table
+from shelfcast.sources.typed_files import describe_columns
 
 
 def folder_inventory(spark: SparkSession, data_dir: str, inbox_dir: str | None = None) -> DataFrame:
@@ -22,6 +23,21 @@ def folder_inventory(spark: SparkSession, data_dir: str, inbox_dir: str | None =
     return open_inbox(spark, data_dir, inbox_dir).inventory()
 
 
+def folder_typed_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
+    """Every column of every CSV file with its inferred type, its missing and distinct values, and its extremes.
+
+    Ragged records and repeated headers are rejected. `typed_table` fetches a single file with these types.
+    """
+    cells = open_inbox(spark, data_dir, inbox_dir).cells(F.col("file_path").endswith(CSV_SUFFIX))
+    rejected = F.col("reject_reason").isNotNull()
+    slim = {"record": F.when(rejected, F.col("record")), "header": F.when(F.col("is_header"), F.col("header"))}
+    cells = materialize(cells.withColumns(slim))
+    _quarantine_rejected(cells, output_folder(spark, output_dir), "typed_files")
+    return describe_columns(cells)
+
+
 def load_sales_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
@@ -69,6 +85,11 @@ def merge_catalog_files(
 
 def _accepted(records: DataFrame, output_dir: str, kind: str) -> DataFrame:
     """Parse the records once, quarantine the rejected ones and return the others."""
-    parsed, reason = materialize(records), F.col("reject_reason")
-    quarantine(parsed.where(reason.isNotNull()).select("file_path", "position", "record", reason), output_dir, kind)
-    return parsed.where(reason.isNull()).drop("record", "reject_reason")
+    parsed = materialize(records)
+    _quarantine_rejected(parsed, output_dir, kind)
+    return parsed.where(F.col("reject_reason").isNull()).drop("record", "reject_reason")
+
+
+def _quarantine_rejected(records: DataFrame, output_dir: str, kind: str) -> None:
+    rejected = records.where(F.col("reject_reason").isNotNull())
+    quarantine(rejected.select("file_path", "position", "record", "reject_reason"), output_dir, kind)

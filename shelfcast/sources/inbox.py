@@ -3,14 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_text import header_names, split_fields, split_records, toggles_quoting, unquote
-from shelfcast.operators.frames import literal_table
+from shelfcast.operators.frames import stack
 from shelfcast.operators.joins import lookup
-from shelfcast.scratch import materialize
+from shelfcast.scratch import materialize, new_folder
 from shelfcast.sources import files
 from shelfcast.sources.tables import read_table
 
@@ -44,12 +45,23 @@ class Inbox(ABC):
         values = [F.when(~F.col(column).isin(*null_texts), F.col(column)).alias(column) for column in columns]
         return rows.withColumns(texts).select("file_path", "position", "record", "is_ragged", *values)
 
-    def table(self, folder: str, stem: str) -> DataFrame:
-        """The file `folder/stem.csv` as a table of text columns. An unnamed one is called `_c` and its place."""
+    def cells(self, wanted: Column) -> DataFrame:
+        """Each record with its unquoted `fields` and a `reject_reason`: `field_count`, `repeated_header` or null."""
+        rows = self._fields(wanted).withColumn("fields", F.transform("fields", unquote))
+        repeats_header = ~F.col("is_header") & (F.col("fields") == F.col("header"))
+        reason = F.when(F.col("is_ragged"), "field_count").when(repeats_header, "repeated_header")
+        return rows.withColumn("reject_reason", reason)
+
+    def locate(self, folder: str, stem: str) -> Column:
+        """The condition that picks the file `folder/stem.csv`, which must exist."""
         path = files.join(folder, stem + CSV_SUFFIX).lstrip("/")
         if self.paths().where(F.col("file_path") == path).isEmpty():
             raise FileNotFoundError(f"the inbox has no file {path}")
-        rows = self._fields(F.col("file_path") == path)
+        return F.col("file_path") == path
+
+    def table(self, folder: str, stem: str) -> DataFrame:
+        """The file `folder/stem.csv` as a table of text columns. An unnamed one is called `_c` and its place."""
+        rows = self._fields(self.locate(folder, stem))
         first = rows.where("is_header").select("header").first()
         columns = [
             F.nullif(unquote(F.get("fields", at)), F.lit("")).alias(name or f"_c{at}")
@@ -102,36 +114,55 @@ class TableInbox(Inbox):
 class FolderInbox(Inbox):
     """The UTF-8 files below a folder. They are read line by line, so Spark can split a large one among tasks.
 
-    As always in Spark, names that start with `.` or `_` are hidden.
+    Spark skips names that start with `.` or `_`, so such CSV files are read from scratch copies with other names.
     """
 
     spark: SparkSession
     folder: str
 
     def paths(self) -> DataFrame:
-        listed = literal_table(self.spark, ([uri] for uri in self._scan().inputFiles()), "uri string")
-        return listed.select(self._relative(F.col("uri")).alias("file_path"))
+        uris = {root: files.scanned_files(self._scan(root)) for root in self._roots}
+        listed = (found.select(self._relative(F.col("uri"), root)) for root, found in uris.items())
+        return stack(listed).dropna()
 
     def records(self, wanted: Column) -> DataFrame:
-        lines = self._scan().select(
-            self._relative(F.col("_metadata.file_path")).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").alias("line"),
+        lines = stack(
+            self._scan(root).select(
+                self._relative(F.col("_metadata.file_path"), root),
+                F.col("_metadata.file_block_start").alias("split"),
+                F.col("value").alias("line"),
+            )
+            for root in self._roots
         )
-        records = materialize(_join_quoted_lines(lines.where(wanted)))
+        records = materialize(_join_quoted_lines(lines.dropna(subset="file_path").where(wanted)))
         headers = records.groupBy("file_path").agg(
             header_names(F.min_by("record", "position")).alias("header"), F.min("position").alias("header_position")
         )
         is_header = F.col("position") == F.col("header_position")
         return lookup(records, headers, "file_path").withColumn("is_header", is_header).drop("header_position")
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.text(self.folder, lineSep="\n", recursiveFileLookup=True)
-
-    def _relative(self, uri: Column) -> Column:
+    @cached_property
+    def _roots(self) -> list[str]:
+        """The folder and, if it has hidden files, a scratch folder that has them with a letter before every name."""
+        if not (hidden := files.hidden_files(self.spark, self.folder, CSV_SUFFIX)):
+            return [self.folder]
+        copies, start = new_folder(self.spark, "inbox"), len(files.absolute_path(self.spark, self.folder).rstrip("/"))
+        for path in hidden:
+            files.copy(self.spark, path, copies + files.absolute_path(self.spark, path)[start:].replace("/", "/x"))
+        files.remove_at_exit(self.spark, copies)
+        return [self.folder, copies]
+
+    def _scan(self, root: str) -> DataFrame:
+        return self.spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+
+    def _relative(self, uri: Column, root: str) -> Column:
+        """A file's `file_path`. It is null for the few hidden names that Spark does read, as they have a copy too."""
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
         path = F.regexp_replace(decoded, r"\A[^:/]+:(//[^/]*)?", "")
-        return F.substr(path, F.lit(len(files.absolute_path(self.spark, self.folder).rstrip("/")) + 2))
+        below = F.substr(path, F.lit(len(files.absolute_path(self.spark, root).rstrip("/")) + 2))
+        if root == self.folder:
+            return F.when(~below.rlike(r"(\A|/)[._]"), below).alias("file_path")
+        return F.regexp_replace(below, r"(\A|/)x", "$1").alias("file_path")
 
 
 def open_inbox(spark: SparkSession, data_dir: str, inbox_dir: str | None = None) -> Inbox:
@@ -142,13 +173,15 @@ def open_inbox(spark: SparkSession, data_dir: str, inbox_dir: str | None = None)
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Records from lines. A line continues a record if the file's earlier lines toggled quoting an odd number of times.
 
-    That count is a running sum within the line's split, plus the totals of the file's earlier splits.
+    That count is a running sum within the line's split, plus the totals of the file's earlier splits. From a quote that
+    is never closed on, each line is a record by itself, or the whole rest of the file would end up in one row.
     """
     split, toggles = ["file_path", "split"], F.col("toggles")
     marked = lines.withColumn("toggles", toggles_quoting(F.col("line")))
     totals = marked.groupBy(*split).agg(F.sum(toggles).alias("toggles"))
-    in_file = Window.partitionBy("file_path").orderBy("split")
-    carried = totals.select(*split, (F.sum(toggles).over(in_file) - toggles).alias("carried"))
+    in_file = Window.partitionBy("file_path")
+    before = F.sum(toggles).over(in_file.orderBy("split")) - toggles
+    carried = totals.select(*split, before.alias("carried"), F.sum(toggles).over(in_file).alias("in_all"))
 
     in_split = Window.partitionBy(*split).orderBy("serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = lookup(marked.withColumn("serial", F.monotonically_increasing_id()), carried, split).withColumns(
@@ -158,7 +191,8 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
         }
     )
 
-    is_whole = (toggles == 0) & (F.col("earlier") % 2 == 0)
+    is_unclosed = (F.col("in_all") % 2 == 1) & (F.col("earlier") + toggles == F.col("in_all"))
+    is_whole = ((toggles == 0) & (F.col("earlier") % 2 == 0)) | is_unclosed
     whole = placed.where(is_whole).select("file_path", "position", F.col("line").alias("record"))
     parts = placed.where(~is_whole).groupBy("file_path", F.floor(F.col("earlier") / 2))
     in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]

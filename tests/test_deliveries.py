@@ -11,10 +11,17 @@ from pathlib import Path, PurePosixPath
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.plans.deliveries import folder_inventory, load_importance_files, load_sales_files, merge_catalog_files
+from shelfcast.plans.deliveries import (
+    folder_inventory,
+    folder_typed_tables,
+    load_importance_files,
+    load_sales_files,
+    merge_catalog_files,
+)
 from shelfcast.plans.importances import replace_run_importances
 from shelfcast.sources.inbox import FolderInbox, open_inbox
 from shelfcast.sources.store import StoredTable, read_published
+from shelfcast.sources.typed_files import typed_table
 from tests.support import Stop, assert_rows, query, settings, stop_at_call
 
 
@@ -122,6 +129,46 @@ def test_inventory(spark, any_data, inbox_dir):
     assert_rows(folder_inventory(spark, any_data, inbox_dir), expected)
 
 
+def typed_values(fields: list[str]) -> tuple[str, list]:
+    present = [field for field in fields if field not in ("", "NaN", "n/a")]
+    for data_type, convert in (("bigint", integer), ("double", lambda field: decimal(field, ()))) if present else ():
+        try:
+            return data_type, list(map(convert, present))
+        except ValueError:
+            continue
+    return "string", present
+
+
+def test_inferred_column_types(spark, any_data, inbox_dir, output_dir):
+    expected, rejected = [], []
+    for path, text in inbox_files(any_data):
+        header, *records = (parse(text) if path.endswith(".csv") else []) or [[]]
+        accepted = [record for record in records if len(record) == len(header) and record != header]
+        rejected += [(path,)] * (len(records) - len(accepted))
+        for at, name in enumerate(header):
+            kind, values = typed_values([record[at] for record in accepted])
+            extremes = (None, None) if kind == "string" else (float(min(values)), float(max(values)))
+            counts = len(accepted), len(accepted) - len(values), len(set(values))
+            expected.append((path, at, name or f"Unnamed: {at}", kind, *counts, *extremes))
+    assert_rows(folder_typed_tables(spark, any_data, output_dir, inbox_dir), expected)
+    assert_rows(read_published(spark, output_dir, "quarantine", "typed_files").select("file_path"), rejected)
+
+
+def test_a_folders_files_are_read_whatever_their_names_start_with(spark, make_data, tmp_path):
+    paths = ["a.csv", "_b.csv", ".c d.csv", "_e=1.csv", "_old/.f/g.csv", "x/_h.csv"]
+    data = make_data(inbox_files=[(path, ',n,price,name\n0,+7,1e2,007\n1,n/a,"3",x\n2,8\n') for path in paths])
+    folder = as_folder(data, tmp_path / "inbox")
+    assert_rows(folder_inventory(spark, data, folder).select("file_path", "n_rows"), [(path, 3) for path in paths])
+    table = typed_table(FolderInbox(spark, folder), "x", "_h")
+    assert table.dtypes == [("Unnamed: 0", "bigint"), ("n", "bigint"), ("price", "double"), ("name", "string")]
+    assert_rows(table, [(0, 7, 100.0, "007"), (1, None, 3.0, "x")])
+
+
+def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark, make_data, tmp_path):
+    data = make_data(inbox_files=[("sales/a.csv", 'date,shop_id,item_id\n"1.1.2014,1,1\n' + "2.1.2014,1,1\n" * 5)])
+    assert load_sales_files(spark, data, inbox_dir=as_folder(data, tmp_path / "inbox")).count() == 5
+
+
 def test_a_file_split_inside_quoted_fields_gives_the_same_records(spark, awkward_data, tmp_path):
     inbox = FolderInbox(spark, as_folder(awkward_data, tmp_path / "inbox"))
     expected = parse(dict(inbox_files(awkward_data))["catalog/drop_10.csv"])
