@@ -20,7 +20,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM won't compile a longer method, and the code generated for a wide feature table easily is longer.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # No sale is ever too late, so streaming state only grows; it belongs on disk rather than on the heap.
+}
+
+# No sale is ever too late, so streaming state only grows; it belongs on disk rather than on the heap.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -36,6 +39,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("shelfcast").config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
-        spark.conf.set(name, spark.conf.get(name, value))
+    apply_defaults(spark, SQL_DEFAULTS)
     return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Give the session those of the settings that nobody has chosen yet."""
+    for name, value in defaults.items():
+        spark.conf.set(name, spark.conf.get(name, value))

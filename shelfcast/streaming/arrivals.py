@@ -6,9 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfcast.scratch import temporary_table
+from shelfcast.session import STREAM_DEFAULTS, apply_defaults
 from shelfcast.sources import files
-from shelfcast.sources.store import Versions
-from shelfcast.sources.tables import SCHEMAS, read_table
+from shelfcast.sources.csv_files import follow_csv
+from shelfcast.sources.tables import SCHEMAS, from_csv_texts, read_table
 
 MIN_BATCHES = 3
 """A backlog is worked off in at least this many batches, given enough files, so that a stop loses only part of it."""
@@ -19,21 +21,20 @@ MAX_BATCH_FILES = 10_000
 def sales_stream(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """The raw rows of `daily_sales`, oldest file first.
 
-    A folder of Parquet files is followed where it lies, so files added to it reach the next run. A single file or a
-    CSV export can't be followed; it is first landed in `output_dir` as several Parquet files, once.
+    A folder of Parquet or CSV files is followed where it lies, so files added to it reach the next run. A single file
+    can't be followed; whenever it has changed, its new rows are first landed in `output_dir` as several Parquet files.
     """
-    table, folder = read_table(spark, data_dir, "daily_sales"), files.join(data_dir, "daily_sales.parquet")
-    if not files.is_folder(spark, folder):
-        landing = Versions(spark, files.join(output_dir, "landed_sales"))
-        if not landing.current():
-            rows_per_file = math.ceil(table.count() / MIN_BATCHES)
-            landing.write(table.write.format("parquet").option("maxRecordsPerFile", rows_per_file))
-        folder = landing.current()[0]
+    table, source = read_table(spark, data_dir, "daily_sales"), files.join(data_dir, "daily_sales.parquet")
+    is_csv = not files.exists(spark, source)
+    source = files.join(data_dir, "daily_sales.csv") if is_csv else source
+    if not files.is_folder(spark, source):
+        source, is_csv = _land_new_rows(table, files.version_of(spark, source), output_dir), False
 
-    schema = SCHEMAS["daily_sales"].ddl
-    backlog = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    batch_files = min(max(backlog // MIN_BATCHES, 1), MAX_BATCH_FILES)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files).parquet(folder)
+    backlog = spark.read.format("binaryFile").load(source).count()
+    reader = spark.readStream.option("maxFilesPerTrigger", min(max(backlog // MIN_BATCHES, 1), MAX_BATCH_FILES))
+    if is_csv:
+        return from_csv_texts(follow_csv(reader, spark, source), "daily_sales")
+    return reader.schema(SCHEMAS["daily_sales"].ddl).parquet(source)
 
 
 def for_each_batch(rows: DataFrame, mode: str, store: Callable[[DataFrame], None]) -> DataStreamWriter:
@@ -41,8 +42,9 @@ def for_each_batch(rows: DataFrame, mode: str, store: Callable[[DataFrame], None
     return rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch))
 
 
-def catch_up(output_dir: str, **writers: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, output_dir: str, **writers: DataStreamWriter) -> None:
     """Run the named queries over all that has arrived since their checkpoints in `output_dir`, and wait for them."""
+    apply_defaults(spark, STREAM_DEFAULTS)
     queries = []
     try:
         for name, writer in writers.items():
@@ -53,3 +55,19 @@ def catch_up(output_dir: str, **writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _land_new_rows(table: DataFrame, version: str, output_dir: str) -> str:
+    """Append the rows that the landing folder lacks, copies counted, and return it. Rows can't be taken back."""
+    spark, folder = table.sparkSession, files.join(output_dir, "landed_sales")
+    marker = files.join(folder, "_versions", version)
+    if not files.exists(spark, marker):
+        if files.exists(spark, folder):
+            landed = spark.read.schema(table.schema).parquet(folder)
+            if not landed.exceptAll(table).isEmpty():
+                raise ValueError("daily_sales has lost or changed rows that were streamed; start a new output folder")
+            table = table.exceptAll(landed)
+        with temporary_table(table) as new:
+            new.write.option("maxRecordsPerFile", math.ceil(new.count() / MIN_BATCHES)).parquet(folder, mode="append")
+        files.touch(spark, marker)
+    return folder

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import clip, log_scale, total
 from shelfcast.operators.sales import valid_sales
 from shelfcast.operators.series import lag_name
-from shelfcast.scratch import materialize, output_folder
+from shelfcast.scratch import materialize, output_folder, temporary_table
 from shelfcast.settings import SERIES_KEY, Calendar
 from shelfcast.sources import files
 from shelfcast.sources.store import StoredTable
@@ -41,7 +41,7 @@ def stream_forecast_features(
     stored.create_if_absent(unsold)
 
     changed = units.join(keys, list(SERIES_KEY)).select(*columns)
-    catch_up(output_dir, forecast_features=for_each_batch(changed, "update", stored.upsert))
+    catch_up(spark, output_dir, forecast_features=for_each_batch(changed, "update", stored.upsert))
     return stored.read()
 
 
@@ -51,21 +51,25 @@ def stream_forecast_error(
     """Bring the stored `forecast_error` up to date: per shop, how the last history month compares with the one before.
 
     The month before is the naive forecast. Both are clipped per key, and keys without sales count as exact zeros.
+    Each batch upserts the keys that it changed into `forecast_error_keys`, and then scores only their shops again.
     """
     output_dir, keys = output_folder(spark, output_dir), read_table(spark, data_dir, "forecast_keys")
     units = _units_by_age(sales_stream(spark, data_dir, output_dir), calendar, months=2)
-    sold = units.join(keys, list(SERIES_KEY)).select(
-        "shop_id", F.lit(0).alias("n_keys"), clip(_units_at(2)).alias("forecast"), clip(_units_at(1)).alias("actual")
-    )
+    clipped = clip(_units_at(2)).alias("forecast"), clip(_units_at(1)).alias("actual")
+    sold = units.join(keys, list(SERIES_KEY)).select("id", "shop_id", *clipped)
     zeros = F.lit(0.0).alias("forecast"), F.lit(0.0).alias("actual")
     shops = materialize(keys.groupBy("shop_id").agg(F.count("*").alias("n_keys"), *zeros))
-    stored = StoredTable(spark, files.join(output_dir, "forecast_error"), _shop_errors(shops).schema)
+    by_key = StoredTable(spark, files.join(output_dir, "forecast_error_keys"), sold.schema, key=["id"])
+    stored = StoredTable(spark, files.join(output_dir, "forecast_error"), _shop_errors(shops).schema, key=["shop_id"])
     stored.create_if_absent(_shop_errors(shops))
 
-    def store(all_sold: DataFrame) -> None:
-        stored.replace(_shop_errors(all_sold.unionByName(shops)))
+    def store(batch: DataFrame) -> None:
+        with temporary_table(batch) as changed:
+            by_key.upsert(changed)
+            rows = shops.unionByName(by_key.read(), allowMissingColumns=True)
+            stored.upsert(_shop_errors(rows.join(changed.select("shop_id").distinct(), "shop_id", "left_semi")))
 
-    catch_up(output_dir, forecast_error=for_each_batch(sold, "complete", store))
+    catch_up(spark, output_dir, forecast_error=for_each_batch(sold, "update", store))
     return stored.read()
 
 

@@ -1,22 +1,23 @@
 """Monthly totals that stay current as sales arrive.
 
-There is no watermark, because a sale may come months late and still has to count. The running sums live in Spark's
-state store, so a batch costs as much as the series and months that it touches, however long the history is.
+There is no watermark, because a sale may come months late and still has to count. Running sums are kept between
+batches, so a batch costs as much as the series and months that it touches, however long the history is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import total, varies
+from shelfcast.functions.numbers import total
 from shelfcast.functions.periods import month_of_day
 from shelfcast.operators.sales import monthly_totals, rejected_sales, valid_sales
-from shelfcast.scratch import output_folder
+from shelfcast.scratch import output_folder, temporary_table
 from shelfcast.settings import SERIES_KEY
 from shelfcast.sources import files
 from shelfcast.sources.store import StoredTable
 from shelfcast.streaming.arrivals import catch_up, for_each_batch, sales_stream
 
 _TREND_SCHEMA = "period string, units double, active_series bigint, n_rows bigint, n_late bigint"
+_SEEN_SCHEMA = "shop_id bigint, item_id bigint, batch bigint, period string"
 
 
 def stream_monthly_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,6 +31,7 @@ def stream_monthly_rollup(spark: SparkSession, data_dir: str, output_dir: str |
     rollup = StoredTable(spark, files.join(output_dir, "monthly_rollup"), totals.schema, key)
     rejected = rejected_sales(raw).writeStream.format("parquet")
     catch_up(
+        spark,
         output_dir,
         monthly_rollup=for_each_batch(totals, "update", rollup.upsert),
         rejected_sales=rejected.option("path", files.join(output_dir, "quarantine", "streamed_sales")),
@@ -40,37 +42,27 @@ def stream_monthly_rollup(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored `monthly_trend` of units, active series and late sales up to date, and return it.
 
-    A sale is late if it was loaded after the first day of the next month. Series are counted exactly: the state knows
-    each series and month, and a batch adds those that it is the first to see.
+    A sale is late if it was loaded after the first day of the next month. Series are counted exactly: `active_series`
+    lists each series and month with the first batch that had it. Writes are named after their batch, so one that comes
+    again after a stop adds nothing.
     """
-    output_dir = output_folder(spark, output_dir)
-    sales = valid_sales(sales_stream(spark, data_dir, output_dir)).withColumns(
-        {"is_late": month_of_day(F.date_sub("load_date", 1)) > F.col("month_no"), "batch_time": F.current_timestamp()}
-    )
-    # Unlike `dropDuplicates`, an aggregate combines a busy series' rows before they are shuffled.
-    totals = sales.groupingSets([["period"], ["period", *SERIES_KEY]], "period", *SERIES_KEY).agg(
-        total("item_cnt_day").alias("units"),
-        F.count("*").alias("n_rows"),
-        F.count_if("is_late").alias("n_late"),
-        (~varies(F.col("batch_time"))).alias("is_new"),
-    )
+    output_dir, key = output_folder(spark, output_dir), [*SERIES_KEY, "period"]
     trend = StoredTable(spark, files.join(output_dir, "monthly_trend"), _TREND_SCHEMA)
+    seen = StoredTable(spark, files.join(output_dir, "active_series"), _SEEN_SCHEMA)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        if trend.has(f"batch_{batch_id}"):
-            # The batch was stored just before a stop. Only its state still has to be rebuilt.
-            changed.write.format("noop").mode("append").save()
-        else:
-            trend.replace(_advance_trend(trend.read(), changed), f"batch_{batch_id}")
-
-    catch_up(output_dir, monthly_trend=totals.writeStream.outputMode("update").foreachBatch(store))
-    return trend.read()
+    def store(sales: DataFrame, batch: int) -> None:
+        is_late, name = month_of_day(F.date_sub("load_date", 1)) > F.col("month_no"), f"batch_{batch}"
+        sums = total("item_cnt_day").alias("units"), F.count("*").alias("n_rows"), F.count_if(is_late).alias("n_late")
+        with temporary_table(sales.groupBy(*key).agg(*sums)) as totals:
+            months = [period for (period,) in totals.select("period").distinct().collect()]
+            new = totals.select(*key).join(seen.read().where(F.col("period").isin(months)), key, "left_anti")
+            seen.upsert(new.withColumn("batch", F.lit(batch).cast("bigint")).sortWithinPartitions("period"), name)
 
+            started = seen.read().where(F.col("batch") == batch).select("period", F.lit(1).alias("active_series"))
+            before = trend.read()
+            parts = before.unionByName(totals, allowMissingColumns=True).unionByName(started, allowMissingColumns=True)
+            trend.replace(parts.groupBy("period").agg(*(total(part).alias(part) for part in before.columns[1:])), name)
 
-def _advance_trend(trend: DataFrame, changed: DataFrame) -> DataFrame:
-    """Add a batch's new series to the trend, and take each month's sums from the row that has seen the most sales."""
-    is_series = F.col("shop_id").isNotNull()
-    updates = changed.withColumn("active_series", (is_series & F.col("is_new")).cast("bigint")).select(*trend.columns)
-    latest = F.max(F.struct("n_rows", "units", "n_late")).alias("sums")
-    months = updates.unionByName(trend).groupBy("period").agg(latest, F.sum("active_series").alias("active_series"))
-    return months.select("period", "sums.units", "active_series", "sums.n_rows", "sums.n_late")
+    sales = valid_sales(sales_stream(spark, data_dir, output_dir))
+    catch_up(spark, output_dir, monthly_trend=sales.writeStream.foreachBatch(store))
+    return trend.read()
