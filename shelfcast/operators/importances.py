@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite, total
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import lookup, salted_join
 from shelfcast.scratch import materialize
 
 ZERO_TOLERANCE = 1e-12
@@ -61,9 +61,9 @@ def shifts_from_parent(importances: DataFrame, ledger: DataFrame) -> DataFrame:
     for side, key in ((means, "exp_id"), (inherited, "parent_id")):
         links = lookup(links, side.select(key).distinct(), key, "left_semi")
 
-    paired = links.join(means, "exp_id").join(
-        links.join(inherited, "parent_id"), ["exp_id", "feature", "parent_id"], "full"
-    )
+    links = materialize(links)
+    from_parents = salted_join(links, inherited, "parent_id", salt_by="exp_id")
+    paired = links.join(means, "exp_id").join(from_parents, ["exp_id", "feature", "parent_id"], "full")
     own, parents = F.col("importance"), F.col("parent_importance")
     return paired.withColumns(
         {

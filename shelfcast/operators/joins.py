@@ -2,7 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SALT = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -13,3 +16,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     key does not; rebalancing `table`, the smaller side, makes it so.
     """
     return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+
+
+def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
+    """Deal out rows that are few but about to multiply. With a stated number, adaptive execution won't merge tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
+def salted_join(rows: DataFrame, others: DataFrame, on: str, salt_by: str) -> DataFrame:
+    """An inner join in which a key can have many `rows` and many `others`.
+
+    Adaptive execution splits keys by their input, so it misses one whose output is large. Here each key's `rows`
+    are dealt by `salt_by` into shares of about `ROWS_PER_SALT`, and its `others` are repeated for each share.
+    """
+    salts = rows.groupBy(on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    dealt = lookup(rows, salts, on, "inner").withColumn("_salt", F.pmod(F.xxhash64(salt_by), "_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    repeated = lookup(others, salts, on, "inner").withColumn("_salt", every_salt)
+    return spread(dealt, on, "_salt").join(spread(repeated, on, "_salt"), [on, "_salt"]).drop("_salt", "_salts")

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.frames import stack
-from shelfcast.operators.joins import lookup
-from shelfcast.operators.terms import MAX_MATRIX_COLUMNS
+from shelfcast.operators.joins import lookup, salted_join, spread
 from shelfcast.scratch import materialize
 
 STRONG_CORRELATION = 0.7
@@ -46,12 +45,12 @@ def co_occurring_terms(values: DataFrame, n_texts: int) -> DataFrame:
 
 
 def term_correlation_matrix(values: DataFrame, n_texts: int) -> DataFrame:
-    """`corr` for every ordered pair of terms, diagonal included. A vocabulary too large to view whole is refused."""
-    moments = term_moments(values, n_texts).limit(MAX_MATRIX_COLUMNS + 1)
-    listed = F.collect_list(F.struct("term", "total", "spread"))
-    refusal = F.raise_error(f"over {MAX_MATRIX_COLUMNS} terms are too many for a full matrix; use strong_pairs")
-    vocabulary = moments.agg(F.when(F.size(listed) > MAX_MATRIX_COLUMNS, refusal).otherwise(listed).alias("terms"))
-    cells = vocabulary.withColumn("left", F.explode("terms")).select("left", F.explode("terms").alias("right"))
+    """`corr` for every ordered pair of terms, diagonal included. Tasks build the matrix in strips of rows.
+
+    The result grows with the square of the vocabulary; `strong_pairs` finds the high correlations without it.
+    """
+    moments = materialize(term_moments(values, n_texts).select(F.lit(0).alias("matrix"), F.struct("*").alias("left")))
+    cells = salted_join(moments, moments.withColumnRenamed("left", "right"), "matrix", salt_by="left.term")
 
     left, right = F.col("left.term"), F.col("right.term")
     shared = (F.least(left, right) == F.col("left_term")) & (F.greatest(left, right) == F.col("right_term"))
@@ -88,7 +87,8 @@ def strong_pairs(values: DataFrame, n_texts: int, threshold: float = STRONG_CORR
     )
 
     partners = classed.select("doc_id", F.col("term").alias("partner"), F.col("value").alias("partner_value"))
-    remainder = candidates.join(marked.where(set_aside), "term").join(partners, ["doc_id", "partner"])
+    consulted = salted_join(marked.where(set_aside), candidates, "term", salt_by="doc_id")
+    remainder = consulted.join(partners, ["doc_id", "partner"])
     parts = [candidates, remainder.withColumn("products", F.col("value").cast("double") * F.col("partner_value"))]
     sums = stack(part.select(*PAIR, "products") for part in parts).groupBy(*PAIR).agg(F.sum("products").alias("whole"))
     pairs = _with_sides(sums, terms).select(*PAIR, _correlation(F.col("whole"), n_texts).alias("corr"))
@@ -117,9 +117,7 @@ def _shared_sums(values: DataFrame) -> DataFrame:
 
     starts = distinct.withColumn("start", F.explode(F.sequence(F.lit(1), F.size(entries), F.lit(STRIP_TERMS))))
     strips = starts.select("copies", F.slice(entries, F.col("start"), F.size(entries)).alias("entries"))
-    # With a stated number, adaptive execution won't merge these partitions: they are small, but their work is not.
-    spread = strips.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), entries)
-    lefts = spread.select("*", F.posexplode(F.slice(entries, 1, STRIP_TERMS)).alias("at", "left"))
+    lefts = spread(strips, entries).select("*", F.posexplode(F.slice(entries, 1, STRIP_TERMS)).alias("at", "left"))
     pairs = lefts.select("copies", "left", F.explode(F.slice(entries, F.col("at") + 2, F.size(entries))).alias("right"))
     return pairs.groupBy(F.col("left.term").alias("left_term"), F.col("right.term").alias("right_term")).agg(
         F.sum("copies").alias("shared_texts"),

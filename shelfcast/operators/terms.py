@@ -13,7 +13,6 @@ MIN_DOCS = 3
 """By default, a term must occur in this many texts to be kept."""
 
 WORDS, WORDS_AND_PAIRS = (1, 1), (1, 2)
-MAX_MATRIX_COLUMNS = 2000
 PIECE_CHARS = 250_000
 
 
@@ -95,24 +94,27 @@ def encode_texts(texts: DataFrame, encoding: str, max_docs: int | None = None) -
     `words` counts single words. `distinct_terms` counts words and word pairs, without duplicate columns. `tfidf`
     weighs words and word pairs.
     """
+    counts = count_terms(texts, WORDS if encoding == "words" else WORDS_AND_PAIRS)
+    return encode_counts(counts, texts, encoding, max_docs)
+
+
+def encode_counts(counts: DataFrame, texts: DataFrame, encoding: str, max_docs: int | None = None) -> DataFrame:
+    """`encode_texts` from the `counts` of the texts' words and word pairs, which can serve several encodings."""
     if encoding not in ("words", "distinct_terms", "tfidf"):
         raise ValueError(f"unknown text encoding {encoding!r}")
-    counts = count_terms(texts, WORDS if encoding == "words" else WORDS_AND_PAIRS)
     vocabulary = term_vocabulary(counts, max_docs=max_docs)
     if encoding == "tfidf":
         return tfidf(counts, vocabulary, texts.count()).withColumnRenamed("weight", "value")
-    kept = distinct_terms(vocabulary) if encoding == "distinct_terms" else vocabulary
+    kept = distinct_terms(vocabulary) if encoding == "distinct_terms" else vocabulary.where(F.col("n_words") == 1)
     return keep_terms(counts, kept).withColumnRenamed("term_count", "value")
 
 
 def term_matrix(texts: DataFrame, values: DataFrame, prefix: str) -> DataFrame:
     """Pivot encoded `values` to one row per text and one zero-filled column `<prefix><term>` per term.
 
-    This suits the small vocabularies of dimension names. A larger one is refused rather than cut.
+    The vocabulary becomes the schema, so this suits the names of dimensions. For free text, keep the long form.
     """
-    vocabulary = sorted(row["term"] for row in values.select("term").distinct().take(MAX_MATRIX_COLUMNS + 1))
-    if len(vocabulary) > MAX_MATRIX_COLUMNS:
-        raise ValueError(f"over {MAX_MATRIX_COLUMNS} terms are too many for a dense matrix; use the long form")
+    vocabulary = sorted(term for (term,) in values.select("term").distinct().collect())
     by_text = values.groupBy("doc_id").agg(F.map_from_entries(_entries()).alias("values"))
     columns = [F.coalesce(F.col("values")[term], F.lit(0)).alias(prefix + term) for term in vocabulary]
     return texts.join(by_text, "doc_id", "left").select("doc_id", *columns)

@@ -8,67 +8,59 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.numbers import total
-from shelfcast.functions.periods import month_part, to_period, year_part
+from shelfcast.functions.periods import month_part, to_period, weekday_name, year_part
 from shelfcast.operators.frames import labelled, stack
 from shelfcast.operators.ordering import with_row_index
 from shelfcast.operators.panel import attach_category, month_calendar
 from shelfcast.operators.profiling import column_correlations, matching_rows
-from shelfcast.operators.sales import in_history, monthly_totals, rejected_sales, series_label
+from shelfcast.operators.sales import in_history, monthly_totals, series_label, type_sales
 from shelfcast.operators.sampling import sample_rows
-from shelfcast.scratch import output_folder
+from shelfcast.scratch import output_folder, temporary_table
 from shelfcast.settings import DEFAULT_SEED, SERIES_KEY, Calendar
+from shelfcast.sources import files
 from shelfcast.sources.inputs import load_sales
 from shelfcast.sources.store import publish
 from shelfcast.sources.tables import read_table
 
+PREVIEW_ROWS = 5
+
 
 def sales_exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the monthly trend and its side reports to `exploration/<report>`, and return the trend."""
-    output_dir = output_folder(spark, output_dir)
-    reports = (
-        monthly_trend,
-        invalid_sales_counts,
-        sales_preview,
-        sample_sales,
-        sales_correlation,
-        series_activity_rank,
-        sales_drilldown,
-    )
-    written = map_concurrently(
-        spark, lambda report: publish(report(spark, data_dir), output_dir, "exploration", report.__name__), reports
-    )
+    """Write the monthly trend and its side reports to `exploration/<report>`, and return the trend.
+
+    Sales are typed once for all reports, and one monthly rollup serves the trend, the ranking and the busiest series.
+    """
+    output_dir, raw = output_folder(spark, output_dir), read_table(spark, data_dir, "daily_sales")
+    with temporary_table(type_sales(raw).drop("sale_date", "load_date", "period", "weekday", "mkey")) as typed:
+        sales = typed.where(F.col("reject_reason").isNull())
+        with temporary_table(monthly_totals(sales).drop("item_price", "period")) as totals:
+            reports = {
+                "monthly_trend": lambda: _trend(totals),
+                "invalid_sales_counts": lambda: _invalid_counts(typed),
+                "sales_preview": lambda: _preview(sales, PREVIEW_ROWS),
+                "sample_sales": lambda: sample_sales(spark, data_dir),
+                "sales_correlation": lambda: _correlations(sales),
+                "series_activity_rank": lambda: _ranking(_activity(totals)),
+                "sales_drilldown": lambda: _drilldown(sales, _oddities(sales, _activity(totals))),
+            }
+            folder = files.join(output_dir, "exploration")
+            written = map_concurrently(spark, lambda name: publish(reports[name](), folder, name), reports)
     return written[0]
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and active series per month, beside the number of series that ever sold."""
-    totals, month_no = monthly_totals(load_sales(spark, data_dir)), F.col("month_no")
-    # Counting each series in its first month gives the exact total from the same pass.
-    marked = totals.withColumn("is_first", month_no == F.min(month_no).over(Window.partitionBy(*SERIES_KEY)))
-    months = marked.groupBy(month_no).agg(
-        F.sum("item_cnt_day").alias("units"), F.count("*").alias("active_series"), F.count_if("is_first").alias("new")
-    )
-    return months.select(
-        F.concat(F.lit("_"), to_period(month_no)).alias("label"),
-        year_part(month_no).alias("year"),
-        month_part(month_no).alias("month"),
-        "units",
-        "active_series",
-        F.sum("new").over(Window.partitionBy()).alias("total_series"),  # One row per month.
-    )
+    return _trend(monthly_totals(load_sales(spark, data_dir)))
 
 
 def invalid_sales_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that counts the invalid sales rows, in all and by reason."""
-    rejected = rejected_sales(read_table(spark, data_dir, "daily_sales"))
-    by_reason = (F.count_if(F.col("reject_reason") == reason).alias(f"n_{reason}") for reason in ("bad_date", "no_key"))
-    return rejected.agg(F.count("*").alias("n_invalid"), *by_reason)
+    return _invalid_counts(type_sales(read_table(spark, data_dir, "daily_sales")))
 
 
-def sales_preview(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+def sales_preview(spark: SparkSession, data_dir: str, size: int = PREVIEW_ROWS) -> DataFrame:
     """The first valid sales by day, shop and item, with their weekday and series label."""
-    order = ["sale_day", *SERIES_KEY, "item_price", "item_cnt_day"]
-    return load_sales(spark, data_dir).orderBy(*order).limit(size).select(*order, "weekday", "mkey")
+    return _preview(load_sales(spark, data_dir), size)
 
 
 def sample_sales(spark: SparkSession, data_dir: str, size: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -78,16 +70,12 @@ def sample_sales(spark: SparkSession, data_dir: str, size: int = 10, seed: int =
 
 def sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the numeric sales columns in long form; `same` marks its diagonal."""
-    month_no = F.col("month_no")
-    sales = load_sales(spark, data_dir).withColumns({"year": year_part(month_no), "month": month_part(month_no)})
-    matrix = column_correlations(sales, [*SERIES_KEY, "item_price", "item_cnt_day", "year", "month"])
-    return matrix.withColumn("same", F.col("left_column") == F.col("right_column"))
+    return _correlations(load_sales(spark, data_dir))
 
 
 def series_activity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All series with their number of sales and their `position`, busiest first and by ids on ties."""
-    ranked = with_row_index(_activity(load_sales(spark, data_dir)), [F.desc("n_rows"), *SERIES_KEY], "position", 1)
-    return ranked.select(*SERIES_KEY, series_label().alias("mkey"), "n_rows", "position")
+    return _ranking(_activity(labelled(load_sales(spark, data_dir), n_rows=1)))
 
 
 def sales_drilldown(
@@ -98,9 +86,7 @@ def sales_drilldown(
     By default `item_shop` shows the busiest series, and `item_price` that item's sales at its rarest price.
     """
     sales = load_sales(spark, data_dir)
-    lookups = lookups or _oddities(sales)
-    found = (labelled(matching_rows(sales, equals), lookup=name) for name, equals in lookups.items())
-    return stack(found).select("lookup", "sale_day", *SERIES_KEY, "item_price", "item_cnt_day")
+    return _drilldown(sales, lookups or _oddities(sales, _activity(labelled(sales, n_rows=1))))
 
 
 def series_lifespan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,12 +153,56 @@ def category_seasonality(spark: SparkSession, data_dir: str, calendar: Calendar
     )
 
 
-def _activity(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(*SERIES_KEY).agg(F.count("*").alias("n_rows"))
+def _trend(totals: DataFrame) -> DataFrame:
+    month_no = F.col("month_no")
+    # Counting each series in its first month gives the exact total from the same pass.
+    marked = totals.withColumn("is_first", month_no == F.min(month_no).over(Window.partitionBy(*SERIES_KEY)))
+    months = marked.groupBy(month_no).agg(
+        F.sum("item_cnt_day").alias("units"), F.count("*").alias("active_series"), F.count_if("is_first").alias("new")
+    )
+    return months.select(
+        F.concat(F.lit("_"), to_period(month_no)).alias("label"),
+        year_part(month_no).alias("year"),
+        month_part(month_no).alias("month"),
+        "units",
+        "active_series",
+        F.sum("new").over(Window.partitionBy()).alias("total_series"),  # One row per month.
+    )
+
+
+def _invalid_counts(typed: DataFrame) -> DataFrame:
+    by_reason = (F.count_if(F.col("reject_reason") == reason).alias(f"n_{reason}") for reason in ("bad_date", "no_key"))
+    return typed.agg(F.count("reject_reason").alias("n_invalid"), *by_reason)
+
+
+def _preview(sales: DataFrame, size: int) -> DataFrame:
+    order = ["sale_day", *SERIES_KEY, "item_price", "item_cnt_day"]
+    labels = weekday_name(F.col("sale_day")).alias("weekday"), series_label().alias("mkey")
+    return sales.orderBy(*order).limit(size).select(*order, *labels)
+
+
+def _correlations(sales: DataFrame) -> DataFrame:
+    dated = sales.withColumns({"year": year_part(F.col("month_no")), "month": month_part(F.col("month_no"))})
+    matrix = column_correlations(dated, [*SERIES_KEY, "item_price", "item_cnt_day", "year", "month"])
+    return matrix.withColumn("same", F.col("left_column") == F.col("right_column"))
+
+
+def _activity(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*SERIES_KEY).agg(F.sum("n_rows").alias("n_rows"))
+
+
+def _ranking(activity: DataFrame) -> DataFrame:
+    ranked = with_row_index(activity, [F.desc("n_rows"), *SERIES_KEY], "position", 1)
+    return ranked.select(*SERIES_KEY, series_label().alias("mkey"), "n_rows", "position")
+
+
+def _drilldown(sales: DataFrame, lookups: Mapping[str, Mapping[str, object]]) -> DataFrame:
+    found = (labelled(matching_rows(sales, equals), lookup=name) for name, equals in lookups.items())
+    return stack(found).select("lookup", "sale_day", *SERIES_KEY, "item_price", "item_cnt_day")
 
 
-def _oddities(sales: DataFrame) -> dict[str, dict[str, object]]:
-    busiest = _activity(sales).orderBy(F.desc("n_rows"), *SERIES_KEY).select(*SERIES_KEY).first()
+def _oddities(sales: DataFrame, activity: DataFrame) -> dict[str, dict[str, object]]:
+    busiest = activity.orderBy(F.desc("n_rows"), *SERIES_KEY).select(*SERIES_KEY).first()
     series = busiest.asDict() if busiest else dict.fromkeys(SERIES_KEY)
     item = {"item_id": series["item_id"]}
     prices = matching_rows(sales, item).where(F.col("item_price").isNotNull()).groupBy("item_price").count()

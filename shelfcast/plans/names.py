@@ -76,10 +76,10 @@ def category_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The extra variant `rare_words` shows the words that only just escape being dropped as rare.
     """
     texts = load_english_names(spark, data_dir, CATEGORIES)
-    n_texts = texts.count()
+    counts, n_texts = materialize(terms.count_terms(texts)), texts.count()
 
     def correlate(variant: str) -> DataFrame:
-        values = terms.encode_texts(texts, *TEXT_REPORT_VARIANTS[variant])
+        values = terms.encode_counts(counts, texts, *TEXT_REPORT_VARIANTS[variant])
         return labelled(term_correlation_matrix(materialize(values), n_texts), variant=variant)
 
     same = F.col("left_term") == F.col("right_term")
