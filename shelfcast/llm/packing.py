@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.arrays import SLICE_BYTES, text_slices
 from shelfcast.llm.corpus import id_and_text
-from shelfcast.llm.pretokens import SharedTokenizer, encode_each
+from shelfcast.llm.pretokens import SharedTokenizer
 from shelfcast.scratch import materialize
 
 ID_BYTES = 4
@@ -160,7 +160,8 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, end_i
         places = pc.index_in(texts.distinct, known).fill_null(-1).to_numpy().copy()
         new = texts.distinct.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(new))
-        known, known_ids = pa.concat_arrays([known, new]), pa.concat_arrays([known_ids, encode_each(loaded, new)])
+        known = pa.concat_arrays([known, new])
+        known_ids = pa.concat_arrays([known_ids, tokenizer.encode_each(loaded, new)])
 
         encoded = known_ids.take(places[texts.indexes])
         ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()[texts.offsets].tolist()

@@ -7,13 +7,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelfcast.llm.arrays import binary_array, list_array, text_bytes, text_slices
 
-_ENCODED_BYTES_AT_ONCE = 1 << 15
+_ENCODED_BYTES_AT_ONCE = 1 << 12
+
+# A word of common lower-case Latin or Cyrillic letters is one pre-token, and no normaliser changes it.
+_PLAIN_WORD = "^ ?[a-zß-öø-ÿа-я]+$"
+
+# A byte-level vocabulary spells the bytes that are not printable in Latin-1 with the characters from U+0100 on.
+_BYTE_SPELLING = {byte: 0x100 + at for at, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -52,13 +59,15 @@ class SharedTokenizer:
     definition: Broadcast
     added_tokens: tuple[bytes, ...]
     splits_at_words: bool
+    drops_spaces: bool
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "SharedTokenizer":
         definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(definition)
         added_tokens = tuple(token["content"].encode() for token in settings["added_tokens"])
-        return cls(spark.sparkContext.broadcast(definition), added_tokens, _splits_at_words(settings))
+        drops_spaces = _WORD_SPLIT in _steps(settings["pre_tokenizer"], "pretokenizers")
+        return cls(spark.sparkContext.broadcast(definition), added_tokens, _splits_at_words(settings), drops_spaces)
 
     def load(self) -> Tokenizer:
         """The tokenizer, without truncation or padding."""
@@ -85,6 +94,19 @@ class SharedTokenizer:
         distinct = encoded.dictionary.view(pa.string())
         return PreTokenized(distinct, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
+    def encode_each(self, loaded: Tokenizer, pre_tokens: pa.Array) -> pa.Array:
+        """The list of ids of each pre-token. Plain words go straight to the tokenizer's model, which is far faster."""
+        is_plain = pc.match_substring_regex(pre_tokens, _PLAIN_WORD).to_numpy(False) & self.splits_at_words
+        words = pre_tokens.filter(is_plain)
+        joined = "|".join((pc.ascii_ltrim(words, " ") if self.drops_spaces else words).to_pylist())
+        ids, sizes, tokenize = [], [], loaded.model.tokenize
+        for word in joined.encode().decode("latin-1").translate(_BYTE_SPELLING).split("|")[: len(words)]:
+            pieces = tokenize(word)
+            ids += [piece.id for piece in pieces]
+            sizes.append(len(pieces))
+        lists = [list_array(np.array(ids, np.uint32), sizes), _encode_in_full(loaded, pre_tokens.filter(~is_plain))]
+        return pa.concat_arrays(lists).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
     def _word_bounds(self, data: np.ndarray) -> np.ndarray:
         padded = np.pad(data, (2, 1))
         opens_word = padded > 0x20
@@ -99,8 +121,7 @@ class SharedTokenizer:
         return before_word | before_stop | ends_line[1:-1] | (ends_line[:-2] & opens_word[2:-1])
 
 
-def encode_each(tokenizer: Tokenizer, pre_tokens: pa.Array) -> pa.Array:
-    """The list of ids of each pre-token."""
+def _encode_in_full(tokenizer: Tokenizer, pre_tokens: pa.Array) -> pa.Array:
     lists = [pa.array([], pa.list_(pa.uint32()))]
     for part in text_slices([pa.record_batch({"text": pre_tokens})], _ENCODED_BYTES_AT_ONCE):
         encoding = tokenizer.encode(part["text"].to_pylist(), is_pretokenized=True, add_special_tokens=False)
@@ -112,7 +133,8 @@ def encode_each(tokenizer: Tokenizer, pre_tokens: pa.Array) -> pa.Array:
 def _splits_at_words(settings: dict) -> bool:
     """Whether the tokenizer is of one of the two kinds that `SharedTokenizer._word_bounds` holds for."""
     for token in settings["added_tokens"]:
-        if token["single_word"] or token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n,."):
+        is_wordlike = token["content"].isalpha() or set(token["content"]) & set(" \n,.")
+        if is_wordlike or token["single_word"] or token["lstrip"] or token["rstrip"]:
             return False
     normalizers, splitters = _steps(settings["normalizer"], "normalizers"), _steps(settings["pre_tokenizer"], "pretokenizers")
     if not splitters or splitters[-1]["type"] != "ByteLevel" or splitters[-1]["add_prefix_space"]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import SLICE_BYTES, list_array, text_slices
 from shelfcast.llm.corpus import id_and_text, most_frequent
-from shelfcast.llm.pretokens import SharedTokenizer, encode_each
+from shelfcast.llm.pretokens import SharedTokenizer
 from shelfcast.scratch import materialize
 
 BROADCAST_PRE_TOKENS = 1 << 19
@@ -55,7 +55,7 @@ def pre_token_pieces(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = tokenizer.load()
         for batch in batches:
-            yield batch.append_column("pieces", pc.list_value_length(encode_each(loaded, batch["pre_token"])))
+            yield batch.append_column("pieces", pc.list_value_length(tokenizer.encode_each(loaded, batch["pre_token"])))
 
     tallies = docs.select("text").mapInArrow(tally, "pre_token string, frequency bigint")
     totals = tallies.groupBy("pre_token").agg(F.sum("frequency").alias("frequency"))

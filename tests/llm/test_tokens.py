@@ -13,13 +13,13 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm import jobs, packing
 from shelfcast.llm.packing import Packer, Piece, pack_documents
-from shelfcast.llm.pretokens import SharedTokenizer, encode_each, tokenizer_file
+from shelfcast.llm.pretokens import SharedTokenizer, tokenizer_file
 from shelfcast.llm.token_counts import count_tokens
 from tests.llm.corpus import ODD_TEXTS, prose, table
 from tests.support import assert_rows, query
 
 TOKENIZERS = [jobs.PACKING_TOKENIZER, jobs.COUNTING_TOKENIZER]
-FRAGMENTS = [*"   \n\n\t\r,.'!1é́  　\x85\x1cΣİß語😀<|", "'s", "'ll", "a", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"   \n\n\t\r,.'!1é́  　\x85\x1cΣİß語😀<|", "'s", "'ll", "a", " où", "й", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def encoded(name: str, texts: list[str | None]) -> list[list[int]]:
@@ -38,7 +38,7 @@ def test_encoding_pre_tokens_gives_the_ids_of_the_whole_text(spark, name):
     rng, tokenizer = random.Random(1), SharedTokenizer.from_file(spark, tokenizer_file(name))
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(12))) for _ in range(20_000)]
     cut = tokenizer.pre_tokenize(pa.array(texts))
-    ids = encode_each(tokenizer.load(), cut.distinct).take(cut.indexes).to_pylist()
+    ids = tokenizer.encode_each(tokenizer.load(), cut.distinct).take(cut.indexes).to_pylist()
     assert [sum(ids[start:end], []) for start, end in zip(cut.offsets, cut.offsets[1:])] == encoded(name, texts)
     assert tokenizer.pre_tokenize(pa.array(["So, so.\nSo so"])).distinct.to_pylist() == ["So", ",", " so", ".", "\n"]
 
