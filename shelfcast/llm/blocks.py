@@ -1,8 +1,11 @@
 """A corpus dealt into blocks of bounded size, and a census of how often the keys of each block occur in all of them.
 
-Most shingles or passages of a corpus occur once and can match nothing. The census finds them for about four shuffled
-bytes each: a block sends its distinct keys to buckets as packed arrays, and gets back one byte for each, in the same
-order. A key adds one entry per block to its bucket however frequent it is, as in a partial aggregation.
+Most shingles or passages of a corpus occur once and can match nothing. The census finds them: a block sends its
+distinct keys to buckets as packed arrays, and gets back one byte for each, in the same order. A key adds one entry per
+block to its bucket however frequent it is, as in a partial aggregation.
+
+A key costs about five shuffled bytes while a block has many more keys than there are buckets, and at worst a shuffle
+row of its own, as in a plain `groupBy`. So a very large corpus wants the largest blocks that its executors can hold.
 
 A block's content depends only on the ids, so a task that is run again after a lost executor sends the same arrays.
 """

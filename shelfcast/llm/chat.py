@@ -123,9 +123,13 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     the loss mask. SHA-256 cannot be computed in parts, so here each conversation has to fit one row.
     """
     text = F.col("formatted")
-    masked = F.transform("loss_spans", lambda span: unescape(text.substr(span["start"] + 1, span["end"] - span["start"])))
+    masked = F.transform("loss_spans", lambda span: unescape(text.substr(span.start + 1, span.end - span.start)))
     parts = formatted.select(
-        "conv_id", "part", parse_turns(text).alias("turns"), F.array_join(masked, "").alias("loss"), F.length(text).alias("chars")
+        "conv_id",
+        "part",
+        parse_turns(text).alias("turns"),
+        F.array_join(masked, "").alias("loss"),
+        F.length(text).alias("chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     part = F.struct(F.col("part").isNull(), "part", F.array_join(lines, "").alias("lines"), "loss")

@@ -31,7 +31,7 @@ class Matching:
     """When an item counts as found.
 
     Its consistently matched windows must cover `enough_tokens` of its tokens, or `enough_share` of them. A window has
-    `window_tokens` tokens, or all of a shorter item. One with fewer than `min_literals` tokens that are not placeholders
+    `window_tokens` tokens, or all of a shorter item. One with fewer than `min_literals` tokens besides placeholders
     would match unrelated text and is not used, so an item of fewer tokens is never found. An alignment is consistent if
     its distinct slot values are at least `min_consistency` of its distinct pairs of slot value and replacement.
     """
@@ -64,7 +64,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
         F.array_distinct(F.flatten(F.collect_list(slots))).alias("filled"),
         F.array_distinct(F.flatten(F.collect_list(tokens))).alias("tokens"),
     )
-    consistent = alignments.where(F.size(F.array_distinct(filled["slots"])) >= matching.min_consistency * F.size(filled))
+    distinct_slots = F.size(F.array_distinct(filled["slots"]))
+    consistent = alignments.where(distinct_slots >= matching.min_consistency * F.size(filled))
 
     changed = F.size(F.filter(filled, lambda slot: slot["slots"] != slot["values"]))
     covered = consistent.select(*pair, changed.alias("changed"), F.explode("tokens").alias("token")).groupBy(*pair)
@@ -108,7 +109,7 @@ def _text_hash() -> Column:
 
 
 def _item_windows(benchmark: DataFrame, lexicon: Lexicon, matching: Matching) -> DataFrame:
-    """Each usable `window` of each item, with its `item_start` and its `slots`: a value for each, null for a literal."""
+    """Each usable `window` of each item, with its `item_start` and its `slots`: their values, null for a literal."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

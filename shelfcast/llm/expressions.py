@@ -19,7 +19,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = add) -
     """
 
     def widen(totals: Column, step: Column) -> Column:
-        return F.transform(totals, lambda total, at: F.when(at < step, total).otherwise(combine(totals[at - step], total)))
+        return F.transform(totals, lambda own, at: F.when(at < step, own).otherwise(combine(totals[at - step], own)))
 
     def scan(values: Column) -> Column:
         passes = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))

@@ -25,7 +25,7 @@ class Examples:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Log-odds are the `bias`, the features' `weights`, and for each pair of features the product of their `factors`."""
+    """Log-odds add up the `bias`, the features' `weights`, and the product of each two features' `factors`."""
 
     bias: float
     weights: np.ndarray

@@ -3,7 +3,7 @@
 1. A census counts every shingle. A document with too few shared shingles can link with nothing.
 2. Documents with equal sets become one class, so exact copies cost no comparisons.
 3. Classes are dealt into tiles of bounded size, likely partners together. Each tile is the root of a signature tree.
-4. Two similar sets share one of their rarest shingles. A root's signature is kept sparse, as the rare shingles below it,
+4. Two similar sets share one of their rarest shingles. A root's signature is kept sparse, as its sets' rare shingles,
    so that an equi-join finds the roots that a class overlaps; all other pairs of roots are pruned unseen.
 5. A task descends the trees of each remaining pair of roots. It returns link counts and a spanning forest, never pairs.
 
@@ -168,7 +168,8 @@ def _describe_sets(block: pa.Table, census: pa.Table, width: int, share: Fractio
 
 def _routes(classes: DataFrame, tile_shingles: int) -> DataFrame:
     """A row for each class and each tile, its own included, that has one of its rarest shingles."""
-    postings = classes.select("node", (F.col("size") + _LEAF_SHINGLES).alias("load"), F.explode("rarest").alias("token"))
+    load = (F.col("size") + _LEAF_SHINGLES).alias("load")
+    postings = classes.select("node", load, F.explode("rarest").alias("token"))
     holders = postings.groupBy("token").agg(F.min("node").alias("anchor"), F.max("node").alias("last"))
     postings = materialize(lookup(postings, holders.where("anchor != last").drop("last"), "token", "inner"))
 

@@ -70,7 +70,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}")
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     known = [pattern.kind for pattern in KNOWN_PATTERNS]
     return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(

@@ -80,14 +80,16 @@ def estimate_models(counts: DataFrame, max_grams: int) -> dict[str, CharacterMod
     orders = [labelled(counts.select("lang", "gram", "count", F.col("count").alias("frequency")), order=ORDER)]
     for order in range(ORDER - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND((1 << order * _SYMBOL_BITS) - 1).alias("gram")
-        lower = orders[-1].groupBy("lang", suffix).agg(F.count("*").alias("count"), F.sum("frequency").alias("frequency"))
+        continuations = F.count("*").alias("count")
+        lower = orders[-1].groupBy("lang", suffix).agg(continuations, F.sum("frequency").alias("frequency"))
         orders.append(labelled(lower, order=order))
     grams = materialize(stack(orders).withColumn("context", F.shiftrightunsigned("gram", _SYMBOL_BITS)))
 
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
     discounts = grams.groupBy("lang", "order").agg((once / (once + 2 * twice)).alias("discount"))
     totals = grams.groupBy("lang", "context").agg(F.sum("count").alias("total"))
-    kept = most_frequent(grams, "frequency", max_grams).join(discounts, ["lang", "order"]).join(totals, ["lang", "context"])
+    kept = most_frequent(grams, "frequency", max_grams)
+    kept = kept.join(discounts, ["lang", "order"]).join(totals, ["lang", "context"])
 
     # A context is followed by 2 ** 16 symbols at most.
     in_context, discount = Window.partitionBy("lang", "context"), F.col("discount")

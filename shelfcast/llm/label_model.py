@@ -28,7 +28,7 @@ _TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The log-odds of a good row, what each rule's bad and good vote adds to them, and how often its votes are right."""
+    """The log-odds of a good row, what each rule's bad and good vote adds to them, and how often it votes right."""
 
     prior: float
     weights: tuple[tuple[float, float], ...]

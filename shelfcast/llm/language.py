@@ -48,7 +48,7 @@ def fit_languages(docs: DataFrame, reject_rate: float = 0.005, max_grams: int =
     to calibrate is never rejected, and one whose texts have no letters is not learned.
     """
     calibrates = (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0).alias("calibrates")
-    texts = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), calibrates, whole_text().alias("text"))
+    texts = docs.select(F.col("lang").cast("string"), calibrates, whole_text().alias("text")).dropna(subset="lang")
     tallies = texts.mapInArrow(_tally_grams, "lang string, calibrates boolean, gram bigint, count bigint")
     sums = F.sum("count").alias("count"), F.sum(F.when(~F.col("calibrates"), F.col("count"))).alias("provisional")
     counts = materialize(tallies.groupBy("lang", "gram").agg(*sums))
@@ -71,12 +71,14 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     """
     is_unusual = _excess(identifier.typical) > _of_language(identifier.tolerated)
     rejected = F.coalesce(is_unusual, F.col("cross_entropy").isNull()).alias("rejected")
-    return _best_models(id_and_text(docs), identifier.models).select("doc_id", "lang_pred", "score", "cross_entropy", rejected)
+    found = _best_models(id_and_text(docs), identifier.models)
+    return found.select("doc_id", "lang_pred", "score", "cross_entropy", rejected)
 
 
 def _tally_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 4 * SLICE_BYTES):
-        for (lang, calibrates), rows in batch.drop_columns("text").to_pandas().groupby(["lang", "calibrates"]).indices.items():
+        groups = batch.drop_columns("text").to_pandas().groupby(["lang", "calibrates"])
+        for (lang, calibrates), rows in groups.indices.items():
             grams, counts = np.unique(character_grams(batch["text"].take(rows))[0], return_counts=True)
             labels = {"lang": pa.repeat(lang, len(grams)), "calibrates": np.full(len(grams), calibrates)}
             yield pa.record_batch({**labels, "gram": grams.view(np.int64), "count": counts})
@@ -98,7 +100,7 @@ def _best_models(texts: DataFrame, models: Mapping[str, CharacterModel]) -> Data
                 bits = [CharacterModel(*arrays).bits(distinct) for arrays in shared.value]
                 entropies = np.array([np.add.reduceat(each[gram_of], offsets[rows]) for each in bits]) / symbols[rows]
                 best[rows], lowest[rows] = entropies.argmin(axis=0), entropies.min(axis=0)
-                # Neighbouring symbols are far from independent, so evidence is taken to grow with the root of the length.
+                # Symbols are far from independent, so evidence is taken to grow with the root of their number.
                 score[rows] = 1 / np.exp2((lowest[rows] - entropies) * np.sqrt(symbols[rows])).sum(axis=0)
             verdicts = [names.take(best), score, pa.array(lowest, from_pandas=True), symbols]
             yield pa.record_batch([*batch.drop_columns("text").columns, *verdicts], names=schema.names)
@@ -110,7 +112,8 @@ def _best_models(texts: DataFrame, models: Mapping[str, CharacterModel]) -> Data
 
 def _excess(typical: Mapping[str, float]) -> Column:
     """Bits per symbol above what is typical of the predicted language, discounted for short texts, which vary more."""
-    return (F.col("cross_entropy") - _of_language(typical)) * F.sqrt(F.col("symbols") / (F.col("symbols") + SETTLING_SYMBOLS))
+    symbols = F.col("symbols")
+    return (F.col("cross_entropy") - _of_language(typical)) * F.sqrt(symbols / (symbols + SETTLING_SYMBOLS))
 
 
 def _of_language(values: Mapping[str, float]) -> Column:

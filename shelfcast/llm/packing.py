@@ -116,7 +116,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packer: Pa
     """Encode each text with a `tokenizers` JSON file, append `end_id`, and pack all ids into sequences.
 
     A sequence has a unique `sequence_id`, `n_tokens`, the unpadded `ids` as little-endian unsigned 32-bit integers, and
-    its `pieces`: `doc_id`, `start` in the document, `length`, `doc_tokens` and `offset` in the sequence. Each id lies in
+    its `pieces`: `doc_id`, `start` in the document, `length`, `doc_tokens` and `offset` in the sequence. Each id is in
     exactly one piece. All sequences are full, except one at most for every `PARTITIONS_PER_MERGE` partitions.
 
     A null or empty text is just `end_id`, and a long one spans sequences. Repeated rows and rows with a null id are
@@ -186,5 +186,6 @@ def _close(window: Window) -> dict:
 def _reopen(sequence: dict, length: int) -> Window:
     window, ids = Window(sequence["sequence_id"], length), np.frombuffer(sequence["ids"], "<u4")
     for piece in sequence["pieces"]:
-        window.take(Piece(piece["doc_id"], piece["start"], piece["doc_tokens"], ids[piece["offset"] :][: piece["length"]]))
+        own = ids[piece["offset"] : piece["offset"] + piece["length"]]
+        window.take(Piece(piece["doc_id"], piece["start"], piece["doc_tokens"], own))
     return window

@@ -49,7 +49,7 @@ class Layout:
 class Parse:
     """The phrases of some texts, in text order.
 
-    An entry's closing trigger starts `at` a position of `data`. It stands for the suffixes that start from `far` down to
+    An entry's closing trigger starts `at` a position of `data`. It stands for the suffixes that start from `far` to
     `near` bytes before that: those whose first trigger it is, and that have a match's length left in their text.
     Entries that could hold equal matches have equal `keys`.
     """

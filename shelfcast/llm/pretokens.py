@@ -136,7 +136,8 @@ def _splits_at_words(settings: dict) -> bool:
         is_wordlike = token["content"].isalpha() or set(token["content"]) & set(" \n,.")
         if is_wordlike or token["single_word"] or token["lstrip"] or token["rstrip"]:
             return False
-    normalizers, splitters = _steps(settings["normalizer"], "normalizers"), _steps(settings["pre_tokenizer"], "pretokenizers")
+    normalizers = _steps(settings["normalizer"], "normalizers")
+    splitters = _steps(settings["pre_tokenizer"], "pretokenizers")
     if not splitters or splitters[-1]["type"] != "ByteLevel" or splitters[-1]["add_prefix_space"]:
         return False
     if splitters[-1].get("use_regex", True):

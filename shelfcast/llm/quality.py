@@ -143,7 +143,8 @@ def repeated_words(text: Column, width: int = REPEAT_WINDOW) -> Column:
             lambda hashed: F.transform(starts, lambda start: F.xxhash64(F.slice(hashed, start, width))),
         )
         none = (F.size(words) <= width) | (F.size(F.array_distinct(hashes)) == F.size(words) - width + 1)
-        return F.when(none, 0).otherwise(bind(bind(F.sort_array(F.transform(starts, window)), repeated_starts), covered))
+        repeated = bind(F.sort_array(F.transform(starts, window)), repeated_starts)
+        return F.when(none, 0).otherwise(bind(repeated, covered))
 
     return bind(_words(text), count)
 
@@ -153,7 +154,8 @@ def _judged(
 ) -> DataFrame:
     model = model or fit_quality_model(docs, rules)
     # A generator computes the counts once; as a projection they would be copied into every filter on them.
-    counts = F.struct(text_statistics(whole_text()).alias("counts"), repeated_words(whole_text()).alias("n_repeat_words"))
+    text = whole_text()
+    counts = F.struct(text_statistics(text).alias("counts"), repeated_words(text).alias("n_repeat_words"))
     measured = docs.select(F.struct(carried).alias("carried"), F.inline(F.array(counts)))
     n_words = F.col("n_words")
     verdicts = {

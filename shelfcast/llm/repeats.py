@@ -112,7 +112,8 @@ def _report_repeats(sent: pa.Table, layout: Layout) -> pa.Table:
     firsts = places[runs[:-1]]
     bounds = run_bounds(firsts >> 32)
     payloads = binary_array(np.column_stack([firsts, np.diff(runs)]).astype(np.uint32).ravel(), 2 * bounds)
-    return pa.table({"block": firsts[bounds[:-1]] >> 32, "bucket": sent["bucket"][: len(payloads)], "payload": payloads})
+    receivers = firsts[bounds[:-1]] >> 32
+    return pa.table({"block": receivers, "bucket": sent["bucket"][: len(receivers)], "payload": payloads})
 
 
 def _cut_repeats(block: pa.Table, messages: pa.Table, layout: Layout, crowd: int) -> pa.Table:

@@ -88,7 +88,7 @@ def find_secrets(text: Column, model: RandomnessModel, min_nats: float = MIN_NAT
 
     def ranked(matches: Column, rank: int, pattern: Pattern) -> Column:
         labels = F.lit(rank).alias("rank"), F.lit(pattern.kind).alias("kind")
-        return F.transform(matches, lambda match: F.struct(match["start"].alias("start"), *labels, match["end"].alias("end")))
+        return F.transform(matches, lambda found: F.struct(found.start.alias("start"), *labels, found.end.alias("end")))
 
     def all_spans(text: Column) -> Column:
         known = [ranked(_matches(text, pattern), rank, pattern) for rank, pattern in enumerate(KNOWN_PATTERNS)]
@@ -119,7 +119,8 @@ def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Data
     digest = F.sha2(F.col("id").cast("string"), 256)
     base64 = F.base64(F.unhex(digest))
     plain = F.regexp_replace(base64, "[^A-Za-z0-9]", "")
-    encodings = [digest, F.upper(digest), base64, F.translate(base64, "+/=", "-_"), plain, F.upper(plain), F.lower(plain)]
+    url_safe = F.translate(base64, "+/=", "-_")
+    encodings = [digest, F.upper(digest), base64, url_safe, plain, F.upper(plain), F.lower(plain)]
     secrets = spark.range(RANDOM_SAMPLES).select(F.explode(F.array(*encodings)).alias("token"))
 
     hashed = docs.select(F.xxhash64("text").alias("hash"), whole_text().alias("text"))
@@ -146,7 +147,7 @@ def _identifiers(words: Column) -> Column:
 
 
 def _matches(text: Column, pattern: Pattern) -> Column:
-    """The `start`, `end` and `token` of each secret. Ends are running totals of the matches and the gaps before them."""
+    """The `start`, `end` and `token` of each secret. Ends are running totals of matches and the gaps before them."""
 
     def span(match: Column, end: Column) -> Column:
         token = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
@@ -176,7 +177,8 @@ def _replace(text: Column, spans: Column, placeholder: str) -> Column:
 
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))
-            return F.when((at == 0) | (span["start"] > done), F.concat(between(done, span["start"]), F.lit(placeholder)))
+            opens_stretch = (at == 0) | (span["start"] > done)
+            return F.when(opens_stretch, F.concat(between(done, span["start"]), F.lit(placeholder)))
 
         return F.concat(F.array_join(F.transform(spans, up_to), ""), between(F.array_max(reach), F.size(characters)))
 

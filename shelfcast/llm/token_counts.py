@@ -22,11 +22,11 @@ BROADCAST_PRE_TOKEN_BYTES = 32
 """With `BROADCAST_PRE_TOKENS`, this bounds the broadcast to 22 MB."""
 
 _SLICE_BYTES = 4 * SLICE_BYTES
-_PARTIAL_SCHEMA = "doc_id bigint, n_bytes bigint, known bigint, rare array<struct<pre_token: string, frequency: bigint>>"
+_PARTIAL_SCHEMA = "doc_id bigint, n_bytes bigint, known bigint, rare array<struct<pre_token string, frequency bigint>>"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int = BROADCAST_PRE_TOKENS) -> DataFrame:
-    """`doc_id`, `n_bytes` (UTF-8) and `n_tokens` for each row, as the `tokenizers` JSON file would encode its whole text.
+    """`doc_id`, `n_bytes` (UTF-8) and `n_tokens` for each row, as a `tokenizers` JSON file encodes its whole text.
 
     No special tokens are added; their strings inside a text count as the tokenizer counts them. A null text is empty
     and has no tokens. Repeated rows and rows with a null id each get their own result. Other columns are ignored, and

@@ -65,12 +65,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     known = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int")).dropna()
     drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = drawn.orderBy(F.xxhash64("doc_id")).limit(training.max_documents)
-    texts = id_and_text(docs).join(F.broadcast(drawn), "doc_id").select(F.xxhash64("text").alias("key"), "toxic", "text")
+    texts = id_and_text(docs).join(F.broadcast(drawn), "doc_id")
+    texts = texts.select(F.xxhash64("text").alias("key"), "toxic", "text")
 
     def hash_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows, terms = _terms(batch["text"])
-            yield batch.set_column(2, "terms", list_array(terms.astype(np.int32), np.bincount(rows, minlength=len(batch))))
+            sizes = np.bincount(rows, minlength=len(batch))
+            yield batch.set_column(2, "terms", list_array(terms.astype(np.int32), sizes))
 
     hashed = texts.mapInArrow(hash_terms, "key bigint, toxic int, terms array<int>")
     hashed = materialize(hashed.dropDuplicates(["key", "toxic"]))

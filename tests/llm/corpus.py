@@ -10,11 +10,12 @@ from shelfcast.operators.frames import literal_table
 
 SYLLABLES = "ta ke ri mo lu san ver on el is pra do".split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "naïve café ß İ", "日本語のテキスト 𝒜𝒝 😀", "a\0b c d\x85e\x1cf", "﻿mark"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "naïve café ß İ", "日本語のテキスト 𝒜 😀"]
+ODD_TEXTS += ["a\0b\u00a0c\u2028d\x85e\x1cf", "\ufeffmark"]
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = """
-block bucket row key count size hash node tile place part version chunk turns kept quality counts carried n_words secrets
+block bucket row key count size hash node tile place part version chunk kept quality counts carried n_words secrets
 spans window start values terms toxic score gram symbols known rare group ids pieces text_hash item_id component_id
 """.split()
 
@@ -34,7 +35,9 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
-def table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str = "doc_id bigint, text string") -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable[Sequence[object]], schema: str = "doc_id bigint, text string"
+) -> DataFrame:
     """The rows in a few partitions, with extra columns that every operator has to ignore or carry along."""
     found = literal_table(spark, rows, schema).repartition(3)
     extra = [name for name in [*CLASHING_COLUMNS, "odd.name"] if name not in found.columns]

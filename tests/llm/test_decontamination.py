@@ -8,13 +8,15 @@ from tests.llm.corpus import ODD_TEXTS, prose, table
 from tests.support import assert_rows, query
 
 TEMPLATE = (
-    "{} walks {} {} to the market and buys some apples for {} each. Then {} gives half of them to {}, who lives {} {} away. "
+    "{} walks {} {} to the market and buys some apples for {} each. "
+    "Then {} gives half of them to {}, who lives {} {} away. "
     "How far does {} walk, and what does {} owe?"
 )
 QUESTION = TEMPLATE.format("Tom", 3, "miles", "$1.50", "Tom", "Mary", 7, "miles", "Tom", "Mary")
 SHORT = "Which planet has the most moons?"
 GERMAN = "Die Straße ist groß und weiß, aber niemand weiß wohin sie führt"
-ITEMS = [(1, QUESTION), (1, QUESTION), (2, SHORT), (None, GERMAN), (4, "Yes."), (5, None), (6, ""), (7, "1 2 3 4 5 6 7 8 9")]
+ITEMS = [(1, QUESTION), (1, QUESTION), (2, SHORT), (None, GERMAN)]
+ITEMS += [(4, "Yes."), (5, None), (6, ""), (7, "1 2 3 4 5 6 7 8 9")]
 
 
 def benchmark(spark, items=ITEMS):
@@ -36,7 +38,8 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
     ]
     docs = [(at, f"{prose(rng, 30)} {text} {prose(rng, 30)}") for at, text in enumerate(texts)]
     found = find_benchmark_items(table(spark, docs), benchmark(spark)).collect()
-    expected = [(0, 1, True, 0), (1, 1, True, 0), (2, 1, True, 7), (3, 1, False, 0), (4, 2, True, 0), (5, None, True, 0)]
+    expected = [(0, 1, True, 0), (1, 1, True, 0), (2, 1, True, 7), (3, 1, False, 0)]
+    expected += [(4, 2, True, 0), (5, None, True, 0)]
     assert_rows([(row.doc_id, row.item_id, row.coverage == 1, row.changed_slots) for row in found], expected)
 
 

@@ -29,7 +29,7 @@ def test_groups_and_links_are_exact_however_the_work_is_split(spark, threshold,
     texts = [edited(rng, popular, rng.randrange(6)) for _ in range(120)]
     texts += [f"{passage} {prose(rng, rng.randrange(20))}" for _ in range(60)]
     texts += [numbered(start, start + 60) for start in range(0, 200, 5)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\tTWO\n", "two one", "É a", "é a", "a a a a a", "a a a a a a a", "a a a a"]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\tTWO\n", "two one", "É a", "é a", "a " * 5, "a " * 7, "a " * 4]
     docs = list(zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts))
     found = jaccard_groups(table(spark, docs), float(threshold), width, **sizes)
     assert_rows(found, brute_force.jaccard_groups(docs, threshold, width))

@@ -27,7 +27,8 @@ LANGUAGES = {"aa": SYLLABLES, "bb": [syllable[::-1] for syllable in SYLLABLES],
 def identifier(spark):
     rng = random.Random(1)
     docs = [(at, prose(rng, rng.randrange(5, 80), LANGUAGES[lang]), lang) for at, lang in enumerate([*LANGUAGES] * 400)]
-    return fit_languages(table(spark, [*docs, docs[0], (None, "unknown", None), (-1, None, "aa"), (-2, "123", "dd")], SCHEMA))
+    docs += [docs[0], (None, "unknown", None), (-1, None, "aa"), (-2, "123", "dd")]
+    return fit_languages(table(spark, docs, SCHEMA))
 
 
 def test_probabilities_follow_interpolated_kneser_ney(spark):
@@ -44,7 +45,8 @@ def test_probabilities_follow_interpolated_kneser_ney(spark):
             return 2**-16
         seen = counts[len(gram)]
         once, twice = (list(seen.values()).count(times) + 1 for times in (1, 2))
-        discount, siblings = once / (once + 2 * twice), [count for other, count in seen.items() if other[:-1] == gram[:-1]]
+        discount = once / (once + 2 * twice)
+        siblings = [count for other, count in seen.items() if other[:-1] == gram[:-1]]
         lower = probability(gram[1:])
         return (max(seen[gram] - discount, 0) + discount * len(siblings) * lower) / sum(siblings) if siblings else lower
 
@@ -58,7 +60,8 @@ def test_a_pruned_model_is_bounded_and_still_adds_up_to_one(spark):
     model = fit_languages(docs, max_grams=200).models["aa"]
     assert 100 < len(model.grams) <= 200
     for gram in character_grams(pa.array(["take sanver qq"]))[0]:
-        assert np.exp2(-model.bits(gram >> 16 << 16 | np.arange(1, 2**16, dtype=np.uint64))).sum() == pytest.approx(1, abs=1e-4)
+        continuations = gram >> 16 << 16 | np.arange(1, 2**16, dtype=np.uint64)
+        assert np.exp2(-model.bits(continuations)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_unseen_texts_are_identified_and_gibberish_is_rejected(spark, identifier):
@@ -86,4 +89,5 @@ def test_the_job_is_accurate_on_held_out_documents(spark, medium_data):
     langs = dict(query(medium_data, "SELECT doc_id, lang FROM documents").fetchall())
     found = jobs.language_predictions(spark, medium_data).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
-    assert len(found) == len(langs) and fmean(row.lang_pred == langs[row.doc_id] for row in found if row.held_out) > 0.98
+    assert len(found) == len(langs)
+    assert fmean(row.lang_pred == langs[row.doc_id] for row in found if row.held_out) > 0.98

@@ -19,7 +19,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 def test_counts_on_odd_texts(spark):
     rng = random.Random(1)
     window, long = " ".join("abcdefgh"), prose(rng, 50_000)
-    texts = [*ODD_TEXTS, window, "a " * 8, "a " * 9, f"{window} x {window}", "a\n \na\n \na\r\n#*$%&|<>!", long + " " + long[:900]]
+    texts = [*ODD_TEXTS, window, "a " * 8, "a " * 9, f"{window} x {window}", "a\n \na\n \na\r\n#*$%&|<>!"]
+    texts += [f"{long} {long[:900]}"]
     texts += ["".join(rng.choices(["a ", "b ", "a\n", "é<\t"], k=rng.randrange(200))) for _ in range(100)]
     docs = [*enumerate(texts), (0, window), (0, window), (None, window)]
     found = score_quality(table(spark, docs)).select("doc_id", *COUNTS)
@@ -29,7 +30,8 @@ def test_counts_on_odd_texts(spark):
 def test_accuracies_are_recovered_without_labels(spark):
     rng, accuracies = random.Random(2), [0.97, 0.9, 0.8, 0.65, 0.6, 0.6]
     truths = rng.choices([GOOD, BAD], [3, 1], k=20_000)
-    rows = [[rng.choices([truth, -truth, ABSTAIN], [right, 1 - right, 0.3])[0] for right in accuracies] for truth in truths]
+    chances = [[right, 1 - right, 0.3] for right in accuracies]
+    rows = [[rng.choices([truth, -truth, ABSTAIN], weights)[0] for weights in chances] for truth in truths]
     votes = literal_table(spark, rows, ", ".join(f"rule{at} int" for at in range(len(accuracies))))
     model = fit_label_model(votes, list(map(F.col, votes.columns)))
     assert model.accuracies == pytest.approx(accuracies, abs=0.02)

@@ -53,7 +53,8 @@ def test_odd_rows_copies_and_crowded_triggers(spark, match, block_bytes):
     texts += [*ODD_TEXTS, "a" * 700, "a" * 130, "ab" * 200, "ba" * 90, "\0" * 200, "\0" * 150, "😀" * 70, "x" + "😀" * 40]
     docs = list(zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts))
     twice, unnamed = (3, prose(rng, 40)), (None, prose(rng, 40))
-    assert_exact(spark, [*docs, twice, twice, (3, original), unnamed, unnamed, (None, original)], match, block_bytes=block_bytes)
+    docs += [twice, twice, (3, original), unnamed, unnamed, (None, original)]
+    assert_exact(spark, docs, match, block_bytes=block_bytes)
 
 
 def test_a_text_far_longer_than_a_block(spark):
@@ -70,6 +71,9 @@ def test_nothing_to_compare(spark, docs):
 def test_the_job_is_exact_and_shuffles_the_texts_once(spark, small_data):
     found = jobs.repeated_passages(spark, small_data)
     expected = brute_force.repeats(query(small_data, "SELECT doc_id, text FROM documents").fetchall())
-    digests = [(key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for key, size, spans, kept in expected]
+    digests = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in expected
+    ]
     assert_rows(found, digests)
     assert plan_of(found).partition("Initial Plan")[0].count("FileScan") == 1

@@ -19,7 +19,8 @@ from tests.llm.corpus import ODD_TEXTS, prose, table
 from tests.support import assert_rows, query
 
 TOKENIZERS = [jobs.PACKING_TOKENIZER, jobs.COUNTING_TOKENIZER]
-FRAGMENTS = [*"   \n\n\t\r,.'!1é́  　\x85\x1cΣİß語😀<|", "'s", "'ll", "a", " où", "й", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"   \n\n\t\r,.'!1é́\xa0 　\x85\x1cΣİß語😀<|"]
+FRAGMENTS += ["'s", "'ll", "a", " où", "й", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def encoded(name: str, texts: list[str | None]) -> list[list[int]]:
