@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import MAX_CONCURRENT_JOBS, map_concurrently
 from shelfcast.functions.numbers import total, unlog_scale, weighted_mean
-from shelfcast.models.encoding import ENCODED, PART, PARTS, InputEncoding
+from shelfcast.models.encoding import ENCODED, PART, PARTS, VECTOR, InputEncoding
 from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.splits import in_training
 from shelfcast.scratch import temporary_table
@@ -131,15 +133,31 @@ def _fit(features: FeatureTable, examples: DataFrame, experiment: Experiment) ->
     if not train_rows:
         return untrained
 
-    # Split points come from a sample of each partition, so the rows alone decide how they are arranged.
     order = F.xxhash64(*examples.drop("y").columns).alias("order")
     encoded = untrained.encode(examples).select(ENCODED, F.col("y").alias("label"), "weight", order)
-    tasks = max(math.ceil(n_examples * encoding.width / TASK_CELLS), 1)
-    arranged = encoding.with_vector(encoded.repartition(tasks, "order").sortWithinPartitions("order", "label"))
+    learner, estimator, width = experiment.learner, experiment.learner, encoding.width
+    if isinstance(learner, BoostedTrees):
+        estimator = boosted_trees(learner, train_rows, experiment.seed)
+        if one_hot:
+            slicer = _possible_splits(encoding.with_vector(encoded), encoding, learner.min_leaf_rows)
+            estimator = Pipeline(stages=[slicer, estimator.setFeaturesCol(slicer.getOutputCol())])
+            width = len(slicer.getIndices())
+
+    # Split points come from a sample of each partition, so the rows alone decide how they are arranged.
+    tasks = max(math.ceil(n_examples * width / TASK_CELLS), 1)
+    arranged = encoded.repartition(tasks, "order").sortWithinPartitions("order", "label")
+    return replace(untrained, model=estimator.fit(encoding.with_vector(arranged)))
 
-    learner = experiment.learner
-    estimator = boosted_trees(learner, train_rows, experiment.seed) if isinstance(learner, BoostedTrees) else learner
-    return replace(untrained, model=estimator.fit(arranged))
+
+def _possible_splits(vectors: DataFrame, encoding: InputEncoding, min_leaf_rows: int) -> VectorSlicer:
+    """Spare the trees testing, at every node, splits that their own leaf size forbids. The trees come out the same.
+
+    An indicator that is set in fewer training rows than a leaf needs would leave one side of any split too small.
+    """
+    sums = vectors.agg(Summarizer.sum(F.col(VECTOR), F.col("weight").cast("double"))).first()[0]
+    first_indicator = encoding.width - encoding.n_levels
+    possible = [at for at, rows in enumerate(sums.toArray()) if at < first_indicator or rows > min_leaf_rows - 0.5]
+    return VectorSlicer(inputCol=VECTOR, outputCol="splittable", indices=possible or [0])
 
 
 def _categorical(features: FeatureTable, experiment: Experiment) -> list[str]:

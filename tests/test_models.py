@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import BoostedTrees, Experiment, FeatureSet
 from shelfcast.models import encoding
+from shelfcast.models import forecaster as fitting
 from shelfcast.models.backtest import fit_folds, prediction_table, score_folds
 from shelfcast.models.encoding import ENCODED, FEW_LEVELS, PRIOR_ROWS, VECTOR, InputEncoding
 from shelfcast.models.forecaster import fit_forecaster
@@ -92,6 +93,16 @@ def test_one_hot_vectors_have_an_indicator_for_each_training_value(spark):
     assert sorted(indicators[:2]) == [[0, 1], [1, 0]] and indicators[2:] == [[0, 0]] * 2
 
 
+def test_skipping_indicators_too_rare_for_a_leaf_changes_no_prediction(spark, monkeypatch):
+    rows = [("201401", size, size**2 / 100) for size in range(17, 24) for _ in range(size)]
+    table = FeatureTable(literal_table(spark, rows, "period string, shop_id int, y double"))
+    experiment, shops, possible = replace(QUICK, encoding="one_hot"), table.series.distinct(), fitting._possible_splits
+    skipping = fit_forecaster(table, FOLD, experiment).predict(shops).collect()
+    monkeypatch.setattr(fitting, "_possible_splits", lambda vectors, fitted, _: possible(vectors, fitted, 0))
+    assert_rows(fit_forecaster(table, FOLD, experiment).predict(shops), skipping)
+    assert len({row.predicted for row in skipping}) == 5
+
+
 def test_a_stored_model_predicts_the_same_and_refuses_rows_without_its_inputs(spark, planted, output_dir):
     scaler = StandardScaler(inputCol=VECTOR, outputCol="scaled")
     stages = [scaler, LinearRegression(featuresCol="scaled", regParam=1e-6)]
