@@ -19,8 +19,8 @@ PRIOR_ROWS = 10
 PRIOR_ACCURACY = 0.9
 """Each rule starts as if it had voted on `PRIOR_ROWS` rows of each class with this accuracy."""
 
-MAX_FALSE_ALARMS = 0.05
-"""No rule is believed to object to more than this share of the good rows."""
+MIN_UNOPPOSED_SHARE = 0.1
+"""At least this share of the good rows is believed to pass every rule."""
 
 _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-9
@@ -48,7 +48,7 @@ def fit_label_model(rows: DataFrame, votes: Sequence[Column]) -> LabelModel:
 
     Free estimates would split even a flawless corpus, or a worthless one, into two classes. So a vote never counts for
     its opposite, an abstention counts for nothing, a row that no rule objects to is at least as likely good as bad, and
-    `MAX_FALSE_ALARMS` holds.
+    there are no more good rows than `MIN_UNOPPOSED_SHARE` allows.
     """
     if len(votes) > MAX_RULES:
         raise ValueError(f"at most {MAX_RULES} rules can vote")
@@ -58,13 +58,14 @@ def fit_label_model(rows: DataFrame, votes: Sequence[Column]) -> LabelModel:
     cast = np.stack([patterns == BAD, patterns == GOOD], axis=2).astype(float)
     assumed = PRIOR_ROWS * np.array([1 - PRIOR_ACCURACY, PRIOR_ACCURACY])
 
+    most_good = counts[(patterns != BAD).all(axis=1)].sum() / MIN_UNOPPOSED_SHARE
     is_good = _sigmoid(patterns.sum(axis=1))
     for _ in range(_MAX_ITERATIONS):
-        good, bad = counts * is_good, counts * (1 - is_good)
+        good = counts * is_good * min(1, most_good / max(counts @ is_good, _TOLERANCE))
+        bad = counts - good
         on_good, on_bad = np.tensordot(good, cast, 1) + assumed, np.tensordot(bad, cast, 1) + assumed[::-1]
-        if_good = np.minimum(on_good / (good.sum() + PRIOR_ROWS), [MAX_FALSE_ALARMS, 1])
-        weights = np.clip(np.log(if_good / (on_bad / (bad.sum() + PRIOR_ROWS))), [-np.inf, 0], [0, np.inf])
-        prior = max(np.log((good.sum() + PRIOR_ROWS) / (bad.sum() + PRIOR_ROWS)), 0.0)
+        odds = np.log((good.sum() + PRIOR_ROWS) / (bad.sum() + PRIOR_ROWS))
+        prior, weights = max(odds, 0.0), np.clip(np.log(on_good / on_bad) - odds, [-np.inf, 0], [0, np.inf])
         before, is_good = is_good, _sigmoid(prior + np.tensordot(cast, weights, 2))
         if np.allclose(before, is_good, rtol=0, atol=_TOLERANCE):
             break
