@@ -44,7 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         experiment = _experiment(options, wanted["experiment"].default if "experiment" in wanted else Experiment())
     except ValueError as error:
         parser.error(str(error))
-    offered = vars(options) | {"experiment": experiment, "calendar": experiment.calendar, "folds": experiment.folds}
+    calendar = experiment.calendar if options.history_start or options.forecast_period else None
+    offered = vars(options) | {"experiment": experiment, "calendar": calendar, "folds": experiment.folds}
     arguments = {name: value for name, value in offered.items() if name in wanted and value is not None}
 
     result = job(build_session(options.master), **arguments)
