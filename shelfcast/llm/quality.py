@@ -18,6 +18,9 @@ MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEATED_PERCENT = 30
 
+# These spans add up to one less than the window. The multiplier keeps a 32-bit hash within 63 bits after all of them.
+_DOUBLING_SPANS, _HASH_MULTIPLIER = [1, 2, 4], 1021
+
 _WORD = r"[^\x20\x09-\x0D]+"
 _LETTERLESS_WORD = r"\s[^\s\p{L}\p{N}]++(?!\S)"
 
@@ -47,7 +50,6 @@ RULES = (
     Rule("long_words", "word_chars", "n_words", bad_above=12),
     Rule("short_words", "n_words", "word_chars", bad_above=1 / 3),
     Rule("stutter", "n_stutter_words", "n_words", bad_above=0.2, good_up_to=0.05),
-    Rule("repeated_pairs", "n_repeat_pairs", "n_words", bad_above=0.5, good_up_to=0.2),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", bad_above=0.3),
 )
 
@@ -55,7 +57,7 @@ RULES = (
 def score_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5, model: LabelModel | None = None
 ) -> DataFrame:
-    """For each row: `doc_id`, its `text_statistics`, `n_repeat_words`, `base_failed`, `quality` and `kept`.
+    """For each row: `doc_id`, its `text_statistics`, `base_failed`, `quality` and `kept`.
 
     `quality` is the posterior probability of a good document under `model`, by default `fit_quality_model` of `docs`.
     A document is kept if that reaches `min_probability` and it has not `base_failed`, by having fewer than `MIN_WORDS`
@@ -76,23 +78,22 @@ def keep_quality(
 
 def fit_quality_model(docs: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
     """The weights and accuracies of the rules, in their order, estimated from their votes on all of `docs`."""
-    measured = docs.select(F.inline(F.array(text_statistics(whole_text()))))
+    measured = docs.select(F.inline(F.array(text_statistics(whole_text(), with_repeats=False))))
     return fit_label_model(measured, [rule.vote() for rule in rules])
 
 
-def text_statistics(text: Column) -> Column:
+def text_statistics(text: Column, with_repeats: bool = True) -> Column:
     """A struct of counts over a non-null text, whose words are separated by ASCII white space.
 
     - `n_words`, and `word_chars`, the code points in them;
     - `n_symbols` (any of `#*$%&|<>`), `n_marks` (neither letter nor digit), `n_capitals`, `n_digits`, `n_exclamations`;
     - `n_lines` that have a word, and `n_dup_lines`, those equal to an earlier one;
     - `n_letterless_words`, without letter or digit, and `n_stutter_words`, equal to the word before;
-    - `n_repeat_pairs`, pairs of neighbouring words equal to an earlier pair.
+    - if `with_repeats`, the costly `n_repeat_words`, which no rule votes on.
     """
 
     def measure(parts: Column) -> Column:
         words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
-        pairs = F.transform(words, lambda word, at: F.xxhash64(F.get(words, at - 1), word))
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -105,7 +106,7 @@ def text_statistics(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_letterless_words": parts["letterless"],
             "n_stutter_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
-            "n_repeat_pairs": F.size(words) - F.size(F.array_distinct(pairs)),
+            **({"n_repeat_words": repeated_words(words)} if with_repeats else {}),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
@@ -120,8 +121,9 @@ def text_statistics(text: Column) -> Column:
     return bind(bind(text, split), measure)
 
 
-def repeated_words(text: Column, width: int = REPEAT_WINDOW) -> Column:
-    """How many words lie in a window of `width` words that the text has twice or more, the first time included."""
+def repeated_words(words: Column) -> Column:
+    """How many of the `words` lie in a window of `REPEAT_WINDOW` that comes twice or more, the first time included."""
+    width = REPEAT_WINDOW
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(width))))
@@ -132,21 +134,20 @@ def repeated_words(text: Column, width: int = REPEAT_WINDOW) -> Column:
 
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
-    def count(words: Column) -> Column:
-        def window(start: Column) -> Column:
-            return F.struct(F.array_join(F.slice(words, start, width), " ").alias("text"), start.alias("start"))
+    def window(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, start, width), " ").alias("text"), start.alias("start"))
 
-        # Hashes show that most texts have no repeat at all, which spares them the sort.
-        starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-        hashes = bind(
-            F.transform(words, lambda word: F.xxhash64(word)),
-            lambda hashed: F.transform(starts, lambda start: F.xxhash64(F.slice(hashed, start, width))),
-        )
-        none = (F.size(words) <= width) | (F.size(F.array_distinct(hashes)) == F.size(words) - width + 1)
-        repeated = bind(F.sort_array(F.transform(starts, window)), repeated_starts)
-        return F.when(none, 0).otherwise(bind(repeated, covered))
+    def widen(hashes: Column, span: Column) -> Column:
+        later = F.slice(hashes, span + 1, F.size(hashes))
+        return F.transform(later, lambda second, at: hashes[at] * (_HASH_MULTIPLIER - span * span) + second)
 
-    return bind(_words(text), count)
+    # Hashes of windows, doubled in width at each step, show that most texts have no repeat and spare them the sort.
+    word_hashes = F.transform(words, lambda word: F.crc32(word.cast("binary")))
+    hashes = F.aggregate(F.lit(_DOUBLING_SPANS), word_hashes, widen)
+    n_windows = F.size(words) - width + 1
+    repeated = bind(F.sort_array(F.transform(F.sequence(F.lit(1), n_windows), window)), repeated_starts)
+    is_unique = (n_windows <= 1) | (F.size(F.array_distinct(hashes)) == n_windows)
+    return F.when(is_unique, 0).otherwise(bind(repeated, covered))
 
 
 def _judged(
@@ -154,15 +155,13 @@ def _judged(
 ) -> DataFrame:
     model = model or fit_quality_model(docs, rules)
     # A generator computes the counts once; as a projection they would be copied into every filter on them.
-    text = whole_text()
-    counts = F.struct(text_statistics(text).alias("counts"), repeated_words(text).alias("n_repeat_words"))
-    measured = docs.select(F.struct(carried).alias("carried"), F.inline(F.array(counts)))
+    measured = docs.select(carried, F.inline(F.array(text_statistics(whole_text()))))
     n_words = F.col("n_words")
     verdicts = {
         "base_failed": (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words),
         "quality": model.probability([rule.vote() for rule in rules]),
     }
-    judged = measured.select("carried.*", "counts.*", "n_repeat_words").withColumns(verdicts)
+    judged = measured.withColumns(verdicts)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_probability))
 
 
