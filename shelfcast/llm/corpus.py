@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.session import apply_defaults
 from shelfcast.sources import files
 
 LEVELS_PER_DOUBLING = 8
@@ -23,6 +24,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 4 MB at a time, unless a size was chosen. A batch is held several times, off heap."""
+    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def most_frequent(rows: DataFrame, count: str, limit: int) -> DataFrame:
     """The rows whose positive `count` reaches the lowest threshold that leaves at most `limit` of them.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import list_array, offsets_of, text_slices
-from shelfcast.llm.corpus import id_and_text, whole_text
+from shelfcast.llm.corpus import id_and_text, prefer_small_batches, whole_text
 from shelfcast.llm.templates import Lexicon, Slot, Templates
 from shelfcast.scratch import materialize
 
@@ -53,6 +53,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     whole. Repeated rows count once, and null is an id like any other. Other columns are ignored. If either table is
     empty, so is the result.
     """
+    prefer_small_batches(docs.sparkSession)
     lexicon = Lexicon.english()
     item_windows = materialize(_item_windows(benchmark, lexicon, matching))
     hits = _document_windows(docs, item_windows, lexicon).join(item_windows, "window")

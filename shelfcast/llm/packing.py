@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.arrays import SLICE_BYTES, text_slices
-from shelfcast.llm.corpus import id_and_text
+from shelfcast.llm.arrays import SLICE_BYTES, release_memory, text_slices
+from shelfcast.llm.corpus import id_and_text, prefer_small_batches
 from shelfcast.llm.pretokens import SharedTokenizer
 from shelfcast.scratch import materialize
 
 ID_BYTES = 4
-PARTITIONS_PER_MERGE = 32
+PARTITIONS_PER_MERGE = 8
 REMEMBERED_BYTES = 1 << 25
 """A task forgets the pre-tokens that it has encoded once they take this much memory."""
 
@@ -123,6 +123,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packer: Pa
     packed like any other. Which documents share a sequence depends on the order and partitions of the input. Other
     columns are ignored, and an empty table gives an empty result.
     """
+    prefer_small_batches(docs.sparkSession)
     tokenizer = SharedTokenizer.from_file(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packer: Pa
         return _sequences(packer.pack(_encode(batches, tokenizer, end_id), sequence_ids))
 
     def merge(leftovers: pa.Table) -> pa.Table:
+        release_memory()
         windows = (_reopen(sequence, packer.length) for sequence in leftovers.to_pylist())
         return pa.Table.from_batches(_sequences(packer.merge(windows)), _SEQUENCE)
 
@@ -156,6 +158,7 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, end_i
     for batch in text_slices(batches, 2 * SLICE_BYTES):
         if known.nbytes + known_ids.nbytes > REMEMBERED_BYTES:
             known, known_ids = known[:0], known_ids[:0]
+        release_memory()
         texts = tokenizer.pre_tokenize(batch["text"])
         places = pc.index_in(texts.distinct, known).fill_null(-1).to_numpy().copy()
         new = texts.distinct.filter(places < 0)
