@@ -22,6 +22,11 @@ class Examples:
     def sum_by_feature(self, of_row: np.ndarray, features: int) -> np.ndarray:
         return np.bincount(self.features, of_row[self.rows], features)
 
+    def thinned(self, dropout: float, rng: np.random.Generator) -> "Examples":
+        """Each example without a random share of its features, anywhere from none to `dropout`."""
+        stays = rng.random(len(self.rows)) >= rng.uniform(0, dropout, self.count)[self.rows]
+        return Examples(self.count, self.rows[stays], self.features[stays])
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -36,25 +41,37 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, examples: Examples, labels: np.ndarray, features: int, rank: int, steps: int, penalty: float, seed: int
+        cls,
+        examples: Examples,
+        labels: np.ndarray,
+        features: int,
+        rank: int,
+        steps: int,
+        penalty: float,
+        dropout: float,
+        seed: int,
     ) -> "FactorizationMachine":
-        """Minimise the logistic loss with Adam over all examples at once, so their order doesn't matter.
+        """Minimise the logistic loss with Adam over all examples at once.
 
         Weights and factors pay `penalty` times their absolute values and squares respectively. That zeroes the weights
         of features that merely accompany the telling ones, and leaves to the factors only what weights can't express.
+
+        Features that mostly come together would share one weight among them, and each be too weak by itself. So every
+        step sees the examples `thinned` anew (dropout; Wager, Wang and Liang, 2013).
         """
         prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
-        factors = np.random.default_rng(seed).normal(0, _INITIAL_SPREAD, rank * features)
-        values = np.concatenate([[prior], np.zeros(features), factors])
+        rng = np.random.default_rng(seed)
+        values = np.concatenate([[prior], np.zeros(features), rng.normal(0, _INITIAL_SPREAD, rank * features)])
         weights, factors = values[1 : features + 1], values[features + 1 :].reshape(rank, features)
         direction, scale = np.zeros_like(values), np.zeros_like(values)
 
         for step in range(1, steps + 1 if features else 0):
-            predicted, sums = cls(values[0], weights, factors)._forward(examples)
+            seen = examples.thinned(dropout, rng)
+            predicted, sums = cls(values[0], weights, factors)._forward(seen)
             errors = predicted - labels
-            by_weight = examples.sum_by_feature(errors, features)
+            by_weight = seen.sum_by_feature(errors, features)
             by_factor = [
-                examples.sum_by_feature(errors * total, features) + factor * (2 * penalty - by_weight)
+                seen.sum_by_feature(errors * total, features) + factor * (2 * penalty - by_weight)
                 for total, factor in zip(sums, factors)
             ]
             gradient = np.concatenate([[errors.sum()], by_weight, *by_factor])

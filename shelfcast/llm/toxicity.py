@@ -35,7 +35,8 @@ class Training:
 
     At most `max_documents` labelled documents are drawn, by the hashes of their ids. Of their terms, the `max_terms`
     most telling ones are used, if their G statistic against the label reaches `min_evidence` (11 is p = 0.001). If
-    the documents have over `max_entries` such terms in all, they are thinned evenly to about that many.
+    the documents have over `max_entries` such terms in all, they are thinned evenly to about that many. The other
+    settings are those of `FactorizationMachine.fit`; more `dropout` finds fainter cases, but flags more clean texts.
     """
 
     max_documents: int = 50_000
@@ -45,6 +46,7 @@ class Training:
     rank: int = 4
     steps: int = 150
     penalty: float = 0.2
+    dropout: float = 0.2
     seed: int = 0
 
 
@@ -78,7 +80,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     hashed = materialize(hashed.dropDuplicates(["key", "toxic"]))
     terms, entries = _telling_terms(hashed, training)
     examples, toxic = _gather_examples(hashed, terms, share=training.max_entries / max(entries, 1))
-    settings = training.rank, training.steps, training.penalty, training.seed
+    settings = training.rank, training.steps, training.penalty, training.dropout, training.seed
     return ToxicityModel(terms, FactorizationMachine.fit(examples, toxic, len(terms), *settings))
 
 

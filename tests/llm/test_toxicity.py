@@ -40,6 +40,22 @@ def test_factors_learn_pairs_that_weights_alone_cannot(spark):
     assert accuracy(rank=4) > 0.99 and accuracy(rank=0) < 0.92
 
 
+def test_dropout_finds_more_cases_that_are_fainter_than_those_learned_from():
+    rng, toxic = np.random.default_rng(4), np.arange(1000) < 300
+
+    def examples(share_of_insults: float) -> Examples:
+        return Examples(len(toxic), *np.nonzero(rng.random((len(toxic), 10)) < share_of_insults * toxic[:, None]))
+
+    def n_found(dropout: float) -> int:
+        machine = FactorizationMachine.fit(blatant, toxic, 10, rank=4, steps=150, penalty=0.2, dropout=dropout, seed=0)
+        is_flagged = machine.probabilities(faint) >= 0.5
+        assert not is_flagged[~toxic].any()
+        return is_flagged.sum()
+
+    blatant, faint = examples(0.8), examples(0.3)
+    assert n_found(0) < n_found(Training.dropout) < n_found(0.9)
+
+
 def test_odd_rows_and_labels(spark):
     rng = random.Random(3)
     known = [(at, f"{prose(rng, 20)} {'Grubby' * (at % 4 == 0)}") for at in range(200)]
