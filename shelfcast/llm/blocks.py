@@ -5,11 +5,12 @@ distinct keys to buckets as packed arrays, and gets back one byte for each, in t
 block to its bucket however frequent it is, as in a partial aggregation.
 
 A key costs about five shuffled bytes while a block has many more keys than there are buckets, and at worst a shuffle
-row of its own, as in a plain `groupBy`. So a very large corpus wants the largest blocks that its executors can hold.
+row of its own, as in a plain `groupBy`. So blocks grow with the corpus, as far as a small executor can hold them.
 
 A block's content depends only on the ids, so a task that is run again after a lost executor sends the same arrays.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import binary_array, run_bounds, text_bytes
 from shelfcast.llm.corpus import id_and_text
 
-BLOCK_BYTES = 1 << 21
-"""Text in a block. A task needs some 50 times as much memory; larger blocks make fewer, fuller shuffle rows."""
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 1 << 21, 1 << 23
+"""The text in a block, unless the caller chooses. A task needs some 50 times as much memory."""
+
+TEXT_BYTES_PER_MESSAGE = 1 << 11
+"""A message with the keys of this much text is large enough for its shuffle row to cost little."""
 
 MESSAGE_SCHEMA = "block bigint, bucket bigint, payload binary"
 
@@ -32,20 +36,23 @@ _STEPS_PER_DOUBLING = 4
 
 @dataclass(frozen=True)
 class Blocks:
-    """`rows` of `block`, `doc_id` and `text`, in `count` blocks. There are as many buckets as blocks.
+    """`rows` of `block`, `doc_id` and `text`, in `count` blocks of about `size` bytes. There are as many buckets.
 
     All passes over the blocks within one query read the same shuffle of the texts.
     """
 
     rows: DataFrame
     count: int
+    size: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-        """Deal documents out by id, so that copies and sources spread evenly."""
-        size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-        count = size // block_bytes + 1
-        return cls(id_and_text(docs).select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block"), "*"), count)
+    def of(cls, docs: DataFrame, block_bytes: int | None = None) -> "Blocks":
+        """Deal documents out by id, so that copies and sources spread evenly. The default is `block_size`."""
+        total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+        size = block_bytes or block_size(total)
+        count = total // size + 1
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block")
+        return cls(id_and_text(docs).select(block, "*"), count, size)
 
     def census(self, tally: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Messages for `census_counts`. `tally` gives a block's ascending distinct 64-bit keys and their counts."""
@@ -75,6 +82,11 @@ class Blocks:
         return self.rows.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(deliver, schema)
 
 
+def block_size(corpus_bytes: int) -> int:
+    """The smallest block, within the bounds, that has `TEXT_BYTES_PER_MESSAGE` for each bucket."""
+    return min(max(math.isqrt(corpus_bytes * TEXT_BYTES_PER_MESSAGE), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+
+
 def census_counts(messages: pa.Table) -> np.ndarray:
     """The corpus-wide count of each of a block's keys, rounded up by less than a fifth; 1 means exactly once.
 

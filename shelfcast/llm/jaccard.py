@@ -30,7 +30,7 @@ from shelfcast.llm.arrays import (
     run_bounds,
     text_bytes,
 )
-from shelfcast.llm.blocks import BLOCK_BYTES, Blocks, census_counts
+from shelfcast.llm.blocks import Blocks, census_counts
 from shelfcast.llm.components import lowest_reachable, smallest_reachable
 from shelfcast.llm.corpus import whole_text
 from shelfcast.llm.signature_tree import Level, leaves, similar_pairs
@@ -49,7 +49,7 @@ def jaccard_groups(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of `threshold` or more.

@@ -28,7 +28,7 @@ from shelfcast.llm.arrays import (
     run_bounds,
     text_bytes,
 )
-from shelfcast.llm.blocks import BLOCK_BYTES, MESSAGE_SCHEMA, Blocks, bucket_bounds, census_counts
+from shelfcast.llm.blocks import MESSAGE_SCHEMA, Blocks, bucket_bounds, census_counts
 from shelfcast.llm.prefix_free import MIN_MATCH_BYTES, Layout, Parse, corpus_order
 from shelfcast.operators.frames import labelled, stack
 
@@ -37,7 +37,7 @@ _BLOCK_BYTES_PER_CROWD_ENTRY = 256
 _RECORDS_PER_SORT = 1 << 13
 
 
-def remove_repeats(docs: DataFrame, match_bytes: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, match_bytes: int = 50, block_bytes: int | None = None) -> DataFrame:
     """Remove every byte covered by a string of `match_bytes` that also occurs in a document with a smaller `doc_id`.
 
     Texts are UTF-8 bytes, matches never cross documents, and all are judged on the input. Each row of `docs` gives a
@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 50, block_bytes: int = BL
     if match_bytes < MIN_MATCH_BYTES:
         raise ValueError(f"match_bytes must be at least {MIN_MATCH_BYTES}")
     layout, blocks = Layout(match_bytes), Blocks.of(docs, block_bytes)
-    crowd = blocks.count + block_bytes // _BLOCK_BYTES_PER_CROWD_ENTRY
+    crowd = blocks.count + blocks.size // _BLOCK_BYTES_PER_CROWD_ENTRY
 
     def sort_bucket(sent: pa.Table) -> pa.Table:
         return _report_repeats(sent, layout)
