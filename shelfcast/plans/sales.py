@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import run_concurrently
 from shelfcast.functions.numbers import clip, total
 from shelfcast.operators.frames import labelled, stack
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.profiling import missing_values
-from shelfcast.operators.sales import in_history, monthly_totals, rejected_sales, type_sales, valid_sales
+from shelfcast.operators.sales import in_history, monthly_totals, type_sales
 from shelfcast.scratch import output_folder
 from shelfcast.settings import SERIES_KEY, Calendar
 from shelfcast.sources.inputs import load_keys, load_panel, load_sales
@@ -19,17 +18,19 @@ AUDITED_TABLES = ("daily_sales", "item_catalog", "shops", "item_categories", "fo
 
 
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Write the valid sales as a typed table and the others to the quarantine; return both, with `reject_reason`.
+    """Write the table `typed_sales`, copy its invalid rows to the quarantine, and return all with `reject_reason`.
+
+    The sales are read and parsed once. The table is partitioned by `validity`, so a reader of the `valid` sales opens
+    no file of the `rejected` ones, and the quarantine opens only those.
 
     With `strict`, an unreadable date stops the job instead, before either table is published.
     """
     raw, output_dir = read_table(spark, data_dir, "daily_sales"), output_folder(spark, output_dir)
-    writes = (
-        lambda: quarantine(rejected_sales(raw, strict), output_dir, "daily_sales"),
-        lambda: publish(valid_sales(raw), output_dir, "valid_sales"),
-    )
-    rejected, valid = [write() for write in writes] if strict else run_concurrently(spark, *writes)
-    return valid.unionByName(rejected, allowMissingColumns=True).select(
+    validity = F.when(F.col("reject_reason").isNull(), "valid").otherwise("rejected")
+    typed = type_sales(raw, strict).withColumn("validity", validity)
+    stored = publish(typed, output_dir, "typed_sales", partition_by=["validity"])
+    quarantine(stored.where(F.col("validity") == "rejected").drop("validity"), output_dir, "daily_sales")
+    return stored.select(
         "sale_date", "sale_day", "period", "weekday", *SERIES_KEY, "mkey", "item_price", "item_cnt_day", "reject_reason"
     )
 

@@ -20,6 +20,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM won't compile a longer method, and the code generated for a wide feature table easily is longer.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task writes valid and rejected rows side by side, instead of first sorting all rows by their validity.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
 # No sale is ever too late, so streaming state only grows; it belongs on disk rather than on the heap.

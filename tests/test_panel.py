@@ -92,7 +92,7 @@ def test_invalid_sales_are_quarantined_or_stop_a_strict_job(spark, make_data, ou
     with pytest.raises(Exception, match="unreadable sale_date: 31.02.2015"):
         sales.clean_sales(spark, data, output_dir, strict=True)
     with pytest.raises(FileNotFoundError):
-        read_published(spark, output_dir, "valid_sales")
+        read_published(spark, output_dir, "typed_sales")
 
     panels.monthly_panel(spark, data, output_dir)
     rejected = read_published(spark, output_dir, "quarantine", "daily_sales")
