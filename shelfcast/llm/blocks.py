@@ -7,7 +7,7 @@ block to its bucket however frequent it is, as in a partial aggregation.
 A key costs about five shuffled bytes while a block has many more keys than there are buckets, and at worst a shuffle
 row of its own, as in a plain `groupBy`. So blocks grow with the corpus, as far as a small executor can hold them.
 
-A block's content depends only on the ids, so a task that is run again after a lost executor sends the same arrays.
+A row's block follows from stored values, so a task that is run again after a lost executor sends the same arrays.
 """
 
 import math
@@ -19,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import total
 from shelfcast.llm.arrays import binary_array, run_bounds, text_bytes
 from shelfcast.llm.corpus import id_and_text
+from shelfcast.scratch import materialize
 
 MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 1 << 21, 1 << 23
 """The text in a block, unless the caller chooses. A task needs some 50 times as much memory."""
@@ -46,13 +48,24 @@ class Blocks:
     size: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int | None = None) -> "Blocks":
-        """Deal documents out by id, so that copies and sources spread evenly. The default is `block_size`."""
-        total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-        size = block_bytes or block_size(total)
-        count = total // size + 1
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block")
-        return cls(id_and_text(docs).select(block, "*"), count, size)
+    def of(cls, docs: DataFrame, block_bytes: int | None = None, first_text_only: bool = False) -> "Blocks":
+        """Deal documents out by id, so that copies and sources spread evenly. The default is `block_size`.
+
+        If the further rows of one id, or of the null id, would overfill a block, all rows are numbered, stored and
+        dealt out by number instead. An id's rows then no longer meet, so a caller that wants its `first_text_only`
+        gets them reduced to that beforehand.
+        """
+        row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+        by_id = docs.groupBy("doc_id").agg(F.sum(row_bytes).alias("bytes"), F.max(row_bytes).alias("longest"))
+        corpus_bytes, surplus = by_id.agg(total("bytes"), F.max(F.col("bytes") - F.col("longest"))).first()
+        size = block_bytes or block_size(corpus_bytes)
+        count = corpus_bytes // size + 1
+
+        rows, key = id_and_text(docs), "doc_id"
+        if (surplus or 0) > size:
+            rows = _first_texts(rows) if first_text_only else rows
+            rows, key = materialize(rows.withColumn("number", F.monotonically_increasing_id())), "number"
+        return cls(rows.select(F.pmod(F.xxhash64(key), F.lit(count)).alias("block"), "doc_id", "text"), count, size)
 
     def census(self, tally: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Messages for `census_counts`. `tally` gives a block's ascending distinct 64-bit keys and their counts."""
@@ -104,6 +117,12 @@ def bucket_bounds(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarra
     return bucket[bounds[:-1]], bounds
 
 
+def _first_texts(rows: DataFrame) -> DataFrame:
+    """Each id's first text in byte order, and all rows without an id."""
+    has_id = F.col("doc_id").isNotNull()
+    return rows.where(has_id).groupBy("doc_id").agg(F.min("text").alias("text")).unionByName(rows.where(~has_id))
+
+
 def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 

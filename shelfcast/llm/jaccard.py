@@ -64,7 +64,7 @@ def jaccard_groups(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be in (0, 1], and shingle_words at least 1")
-    share, blocks = Fraction(threshold).limit_denominator(10**6), Blocks.of(docs, block_bytes)
+    share, blocks = Fraction(threshold).limit_denominator(10**6), Blocks.of(docs, block_bytes, first_text_only=True)
     census = blocks.census(partial(_tally_shingles, width=shingle_words))
     sets = materialize(blocks.receive(census, partial(_describe_sets, width=shingle_words, share=share), _SET_SCHEMA))
 

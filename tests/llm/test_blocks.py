@@ -23,3 +23,11 @@ def test_copies_are_spread_evenly_over_blocks_of_the_chosen_size(spark):
     blocks = Blocks.of(copies, block_bytes=50_000)
     sizes = [size for _, size in blocks.rows.groupBy("block").agg(F.sum(F.length("text"))).collect()]
     assert len(sizes) == blocks.count and sum(sizes) == 1_000_000 and max(sizes) < blocks.size == 50_000
+
+
+@pytest.mark.parametrize("crowded_id", [7, None])
+def test_an_id_with_a_third_of_the_rows_overfills_no_block(spark, crowded_id):
+    doc_id = F.when(F.col("id") % 3 != 0, F.col("id")).otherwise(F.lit(crowded_id)).alias("doc_id")
+    blocks = Blocks.of(spark.range(10_000).select(doc_id, F.lit("x" * 100).alias("text")), block_bytes=50_000)
+    sizes = [size for _, size in blocks.rows.groupBy("block").agg(F.sum(F.length("text"))).collect()]
+    assert sum(sizes) == 1_000_000 and max(sizes) < blocks.size

@@ -52,6 +52,13 @@ def test_repeated_and_null_ids(spark):
     assert_rows(kept.select("doc_id", "text"), [(2, text), (None, text), (None, text), (5, None), (6, None)])
 
 
+def test_ids_with_more_rows_than_a_block_holds(spark):
+    text = numbered(0, 30)
+    docs = [(2, numbered(start, start + 30)) for start in range(60)] + [(4, text), (None, text)] * 40
+    found = jaccard_groups(table(spark, docs), block_bytes=2000)
+    assert_rows(found, [(2, 26, 2, 1), (4, 26, 2, 1), *[(None, 26, None, 0)] * 40])
+
+
 def test_an_empty_table(spark):
     assert drop_near_copies(table(spark, [])).isEmpty()
 

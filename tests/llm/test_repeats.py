@@ -57,6 +57,13 @@ def test_odd_rows_copies_and_crowded_triggers(spark, match, block_bytes):
     assert_exact(spark, docs, match, block_bytes=block_bytes)
 
 
+def test_ids_with_more_rows_than_a_block_holds(spark):
+    rng = random.Random(2)
+    passage = prose(rng, 30)
+    docs = [(doc_id, f"{prose(rng, 10)} {passage}") for doc_id in [5, None] * 40 + list(range(6, 30))]
+    assert_exact(spark, docs + docs[:2] * 20, block_bytes=3000)
+
+
 def test_a_text_far_longer_than_a_block(spark):
     rng = random.Random(1)
     long = prose(rng, 40_000)
