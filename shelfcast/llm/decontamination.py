@@ -61,9 +61,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     pair, filled = ["doc_id", "text_hash", "item_id", "item_hash", "item_tokens"], F.col("filled")
     slots = F.filter(F.arrays_zip("slots", "values"), lambda slot: slot["slots"].isNotNull())
     tokens = F.sequence("item_start", F.col("item_start") + F.size("slots") - 1)
+    # These sets have one entry per window of the item at most, however often a row is repeated.
     alignments = hits.groupBy(*pair, F.col("start") - F.col("item_start")).agg(
-        F.array_distinct(F.flatten(F.collect_list(slots))).alias("filled"),
-        F.array_distinct(F.flatten(F.collect_list(tokens))).alias("tokens"),
+        F.array_distinct(F.flatten(F.collect_set(slots))).alias("filled"),
+        F.array_distinct(F.flatten(F.collect_set(tokens))).alias("tokens"),
     )
     distinct_slots = F.size(F.array_distinct(filled["slots"]))
     consistent = alignments.where(distinct_slots >= matching.min_consistency * F.size(filled))

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from shelfcast.llm import jobs
 from shelfcast.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contaminated
 from tests.llm.corpus import ODD_TEXTS, prose, table
@@ -55,6 +57,11 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_row_that_is_repeated_very_often_counts_once(spark):
+    repeated = spark.range(5000).select(F.lit(1).alias("doc_id"), F.lit(QUESTION).alias("text"))
+    assert_rows(find_benchmark_items(repeated, benchmark(spark)).drop("text_hash"), [(1, 1, 1.0, 0)])
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(table(spark, []), benchmark(spark)).isEmpty()
     assert drop_contaminated(table(spark, [(1, QUESTION)]), benchmark(spark, [])).count() == 1
