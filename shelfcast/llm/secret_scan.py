@@ -34,11 +34,12 @@ CANDIDATES = Pattern("random", "[A-Za-z0-9+/_-]{20,}={0,2}")
 
 MIN_NATS_PER_CHARACTER = 0.6
 SAMPLE_DOCUMENTS = 2000
-"""The documents that labelled samples are drawn from. Each gives at most `SAMPLE_WORDS` identifiers."""
-
-SAMPLE_WORDS = 100
+SAMPLES_PER_DOCUMENT = 100
 RANDOM_SAMPLES = 2000
 
+_IDENTIFIER_WORDS = 3
+_CODE_WORD_ORDERS = 100
+
 # Words that are common in the names in source code and settings, whatever the corpus is about.
 _CODE_WORDS = """
 abstract access account adapter address application array async attribute backup buffer builder cache callback check
@@ -108,12 +109,15 @@ def find_secrets(text: Column, model: RandomnessModel, min_nats: float = MIN_NAT
     return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
 
-def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def labelled_samples(
+    docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, per_document: int = SAMPLES_PER_DOCUMENT
+) -> DataFrame:
     """Samples for `fit_randomness_model`, for users who have none of their own.
 
     Secrets are hashes in the encodings that keys come in. Identifiers are neighbouring words joined in the usual naming
     styles, from a list of programming terms and from the `documents` distinct texts with the lowest hashes, so that the
-    long words of the corpus's own languages count as ordinary.
+    long words of the corpus's own languages count as ordinary. A text gives at most `per_document` identifiers, from
+    places spread evenly over its whole length.
     """
     spark = docs.sparkSession
     digest = F.sha2(F.col("id").cast("string"), 256)
@@ -126,24 +130,33 @@ def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Data
     hashed = docs.select(F.xxhash64("text").alias("hash"), whole_text().alias("text"))
     highest = hashed.select("hash").distinct().orderBy("hash").limit(documents).agg(F.max("hash")).first()[0]
     words = F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0)
-    drawn = hashed.where(F.col("hash") <= F.lit(highest)).select(F.slice(words, 1, SAMPLE_WORDS).alias("words"))
+    drawn = hashed.where(F.col("hash") <= F.lit(highest)).select(_phrases(words, per_document))
     terms = F.regexp_extract_all(F.lit(_CODE_WORDS), F.lit("[a-z]+"), 0)
     shuffled = F.sort_array(F.transform(terms, lambda term: F.struct(F.xxhash64("id", term), term.alias("term"))))
-    phrases = drawn.distinct().unionByName(spark.range(SAMPLE_WORDS).select(shuffled["term"].alias("words")))
-    identifiers = phrases.select(F.explode(_identifiers(F.col("words"))).alias("token"))
+    coded = spark.range(_CODE_WORD_ORDERS).select(_phrases(shuffled["term"], len(_CODE_WORDS.split())))
+    phrases = drawn.distinct().unionByName(coded).select(F.explode("phrases").alias("phrase"))
+    identifiers = phrases.select(_identifier(F.col("phrase")).alias("token"))
     return stack([labelled(secrets, is_secret=True), labelled(identifiers, is_secret=False)])
 
 
-def _identifiers(words: Column) -> Column:
-    def styled(phrase: Column) -> Column:
-        pascal = F.translate(F.initcap(phrase), " ", "")
-        number = F.pmod(F.hash(phrase), F.lit(10_000)).cast("string")
-        styles = [F.translate(phrase, " ", separator) for separator in ("", "_", "-", "/")]
-        styles += [F.upper(styles[0]), F.upper(styles[1]), pascal, F.concat(pascal, number)]
-        styles += [F.concat_ws("_", styles[1], number), F.concat_ws("-", number, styles[2])]
-        return F.elt(F.pmod(F.xxhash64(phrase), F.lit(len(styles))).cast("int") + 1, *styles)
+def _phrases(words: Column, limit: int) -> Column:
+    """The neighbouring words at every place, or at `limit` evenly spaced ones."""
+
+    def spaced(words: Column) -> Column:
+        step = F.greatest(F.size(words) / limit, F.lit(1.0))
+        starts = F.transform(F.array_repeat(step, F.least(F.size(words), F.lit(limit))), lambda step, at: at * step + 1)
+        return F.transform(starts, lambda at: F.array_join(F.slice(words, at.cast("int"), _IDENTIFIER_WORDS), " "))
+
+    return bind(words, spaced).alias("phrases")
+
 
-    return F.transform(words, lambda _, at: bind(F.array_join(F.slice(words, at + 1, 3), " "), styled))
+def _identifier(phrase: Column) -> Column:
+    pascal = F.translate(F.initcap(phrase), " ", "")
+    number = F.pmod(F.hash(phrase), F.lit(10_000)).cast("string")
+    styles = [F.translate(phrase, " ", separator) for separator in ("", "_", "-", "/")]
+    styles += [F.upper(styles[0]), F.upper(styles[1]), pascal, F.concat(pascal, number)]
+    styles += [F.concat_ws("_", styles[1], number), F.concat_ws("-", number, styles[2])]
+    return F.elt(F.pmod(F.xxhash64(phrase), F.lit(len(styles))).cast("int") + 1, *styles)
 
 
 def _matches(text: Column, pattern: Pattern) -> Column:
