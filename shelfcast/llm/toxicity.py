@@ -35,8 +35,9 @@ class Training:
 
     At most `max_documents` labelled documents are drawn, by the hashes of their ids. Of their terms, the `max_terms`
     most telling ones are used, if their G statistic against the label reaches `min_evidence` (11 is p = 0.001). If
-    the documents have over `max_entries` such terms in all, they are thinned evenly to about that many. The other
-    settings are those of `FactorizationMachine.fit`; more `dropout` finds fainter cases, but flags more clean texts.
+    the documents have over `max_entries` such terms in all, or repeated ids bring over `max_documents` texts, they are
+    thinned evenly to about that many. The other settings are those of `FactorizationMachine.fit`; more `dropout` finds
+    fainter cases, but flags more clean texts.
     """
 
     max_documents: int = 50_000
@@ -78,8 +79,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     hashed = texts.mapInArrow(hash_terms, "key bigint, toxic int, terms array<int>")
     hashed = materialize(hashed.dropDuplicates(["key", "toxic"]))
-    terms, entries = _telling_terms(hashed, training)
-    examples, toxic = _gather_examples(hashed, terms, share=training.max_entries / max(entries, 1))
+    size, n_toxic = hashed.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    terms, entries = _telling_terms(hashed, size, n_toxic, training)
+    share = min(training.max_entries / max(entries, 1), training.max_documents / max(size, 1))
+    examples, toxic = _gather_examples(hashed, terms, share)
     settings = training.rank, training.steps, training.penalty, training.dropout, training.seed
     return ToxicityModel(terms, FactorizationMachine.fit(examples, toxic, len(terms), *settings))
 
@@ -122,9 +125,8 @@ def _examples(count: int, rows: np.ndarray, terms: np.ndarray, used_terms: np.nd
     return Examples(count, pairs >> _TERM_BITS, pairs % (1 << _TERM_BITS))
 
 
-def _telling_terms(hashed: DataFrame, training: Training) -> tuple[np.ndarray, int]:
-    """The ascending terms to use, and how many documents have them, in sum."""
-    size, toxic = hashed.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+def _telling_terms(hashed: DataFrame, size: int, toxic: int, training: Training) -> tuple[np.ndarray, int]:
+    """The ascending terms to use, and how many documents have them, in sum. Of `size` documents, `toxic` are so."""
     counts = hashed.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.count("*").alias("having"), F.sum("toxic").alias("hits"))
     having, hits = F.col("having"), F.col("hits")

@@ -67,6 +67,14 @@ def test_odd_rows_and_labels(spark):
     assert score_toxicity(table(spark, []), model).isEmpty()
 
 
+def test_a_labelled_id_with_many_texts_keeps_the_sample_bounded(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(FactorizationMachine, "fit", lambda examples, *settings: sizes.append(examples.count))
+    docs = table(spark, [(1, f"text {at}") for at in range(1000)])
+    fit_toxicity(docs, table(spark, [(1, 0)], LABELS), Training(max_documents=100))
+    assert sizes == [pytest.approx(100, abs=30)]
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 0)], 0.25), ([(1, 1)], 0.75)])
 def test_too_few_labels_give_every_text_the_prior(spark, labels, score):
     docs = table(spark, [(1, "a text"), (2, None)])
