@@ -32,8 +32,9 @@ class Matching:
 
     Its consistently matched windows must cover `enough_tokens` of its tokens, or `enough_share` of them. A window has
     `window_tokens` tokens, or all of a shorter item. One with fewer than `min_literals` tokens besides placeholders
-    would match unrelated text and is not used, so an item of fewer tokens is never found. An alignment is consistent if
-    its distinct slot values are at least `min_consistency` of its distinct pairs of slot value and replacement.
+    would match unrelated text as a template, so it has to match word for word, numbers and units included. An item of
+    fewer tokens in all, such as "Yes.", is never found. An alignment is consistent if its distinct slot values are at
+    least `min_consistency` of its distinct pairs of slot value and replacement.
     """
 
     window_tokens: int = 8
@@ -111,42 +112,51 @@ def _text_hash() -> Column:
 
 
 def _item_windows(benchmark: DataFrame, lexicon: Lexicon, matching: Matching) -> DataFrame:
-    """Each usable `window` of each item, with its `item_start` and its `slots`: their values, null for a literal."""
+    """Each `window` of each item, with its `view`, its `item_start` and its `slots`: their values, null for a literal.
+
+    A window that is too vague in every view with placeholders is taken from the view without any, and has no slots.
+    """
+
+    def is_specific(is_placeholder: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+        literals = offsets_of(~is_placeholder)
+        return literals[starts + width] - literals[starts] >= matching.min_literals
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             templates = Templates.of(batch["text"], lexicon)
             sizes = np.diff(templates.offsets)
             widths = np.minimum(sizes, matching.window_tokens)
-            slots = pa.array(templates.values.view(np.int64), mask=templates.types == Slot.NONE)
-            for is_placeholder in templates.views():
-                literals = offsets_of(~is_placeholder)
+            views = templates.views()
+            for view, is_placeholder in enumerate(views):
+                is_verbatim = view == len(views) - 1
+                slots = pa.array(templates.values.view(np.int64), mask=(templates.types == Slot.NONE) | is_verbatim)
                 for width in set(widths[widths > 0].tolist()):
                     starts, hashes = templates.windows(is_placeholder, width)
-                    usable = literals[starts + width] - literals[starts] >= matching.min_literals
-                    usable &= widths[templates.rows[starts]] == width
+                    usable = is_specific(is_placeholder, starts, width) & (widths[templates.rows[starts]] == width)
+                    if is_verbatim:
+                        usable &= ~is_specific(views[view - 1], starts, width)
                     found = _window_rows(batch, templates, starts[usable], hashes[usable], width, slots)
-                    yield found.append_column("item_tokens", pa.array(sizes[templates.rows[starts[usable]]]))
+                    found = found.append_column("item_tokens", pa.array(sizes[templates.rows[starts[usable]]]))
+                    yield found.append_column("view", pa.array(np.full(len(found), view, np.int32)))
 
     items = benchmark.select(F.col("item_id").cast("bigint"), _text_hash(), whole_text().alias("text"))
-    windows = items.mapInArrow(cut, f"item_id bigint, {_WINDOW_SCHEMA}, item_tokens bigint").distinct()
+    windows = items.mapInArrow(cut, f"item_id bigint, {_WINDOW_SCHEMA}, item_tokens bigint, view int").distinct()
     return windows.withColumnsRenamed({"text_hash": "item_hash", "start": "item_start", "values": "slots"})
 
 
 def _document_windows(docs: DataFrame, item_windows: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each `window` of each document that might equal an item's, with its `start` and its tokens' `values`."""
-    widths = [width for (width,) in item_windows.select(F.size("slots")).distinct().collect()]
+    shapes = [(view, width) for view, width in item_windows.select("view", F.size("slots")).distinct().collect()]
     shared = docs.sparkSession.sparkContext.broadcast(_bit_filter(item_windows))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             templates = Templates.of(batch["text"], lexicon)
-            values = pa.array(templates.values.view(np.int64))
-            for is_placeholder in templates.views():
-                for width in widths:
-                    starts, hashes = templates.windows(is_placeholder, width)
-                    passes = (shared.value[hashes % FILTER_BITS >> 6] >> (hashes & 63) & 1).astype(bool)
-                    yield _window_rows(batch, templates, starts[passes], hashes[passes], width, values)
+            values, views = pa.array(templates.values.view(np.int64)), templates.views()
+            for view, width in shapes:
+                starts, hashes = templates.windows(views[view], width)
+                passes = (shared.value[hashes % FILTER_BITS >> 6] >> (hashes & 63) & 1).astype(bool)
+                yield _window_rows(batch, templates, starts[passes], hashes[passes], width, values)
 
     return id_and_text(docs).select("doc_id", _text_hash(), "text").mapInArrow(cut, f"doc_id bigint, {_WINDOW_SCHEMA}")
 

@@ -78,9 +78,9 @@ class Templates:
         return cls(values, types, tokens.rows, offsets_of(np.bincount(tokens.rows, minlength=len(texts))))
 
     def views(self) -> list[np.ndarray]:
-        """Which tokens are placeholders: all slots, and all but names, since a change of case hides those."""
+        """Which tokens are placeholders: all slots; all but names, since a change of case hides those; and none."""
         is_slot = self.types != Slot.NONE
-        return [is_slot, is_slot & (self.types != Slot.NAME)]
+        return [is_slot, is_slot & (self.types != Slot.NAME), np.zeros_like(is_slot)]
 
     def windows(self, is_placeholder: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first token and the hash of each window of `width` tokens that lies within one text."""

@@ -45,6 +45,24 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
     assert_rows([(row.doc_id, row.item_id, row.coverage == 1, row.changed_slots) for row in found], expected)
 
 
+def test_items_that_are_mostly_numbers_and_units_are_found_word_for_word(spark):
+    rng = random.Random(3)
+    items = ["What is 1234 times 5678?", "What is the mean of 12, 15, 18, 21, 24, 27, 30, 33, 36, 39?"]
+    items += ["Convert 5 km to miles.", "2 3 5 7 11 13 17 19 23 29"]
+    others = ["What is 2 times 3?", "What is the mean of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10?", "Convert 9 kg to pounds."]
+    texts = [*items, *(item.upper() for item in items), *others]
+    docs = table(spark, [(at, f"{prose(rng, 30)} {text} {prose(rng, 30)}") for at, text in enumerate(texts)])
+    questions = benchmark(spark, list(enumerate(items)))
+    assert_rows(find_benchmark_items(docs, questions).drop("text_hash"), [(at, at % 4, 1.0, 0) for at in range(8)])
+    assert_rows(drop_contaminated(docs, questions).select("doc_id"), [(8,), (9,), (10,)])
+
+
+def test_an_unchanged_list_of_numbers_adds_to_the_coverage_of_a_variant(spark):
+    question = "Which {} of the following numbers have the largest sum? 1 2 3 4 5 6 7 8"
+    found = find_benchmark_items(table(spark, [(1, question.format(5))]), benchmark(spark, [(1, question.format(7))]))
+    assert_rows(found.drop("text_hash"), [(1, 1, 1.0, 1)])
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     long = prose(random.Random(2), 200_000)
     clean = [*enumerate(ODD_TEXTS), (20, "same id, clean text"), (None, "no id"), (None, "no id"), (21, long)]
