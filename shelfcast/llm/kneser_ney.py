@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import code_points, find, mix, offsets_of
@@ -71,11 +71,12 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets
 
 
-def estimate_models(counts: DataFrame, max_grams: int) -> dict[str, CharacterModel]:
-    """A model for each `lang`, from the `count` of each `gram` of the highest order.
+def estimate_models(counts: DataFrame, max_grams: int) -> tuple[dict[str, CharacterModel], DataFrame | None]:
+    """A model for each `lang`, from the `count` of each `gram` of the highest order, and a table of the rare grams.
 
-    If all orders of all languages have over `max_grams` grams, the rarest are left out, and their share goes to their
-    context's backoff, so probabilities still add up to one.
+    The models hold `max_grams` grams at most: those of the most used contexts, each context whole and in all languages.
+    A context is never used more than its suffix, so they are exact up to the longest context that they hold. All other
+    grams stay in the table, for `higher_orders`; it is None if there are none.
     """
     orders = [labelled(counts.select("lang", "gram", "count", F.col("count").alias("frequency")), order=ORDER)]
     for order in range(ORDER - 1, 0, -1):
@@ -87,20 +88,47 @@ def estimate_models(counts: DataFrame, max_grams: int) -> dict[str, CharacterMod
 
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
     discounts = grams.groupBy("lang", "order").agg((once / (once + 2 * twice)).alias("discount"))
-    totals = grams.groupBy("lang", "context").agg(F.sum("count").alias("total"))
-    kept = most_frequent(grams, "frequency", max_grams)
-    kept = kept.join(discounts, ["lang", "order"]).join(totals, ["lang", "context"])
+    totals = grams.groupBy("lang", "context").agg(F.sum("count").alias("total"), F.count("*").alias("followers"))
+    uses = grams.groupBy("context").agg(F.sum("frequency").alias("uses"))
+    joined = grams.join(discounts, ["lang", "order"]).join(totals, ["lang", "context"]).join(uses, "context")
 
-    # A context is followed by 2 ** 16 symbols at most.
-    in_context, discount = Window.partitionBy("lang", "context"), F.col("discount")
-    spare = F.col("total") - F.sum("count").over(in_context) + discount * F.count("*").over(in_context)
-    shares = ((F.col("count") - discount) / F.col("total")).alias("share"), (spare / F.col("total")).alias("backoff")
-    table = kept.select("lang", "gram", "context", *shares).toArrow()
+    share = ((F.col("count") - F.col("discount")) / F.col("total")).alias("share")
+    backoff = (F.col("discount") * F.col("followers") / F.col("total")).alias("backoff")
+    stored = materialize(joined.select("lang", "gram", "context", "uses", share, backoff))
+    table = most_frequent(stored, "uses", max_grams).toArrow()
 
     def model(rows: pa.Table) -> CharacterModel:
         grams, gram = np.unique(mix(rows["gram"].to_numpy()), return_index=True)
         contexts, context = np.unique(mix(rows["context"].to_numpy()), return_index=True)
         return CharacterModel(grams, rows["share"].to_numpy()[gram], contexts, rows["backoff"].to_numpy()[context])
 
-    languages = sorted(table["lang"].unique().to_pylist())
-    return {lang: model(table.filter(pc.equal(table["lang"], lang))) for lang in languages}
+    sizes = dict(stored.groupBy("lang").count().collect())
+    models = {lang: model(table.filter(pc.equal(table["lang"], lang))) for lang in sorted(sizes)}
+    if len(table) == sum(sizes.values()):
+        return models, None
+    rare = stored.where(F.col("uses") < pc.min(table["uses"]).as_py()) if len(table) else stored
+    return models, rare.drop("uses")
+
+
+def covered_orders(contexts: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Up to which order each gram's contexts are among the sorted hashes `contexts`."""
+    suffixes = (grams & np.uint64((1 << order * _SYMBOL_BITS) - 1) for order in range(1, ORDER + 1))
+    return np.sum([find(contexts, mix(suffix >> _SYMBOL_BITS)) >= 0 for suffix in suffixes], axis=0, dtype=np.int32)
+
+
+def higher_orders(wanted: DataFrame, rare: DataFrame) -> DataFrame:
+    """What the `rare` grams do to the probability that each wanted `gram` has up to its `covered` order.
+
+    In full it is `scale` times that, plus `added`. A `lang` that knows none of the longer contexts has no row.
+    """
+    orders = wanted.select("gram", F.explode(F.sequence(F.col("covered") + 1, F.lit(ORDER))).alias("order"))
+    mask = F.call_function("shiftrightunsigned", F.lit(-1).cast("bigint"), (ORDER - F.col("order")) * _SYMBOL_BITS)
+    suffixes = orders.withColumn("suffix", F.col("gram").bitwiseAND(mask))
+    suffixes = suffixes.withColumn("context", F.shiftrightunsigned("suffix", _SYMBOL_BITS))
+    found = suffixes.join(rare.select("lang", "context", "backoff").distinct(), "context")
+    found = found.join(rare.select("lang", F.col("gram").alias("suffix"), "share"), ["lang", "suffix"], "left")
+
+    steps = F.sort_array(F.collect_list(F.struct("order", "backoff", "share"))).alias("steps")
+    scale = F.aggregate("steps", F.lit(1.0), lambda lower, step: lower * step["backoff"]).alias("scale")
+    added = F.aggregate("steps", F.lit(0.0), lambda lower, step: lower * step["backoff"] + step["share"]).alias("added")
+    return found.fillna(0.0, "share").groupBy("gram", "lang").agg(steps).select("gram", "lang", scale, added)

@@ -2,6 +2,8 @@
 
 Some language always wins, even for gibberish. So the winner is rejected if the text surprises it more than nearly all
 texts of that language do, as measured on texts that were kept out of a provisional model.
+
+The grams of frequent contexts reach the texts by a broadcast of bounded size. All others are joined by a shuffle.
 """
 
 from collections.abc import Iterator, Mapping
@@ -10,18 +12,27 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfcast.llm.arrays import SLICE_BYTES, text_slices
+from shelfcast.llm.arrays import SLICE_BYTES, distinct, list_array, owners, text_slices
 from shelfcast.llm.corpus import id_and_text, whole_text
-from shelfcast.llm.kneser_ney import CharacterModel, character_grams, estimate_models
+from shelfcast.llm.kneser_ney import (
+    ORDER,
+    CharacterModel,
+    character_grams,
+    covered_orders,
+    estimate_models,
+    higher_orders,
+)
 from shelfcast.scratch import materialize
 
 UNDETERMINED = "und"
 
 MAX_GRAMS = 1 << 21
-"""Bounds the models of all languages together, and so their broadcast, to 64 MB."""
+"""Bounds the broadcast part of the models of all languages together to 64 MB."""
 
 CALIBRATION_FOLDS = 10
 SETTLING_SYMBOLS = 200
@@ -30,22 +41,31 @@ SETTLING_SYMBOLS = 200
 MIN_TOLERANCE_BITS = 0.25
 
 _STEPS_PER_BIT = 1000
+_UNITS_PER_BIT = 1 << 24
+"""Joined bits are added up as integers, so that the order in which they arrive cannot change a result."""
+
+_PARTIAL_SCHEMA = "symbols bigint, bits array<double>, rare array<struct<gram bigint, covered int, frequency bigint>>"
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """By language: its model, the `typical` bits per symbol of its texts, and how many more are `tolerated`."""
+    """By language: its model, the `typical` bits per symbol of its texts, and how many more are `tolerated`.
+
+    Grams that don't fit the `models` are in the scratch table `rare`, which lasts as long as the application.
+    """
 
     models: Mapping[str, CharacterModel]
     typical: Mapping[str, float] = field(default_factory=dict)
     tolerated: Mapping[str, float] = field(default_factory=dict)
+    rare: DataFrame | None = None
 
 
 def fit_languages(docs: DataFrame, reject_rate: float = 0.005, max_grams: int = MAX_GRAMS) -> LanguageIdentifier:
     """Learn a model for each non-null `lang` from all of its texts.
 
     Rejection is calibrated to hit at most about `reject_rate` of a language's own texts. A language with too few texts
-    to calibrate is never rejected, and one whose texts have no letters is not learned.
+    to calibrate is never rejected, and one whose texts have no letters is not learned. `max_grams` bounds how many
+    grams are broadcast, not how many are learned and used.
     """
     calibrates = (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0).alias("calibrates")
     texts = docs.select(F.col("lang").cast("string"), calibrates, whole_text().alias("text")).dropna(subset="lang")
@@ -54,11 +74,12 @@ def fit_languages(docs: DataFrame, reject_rate: float = 0.005, max_grams: int =
     counts = materialize(tallies.groupBy("lang", "gram").agg(*sums))
 
     provisional = estimate_models(counts.withColumn("count", F.col("provisional")).dropna(), max_grams)
-    unseen = _best_models(texts.where("calibrates").select("lang", "text"), provisional)
+    unseen = _best_models(texts.where("calibrates").select("lang", "text"), *provisional)
     unseen = materialize(unseen.where(F.col("lang") == F.col("lang_pred")))
     typical = _quantiles(unseen, F.col("cross_entropy"), 0.5)
     tolerated = _quantiles(unseen, F.greatest(_excess(typical), F.lit(MIN_TOLERANCE_BITS)), 1 - reject_rate)
-    return LanguageIdentifier(estimate_models(counts, max_grams), typical, tolerated)
+    models, rare = estimate_models(counts, max_grams)
+    return LanguageIdentifier(models, typical, tolerated, rare)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -71,7 +92,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     """
     is_unusual = _excess(identifier.typical) > _of_language(identifier.tolerated)
     rejected = F.coalesce(is_unusual, F.col("cross_entropy").isNull()).alias("rejected")
-    found = _best_models(id_and_text(docs), identifier.models)
+    found = _best_models(id_and_text(docs), identifier.models, identifier.rare)
     return found.select("doc_id", "lang_pred", "score", "cross_entropy", rejected)
 
 
@@ -84,30 +105,76 @@ def _tally_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({**labels, "gram": grams.view(np.int64), "count": counts})
 
 
-def _best_models(texts: DataFrame, models: Mapping[str, CharacterModel]) -> DataFrame:
+def _best_models(texts: DataFrame, models: Mapping[str, CharacterModel], rare: DataFrame | None) -> DataFrame:
     """`texts` with `lang_pred`, `score`, `cross_entropy` and the number of `symbols` in place of `text`."""
-    names = pa.array([*models, UNDETERMINED])
-    shared = texts.sparkSession.sparkContext.broadcast([tuple(model) for model in models.values()])
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared = texts.sparkSession.sparkContext.broadcast({lang: tuple(model) for lang, model in models.items()})
+    scored = _sum_frequent(texts, shared, lists_rare=rare is not None)
+    if rare is not None:
+        scored = _add_rare(scored, shared, rare)
+
+    symbols, lowest = F.col("symbols"), F.col("cross_entropy")
+    scored = scored.withColumn("entropies", F.transform("bits", lambda bits: F.try_divide(bits, symbols)))
+    scored = scored.withColumn("cross_entropy", F.array_min("entropies"))
+    best = F.get(F.lit([*models, UNDETERMINED]), F.array_position("entropies", lowest).cast("int") - 1)
+    # Symbols are far from independent, so evidence is taken to grow with the root of their number.
+    evidence = F.transform("entropies", lambda entropy: F.pow(2.0, (lowest - entropy) * F.sqrt(symbols)))
+    in_all = F.aggregate(evidence, F.lit(0.0), lambda total, each: total + each)
+    score = F.when(lowest.isNull(), 0.0).otherwise(1 / in_all)
+    verdicts = F.coalesce(best, F.lit(UNDETERMINED)).alias("lang_pred"), score.alias("score"), lowest, symbols
+    return scored.select(*texts.drop("text").columns, *verdicts)
+
+
+def _sum_frequent(texts: DataFrame, shared: Broadcast, lists_rare: bool) -> DataFrame:
+    """Each text's `symbols`, its `bits` under each broadcast model, and the `rare` grams that those don't settle."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = [CharacterModel(*arrays) for arrays in shared.value.values()]
+        contexts = distinct(np.concatenate([model.contexts for model in models])) if lists_rare else None
         for batch in text_slices(batches, 2 * SLICE_BYTES):
             grams, offsets = character_grams(batch["text"])
-            symbols = np.diff(offsets)
-            best, score, lowest = np.full(len(batch), len(names) - 1), np.zeros(len(batch)), np.full(len(batch), np.nan)
-            if shared.value and len(grams):
-                rows = np.flatnonzero(symbols)
-                gram_of, distinct = pd.factorize(grams, size_hint=1 << 16)
-                bits = [CharacterModel(*arrays).bits(distinct) for arrays in shared.value]
-                entropies = np.array([np.add.reduceat(each[gram_of], offsets[rows]) for each in bits]) / symbols[rows]
-                best[rows], lowest[rows] = entropies.argmin(axis=0), entropies.min(axis=0)
-                # Symbols are far from independent, so evidence is taken to grow with the root of their number.
-                score[rows] = 1 / np.exp2((lowest[rows] - entropies) * np.sqrt(symbols[rows])).sum(axis=0)
-            verdicts = [names.take(best), score, pa.array(lowest, from_pandas=True), symbols]
-            yield pa.record_batch([*batch.drop_columns("text").columns, *verdicts], names=schema.names)
-
-    schema = texts.drop("text").schema.add("lang_pred", "string").add("score", "double")
-    schema = schema.add("cross_entropy", "double").add("symbols", "long")
-    return texts.mapInArrow(choose, schema)
+            gram_of, grams = pd.factorize(grams, size_hint=1 << 16)
+            symbols, bits = np.diff(offsets), np.zeros((len(batch), len(models)))
+            rows = np.flatnonzero(symbols)
+            for place, model in enumerate(models):
+                bits[rows, place] = np.add.reduceat(model.bits(grams)[gram_of], offsets[rows])
+
+            covered = covered_orders(contexts, grams) if lists_rare else np.full(len(grams), ORDER, np.int32)
+            unsettled = np.flatnonzero((covered < ORDER)[gram_of])
+            pairs, frequency = np.unique(owners(unsettled, offsets) << 32 | gram_of[unsettled], return_counts=True)
+            at = pairs & 0xFFFFFFFF
+            rare = pa.record_batch({"gram": grams[at].view(np.int64), "covered": covered[at], "frequency": frequency})
+            rare = list_array(rare.to_struct_array(), np.bincount(pairs >> 32, minlength=len(batch)))
+            sums = [symbols, list_array(bits.ravel(), np.full(len(batch), len(models))), rare]
+            yield pa.record_batch([*batch.drop_columns("text").columns, *sums], names=schema.names)
+
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_PARTIAL_SCHEMA)])
+    return texts.mapInArrow(add_up, schema)
+
+
+def _add_rare(partial: DataFrame, shared: Broadcast, rare: DataFrame) -> DataFrame:
+    """`partial` with the `bits` of the whole models, by a join of its rare grams with the stored ones."""
+
+    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = {lang: place for place, lang in enumerate(shared.value)}
+        for batch in batches:
+            for lang, rows in batch.to_pandas().groupby("lang"):
+                grams, scale, added = (rows[name].to_numpy() for name in ("gram", "scale", "added"))
+                bits = CharacterModel(*shared.value[lang]).bits(grams.view(np.uint64))
+                change = np.rint(-np.log2(scale + added * np.exp2(bits)) * _UNITS_PER_BIT).astype(np.int64)
+                yield pa.record_batch({"gram": grams, "place": np.full(len(rows), places[lang]), "change": change})
+
+    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+    uses = partial.select("row", F.inline("rare"))
+    changes = higher_orders(uses.select("gram", "covered").distinct(), rare)
+    changes = uses.join(changes.mapInArrow(correct, "gram bigint, place bigint, change bigint"), "gram")
+    totals = changes.groupBy("row", "place").agg(F.sum(F.col("frequency") * F.col("change")).alias("change"))
+    by_place = F.map_from_entries(F.collect_list(F.struct("place", F.col("change") / _UNITS_PER_BIT)))
+    joined = partial.drop("rare").join(totals.groupBy("row").agg(by_place.alias("changes")), "row", "left")
+
+    def corrected(bits: Column, place: Column) -> Column:
+        return bits + F.coalesce(F.try_element_at("changes", place.cast("bigint")), F.lit(0.0))
+
+    return joined.withColumn("bits", F.transform("bits", corrected))
 
 
 def _excess(typical: Mapping[str, float]) -> Column:

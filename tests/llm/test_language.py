@@ -14,7 +14,7 @@ import pytest
 from shelfcast.llm import jobs
 from shelfcast.llm.kneser_ney import character_grams
 from shelfcast.llm.language import fit_languages, identify_languages
-from tests.llm.corpus import SYLLABLES, prose, table
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose, table
 from tests.support import assert_rows, query
 
 SCHEMA = "doc_id bigint, text string, lang string"
@@ -31,6 +31,17 @@ def identifier(spark):
     return fit_languages(table(spark, docs, SCHEMA))
 
 
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """One large and two small languages, texts to identify, and the models and results when all grams are broadcast."""
+    rng = random.Random(5)
+    langs = ["aa"] * 200 + ["bb"] * 3 + ["cc"]
+    docs = table(spark, [(at, prose(rng, 40, LANGUAGES[lang]), lang) for at, lang in enumerate(langs)], SCHEMA)
+    texts = [*enumerate([prose(rng, 6, LANGUAGES[lang]) for lang in [*LANGUAGES] * 10] + ODD_TEXTS)]
+    texts, whole = table(spark, [*texts, (99, "el on 한글"), (99, "el on 한글"), (99, "no")]), fit_languages(docs)
+    return docs, texts, whole, sorted(identify_languages(texts, whole).collect())
+
+
 def test_probabilities_follow_interpolated_kneser_ney(spark):
     def grams_of(text: str) -> list[str]:
         return [f"   {text} "[at : at + 4] for at in range(len(text) + 1)]
@@ -64,6 +75,18 @@ def test_a_pruned_model_is_bounded_and_still_adds_up_to_one(spark):
         assert np.exp2(-model.bits(continuations)).sum() == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("max_grams", [1, 400])
+def test_the_size_of_the_broadcast_changes_no_result(spark, skewed, max_grams):
+    docs, texts, whole, expected = skewed
+    bounded = fit_languages(docs, max_grams=max_grams)
+    assert sum(len(model.grams) for model in bounded.models.values()) <= max_grams
+    found = sorted(identify_languages(texts, bounded).collect())
+    assert [row.lang_pred for row in found[:30]] == [*LANGUAGES] * 10
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row), abs=1e-6) for row in expected]
+    assert (bounded.typical, bounded.tolerated) == (whole.typical, whole.tolerated)
+    assert identify_languages(table(spark, []), bounded).isEmpty()
+
+
 def test_unseen_texts_are_identified_and_gibberish_is_rejected(spark, identifier):
     rng, langs = random.Random(3), [*LANGUAGES] * 100
     texts = [prose(rng, rng.randrange(5, 80), LANGUAGES[lang]) for lang in langs]
