@@ -1,7 +1,7 @@
 """The few file system calls that the library needs. They go through Hadoop, so they work wherever Spark reads."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -35,17 +35,53 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
 
 
-def hidden_files(spark: SparkSession, folder: str, suffix: str) -> set[str]:
-    """The files with this suffix that Spark's readers skip, because a name on their path starts with `.` or `_`."""
-    found, levels = set(), ["*"]
+def hidden_files(spark: SparkSession, folder: str, suffix: str) -> dict[str, int]:
+    """The files with this suffix that Spark's readers skip, because a name on their path starts with `.` or `_`.
+
+    Each one's path below `folder` is mapped to its size.
+    """
+    found, levels = {}, ["*"]
     while len(_matches(spark, folder, "/".join(levels))):
         for hidden in range(len(levels)):
             matches = _matches(spark, folder, "/".join([*levels[:hidden], "[._]*", *levels[hidden + 1 :]]) + suffix)
-            found |= {status.getPath().toString() for status in matches if status.isFile()}
+            for status in matches:
+                if status.isFile():
+                    found["/".join(status.getPath().toString().split("/")[-len(levels) :])] = status.getLen()
         levels.append("*")
     return found
 
 
+def read_lines(spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> DataFrame:
+    """Each `line` of the files below `folder` that have these `sizes`, with its `file_path` and its `split`'s start.
+
+    Spark's file index drops hidden names even if they are asked for, so its text reader is handed the splits directly.
+    Tasks then read the files in place, as in any other scan.
+    """
+    jvm, session, state = spark._jvm, spark._jsparkSession, spark._jsparkSession.sessionState()
+    core, to_seq, to_map = jvm.org.apache.spark, jvm.PythonUtils.toSeq, jvm.PythonUtils.toScalaMap
+    sources, schema_of = core.sql.execution.datasources, core.sql.types.StructType.fromDDL
+    to_row, to_text = core.sql.catalyst.InternalRow.fromSeq, core.unsafe.types.UTF8String.fromString
+    to_path, to_split = core.paths.SparkPath.fromPathString, sources.PartitionedFile
+
+    per_core = sum(sizes.values()) // spark.sparkContext.defaultParallelism
+    step = min(state.conf().filesMaxPartitionBytes(), max(state.conf().filesOpenCostInBytes(), per_core, 1))
+    splits, no_hosts, no_metadata = [], spark.sparkContext._gateway.new_array(jvm.String, 0), to_map({})
+    for name, size in sorted(sizes.items()):
+        path = to_path(join(folder, name))
+        for start in range(0, size, step):
+            labels = to_row(to_seq([to_text(name), to_text(str(start))]))
+            splits.append(to_split(labels, path, start, min(step, size - start), no_hosts, 0, size, no_metadata))
+
+    line, place = schema_of("line string"), schema_of("file_path string, split string")
+    text, options, nothing = sources.text.TextFileFormat(), to_map({"lineSep": "\n"}), to_seq([])
+    reader = text.buildReaderWithPartitionValues(session, line, place, line, nothing, options, state.newHadoopConf())
+    tasks = sources.FilePartition.getFilePartitions(session, to_seq(splits), step)
+    schema, on_errors = schema_of(f"{line.toDDL()}, {place.toDDL()}"), core.sql.catalyst.FileSourceOptions(options)
+    rows = sources.FileScanRDD(session, reader, tasks, schema, nothing, no_metadata, on_errors)
+    lines = DataFrame(session.internalCreateDataFrame(rows, schema, False), spark)
+    return lines.select("file_path", lines["split"].cast("bigint"), "line")
+
+
 def scanned_files(scan: DataFrame) -> DataFrame:
     """The `uri` of each file of a scan, straight from Spark's file index. A `binaryFile` scan would skip empty ones."""
     spark = scan.sparkSession
@@ -67,13 +103,6 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file to a path that is still free."""
-    delete_source = overwrite = False
-    tools, settings = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
-    tools.copy(*_locate(spark, source), *_locate(spark, target), delete_source, overwrite, settings)
-
-
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that this application made."""
     system, location = _locate(spark, path)

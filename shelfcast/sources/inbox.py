@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_text import header_names, split_fields, split_records, toggles_quoting, unquote
-from shelfcast.operators.frames import stack
+from shelfcast.operators.frames import literal_table, stack
 from shelfcast.operators.joins import lookup
-from shelfcast.scratch import materialize, new_folder
+from shelfcast.scratch import materialize
 from shelfcast.sources import files
 from shelfcast.sources.tables import read_table
 
@@ -114,26 +114,24 @@ class TableInbox(Inbox):
 class FolderInbox(Inbox):
     """The UTF-8 files below a folder. They are read line by line, so Spark can split a large one among tasks.
 
-    Spark skips names that start with `.` or `_`, so such CSV files are read from scratch copies with other names.
+    Spark skips names that start with `.` or `_`, so such CSV files are listed apart. Tasks read them in place too.
     """
 
     spark: SparkSession
     folder: str
 
     def paths(self) -> DataFrame:
-        uris = {root: files.scanned_files(self._scan(root)) for root in self._roots}
-        listed = (found.select(self._relative(F.col("uri"), root)) for root, found in uris.items())
-        return stack(listed).dropna()
+        visible = files.scanned_files(self._scan()).select(self._relative(F.col("uri")))
+        return stack([visible.dropna(), self._hidden.select("file_path")])
 
     def records(self, wanted: Column) -> DataFrame:
-        lines = stack(
-            self._scan(root).select(
-                self._relative(F.col("_metadata.file_path"), root),
-                F.col("_metadata.file_block_start").alias("split"),
-                F.col("value").alias("line"),
-            )
-            for root in self._roots
+        lines = self._scan().select(
+            self._relative(F.col("_metadata.file_path")),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").alias("line"),
         )
+        if hidden := dict(self._hidden.where(wanted).collect()):
+            lines = stack([lines, files.read_lines(self.spark, self.folder, hidden)])
         records = materialize(_join_quoted_lines(lines.dropna(subset="file_path").where(wanted)))
         headers = records.groupBy("file_path").agg(
             header_names(F.min_by("record", "position")).alias("header"), F.min("position").alias("header_position")
@@ -142,27 +140,20 @@ class FolderInbox(Inbox):
         return lookup(records, headers, "file_path").withColumn("is_header", is_header).drop("header_position")
 
     @cached_property
-    def _roots(self) -> list[str]:
-        """The folder and, if it has hidden files, a scratch folder that has them with a letter before every name."""
-        if not (hidden := files.hidden_files(self.spark, self.folder, CSV_SUFFIX)):
-            return [self.folder]
-        copies, start = new_folder(self.spark, "inbox"), len(files.absolute_path(self.spark, self.folder).rstrip("/"))
-        for path in hidden:
-            files.copy(self.spark, path, copies + files.absolute_path(self.spark, path)[start:].replace("/", "/x"))
-        files.remove_at_exit(self.spark, copies)
-        return [self.folder, copies]
-
-    def _scan(self, root: str) -> DataFrame:
-        return self.spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-
-    def _relative(self, uri: Column, root: str) -> Column:
-        """A file's `file_path`. It is null for the few hidden names that Spark does read, as they have a copy too."""
+    def _hidden(self) -> DataFrame:
+        """The `file_path` and `size` of each CSV file with a hidden name on its path."""
+        sizes = files.hidden_files(self.spark, self.folder, CSV_SUFFIX)
+        return literal_table(self.spark, sizes.items(), "file_path string, size bigint")
+
+    def _scan(self) -> DataFrame:
+        return self.spark.read.text(self.folder, lineSep="\n", recursiveFileLookup=True)
+
+    def _relative(self, uri: Column) -> Column:
+        """A file's `file_path`. It is null for the few hidden names that Spark does read, or they would count twice."""
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
         path = F.regexp_replace(decoded, r"\A[^:/]+:(//[^/]*)?", "")
-        below = F.substr(path, F.lit(len(files.absolute_path(self.spark, root).rstrip("/")) + 2))
-        if root == self.folder:
-            return F.when(~below.rlike(r"(\A|/)[._]"), below).alias("file_path")
-        return F.regexp_replace(below, r"(\A|/)x", "$1").alias("file_path")
+        below = F.substr(path, F.lit(len(files.absolute_path(self.spark, self.folder).rstrip("/")) + 2))
+        return F.when(~below.rlike(r"(\A|/)[._]"), below).alias("file_path")
 
 
 def open_inbox(spark: SparkSession, data_dir: str, inbox_dir: str | None = None) -> Inbox:

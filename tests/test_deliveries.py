@@ -19,6 +19,7 @@ from shelfcast.plans.deliveries import (
     merge_catalog_files,
 )
 from shelfcast.plans.importances import replace_run_importances
+from shelfcast.scratch import shared_folder
 from shelfcast.sources.inbox import FolderInbox, open_inbox
 from shelfcast.sources.store import StoredTable, read_published
 from shelfcast.sources.typed_files import typed_table
@@ -164,6 +165,20 @@ def test_a_folders_files_are_read_whatever_their_names_start_with(spark, make_da
     assert_rows(table, [(0, 7, 100.0, "007"), (1, None, 3.0, "x")])
 
 
+def test_hidden_files_are_read_in_place_and_in_splits(spark, make_data, tmp_path):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(scratch.rglob("*.csv"))
+    expected = [[str(at), f"é\n{at}"] for at in range(40)]
+    text = "n,name\n" + "".join(f'{n},"{name}"\n' for n, name in expected)
+    delivered = {"_incoming/a %20+[1].csv": text, "_incoming/.b.csv": text, "_empty.csv": ""}
+    inbox = FolderInbox(spark, as_folder(make_data(inbox_files=list(delivered.items())), tmp_path / "in box"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "0"}):
+        assert_rows(inbox.inventory().select("file_path", "n_rows"), zip(delivered, [40, 40, 0]))
+        rows = inbox.read(inbox.locate("_incoming", ".b"), {"n": "n", "name": "name"})
+        assert [list(row) for row in rows.orderBy("position").select("n", "name").collect()] == expected
+    assert scratch.is_dir() and set(scratch.rglob("*.csv")) == earlier
+
+
 def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark, make_data, tmp_path):
     data = make_data(inbox_files=[("sales/a.csv", 'date,shop_id,item_id\n"1.1.2014,1,1\n' + "2.1.2014,1,1\n" * 5)])
     assert load_sales_files(spark, data, inbox_dir=as_folder(data, tmp_path / "inbox")).count() == 5
