@@ -1,6 +1,7 @@
 """Each corpus operator as a job over the whole tables of a data folder, with its production settings.
 
-The tables are `documents` (`doc_id`, `text`, `lang`), `labels` (`doc_id`, `toxic`) and `benchmark` (`item_id`, `text`).
+The tables are `documents` (`doc_id`, `text`, `lang`, `source`, `n_chars`), `labels` (`doc_id`, `toxic`), `benchmark`
+(`item_id`, `text`) and `embeddings` (`vec_id`, `embedding`).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,18 +11,24 @@ from shelfcast.llm.corpus import read_corpus_table
 from shelfcast.llm.decontamination import flag_contaminated
 from shelfcast.llm.jaccard import jaccard_groups
 from shelfcast.llm.language import fit_languages, identify_languages
+from shelfcast.llm.manifest import build_manifest, fold_proof, leaf_digest, proof_digest
 from shelfcast.llm.packing import Packer, pack_documents, sequence_pieces
+from shelfcast.llm.pattern_packing import pack_by_patterns
 from shelfcast.llm.pretokens import tokenizer_file
 from shelfcast.llm.quality import score_quality
 from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.secret_scan import CANDIDATES, KNOWN_PATTERNS, scan_secrets
 from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.toxicity import fit_toxicity, score_toxicity
+from shelfcast.llm.whitening import Grid, fit_whitening, identity_error, whiten
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+WHOLE_DOCUMENT_END_ID = 0
+EMBEDDING_GRID = Grid(scale=64.0, origin=1_000_000)
+WHITENED_COMPONENTS = 32
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +114,58 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_groups(read_corpus_table(spark, data_dir, "documents"), threshold=0.8, shingle_words=5)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's `whitened` value on each leading `component`, with figures that show the fit is sound.
+
+    `explained` is the component's share of the variance, and `identity_error` how far the whitened covariance is from
+    the identity. `deviation` is that of `whiten`, or null where it exceeds 64 bits.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    whitening = fit_whitening(embeddings, WHITENED_COMPONENTS, EMBEDDING_GRID)
+    whitened = whiten(embeddings, whitening)
+    vectors = whitened.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+    return vectors.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(whitening.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(whitening.explained).cast("array<double>")[F.col("at")].alias("explained"),
+        F.lit(identity_error(whitened, whitening)).alias("identity_error"),
+    )
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document lies in sequences that cut only those too long for one, with a checksum of its ids."""
+    docs, tokenizer = read_corpus_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return pack_by_patterns(docs, tokenizer, WHOLE_DOCUMENT_END_ID, SEQUENCE_TOKENS).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a Merkle tree per language, and a drill that shows the proofs catching changed rows.
+
+    For a seventh of the ids, the proof is folded from the row as it would be with one more in `n_chars`. Those must
+    come out as not `verified`, unless `n_chars` is null, and all others as verified.
+    """
+
+    def leaf(n_chars: Column) -> Column:
+        return leaf_digest("doc_id", "source", "lang", n_chars, "text")
+
+    changed = F.when(_in_fold(0, folds=7), leaf(F.col("n_chars").cast("decimal(20)") + 1)).alias("changed_leaf")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), changed)
+    folded = build_manifest(leaves, group_by=["lang"], order_by=["doc_id"], fanout=2).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        fold_proof(F.coalesce("changed_leaf", "leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -128,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packer: Pa
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence_ids = count(TaskContext.get().partitionId() << _SERIAL_BITS)
-        return _sequences(packer.pack(_encode(batches, tokenizer, end_id), sequence_ids))
+        return _sequences(packer.pack(encode_documents(batches, tokenizer, end_id), sequence_ids))
 
     def merge(leftovers: pa.Table) -> pa.Table:
         release_memory()
@@ -151,7 +151,7 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
     )
 
 
-def _encode(batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, end_id: int) -> Iterator[Piece]:
+def encode_documents(batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, end_id: int) -> Iterator[Piece]:
     """Each row's ids as one piece. The tokenizer sees only pre-tokens that the task has not met lately."""
     loaded = tokenizer.load()
     known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))

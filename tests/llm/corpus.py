@@ -17,6 +17,7 @@ ODD_TEXTS += ["a\0b\u00a0c\u2028d\x85e\x1cf", "\ufeffmark"]
 CLASHING_COLUMNS = """
 block bucket row key count size hash node tile place part version chunk kept quality counts carried n_words secrets
 spans window start values terms toxic score gram symbols known rare group ids pieces text_hash item_id component_id
+vector whitened deviation task serial length piece tree member order position proof root levels entries
 """.split()
 
 

@@ -13,7 +13,7 @@ OTHER_PARTITIONS = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coa
 @pytest.fixture(scope="module")
 def rearranged_data(spark, small_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("rearranged")
-    for name in ("documents", "labels", "benchmark"):
+    for name in ("documents", "labels", "benchmark", "embeddings"):
         rows = read_corpus_table(spark, small_data, name)
         order = F.hash(*rows.columns)
         rows.repartition(3, order).sortWithinPartitions(order).write.parquet(str(folder / f"{name}.parquet"))
@@ -31,6 +31,8 @@ def rearranged_data(spark, small_data, tmp_path_factory):
         jobs.toxicity_scores,
         jobs.language_predictions,
         jobs.near_copy_groups,
+        jobs.whitened_embeddings,
+        jobs.dataset_manifest,
     ],
 )
 def test_the_layout_of_the_rows_does_not_change_the_result(spark, small_data, rearranged_data, job):
