@@ -33,8 +33,3 @@ def unquote(field: Column) -> Column:
 def header_names(record: Column) -> Column:
     """The column names in a header record."""
     return F.transform(split_fields(record), unquote)
-
-
-def toggles_quoting(line: Column) -> Column:
-    """1 if the line opens a quoted field without closing it, or the reverse; otherwise 0."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2

@@ -1,10 +1,13 @@
 """The few file system calls that the library needs. They go through Hadoop, so they work wherever Spark reads."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from contextlib import closing
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -24,10 +27,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from its file system's root, without scheme or host."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme and host, spelled as `glob` spells it."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().getPath()
+    return system.makeQualified(location).toString()
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -35,59 +38,17 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
 
 
-def hidden_files(spark: SparkSession, folder: str, suffix: str) -> dict[str, int]:
-    """The files with this suffix that Spark's readers skip, because a name on their path starts with `.` or `_`.
+def split_bytes(spark: SparkSession) -> int:
+    """How many bytes of a file the session gives to one task."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) << 10 * " kmgtp".index(unit or " ")
 
-    Each one's path below `folder` is mapped to its size.
-    """
-    found, levels = {}, ["*"]
-    while len(_matches(spark, folder, "/".join(levels))):
-        for hidden in range(len(levels)):
-            matches = _matches(spark, folder, "/".join([*levels[:hidden], "[._]*", *levels[hidden + 1 :]]) + suffix)
-            for status in matches:
-                if status.isFile():
-                    found["/".join(status.getPath().toString().split("/")[-len(levels) :])] = status.getLen()
-        levels.append("*")
-    return found
-
-
-def read_lines(spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> DataFrame:
-    """Each `line` of the files below `folder` that have these `sizes`, with its `file_path` and its `split`'s start.
-
-    Spark's file index drops hidden names even if they are asked for, so its text reader is handed the splits directly.
-    Tasks then read the files in place, as in any other scan.
-    """
-    jvm, session, state = spark._jvm, spark._jsparkSession, spark._jsparkSession.sessionState()
-    core, to_seq, to_map = jvm.org.apache.spark, jvm.PythonUtils.toSeq, jvm.PythonUtils.toScalaMap
-    sources, schema_of = core.sql.execution.datasources, core.sql.types.StructType.fromDDL
-    to_row, to_text = core.sql.catalyst.InternalRow.fromSeq, core.unsafe.types.UTF8String.fromString
-    to_path, to_split = core.paths.SparkPath.fromPathString, sources.PartitionedFile
-
-    per_core = sum(sizes.values()) // spark.sparkContext.defaultParallelism
-    step = min(state.conf().filesMaxPartitionBytes(), max(state.conf().filesOpenCostInBytes(), per_core, 1))
-    splits, no_hosts, no_metadata = [], spark.sparkContext._gateway.new_array(jvm.String, 0), to_map({})
-    for name, size in sorted(sizes.items()):
-        path = to_path(join(folder, name))
-        for start in range(0, size, step):
-            labels = to_row(to_seq([to_text(name), to_text(str(start))]))
-            splits.append(to_split(labels, path, start, min(step, size - start), no_hosts, 0, size, no_metadata))
-
-    line, place = schema_of("line string"), schema_of("file_path string, split string")
-    text, options, nothing = sources.text.TextFileFormat(), to_map({"lineSep": "\n"}), to_seq([])
-    reader = text.buildReaderWithPartitionValues(session, line, place, line, nothing, options, state.newHadoopConf())
-    tasks = sources.FilePartition.getFilePartitions(session, to_seq(splits), step)
-    schema, on_errors = schema_of(f"{line.toDDL()}, {place.toDDL()}"), core.sql.catalyst.FileSourceOptions(options)
-    rows = sources.FileScanRDD(session, reader, tasks, schema, nothing, no_metadata, on_errors)
-    lines = DataFrame(session.internalCreateDataFrame(rows, schema, False), spark)
-    return lines.select("file_path", lines["split"].cast("bigint"), "line")
-
-
-def scanned_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of each file of a scan, straight from Spark's file index. A `binaryFile` scan would skip empty ones."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file was last written, in seconds since 1970."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() / 1000
 
 
 def version_of(spark: SparkSession, path: str) -> str:
@@ -103,6 +64,41 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Make an empty file, and say whether this call made it. Of several calls at once, only one does.
+
+    That holds wherever the storage creates files exclusively, as POSIX disks and HDFS do.
+    """
+    system, location = _locate(spark, path)
+    try:
+        # On a local disk, Hadoop first looks and then creates, which lets two callers through.
+        if system.getUri().getScheme() == "file":
+            local = Path(system.makeQualified(location).toUri().getPath())
+            local.parent.mkdir(parents=True, exist_ok=True)
+            local.touch(exist_ok=False)
+        else:
+            system.create(location, False).close()
+    except (FileExistsError, Py4JJavaError):
+        if system.exists(location):
+            return False
+        raise
+    return True
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that only the caller uses."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that this application made."""
     system, location = _locate(spark, path)

@@ -5,14 +5,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.csv_text import header_names, split_fields, split_records, toggles_quoting, unquote
-from shelfcast.operators.frames import literal_table, stack
-from shelfcast.operators.joins import lookup
+from shelfcast.functions.csv_text import header_names, split_fields, split_records, unquote
 from shelfcast.scratch import materialize
 from shelfcast.sources import files
+from shelfcast.sources.csv_records import list_folder, read_records
 from shelfcast.sources.tables import read_table
 
 CSV_SUFFIX = ".csv"
@@ -112,81 +111,26 @@ class TableInbox(Inbox):
 
 @dataclass(frozen=True)
 class FolderInbox(Inbox):
-    """The UTF-8 files below a folder. They are read line by line, so Spark can split a large one among tasks.
+    """The UTF-8 files below a folder, whatever their names start with.
 
-    Spark skips names that start with `.` or `_`, so such CSV files are listed apart. Tasks read them in place too.
+    Tasks list the folder once, into a table, so all reads through one inbox see the same files. They read each file
+    where it lies, and share a large one.
     """
 
     spark: SparkSession
     folder: str
 
     def paths(self) -> DataFrame:
-        visible = files.scanned_files(self._scan()).select(self._relative(F.col("uri")))
-        return stack([visible.dropna(), self._hidden.select("file_path")])
+        return self._listed.select("file_path")
 
     def records(self, wanted: Column) -> DataFrame:
-        lines = self._scan().select(
-            self._relative(F.col("_metadata.file_path")),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").alias("line"),
-        )
-        if hidden := dict(self._hidden.where(wanted).collect()):
-            lines = stack([lines, files.read_lines(self.spark, self.folder, hidden)])
-        records = materialize(_join_quoted_lines(lines.dropna(subset="file_path").where(wanted)))
-        headers = records.groupBy("file_path").agg(
-            header_names(F.min_by("record", "position")).alias("header"), F.min("position").alias("header_position")
-        )
-        is_header = F.col("position") == F.col("header_position")
-        return lookup(records, headers, "file_path").withColumn("is_header", is_header).drop("header_position")
+        return read_records(self._listed.where(wanted)).withColumn("header", header_names(F.col("header")))
 
     @cached_property
-    def _hidden(self) -> DataFrame:
-        """The `file_path` and `size` of each CSV file with a hidden name on its path."""
-        sizes = files.hidden_files(self.spark, self.folder, CSV_SUFFIX)
-        return literal_table(self.spark, sizes.items(), "file_path string, size bigint")
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.text(self.folder, lineSep="\n", recursiveFileLookup=True)
-
-    def _relative(self, uri: Column) -> Column:
-        """A file's `file_path`. It is null for the few hidden names that Spark does read, or they would count twice."""
-        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        path = F.regexp_replace(decoded, r"\A[^:/]+:(//[^/]*)?", "")
-        below = F.substr(path, F.lit(len(files.absolute_path(self.spark, self.folder).rstrip("/")) + 2))
-        return F.when(~below.rlike(r"(\A|/)[._]"), below).alias("file_path")
+    def _listed(self) -> DataFrame:
+        return materialize(list_folder(self.spark, self.folder))
 
 
 def open_inbox(spark: SparkSession, data_dir: str, inbox_dir: str | None = None) -> Inbox:
     """The real files in `inbox_dir` if that is given, and otherwise the table `inbox_files`."""
     return FolderInbox(spark, inbox_dir) if inbox_dir else TableInbox(read_table(spark, data_dir, "inbox_files"))
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Records from lines. A line continues a record if the file's earlier lines toggled quoting an odd number of times.
-
-    That count is a running sum within the line's split, plus the totals of the file's earlier splits. From a quote that
-    is never closed on, each line is a record by itself, or the whole rest of the file would end up in one row.
-    """
-    split, toggles = ["file_path", "split"], F.col("toggles")
-    marked = lines.withColumn("toggles", toggles_quoting(F.col("line")))
-    totals = marked.groupBy(*split).agg(F.sum(toggles).alias("toggles"))
-    in_file = Window.partitionBy("file_path")
-    before = F.sum(toggles).over(in_file.orderBy("split")) - toggles
-    carried = totals.select(*split, before.alias("carried"), F.sum(toggles).over(in_file).alias("in_all"))
-
-    in_split = Window.partitionBy(*split).orderBy("serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = lookup(marked.withColumn("serial", F.monotonically_increasing_id()), carried, split).withColumns(
-        {
-            "position": F.col("split") + F.row_number().over(in_split),
-            "earlier": F.col("carried") + F.sum(toggles).over(in_split) - toggles,
-        }
-    )
-
-    is_unclosed = (F.col("in_all") % 2 == 1) & (F.col("earlier") + toggles == F.col("in_all"))
-    is_whole = ((toggles == 0) & (F.col("earlier") % 2 == 0)) | is_unclosed
-    whole = placed.where(is_whole).select("file_path", "position", F.col("line").alias("record"))
-    parts = placed.where(~is_whole).groupBy("file_path", F.floor(F.col("earlier") / 2))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
-    joined = parts.agg(F.min("position").alias("position"), F.array_join(in_order, "\n").alias("record"))
-    records = whole.unionByName(joined.select(*whole.columns))
-    return records.where(~F.col("record").isin("", "\r")).withColumn("record", F.regexp_replace("record", r"\r\z", ""))

@@ -42,6 +42,15 @@ def sale(day: str, shop_id: int, item_id: int, units: float, price: float | None
     return day, shop_id, item_id, price, units, datetime.strptime(day, "%d.%m.%Y").date()
 
 
+def ledger_rows(*params: str | None) -> list[tuple]:
+    """Rows of `run_ledger` with these settings, numbered from 0."""
+    return [(at, "p", None, "", datetime(2016, 1, 1), None, "RMSE", 1.0, 1.0, text) for at, text in enumerate(params)]
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def csv_records(spark: SparkSession, path: str) -> list[list[str]]:
     """The header and the records of a published CSV output, as Python's reader sees them."""
     (folder,) = Versions(spark, path).current()
