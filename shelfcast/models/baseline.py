@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import total, unlog_scale, varies, weighted_mean
+from shelfcast.functions.numbers import clip, total, unlog_scale, varies, weighted_mean
 from shelfcast.functions.periods import in_periods
-from shelfcast.operators.series import lag_name
+from shelfcast.operators.series import lag_name, with_lags
 from shelfcast.operators.splits import assign_folds
 from shelfcast.settings import Fold
 
@@ -44,6 +44,14 @@ def predicted_units(slope: Column, intercept: Column) -> Column:
     return unlog_scale(intercept + slope * F.col(LAST_MONTH))
 
 
+def line_forecast(targets: DataFrame, fold: Fold) -> DataFrame:
+    """Each `id`'s clipped `predicted` units in the forecast month of a scaled panel, from the fold's line."""
+    rows = with_lags(targets, [1])
+    line = fit_lines(fold_points(rows, [fold])).select(F.struct("slope", "intercept")).scalar()
+    units = clip(predicted_units(F.col("line.slope"), F.col("line.intercept")))
+    return rows.where("is_forecast").withColumn("line", line).select("id", units.alias("predicted"))
+
+
 def holdout_errors(points: DataFrame, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`n_rows`, `rmse` and `bias`, the mean error, of the holdout rows per fold and `by`."""
     error = predicted_units(F.col("slope"), F.col("intercept")) - unlog_scale(F.col("y"))

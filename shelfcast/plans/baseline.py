@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import clip
-from shelfcast.models.baseline import fit_lines, fold_points, holdout_errors, predicted_units
+from shelfcast.models.baseline import fit_lines, fold_points, holdout_errors, line_forecast
 from shelfcast.operators.panel import scale_panel
 from shelfcast.operators.series import with_lags
 from shelfcast.operators.splits import fold_table, with_mean_rmse
 from shelfcast.scratch import output_folder
 from shelfcast.settings import Calendar, FoldPlan
+from shelfcast.sources.forecasts import publish_forecast
 from shelfcast.sources.inputs import load_panel, load_targets
-from shelfcast.sources.run_outputs import Run, RunLedger, backtest_settings, publish_forecast
+from shelfcast.sources.run_outputs import Run, RunLedger, backtest_settings
 from shelfcast.sources.tables import read_table
 
 
@@ -52,10 +52,7 @@ def baseline_forecast(
     calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """Fit the line on all training months, write every key's clipped forecast as CSV, and return it read back."""
-    rows = with_lags(load_targets(spark, data_dir, calendar), [1])
-    line = fit_lines(fold_points(rows, [folds.final(calendar)])).select(F.struct("slope", "intercept")).scalar()
-    units = clip(predicted_units(F.col("line.slope"), F.col("line.intercept")))
-    forecast = rows.where("is_forecast").withColumn("line", line).select("id", units.alias("predicted"))
+    forecast = line_forecast(load_targets(spark, data_dir, calendar), folds.final(calendar))
     return publish_forecast(forecast, output_folder(spark, output_dir), experiment_name)
 
 
@@ -74,10 +71,9 @@ def record_baseline_run(
     run_name = run_name or f"baseline {folds} {calendar}"
     ledger = RunLedger(spark, output_folder(spark, output_dir))
     ledger.start_from(read_table(spark, data_dir, "run_ledger"))
-    if not ledger.has_run_named(run_name):
-        latest, settings = ledger.latest_id(), {"Model": "least squares"} | backtest_settings(folds, [1], [])
-        run = Run((latest or 0) + 1, latest, settings, description="Least squares on lag 1", run_name=run_name)
-        ledger.record_success(run, baseline_backtest(spark, data_dir, folds, calendar).collect())
+    settings = {"Model": "least squares"} | backtest_settings(folds, [1], [])
+    run = Run(None, ledger.latest_id(), settings, description="Least squares on lag 1", run_name=run_name)
+    ledger.record_once(run, lambda: baseline_backtest(spark, data_dir, folds, calendar).collect())
     return ledger.read().select(
         "exp_id",
         "parent_id",

@@ -11,8 +11,8 @@ from shelfcast.models.forecaster import fit_forecaster
 from shelfcast.operators.features import FeatureTable
 from shelfcast.scratch import output_folder
 from shelfcast.settings import Experiment
+from shelfcast.sources.forecasts import publish_forecast
 from shelfcast.sources.inputs import load_features
-from shelfcast.sources.run_outputs import publish_forecast
 from shelfcast.sources.store import publish
 
 

@@ -3,10 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from shelfcast.sources import files
+from shelfcast.sources.csv_records import read_records
 from shelfcast.sources.store import Versions
+from shelfcast.sources.task_files import can_open
 
 logger = logging.getLogger(__name__)
 
@@ -21,6 +25,8 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
 
 def scan_csv(
     spark: SparkSession,
@@ -28,17 +34,29 @@ def scan_csv(
     schema: StructType | str | None = None,
     multi_line: bool = True,
     keep_empty_text: bool = False,
+    split_large_files: bool = True,
 ) -> DataFrame:
     """Read a CSV file or folder, stopping at a malformed record. Without `schema`, all columns are text.
 
-    Turn `multi_line` off where no field holds a line break: Spark can then split a large file among tasks. An empty
-    field is null; with `keep_empty_text`, a quoted one (`""`) stays an empty text. Of an output of `publish_csv`, the
-    latest content is read.
+    An empty field is null; with `keep_empty_text`, a quoted one (`""`) stays an empty text. Of an output of
+    `publish_csv`, the latest content is read.
+
+    Turn `multi_line` off where no field holds a line break, and Spark splits large files among tasks. With it, Spark
+    can't, so if a file is too large for one task, `read_records` finds the records. That takes a second pass, and needs
+    any field with a quote in it to be quoted; for sloppier files, turn `split_large_files` off.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST")
-    if keep_empty_text:
-        reader = reader.option("nullValue", "\0")
-    return reader.csv(Versions(spark, path).current() or path, schema=schema)
+    paths = Versions(spark, path).current() or [files.qualified(spark, path)]
+    options = _DIALECT | {"mode": "FAILFAST"} | ({"nullValue": "\0"} if keep_empty_text else {})
+    scan = spark.read.options(**options, multiLine=multi_line).csv(paths, schema=schema)
+    if not (multi_line and split_large_files and can_open(paths[0])):
+        return scan
+
+    listed = spark.read.format("binaryFile").load(paths).select("path", "length", "path").toDF("file_path", "size", "path")
+    worth_splitting = (F.max("size") > files.split_bytes(spark)) & ~F.bool_or(F.col("path").rlike(_COMPRESSED))
+    if not listed.agg(worth_splitting).first()[0]:
+        return scan
+    fields = F.from_csv("record", scan.schema.toDDL(), {name: str(value) for name, value in options.items()})
+    return read_records(listed).where(~F.col("is_header")).select(F.inline(F.array(fields)))
 
 
 def follow_csv(reader: DataStreamReader, spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +65,8 @@ def follow_csv(reader: DataStreamReader, spark: SparkSession, folder: str) -> Da
     return texts.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).csv(folder)
 
 
-def publish_csv(rows: DataFrame, path: str) -> None:
+def publish_csv(rows: DataFrame, path: str, name: str | None = None) -> None:
     """Make `rows` the content of the CSV output at `path`, and log the subfolder in which any CSV reader finds them."""
     versions = Versions(rows.sparkSession, path)
-    versions.write(rows.write.format("csv").options(**_DIALECT))
+    versions.write(rows.write.format("csv").options(**_DIALECT), name)
     logger.info("wrote %s", versions.latest())

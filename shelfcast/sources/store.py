@@ -2,13 +2,14 @@
 
 Every write is an ordinary Spark write into a new numbered subfolder, and counts only once Spark has left its
 `_SUCCESS` marker there. Readers therefore see a write whole or not at all, and nothing is ever deleted. A write can
-carry a name, such as a delivery; a name that is already in the table is skipped, which makes retries safe. A table
-expects one writer at a time.
+carry a name, such as a delivery; a name that is already in the table is skipped, which makes retries safe. Jobs
+that write at the same time get different subfolders, and take turns at changing a table that is marked as `shared`.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,14 @@ from pyspark.sql.types import StructType
 
 from shelfcast.operators.frames import literal_table, stack
 from shelfcast.sources import files
+from shelfcast.sources.leases import Lease
 
 MAX_DELTAS = 16
 """Reading merges the changes made since the last full write; this many of them trigger a new full write."""
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+"""The option that has a write leave its marker, whatever the cluster's default."""
+
 _FULL, _DELTA = "full", "delta"
 _NUMBERED = "[0-9]" * 8
 _EARLIER_NAMES = "_names"
@@ -39,16 +44,33 @@ class Versions:
 
     def write(self, writer: DataFrameWriter, name: str | None = None, delta: bool = False) -> None:
         """Run `writer` into the next subfolder, unless a write of this name has finished before."""
-        if name is not None and self.has(name):
-            return
+        if name is None or not self.has(name):
+            writer.options(**MARK_SUCCESS).save(self.begin(name, delta))
+
+    def begin(self, name: str | None = None, delta: bool = False) -> str:
+        """Reserve the next subfolder, for a write that will leave its marker there."""
         for superseded in [] if delta else self.current():
             for earlier_name in _name_parts(superseded)[2:]:
-                files.touch(self.spark, files.join(self.path, _EARLIER_NAMES, earlier_name))
+                files.claim(self.spark, files.join(self.path, _EARLIER_NAMES, earlier_name))
         begun = files.glob(self.spark, self.path, f"{_NUMBERED}-*")
         number = int(_name_parts(begun[-1])[0]) + 1 if begun else 1
+        while not files.claim(self.spark, files.join(self.path, "_numbers", str(number))):
+            number += 1
         parts = [f"{number:08d}", _DELTA if delta else _FULL, *([] if name is None else [_folder_safe(name)])]
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.save(files.join(self.path, "-".join(parts)))
+        return files.qualified(self.spark, files.join(self.path, "-".join(parts)))
+
+    def exclusive(self, *purpose: str) -> Lease:
+        """Wait for a lease on the whole output or, given a `purpose`, for one of its own on that alone."""
+        return Lease.wait_for(self.spark, self.lease_folder(*purpose or ["writer"]))
+
+    def lease_folder(self, *purpose: str) -> str:
+        """Where the lease for a purpose is kept."""
+        return files.join(self.path, "_leases", *purpose)
+
+    def named(self) -> dict[str, str]:
+        """The name and the subfolder of each finished write that has a name, oldest first."""
+        folders = self._finished(f"{_NUMBERED}-*-*")
+        return {unquote(_name_parts(folder)[2].replace("~", "%")): folder for folder in folders}
 
     def current(self) -> list[str]:
         """The subfolders that make up the output now: the last full write and the deltas after it."""
@@ -73,11 +95,15 @@ class Versions:
 
 @dataclass(frozen=True)
 class StoredTable(Versions):
-    """A Parquet table that can be replaced, appended to or, if it has a `key`, upserted into."""
+    """A Parquet table that can be replaced, appended to or, if it has a `key`, upserted into.
+
+    Several jobs may start and upsert into a `shared` table at once. Any other expects one writer at a time.
+    """
 
     schema: StructType | str | None = None
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    shared: bool = False
 
     def replace(self, rows: DataFrame, name: str | None = None) -> None:
         """Make `rows` the whole table."""
@@ -85,14 +111,16 @@ class StoredTable(Versions):
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table with `rows`, unless it has been written before."""
-        if not self.current():
-            self.replace(rows)
+        with self._turn():
+            if not self.current():
+                self.replace(rows)
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Add `rows` in place of all earlier rows with one of their keys. Only `rows` are written."""
-        if len(self.current()) > MAX_DELTAS:
-            self.replace(self.read().hint("rebalance", *self.partition_by))
-        self.write(self._writer(rows), name, delta=True)
+        with self._turn():
+            if len(self.current()) > MAX_DELTAS:
+                self.replace(self.read().hint("rebalance", *self.partition_by))
+            self.write(self._writer(rows), name, delta=True)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the result. An unwritten table is empty."""
@@ -111,6 +139,10 @@ class StoredTable(Versions):
         changed = deltas if len(parts) == 2 else deltas.join(newest, [*key, "_write"], "left_semi")
         return base.join(newest, key, "left_anti").unionByName(changed.drop("_write")).select(*base.columns)
 
+    def _turn(self) -> AbstractContextManager:
+        """Without turns, a full write could supersede a change that it has not seen."""
+        return self.exclusive() if self.shared else nullcontext()
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").partitionBy(*self.partition_by)
 

@@ -125,8 +125,8 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 
 def maintained_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
     """The copy of a table that jobs keep up to date in their output folder."""
-    schema = SCHEMAS[name]
-    return StoredTable(spark, files.join(folder, name), schema.stored_ddl, schema.stored_key, schema.stored_partitions)
+    schema, path = SCHEMAS[name], files.join(folder, name)
+    return StoredTable(spark, path, schema.stored_ddl, schema.stored_key, schema.stored_partitions, shared=True)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
