@@ -82,6 +82,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     shared.add_argument("--data-dir", required=True, help="folder of the input tables, as Parquet or headered CSV")
     shared.add_argument("--output-dir", required=True, help="folder for all that is written")
     shared.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    shared.add_argument("--publish-as", metavar="VIEW", help="the name that gives the latest forecast")
 
     months = shared.add_argument_group("months, written as yyyyMM")
     for name in ("history-start", "forecast-period", "train-start", "holdout-start"):
@@ -133,4 +134,15 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     job = commands.add_parser("job", parents=[shared], help="run one job and store its result under results/NAME")
     job.add_argument("name", choices=jobs, metavar="NAME", help="a job from the list")
     job.add_argument("--inbox-dir", help="folder of delivered files, in place of the table inbox_files")
+    job.add_argument("--exp-ids", type=_id_list, help="the runs to replay or load, such as 3,15-28")
+    job.add_argument("--reduction", type=int, help="one in this many candidates survives each fold of a search")
+    job.add_argument("--periods", nargs="+", metavar="MONTH", help="the months to publish a forecast for")
+    job.add_argument("--origins", nargs="+", metavar="MONTH", help="the first months of multi-month forecasts")
+    job.add_argument("--months-ahead", type=int, help="the length of a multi-month forecast")
+    job.add_argument("--buckets", type=int, help="buckets of series in the stored feature table")
     return parser
+
+
+def _id_list(text: str) -> list[int]:
+    spans = (part.partition("-") for part in text.split(","))
+    return [exp_id for first, _, last in spans for exp_id in range(int(first), int(last or first) + 1)]

@@ -1,15 +1,18 @@
 """Running recorded experiments again on today's data, to see whether their settings still rank as they did.
 
 A run recorded by `run_experiment` brings all its settings but the calendar, its trees included. Of any other run, the
-ledger gives months, folds, lags, windows, seed, series key, target and column roles, as far as it has them, and the
-`experiment` argument gives the rest: their models are free text, which is never evaluated. If the output folder has
-a ledger of its own, that one is replayed.
+ledger gives months, folds, lags, windows, seed, series key, target, column roles and the size of its trees, as far as
+it has them; its text is matched, never evaluated. The `experiment` argument fills in what a run leaves out, and
+`defaults_used` lists those settings. Nothing stands in for a malformed value, and a run that states no setting at all
+is not replayed. If the output folder has a ledger of its own, that one is replayed.
 
 Every distinct model is fitted once, in full, so a ledger of many distinct runs is a long job. Scores are stored as
 they come under `replay_scores`, by settings and by the content of the data, so a stopped replay resumes where it was.
 """
 
+import math
 import threading
+from collections.abc import Collection
 from dataclasses import replace
 from statistics import fmean
 
@@ -18,13 +21,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite
 from shelfcast.functions.periods import to_month_no
+from shelfcast.functions.run_params import MODEL_ARGUMENTS
 from shelfcast.models.forecaster import describe_learner
 from shelfcast.models.variants import Backtests, backtest_variants
 from shelfcast.operators.features import unknown_roles
 from shelfcast.operators.frames import literal_table
-from shelfcast.operators.ledger import ROLES, SETTINGS, with_settings
+from shelfcast.operators.ledger import ROLES, SETTINGS, shows_target, stated_settings, with_settings
 from shelfcast.scratch import materialize, output_folder
-from shelfcast.settings import Experiment, FoldPlan
+from shelfcast.settings import BoostedTrees, Experiment, FoldPlan
 from shelfcast.sources import files
 from shelfcast.sources.inputs import data_fingerprint
 from shelfcast.sources.run_outputs import MEAN_FOLD_SCORE, SCORE_DECIMALS
@@ -34,23 +38,31 @@ from shelfcast.sources.tables import has_table, read_table
 TRIALS_AT_ONCE = 1000
 """How many distinct settings are fetched, and share their features, at a time."""
 
+MAX_DEPTH = 30
+"""The deepest tree that Spark grows."""
+
 # How other tools' ledgers name columns of the feature table.
 _RECORDED_NAMES = {"ID": "id", "Year": "year", "Month": "month", "item_price": "log_price", "item_cnt_day": "y"}
 
-_TRIAL = (*SETTINGS, *ROLES, "seed", "experiment")
+_TRIAL = (*SETTINGS, *ROLES, *MODEL_ARGUMENTS, "seed", "experiment")
 _SCORES_SCHEMA = "trial string, outcome string, learner string, replayed_score double"
 
 
 def replay_recorded_runs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, experiment: Experiment = Experiment()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    experiment: Experiment = Experiment(),
+    exp_ids: Collection[int] | None = None,
 ) -> DataFrame:
     """Backtest the settings of every recorded run, and set its `replayed_score` beside its `recorded_score`.
 
-    `status` is `replayed`, or says why a run can't be.
+    `exp_ids`, such as `range(15, 29)`, picks some runs. `status` is `replayed`, or says why a run can't be.
     """
     output_dir = output_folder(spark, output_dir)
-    runs = materialize(_recorded_runs(spark, data_dir, output_dir, experiment))
-    return _replay(runs, data_dir, output_dir, experiment)
+    runs = _recorded_runs(spark, data_dir, output_dir, experiment)
+    chosen = runs if exp_ids is None else runs.where(F.col("exp_id").isin(list(exp_ids)))
+    return _replay(materialize(chosen), data_dir, output_dir, experiment)
 
 
 def replay_best_runs(
@@ -72,19 +84,24 @@ def _recorded_runs(spark: SparkSession, data_dir: str, output_dir: str, base: Ex
     """The runs with their settings and, for those that can't be replayed, the `obstacle`."""
     ledger = read_table(spark, output_dir if has_table(spark, output_dir, "run_ledger") else data_dir, "run_ledger")
     lists = (",".join(map(str, months)) for months in (base.features.lags, base.features.windows))
-    runs = with_settings(ledger, _TRIAL).fillna(dict(zip(SETTINGS, [*vars(base.folds).values(), *lists], strict=True)))
+    stated = with_settings(ledger.withColumn("stated", stated_settings()), _TRIAL)
+    unknown = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in (*SETTINGS, *ROLES, "seed"))))
+    defaults = dict(zip(SETTINGS, [*vars(base.folds).values(), *lists], strict=True))
+    runs = stated.withColumn("unknown", unknown).fillna(defaults)
 
     counts = [F.col(name) for name in ("folds", "holdout_months", "holdout_shift")]
     end = to_month_no(F.col("hold_start")) + (counts[0] - 1) * counts[2] + counts[1]
-    shows_target = F.concat_ws(",", "lags", "rolling_windows").rlike(r"-|\b0+\b")
+    is_impossible = (F.least(*counts) < 1) | (F.col("train_start") >= F.col("hold_start")) | shows_target()
     obstacle = (
         F.when(~F.col("readable"), "unreadable_settings")
-        .when((F.least(*counts) < 1) | (F.col("train_start") >= F.col("hold_start")) | shows_target, "invalid_settings")
+        .when(F.size("stated") == 0, "no_settings")
+        .when(F.arrays_overlap("stated", "unknown") | is_impossible, "invalid_settings")
         .when(end > base.calendar.forecast_month, "reaches_forecast_month")
     )
     settings = (F.when(F.col("readable"), F.col(name)).alias(name) for name in _TRIAL)
     recorded = finite(F.col("score")).alias("recorded_score")
-    return runs.select("exp_id", *settings, "score_type", recorded, obstacle.alias("obstacle"))
+    defaults_used = F.when(obstacle.isNull(), F.array_join("unknown", ",")).alias("defaults_used")
+    return runs.select("exp_id", *settings, defaults_used, "score_type", recorded, obstacle.alias("obstacle"))
 
 
 def _replay(runs: DataFrame, data_dir: str, output_dir: str, base: Experiment) -> DataFrame:
@@ -102,6 +119,7 @@ def _replay(runs: DataFrame, data_dir: str, output_dir: str, base: Experiment) -
         "exp_id",
         F.coalesce("obstacle", "outcome").alias("status"),
         *SETTINGS,
+        "defaults_used",
         "learner",
         "recorded_score",
         replayed.alias("replayed_score"),
@@ -129,7 +147,7 @@ def _backtest_trials(trials: list[Row], data_dir: str, base: Experiment, done: S
     for trial in trials:
         try:
             experiments[trial["trial"]] = _recorded_experiment(trial, base)
-        except ValueError:
+        except (ValueError, OverflowError):
             invalid.append((trial["trial"], "invalid_settings", None, None))
     if invalid:
         save(invalid)
@@ -157,6 +175,18 @@ def _recorded_experiment(run: Row, base: Experiment) -> Experiment:
         base,
         folds=FoldPlan(run.train_start, run.hold_start, run.folds, run.holdout_months, run.holdout_shift),
         features=features,
+        learner=_recorded_trees(run) if any(run[name] for name in MODEL_ARGUMENTS) else base.learner,
         series=replace(base.series, key=key, target=run["target"] or base.series.target),
         seed=int(run["seed"] or base.seed),
     )
+
+
+def _recorded_trees(run: Row) -> BoostedTrees:
+    """The trees of a printed model. A limit on leaves becomes the least depth that allows as many."""
+    stated = {name: int(run[name]) for name in ("trees", "min_leaf_rows") if run[name]}
+    depths = [run["max_depth"], run["max_leaves"] and math.ceil(math.log2(run["max_leaves"]))]
+    depth = int(min(filter(None, depths), default=BoostedTrees.max_depth))
+    rate = run["learning_rate"] or BoostedTrees.learning_rate
+    if depth > MAX_DEPTH or rate > 1:
+        raise ValueError("Spark can't grow the recorded trees")
+    return BoostedTrees(learning_rate=rate, max_depth=depth, **stated)
