@@ -4,6 +4,11 @@
 from those that don't, as they would with unordered splits (Wright and König, 2019). It takes one column per input. The
 training rows are dealt into parts, and each is encoded by the means of the other parts, so no row sees its own target.
 
+`nominal` numbers the levels and declares the input as unordered, so that Spark's trees split its levels into two sets
+at each node, by their mean there. That takes one column per input too, and also finds levels that matter only together
+with another input. An unseen value counts as null if training had one, and otherwise follows the larger set. Every node
+weighs all levels, so an input with more than `MAX_NOMINAL_LEVELS` is an error.
+
 `one_hot` gives each level an indicator. Spark's trees store every indicator for every row, so that costs far more.
 """
 
@@ -33,24 +38,28 @@ PRIOR_ROWS = 20
 FEW_LEVELS = 256
 """The numbers of an input with up to this many levels go into the query as constants, and others are joined."""
 
+MAX_NOMINAL_LEVELS = 1 << 20
+"""Each task sends 32 bytes for every level and node. Level means have no such limit."""
+
 
 @dataclass(frozen=True)
 class InputEncoding:
     """A number for each of the `inputs`; `sizes` counts the levels of those that are categorical.
 
-    `levels` has a row for each `input` and `level`, with its `numbers` by part: means or, if `one_hot`, its index. A
-    value that is no level gets the `overall_mean`, or no indicator. Null is a level for means only.
+    `levels` has a row for each `input` and `level`, with its `numbers` by part: means or, for the other `kind`s, its
+    index. A value that is no level gets the `overall_mean`, or the index after the last. Null is a level, but has no
+    indicator.
     """
 
     inputs: Sequence[str]
     sizes: Mapping[str, int]
-    one_hot: bool
+    kind: str
     overall_mean: float
     levels: DataFrame
 
     @classmethod
     def fit(
-        cls, features: FeatureTable, examples: DataFrame, categorical: Sequence[str], one_hot: bool, overall_mean: float
+        cls, features: FeatureTable, examples: DataFrame, categorical: Sequence[str], kind: str, overall_mean: float
     ) -> Self:
         """Learn from `examples`, which are series rows with a `weight` and a `PART`."""
         columns = [column for column in features.inputs if column in categorical]
@@ -60,8 +69,9 @@ class InputEncoding:
             key, *terms = table.columns
             if set(terms) & set(columns):
                 by_id = weighted.groupBy(key, PART).agg(F.sum("y").alias("y"), F.sum("weight").alias("weight"))
-                sources.append(by_id.join(table, key).drop(key))
-        occurrences = stack(_long_form(rows, columns, with_nulls=not one_hot) for rows in sources)
+                # An id without a name has null terms, and a tree accepts no training value that is not a level.
+                sources.append(by_id.join(table, key, "left" if kind == "nominal" else "inner").drop(key))
+        occurrences = stack(_long_form(rows, columns, with_nulls=kind != "one_hot") for rows in sources)
         by_level = occurrences.groupBy("input", "level")
 
         def mean_without(part: int) -> Column:
@@ -70,13 +80,24 @@ class InputEncoding:
             return F.round((y + PRIOR_ROWS * overall_mean) / (weight + PRIOR_ROWS), 8)
 
         levels = by_level.agg(F.array(*map(mean_without, range(PARTS + 1))).alias("numbers"))
-        if one_hot:
-            # Every vector spans all levels, so one task can number those of an input.
+        if kind != "level_means":
+            # Every task of the learner will hold all levels, so one task can number an input's.
             index = F.row_number().over(Window.partitionBy("input").orderBy("level")) - 1.0
             levels = levels.withColumn("numbers", F.array_repeat(index, PARTS + 1))
         levels = materialize(levels)
         counted = dict(levels.groupBy("input").count().collect())
-        return cls(features.inputs, {name: counted.get(name, 0) for name in columns}, one_hot, overall_mean, levels)
+        if kind == "nominal" and max(counted.values(), default=0) > MAX_NOMINAL_LEVELS:
+            raise ValueError(f"{max(counted, key=counted.get)} has too many levels to split; encode it by level means")
+        return cls(features.inputs, {name: counted.get(name, 0) for name in columns}, kind, overall_mean, levels)
+
+    @property
+    def one_hot(self) -> bool:
+        return self.kind == "one_hot"
+
+    @property
+    def arities(self) -> dict[str, int]:
+        """The number of levels of each input that a tree is to split into sets. A single level can't be split."""
+        return {column: size for column, size in self.sizes.items() if self.kind == "nominal" and size > 1}
 
     @property
     def n_levels(self) -> int:
@@ -107,8 +128,8 @@ class InputEncoding:
     def with_vector(self, encoded: DataFrame) -> DataFrame:
         """Add the vector `features` to encoded rows."""
         if not (self.one_hot and self.sizes):
-            width = {"ml_attr": {"num_attrs": self.width}}
-            return encoded.select("*", array_to_vector(F.col(ENCODED)).alias(VECTOR, metadata=width))
+            described = {"ml_attr": {"num_attrs": self.width} | ({"attrs": self._attributes()} if self.arities else {})}
+            return encoded.select("*", array_to_vector(F.col(ENCODED)).alias(VECTOR, metadata=described))
 
         numbers, indexes = {}, {}
         for at, column in enumerate(self.inputs):
@@ -136,6 +157,19 @@ class InputEncoding:
             entries.setdefault(column, []).append(f"{level}L, array({', '.join(f'{one!r}D' for one in numbers)})")
         return {column: f"map({', '.join(listed)})" for column, listed in entries.items()}
 
+    @cached_property
+    def _null_indexes(self) -> dict[str, float]:
+        nulls = self.levels.where(F.col("level") == F.xxhash64(F.lit(None))).select("input", F.col("numbers")[0])
+        return {} if self.one_hot else dict(nulls.collect())
+
+    def _attributes(self) -> dict[str, list[dict]]:
+        """Spark ML's description of each slot of the vector, by type."""
+        attributes, arities = {}, self.arities
+        for at, column in enumerate(self.inputs):
+            kind, levels = ("nominal", {"num_vals": arities[column]}) if column in arities else ("numeric", {})
+            attributes.setdefault(kind, []).append({"idx": at, "name": column, **levels})
+        return attributes
+
     def _numbers(self, rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
         """The rows with the joins that they need, and each column's number, which is null if it has none."""
         numbers = {}
@@ -153,7 +187,9 @@ class InputEncoding:
     def _fallback(self, column: str) -> float:
         if column not in self.sizes:
             return 0.0
-        return float(self.sizes[column]) if self.one_hot else self.overall_mean
+        if self.kind == "level_means":
+            return self.overall_mean
+        return self._null_indexes.get(column, float(self.sizes[column]))
 
 
 def _long_form(rows: DataFrame, columns: Sequence[str], with_nulls: bool) -> DataFrame:

@@ -127,8 +127,7 @@ def describe_learner(learner: BoostedTrees | Estimator | Transformer) -> str:
 def _fit(features: FeatureTable, examples: DataFrame, experiment: Experiment) -> Forecaster:
     mean = F.coalesce(F.round(weighted_mean(F.col("y")), 10), F.lit(0.0))
     n_examples, train_rows, mean_y = examples.agg(F.count("*"), total("weight"), mean).first()
-    one_hot = experiment.encoding == "one_hot"
-    encoding = InputEncoding.fit(features, examples, _categorical(features, experiment), one_hot, mean_y)
+    encoding = InputEncoding.fit(features, examples, _categorical(features, experiment), experiment.encoding, mean_y)
     untrained = Forecaster(encoding, None, train_rows, features.name_tables)
     if not train_rows:
         return untrained
@@ -138,7 +137,8 @@ def _fit(features: FeatureTable, examples: DataFrame, experiment: Experiment) ->
     learner, estimator, width = experiment.learner, experiment.learner, encoding.width
     if isinstance(learner, BoostedTrees):
         estimator = boosted_trees(learner, train_rows, experiment.seed)
-        if one_hot:
+        estimator.setMaxBins(max([MAX_BINS, *encoding.arities.values()]))
+        if encoding.one_hot:
             slicer = _possible_splits(encoding.with_vector(encoded), encoding, learner.min_leaf_rows)
             estimator = Pipeline(stages=[slicer, estimator.setFeaturesCol(slicer.getOutputCol())])
             width = len(slicer.getIndices())

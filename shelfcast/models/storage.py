@@ -15,8 +15,7 @@ from shelfcast.sources import files
 from shelfcast.sources.store import publish, read_published
 
 _MANIFEST_SCHEMA = (
-    "parts string, experiment string, train_rows bigint, inputs array<string>, sizes string, one_hot boolean, "
-    "overall_mean double"
+    "parts string, experiment string, train_rows bigint, inputs array<string>, sizes string, overall_mean double"
 )
 
 
@@ -30,7 +29,7 @@ def store_forecaster(forecaster: Forecaster, experiment: Experiment, output_dir:
     encoding.levels.write.parquet(files.join(folder, "levels"))
     if forecaster.model is not None:
         PipelineModel([forecaster.model]).save(files.join(folder, "model"))
-    described = list(encoding.inputs), json.dumps(encoding.sizes), encoding.one_hot, encoding.overall_mean
+    described = list(encoding.inputs), json.dumps(encoding.sizes), encoding.overall_mean
     manifest = [(parts, experiment.to_json(), forecaster.train_rows, *described)]
     publish(literal_table(encoding.levels.sparkSession, manifest, _MANIFEST_SCHEMA), output_dir, "models", name)
 
@@ -49,8 +48,9 @@ class StoredForecaster:
 
     def load(self, name_tables: Sequence[DataFrame] = ()) -> Forecaster:
         """The forecaster, taking its terms from `name_tables`. It refuses rows that lack one of its inputs."""
-        _, _, train_rows, inputs, sizes, one_hot, overall_mean = self._manifest
+        train_rows, inputs, sizes = (self._manifest[name] for name in ("train_rows", "inputs", "sizes"))
         levels = self._spark.read.parquet(files.join(self._folder, "levels"))
         model = PipelineModel.load(files.join(self._folder, "model")) if train_rows else None
-        encoding = InputEncoding(inputs, json.loads(sizes), one_hot, overall_mean, levels)
+        kind, overall_mean = self.experiment.encoding, self._manifest["overall_mean"]
+        encoding = InputEncoding(inputs, json.loads(sizes), kind, overall_mean, levels)
         return Forecaster(encoding, model, train_rows, name_tables)

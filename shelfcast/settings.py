@@ -20,7 +20,7 @@ UNIT_BOUNDS = (0.0, 20.0)
 
 DEFAULT_SEED = 123
 TEXT_ENCODINGS = ("none", "words", "distinct_terms", "tfidf")
-CATEGORY_ENCODINGS = ("level_means", "one_hot")
+CATEGORY_ENCODINGS = ("level_means", "nominal", "one_hot")
 
 KEY_COLUMNS = (*SERIES_KEY, "item_category_id")
 """The columns that a series key can be made of."""

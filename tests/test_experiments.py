@@ -18,13 +18,14 @@ from shelfcast.plans.experiment import CATEGORY_DEMAND, configured_experiment, o
 from shelfcast.plans.importances import replace_run_importances
 from shelfcast.plans.names_sql import NAME_BAG_OF_WORDS
 from shelfcast.plans.panels_sql import SHOP_CATEGORY_PANEL
+from shelfcast.sources.forecasts import forecast_folder, read_forecast
 from shelfcast.sources.inputs import load_features
 from shelfcast.sources.inputs_sql import PANEL
-from shelfcast.sources.run_outputs import ImportanceStore, RunLedger, forecast_folder, read_forecast
+from shelfcast.sources.run_outputs import ImportanceStore, RunLedger
 from shelfcast.sources.store import StoredTable, read_published
 from shelfcast.sources.tables import SchemaError
 from tests.awkward_tables import awkward_tables
-from tests.support import Stop, assert_rows, csv_records, query, settings, stop_at_call
+from tests.support import Stop, assert_rows, csv_records, ledger_rows, query, settings, stop_at_call
 
 QUICK = Experiment(folds=FoldPlan(count=2), learner=BoostedTrees(trees=2, max_depth=2))
 ONE_FOLD = replace(QUICK, folds=FoldPlan(count=1))
@@ -69,6 +70,14 @@ def test_every_variant_is_accurate_at_its_full_settings(spark, medium_data, name
         assert max(ratios.values()) < 0.85
 
 
+@pytest.mark.slow
+def test_categorical_splits_are_accurate_and_cheaper_than_indicators(spark, medium_data):
+    scores = {row.variant: row for row in comparisons.compare_category_encodings(spark, medium_data).collect()}
+    assert all(score.rmse < 0.85 * score.constant_rmse for score in scores.values())
+    assert scores["nominal"].width == default_inputs(medium_data) < scores["one_hot"].width
+    assert scores["nominal"].n_levels >= scores["one_hot"].n_levels
+
+
 @pytest.mark.slow
 def test_the_full_grid_backtest_is_accurate(spark, medium_data):
     scores = forecasting.full_grid_backtest(spark, medium_data)
@@ -229,6 +238,13 @@ def test_each_comparison_takes_its_variants_as_a_parameter(spark, small_data, ou
     assert len(list(Path(output_dir, "comparisons").glob("[a-z]*"))) == 4
 
 
+def test_encodings_are_compared_on_the_same_rows(spark, awkward_data):
+    scores = comparisons.compare_category_encodings(spark, awkward_data, experiment=QUICK)
+    means, nominal, one_hot = sorted(scores.collect())
+    assert means.width == nominal.width == default_inputs(awkward_data) < one_hot.width
+    assert means.n_levels == nominal.n_levels and means.constant_rmse == nominal.constant_rmse == one_hot.constant_rmse
+
+
 def test_a_stopped_or_repeated_experiment_leaves_one_set_of_outputs(spark, small_data, output_dir):
     exp_id = panel_value(small_data, "SELECT max(exp_id) + 1 FROM run_ledger")
     with stop_at_call(RunLedger, "record_success"), pytest.raises(Stop):
@@ -302,8 +318,7 @@ def test_the_command_line_runs_an_experiment_on_csv_inputs(spark, small_data, tm
 
 
 def with_runs(make_data, *params: str, **tables: list) -> str:
-    runs = [(at, "p", None, "", datetime(2016, 1, 1), None, "RMSE", 1.0, 1.0, text) for at, text in enumerate(params)]
-    return make_data(**awkward_tables() | {"run_ledger": runs} | tables)
+    return make_data(**awkward_tables() | {"run_ledger": ledger_rows(*params)} | tables)
 
 
 def test_a_replay_fits_each_model_once_and_resumes_only_on_the_same_data(spark, make_data, output_dir, monkeypatch):
@@ -350,3 +365,22 @@ def test_a_replayed_score_is_that_of_a_backtest_with_the_recorded_settings(spark
     direct = forecasting.walk_forward_backtest(spark, awkward_data, experiment=recorded)
     assert run.replayed_score == round(direct.first().mean_rmse, 4)
     assert run.change == pytest.approx(run.replayed_score - run.recorded_score)
+
+
+def test_no_run_is_replayed_on_settings_that_it_never_recorded(spark, make_data):
+    malformed = ["{'trainstart': 201413}", "{'folds': 2.5}", "{'laglist': None}", "{'folds': 1, 'mkey_cols': 7}"]
+    data = with_runs(make_data, "{}", "{'Model': 'trees', 'seed': None}", *malformed, "{'folds': 1}")
+    with stop_at_call(forecaster, "_fit"):
+        runs = replay.replay_recorded_runs(spark, data, exp_ids=range(6)).select("exp_id", "status", "replayed_score")
+    assert_rows(runs, [(at, "no_settings" if at < 2 else "invalid_settings", None) for at in range(6)])
+
+
+def test_a_replay_grows_the_recorded_trees_and_lists_its_defaults(spark, make_data, output_dir):
+    by_depth = "Booster(learning_rate=0.5,\n max_depth=2, max_leaf_nodes=None, min_samples_leaf=1, n_estimators=2)"
+    by_leaves = "Booster(max_depth=-1, min_child_samples=5, n_estimators=1, num_leaves=7)"
+    data = with_runs(make_data, "{}", *(f"{{'Model': {model}, 'folds': 1, 'Lags': [1]}}" for model in (by_depth, by_leaves)))
+    folders = ["--data-dir", data, "--output-dir", output_dir]
+    cli.main(["job", "replay_recorded_runs", *folders, "--exp-ids", "1-2,9", "--text", "none"])
+    runs = read_published(spark, output_dir, "results", "replay_recorded_runs").orderBy("exp_id").collect()
+    assert [run.learner for run in runs] == [repr(BoostedTrees(2, 0.5, 2, 1)), repr(BoostedTrees(1, 0.1, 3, 5))]
+    assert runs[0].defaults_used.startswith("train_start,hold_start,holdout_months,holdout_shift,rolling_windows,")

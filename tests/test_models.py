@@ -50,10 +50,10 @@ def test_one_hot_slots_come_from_training_rows_only(spark):
     assert_rows(encoded, [(0, [0, 3], 0), (1, [1], 1), (2, [], 2)])
 
 
-def fit_encoding(spark, examples: list[tuple], kind: str = "string", one_hot: bool = False) -> tuple:
+def fit_encoding(spark, examples: list[tuple], kind: str = "string", encoded_as: str = "level_means") -> tuple:
     training = literal_table(spark, examples, f"kind {kind}, size int, y double, weight bigint, part int")
     features = FeatureTable(training.drop("weight", "part"))
-    return InputEncoding.fit(features, training, ["kind"], one_hot, overall_mean=1.0), training
+    return InputEncoding.fit(features, training, ["kind"], encoded_as, overall_mean=1.0), training
 
 
 def scores_of(features: FeatureTable, experiment: Experiment) -> tuple:
@@ -84,8 +84,36 @@ def test_a_signal_that_lies_only_in_small_levels_is_learned(spark):
     assert score.rmse < 0.01 * score.constant_rmse
 
 
+def test_a_categorical_split_parts_any_number_of_levels_at_one_node(spark, output_dir, monkeypatch):
+    levels = [None, *range(1, 600)]
+    rows = [("201401", level, 7, float(at % 7 < 3)) for at, level in enumerate(levels)]
+    table = FeatureTable(literal_table(spark, rows, "period string, shop_id int, month int, y double"))
+    experiment = Experiment(learner=BoostedTrees(trees=1, max_depth=1), encoding="nominal")
+    store_forecaster(fit_forecaster(table, FOLD, experiment), experiment, output_dir, "stump")
+    stump = StoredForecaster(spark, output_dir, "stump").load()
+    assert (stump.encoding.width, stump.encoding.arities) == (2, {"shop_id": 600})
+
+    unseen = literal_table(spark, [("201403", 999, 8, 0.0)], table.series.schema)
+    scored = stump.predict(table.series.union(unseen))
+    assert_rows(scored.select("y", "predicted").distinct(), [(0.0, 0.0), (1.0, math.e - 1)])
+    monkeypatch.setattr(encoding, "MAX_NOMINAL_LEVELS", 599)
+    with pytest.raises(ValueError, match="shop_id has too many levels"):
+        fit_forecaster(table, FOLD, experiment)
+
+
+def test_categorical_splits_find_levels_whose_means_are_all_equal(spark):
+    # Half of the shops gain from an offer and half lose as much, so only a split below `offer` tells them apart.
+    cells = [(month, shop, offer) for month in (1, 2, 3) for shop in range(40) for offer in (0, 1)]
+    rows = [(0, f"20140{month}", shop, offer, offer + (shop + offer) % 2 / 2) for month, shop, offer in cells]
+    table = FeatureTable(literal_table(spark, rows, "id bigint, period string, shop_id int, offer int, y double"))
+    one_tree = Experiment(learner=BoostedTrees(trees=1, max_depth=2))
+    by_means, by_sets = (scores_of(table, replace(one_tree, encoding=kind))[1] for kind in ("level_means", "nominal"))
+    assert by_sets.rmse == pytest.approx(0, abs=1e-9) and by_means.rmse > 0.1
+
+
 def test_one_hot_vectors_have_an_indicator_for_each_training_value(spark):
-    fitted, _ = fit_encoding(spark, [("a", 0, 1.0, 99, 0), ("b", 0, 1.0, 1, 1), (None, 0, 1.0, 9, 2)], one_hot=True)
+    examples = [("a", 0, 1.0, 99, 0), ("b", 0, 1.0, 1, 1), (None, 0, 1.0, 9, 2)]
+    fitted, _ = fit_encoding(spark, examples, encoded_as="one_hot")
     rows = literal_table(spark, [("a", 5), ("b", 6), ("new", 7), (None, 8)], "kind string, size int")
     vectors = fitted.with_vector(fitted.transform(rows)).orderBy("size").select(VECTOR, fitted.count_unseen()).collect()
     assert fitted.width == 3 and [(vector[0], unseen) for vector, unseen in vectors] == [(5, 0), (6, 0), (7, 1), (8, 1)]
@@ -120,10 +148,12 @@ def test_a_stored_model_predicts_the_same_and_refuses_rows_without_its_inputs(sp
 
 @pytest.mark.parametrize(
     "experiment",
-    [QUICK, replace(QUICK, all_categorical=True), None],
-    ids=["trees", "all_categorical", "own_regressor"],
+    [QUICK, replace(QUICK, all_categorical=True), replace(QUICK, encoding="nominal"), None],
+    ids=["trees", "all_categorical", "nominal", "own_regressor"],
 )
 def test_a_model_finds_and_explains_the_planted_signal(planted, experiment):
+    if experiment and experiment.encoding == "nominal":
+        planted = replace(planted, settings=replace(planted.settings, categorical=("signal", "mall", "constant")))
     forecaster, score = scores_of(planted, experiment or Experiment(learner=LinearRegression(regParam=1e-6)))
     assert (score.train_rows, score.holdout_rows) == (1000, 500)
     assert score.rmse < 0.1 * score.constant_rmse
