@@ -15,6 +15,9 @@ MIN_DOCS = 3
 WORDS, WORDS_AND_PAIRS = (1, 1), (1, 2)
 PIECE_CHARS = 250_000
 
+MAX_TERM_COLUMNS = 20_000
+"""Spark can't plan a table that is much wider than this."""
+
 
 def as_texts(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Name a table's unique id and its text the way this module expects."""
@@ -112,9 +115,12 @@ def encode_counts(counts: DataFrame, texts: DataFrame, encoding: str, max_docs:
 def term_matrix(texts: DataFrame, values: DataFrame, prefix: str) -> DataFrame:
     """Pivot encoded `values` to one row per text and one zero-filled column `<prefix><term>` per term.
 
-    The vocabulary becomes the schema, so this suits the names of dimensions. For free text, keep the long form.
+    The vocabulary becomes the schema, so this suits the names of dimensions, and more than `MAX_TERM_COLUMNS` terms are
+    an error. `shelfcast.operators.vectors` makes model inputs of any number.
     """
-    vocabulary = sorted(term for (term,) in values.select("term").distinct().collect())
+    vocabulary = sorted(term for (term,) in values.select("term").distinct().take(MAX_TERM_COLUMNS + 1))
+    if len(vocabulary) > MAX_TERM_COLUMNS:
+        raise ValueError(f"over {MAX_TERM_COLUMNS} terms can't have a column each; use an InputIndex instead")
     by_text = values.groupBy("doc_id").agg(F.map_from_entries(_entries()).alias("values"))
     columns = [F.coalesce(F.col("values")[term], F.lit(0)).alias(prefix + term) for term in vocabulary]
     return texts.join(by_text, "doc_id", "left").select("doc_id", *columns)
