@@ -3,25 +3,34 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite, total
 from shelfcast.operators.frames import each_of, literal_table
 
 
+class MissingValueAudit:
+    """`missing_values` without a pass of its own: the counts are taken while an action, such as a write, uses `rows`.
+
+    That action has to use all rows and shuffle them no further. Spark then counts each task once, even if it is rerun.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, *_counts(rows))
+
+    def report(self) -> DataFrame:
+        """The table of `missing_values`. This waits until the first action on `rows` has finished."""
+        counts = self._observation.get
+        record = counts["n_rows"], counts["present"]
+        counted = literal_table(self.rows.sparkSession, [record], "n_rows bigint, present array<bigint>")
+        return _by_column(counted, self.rows.columns)
+
+
 def missing_values(rows: DataFrame) -> DataFrame:
     """One row per column, with the table's shape and the column's nulls, NaNs and infinities, from a single pass."""
-    values = [finite(F.col(name)) if kind in ("float", "double") else F.col(name) for name, kind in rows.dtypes]
-    counted = rows.agg(F.count("*").alias("n_rows"), F.array(*map(F.count, values)).alias("present"))
-    by_column = F.explode(F.map_from_arrays(F.lit(rows.columns), "present")).alias("column_name", "n_present")
-    return counted.select("n_rows", by_column).select(
-        "column_name",
-        "n_rows",
-        F.lit(len(rows.columns)).alias("n_columns"),
-        (F.col("n_rows") - F.col("n_present")).alias("n_missing"),
-        (F.col("n_rows") > F.col("n_present")).alias("has_missing"),
-    )
+    return _by_column(rows.agg(*_counts(rows)), rows.columns)
 
 
 def matching_rows(rows: DataFrame, equals: Mapping[str, object]) -> DataFrame:
@@ -76,3 +85,19 @@ def _pool_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     both_vary = (F.min("x.low") < F.max("x.high")) & (F.min("y.low") < F.max("y.high"))
     corr = F.when(both_vary, F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)))
     return parts.withColumns(offsets).groupBy(*by).agg(total(n).alias("n_rows"), corr.alias("corr"))
+
+
+def _counts(rows: DataFrame) -> tuple[Column, Column]:
+    values = [finite(F.col(name)) if kind in ("float", "double") else F.col(name) for name, kind in rows.dtypes]
+    return F.count("*").alias("n_rows"), F.array(*map(F.count, values)).alias("present")
+
+
+def _by_column(counted: DataFrame, columns: list[str]) -> DataFrame:
+    by_column = F.explode(F.map_from_arrays(F.lit(columns), "present")).alias("column_name", "n_present")
+    return counted.select("n_rows", by_column).select(
+        "column_name",
+        "n_rows",
+        F.lit(len(columns)).alias("n_columns"),
+        (F.col("n_rows") - F.col("n_present")).alias("n_missing"),
+        (F.col("n_rows") > F.col("n_present")).alias("has_missing"),
+    )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
-from shelfcast.functions.numbers import pearson
+from shelfcast.functions.numbers import actual_units, pearson
+from shelfcast.months import add_months
 from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.frames import literal_table, stack
 from shelfcast.operators.names import DIMENSIONS, Dimension, name_matrix
-from shelfcast.operators.profiling import missing_values
 from shelfcast.operators.series import (
     features_at_forecast,
     lag_name,
@@ -23,15 +23,20 @@ from shelfcast.operators.splits import in_training, role_in
 from shelfcast.operators.terms import describe_terms, encode_texts
 from shelfcast.scratch import materialize, output_folder
 from shelfcast.settings import Calendar, Experiment
+from shelfcast.sources.feature_store import FeatureStore
 from shelfcast.sources.inputs import load_english_names, load_keys, load_sales, load_series_features, load_targets
 from shelfcast.sources.store import publish, read_published
 from shelfcast.sources.tables import read_table
 
 
 def feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, experiment: Experiment = Experiment()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    experiment: Experiment = Experiment(),
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Write the wide `features`, by year and with a column for each term, and `feature_audit`, its shape and gaps.
+    """Write the wide table, with a column for each term, to the `FeatureStore`, and its gaps to `feature_audit`.
 
     The returned rows are the same, but list each dimension's terms in one text column, so that their schema doesn't
     depend on the vocabulary.
@@ -47,9 +52,9 @@ def feature_table(
     names = map_concurrently(spark, encode, () if experiment.features.text == "none" else dimensions)
     series, output_dir = load_series_features(spark, data_dir, experiment), output_folder(spark, output_dir)
     wide = FeatureTable.of(series, [matrix for matrix, _ in names], experiment.features).wide()
-    wide = publish(wide, output_dir, "features", partition_by=["year"])
-    publish(missing_values(wide), output_dir, "feature_audit")
-    return FeatureTable(wide.select(*series.columns), [listed for _, listed in names]).wide().drop("log_price")
+    store = FeatureStore(spark, output_dir)
+    publish(store.replace(wide, experiment.series.key, buckets), output_dir, "feature_audit")
+    return FeatureTable(store.read().select(*series.columns), [listed for _, listed in names]).wide().drop("log_price")
 
 
 def feature_audit(
@@ -61,6 +66,25 @@ def feature_audit(
     return read_published(spark, output_dir, "feature_audit")
 
 
+def year_on_year_demand(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, experiment: Experiment = Experiment()
+) -> DataFrame:
+    """Each series' clipped `units` in the last month of history, beside those of a year earlier and the year's peak.
+
+    This shows which series are growing and which have faded. It reads thirteen months of the feature table stored in
+    `output_dir`, which is built first if there is none, and shuffles nothing. A series that had not begun a year
+    earlier has null there, and one that has not begun at all has no row.
+    """
+    output_dir = output_folder(spark, output_dir)
+    store, key, period = FeatureStore(spark, output_dir), list(experiment.series.key), F.col("period")
+    if not store.exists():
+        feature_table(spark, data_dir, output_dir, experiment)
+    last, year_before = (add_months(experiment.calendar.forecast_period, -months) for months in (1, 13))
+    spans = {"units": period == last, "units_year_before": period == year_before, "peak_units": period > year_before}
+    months = store.read().where(period.between(year_before, last)).groupBy("id", *key)
+    return months.agg(*(F.max(F.when(within, actual_units())).alias(name) for name, within in spans.items()))
+
+
 def sparse_lag_features(
     spark: SparkSession, data_dir: str, lags: Sequence[int] = (1, 2, 3, 6), calendar: Calendar = Calendar()
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from shelfcast.months import add_months
 from shelfcast.operators.panel import build_panel
 from shelfcast.plans import features, panels, sales, splits
 from shelfcast.plans.panels_sql import PANEL_MONTH_REFRESH
+from shelfcast.sources.feature_store import FeatureStore
 from shelfcast.sources.inputs import load_sales, load_series_features
 from shelfcast.sources.panel_store import PanelStore
 from shelfcast.sources.store import StoredTable, read_published
@@ -101,7 +102,7 @@ def test_invalid_sales_are_quarantined_or_stop_a_strict_job(spark, make_data, ou
 
 def test_the_wide_table_has_the_listed_terms_and_is_audited(spark, awkward_data, output_dir):
     listed = features.feature_table(spark, awkward_data, output_dir)
-    wide = read_published(spark, output_dir, "features")
+    wide = FeatureStore(spark, output_dir).read()
     terms = [column for column in wide.columns if column.startswith("shop_name_en_")]
     for text, *counts in listed.join(wide, ["id", "period"]).select("shop_terms", *terms).distinct().collect():
         entries = [f"{term.removeprefix('shop_name_en_')}={count}" for term, count in zip(terms, counts) if count]
