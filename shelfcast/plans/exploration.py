@@ -1,7 +1,7 @@
 """Reports for getting to know the sales: their trend, their seasons, and the lives of their series."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.numbers import total
 from shelfcast.functions.periods import month_part, to_period, weekday_name, year_part
+from shelfcast.operators.bitmaps import count_series, series_pages
 from shelfcast.operators.frames import labelled, stack
 from shelfcast.operators.ordering import with_row_index
 from shelfcast.operators.panel import attach_category, month_calendar
@@ -101,6 +102,25 @@ def series_lifespan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trailing_active_series(
+    spark: SparkSession, data_dir: str, spans: Sequence[int] = (1, 3, 12), calendar: Calendar = Calendar()
+) -> DataFrame:
+    """For each history month, exactly how many series sold within the last `span_months`, that month included.
+
+    The wider the gap between spans, the more of the range sells only now and then. Sales are reduced to monthly bitmaps
+    once, and those are merged for each span, so no series is shuffled once for every window that holds it.
+    """
+    if min(spans, default=0) < 1:
+        raise ValueError("spans must be at least one month")
+    month_no, each_span = F.col("month_no"), F.explode(F.lit(sorted(set(spans))))
+    pages = series_pages(load_sales(spark, data_dir), ["month_no"]).withColumn("span_months", each_span)
+    reached = pages.withColumn("month_no", F.explode(F.sequence(month_no, month_no + F.col("span_months") - 1)))
+    counts = count_series(reached.where(in_history(calendar)), ["month_no", "span_months"])
+    windows = month_calendar(spark, calendar).withColumn("span_months", each_span)
+    found = windows.join(counts, ["month_no", "span_months"], "left")
+    return found.select("period", "span_months", "active_series").fillna(0)
+
+
 def series_turnover(spark: SparkSession, data_dir: str, calendar: Calendar = Calendar()) -> DataFrame:
     """For each history month, the series that start, end, sell and lie dormant: how fast old history loses its use."""
     sold, month_no, series = F.col("sold"), F.col("month_no"), Window.partitionBy(*SERIES_KEY).orderBy("month_no")

@@ -73,3 +73,10 @@ SELECT *,
        CASE WHEN sum(units) OVER category > 0 THEN mean_units / (sum(units) OVER category / 34) END AS seasonal_index,
        row_number() OVER (category ORDER BY mean_units DESC, month) = 1 AS is_peak
 FROM by_month WINDOW category AS (PARTITION BY item_category_id)"""
+
+TRAILING_ACTIVE_SERIES = f"""WITH {SALES}
+SELECT period, span_months, (
+    SELECT count(DISTINCT (shop_id, item_id)) FROM sales
+    WHERE date_diff('month', sale_day, make_date(year, month, 1)) BETWEEN 0 AND span_months - 1
+) AS active_series
+FROM calendar CROSS JOIN (VALUES (1), (3), (12)) AS spans(span_months) WHERE period < '201511'"""

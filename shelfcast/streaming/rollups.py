@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import total
 from shelfcast.functions.periods import month_of_day
+from shelfcast.operators.bitmaps import PAGE_KEY, count_series, series_pages
 from shelfcast.operators.sales import monthly_totals, rejected_sales, valid_sales
 from shelfcast.scratch import output_folder, temporary_table
 from shelfcast.settings import SERIES_KEY
@@ -17,7 +18,7 @@ from shelfcast.sources.store import StoredTable
 from shelfcast.streaming.arrivals import catch_up, for_each_batch, sales_stream
 
 _TREND_SCHEMA = "period string, units double, active_series bigint, n_rows bigint, n_late bigint"
-_SEEN_SCHEMA = "shop_id bigint, item_id bigint, batch bigint, period string"
+_PAGES_SCHEMA = f"{_TREND_SCHEMA}, shop_id bigint, item_page bigint, items binary"
 
 
 def stream_monthly_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,27 +43,33 @@ def stream_monthly_rollup(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored `monthly_trend` of units, active series and late sales up to date, and return it.
 
-    A sale is late if it was loaded after the first day of the next month. Series are counted exactly: `active_series`
-    lists each series and month with the first batch that had it. Writes are named after their batch, so one that comes
-    again after a stop adds nothing.
+    A sale is late if it was loaded after the first day of the next month. Series are counted exactly, by the bitmaps
+    of `shelfcast.operators.bitmaps`, which Spark keeps as state and merges with each batch's. A batch upserts the pages
+    that it touched and sums up those months again, so storing it twice changes nothing.
     """
-    output_dir, key = output_folder(spark, output_dir), [*SERIES_KEY, "period"]
-    trend = StoredTable(spark, files.join(output_dir, "monthly_trend"), _TREND_SCHEMA)
-    seen = StoredTable(spark, files.join(output_dir, "active_series"), _SEEN_SCHEMA)
-
-    def store(sales: DataFrame, batch: int) -> None:
-        is_late, name = month_of_day(F.date_sub("load_date", 1)) > F.col("month_no"), f"batch_{batch}"
-        sums = total("item_cnt_day").alias("units"), F.count("*").alias("n_rows"), F.count_if(is_late).alias("n_late")
-        with temporary_table(sales.groupBy(*key).agg(*sums)) as totals:
-            months = [period for (period,) in totals.select("period").distinct().collect()]
-            new = totals.select(*key).join(seen.read().where(F.col("period").isin(months)), key, "left_anti")
-            seen.upsert(new.withColumn("batch", F.lit(batch).cast("bigint")).sortWithinPartitions("period"), name)
-
-            started = seen.read().where(F.col("batch") == batch).select("period", F.lit(1).alias("active_series"))
-            before = trend.read()
-            parts = before.unionByName(totals, allowMissingColumns=True).unionByName(started, allowMissingColumns=True)
-            trend.replace(parts.groupBy("period").agg(*(total(part).alias(part) for part in before.columns[1:])), name)
-
-    sales = valid_sales(sales_stream(spark, data_dir, output_dir))
-    catch_up(spark, output_dir, monthly_trend=sales.writeStream.foreachBatch(store))
+    output_dir = output_folder(spark, output_dir)
+    trend, stored = StoredTable(spark, files.join(output_dir, "monthly_trend"), _TREND_SCHEMA), _pages(spark, output_dir)
+
+    def store(changed: DataFrame) -> None:
+        with temporary_table(changed.withColumn("active_series", F.bitmap_count("items"))) as pages:
+            is_touched = F.col("period").isin([period for (period,) in pages.select("period").distinct().collect()])
+            stored.upsert(pages)
+        others = trend.read().where(~is_touched)
+        sums = (total(column).alias(column) for column in others.columns[1:])
+        trend.replace(others.unionByName(stored.read().where(is_touched).groupBy("period").agg(*sums)))
+
+    is_late = month_of_day(F.date_sub("load_date", 1)) > F.col("month_no")
+    sums = total("item_cnt_day").alias("units"), F.count("*").alias("n_rows"), F.count_if(is_late).alias("n_late")
+    pages = series_pages(valid_sales(sales_stream(spark, data_dir, output_dir)), ["period"], *sums)
+    catch_up(spark, output_dir, series_pages=for_each_batch(pages, "update", store))
     return trend.read()
+
+
+def streamed_series_between(spark: SparkSession, output_dir: str, first_period: str, last_period: str) -> int:
+    """Exactly how many series sold in a span of months, from what `stream_monthly_trend` has stored so far."""
+    pages = _pages(spark, output_dir).read().where(F.col("period").between(first_period, last_period))
+    return count_series(pages, []).first()["active_series"] or 0
+
+
+def _pages(spark: SparkSession, output_dir: str) -> StoredTable:
+    return StoredTable(spark, files.join(output_dir, "series_pages"), _PAGES_SCHEMA, ["period", *PAGE_KEY])
