@@ -35,6 +35,12 @@ def series_columns(features: FeatureSet, series: Series = Series()) -> list[str]
     ]
 
 
+def history_columns(features: FeatureSet, series: Series = Series()) -> list[str]:
+    """Those of the `series_columns` that come from the series' earlier months."""
+    timeless = series_columns(replace(features, lags=(), windows=(), recency=False, lagged_price=False), series)
+    return [column for column in series_columns(features, series) if column not in timeless]
+
+
 def series_features(panel: DataFrame, features: FeatureSet, price_cutoff: str, series: Series = Series()) -> DataFrame:
     """The panel with the target `y` and all features but those from names. One sort serves all the windows.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import log_scale
-from shelfcast.functions.periods import month_part, to_period, year_part
+from shelfcast.functions.periods import month_part, to_month_no, to_period, year_part
 from shelfcast.operators.sales import monthly_totals
 from shelfcast.settings import SERIES_KEY, UNIT_BOUNDS, Calendar
 
@@ -89,6 +89,14 @@ def build_panel(
     )
 
 
+def extend_panel(panel: DataFrame, months: int) -> DataFrame:
+    """Repeat each series' placeholder row for `months` further months."""
+    steps = F.explode(F.sequence(F.lit(0), F.when(F.col("is_forecast"), months).otherwise(0)))
+    month_no = to_month_no(F.col("period")) + F.col("step")
+    moved = {"period": to_period(month_no), "year": year_part(month_no), "month": month_part(month_no)}
+    return panel.withColumn("step", steps).withColumns(moved).drop("step")
+
+
 def scale_panel(panel: DataFrame, scaling: Scaling = DEFAULT_SCALING) -> DataFrame:
     """Add clipped, log-scaled copies of numeric columns; by default the target `y`, and `log_price`."""
     return panel.withColumns({name: log_scale(F.col(source), bounds) for name, (source, bounds) in scaling.items()})
