@@ -5,7 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _RATE, _MOMENTUM, _SCALE_MEMORY, _EPSILON = 0.1, 0.9, 0.99, 1e-3
-_INITIAL_SPREAD = 0.05
+_STEPS_PER_ROUND = 50
+_POWER_STEPS, _SEED_FEATURES, _SEED_LENGTH = 12, 8, 1.0
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,11 @@ class Examples:
     def sum_by_feature(self, of_row: np.ndarray, features: int) -> np.ndarray:
         return np.bincount(self.features, of_row[self.rows], features)
 
+    def restricted(self, is_kept: np.ndarray) -> "Examples":
+        """With the marked features alone, numbered anew."""
+        stays = is_kept[self.features]
+        return Examples(self.count, self.rows[stays], (np.cumsum(is_kept) - 1)[self.features[stays]])
+
     def thinned(self, dropout: float, rng: np.random.Generator) -> "Examples":
         """Each example without a random share of its features, anywhere from none to `dropout`."""
         stays = rng.random(len(self.rows)) >= rng.uniform(0, dropout, self.count)[self.rows]
@@ -39,6 +45,22 @@ class FactorizationMachine:
     def probabilities(self, examples: Examples) -> np.ndarray:
         return self._forward(examples)[0]
 
+    def in_use(self) -> np.ndarray:
+        """Which features have a weight or a factor."""
+        return (self.weights != 0) | self.factors.any(axis=0)
+
+    def restricted(self, is_kept: np.ndarray) -> "FactorizationMachine":
+        """With the marked features alone, numbered anew."""
+        return FactorizationMachine(self.bias, self.weights[is_kept], self.factors[:, is_kept])
+
+    def gradient(self, examples: Examples, labels: np.ndarray) -> "FactorizationMachine":
+        """The slope of the summed logistic loss along each parameter."""
+        predicted, sums = self._forward(examples)
+        errors, features = predicted - labels, len(self.weights)
+        by_weight = examples.sum_by_feature(errors, features)
+        by_sum = np.reshape([examples.sum_by_feature(errors * total, features) for total in sums], self.factors.shape)
+        return FactorizationMachine(errors.sum(), by_weight, by_sum - self.factors * by_weight)
+
     @classmethod
     def fit(
         cls,
@@ -53,34 +75,47 @@ class FactorizationMachine:
     ) -> "FactorizationMachine":
         """Minimise the logistic loss with Adam over all examples at once.
 
-        Weights and factors pay `penalty` times their absolute values and squares respectively. That zeroes the weights
-        of features that merely accompany the telling ones, and leaves to the factors only what weights can't express.
+        Weights and factors pay `penalty` times their absolute values, and that alone decides which features are used.
+        One that is not in use stays at 0 unless a slope of its own exceeds the penalty, so each round looks at all
+        features once, and then takes its steps on the others only. Factors can't leave 0 one by one, so those that are
+        all 0 are started on the features that explain the errors best as pairs, whatever these tell alone.
 
         Features that mostly come together would share one weight among them, and each be too weak by itself. So every
         step sees the examples `thinned` anew (dropout; Wager, Wang and Liang, 2013).
         """
         prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
-        rng = np.random.default_rng(seed)
-        values = np.concatenate([[prior], np.zeros(features), rng.normal(0, _INITIAL_SPREAD, rank * features)])
-        weights, factors = values[1 : features + 1], values[features + 1 :].reshape(rank, features)
-        direction, scale = np.zeros_like(values), np.zeros_like(values)
-
-        for step in range(1, steps + 1 if features else 0):
-            seen = examples.thinned(dropout, rng)
-            predicted, sums = cls(values[0], weights, factors)._forward(seen)
-            errors = predicted - labels
-            by_weight = seen.sum_by_feature(errors, features)
-            by_factor = [
-                seen.sum_by_feature(errors * total, features) + factor * (2 * penalty - by_weight)
-                for total, factor in zip(sums, factors)
-            ]
-            gradient = np.concatenate([[errors.sum()], by_weight, *by_factor])
+        rng, machine = np.random.default_rng(seed), cls(float(prior), np.zeros(features), np.zeros((rank, features)))
+        for done in range(0, steps if features and len(set(labels)) > 1 else 0, _STEPS_PER_ROUND):
+            if done in (_STEPS_PER_ROUND, 3 * _STEPS_PER_ROUND):
+                misses = labels - machine.probabilities(examples)
+                for unused in np.flatnonzero(~machine.factors.any(axis=1))[: (rank + 1) // 2]:
+                    machine.factors[unused] = _best_pairing(examples, misses, features, rng)
+            slopes = machine.gradient(examples.thinned(dropout, rng), labels)
+            can_move = machine.in_use() | (np.abs([slopes.weights, *slopes.factors]).max(axis=0) > penalty)
+            moved = machine.restricted(can_move)._descend(examples.restricted(can_move), labels, penalty, dropout, rng)
+            machine.weights[can_move], machine.factors[:, can_move] = moved.weights, moved.factors
+            machine = cls(moved.bias, machine.weights, machine.factors)
+        return machine
+
+    def _descend(
+        self, examples: Examples, labels: np.ndarray, penalty: float, dropout: float, rng: np.random.Generator
+    ) -> "FactorizationMachine":
+        """A round of Adam's steps, each followed by the penalty's pull toward 0."""
+        values = self._flat()
+        weights, factors = np.split(values[1:], [len(self.weights)])
+        factors, direction, scale = factors.reshape(self.factors.shape), np.zeros_like(values), np.zeros_like(values)
+        for step in range(1, _STEPS_PER_ROUND + 1):
+            machine = FactorizationMachine(values[0], weights, factors)
+            gradient = machine.gradient(examples.thinned(dropout, rng), labels)._flat()
             direction += (1 - _MOMENTUM) * (gradient - direction)
             scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
             rates = _RATE / (np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + _EPSILON)
             values -= rates * direction
-            weights -= np.clip(weights, -penalty * rates[1 : features + 1], penalty * rates[1 : features + 1])
-        return cls(float(values[0]), weights, factors)
+            values[1:] -= np.clip(values[1:], -penalty * rates[1:], penalty * rates[1:])
+        return FactorizationMachine(float(values[0]), weights, factors)
+
+    def _flat(self) -> np.ndarray:
+        return np.concatenate([[self.bias], self.weights, self.factors.ravel()])
 
     def _forward(self, examples: Examples) -> tuple[np.ndarray, list[np.ndarray]]:
         """The probabilities, and each factor's sum per example. All pairs add up to (sum² − sum of squares) / 2."""
@@ -88,3 +123,21 @@ class FactorizationMachine:
         singles = examples.sum_by_row(self.weights - (self.factors**2).sum(axis=0) / 2)
         log_odds = self.bias + singles + sum(total**2 for total in sums) / 2
         return np.exp(-np.logaddexp(0, -log_odds)), sums
+
+
+def _best_pairing(examples: Examples, misses: np.ndarray, features: int, rng: np.random.Generator) -> np.ndarray:
+    """A sparse factor whose pairs go most with `misses`, by truncated power iteration (Yuan and Zhang, 2013).
+
+    All features take part in every step. The matrix of their pairs is only multiplied by, and never formed.
+    """
+    factor, own = rng.normal(size=features), examples.sum_by_feature(misses, features)
+    for kept in np.geomspace(features, min(_SEED_FEATURES, features), _POWER_STEPS).round().astype(int):
+        image = examples.sum_by_feature(misses * examples.sum_by_row(factor), features) - own * factor
+        # Adding the factor itself favours the directions in which the loss falls over those in which it rises.
+        factor = _unit(image) + _unit(factor)
+        factor[np.argpartition(np.abs(factor), -kept)[:-kept]] = 0
+    return _SEED_LENGTH * _unit(factor)
+
+
+def _unit(vector: np.ndarray) -> np.ndarray:
+    return vector / (np.linalg.norm(vector) or 1)

@@ -1,17 +1,18 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 Besides a weight, each term has a vector of factors, so the model can learn that two terms are toxic together, such as
-an insult and the name of a group, though each is harmless alone. Spark draws the labelled sample, hashes it and picks
-the telling terms; the machine is fitted to what remains, and scores the corpus in one pass without a shuffle.
+an insult and the name of a group, though each is harmless alone. Spark draws the labelled sample and hashes it. The
+machine is fitted to all of its terms, and scores the corpus in one pass without a shuffle.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import distinct, expand, find, hash_spans, list_array, mix, text_slices
@@ -33,27 +34,24 @@ _TERM_BITS = 31
 class Training:
     """The bounds and settings of a fit.
 
-    At most `max_documents` labelled documents are drawn, by the hashes of their ids. Of their terms, the `max_terms`
-    most telling ones are used, if their G statistic against the label reaches `min_evidence` (11 is p = 0.001). If
-    the documents have over `max_entries` such terms in all, or repeated ids bring over `max_documents` texts, they are
-    thinned evenly to about that many. The other settings are those of `FactorizationMachine.fit`; more `dropout` finds
-    fainter cases, but flags more clean texts.
+    At most `max_documents` labelled documents are drawn, by the hashes of their ids. If they have over `max_entries`
+    terms in all, or repeated ids bring over `max_documents` texts, whole documents are thinned to about that many, the
+    commoner class first. Every term of the remaining ones takes part. The other settings are those of
+    `FactorizationMachine.fit`; more `dropout` finds fainter cases, but flags more clean texts.
     """
 
     max_documents: int = 50_000
-    max_terms: int = 8192
-    max_entries: int = 2_000_000
-    min_evidence: float = 11.0
+    max_entries: int = 4_000_000
     rank: int = 4
-    steps: int = 150
-    penalty: float = 0.2
-    dropout: float = 0.2
+    steps: int = 300
+    penalty: float = 1.0
+    dropout: float = 0.5
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A `machine` whose features are the ascending hashed `terms`."""
+    """A `machine` whose features are the ascending hashed `terms`. All other terms have no weight and no factors."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -65,7 +63,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     Labels with a null are skipped, and of several for one id the highest counts. Copies of a text with the same label
     count once. Without a telling term, every text gets the share of toxic labels, or a half if there are no labels.
     """
-    known = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int")).dropna()
+    known = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("boolean").cast("int")).dropna()
     drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = drawn.orderBy(F.xxhash64("doc_id")).limit(training.max_documents)
     texts = id_and_text(docs).join(F.broadcast(drawn), "doc_id")
@@ -79,12 +77,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     hashed = texts.mapInArrow(hash_terms, "key bigint, toxic int, terms array<int>")
     hashed = materialize(hashed.dropDuplicates(["key", "toxic"]))
-    size, n_toxic = hashed.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    terms, entries = _telling_terms(hashed, size, n_toxic, training)
-    share = min(training.max_entries / max(entries, 1), training.max_documents / max(size, 1))
-    examples, toxic = _gather_examples(hashed, terms, share)
+    shares = _class_shares(hashed, training)
+    is_kept = F.pmod("key", F.lit(1 << 20)) < F.lit(shares)[F.col("toxic")] * (1 << 20)
+    terms, examples, toxic = _as_examples(hashed.where(is_kept).toArrow())
     settings = training.rank, training.steps, training.penalty, training.dropout, training.seed
-    return ToxicityModel(terms, FactorizationMachine.fit(examples, toxic, len(terms), *settings))
+    machine = FactorizationMachine.fit(examples, toxic, len(terms), *settings)
+    # Thinning one class more than the other has shifted the odds by the ratio of their shares.
+    machine = replace(machine, bias=machine.bias + math.log(shares[0] / shares[1]))
+    return ToxicityModel(terms[machine.in_use()], machine.restricted(machine.in_use()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -125,42 +125,18 @@ def _examples(count: int, rows: np.ndarray, terms: np.ndarray, used_terms: np.nd
     return Examples(count, pairs >> _TERM_BITS, pairs % (1 << _TERM_BITS))
 
 
-def _telling_terms(hashed: DataFrame, size: int, toxic: int, training: Training) -> tuple[np.ndarray, int]:
-    """The ascending terms to use, and how many documents have them, in sum. Of `size` documents, `toxic` are so."""
-    counts = hashed.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    counts = counts.agg(F.count("*").alias("having"), F.sum("toxic").alias("hits"))
-    having, hits = F.col("having"), F.col("hits")
+def _class_shares(hashed: DataFrame, training: Training) -> list[float]:
+    """The shares of the clean and of the toxic documents that fit the bounds. Each class is sure of half the room."""
+    load = F.greatest(F.count("*") / training.max_documents, F.sum(F.size("terms")) / training.max_entries)
+    loads = {0: 0.0, 1: 0.0} | dict(hashed.groupBy("toxic").agg(load).collect())
+    rooms = [max(1 - loads[1 - toxic], 0.5) for toxic in (0, 1)]
+    return [room / max(loads[toxic], room) for toxic, room in enumerate(rooms)]
 
-    def cell(observed: Column, row_total: Column, column_total: int) -> Column:
-        return F.when(observed > 0, observed * F.log(observed * size / (row_total * column_total))).otherwise(0.0)
 
-    evidence = 2 * (
-        cell(hits, having, toxic)
-        + cell(having - hits, having, size - toxic)
-        + cell(toxic - hits, size - having, toxic)
-        + cell(size - toxic - having + hits, size - having, size - toxic)
-    )
-    telling = counts.where(evidence >= training.min_evidence).orderBy(evidence.desc(), "term").limit(training.max_terms)
-    telling = telling.toArrow()
-    return np.sort(telling["term"].to_numpy()).astype(np.int64), int(telling["having"].to_numpy().sum())
-
-
-def _gather_examples(hashed: DataFrame, used_terms: np.ndarray, share: float) -> tuple[Examples, np.ndarray]:
-    """A `share` of the documents, in a fixed order and reduced to the used terms, and their labels."""
-
-    def reduce_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = batch["terms"]
-            kept = _examples(len(batch), _parents(terms), pc.list_flatten(terms).to_numpy(), used_terms)
-            features = list_array(kept.features.astype(np.int32), np.bincount(kept.rows, minlength=len(batch)))
-            yield batch.set_column(2, "terms", features)
-
-    thinned = hashed.where(F.pmod("key", F.lit(1 << 20)) < share * (1 << 20))
-    table = thinned.mapInArrow(reduce_terms, hashed.schema).toArrow()
-    table = table.sort_by([("key", "ascending"), ("toxic", "ascending")])
-    features = pc.list_flatten(table["terms"]).to_numpy().astype(np.int64)
-    return Examples(len(table), _parents(table["terms"]), features), table["toxic"].to_numpy()
-
-
-def _parents(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+def _as_examples(sample: pa.Table) -> tuple[np.ndarray, Examples, np.ndarray]:
+    """The sample's ascending terms, its documents in a fixed order with those as features, and their labels."""
+    sample = sample.sort_by([("key", "ascending"), ("toxic", "ascending")])
+    rows = np.repeat(np.arange(len(sample)), pc.list_value_length(sample["terms"]).to_numpy())
+    terms = pc.list_flatten(sample["terms"]).to_numpy()
+    known = distinct(terms)
+    return known.astype(np.int64), _examples(len(sample), rows, terms, known), sample["toxic"].to_numpy()

@@ -1,16 +1,18 @@
 """Toxicity on held-out rows. The insults and groups are nonsense words made up for the tests."""
 
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import combinations
 from statistics import fmean
 
 import numpy as np
 import pytest
 
-from shelfcast.llm import jobs
+from shelfcast.llm import jobs, toxicity
 from shelfcast.llm.factorization import Examples, FactorizationMachine
-from shelfcast.llm.toxicity import Training, fit_toxicity, score_toxicity
+from shelfcast.llm.toxicity import DENSITIES, STEM_LENGTHS, Training, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, prose, table
 from tests.support import assert_rows, query
 
@@ -26,10 +28,41 @@ def test_the_machine_sums_over_all_pairs():
     assert found == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
+def test_the_gradient_is_the_slope_of_the_plainly_summed_loss():
+    rng, rows, labels = np.random.default_rng(2), [[0, 1, 3], [2], [], [1, 2, 3]], np.array([1, 0, 1, 0])
+
+    def loss(values: np.ndarray) -> float:
+        weights, factors = values[1:5], values[5:].reshape(2, 4)
+        pairs = [sum(factors[:, one] @ factors[:, other] for one, other in combinations(row, 2)) for row in rows]
+        odds = np.exp([values[0] + weights[row].sum() + pair for row, pair in zip(rows, pairs)])
+        return (np.log(1 + odds) - labels * np.log(odds)).sum()
+
+    values = rng.normal(size=13)
+    examples = Examples(4, np.repeat(range(4), list(map(len, rows))), np.array(sum(rows, [])))
+    found = FactorizationMachine(values[0], values[1:5], values[5:].reshape(2, 4)).gradient(examples, labels)
+    slopes = [(loss(values + step) - loss(values - step)) / 2e-6 for step in 1e-6 * np.eye(13)]
+    assert [found.bias, *found.weights, *found.factors.flat] == pytest.approx(slopes, abs=1e-6)
+
+
+def test_texts_share_as_many_hashed_terms_as_plain_ones():
+    def plain_terms(text: str) -> set:
+        words = re.findall("[a-z]+", text.lower())
+        counts = Counter(words + [f"{word[:size]}-" for word in words for size in STEM_LENGTHS if len(word) > size])
+        shares = {term: count / len(words) if count > 1 else 0 for term, count in counts.items()}
+        return {(term, least) for term, share in shares.items() for least in (0, *DENSITIES) if share >= least}
+
+    texts = [prose(random.Random(words), words) for words in (0, 1, 40, 400, 2500)]
+    rows, hashes = toxicity._terms(texts)
+    found, expected = [set(hashes[rows == at]) for at in range(len(texts))], list(map(plain_terms, texts))
+    assert [[len(one & other) for other in found] for one in found] == [
+        [len(one & other) for other in expected] for one in expected
+    ]
+
+
 def test_factors_learn_pairs_that_weights_alone_cannot(spark):
-    # Each insult offends only one of the two groups, which no sum of weights can express.
+    # Each insult offends only one of the two groups, so no term tells anything by itself.
     rng, offends = random.Random(2), {"grubby": "zorbs", "wonky": "quibs"}
-    pairs = [(rng.choice([*offends, "fine"]), rng.choice([*offends.values(), "chairs"])) for _ in range(1500)]
+    pairs = [(rng.choice([*offends]), rng.choice([*offends.values()])) for _ in range(1500)]
     docs = table(spark, [(at, f"{prose(rng, 9)} {pair[0]} {prose(rng, 9)} {pair[1]}") for at, pair in enumerate(pairs)])
     toxic = [int(offends.get(insult) == group) for insult, group in pairs]
 
@@ -37,7 +70,7 @@ def test_factors_learn_pairs_that_weights_alone_cannot(spark):
         model = fit_toxicity(docs, table(spark, enumerate(toxic[:1000]), LABELS), Training(rank=rank))
         return fmean((score >= 0.5) == toxic[at] for at, score in score_toxicity(docs, model).collect() if at >= 1000)
 
-    assert accuracy(rank=4) > 0.99 and accuracy(rank=0) < 0.92
+    assert accuracy(Training.rank) > 0.99 and accuracy(rank=0) < 0.6
 
 
 def test_dropout_finds_more_cases_that_are_fainter_than_those_learned_from():
@@ -68,8 +101,8 @@ def test_odd_rows_and_labels(spark):
 
 
 def test_a_labelled_id_with_many_texts_keeps_the_sample_bounded(spark, monkeypatch):
-    sizes = []
-    monkeypatch.setattr(FactorizationMachine, "fit", lambda examples, *settings: sizes.append(examples.count))
+    sizes, fit = [], FactorizationMachine.fit
+    monkeypatch.setattr(FactorizationMachine, "fit", lambda *args: sizes.append(args[0].count) or fit(*args))
     docs = table(spark, [(1, f"text {at}") for at in range(1000)])
     fit_toxicity(docs, table(spark, [(1, 0)], LABELS), Training(max_documents=100))
     assert sizes == [pytest.approx(100, abs=30)]
