@@ -1,29 +1,40 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were changed.
 
 Items and documents become templates, whose windows are hash-joined. The windows that align a document with an item at
-one offset must then fill the item's slots consistently: what is one name or number in the item is one in the document.
+one offset must then fill the item's slots consistently: what is one name or number in the item is one in the document,
+and different names stay different. A first pass counts the benchmark's words in the corpus, to tell names from nouns
+and telling templates from those that would match by chance.
 
-A bit filter of fixed size keeps nearly all windows of clean documents out of the join. The benchmark itself is never
+A bit filter of bounded size keeps nearly all windows of clean documents out of the join. The benchmark itself is never
 gathered, so it can be of any size.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import list_array, offsets_of, text_slices
+from shelfcast.llm.arrays import distinct, find, list_array, offsets_of, text_slices
 from shelfcast.llm.corpus import id_and_text, prefer_small_batches, whole_text
-from shelfcast.llm.templates import Lexicon, Slot, Templates
+from shelfcast.llm.templates import NOUN_SHARE, TYPE_MASK, VIEWS, Lexicon, Slot, Templates, View, word_buckets
+from shelfcast.llm.words import Tokens
+from shelfcast.operators.joins import salted_join
 from shelfcast.scratch import materialize
 
-FILTER_BITS = 1 << 25
-"""4 MB. A million benchmark windows let 3% of all others through, to be dropped by the join."""
+FILTER_BITS_PER_WINDOW, MIN_FILTER_BITS, MAX_FILTER_BITS = 64, 1 << 25, 1 << 29
+"""4 to 64 MB. Up to eight million benchmark windows let under 2% of all others through, to be dropped by the join."""
+
+PRIOR_TOKENS = 1 << 20
+"""Word frequencies are taken as if the corpus had this many more tokens, so that a small one makes no word common."""
+
+PLACEHOLDER_BITS = 3
+"""What it tells that a number, a name or a unit stands in a place."""
 
 _WINDOW_SCHEMA = "text_hash bigint, window bigint, start bigint, values array<bigint>"
+_ITEM_SCHEMA = "item_tokens bigint, first_token bigint, last_token bigint, view bigint"
 
 
 @dataclass(frozen=True)
@@ -31,19 +42,31 @@ class Matching:
     """When an item counts as found.
 
     Its consistently matched windows must cover `enough_tokens` of its tokens, or `enough_share` of them. A window has
-    `window_tokens` tokens, or all of a shorter item. One with fewer than `min_literals` tokens besides placeholders
-    would match unrelated text as a template, so it has to match word for word, numbers and units included. An item of
-    fewer tokens in all, such as "Yes.", is never found. An alignment is consistent if its distinct slot values are at
-    least `min_consistency` of its distinct pairs of slot value and replacement.
+    `window_tokens` words and placeholders, or all of a shorter item. A match of `sure_tokens` word for word, or of a
+    template with `sure_literals` words, always counts. Anything shorter counts if its words are rare enough in the
+    corpus for chance to put them together less than once in 2 ** `min_bits` places, which "Yes." is not. An alignment
+    is consistent if at least `min_consistency` of its distinct pairs of slot value and replacement are one to one, or
+    if it has `enough_share` of the item word for word.
     """
 
     window_tokens: int = 8
-    min_literals: int = 4
+    sure_tokens: int = 3
+    sure_literals: int = 4
+    min_bits: float = 30.0
     enough_tokens: int = 13
     enough_share: float = 0.7
     min_consistency: float = 0.9
 
 
+@dataclass(frozen=True)
+class _WordUse:
+    """A `lexicon` that knows the benchmark's nouns, and how many `bits` each of its ascending word `buckets` tells."""
+
+    lexicon: Lexicon
+    buckets: np.ndarray
+    bits: np.ndarray
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for each document and each item of `benchmark` (`item_id`, `text`) found in it.
 
@@ -55,20 +78,24 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     empty, so is the result.
     """
     prefer_small_batches(docs.sparkSession)
-    lexicon = Lexicon.english()
-    item_windows = materialize(_item_windows(benchmark, lexicon, matching))
-    hits = _document_windows(docs, item_windows, lexicon).join(item_windows, "window")
+    documents = id_and_text(docs).select("doc_id", _text_hash(), "text")
+    items = benchmark.select(F.col("item_id").cast("bigint"), _text_hash(), whole_text().alias("text"))
+    words = _word_use(documents, items, Lexicon.english())
+    item_windows = materialize(_item_windows(items, words, matching))
+    # A prompt that many items share, and that many documents quote, has many rows on both sides.
+    hits = salted_join(materialize(_document_windows(documents, item_windows, words)), item_windows, "window", "doc_id")
 
     pair, filled = ["doc_id", "text_hash", "item_id", "item_hash", "item_tokens"], F.col("filled")
     slots = F.filter(F.arrays_zip("slots", "values"), lambda slot: slot["slots"].isNotNull())
-    tokens = F.sequence("item_start", F.col("item_start") + F.size("slots") - 1)
+    tokens = F.sequence("first_token", "last_token")
     # These sets have one entry per window of the item at most, however often a row is repeated.
+    gathered = {"filled": slots, "tokens": tokens, "verbatim": F.when(F.col("view") == 0, tokens)}
     alignments = hits.groupBy(*pair, F.col("start") - F.col("item_start")).agg(
-        F.array_distinct(F.flatten(F.collect_set(slots))).alias("filled"),
-        F.array_distinct(F.flatten(F.collect_set(tokens))).alias("tokens"),
+        *(F.array_distinct(F.flatten(F.collect_set(column))).alias(name) for name, column in gathered.items())
     )
-    distinct_slots = F.size(F.array_distinct(filled["slots"]))
-    consistent = alignments.where(distinct_slots >= matching.min_consistency * F.size(filled))
+    one_to_one = F.least(*(F.size(F.array_distinct(side)) for side in (filled["slots"], F.transform(filled, _target))))
+    is_copy = F.size("verbatim") / F.col("item_tokens") >= matching.enough_share
+    consistent = alignments.where(is_copy | (one_to_one >= matching.min_consistency * F.size(filled)))
 
     changed = F.size(F.filter(filled, lambda slot: slot["slots"] != slot["values"]))
     covered = consistent.select(*pair, changed.alias("changed"), F.explode("tokens").alias("token")).groupBy(*pair)
@@ -103,6 +130,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return docs.select(_row_key(), F.struct("*").alias("row")).join(found, "key", "anti").select("row.*")
 
 
+def _target(slot: Column) -> Column:
+    """What no other slot may have too: a name's replacement. Two numbers or units may well become the same."""
+    return F.when(slot["slots"].bitwiseAND(TYPE_MASK) == int(Slot.NAME), slot["values"]).otherwise(slot["slots"])
+
+
 def _row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _text_hash()).alias("key")
 
@@ -111,70 +143,106 @@ def _text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
-def _item_windows(benchmark: DataFrame, lexicon: Lexicon, matching: Matching) -> DataFrame:
-    """Each `window` of each item, with its `view`, its `item_start` and its `slots`: their values, null for a literal.
+def _word_use(documents: DataFrame, items: DataFrame, lexicon: Lexicon) -> _WordUse:
+    """Count the benchmark's words in both tables. A task sends a row for each, and one for all other words."""
 
-    A window that is too vague in every view with placeholders is taken from the view without any, and has no slots.
-    """
+    def list_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield pa.record_batch({"bucket": distinct(word_buckets(Tokens.of(batch["text"]).hashes()))})
 
-    def is_specific(is_placeholder: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-        literals = offsets_of(~is_placeholder)
-        return literals[starts + width] - literals[starts] >= matching.min_literals
+    buckets = np.sort(items.mapInArrow(list_buckets, "bucket bigint").distinct().toArrow()["bucket"].to_numpy())
+    shared, size = items.sparkSession.sparkContext.broadcast(buckets), len(buckets) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses, as_noun = np.zeros((2, size), np.int64)
+        for batch in text_slices(batches):
+            tokens = Tokens.of(batch["text"])
+            hashes, capitals = tokens.hashes(), np.flatnonzero(tokens.is_capitalised[1:]) + 1
+            places = find(shared.value, word_buckets(hashes)) + 1
+            capitals = capitals[tokens.rows[capitals] == tokens.rows[capitals - 1]]
+            np.add.at(uses, places, 1)
+            np.add.at(as_noun, places[capitals[find(lexicon.articles, hashes[capitals - 1]) >= 0]], 1)
+        yield pa.record_batch({"place": np.arange(size), "uses": uses, "as_noun": as_noun}).filter(uses > 0)
+
+    by_task = documents.union(items).select("text").mapInArrow(count, "place bigint, uses bigint, as_noun bigint")
+    places, *sums = (column.to_numpy() for column in by_task.groupBy("place").sum("uses", "as_noun").toArrow().columns)
+    uses, as_noun = (np.bincount(places, counts, size) for counts in sums)
+    nouns = buckets[as_noun[1:] >= NOUN_SHARE * uses[1:]]
+    return _WordUse(replace(lexicon, nouns=nouns), buckets, np.log2((uses.sum() + PRIOR_TOKENS) / uses[1:]))
+
+
+def _item_windows(items: DataFrame, words: _WordUse, matching: Matching) -> DataFrame:
+    """Each telling `window` of each item in each `view`, with its `item_start` and its `slots`: null for a word."""
+
+    def cut_view(batch: pa.RecordBatch, templates: Templates, number: int) -> Iterator[pa.RecordBatch]:
+        view = templates.view(VIEWS[number])
+        widths = np.minimum(np.bincount(view.rows), matching.window_tokens)
+        word_bits = words.bits[find(words.buckets, word_buckets(templates.values[view.bounds[:-1]]))]
+        bits = np.where(view.is_placeholder, PLACEHOLDER_BITS, word_bits)
+        slots = pa.array(view.values.view(np.int64), mask=~view.is_placeholder)
+        sure = matching.sure_literals if VIEWS[number] else matching.sure_tokens
+        for width in set(widths[widths > 0].tolist()):
+            starts, hashes = view.windows(width)
+            elements = starts[:, None] + np.arange(width)
+            literals = (~view.is_placeholder[elements]).sum(axis=1)
+            is_telling = (literals >= sure) | (bits[elements].sum(axis=1) >= matching.min_bits)
+            # A window without placeholders is the same in every view, and is taken from the first.
+            usable = is_telling & (widths[view.rows[starts]] == width) & ((literals < width) | (number == 0))
+            starts, rows = starts[usable], view.rows[starts[usable]]
+            found = _window_rows(batch, view, starts, hashes[usable] + number, width, slots)
+            for name, column in {
+                "item_tokens": np.diff(templates.offsets)[rows],
+                "first_token": view.bounds[starts] - templates.offsets[rows],
+                "last_token": view.bounds[starts + width] - 1 - templates.offsets[rows],
+                "view": np.full(len(rows), number),
+            }.items():
+                found = found.append_column(name, pa.array(column))
+            yield found
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            templates = Templates.of(batch["text"], lexicon)
-            sizes = np.diff(templates.offsets)
-            widths = np.minimum(sizes, matching.window_tokens)
-            views = templates.views()
-            for view, is_placeholder in enumerate(views):
-                is_verbatim = view == len(views) - 1
-                slots = pa.array(templates.values.view(np.int64), mask=(templates.types == Slot.NONE) | is_verbatim)
-                for width in set(widths[widths > 0].tolist()):
-                    starts, hashes = templates.windows(is_placeholder, width)
-                    usable = is_specific(is_placeholder, starts, width) & (widths[templates.rows[starts]] == width)
-                    if is_verbatim:
-                        usable &= ~is_specific(views[view - 1], starts, width)
-                    found = _window_rows(batch, templates, starts[usable], hashes[usable], width, slots)
-                    found = found.append_column("item_tokens", pa.array(sizes[templates.rows[starts[usable]]]))
-                    yield found.append_column("view", pa.array(np.full(len(found), view, np.int32)))
+            templates = Templates.of(batch["text"], words.lexicon)
+            for number in range(len(VIEWS)):
+                yield from cut_view(batch, templates, number)
 
-    items = benchmark.select(F.col("item_id").cast("bigint"), _text_hash(), whole_text().alias("text"))
-    windows = items.mapInArrow(cut, f"item_id bigint, {_WINDOW_SCHEMA}, item_tokens bigint, view int").distinct()
+    windows = items.mapInArrow(cut, f"item_id bigint, {_WINDOW_SCHEMA}, {_ITEM_SCHEMA}").distinct()
     return windows.withColumnsRenamed({"text_hash": "item_hash", "start": "item_start", "values": "slots"})
 
 
-def _document_windows(docs: DataFrame, item_windows: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each `window` of each document that might equal an item's, with its `start` and its tokens' `values`."""
-    shapes = [(view, width) for view, width in item_windows.select("view", F.size("slots")).distinct().collect()]
-    shared = docs.sparkSession.sparkContext.broadcast(_bit_filter(item_windows))
+def _document_windows(documents: DataFrame, item_windows: DataFrame, words: _WordUse) -> DataFrame:
+    """Each `window` of each document that might equal an item's, with its `start` and its elements' `values`."""
+    shapes = [tuple(shape) for shape in item_windows.groupBy("view", F.size("slots")).count().collect()]
+    n_bits = min(max(FILTER_BITS_PER_WINDOW * sum(count for *_, count in shapes), MIN_FILTER_BITS), MAX_FILTER_BITS)
+    shared = documents.sparkSession.sparkContext.broadcast(_bit_filter(item_windows, n_bits))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            templates = Templates.of(batch["text"], lexicon)
-            values, views = pa.array(templates.values.view(np.int64)), templates.views()
-            for view, width in shapes:
-                starts, hashes = templates.windows(views[view], width)
-                passes = (shared.value[hashes % FILTER_BITS >> 6] >> (hashes & 63) & 1).astype(bool)
-                yield _window_rows(batch, templates, starts[passes], hashes[passes], width, values)
+            templates = Templates.of(batch["text"], words.lexicon)
+            views = {number: templates.view(VIEWS[number]) for number in {shape[0] for shape in shapes}}
+            for number, width, _ in shapes:
+                starts, hashes = views[number].windows(width)
+                hashes, values = hashes + number, pa.array(views[number].values.view(np.int64))
+                bit = (hashes >> 1) % n_bits
+                passes = (shared.value[bit >> 6] >> (bit & 63) & 1).astype(bool)
+                yield _window_rows(batch, views[number], starts[passes], hashes[passes], width, values)
 
-    return id_and_text(docs).select("doc_id", _text_hash(), "text").mapInArrow(cut, f"doc_id bigint, {_WINDOW_SCHEMA}")
+    return documents.mapInArrow(cut, f"doc_id bigint, {_WINDOW_SCHEMA}")
 
 
 def _window_rows(
-    batch: pa.RecordBatch, templates: Templates, starts: np.ndarray, hashes: np.ndarray, width: int, values: pa.Array
+    batch: pa.RecordBatch, view: View, starts: np.ndarray, hashes: np.ndarray, width: int, values: pa.Array
 ) -> pa.RecordBatch:
-    rows = templates.rows[starts]
+    rows = view.rows[starts]
     window_values = list_array(values.take((starts[:, None] + np.arange(width)).ravel()), np.full(len(starts), width))
     keys = batch.drop_columns("text").take(rows)
-    columns = [*keys.columns, hashes.view(np.int64), starts - templates.offsets[rows], window_values]
+    columns = [*keys.columns, hashes.view(np.int64), view.places[starts], window_values]
     return pa.record_batch(columns, names=[*keys.column_names, "window", "start", "values"])
 
 
-def _bit_filter(item_windows: DataFrame) -> np.ndarray:
-    bits = item_windows.select(F.pmod("window", F.lit(FILTER_BITS)).cast("int").alias("bit"))
+def _bit_filter(item_windows: DataFrame, n_bits: int) -> np.ndarray:
+    bits = item_windows.select((F.shiftrightunsigned("window", 1) % n_bits).cast("int").alias("bit"))
     word = F.bit_or(F.expr("shiftleft(1L, bit % 64)")).alias("word")
     used = bits.groupBy(F.shiftright("bit", 6).alias("place")).agg(word).toArrow()
-    words = np.zeros(FILTER_BITS // 64, np.int64)
+    words = np.zeros(n_bits // 64, np.int64)
     words[used["place"].to_numpy()] = used["word"].to_numpy()
     return words.view(np.uint64)

@@ -1,12 +1,12 @@
 """Texts as templates: numbers, names and units become typed placeholders, and what they were becomes slot values."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import IntEnum
 
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.llm.arrays import find, hash_windows, offsets_of
+from shelfcast.llm.arrays import distinct, find, hash_windows, offsets_of
 from shelfcast.llm.words import Kind, Tokens
 
 NUMBER_WORDS = """
@@ -23,11 +23,22 @@ OTHER_UNITS = "mm cm km inch inches foot feet ft mg kg oz lb lbs ml sec min hr h
 
 # English words that open sentences, and so are capitalised without being names.
 FUNCTION_WORDS = """
-a after all an and are as at before but by calculate can did do does each every find for from given he her his how if
-in is it its of on she since so suppose that the their then there these they this to we what when where which while who
-why with you
+a after all an and are as at before but by calculate can compute convert define describe did do does each evaluate every
+explain find for from given he her his how if in is it its list name of on she simplify since so solve suppose that the
+their then there these they this to we what when where which while who why with you
 """
 
+# German articles, also as merged with prepositions. What they precede is capitalised as a noun, not as a name.
+ARTICLES = "der die das dem den des ein eine einem einen einer eines beim im vom zum zur"
+
+NOUN_SHARE = 0.2
+"""A word that follows one of the `ARTICLES` at least this often is no name."""
+
+TYPE_MASK = 3
+"""These bits of a slot's value hold its type."""
+
+_WORD_BITS = 22
+
 
 class Slot(IntEnum):
     """The type of a placeholder."""
@@ -38,12 +49,21 @@ class Slot(IntEnum):
     NAME = 3
 
 
+VIEWS = ((), (Slot.NUMBER, Slot.UNIT), (Slot.NUMBER, Slot.UNIT, Slot.NAME))
+"""The placeholders of each way to see a text: none; all but names, since a change of case hides those; and all."""
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The ascending `hashes` of the words whose type does not follow from their form, and those `types`."""
+    """The ascending `hashes` of the words whose type does not follow from their form, and those `types`.
+
+    `articles` are ascending hashes too, and `nouns` the ascending `word_buckets` of words that are never names.
+    """
 
     hashes: np.ndarray
     types: np.ndarray
+    articles: np.ndarray
+    nouns: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     @classmethod
     def english(cls) -> "Lexicon":
@@ -51,39 +71,88 @@ class Lexicon:
         return cls.of({Slot.NUMBER: NUMBER_WORDS, Slot.UNIT: units, Slot.NONE: FUNCTION_WORDS})
 
     @classmethod
-    def of(cls, words: dict[Slot, str]) -> "Lexicon":
+    def of(cls, words: dict[Slot, str], articles: str = ARTICLES) -> "Lexicon":
         """From the space-separated words of each type; those of `Slot.NONE` are never names."""
         tokens = Tokens.of(list(words.values()))
         hashes, first = np.unique(tokens.hashes(), return_index=True)
-        return cls(hashes, np.array(list(words), np.uint8)[tokens.rows[first]])
+        types = np.array(list(words), np.uint8)[tokens.rows[first]]
+        return cls(hashes, types, distinct(Tokens.of([articles]).hashes()))
+
+
+@dataclass(frozen=True)
+class View:
+    """Texts as elements: words and placeholders. Element i stands for the tokens from `bounds[i]` to the next bound.
+
+    `places` number the elements within each text as the last of the `VIEWS` would, so that all views align alike.
+    """
+
+    values: np.ndarray
+    is_placeholder: np.ndarray
+    rows: np.ndarray
+    bounds: np.ndarray
+    places: np.ndarray
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first element and the hash of each window of `width` elements that lies within one text."""
+        hashes = hash_windows(np.where(self.is_placeholder, self.values & TYPE_MASK, self.values), width)
+        starts = np.flatnonzero(self.rows[: len(hashes)] == self.rows[width - 1 :])
+        return starts, hashes[starts]
 
 
 @dataclass(frozen=True)
 class Templates:
-    """For each token of a batch of texts: its hashed `values`, its slot `types` and its `rows`."""
+    """For each token of a batch of texts: its hashed `values`, its slot `types` and its `rows`.
+
+    A token `continues` the one before it if they are one name, one number or one list of numbers.
+    """
 
     values: np.ndarray
     types: np.ndarray
+    continues: np.ndarray
     rows: np.ndarray
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, lexicon: Lexicon) -> "Templates":
+    def of(cls, texts: pa.Array | list[str], lexicon: Lexicon) -> "Templates":
         tokens = Tokens.of(texts)
         values = tokens.hashes()
-        listed = find(lexicon.hashes, values)
+        listed, capitals = find(lexicon.hashes, values), np.flatnonzero(tokens.is_capitalised)
         conditions = [tokens.kinds == Kind.NUMBER, tokens.kinds == Kind.SIGN, tokens.is_capitalised]
         types = np.select(conditions, [Slot.NUMBER, Slot.UNIT, Slot.NAME]).astype(np.uint8)
+        types[capitals[find(lexicon.nouns, word_buckets(values[capitals])) >= 0]] = Slot.NONE
         types[listed >= 0] = lexicon.types[listed[listed >= 0]]
-        return cls(values, types, tokens.rows, offsets_of(np.bincount(tokens.rows, minlength=len(texts))))
-
-    def views(self) -> list[np.ndarray]:
-        """Which tokens are placeholders: all slots; all but names, since a change of case hides those; and none."""
-        is_slot = self.types != Slot.NONE
-        return [is_slot, is_slot & (self.types != Slot.NAME), np.zeros_like(is_slot)]
-
-    def windows(self, is_placeholder: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first token and the hash of each window of `width` tokens that lies within one text."""
-        hashes = hash_windows(np.where(is_placeholder, self.types, self.values), width)
-        starts = np.flatnonzero(self.rows[: len(hashes)] == self.rows[width - 1 :])
-        return starts, hashes[starts]
+        offsets = offsets_of(np.bincount(tokens.rows, minlength=len(texts)))
+        return cls(values, types, _continuations(tokens, types), tokens.rows, offsets)
+
+    def view(self, slots: tuple[Slot, ...]) -> View:
+        """With one placeholder for each value of these types, however many tokens it has.
+
+        A name's value is its last word, since the first word of a sentence may have joined it.
+        """
+        is_placeholder = np.isin(np.arange(len(Slot)), slots)[self.types]
+        bounds = np.append(np.flatnonzero(~(is_placeholder & self.continues)), len(self.types))
+        firsts, types = bounds[:-1], self.types[bounds[:-1]]
+        merged = np.where(types == Slot.NAME, self.values[bounds[1:] - 1], np.add.reduceat(self.values, firsts))
+        values = np.where(is_placeholder[firsts], merged << TYPE_MASK.bit_length() | types, merged)
+        return View(values, is_placeholder[firsts], self.rows[firsts], bounds, self._places()[firsts])
+
+    def _places(self) -> np.ndarray:
+        begun = offsets_of(~self.continues)
+        return begun[1:] - begun[self.offsets[self.rows]]
+
+
+def word_buckets(hashes: np.ndarray) -> np.ndarray:
+    """For each word, one of four million buckets, which bound any table of statistics about words."""
+    return (hashes >> 64 - _WORD_BITS).view(np.int64)
+
+
+def _continuations(tokens: Tokens, types: np.ndarray) -> np.ndarray:
+    """Names or numbers belong together across one space or hyphen, and numbers across a comma and a space too."""
+    later = 1 + np.flatnonzero((types[1:] == types[:-1]) & ((types[1:] == Slot.NAME) | (types[1:] == Slot.NUMBER)))
+    later = later[tokens.rows[later] == tokens.rows[later - 1]]
+    gap_start, gap_end = tokens.starts[later - 1] + tokens.lengths[later - 1], tokens.starts[later]
+    first, last, size = tokens.folded[gap_start], tokens.folded[gap_end - 1], gap_end - gap_start
+    is_listed = (size == 2) & (first == ord(",")) & (last == ord(" ")) & (types[later] == Slot.NUMBER)
+    continues = np.zeros(len(types), bool)
+    continues[later] = is_listed | (size == 1) & ((first == ord(" ")) | (first == ord("-")))
+    return continues

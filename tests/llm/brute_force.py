@@ -1,10 +1,11 @@
 """The corpus operators' definitions in the plainest Python, to compare the distributed ones with."""
 
+import math
 import re
 from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,3 +71,32 @@ def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
         if len(match[group]) >= shortest
     ]
     return sorted(found, key=lambda secret: secret[1])
+
+
+def template_coverage(item: Sequence[tuple[str, str]], document: Sequence[tuple[str, str]]) -> set[int]:
+    """The places of an item that a document covers consistently. Both are lists of a type, or "word", and a value."""
+    covered, width = set(), min(len(item), 8)
+    for shift in range(-len(item), len(document)):
+        places, pairs = set(), set()
+        for hidden in ((), ("number", "unit"), ("number", "unit", "name")):
+            own, other = ([kind if kind in hidden else value for kind, value in text] for text in (item, document))
+            for start in range(max(-shift, 0), len(item) - width + 1):
+                if own[start : start + width] == other[start + shift : start + shift + width]:
+                    window = range(start, start + width)
+                    places.update(window)
+                    pairs |= {(item[at], document[at + shift]) for at in window if item[at][0] in hidden}
+        sides = {old for old, _ in pairs}, {new if old[0] == "name" else old for old, new in pairs}
+        if min(map(len, sides)) >= 0.9 * len(pairs):
+            covered |= places
+    return covered
+
+
+def markov_ratio(samples: Sequence[tuple[str, bool]], token: str, states: int) -> float:
+    """The log-likelihood ratio of two first-order models with half a count added to every transition."""
+    counts = Counter((is_secret, *step) for sample, is_secret in samples for step in pairwise(f" {sample}"))
+    totals = Counter(step[:2] for step in counts.elements())
+    return sum(
+        sign * math.log((counts[is_secret, before, after] + 0.5) / (totals[is_secret, before] + 0.5 * states))
+        for before, after in pairwise(f" {token}")
+        for is_secret, sign in ((True, 1), (False, -1))
+    )

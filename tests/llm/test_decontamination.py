@@ -1,11 +1,13 @@
 """Finding benchmark items. The questions are made up for the tests."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
 from shelfcast.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contaminated
+from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, prose, table
 from tests.support import assert_rows, query
 
@@ -45,16 +47,65 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
     assert_rows([(row.doc_id, row.item_id, row.coverage == 1, row.changed_slots) for row in found], expected)
 
 
-def test_items_that_are_mostly_numbers_and_units_are_found_word_for_word(spark):
+def test_short_items_and_those_that_are_mostly_numbers_are_found_as_they_are_and_changed(spark):
     rng = random.Random(3)
     items = ["What is 1234 times 5678?", "What is the mean of 12, 15, 18, 21, 24, 27, 30, 33, 36, 39?"]
     items += ["Convert 5 km to miles.", "2 3 5 7 11 13 17 19 23 29"]
-    others = ["What is 2 times 3?", "What is the mean of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10?", "Convert 9 kg to pounds."]
-    texts = [*items, *(item.upper() for item in items), *others]
+    items += ["Solve 48213 * 90177", "Define deoxyribonucleic acid."]
+    changed = ["What is 2 times 3?", "What is the mean of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10?", "Convert 9 kg to pounds."]
+    texts = [*items, *(item.upper() for item in items), *changed]
+    texts += ["Solve 1 2", "Take deoxyribonucleic acid.", "3 5 8 13"]
     docs = table(spark, [(at, f"{prose(rng, 30)} {text} {prose(rng, 30)}") for at, text in enumerate(texts)])
-    questions = benchmark(spark, list(enumerate(items)))
-    assert_rows(find_benchmark_items(docs, questions).drop("text_hash"), [(at, at % 4, 1.0, 0) for at in range(8)])
-    assert_rows(drop_contaminated(docs, questions).select("doc_id"), [(8,), (9,), (10,)])
+    expected = [(at, at % 6, 1.0, 0) for at in range(12)] + [(12, 0, 1.0, 2), (13, 1, 1.0, 1), (14, 2, 1.0, 3)]
+    assert_rows(find_benchmark_items(docs, benchmark(spark, list(enumerate(items)))).drop("text_hash"), expected)
+
+
+def test_values_of_several_words_merged_names_nouns_and_common_phrases(spark):
+    apples = "{0} has {1} apples and gives {2} to {3}. How many apples does {0} have left?"
+    items = [apples.format("Tom", 3, 2, "Mary"), "Wie hoch ist der Berg in Tirol?", "From 3 to 5"]
+    leaked = [apples.format("Ann", 90, "twenty-five", "Bob Lee"), "Wie hoch ist der Berg in Bayern?", "from 3 to 5"]
+    clean = [apples.format("Ann", 4, 4, "Ann"), "Wie hoch ist der Preis in Berlin?", "From 9 to 17", "to from " * 3000]
+    docs = table(spark, enumerate(leaked + clean))
+    flagged = flag_contaminated(docs, benchmark(spark, list(enumerate(items * 2))))
+    # Each item is there twice, and of two that are covered equally the higher id is named.
+    assert_rows(flagged.where("contaminated").select("doc_id", "n_items", "item_id"), [(0, 2, 3), (1, 2, 4), (2, 2, 5)])
+
+
+def test_random_variants_are_judged_as_by_trying_every_alignment(spark):
+    rng = random.Random(4)
+    values = {
+        "word": [word.lower().strip(".") + "x" for word in prose(rng, 300).split()],
+        "number": [*map(str, range(100, 130)), "twenty-five", "two hundred", "1, 2, 4"],
+        "unit": ["km", "miles", "hours", "%"],
+        "name": ["Ann", "Bob", "Cy", "Dee Dee", "Eve-Marie", "Raj", "Zoë", "Tom Lee"],
+    }
+
+    def question() -> list[tuple[str, str]]:
+        slots = [(kind, value) for kind in ("number", "unit", "name") for value in rng.sample(values[kind], 2)]
+        words = [("word", word) for word in rng.choices(values["word"], k=rng.randint(6, 24))]
+        return [rng.choice(slots) if at % 3 == 1 else word for at, word in enumerate(words)]
+
+    def variant(item: list[tuple[str, str]], slips: int) -> list[tuple[str, str]]:
+        renamed = {kind: dict(zip(listed, rng.sample(listed, len(listed)))) for kind, listed in values.items()}
+        changed = [(kind, value if kind == "word" else renamed[kind][value]) for kind, value in item]
+        for at in rng.sample(range(len(item)), slips):
+            changed[at] = item[at][0], rng.choice(values[item[at][0]])
+        return question() + [("word", "x")] + changed
+
+    def text(elements) -> str:
+        return " ".join(value for _, value in elements)
+
+    items = [question() for _ in range(12)]
+    docs, expected = [variant(item, slips) for slips in (0, 0, 0, 1, 1, 2, 5) for item in items], []
+    for doc_id, item_id in ((doc_id, item_id) for doc_id in range(len(docs)) for item_id in range(len(items))):
+        sizes = [len(re.findall(r"\w+|%", value)) for _, value in items[item_id]]
+        covered = sum(sizes[at] for at in brute_force.template_coverage(items[item_id], docs[doc_id]))
+        if covered >= 13 or covered / sum(sizes) >= 0.7:
+            expected.append((doc_id, item_id, covered / sum(sizes)))
+    questions = benchmark(spark, enumerate(map(text, items)))
+    found = find_benchmark_items(table(spark, enumerate(map(text, docs))), questions)
+    assert_rows(found.select("doc_id", "item_id", "coverage"), expected)
+    assert expected[:36] == [(doc_id, doc_id % 12, 1.0) for doc_id in range(36)] and 36 < len(expected) < len(docs)
 
 
 def test_an_unchanged_list_of_numbers_adds_to_the_coverage_of_a_variant(spark):
@@ -63,6 +114,12 @@ def test_an_unchanged_list_of_numbers_adds_to_the_coverage_of_a_variant(spark):
     assert_rows(found.drop("text_hash"), [(1, 1, 1.0, 1)])
 
 
+def test_a_copy_is_found_although_a_number_before_it_joins_its_first_slot(spark):
+    question = "5 hens lay 5 eggs in a week, so how many eggs does one hen lay?"
+    found = find_benchmark_items(table(spark, [(1, f"Exercise 3 {question}")]), benchmark(spark, [(1, question)]))
+    assert_rows(found.select("coverage"), [(1.0,)])
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     long = prose(random.Random(2), 200_000)
     clean = [*enumerate(ODD_TEXTS), (20, "same id, clean text"), (None, "no id"), (None, "no id"), (21, long)]
