@@ -7,6 +7,10 @@
    so that an equi-join finds the roots that a class overlaps; all other pairs of roots are pruned unseen.
 5. A task descends the trees of each remaining pair of roots. It returns link counts and a spanning forest, never pairs.
 
+Unless links are to be counted, a group too large for one tile is first joined tile by tile, in two different tilings.
+That connects most of it, and classes that are known to be connected are never sent to meet each other. The work on pages
+from one template then grows with their number instead of its square, and the components are still exact.
+
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
@@ -34,6 +38,7 @@ from shelfcast.llm.blocks import Blocks, census_counts
 from shelfcast.llm.components import lowest_reachable, smallest_reachable
 from shelfcast.llm.corpus import whole_text
 from shelfcast.llm.signature_tree import Level, leaves, similar_pairs
+from shelfcast.operators.frames import stack
 from shelfcast.operators.joins import lookup
 from shelfcast.scratch import materialize
 
@@ -51,12 +56,13 @@ def jaccard_groups(
     shingle_words: int = 5,
     block_bytes: int | None = None,
     tile_shingles: int = TILE_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of `threshold` or more.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text with fewer than `shingle_words` words is one
-    shingle. Each document gives `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to, its own
-    included) and `n_links` (the documents it links with directly).
+    shingle. Each document gives `doc_id`, `n_shingles` and `component_id` (the smallest id that links lead to, its own
+    included). `count_links` adds `n_links`, the documents it links with directly, at the cost of finding every link.
 
     A null or wordless text has no shingles and no links. Rows with the same id are one document, with the first of
     their texts in byte order. A row with a null id links with nothing and has a null `component_id`. Texts of any
@@ -75,19 +81,28 @@ def jaccard_groups(
     def join_tiles(tiles: pa.Table) -> pa.Table:
         return _join_tiles(tiles, share)
 
-    routed = _routes(classes, tile_shingles).join(classes.select("node", "copies", "size", "shared"), "node")
-    forest = routed.groupBy("low_tile", "high_tile").applyInArrow(join_tiles, "node bigint, root bigint, links bigint")
-    forest = materialize(forest)
-
-    links = forest.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = links.join(smallest_reachable(forest.select("node", "root")), "node")
-    verdicts = classes.select(*_SET_KEY, "node", "copies").join(linked, "node", "left")
-    return sets.join(verdicts, _SET_KEY, "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "node", "doc_id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-    )
+    def traverse(routes: DataFrame) -> DataFrame:
+        routed = routes.join(classes.select("node", "copies", "size", "shared"), "node")
+        by_pair = routed.groupBy("low_tile", "high_tile")
+        return materialize(by_pair.applyInArrow(join_tiles, "node bigint, root bigint, links bigint"))
+
+    postings = _postings(classes)
+    anchored = _with_totals(postings.groupBy("node", "load").agg(F.min("anchor").alias("anchor")))
+    crowded, forests = anchored.where(F.col("total") > tile_shingles), []
+    if count_links or crowded.isEmpty():
+        anchored = anchored.withColumn("component", F.lit(None).cast("bigint"))
+    else:
+        forests.append(traverse(_local_routes(crowded, tile_shingles)))
+        anchored = _regroup(anchored, smallest_reachable(forests[0].select("node", "root")), tile_shingles)
+    forest = stack([*forests, traverse(_routes(postings, anchored, tile_shingles))])
+
+    components = smallest_reachable(forest.select("node", "root"))
+    verdicts = classes.select(*_SET_KEY, "node", "copies").join(components, "node", "left")
+    columns = [F.col("size").alias("n_shingles"), F.coalesce("component", "node", "doc_id").alias("component_id")]
+    if count_links:
+        verdicts = verdicts.join(forest.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        columns.append((F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"))
+    return sets.join(verdicts, _SET_KEY, "left").select("doc_id", *columns)
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -166,24 +181,54 @@ def _describe_sets(block: pa.Table, census: pa.Table, width: int, share: Fractio
     )
 
 
-def _routes(classes: DataFrame, tile_shingles: int) -> DataFrame:
-    """A row for each class and each tile, its own included, that has one of its rarest shingles."""
+def _postings(classes: DataFrame) -> DataFrame:
+    """Each rarest `token` that a class shares, with the class's `load` and the token's first holder, its `anchor`."""
     load = (F.col("size") + _LEAF_SHINGLES).alias("load")
     postings = classes.select("node", load, F.explode("rarest").alias("token"))
     holders = postings.groupBy("token").agg(F.min("node").alias("anchor"), F.max("node").alias("last"))
-    postings = materialize(lookup(postings, holders.where("anchor != last").drop("last"), "token", "inner"))
+    return materialize(lookup(postings, holders.where("anchor != last").drop("last"), "token", "inner"))
+
+
+def _with_totals(anchored: DataFrame) -> DataFrame:
+    """Add the `total` load of the classes with the same `anchor`."""
+    return materialize(lookup(anchored, anchored.groupBy("anchor").agg(F.sum("load").alias("total")), "anchor"))
+
+
+def _local_routes(crowded: DataFrame, tile_shingles: int) -> DataFrame:
+    """Routes that put each class into two tiles of its own group. The tiles overlap, which ties them together."""
+    tile = F.xxhash64("anchor", "tiling", F.pmod(F.xxhash64("node", "tiling"), F.ceil(F.col("total") / tile_shingles)))
+    return crowded.withColumn("tiling", F.explode(F.lit([0, 1]))).select(
+        "node", "anchor", tile.alias("low_tile"), tile.alias("high_tile"), F.lit(False).alias("is_high")
+    )
 
-    # Classes with the same first partner share a tile, or several if they are too many for one.
-    anchored = postings.groupBy("node", "load").agg(F.min("anchor").alias("anchor"))
-    loads = materialize(anchored.groupBy("anchor").agg(F.sum("load").alias("total")))
-    tile_count = (loads.agg(F.sum("total")).first()[0] or 0) // tile_shingles + 1
+
+def _regroup(anchored: DataFrame, connected: DataFrame, tile_shingles: int) -> DataFrame:
+    """Give the classes of each `component` that overfills a tile that mark, and tiles of their own. Others get null."""
+    members = anchored.join(connected, "node").select("node", "load", F.col("component").alias("anchor"))
+    large = _with_totals(members).where(F.col("total") > tile_shingles)
+    large = large.select("node", F.col("anchor").alias("component"))
+    own_anchor = F.when(F.col("component").isNull(), F.col("anchor")).otherwise(F.xxhash64("component"))
+    return _with_totals(anchored.drop("total").join(large, "node", "left").withColumn("anchor", own_anchor))
+
+
+def _routes(postings: DataFrame, anchored: DataFrame, tile_shingles: int) -> DataFrame:
+    """A row for each class and each tile, its own included, that shares a rarest shingle and might add a connection.
+
+    A shingle's holders are inside if they belong to the component that has most of them. Two of those need not meet.
+    """
+    # Classes with the same anchor share a tile, or several if they are too many for one.
+    tile_count = (anchored.agg(F.sum("load")).first()[0] or 0) // tile_shingles + 1
     salt = F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / tile_shingles))
     tile = (F.pmod(F.xxhash64("anchor"), F.lit(tile_count)) + salt) % tile_count
-    tiles = materialize(anchored.join(loads, "anchor").select("node", "anchor", tile.alias("tile")))
-
-    tiled = postings.select("node", "token").join(tiles, "node")
-    roots = tiled.select("token", F.col("tile").alias("other_tile")).distinct()
-    return lookup(tiled, roots, "token", "inner").select(
+    tiled = postings.select("node", "token").join(anchored.withColumn("tile", tile), "node")
+
+    holders = tiled.dropna(subset="component").groupBy("token", "component").count()
+    mains = holders.groupBy("token").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    is_inside = F.coalesce(F.col("component") == F.col("main"), F.lit(False)).alias("is_inside")
+    sided = materialize(lookup(tiled, mains, "token").select("node", "token", "anchor", "tile", is_inside))
+    visitors = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("is_inside")))).alias("is_inside")
+    roots = sided.select("token", visitors, F.col("tile").alias("other_tile")).distinct()
+    return lookup(sided, roots, ["token", "is_inside"], "inner").select(
         "node",
         "anchor",
         F.least("tile", "other_tile").alias("low_tile"),

@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from shelfcast.llm import jobs, signature_tree
+from shelfcast.llm import jaccard, jobs, signature_tree
 from shelfcast.llm.components import smallest_reachable
 from shelfcast.llm.jaccard import drop_near_copies, jaccard_groups
 from shelfcast.operators.frames import literal_table
@@ -21,7 +21,12 @@ def numbered(start: int, end: int) -> str:
 
 @pytest.mark.parametrize(
     ("threshold", "width", "sizes"),
-    [("0.8", 5, {}), ("0.8", 5, {"block_bytes": 20_000, "tile_shingles": 3000}), ("0.55", 2, {"tile_shingles": 6000})],
+    [
+        ("0.8", 5, {"count_links": True}),
+        ("0.8", 5, {"count_links": True, "block_bytes": 20_000, "tile_shingles": 3000}),
+        ("0.55", 2, {"count_links": True, "tile_shingles": 6000}),
+        ("0.8", 5, {"tile_shingles": 1500}),
+    ],
 )
 def test_groups_and_links_are_exact_however_the_work_is_split(spark, threshold, width, sizes):
     rng = random.Random(width)
@@ -32,7 +37,19 @@ def test_groups_and_links_are_exact_however_the_work_is_split(spark, threshold,
     texts += [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\tTWO\n", "two one", "É a", "é a", "a " * 5, "a " * 7, "a " * 4]
     docs = list(zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts))
     found = jaccard_groups(table(spark, docs), float(threshold), width, **sizes)
-    assert_rows(found, brute_force.jaccard_groups(docs, threshold, width))
+    n_columns = 4 if sizes.get("count_links") else 3
+    assert_rows(found, [row[:n_columns] for row in brute_force.jaccard_groups(docs, threshold, width)])
+
+
+def test_a_large_group_of_near_copies_is_routed_twice_and_not_to_each_of_its_tiles(spark, monkeypatch):
+    routed = []
+    for name in ("_local_routes", "_routes"):
+        route = getattr(jaccard, name)
+        monkeypatch.setattr(jaccard, name, lambda *args, route=route: routed.append(route(*args)) or routed[-1])
+    docs = [(at, f"{numbered(0, 60)} page{at}") for at in range(3000)]
+    found = jaccard_groups(table(spark, docs), tile_shingles=6000)
+    assert_rows(found, [(at, 57, 0) for at in range(3000)])
+    assert [routes.count() for routes in routed] == [2 * len(docs), 0]
 
 
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
@@ -46,7 +63,8 @@ def test_repeated_and_null_ids(spark):
     text, other = numbered(0, 30), numbered(50, 60)
     docs = table(spark, [(2, text), (2, text), (2, other), (4, text), (None, text), (None, text), (5, None), (6, None)])
     unnamed = [(None, 26, None, 0)] * 2
-    assert_rows(jaccard_groups(docs), [(2, 26, 2, 1), (4, 26, 2, 1), *unnamed, (5, 0, 5, 0), (6, 0, 6, 0)])
+    found = jaccard_groups(docs, count_links=True)
+    assert_rows(found, [(2, 26, 2, 1), (4, 26, 2, 1), *unnamed, (5, 0, 5, 0), (6, 0, 6, 0)])
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [(2, text), (None, text), (None, text), (5, None), (6, None)])
@@ -55,7 +73,7 @@ def test_repeated_and_null_ids(spark):
 def test_ids_with_more_rows_than_a_block_holds(spark):
     text = numbered(0, 30)
     docs = [(2, numbered(start, start + 30)) for start in range(60)] + [(4, text), (None, text)] * 40
-    found = jaccard_groups(table(spark, docs), block_bytes=2000)
+    found = jaccard_groups(table(spark, docs), block_bytes=2000, count_links=True)
     assert_rows(found, [(2, 26, 2, 1), (4, 26, 2, 1), *[(None, 26, None, 0)] * 40])
 
 
@@ -65,7 +83,7 @@ def test_an_empty_table(spark):
 
 def test_the_job_is_exact(spark, small_data):
     docs = query(small_data, "SELECT doc_id, text FROM documents").fetchall()
-    assert_rows(jobs.near_copy_groups(spark, small_data), brute_force.jaccard_groups(docs))
+    assert_rows(jobs.near_copy_groups(spark, small_data), [row[:3] for row in brute_force.jaccard_groups(docs)])
 
 
 def test_the_traversal_prunes_nearly_all_pairs_of_unrelated_sets(monkeypatch):
