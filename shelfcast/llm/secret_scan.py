@@ -33,12 +33,16 @@ KNOWN_PATTERNS = (
 CANDIDATES = Pattern("random", "[A-Za-z0-9+/_-]{20,}={0,2}")
 
 MIN_NATS_PER_CHARACTER = 0.6
+ORDINARY_NATS = -5.0
+"""A part of a path with less evidence than this is no part of a secret, and doesn't weigh on its neighbours."""
+
 SAMPLE_DOCUMENTS = 2000
 SAMPLES_PER_DOCUMENT = 100
 RANDOM_SAMPLES = 2000
 
 _IDENTIFIER_WORDS = 3
-_CODE_WORD_ORDERS = 100
+_CODE_WORD_ORDERS, _DATED_PER_ORDER = 100, 30
+_TIME_FORMATS = "yyyy/MM/dd yyyy-MM-dd yyyyMMdd yyyyMMdd'T'HHmmss'Z' yyyy-MM-dd'T'HH-mm-ss yyMMdd_HHmmss".split()
 
 # Words that are common in the names in source code and settings, whatever the corpus is about.
 _CODE_WORDS = """
@@ -66,7 +70,8 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel | None = None) -> DataF
 def redact_secrets(docs: DataFrame, model: RandomnessModel | None = None, placeholder: str = "[REDACTED]") -> DataFrame:
     """`docs` with the `placeholder` in place of each secret in `text`; secrets that overlap or touch share one.
 
-    All other columns stay as they are, and so does a null text or one without secrets.
+    All other columns stay as they are, and so does a null text or one without secrets. Texts of any length are scanned
+    whole, repeated rows are each redacted, and an empty table stays empty.
     """
     model = model or fit_randomness_model(labelled_samples(docs))
 
@@ -80,9 +85,18 @@ def find_secrets(text: Column, model: RandomnessModel, min_nats: float = MIN_NAT
     """The `kind`, `start` and `end` of each secret, in code points with exclusive ends, in order of start and pattern.
 
     Secrets of different known kinds can overlap. A `random` one is a candidate with a letter whose evidence reaches
-    `min_nats` per character, unless it lies within a secret of a known kind.
+    `min_nats` per character, unless it lies within a secret of a known kind. A candidate is first cut at those of its
+    parts between slashes that are plainly ordinary, so a key within a path is judged, and found, by itself.
     """
 
+    def stretches(match: Column) -> Column:
+        def moved(part: Column) -> Column:
+            ends = ((part[end] + match["start"]).alias(end) for end in ("start", "end"))
+            return F.struct(*ends, part["token"].alias("token"))
+
+        parts = bind(_blank_ordinary_parts(match["token"], model, min_nats), lambda rest: _matches(rest, CANDIDATES))
+        return F.when(match["token"].contains("/"), F.transform(parts, moved)).otherwise(F.array(match))
+
     def is_random(match: Column) -> Column:
         token = match["token"]
         return token.rlike("[A-Za-z]") & (model.log_likelihood_ratio(token) >= min_nats * F.length(token))
@@ -93,7 +107,8 @@ def find_secrets(text: Column, model: RandomnessModel, min_nats: float = MIN_NAT
 
     def all_spans(text: Column) -> Column:
         known = [ranked(_matches(text, pattern), rank, pattern) for rank, pattern in enumerate(KNOWN_PATTERNS)]
-        random = ranked(F.filter(_matches(text, CANDIDATES), is_random), len(known), CANDIDATES)
+        candidates = F.flatten(F.transform(_matches(text, CANDIDATES), stretches))
+        random = ranked(F.filter(candidates, is_random), len(known), CANDIDATES)
         return F.sort_array(F.concat(*known, random))
 
     def without_nested(spans: Column) -> Column:
@@ -117,7 +132,7 @@ def labelled_samples(
     Secrets are hashes in the encodings that keys come in. Identifiers are neighbouring words joined in the usual naming
     styles, from a list of programming terms and from the `documents` distinct texts with the lowest hashes, so that the
     long words of the corpus's own languages count as ordinary. A text gives at most `per_document` identifiers, from
-    places spread evenly over its whole length.
+    places spread evenly over its whole length. Dates, times and numeric ids, alone and in paths, are ordinary too.
     """
     spark = docs.sparkSession
     digest = F.sha2(F.col("id").cast("string"), 256)
@@ -135,7 +150,8 @@ def labelled_samples(
     shuffled = F.sort_array(F.transform(terms, lambda term: F.struct(F.xxhash64("id", term), term.alias("term"))))
     coded = spark.range(_CODE_WORD_ORDERS).select(_phrases(shuffled["term"], len(_CODE_WORDS.split())))
     phrases = drawn.distinct().unionByName(coded).select(F.explode("phrases").alias("phrase"))
-    identifiers = phrases.select(_identifier(F.col("phrase")).alias("token"))
+    dated = coded.select(F.explode(F.slice("phrases", 1, _DATED_PER_ORDER)).alias("phrase"))
+    identifiers = phrases.select(_identifier(phrases.phrase).alias("token")).union(dated.select(_dated(dated.phrase)))
     return stack([labelled(secrets, is_secret=True), labelled(identifiers, is_secret=False)])
 
 
@@ -159,6 +175,31 @@ def _identifier(phrase: Column) -> Column:
     return F.elt(F.pmod(F.xxhash64(phrase), F.lit(len(styles))).cast("int") + 1, *styles)
 
 
+def _dated(phrase: Column) -> Column:
+    """The phrase's first and last word around a time and a numeric id, as in paths and the names of files."""
+
+    def drawn(purpose: str, bound: int) -> Column:
+        return F.pmod(F.xxhash64(phrase, F.lit(purpose)), F.lit(bound)).cast("int")
+
+    moment = F.timestamp_seconds(drawn("second", 2_000_000_000))
+    written = F.elt(drawn("format", len(_TIME_FORMATS)) + 1, *(F.date_format(moment, form) for form in _TIME_FORMATS))
+    first, last = (F.substring_index(phrase, " ", end) for end in (1, -1))
+    spaced = F.concat_ws(" ", first, written, drawn("id", 1_000_000_000).cast("string"), last)
+    return F.replace(spaced, F.lit(" "), F.lit(["/", "/", "-", "_"])[drawn("separator", 4)])
+
+
+def _blank_ordinary_parts(token: Column, model: RandomnessModel, min_nats: float) -> Column:
+    """The token with spaces for its ordinary parts and for the slashes around them."""
+
+    def blanked(part: Column) -> Column:
+        # Keys with slashes in them mix both cases, so a lower-case word only has to be no secret by itself.
+        limit = F.when(part.rlike(r"\A[a-z_-]{5,}\z"), min_nats * F.length(part)).otherwise(ORDINARY_NATS)
+        is_ordinary = model.log_likelihood_ratio(part) < limit
+        return F.when(is_ordinary, F.repeat(F.lit(" "), F.length(part))).otherwise(part)
+
+    return F.regexp_replace(F.array_join(F.transform(F.split(token, "/"), blanked), "/"), "(?<= )/|/(?= )", " ")
+
+
 def _matches(text: Column, pattern: Pattern) -> Column:
     """The `start`, `end` and `token` of each secret. Ends are running totals of matches and the gaps before them."""
 
