@@ -49,7 +49,8 @@ SELECT if(is_forecast, 'forecast', 'train') AS role, months_since_sale, count(*)
        avg((y > 0)::INT) FILTER (NOT is_forecast) AS selling_share, avg(y) FILTER (NOT is_forecast) AS mean_y
 FROM features WHERE period >= '201401' GROUP BY is_forecast, months_since_sale"""
 
-YEAR_ON_YEAR_DEMAND = f"""WITH {FEATURES}, clipped AS (SELECT *, least(greatest(item_cnt_day, 0), 20) AS sold FROM panel)
+YEAR_ON_YEAR_DEMAND = f"""WITH {FEATURES},
+clipped AS (SELECT *, least(greatest(item_cnt_day, 0), 20) AS sold FROM panel)
 SELECT id, shop_id, item_id, max(sold) FILTER (period = '201510') AS units,
        max(sold) FILTER (period = '201410') AS units_year_before, max(sold) FILTER (period > '201410') AS peak_units
 FROM clipped WHERE NOT is_forecast GROUP BY ALL"""

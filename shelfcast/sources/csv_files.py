@@ -51,7 +51,7 @@ def scan_csv(
     if not (multi_line and split_large_files and can_open(paths[0])):
         return scan
 
-    listed = spark.read.format("binaryFile").load(paths).select("path", "length", "path").toDF("file_path", "size", "path")
+    listed = spark.read.format("binaryFile").load(paths).selectExpr("path AS file_path", "length AS size", "path")
     worth_splitting = (F.max("size") > files.split_bytes(spark)) & ~F.bool_or(F.col("path").rlike(_COMPRESSED))
     if not listed.agg(worth_splitting).first()[0]:
         return scan

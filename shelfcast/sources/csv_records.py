@@ -32,7 +32,7 @@ _RECORD = pa.schema(
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below `folder`, hidden and empty ones too: its relative `file_path`, its `size` and its full `path`."""
+    """Every file below `folder`, hidden and empty ones too: its relative `file_path`, `size` and full `path`."""
     if not files.is_folder(spark, folder):
         raise FileNotFoundError(f"{folder} is not a folder")
     root, tasks = files.qualified(spark, folder), min(spark.sparkContext.defaultParallelism, MAX_LISTING_TASKS)

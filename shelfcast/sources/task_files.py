@@ -126,7 +126,8 @@ class ByteRange:
         quotes_before, size = int(self.in_quotes), file.size()
         for at in range(start, size, CHUNK_BYTES):
             chunk = file.read_at(min(CHUNK_BYTES, size - at), at)
-            quotes, feeds = (np.flatnonzero(np.frombuffer(chunk, np.uint8) == byte) + at for byte in (_QUOTE, _LINE_FEED))
+            values = np.frombuffer(chunk, np.uint8)
+            quotes, feeds = (np.flatnonzero(values == byte) + at for byte in (_QUOTE, _LINE_FEED))
             quotes = quotes[quotes != self.stray_quote]
             yield chunk, feeds[(np.searchsorted(quotes, feeds) + quotes_before) % 2 == 0] + 1
             quotes_before += len(quotes)

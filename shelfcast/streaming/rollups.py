@@ -48,7 +48,8 @@ def stream_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str | N
     that it touched and sums up those months again, so storing it twice changes nothing.
     """
     output_dir = output_folder(spark, output_dir)
-    trend, stored = StoredTable(spark, files.join(output_dir, "monthly_trend"), _TREND_SCHEMA), _pages(spark, output_dir)
+    trend = StoredTable(spark, files.join(output_dir, "monthly_trend"), _TREND_SCHEMA)
+    stored = _pages(spark, output_dir)
 
     def store(changed: DataFrame) -> None:
         with temporary_table(changed.withColumn("active_series", F.bitmap_count("items"))) as pages:

@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import replace
-from datetime import datetime
 from pathlib import Path
 from statistics import fmean
 
@@ -378,7 +377,8 @@ def test_no_run_is_replayed_on_settings_that_it_never_recorded(spark, make_data)
 def test_a_replay_grows_the_recorded_trees_and_lists_its_defaults(spark, make_data, output_dir):
     by_depth = "Booster(learning_rate=0.5,\n max_depth=2, max_leaf_nodes=None, min_samples_leaf=1, n_estimators=2)"
     by_leaves = "Booster(max_depth=-1, min_child_samples=5, n_estimators=1, num_leaves=7)"
-    data = with_runs(make_data, "{}", *(f"{{'Model': {model}, 'folds': 1, 'Lags': [1]}}" for model in (by_depth, by_leaves)))
+    params = (f"{{'Model': {model}, 'folds': 1, 'Lags': [1]}}" for model in (by_depth, by_leaves))
+    data = with_runs(make_data, "{}", *params)
     folders = ["--data-dir", data, "--output-dir", output_dir]
     cli.main(["job", "replay_recorded_runs", *folders, "--exp-ids", "1-2,9", "--text", "none"])
     runs = read_published(spark, output_dir, "results", "replay_recorded_runs").orderBy("exp_id").collect()

@@ -51,7 +51,7 @@ def test_no_launch_gives_no_estimate_and_one_gives_its_own_demand(spark, make_da
 
 def test_vectors_hold_exact_values_and_skip_unknown_inputs(spark):
     schema = "key int, name string, value double"
-    index = InputIndex.fit(literal_table(spark, [(0, name, 1.0) for name in ("c", "a", "b", "a", None)], schema), ["name"])
+    index = InputIndex.fit(literal_table(spark, [(0, name, 1.0) for name in (*"caba", None)], schema), ["name"])
     entries = literal_table(spark, [(1, "c", 0.1 + 0.2), (1, "a", -1e-300), (1, "b", 0.0), (2, "new", 1.0)], schema)
     found = index.vectorize(literal_table(spark, [(1,), (2,)], "key int"), entries, "key").orderBy("key").collect()
     assert [(list(row.features), row.n_active) for row in found] == [([-1e-300, 0, 0.1 + 0.2], 2), ([0, 0, 0], 0)]

@@ -36,7 +36,8 @@ def test_the_name_follows_the_latest_month_and_earlier_versions_stay(spark, tmp_
         assert_rows(spark.newSession().table("demand"), [(1, current), (2**60 + 1, 0.0)])
         assert written.items() <= contents(output_dir).items()
         written = contents(output_dir)
-    expected = [(1, "201509", False, 1.0), (2, "201511", False, 2.0), (3, "201510", False, 3.0), (4, "201511", True, 4.0)]
+    expected = [(1, "201509", False, 1.0), (2, "201511", False, 2.0)]
+    expected += [(3, "201510", False, 3.0), (4, "201511", True, 4.0)]
     assert_rows(history.read().where("id = 1").drop("id"), expected)
     assert csv_records(spark, f"{output_dir}/published/demand.csv")[0] == ["ID", "item_cnt_month"]
 
@@ -44,7 +45,7 @@ def test_the_name_follows_the_latest_month_and_earlier_versions_stay(spark, tmp_
 def test_a_stop_leaves_the_previous_version_under_the_name_and_a_retry_doubles_nothing(spark, output_dir):
     history = ForecastHistory(spark, output_dir, "stopped")
     history.publish(forecast(spark, 1.0), "201510", "line")
-    failing = forecast(spark, 2.0).repartition(1).withColumn("item_cnt_month", F.raise_error("disk full").cast("double"))
+    failing = spark.range(2).withColumn("item_cnt_month", F.raise_error("disk full").cast("double"))
     with pytest.raises(Exception, match="disk full"):
         history.publish(failing, "201511", "line")
     assert history.current().version == 1
