@@ -13,7 +13,7 @@ from shelfcast.llm.jaccard import jaccard_groups
 from shelfcast.llm.language import fit_languages, identify_languages
 from shelfcast.llm.manifest import build_manifest, fold_proof, leaf_digest, proof_digest
 from shelfcast.llm.packing import Packer, pack_documents, sequence_pieces
-from shelfcast.llm.pattern_packing import pack_by_patterns
+from shelfcast.llm.pattern_packing import cut_documents, place_pieces
 from shelfcast.llm.pretokens import tokenizer_file
 from shelfcast.llm.quality import score_quality
 from shelfcast.llm.repeats import remove_repeats
@@ -138,9 +138,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_fit_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each document lies in sequences that cut only those too long for one, with a checksum of its ids."""
     docs, tokenizer = read_corpus_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    return pack_by_patterns(docs, tokenizer, WHOLE_DOCUMENT_END_ID, SEQUENCE_TOKENS).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    pieces = cut_documents(docs, tokenizer, WHOLE_DOCUMENT_END_ID, SEQUENCE_TOKENS)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "doc_tokens"), SEQUENCE_TOKENS)
 
 
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

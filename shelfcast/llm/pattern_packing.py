@@ -46,6 +46,11 @@ def pack_by_patterns(docs: DataFrame, tokenizer_path: str, end_id: int, length:
     equal length take their places in the order of the input; the number of sequences doesn't depend on it. Other
     columns are ignored, and an empty table gives an empty result.
     """
+    return place_pieces(cut_documents(docs, tokenizer_path, end_id, length), length)
+
+
+def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int) -> DataFrame:
+    """The pieces of `pack_by_patterns` before they are placed, numbered by `serial` within their `task` and length."""
     if not 1 <= length <= MAX_LENGTH:
         raise ValueError(f"length must be from 1 to {MAX_LENGTH}")
     spark = docs.sparkSession
@@ -58,20 +63,27 @@ def pack_by_patterns(docs: DataFrame, tokenizer_path: str, end_id: int, length:
             yield pa.record_batch(list(map(list, zip(*batch))), _CUT)
 
     # Stored, so that the counts and the serial numbers agree even if a task has to run again.
-    pieces = materialize(id_and_text(docs).mapInArrow(cut, from_arrow_schema(_CUT)))
-    counts, histogram = pieces.groupBy("task", "length").count(), np.zeros(length + 1, np.int64)
-    for size, count in pieces.groupBy("length").count().collect():
-        histogram[size] = count
+    return materialize(id_and_text(docs).mapInArrow(cut, from_arrow_schema(_CUT)))
+
 
+def place_pieces(pieces: DataFrame, length: int) -> DataFrame:
+    """Give all rows of `cut_documents` their `sequence_id` and `offset`, in place of `task` and `serial`.
+
+    The other columns are carried along. A caller that needs only the places drops `ids` first, and none is shuffled.
+    """
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
-    ranked = pieces.join(counts.withColumn("earlier", earlier), ["task", "length"])
+    counts = materialize(pieces.groupBy("task", "length").count().withColumn("earlier", earlier))
+    histogram = np.zeros(length + 1, np.int64)
+    for size, count in counts.groupBy("length").sum("count").collect():
+        histogram[size] = count
+
+    ranked = pieces.join(counts.drop("count"), ["task", "length"])
     # The plan has a few layouts for each possible length, however many documents there are.
-    slots = F.broadcast(literal_table(spark, _slots(plan_packing(histogram)), _SLOTS))
+    slots = F.broadcast(literal_table(pieces.sparkSession, _slots(plan_packing(histogram)), _SLOTS))
     rank = F.col("earlier") + F.col("serial")
     placed = ranked.join(slots, "length").where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
     return placed.withColumn("place", rank - F.col("first_rank")).select(
-        *_PIECE_FIELDS,
-        "ids",
+        *pieces.drop("task", "serial").columns,
         (F.col("first_sequence") + F.expr("place div copies")).alias("sequence_id"),
         (F.col("first_offset") + F.col("place") % F.col("copies") * F.col("length")).alias("offset"),
     )
