@@ -3,15 +3,28 @@
 import math
 from datetime import date, datetime
 
-from shelfcast import Calendar, FoldPlan
-from shelfcast.plans import baseline, exploration, importances, ledger, names, panels, sales
+import pytest
+
+from shelfcast import Calendar, Experiment, FeatureSet, FoldPlan
+from shelfcast.plans import (
+    baseline,
+    exploration,
+    features,
+    importances,
+    item_terms,
+    ledger,
+    names,
+    panels,
+    sales,
+    splits,
+)
 from tests.support import assert_rows, sale
 
 SUMMER = Calendar("201507", "201511")
 
 
-def run(exp_id: int, parent_id: int | None, params: str = "{}") -> tuple:
-    return exp_id, "p", parent_id, "", datetime(2016, 1, 1), None, "RMSE", 1.0, 1.0, params
+def run(exp_id: int, parent_id: int | None, params: str = "{}", score: float | None = 1.0) -> tuple:
+    return exp_id, "p", parent_id, "", datetime(2016, 1, 1), None, "Average RMSE", score, 1.0, params
 
 
 def test_prices_are_carried_forward_before_any_median_is_used(spark, make_data):
@@ -96,3 +109,76 @@ def test_fold_scores_meet_the_parents_by_month_and_not_by_number(spark, make_dat
     child = run(2, 1, "{'Holdout Scores': {(1, '201507'): 1.0, (1, '201506'): 9, (2, '201508'): 2}}")
     scores = ledger.run_fold_scores(spark, make_data(run_ledger=[parent, child])).where("exp_id = 2")
     assert_rows(scores, [(2, 1, "201507", 1.0, 1.25, -0.25), (2, 2, "201508", 2.0, None, None)])
+
+
+@pytest.fixture
+def one_series(make_data):
+    """Key 1 sells 1, 0 and 3 units from August to October, so its `y` is 1, 0 and 2 times ln 2. No other sells."""
+    sold = [sale("1.8.2015", 1, 10, 1), sale("1.10.2015", 1, 10, 3, math.nan)]
+    return make_data(
+        daily_sales=[*sold, sale("1.11.2015", 2, 9, 5, 2.0)],
+        forecast_keys=[(1, 1, 10), (2, 2, 10), (3, 2, 9)],
+        item_catalog=[(10, "", 7), (9, None, None)],
+        shops=[(1, "mall mall old"), (2, "kiosk"), (3, "mall"), (4, "mall"), (5, "old"), (6, "old"), (7, None)],
+    )
+
+
+def test_coverage_gaps_and_trend_of_one_series(spark, one_series):
+    assert_rows(sales.forecast_key_coverage(spark, one_series), [(1, 1, 1, 0, 0, 0), (2, 2, 0, 1, 1, 1)])
+    assert_rows(
+        sales.missing_value_audit(spark, one_series).where("has_missing").drop("has_missing"),
+        [
+            ("daily_sales", "item_price", 3, 6, 2),
+            ("item_catalog", "item_name", 2, 3, 1),
+            ("item_catalog", "item_category_id", 2, 3, 1),
+            ("monthly_panel", "item_category_id", 6, 10, 1),
+            ("monthly_panel", "item_price", 6, 10, 6),
+        ],
+    )
+    trend = [(f"_2015{month:02d}", 2015, month, units, 1, 2) for month, units in ((8, 1.0), (10, 3.0), (11, 5.0))]
+    assert_rows(exploration.monthly_trend(spark, one_series), trend)
+
+
+def test_means_correlation_and_recency_of_one_series(spark, one_series):
+    step, means = math.log(2), features.rolling_mean_features(spark, one_series, [2]).where("id = 1").drop("id")
+    assert_rows(means, [("201508", 0.0), ("201509", 0.0), ("201510", step / 2), ("201511", step)])
+    correlations = features.lag_correlation(spark, one_series, Experiment(features=FeatureSet(lags=(1, 2, 3))))
+    assert_rows(correlations, [(1, 3, -math.sqrt(0.75)), (2, 3, math.sqrt(0.75)), (3, 3, None)])
+    training = [("train", 0, 1, 1 / 3, 1.0, step), ("train", 1, 1, 1 / 3, 0.0, 0.0)]
+    training += [("train", 2, 1, 1 / 3, 1.0, 2 * step)]
+    forecast = [("forecast", 0, 2, 2 / 3, None, None), ("forecast", 1, 1, 1 / 3, None, None)]
+    assert_rows(features.recency_leak_audit(spark, one_series), training + forecast)
+
+
+def test_folds_levels_and_name_weights_of_one_series(spark, one_series):
+    folds = splits.walk_forward_folds(spark, one_series).select("fold", "period", "role")
+    training = [(4, "201508", "train"), (5, "201508", "train"), (5, "201509", "train")]
+    assert_rows(folds, [*training, (3, "201508", "holdout"), (4, "201509", "holdout"), (5, "201510", "holdout")])
+    levels = splits.category_levels(spark, one_series).where("column_name LIKE 'item%'")
+    assert_rows(levels, [("item_id", 9, 0, 1), ("item_id", 10, 1, 5), ("item_category_id", 7, 0, 5)])
+    weights = [(1, "shop_name_en_mall", 2 / math.sqrt(5)), (1, "shop_name_en_old", 1 / math.sqrt(5))]
+    assert_rows(features.series_tfidf_features(spark, one_series), weights)
+
+
+def test_terms_of_four_names(spark, make_data):
+    texts = list(enumerate(["Red apple", "red, red apple", "RED a apple", "pie"], 1))
+    data = make_data(item_catalog=[(*text, None) for text in texts], documents=texts)
+    assert_rows(item_terms.item_duplicate_terms(spark, data), [("apple", "red apple", 2, 3)])
+    bag = [(1, "red", 1), (2, "red", 2), (3, "red", 1), *((item, "red apple", 1) for item in (1, 2, 3))]
+    assert_rows(item_terms.item_bag_of_words(spark, data), bag)
+    assert_rows(item_terms.document_bag_of_words(spark, data), bag)
+    weights = [(2, term, count / math.sqrt(6)) for term, count in (("red", 2), ("apple", 1), ("red apple", 1))]
+    assert_rows(item_terms.item_tfidf(spark, data).where("item_id IN (2, 4)"), weights)
+
+
+def test_lineage_leaders_audit_and_importances_of_four_runs(spark, make_data):
+    params = "{'trainstart': '201401', 'laglist': [], 'Holdout Scores': {(1, '201506'): 1.0, (2, '201507'): 2.0}}"
+    data = make_data(
+        run_ledger=[run(1, 4, params, 2.25), run(2, 1, params, 1.5), run(3, 2, params, None), run(4, 3, params, 1.5)],
+        run_importances=[(1, 1, "lag", 1.0), (1, 2, "lag", 3.0), (1, 3, "lag", math.nan), (9, None, "lag", -1.0)],
+    )
+    lineage = [(1, 1, 0, None, 0.0), (2, 1, 1, 2.25, -0.75), (3, 1, 2, 1.5, None), (4, 1, 3, 1.5, -0.75)]
+    assert_rows(ledger.run_lineage(spark, data), lineage)
+    assert_rows(ledger.best_run_per_setting(spark, data), [("p", "201401", "", 3, 1.75, 1.5, 2)])
+    assert_rows(ledger.run_score_audit(spark, data), [(1, 2, 1.5, 2.25, 0.75), (3, 2, 1.5, None, None)])
+    assert_rows(importances.importance_across_runs(spark, data), [("lag", 2, 0.5, -1.0, 2.0, 1)])
