@@ -4,15 +4,18 @@ Most shingles or passages of a corpus occur once and can match nothing. The cens
 distinct keys to buckets as packed arrays, and gets back one byte for each, in the same order. A key adds one entry per
 block to its bucket however frequent it is, as in a partial aggregation.
 
-A key costs about five shuffled bytes while a block has many more keys than there are buckets, and at worst a shuffle
-row of its own, as in a plain `groupBy`. So blocks grow with the corpus, as far as a small executor can hold them.
+A key costs about five shuffled bytes while a block has many more keys than there are buckets. So blocks grow with the
+corpus, as far as a small executor can hold them. Beyond that, a block writes to at most `MAX_FAN_OUT` relays. Each
+merges the keys that a few blocks have for a range of buckets, and then acts as one block toward a narrower range. The
+messages thus stay full, and their number grows with the corpus rather than with its square.
 
 A row's block follows from stored values, so a task that is run again after a lost executor sends the same arrays.
 """
 
+import itertools
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +33,12 @@ MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 1 << 21, 1 << 23
 TEXT_BYTES_PER_MESSAGE = 1 << 11
 """A message with the keys of this much text is large enough for its shuffle row to cost little."""
 
+MAX_FAN_OUT = MAX_BLOCK_BYTES // TEXT_BYTES_PER_MESSAGE
+"""Enough for 32 GB of text without relays, and for 128 TB with one level of them."""
+
 MESSAGE_SCHEMA = "block bigint, bucket bigint, payload binary"
 
+_KEYS_SCHEMA = "block bigint, bucket bigint, keys binary, counts binary"
 _ROW_BYTES = 16
 _STEPS_PER_DOUBLING = 4
 
@@ -69,22 +76,14 @@ class Blocks:
 
     def census(self, tally: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Messages for `census_counts`. `tally` gives a block's ascending distinct 64-bit keys and their counts."""
-        buckets = self.count
+        levels = next(levels for levels in itertools.count(1) if MAX_FAN_OUT**levels >= self.count)
+        fan_out = next(fan_out for fan_out in itertools.count(1) if fan_out**levels >= self.count)
+        hop = _Hop(self.count, fan_out, stride=fan_out ** (levels - 1))
 
         def send(block: pa.Table) -> pa.Table:
-            keys, counts = tally(_in_order(block))
-            bucket, bounds = bucket_bounds(keys, buckets)
-            return pa.table(
-                {
-                    "block": np.full(len(bucket), block["block"][0].as_py()),
-                    "bucket": bucket,
-                    "keys": binary_array(keys.astype(np.uint32), bounds),
-                    "counts": binary_array(np.minimum(counts, 0xFFFF).astype(np.uint16), bounds),
-                }
-            )
-
-        sent = self.rows.groupBy("block").applyInArrow(send, "block bigint, bucket bigint, keys binary, counts binary")
-        return sent.groupBy("bucket").applyInArrow(_count_bucket, MESSAGE_SCHEMA).repartition("block")
+            return hop.pack(block["block"][0].as_py(), *tally(_in_order(block)))
+
+        return hop.answer(self.rows.groupBy("block").applyInArrow(send, _KEYS_SCHEMA)).repartition("block")
 
     def receive(self, messages: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """`work(block, its messages)` for each block. Rows come in order of id, null ids last, then of text."""
@@ -95,6 +94,63 @@ class Blocks:
         return self.rows.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(deliver, schema)
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """A step of the census, in which a sender writes one message for every `stride` of the `buckets`."""
+
+    buckets: int
+    fan_out: int
+    stride: int
+
+    @property
+    def types(self) -> tuple[type, type]:
+        """Of keys and counts. A relay needs a key's high bits to pass it on, and stands for many blocks."""
+        return (np.uint32, np.uint16) if self.fan_out == self.buckets else (np.uint64, np.uint32)
+
+    def pack(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        (bucket, bounds), (key_type, count_type) = bucket_bounds(keys, self.buckets, self.stride), self.types
+        return pa.table(
+            {
+                "block": np.full(len(bucket), sender),
+                "bucket": bucket,
+                "keys": binary_array(keys.astype(key_type), bounds),
+                "counts": binary_array(np.minimum(counts, np.iinfo(count_type).max).astype(count_type), bounds),
+            }
+        )
+
+    def answer(self, sent: DataFrame) -> DataFrame:
+        """For each message, one back with a byte for each of its keys."""
+
+        def count(inbox: pa.Table) -> pa.Table:
+            _, key_of, totals = self._merge(inbox)
+            return self._reply(inbox, np.ceil(np.log2(totals) * _STEPS_PER_DOUBLING).astype(np.uint8)[key_of])
+
+        def pass_on(inbox: pa.Table) -> pa.Table:
+            keys, _, totals = self._merge(inbox)
+            return onward.pack(inbox["relay"][0].as_py(), keys, totals)
+
+        def pass_back(inbox: pa.Table, answers: pa.Table) -> pa.Table:
+            return self._reply(inbox, text_bytes(answers.sort_by("bucket")["payload"])[0][self._merge(inbox)[1]])
+
+        if self.stride == 1:
+            return sent.groupBy("bucket").applyInArrow(count, MESSAGE_SCHEMA)
+        onward = replace(self, stride=self.stride // self.fan_out)
+        relay = F.col("bucket") * self.buckets + F.floor(F.col("block") % self.buckets / self.fan_out)
+        relays = sent.withColumn("relay", relay).groupBy("relay")
+        answers = onward.answer(relays.applyInArrow(pass_on, _KEYS_SCHEMA))
+        return relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, MESSAGE_SCHEMA)
+
+    def _merge(self, inbox: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct keys, which of them each sent key is, and their total counts."""
+        keys, counts = (text_bytes(inbox[name])[0].view(kind) for name, kind in zip(("keys", "counts"), self.types))
+        keys, key_of = np.unique(keys, return_inverse=True)
+        return keys, key_of, np.bincount(key_of, counts)
+
+    def _reply(self, inbox: pa.Table, steps: np.ndarray) -> pa.Table:
+        bounds = text_bytes(inbox["keys"])[1] // np.dtype(self.types[0]).itemsize
+        return inbox.select(["block", "bucket"]).append_column("payload", binary_array(steps, bounds))
+
+
 def block_size(corpus_bytes: int) -> int:
     """The smallest block, within the bounds, that has `TEXT_BYTES_PER_MESSAGE` for each bucket."""
     return min(max(math.isqrt(corpus_bytes * TEXT_BYTES_PER_MESSAGE), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
@@ -110,9 +166,9 @@ def census_counts(messages: pa.Table) -> np.ndarray:
     return np.exp2(steps.astype(np.float32) / _STEPS_PER_DOUBLING)
 
 
-def bucket_bounds(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that ascending 64-bit `keys` fall into, and the offsets that bound each one's keys."""
-    bucket = ((keys >> 32) * buckets >> 32).astype(np.int64)
+def bucket_bounds(keys: np.ndarray, buckets: int, stride: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of `stride` buckets that ascending 64-bit `keys` fall into, and the offsets that bound each one's keys."""
+    bucket = ((keys >> 32) * buckets >> 32).astype(np.int64) // stride
     bounds = run_bounds(bucket)
     return bucket[bounds[:-1]], bounds
 
@@ -125,11 +181,3 @@ def _first_texts(rows: DataFrame) -> DataFrame:
 
 def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-
-
-def _count_bucket(sent: pa.Table) -> pa.Table:
-    keys, offsets = text_bytes(sent["keys"])
-    _, key_of = np.unique(keys.view(np.uint32), return_inverse=True)
-    totals = np.bincount(key_of, text_bytes(sent["counts"])[0].view(np.uint16))
-    steps = np.ceil(np.log2(totals) * _STEPS_PER_DOUBLING).astype(np.uint8)
-    return sent.select(["block", "bucket"]).append_column("payload", binary_array(steps[key_of], offsets // 4))

@@ -1,8 +1,12 @@
 """How a corpus is dealt into blocks."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.llm import blocks as dealing
+from shelfcast.llm.arrays import mix
 from shelfcast.llm.blocks import MAX_BLOCK_BYTES, MIN_BLOCK_BYTES, TEXT_BYTES_PER_MESSAGE, Blocks, block_size
 
 GIGABYTE = 1 << 30
@@ -31,3 +35,19 @@ def test_an_id_with_a_third_of_the_rows_overfills_no_block(spark, crowded_id):
     blocks = Blocks.of(spark.range(10_000).select(doc_id, F.lit("x" * 100).alias("text")), block_bytes=50_000)
     sizes = [size for _, size in blocks.rows.groupBy("block").agg(F.sum(F.length("text"))).collect()]
     assert sum(sizes) == 1_000_000 and max(sizes) < blocks.size
+
+
+def test_relays_bound_the_messages_of_a_census_and_keep_its_counts(spark, monkeypatch):
+    def tally(block):
+        return np.unique(mix(np.sqrt(block["doc_id"].to_numpy()).astype(int)), return_counts=True)
+
+    def report(block, census):
+        return pa.table({"key": tally(block)[0].view(np.int64), "count": dealing.census_counts(census)})
+
+    monkeypatch.setattr(dealing, "MAX_FAN_OUT", 4)
+    blocks = Blocks.of(spark.range(2500).select(F.col("id").alias("doc_id"), F.lit("").alias("text")), block_bytes=700)
+    census = blocks.census(tally)
+    found = set(blocks.receive(census, report, "key bigint, count float").collect())
+    exact = dict(zip(mix(np.arange(50)).view(np.int64).tolist(), range(1, 100, 2)))
+    assert len(found) == 50 and all(exact[key] <= count < 1.2 * exact[key] for key, count in found)
+    assert blocks.count == 58 and census.count() <= 4 * blocks.count
