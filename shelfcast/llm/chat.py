@@ -13,11 +13,13 @@ The log is shuffled once, by conversation and range of turns, and that serves th
 conversation of any length is thus spread over tasks, and rendered as several parts.
 """
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import whole_text
-from shelfcast.llm.expressions import running
+from shelfcast.llm.expressions import bind, running
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TURNS_PER_PART = 1024
@@ -77,7 +79,8 @@ def render_messages(messages: DataFrame, trained_role: str = "assistant") -> Dat
     """For each `conv_id` and `part`, the `formatted` turns and the `loss_spans` that cover the trained role's texts.
 
     Spans are in code points, with exclusive ends. Turns are in order of `turn`, null last, and then of `message_id`.
-    A conversation is the concatenation of its parts, null last. No role or text can forge a turn marker.
+    A conversation is the concatenation of its parts, null last. No role or text can forge a turn marker. `messages`
+    are as `fold_events` gives them. Other columns are ignored, and an empty table gives an empty result.
     """
     is_trained = (F.col("role") == trained_role).alias("is_trained")
     head = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")).alias("head")
@@ -120,10 +123,11 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     """Read each conversation back from its formatted parts, and give sizes and digests to compare with its source.
 
     `turns_sha256` covers role, line feed, text and line feed of each turn, and `loss_sha256` the unescaped text under
-    the loss mask. SHA-256 cannot be computed in parts, so here each conversation has to fit one row.
+    the loss mask. SHA-256 cannot be computed in parts, so here each conversation has to fit one row. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     text = F.col("formatted")
-    masked = F.transform("loss_spans", lambda span: unescape(text.substr(span.start + 1, span.end - span.start)))
+    masked = F.transform(_cut_spans(text, F.col("loss_spans")), unescape)
     parts = formatted.select(
         "conv_id",
         "part",
@@ -141,3 +145,14 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
         F.sha2(F.array_join(in_order["loss"], ""), 256).alias("loss_sha256"),
         F.sum("chars").alias("formatted_chars"),
     )
+
+
+def _cut_spans(text: Column, spans: Column) -> Column:
+    """The text of each span. With four bytes to every code point, none has to be found by walking from the start."""
+
+    def cut(wide: Column, span: Column) -> Column:
+        own = F.substr(wide, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
+        # Decoding drops one leading byte-order mark, which must not be the text's own.
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), own), "UTF-32")
+
+    return bind(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda span: cut(wide, span)))
