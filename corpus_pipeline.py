@@ -4,6 +4,7 @@
 
 The data folder holds `documents.parquet` and `benchmark.parquet`, and `TOKENIZER_DIR` names the tokenizers' folder.
 Every stage but the last returns the columns that it was given, extra ones included. An empty table stays empty.
+Every stage takes a text whole, however long it is, and within one task.
 """
 
 import argparse

@@ -5,6 +5,7 @@ import random
 import string
 import zlib
 from collections import Counter
+from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
@@ -42,6 +43,12 @@ def skewed(spark):
     return docs, texts, whole, sorted(identify_languages(texts, whole).collect())
 
 
+def test_of_two_equal_models_the_first_name_wins(spark, identifier):
+    twins = replace(identifier, models=dict.fromkeys(("first", "second"), identifier.models["aa"]))
+    found = identify_languages(table(spark, [(1, "take rimo")]), twins).first()
+    assert (found.lang_pred, found.score) == ("first", 0.5)
+
+
 def test_probabilities_follow_interpolated_kneser_ney(spark):
     def grams_of(text: str) -> list[str]:
         return [f"   {text} "[at : at + 4] for at in range(len(text) + 1)]
