@@ -93,7 +93,8 @@ def test_a_categorical_split_parts_any_number_of_levels_at_one_node(spark, outpu
     stump = StoredForecaster(spark, output_dir, "stump").load()
     assert (stump.encoding.width, stump.encoding.arities) == (2, {"shop_id": 600})
 
-    unseen = literal_table(spark, [("201403", 999, 8, 0.0)], table.series.schema)
+    # An unseen shop counts as the null one, whose target is 1.
+    unseen = literal_table(spark, [("201403", 999, 8, 1.0)], table.series.schema)
     scored = stump.predict(table.series.union(unseen))
     assert_rows(scored.select("y", "predicted").distinct(), [(0.0, 0.0), (1.0, math.e - 1)])
     monkeypatch.setattr(encoding, "MAX_NOMINAL_LEVELS", 599)

@@ -131,6 +131,7 @@ def test_coverage_gaps_and_trend_of_one_series(spark, one_series):
             ("daily_sales", "item_price", 3, 6, 2),
             ("item_catalog", "item_name", 2, 3, 1),
             ("item_catalog", "item_category_id", 2, 3, 1),
+            ("shops", "shop_name", 7, 2, 1),
             ("monthly_panel", "item_category_id", 6, 10, 1),
             ("monthly_panel", "item_price", 6, 10, 6),
         ],
