@@ -87,7 +87,8 @@ def estimate_models(counts: DataFrame, max_grams: int) -> tuple[dict[str, Charac
     grams = materialize(stack(orders).withColumn("context", F.shiftrightunsigned("gram", _SYMBOL_BITS)))
 
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
-    discounts = grams.groupBy("lang", "order").agg((once / (once + 2 * twice)).alias("discount"))
+    # Stored, so that Spark sees how few these are and doesn't deal all grams out by language and order to meet them.
+    discounts = materialize(grams.groupBy("lang", "order").agg((once / (once + 2 * twice)).alias("discount")))
     totals = grams.groupBy("lang", "context").agg(F.sum("count").alias("total"), F.count("*").alias("followers"))
     uses = grams.groupBy("context").agg(F.sum("frequency").alias("uses"))
     joined = grams.join(discounts, ["lang", "order"]).join(totals, ["lang", "context"]).join(uses, "context")
