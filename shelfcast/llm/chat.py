@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import whole_text
 from shelfcast.llm.expressions import bind, running
+from shelfcast.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TURNS_PER_PART = 1024
 
+_AUDIT_BUCKETS = 1 << 14
 _RESTARTS = ("message", "edit", "regenerate", "delete")
 _TURN_PATTERN = r"(?s)<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n"
 
@@ -33,6 +35,11 @@ def format_chats(events: DataFrame, trained_role: str = "assistant", turns_per_p
     return render_messages(fold_events(events, turns_per_part), trained_role)
 
 
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part that `turn` falls in. A log already dealt by `conv_id` and this is not shuffled again."""
+    return F.floor(F.col("turn") / turns_per_part)
+
+
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages of a log: `conv_id`, `part`, `turn`, `message_id`, `role` and `text`.
 
@@ -45,7 +52,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     kind, restarts = F.col("kind"), F.col("kind").isin(*_RESTARTS)
     log = events.select(
         "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        part_of_turn(turns_per_part).alias("part"),
         "turn",
         "message_id",
         "seq",
@@ -123,27 +130,46 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     """Read each conversation back from its formatted parts, and give sizes and digests to compare with its source.
 
     `turns_sha256` covers role, line feed, text and line feed of each turn, and `loss_sha256` the unescaped text under
-    the loss mask. SHA-256 cannot be computed in parts, so here each conversation has to fit one row. Other columns
-    are ignored, and an empty table gives an empty result.
+    the loss mask. A conversation of one part is digested where it lies. SHA-256 cannot be computed in parts, so a
+    longer one is read a second time and gathered, and has to fit one row. Other columns are ignored, and an empty
+    table gives an empty result.
     """
+    parts, conversation = _read_back(formatted), Window.partitionBy("conv_id")
+    alone = materialize(_digests(parts).withColumn("n_parts", F.count("*").over(conversation)))
+
+    # A filter on a bounded set of hash buckets, unlike a join with the ids, is pushed down to the source of the parts.
+    bucket = F.pmod(F.hash("conv_id"), F.lit(_AUDIT_BUCKETS))
+    is_gathered = bucket.isin([row[0] for row in alone.where(F.col("n_parts") > 1).select(bucket).distinct().collect()])
+    in_order = F.sort_array(F.collect_list(F.struct(F.col("part").isNull(), "part", "lines", "loss")))
+    gathered = parts.where(is_gathered).groupBy("conv_id").agg(
+        *(F.sum(size).alias(size) for size in ("n_turns", "formatted_chars")),
+        *(F.array_join(in_order[text], "").alias(text) for text in ("lines", "loss")),
+    )
+    return alone.where(~is_gathered).drop("n_parts").union(_digests(gathered))
+
+
+def _read_back(formatted: DataFrame) -> DataFrame:
+    """Each part's sizes, its turns as `lines`, and the `loss` text under its mask."""
     text = F.col("formatted")
-    masked = F.transform(_cut_spans(text, F.col("loss_spans")), unescape)
-    parts = formatted.select(
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return formatted.withColumn("turns", parse_turns(text)).select(
         "conv_id",
         "part",
-        parse_turns(text).alias("turns"),
-        F.array_join(masked, "").alias("loss"),
-        F.length(text).alias("chars"),
+        F.size("turns").alias("n_turns"),
+        F.length(text).alias("formatted_chars"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(F.transform(_cut_spans(text, F.col("loss_spans")), unescape), "").alias("loss"),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct(F.col("part").isNull(), "part", F.array_join(lines, "").alias("lines"), "loss")
-    in_order = F.sort_array(F.collect_list(part))
-    return parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sha2(F.array_join(in_order["lines"], ""), 256).alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        F.sha2(F.array_join(in_order["loss"], ""), 256).alias("loss_sha256"),
-        F.sum("chars").alias("formatted_chars"),
+
+
+def _digests(read_back: DataFrame) -> DataFrame:
+    return read_back.select(
+        "conv_id",
+        F.col("n_turns").cast("bigint"),
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.col("formatted_chars").cast("bigint"),
     )
 
 

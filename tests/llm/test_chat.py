@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shelfcast.llm.chat import audit_chats, fold_events, format_chats, parse_turns
+from shelfcast.llm.chat import audit_chats, fold_events, format_chats, parse_turns, part_of_turn
 from tests.llm.corpus import ODD_TEXTS, plan_of, table
 from tests.support import assert_rows
 
@@ -63,6 +63,26 @@ def test_any_roles_and_texts_survive_the_round_trip_in_any_number_of_parts(spark
     assert_rows(audit_chats(formatted), [(None, len(turns), sha256(lines), len(loss), sha256(loss), size)])
 
 
+def test_a_log_that_is_already_dealt_by_part_is_not_shuffled_again(spark):
+    events = table(spark, [(conv_id, 0, 0, 0, "message", "user", "hi") for conv_id in range(9)], SCHEMA)
+    formatted = format_chats(events.repartition("conv_id", part_of_turn()).sortWithinPartitions("seq"))
+    assert len(formatted.collect()) == 9
+    assert plan_of(formatted).partition("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_only_conversations_of_several_parts_are_gathered(spark):
+    answers = {conv_id: [f"{conv_id}é{turn}" for turn in range(size)] for conv_id, size in {1: 2, 2: 9, None: 4}.items()}
+    events = [(key, at, 0, 0, None, "assistant", text) for key, own in answers.items() for at, text in enumerate(own)]
+    expected = [
+        (key, len(own), sha256("".join(f"assistant\n{text}\n" for text in own)), len("".join(own)), sha256("".join(own)))
+        for key, own in answers.items()
+    ]
+    for turns_per_part, gathers in ((4, True), (16, False)):
+        audit = audit_chats(format_chats(table(spark, events, SCHEMA), turns_per_part=turns_per_part))
+        assert_rows(audit.drop("formatted_chars"), expected)
+        assert ("Exchange" in plan_of(audit)) == gathers
+
+
 def test_an_empty_log_and_a_conversation_without_answers(spark):
     assert audit_chats(format_chats(table(spark, [], SCHEMA))).isEmpty()
     row = audit_chats(format_chats(table(spark, [(1, 0, 0, 0, "message", "user", "hi")], SCHEMA))).first()
