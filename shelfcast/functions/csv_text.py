@@ -1,16 +1,16 @@
 """Records and fields of CSV text, for files that Spark's reader can't take as one table because their headers differ.
 
 Fields are split by commas and records by LF or CRLF. Double quotes protect both, and are doubled inside a field.
-Nothing is trimmed.
+Only a field's first character can open quotes, and only if they are closed again. Nothing is trimmed.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a record is.
-_QUOTED = r'"[^"]*+"?+'
-_RECORD = rf'(?!\A\uFEFF)(?:[^"\r\n]++|{_QUOTED}|\r(?!\n))++'
-_FIELD = rf',((?:[^",]++|{_QUOTED})*+)'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_RECORD = rf'(?!\A\uFEFF)(?:[^"\r\n]++|(?<=[,\n]|\A|\A\uFEFF){_QUOTED}|"++|\r(?!\n))++'
+_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 
 
 def split_records(text: Column) -> Column:

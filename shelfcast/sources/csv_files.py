@@ -42,8 +42,8 @@ def scan_csv(
     `publish_csv`, the latest content is read.
 
     Turn `multi_line` off where no field holds a line break, and Spark splits large files among tasks. With it, Spark
-    can't, so if a file is too large for one task, `read_records` finds the records. That takes a second pass, and needs
-    any field with a quote in it to be quoted; for sloppier files, turn `split_large_files` off.
+    can't, so if a file is too large for one task, `read_records` finds the records. That takes a second pass, which
+    turning `split_large_files` off spares.
     """
     paths = Versions(spark, path).current() or [files.qualified(spark, path)]
     options = _DIALECT | {"mode": "FAILFAST"} | ({"nullValue": "\0"} if keep_empty_text else {})

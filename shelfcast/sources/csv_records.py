@@ -1,8 +1,9 @@
 """The records of CSV files of any size and any name, read by many tasks although fields may hold line breaks.
 
-A line break ends a record if an even number of quotes come before it. So the files are cut into byte ranges, a first
-pass counts the quotes of each, and a running total tells each range whether it starts inside a field. The second pass
-then finds the records of every range by itself. Only a few numbers for each range are shuffled, and never any text.
+A line break ends a record unless a quoted field is open. So the files are cut into byte ranges, a first pass finds what
+each range's quotes do to that state, and a window over those effects tells each range whether it starts inside a field.
+The second pass then finds the records of every range by itself. Only a few numbers for each range are shuffled, and
+never any text.
 """
 
 from collections.abc import Iterator
@@ -45,8 +46,9 @@ def read_records(listed: DataFrame) -> DataFrame:
     """Each `record` of the `listed` UTF-8 files, with its `file_path`, its byte `position` and the file's `header`.
 
     `listed` has the columns of `list_folder` and is read twice. The header is a file's first record, which `is_header`
-    marks. Byte-order marks and empty lines are skipped, and a quote that is never closed spoils only its own line.
-    Ranges have `spark.sql.files.maxPartitionBytes`, and small files share a task.
+    marks. Byte-order marks and empty lines are skipped. A quote within an unquoted field is ordinary text, and one that
+    is never closed spoils only its own line. Ranges have `spark.sql.files.maxPartitionBytes`, and small files share a
+    task.
     """
     spark, size = listed.sparkSession, F.col("size")
     step = files.split_bytes(spark)
@@ -55,12 +57,12 @@ def read_records(listed: DataFrame) -> DataFrame:
     n_ranges, n_bytes = ranges.agg(F.count("*"), total(F.col("end") - F.col("start"))).first()
     tasks = min(max((n_bytes + n_ranges * _OPEN_COST_BYTES) // step, spark.sparkContext.defaultParallelism), n_ranges)
 
-    def count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.to_pylist()
             for row in rows:
                 with open_file(row["path"]) as file:
-                    row["quotes"], row["last_quote"] = ByteRange(row["start"], row["end"]).count_quotes(file)
+                    row.update(ByteRange(row["start"], row["end"]).quoting(file)._asdict())
             yield pa.RecordBatch.from_pylist(rows)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,16 +74,23 @@ def read_records(listed: DataFrame) -> DataFrame:
                     constants = (pa.repeat(value, len(records)) for value in (row["file_path"], first[1][0]))
                     yield pa.record_batch([*constants, places, records, places == first[0][0]], _RECORD)
 
-    counted = ranges.repartition(tasks or 1).mapInArrow(
-        count_quotes, f"{ranges.schema.toNullable().toDDL()}, quotes bigint, last_quote bigint"
+    scanned = ranges.repartition(tasks or 1).mapInArrow(
+        scan_quotes, f"{ranges.schema.toNullable().toDDL()}, resets boolean, toggles bigint, last_quote bigint"
     )
-    in_file, quotes = Window.partitionBy("path"), F.col("quotes")
-    is_unbalanced = F.sum(quotes).over(in_file) % 2 == 1
-    placed = counted.withColumns(
+    records = _with_quote_state(scanned).repartition(tasks or 1).mapInArrow(read, from_arrow_schema(_RECORD))
+    return records.withColumns({text: F.col(text).cast("string") for text in ("header", "record")})
+
+
+def _with_quote_state(ranges: DataFrame) -> DataFrame:
+    """Add each `ByteRange`'s `in_quotes` and `stray_quote`, from the `Quoting` of all ranges of its file."""
+    in_file, so_far = Window.partitionBy("path"), F.col("toggles_so_far")
+    in_order = in_file.orderBy("start")
+    void = F.max(F.when(F.col("resets"), so_far - F.col("toggles")).otherwise(0)).over(in_order)
+    counted = ranges.withColumn("toggles_so_far", F.sum("toggles").over(in_order))
+    is_left_open = F.max_by("ends_open", "start").over(in_file)
+    return counted.withColumn("ends_open", (so_far - void) % 2 == 1).withColumns(
         {
-            "in_quotes": (F.sum(quotes).over(in_file.orderBy("start")) - quotes) % 2 == 1,
-            "stray_quote": F.when(is_unbalanced, F.max("last_quote").over(in_file)).otherwise(-1),
+            "in_quotes": F.lag("ends_open", default=False).over(in_order),
+            "stray_quote": F.when(is_left_open, F.max("last_quote").over(in_file)).otherwise(-1),
         }
     )
-    records = placed.repartition(tasks or 1).mapInArrow(read, from_arrow_schema(_RECORD))
-    return records.withColumns({text: F.col(text).cast("string") for text in ("header", "record")})

@@ -10,6 +10,7 @@ import sys
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
@@ -25,11 +26,11 @@ CHUNK_BYTES = 1 << 20
 """How much of a file a task reads at a time."""
 
 MAX_RECORD_BYTES = 1 << 28
-"""A longer record is an error: most likely, two stray quotes have made one of a large part of the file."""
+"""A longer record is an error: most likely, a field that was left open has taken in a large part of the file."""
 
 # The schemes that PyArrow can open, and what it calls them.
 _SCHEMES = {"hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
-_QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
+_QUOTE, _COMMA, _LINE_FEED, _RETURN = b'",\n\r'
 
 
 class FolderListing(DataSource):
@@ -77,12 +78,24 @@ class _FolderWalk(DataSourceReader):
         return walk("", 1)
 
 
+class Quoting(NamedTuple):
+    """What a range of bytes does to whether a quoted field is open, whichever way that stood before it.
+
+    If it `resets`, it has a place after which none is open in any case. From the last such place on, or else from its
+    start, it `toggles` that many times. `last_quote` is the place of the last quote that does either, or -1.
+    """
+
+    resets: bool = False
+    toggles: int = 0
+    last_quote: int = -1
+
+
 @dataclass(frozen=True)
 class ByteRange:
     """The bytes of a CSV file from `start` to before `end`.
 
-    `in_quotes` says whether an odd number of quotes come before it. The one at `stray_quote` is never closed, and
-    counts as an ordinary character, so that it spoils only its own line.
+    `in_quotes` says whether it starts within a quoted field. The quote at `stray_quote` opens one that is never
+    closed, and counts as an ordinary character, so that it spoils only its own line.
     """
 
     start: int
@@ -90,21 +103,22 @@ class ByteRange:
     in_quotes: bool = False
     stray_quote: int = -1
 
-    def count_quotes(self, file: pa.NativeFile) -> tuple[int, int]:
-        """The number of quotes in the range, and the place of the last one, or -1."""
-        count, last = 0, -1
+    def quoting(self, file: pa.NativeFile) -> Quoting:
+        """The effect of the range's quotes. It doesn't depend on any other range's."""
+        resets, toggles, last_quote = Quoting()
         for at in range(self.start, self.end, CHUNK_BYTES):
-            chunk = file.read_at(min(CHUNK_BYTES, self.end - at), at)
-            if found := chunk.count(_QUOTE):
-                count, last = count + found, at + chunk.rindex(_QUOTE)
-        return count, last
+            quotes, leads = _telling_quotes(file, file.read_at(min(CHUNK_BYTES, self.end - at), at), at)
+            if len(quotes):
+                resets, last_quote = resets or not leads.all(), int(quotes[-1])
+                toggles = int(_toggles_since_reset(leads, toggles)[-1])
+        return Quoting(resets, toggles, last_quote)
 
     def records(self, file: pa.NativeFile) -> Iterator[tuple[np.ndarray, pa.Array]]:
         """Batches of the places and the bytes of the range's records, without line ends, empty lines or a leading mark.
 
         A record belongs to the range that has the line end before it, and is read to its own end, wherever that is.
         """
-        begin = None if self.start else len(codecs.BOM_UTF8) * (file.read_at(3, 0) == codecs.BOM_UTF8)
+        begin = None if self.start else _text_start(file)
         held, held_from, end = b"", begin or self.start, max(self.end, begin or 0)
         for chunk, ends in self._chunks(file, held_from):
             held += chunk
@@ -123,14 +137,13 @@ class ByteRange:
 
     def _chunks(self, file: pa.NativeFile, start: int) -> Iterator[tuple[bytes, np.ndarray]]:
         """The file from `start` on, with the place after each line end outside quotes. The file's end is the last."""
-        quotes_before, size = int(self.in_quotes), file.size()
+        toggles, size = [int(self.in_quotes)], file.size()
         for at in range(start, size, CHUNK_BYTES):
             chunk = file.read_at(min(CHUNK_BYTES, size - at), at)
-            values = np.frombuffer(chunk, np.uint8)
-            quotes, feeds = (np.flatnonzero(values == byte) + at for byte in (_QUOTE, _LINE_FEED))
-            quotes = quotes[quotes != self.stray_quote]
-            yield chunk, feeds[(np.searchsorted(quotes, feeds) + quotes_before) % 2 == 0] + 1
-            quotes_before += len(quotes)
+            quotes, leads = _telling_quotes(file, chunk, at)
+            toggles = _toggles_since_reset(leads & (quotes != self.stray_quote), toggles[-1])
+            feeds = np.flatnonzero(np.frombuffer(chunk, np.uint8) == _LINE_FEED) + at
+            yield chunk, feeds[toggles[np.searchsorted(quotes, feeds)] % 2 == 0] + 1
         yield b"", np.array([size])
 
 
@@ -165,6 +178,35 @@ def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, in
             yield entry.base_name, entry.type == fs.FileType.Directory, entry.size
 
 
+def _text_start(file: pa.NativeFile) -> int:
+    """The place after the byte-order mark, if there is one."""
+    return len(codecs.BOM_UTF8) * (file.read_at(len(codecs.BOM_UTF8), 0) == codecs.BOM_UTF8)
+
+
+def _telling_quotes(file: pa.NativeFile, chunk: bytes, at: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each odd run of quotes that starts in the `chunk` read `at` a place, and whether it `leads` a field.
+
+    An even run changes nothing. An odd one closes a field that is open. Otherwise it opens one if it comes right after
+    a comma or a line end, and is ordinary text if not, as in `12" vinyl`.
+    """
+    parts, end = [file.read_at(1, at - 1) if at else b"\n", chunk], at + len(chunk)
+    while parts[-1].endswith(b'"') and end < file.size():
+        ahead = file.read_at(min(CHUNK_BYTES, file.size() - end), end)
+        parts.append(ahead[: len(ahead) - len(ahead.lstrip(b'"')) + 1])
+        end += len(ahead)
+    values = np.frombuffer(b"".join(parts), np.uint8)
+    starts, ends = np.flatnonzero(np.diff(values == _QUOTE, prepend=False, append=False)).reshape(-1, 2).T
+    starts = starts[(starts > 0) & ((ends - starts) % 2 == 1)]
+    places, leads = starts - 1 + at, np.isin(values[starts - 1], (_COMMA, _LINE_FEED))
+    return places, leads if at > len(codecs.BOM_UTF8) else leads | (places == _text_start(file))
+
+
+def _toggles_since_reset(leads: np.ndarray, earlier: int) -> np.ndarray:
+    """Before the first of some `_telling_quotes`, and after each. A quoted field is open where the number is odd."""
+    seen = np.arange(len(leads) + 1) + earlier
+    return seen - np.maximum.accumulate(np.where(np.insert(leads, 0, True), 0, seen))
+
+
 def _cut(data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The starts and the bytes of the stretches between `bounds` that hold more than their line end."""
     starts, ends, values = bounds[:-1], bounds[1:].copy(), np.frombuffer(data + b"\0", np.uint8)
