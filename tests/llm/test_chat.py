@@ -71,12 +71,12 @@ def test_a_log_that_is_already_dealt_by_part_is_not_shuffled_again(spark):
 
 
 def test_only_conversations_of_several_parts_are_gathered(spark):
-    answers = {conv_id: [f"{conv_id}é{turn}" for turn in range(size)] for conv_id, size in {1: 2, 2: 9, None: 4}.items()}
+    answers = {key: [f"{key}é{turn}" for turn in range(size)] for key, size in {1: 2, 2: 9, None: 4}.items()}
     events = [(key, at, 0, 0, None, "assistant", text) for key, own in answers.items() for at, text in enumerate(own)]
-    expected = [
-        (key, len(own), sha256("".join(f"assistant\n{text}\n" for text in own)), len("".join(own)), sha256("".join(own)))
-        for key, own in answers.items()
-    ]
+    expected = []
+    for key, own in answers.items():
+        lines, loss = "".join(f"assistant\n{text}\n" for text in own), "".join(own)
+        expected.append((key, len(own), sha256(lines), len(loss), sha256(loss)))
     for turns_per_part, gathers in ((4, True), (16, False)):
         audit = audit_chats(format_chats(table(spark, events, SCHEMA), turns_per_part=turns_per_part))
         assert_rows(audit.drop("formatted_chars"), expected)
