@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.stat import Summarizer
@@ -19,7 +19,7 @@ from shelfcast.functions.numbers import total, unlog_scale, weighted_mean
 from shelfcast.models.encoding import ENCODED, PART, PARTS, VECTOR, InputEncoding
 from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.splits import in_training
-from shelfcast.scratch import temporary_table
+from shelfcast.scratch import checkpointed, temporary_table
 from shelfcast.settings import BoostedTrees, Experiment, Fold
 
 MAX_BINS = 128
@@ -134,19 +134,32 @@ def _fit(features: FeatureTable, examples: DataFrame, experiment: Experiment) ->
 
     order = F.xxhash64(*examples.drop("y").columns).alias("order")
     encoded = untrained.encode(examples).select(ENCODED, F.col("y").alias("label"), "weight", order)
-    learner, estimator, width = experiment.learner, experiment.learner, encoding.width
-    if isinstance(learner, BoostedTrees):
-        estimator = boosted_trees(learner, train_rows, experiment.seed)
-        estimator.setMaxBins(max([MAX_BINS, *encoding.arities.values()]))
-        if encoding.one_hot:
-            slicer = _possible_splits(encoding.with_vector(encoded), encoding, learner.min_leaf_rows)
-            estimator = Pipeline(stages=[slicer, estimator.setFeaturesCol(slicer.getOutputCol())])
-            width = len(slicer.getIndices())
+    learner = experiment.learner
+    if not isinstance(learner, BoostedTrees):
+        return replace(untrained, model=learner.fit(_training_vectors(encoded, n_examples, encoding)))
 
-    # Split points come from a sample of each partition, so the rows alone decide how they are arranged.
+    trees = boosted_trees(learner, train_rows, experiment.seed).setMaxBins(max([MAX_BINS, *encoding.arities.values()]))
+    if not encoding.one_hot:
+        return replace(untrained, model=trees.fit(_training_vectors(encoded, n_examples, encoding)))
+    slicer = _possible_splits(encoding.with_vector(encoded), encoding, learner.min_leaf_rows)
+    fitted = trees.setFeaturesCol(slicer.getOutputCol()).fit(_training_vectors(encoded, n_examples, encoding, slicer))
+    return replace(untrained, model=PipelineModel([slicer, fitted]))
+
+
+def _training_vectors(
+    encoded: DataFrame, n_examples: int, encoding: InputEncoding, slicer: VectorSlicer | None = None
+) -> DataFrame:
+    """The vectors with their `label` and `weight`, stored as a learner will read them.
+
+    A learner makes several passes before it caches anything, and each of its hundreds of jobs is sent the plan behind
+    its rows. Stored, they are encoded once, that plan is a bare scan, and a lost executor's share is simply reread.
+    """
+    width = len(slicer.getIndices()) if slicer else encoding.width
     tasks = max(math.ceil(n_examples * width / TASK_CELLS), 1)
-    arranged = encoded.repartition(tasks, "order").sortWithinPartitions("order", "label")
-    return replace(untrained, model=estimator.fit(encoding.with_vector(arranged)))
+    # Split points come from a sample of each partition, so the rows alone decide how they are arranged.
+    vectors = encoding.with_vector(encoded.repartition(tasks, "order").sortWithinPartitions("order", "label"))
+    vectors = vectors.select(VECTOR, "label", "weight")
+    return checkpointed(slicer.transform(vectors).drop(VECTOR) if slicer else vectors)
 
 
 def _possible_splits(vectors: DataFrame, encoding: InputEncoding, min_leaf_rows: int) -> VectorSlicer:

@@ -52,6 +52,15 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return _write_scratch(rows, new_folder(rows.sparkSession, "scratch"), partition_by)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but every row keeps its partition and its place there.
+
+    Spark removes the files once nothing uses them, if `spark.cleaner.referenceTracking.cleanCheckpoints` is on.
+    """
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for a table that nothing reads after the block, and that is removed there and then."""

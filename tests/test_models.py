@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from shelfcast import BoostedTrees, Experiment, FeatureSet
@@ -22,7 +22,7 @@ from shelfcast.models.storage import StoredForecaster, store_forecaster
 from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.frames import literal_table
 from shelfcast.settings import Fold
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 FOLD = Fold(1, "201401", "201403", "201404")
 QUICK = Experiment(learner=BoostedTrees(trees=4, max_depth=3))
@@ -178,6 +178,19 @@ def test_a_model_ignores_later_months_and_the_order_of_rows(planted):
     assert_rows(one, other.collect())
 
 
+@pytest.mark.parametrize("kind", ["level_means", "nominal", "one_hot"])
+def test_trees_read_a_bare_scan_and_come_out_as_from_the_whole_plan(planted, monkeypatch, kind):
+    plans, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda trees, rows: plans.append(plan_of(rows)) or fit(trees, rows))
+    monkeypatch.setattr(fitting, "TASK_CELLS", 1500)
+    table = replace(planted, settings=replace(planted.settings, categorical=("signal", "mall")))
+    experiment, holdout = replace(QUICK, encoding=kind), planted.holdout(FOLD)
+    from_stored = fit_forecaster(table, FOLD, experiment).predict(holdout).collect()
+    monkeypatch.setattr(fitting, "checkpointed", lambda rows: rows)
+    assert_rows(fit_forecaster(table, FOLD, experiment).predict(holdout), from_stored)
+    assert [[step in plan for step in ("Exchange", "Join", "UDF")] for plan in plans] == [[False] * 3, [True] * 3]
+
+
 def test_leaf_sizes_count_rows_and_the_rate_is_a_share_of_the_residual(spark):
     def predictions(sizes: list[int], **settings: float) -> list[float]:
         rows = [("201401", x, y) for x, (y, size) in enumerate(zip((0.0, 1.0, 3.0), sizes)) for _ in range(size)]
