@@ -7,7 +7,8 @@ suffix array of the dictionary, and then by their rank in the suffix array of th
 
 Here a trigger is a string whose lowest rolling hash is its first or its last (a closed syncmer; Edgar, 2021). Unlike
 "hash mod p is 0", that puts a whole trigger into every match. Equal matches have the same first trigger, so the
-dictionary can be split by trigger, and each part sorted on its own and only to the depth of a match.
+dictionary can be split by trigger, and each part sorted on its own and only to the depth of a match. A part numbers
+the phrases that follow its triggers in lexicographic order, and sorts the suffixes of that parse by prefix doubling.
 """
 
 from dataclasses import dataclass, replace
@@ -15,7 +16,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from shelfcast.llm.arrays import expand, hash_spans, offsets_of, owners
+from shelfcast.llm.arrays import expand, hash_spans, offsets_of, owners, run_bounds
 
 _HASHED_BYTES = 4
 _ROLLING_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -106,6 +107,51 @@ class Parse:
         return records
 
 
+@dataclass(frozen=True)
+class ParseSuffixes:
+    """Some stretches of text as sequences of phrase ids, and the order of all suffixes of those sequences.
+
+    An id is a row of the sorted `dictionary`, whose phrases run from one trigger to the end of the next and are
+    zero-padded behind. Stretch i has the places from `bounds[i]` to `bounds[i + 1]` of the parse, and the phrase at a
+    place `starts` so many bytes into its stretch. `levels[k]` ranks the 2 ** k ids from each place on, so the first
+    level is the parse itself and the last is its inverse suffix array.
+    """
+
+    dictionary: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    levels: list[np.ndarray]
+
+    @classmethod
+    def of(cls, stretches: np.ndarray, layout: Layout) -> "ParseSuffixes":
+        """From a row of a match's length for each stretch, which opens with a trigger. Its end closes a last phrase."""
+        stretch, starts = np.divmod(find_triggers(stretches.ravel(), layout.trigger), layout.match)
+        stretch, starts = stretch[starts < layout.reach], starts[starts < layout.reach]
+        bounds = run_bounds(stretch)
+        ends = np.roll(starts, -1) + layout.trigger
+        ends[bounds[1:] - 1] = layout.match
+
+        padded = np.pad(stretches, ((0, 0), (0, layout.reach)))
+        phrases = sliding_window_view(padded, layout.match, axis=1)[stretch, starts]
+        phrases *= np.arange(layout.match) < (ends - starts)[:, None]
+        ids = _ranks(phrases)
+        return cls(phrases[_one_of_each(ids)], bounds, starts, _doubled_ranks(ids, bounds[stretch + 1]))
+
+    @property
+    def ranks(self) -> np.ndarray:
+        """The rank of each whole stretch. Phrases are prefix-free, so ids sort as the bytes that they spell."""
+        return self.levels[-1][self.bounds[:-1]]
+
+    def common_bytes(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How far pairs of unequal stretches agree: through their equal ids, and into the first phrases that differ."""
+        one, other = self.bounds[one], self.bounds[other]
+        for level, ranks in reversed(list(enumerate(self.levels))):
+            equal_ids = (ranks[one] == ranks[other]).astype(np.int64) << level
+            one, other = one + equal_ids, other + equal_ids
+        ids = self.levels[0]
+        return self.starts[one] + np.argmax(self.dictionary[ids[one]] != self.dictionary[ids[other]], axis=1)
+
+
 def find_triggers(data: np.ndarray, width: int) -> np.ndarray:
     """The start of every `width` bytes whose lowest rolling hash is their first or their last."""
     count = len(data) - width + 1
@@ -128,9 +174,9 @@ def corpus_order(records: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.nd
     far = records["far"].astype(np.int64)
     record, place = expand(far - records["near"] + 1)
     phrase_of, phrase_starts, dictionary_ranks = _dictionary_suffix_ranks(records["phrase"], far, layout)
-    parse_ranks = _ranks(records["sequel"])
+    parse = ParseSuffixes.of(np.hstack([records["phrase"][:, layout.reach :], records["sequel"]]), layout)
 
-    ranks = dictionary_ranks[phrase_starts[phrase_of][record] + place] << 32 | parse_ranks[record]
+    ranks = dictionary_ranks[phrase_starts[phrase_of][record] + place] << 32 | parse.ranks[record]
     order = np.argsort(ranks)
     record, ranks = record[order], ranks[order]
     lead = far[record] - place[order]
@@ -138,8 +184,7 @@ def corpus_order(records: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.nd
     changed = ranks[1:] ^ ranks[:-1]
     differs = np.concatenate([[True], changed >> 32 != 0])
     unsure = np.flatnonzero(~differs[1:] & (changed != 0)) + 1
-    common = np.argmax(records["sequel"][record[unsure]] != records["sequel"][record[unsure - 1]], axis=1)
-    differs[unsure] = lead[unsure] + common < layout.reach
+    differs[unsure] = lead[unsure] + parse.common_bytes(record[unsure], record[unsure - 1]) < layout.match
     return record, records["at"][record] - lead, differs
 
 
@@ -150,13 +195,29 @@ def _dictionary_suffix_ranks(
     padded = np.pad(phrases, ((0, 0), (0, layout.reach)))
     suffix_at = sliding_window_view(padded, layout.match, axis=1)
     phrase_of = _ranks(suffix_at[np.arange(len(far)), layout.reach - far])
-    dictionary = np.empty(phrase_of.max() + 1, np.int64)
-    dictionary[phrase_of] = np.arange(len(far))
+    dictionary = _one_of_each(phrase_of)
     phrase, place = expand(far[dictionary] + 1)
     suffixes = suffix_at[dictionary[phrase], (layout.reach - far[dictionary])[phrase] + place]
     return phrase_of, offsets_of(far[dictionary] + 1), _ranks(suffixes)
 
 
+def _doubled_ranks(ids: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """The dense ranks of the 1, 2, 4, ... `ids` from each place on, until they reach its own one of the `ends`."""
+    levels, places, step = [ids], np.arange(len(ids)), 1
+    while (goes_on := places + step < ends).any():
+        following = np.where(goes_on, np.roll(levels[-1], -step) + 1, 0)
+        levels.append(np.unique(levels[-1] << 32 | following, return_inverse=True)[1])
+        step *= 2
+    return levels
+
+
+def _one_of_each(ranks: np.ndarray) -> np.ndarray:
+    """For each dense rank, a place that has it."""
+    places = np.empty(ranks.max() + 1, np.int64)
+    places[ranks] = np.arange(len(ranks))
+    return places
+
+
 def _ranks(strings: np.ndarray) -> np.ndarray:
     """The dense lexicographic rank of each row of a byte matrix."""
     return np.unique(np.ascontiguousarray(strings).view(f"S{strings.shape[1]}").ravel(), return_inverse=True)[1]
