@@ -7,7 +7,8 @@
 4. Each block cuts the reported bytes out.
 
 A trigger in very many different surroundings, such as the end of a boilerplate line, would overfill its bucket. Its
-suffixes are dealt out singly instead, by their whole match.
+suffixes are dealt out singly instead, by their whole match. A text that would overfill its block is dealt out as chunks
+that overlap by a match. They share its id, so they remove nothing from each other.
 """
 
 from functools import partial
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import (
     binary_array,
@@ -29,6 +31,7 @@ from shelfcast.llm.arrays import (
     text_bytes,
 )
 from shelfcast.llm.blocks import MESSAGE_SCHEMA, Blocks, bucket_bounds, census_counts
+from shelfcast.llm.chunks import CHUNK, CHUNK_TYPE, gather_chunks, owned_ranges, with_chunks
 from shelfcast.llm.prefix_free import MIN_MATCH_BYTES, Layout, Parse, corpus_order
 from shelfcast.operators.frames import labelled, stack
 
@@ -45,13 +48,16 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 50, block_bytes: int | No
     remaining bytes; a cut can fall inside a character).
 
     A null text is empty. A text shorter than a match, and a passage repeated only within one document, stay whole.
-    Rows with the same id remove nothing from each other, and a null id counts as the largest possible one. A text of
-    any length is handled whole, by one task. Other columns are ignored, and an empty table gives an empty result.
+    Rows with the same id remove nothing from each other, and a null id counts as the largest possible one. A text
+    longer than a block is spread over several tasks, with the same result. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     if match_bytes < MIN_MATCH_BYTES:
         raise ValueError(f"match_bytes must be at least {MIN_MATCH_BYTES}")
     layout, blocks = Layout(match_bytes), Blocks.of(docs, block_bytes)
     crowd = blocks.count + blocks.size // _BLOCK_BYTES_PER_CROWD_ENTRY
+    if has_long_texts := not docs.where(F.octet_length("text") > blocks.size).isEmpty():
+        blocks = with_chunks(blocks, margin=match_bytes - 1)
 
     def sort_bucket(sent: pa.Table) -> pa.Table:
         return _report_repeats(sent, layout)
@@ -60,7 +66,27 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 50, block_bytes: int | No
     send = partial(_send_phrases, layout=layout, crowd=crowd, buckets=blocks.count)
     repeats = blocks.receive(census, send, MESSAGE_SCHEMA).groupBy("bucket").applyInArrow(sort_bucket, MESSAGE_SCHEMA)
     messages = stack([labelled(census, is_census=True), labelled(repeats, is_census=False)])
-    return blocks.receive(messages, partial(_cut_repeats, layout=layout, crowd=crowd), _RESULT_SCHEMA)
+    cut = partial(_cut_repeats, layout=layout, crowd=crowd)
+    if not has_long_texts:
+        return blocks.receive(messages, cut, _RESULT_SCHEMA)
+
+    def cut_if_chunked(block: pa.Table, inbox: pa.Table) -> pa.Table:
+        return cut(block, inbox) if block[CHUNK].null_count < len(block) else pa.table({})
+
+    # Only the chunks are shuffled again. Cutting their blocks twice costs less than storing every block's result.
+    schema, is_whole = f"{_RESULT_SCHEMA}, {CHUNK} {CHUNK_TYPE}", F.col(CHUNK).isNull()
+    chunks = blocks.receive(messages, cut_if_chunked, schema).where(~is_whole)
+    return blocks.receive(messages, cut, schema).where(is_whole).drop(CHUNK).unionByName(_rejoin(chunks))
+
+
+def _rejoin(chunks: DataFrame) -> DataFrame:
+    """The result of each text that was cut into chunks. Spans that meet at a cut become one."""
+    texts = gather_chunks(chunks.drop("n_bytes")).withColumn("spans", F.flatten("parts.spans"))
+    starts, ends = F.col("spans.start"), F.col("spans.end")
+    spans = F.arrays_zip(F.array_except(starts, ends).alias("start"), F.array_except(ends, starts).alias("end"))
+    # Casts between bytes and text change no byte, even where a cut fell inside a character.
+    kept = F.array_join(F.col("parts.kept").cast("array<string>"), "").cast("binary")
+    return texts.select("doc_id", F.col("text_bytes").alias("n_bytes"), spans.alias("spans"), kept.alias("kept"))
 
 
 def _parse(block: pa.Table, layout: Layout) -> Parse:
@@ -123,19 +149,22 @@ def _cut_repeats(block: pa.Table, messages: pa.Table, layout: Layout, crowd: int
     data, offsets = text_bytes(block["text"])
 
     starts, lengths = marked_runs(_repeat_starts(parse, _cover(len(data), reported[::2], reported[1::2])), offsets)
+    first, end, origin = owned_ranges(block, offsets)
+    is_own = _cover(len(data), first[first < end], (end - first)[first < end])
     is_removed = _cover(len(data), starts, lengths + layout.match - 1)
-    starts, lengths = marked_runs(is_removed, offsets)
+    starts, lengths = marked_runs(is_removed & is_own, offsets)
     row = owners(starts, offsets)
-    spans = pa.StructArray.from_arrays([starts - offsets[row], starts - offsets[row] + lengths], ["start", "end"])
-    kept_sizes = np.diff(offsets) - np.bincount(row, lengths, len(block)).astype(np.int64)
-    return pa.table(
+    spans = pa.StructArray.from_arrays([starts - origin[row], starts - origin[row] + lengths], ["start", "end"])
+    kept_sizes = end - first - np.bincount(row, lengths, len(block)).astype(np.int64)
+    results = pa.table(
         {
             "doc_id": block["doc_id"],
-            "n_bytes": np.diff(offsets),
+            "n_bytes": end - first,
             "spans": list_array(spans, np.bincount(row, minlength=len(block))),
-            "kept": binary_array(data[~is_removed], offsets_of(kept_sizes)),
+            "kept": binary_array(data[is_own & ~is_removed], offsets_of(kept_sizes)),
         }
     )
+    return results.append_column(CHUNK, block[CHUNK]) if CHUNK in block.column_names else results
 
 
 def _repeat_starts(parse: Parse, reported: np.ndarray) -> np.ndarray:

@@ -2,16 +2,21 @@
 
 import hashlib
 import random
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
 from shelfcast.llm.arrays import text_bytes
-from shelfcast.llm.prefix_free import Layout, Parse, corpus_order
+from shelfcast.llm.blocks import Blocks
+from shelfcast.llm.chunks import with_chunks
+from shelfcast.llm.prefix_free import Layout, Parse, ParseSuffixes, corpus_order, find_triggers
 from shelfcast.llm.repeats import remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, edited, plan_of, prose, table
@@ -36,6 +41,24 @@ def test_the_parse_gives_every_suffix_once_and_in_order(texts, match):
     assert list(differs) == [one != other for one, other in zip([None, *windows], windows)]
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.text("ab\0é", min_size=60, max_size=150), st.integers(8, 30))
+def test_suffixes_of_phrase_ids_sort_and_agree_as_the_bytes_that_they_spell(text, match):
+    layout, data = Layout(match), np.frombuffer((text + text[7:]).encode(), np.uint8)
+    stretches = np.stack([data[at : at + match] for at in find_triggers(data[: -layout.reach], layout.trigger)])
+    parse, spelled = ParseSuffixes.of(stretches, layout), [stretch.tobytes() for stretch in stretches]
+    ids, ranks = parse.levels[0].tolist(), parse.levels[-1].tolist()
+    suffixes = [tuple(ids[at:end]) for start, end in pairwise(parse.bounds) for at in range(start, end)]
+    rank_of = {suffix: rank for rank, suffix in enumerate(sorted(set(suffixes)))}
+    assert ranks == [rank_of[suffix] for suffix in suffixes] and len(parse.dictionary) < len(ids)
+
+    order = np.argsort(parse.ranks)
+    assert [spelled[at] for at in order] == sorted(spelled)
+    unequal = np.array([pair for pair in pairwise(order) if spelled[pair[0]] != spelled[pair[1]]], int).reshape(-1, 2)
+    expected = [len(commonprefix([spelled[one], spelled[other]])) for one, other in unequal]
+    assert parse.common_bytes(*unequal.T).tolist() == expected
+
+
 def test_only_whole_matches_in_later_documents_go(spark):
     passage = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMN"
     docs = [(5, f"<{passage}>{passage}"), (7, f"é{passage}!"), (8, passage[:49]), (1, passage[:25]), (2, passage[25:])]
@@ -70,6 +93,28 @@ def test_a_text_far_longer_than_a_block(spark):
     assert_exact(spark, [(2, long), (1, long[-300:]), (3, edited(rng, long, 200))], block_bytes=50_000)
 
 
+@pytest.mark.parametrize(("match", "block_bytes"), [(50, 1001), (13, 403), (121, 300)])
+def test_chunks_meet_within_matches_and_characters_and_repeated_rows_stay_apart(spark, match, block_bytes):
+    rng = random.Random(match)
+    long, other = (prose(rng, 400, ["é", "語", "😀", "ta", "\0"]) for _ in range(2))
+    twice, unnamed = (4, edited(rng, long, 30)), (None, edited(rng, other, 30))
+    docs = [(1, long[200:260]), (2, long), (3, long), twice, twice, (4, other), unnamed, unnamed, (5, other[-70:])]
+    docs += [(6, "a" * block_bytes), (7, "a" * (block_bytes + 1)), *enumerate(ODD_TEXTS, 8)]
+    assert_exact(spark, docs, match, block_bytes=block_bytes)
+
+
+def test_a_long_text_among_many_blocks_without_a_chunk(spark):
+    rng = random.Random(3)
+    docs = [(doc_id, prose(rng, 60)) for doc_id in range(100)]
+    assert_exact(spark, [*docs, (50, " ".join(text for _, text in docs[47:54]))], block_bytes=2000)
+
+
+def test_no_block_gets_much_more_than_its_share_of_a_long_text(spark):
+    blocks = with_chunks(Blocks.of(table(spark, [(1, "ab" * 500_000), (2, "short")]), 10_000), margin=49)
+    sizes = [size for _, size in blocks.rows.groupBy("block").agg(F.sum(F.length("text"))).collect()]
+    assert len(sizes) == blocks.count and max(sizes) < 1.1 * blocks.size
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "")]], ids=["no_rows", "no_text"])
 def test_nothing_to_compare(spark, docs):
     assert_exact(spark, docs)
