@@ -104,7 +104,8 @@ def butterfly(members: DataFrame, fanout: int, rounds: int) -> DataFrame:
     """
     member, n_members = F.col("member"), F.col("n_members")
     width = F.lit([fanout**done for done in range(max(rounds, 0) + 1)])[F.greatest("rounds", F.lit(0))]
-    seats = F.sequence(member, F.when(member == n_members - 1, width - 1).otherwise(member))
+    # Each member seats fewer than `fanout` stand-ins, so no row grows with the tree.
+    seats = F.sequence(member, width - 1, n_members)
     state = members.withColumn("seat", F.explode(seats)).select(
         "tree",
         F.col("seat").alias("member"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
-from shelfcast.llm.manifest import audit_leaves, build_manifest, fold_proof, leaf_digest, proof_digest
+from shelfcast.llm.manifest import audit_leaves, build_manifest, butterfly, fold_proof, leaf_digest, proof_digest
 from shelfcast.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, plan_of, table
 from tests.support import assert_rows, query
@@ -85,6 +85,16 @@ def test_proofs_equal_those_of_a_plain_tree_whatever_the_blocks(spark, fanout, b
     )
 
 
+@pytest.mark.parametrize(("fanout", "rounds"), [(2, 6), (4, 3)])
+def test_every_member_gets_its_proof_when_most_seats_are_stand_ins(spark, fanout, rounds):
+    nodes = [digest(str(member)) for member in range(fanout ** (rounds - 1) + 1)]
+    rows = [(0, member, len(nodes), node, rounds) for member, node in enumerate(nodes)]
+    members = table(spark, rows, "tree bigint, member bigint, n_members bigint, node string, rounds int")
+    root, proofs = plain_tree(nodes, fanout)
+    found = butterfly(members, fanout, rounds).select("member", "node", proof_digest(F.col("proof")))
+    assert_rows(found, [(member, root, digest(*map("".join, proof))) for member, proof in enumerate(proofs)])
+
+
 def test_the_job_equals_a_plain_computation(spark, small_data):
     result = jobs.dataset_manifest(spark, small_data)
     rows = query(small_data, "SELECT doc_id, source, lang, n_chars, text FROM documents").fetchall()
