@@ -12,11 +12,9 @@ that overlap by a match. They share its id, so they remove nothing from each oth
 """
 
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +28,16 @@ from shelfcast.llm.arrays import (
     run_bounds,
     text_bytes,
 )
-from shelfcast.llm.blocks import MESSAGE_SCHEMA, Blocks, bucket_bounds, census_counts
+from shelfcast.llm.blocks import Blocks, bucket_bounds, census_counts
 from shelfcast.llm.chunks import CHUNK, CHUNK_TYPE, gather_chunks, owned_ranges, with_chunks
+from shelfcast.llm.post import POST_SCHEMA, Post
 from shelfcast.llm.prefix_free import MIN_MATCH_BYTES, Layout, Parse, corpus_order
 from shelfcast.operators.frames import labelled, stack
 
 _RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 _BLOCK_BYTES_PER_CROWD_ENTRY = 256
 _RECORDS_PER_SORT = 1 << 13
+_RUN = np.dtype([("first", "<u4"), ("length", "<u4")])
 
 
 def remove_repeats(docs: DataFrame, match_bytes: int = 50, block_bytes: int | None = None) -> DataFrame:
@@ -59,14 +59,18 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 50, block_bytes: int | No
     if has_long_texts := not docs.where(F.octet_length("text") > blocks.size).isEmpty():
         blocks = with_chunks(blocks, margin=match_bytes - 1)
 
-    def sort_bucket(sent: pa.Table) -> pa.Table:
-        return _report_repeats(sent, layout)
+    phrases, reports = Post.among(blocks.count, layout.record), Post.among(blocks.count, _RUN)
+
+    def sort_bucket(inbox: pa.Table) -> pa.Table:
+        addresses, records = phrases.open(inbox)
+        return reports.send(inbox["receiver"][0].as_py(), *_find_repeats(records, addresses["sender"], layout))
 
     census = blocks.census(partial(_tally_triggers, layout=layout))
-    send = partial(_send_phrases, layout=layout, crowd=crowd, buckets=blocks.count)
-    repeats = blocks.receive(census, send, MESSAGE_SCHEMA).groupBy("bucket").applyInArrow(sort_bucket, MESSAGE_SCHEMA)
-    messages = stack([labelled(census, is_census=True), labelled(repeats, is_census=False)])
-    cut = partial(_cut_repeats, layout=layout, crowd=crowd)
+    send = partial(_send_phrases, layout=layout, crowd=crowd, buckets=blocks.count, post=phrases)
+    buckets = phrases.forward(blocks.receive(census, send, POST_SCHEMA)).groupBy("receiver")
+    repeats = reports.forward(buckets.applyInArrow(sort_bucket, POST_SCHEMA)).select("receiver", "sender", "payload")
+    messages = stack([labelled(census, is_census=True), labelled(repeats.toDF(*census.columns), is_census=False)])
+    cut = partial(_cut_repeats, layout=layout, crowd=crowd, post=reports)
     if not has_long_texts:
         return blocks.receive(messages, cut, _RESULT_SCHEMA)
 
@@ -107,48 +111,38 @@ def _counted_parse(block: pa.Table, census: pa.Table, layout: Layout, crowd: int
     return split, counts[np.searchsorted(parse.at, split.at)] > 1
 
 
-def _send_phrases(block: pa.Table, census: pa.Table, layout: Layout, crowd: int, buckets: int) -> pa.Table:
+def _send_phrases(block: pa.Table, census: pa.Table, layout: Layout, crowd: int, buckets: int, post: Post) -> pa.Table:
     parse, is_shared = _counted_parse(block, census, layout, crowd)
     entries = np.flatnonzero(is_shared & (parse.leaders() == np.arange(len(parse.keys))))
     entries = entries[np.argsort(parse.keys[entries])]
-    records, compressor = parse.records(entries).view(np.ndarray), zstandard.ZstdCompressor(level=1)
     bucket, bounds = bucket_bounds(parse.keys[entries], buckets)
-    payloads = [compressor.compress(records[start:end].tobytes()) for start, end in pairwise(bounds)]
-    sender = np.full(len(bucket), block["block"][0].as_py())
-    return pa.table({"block": sender, "bucket": bucket, "payload": pa.array(payloads, pa.binary())})
-
+    return post.send(block["block"][0].as_py(), np.repeat(bucket, np.diff(bounds)), parse.records(entries))
 
-def _report_repeats(sent: pa.Table, layout: Layout) -> pa.Table:
-    """For each block, the runs of positions where a repeat starts, as pairs of first position and length."""
-    decompressor = zstandard.ZstdDecompressor()
-    parts = [decompressor.decompress(payload) for payload in sent["payload"].to_pylist()]
-    records = np.frombuffer(b"".join(parts), layout.record)
-    senders = np.repeat(sent["block"].to_numpy(), [len(part) // layout.record.itemsize for part in parts])
 
+def _find_repeats(records: np.ndarray, senders: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+    """The block of each `_RUN` of positions where a repeat starts, in ascending order, and those runs."""
     found, shard_of = [], records["shard"].astype(np.int64) % (len(records) // _RECORDS_PER_SORT + 1)
     for shard in np.unique(shard_of):
         members = np.flatnonzero(shard_of == shard)
         record, position, differs = corpus_order(records[members], layout)
         docs = records["doc"][members][record]
         is_repeat = docs > np.minimum.reduceat(docs, np.flatnonzero(differs))[np.cumsum(differs) - 1]
-        found.append(senders[members][record[is_repeat]] << 32 | position[is_repeat])
+        found.append(senders[members][record[is_repeat]].astype(np.int64) << 32 | position[is_repeat])
 
     places = np.sort(np.concatenate(found))
-    runs = run_bounds(places - np.arange(len(places)))
-    firsts = places[runs[:-1]]
-    bounds = run_bounds(firsts >> 32)
-    payloads = binary_array(np.column_stack([firsts, np.diff(runs)]).astype(np.uint32).ravel(), 2 * bounds)
-    receivers = firsts[bounds[:-1]] >> 32
-    return pa.table({"block": receivers, "bucket": sent["bucket"][: len(receivers)], "payload": payloads})
+    bounds = run_bounds(places - np.arange(len(places)))
+    firsts, runs = places[bounds[:-1]], np.empty(len(bounds) - 1, _RUN)
+    runs["first"], runs["length"] = firsts.astype(np.uint32), np.diff(bounds)
+    return firsts >> 32, runs
 
 
-def _cut_repeats(block: pa.Table, messages: pa.Table, layout: Layout, crowd: int) -> pa.Table:
+def _cut_repeats(block: pa.Table, messages: pa.Table, layout: Layout, crowd: int, post: Post) -> pa.Table:
     is_census = messages["is_census"].to_numpy()
     parse, _ = _counted_parse(block, messages.filter(is_census), layout, crowd)
-    reported = text_bytes(messages.filter(~is_census)["payload"])[0].view(np.uint32).astype(np.int64)
+    _, runs = post.open(messages.filter(~is_census))
     data, offsets = text_bytes(block["text"])
 
-    starts, lengths = marked_runs(_repeat_starts(parse, _cover(len(data), reported[::2], reported[1::2])), offsets)
+    starts, lengths = marked_runs(_repeat_starts(parse, _cover(len(data), runs["first"], runs["length"])), offsets)
     first, end, origin = owned_ranges(block, offsets)
     is_own = _cover(len(data), first[first < end], (end - first)[first < end])
     is_removed = _cover(len(data), starts, lengths + layout.match - 1)

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.llm import jobs
+from shelfcast.llm import jobs, post
 from shelfcast.llm.arrays import text_bytes
 from shelfcast.llm.blocks import Blocks
 from shelfcast.llm.chunks import with_chunks
@@ -80,6 +80,13 @@ def test_odd_rows_copies_and_crowded_triggers(spark, match, block_bytes):
     assert_exact(spark, docs, match, block_bytes=block_bytes)
 
 
+def test_relays_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(post, "MAX_FAN_OUT", 3)
+    rng = random.Random(4)
+    original = prose(rng, 100)
+    assert_exact(spark, [(doc_id, edited(rng, original, 12)) for doc_id in range(40)], block_bytes=2000)
+
+
 def test_ids_with_more_rows_than_a_block_holds(spark):
     rng = random.Random(2)
     passage = prose(rng, 30)
