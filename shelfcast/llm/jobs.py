@@ -68,7 +68,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, their counts by kind, and a digest of those of the known kinds."""
+    """Each document's secrets as `kind:start:end`, their counts by kind, and a digest of those of the known kinds.
+
+    A span of a known kind is its pattern's whole match, so that of an assignment includes the name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -80,7 +83,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     known = [pattern.kind for pattern in KNOWN_PATTERNS]
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *map(count, known),
         F.sha2(listed(of_kind(*known)), 256).alias("base_sha256"),

@@ -56,7 +56,7 @@ table task test thread time type update user util valid value version view windo
 """
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel | None = None) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: RandomnessModel | None = None, whole_matches: bool = False) -> DataFrame:
     """`doc_id` and `secrets`, as `find_secrets` gives them, for each row.
 
     `model` defaults to one trained on the `labelled_samples` of `docs`. A null text is empty. Texts of any length are
@@ -64,7 +64,8 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel | None = None) -> DataF
     empty table gives an empty result.
     """
     model = model or fit_randomness_model(labelled_samples(docs))
-    return docs.select("doc_id", F.explode(F.array(find_secrets(whole_text(), model))).alias("secrets"))
+    secrets = find_secrets(whole_text(), model, whole_matches=whole_matches)
+    return docs.select("doc_id", F.explode(F.array(secrets)).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel | None = None, placeholder: str = "[REDACTED]") -> DataFrame:
@@ -81,12 +82,16 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel | None = None, placeh
     return docs.withColumn("text", F.explode(F.array(bind(find_secrets(whole_text(), model), redacted))))
 
 
-def find_secrets(text: Column, model: RandomnessModel, min_nats: float = MIN_NATS_PER_CHARACTER) -> Column:
+def find_secrets(
+    text: Column, model: RandomnessModel, min_nats: float = MIN_NATS_PER_CHARACTER, whole_matches: bool = False
+) -> Column:
     """The `kind`, `start` and `end` of each secret, in code points with exclusive ends, in order of start and pattern.
 
     Secrets of different known kinds can overlap. A `random` one is a candidate with a letter whose evidence reaches
     `min_nats` per character, unless it lies within a secret of a known kind. A candidate is first cut at those of its
     parts between slashes that are plainly ordinary, so a key within a path is judged, and found, by itself.
+
+    The span of an assignment is its value, which is what has to be hidden. With `whole_matches` it starts at the name.
     """
 
     def stretches(match: Column) -> Column:
@@ -106,7 +111,9 @@ def find_secrets(text: Column, model: RandomnessModel, min_nats: float = MIN_NAT
         return F.transform(matches, lambda found: F.struct(found.start.alias("start"), *labels, found.end.alias("end")))
 
     def all_spans(text: Column) -> Column:
-        known = [ranked(_matches(text, pattern), rank, pattern) for rank, pattern in enumerate(KNOWN_PATTERNS)]
+        known = [
+            ranked(_matches(text, pattern, whole_matches), rank, pattern) for rank, pattern in enumerate(KNOWN_PATTERNS)
+        ]
         candidates = F.flatten(F.transform(_matches(text, CANDIDATES), stretches))
         random = ranked(F.filter(candidates, is_random), len(known), CANDIDATES)
         return F.sort_array(F.concat(*known, random))
@@ -200,12 +207,13 @@ def _blank_ordinary_parts(token: Column, model: RandomnessModel, min_nats: float
     return F.regexp_replace(F.array_join(F.transform(F.split(token, "/"), blanked), "/"), "(?<= )/|/(?= )", " ")
 
 
-def _matches(text: Column, pattern: Pattern) -> Column:
+def _matches(text: Column, pattern: Pattern, whole: bool = False) -> Column:
     """The `start`, `end` and `token` of each secret. Ends are running totals of matches and the gaps before them."""
 
     def span(match: Column, end: Column) -> Column:
         token = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
-        return F.struct((end - F.length(token)).alias("start"), end.alias("end"), token.alias("token"))
+        start = end - F.length(match if whole else token)
+        return F.struct(start.alias("start"), end.alias("end"), token.alias("token"))
 
     def locate(matches: Column) -> Column:
         gaps = F.when(F.size(matches) > 0, F.slice(F.split(text, pattern.regex), 1, F.size(matches))).otherwise(matches)
@@ -213,7 +221,7 @@ def _matches(text: Column, pattern: Pattern) -> Column:
         return F.zip_with(matches, ends, span)
 
     spans = bind(F.regexp_extract_all(text, F.lit(pattern.regex), 0), locate)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= pattern.min_length)
+    return F.filter(spans, lambda span: F.length(span["token"]) >= pattern.min_length)
 
 
 def _reach(spans: Column) -> Column:

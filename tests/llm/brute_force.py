@@ -60,12 +60,12 @@ def quality_counts(text: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def known_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     """The kind, start and end of each secret that a pattern finds."""
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in patterns
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
