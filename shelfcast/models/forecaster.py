@@ -6,20 +6,22 @@ The rows, the settings and the seed decide a model. Cores, partitions and what e
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import MAX_CONCURRENT_JOBS, map_concurrently
 from shelfcast.functions.numbers import total, unlog_scale, weighted_mean
+from shelfcast.models.boosting import fit_packed_trees, learn_bins, split_sample
 from shelfcast.models.encoding import ENCODED, PART, PARTS, VECTOR, InputEncoding
 from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.splits import in_training
 from shelfcast.scratch import checkpointed, temporary_table
+from shelfcast.session import WIDE_ROW_DEFAULTS, apply_defaults
 from shelfcast.settings import BoostedTrees, Experiment, Fold
 
 MAX_BINS = 128
@@ -27,8 +29,11 @@ MAX_BINS = 128
 TASK_CELLS = 1 << 24
 """Training rows times vector length in a task. Boosting runs a job per tree level, so less would be all overhead."""
 
-TASKS_PER_CORE = 4
-"""Fits run side by side until they have this many tasks per core, each of which caches four bytes a cell."""
+LIGHT_FIT_CELLS = 1 << 26
+"""Up to so many cells times tree levels, Spark ML grows the trees: packing the rows first would not pay."""
+
+CORE_CELLS = 1 << 29
+"""Fits run side by side until they have so many rows times inputs per core. Packed, a cell takes under a byte."""
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,7 @@ def fit_forecasters(features: FeatureTable, folds: Sequence[Fold], experiment: E
     The training rows of all folds are prepared once, and folds with the same training months share a model. Fits run
     side by side, since a small one leaves cores idle between the levels of its trees.
     """
+    apply_defaults(features.series.sparkSession, WIDE_ROW_DEFAULTS)
     spans = {(fold.train_start, fold.holdout_start): fold for fold in folds}
     widest = replace(folds[0], train_start=min(start for start, _ in spans), holdout_start=max(end for _, end in spans))
     examples = features.examples(widest, merged=isinstance(experiment.learner, BoostedTrees))
@@ -84,10 +90,11 @@ def fit_forecaster(features: FeatureTable, fold: Fold, experiment: Experiment) -
 
 def room_for_fits(features: FeatureTable, experiment: Experiment) -> int:
     """How many of the experiment's models the cluster can usefully fit at once. This never changes a model."""
+    packs = isinstance(experiment.learner, BoostedTrees)
     columns = [column for column in _categorical(features, experiment) if column in features.series.columns]
-    counts = map(F.approx_count_distinct, columns if experiment.encoding == "one_hot" else [])
+    counts = map(F.approx_count_distinct, columns if experiment.encoding == "one_hot" and not packs else [])
     n_rows, *levels = features.series.agg(F.count("*"), *counts).first()
-    capacity = features.series.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE * TASK_CELLS
+    capacity = features.series.sparkSession.sparkContext.defaultParallelism * CORE_CELLS // (1 if packs else 8)
     return min(math.ceil(capacity / max(n_rows * (len(features.inputs) + sum(levels)), 1)), MAX_CONCURRENT_JOBS)
 
 
@@ -126,26 +133,40 @@ def describe_learner(learner: BoostedTrees | Estimator | Transformer) -> str:
 
 def _fit(features: FeatureTable, examples: DataFrame, experiment: Experiment) -> Forecaster:
     mean = F.coalesce(F.round(weighted_mean(F.col("y")), 10), F.lit(0.0))
-    n_examples, train_rows, mean_y = examples.agg(F.count("*"), total("weight"), mean).first()
+    n_examples, train_rows, mean_y, top_y = examples.agg(F.count("*"), total("weight"), mean, F.max(F.abs("y"))).first()
     encoding = InputEncoding.fit(features, examples, _categorical(features, experiment), experiment.encoding, mean_y)
     untrained = Forecaster(encoding, None, train_rows, features.name_tables)
     if not train_rows:
         return untrained
 
-    order = F.xxhash64(*examples.drop("y").columns).alias("order")
-    encoded = untrained.encode(examples).select(ENCODED, F.col("y").alias("label"), "weight", order)
-    learner = experiment.learner
+    def encode(rows: DataFrame) -> DataFrame:
+        return untrained.encode(rows).select(ENCODED, F.col("y").alias("label"), "weight", "order")
+
+    ordered = examples.withColumn("order", F.xxhash64(*examples.drop("y").columns))
+    encoded, learner = encode(ordered), experiment.learner
     if not isinstance(learner, BoostedTrees):
         return replace(untrained, model=learner.fit(_training_vectors(encoded, n_examples, encoding)))
 
-    trees = boosted_trees(learner, train_rows, experiment.seed).setMaxBins(max([MAX_BINS, *encoding.arities.values()]))
-    if not encoding.one_hot:
+    slicer = _possible_splits(encoded, encoding, learner.min_leaf_rows) if encoding.one_hot else None
+    cells, max_bins = _cells(n_examples, encoding, slicer), max([MAX_BINS, *encoding.arities.values()])
+    if cells * learner.trees * learner.max_depth > LIGHT_FIT_CELLS:
+        n_bins = min(max_bins, n_examples)
+        fraction = min(n_bins**2 / n_examples, 1.0)
+        sample = encode(split_sample(ordered, fraction, math.ceil(cells / TASK_CELLS), experiment.seed))
+        bins = learn_bins(sample, encoding, n_bins, fraction * train_rows)
+        return replace(untrained, model=fit_packed_trees(encoded, bins, learner, n_examples, train_rows * top_y))
+
+    trees = boosted_trees(learner, train_rows, experiment.seed).setMaxBins(max_bins)
+    if not slicer:
         return replace(untrained, model=trees.fit(_training_vectors(encoded, n_examples, encoding)))
-    slicer = _possible_splits(encoding.with_vector(encoded), encoding, learner.min_leaf_rows)
     fitted = trees.setFeaturesCol(slicer.getOutputCol()).fit(_training_vectors(encoded, n_examples, encoding, slicer))
     return replace(untrained, model=PipelineModel([slicer, fitted]))
 
 
+def _cells(n_examples: int, encoding: InputEncoding, slicer: VectorSlicer | None) -> int:
+    return n_examples * (len(slicer.getIndices()) if slicer else encoding.width)
+
+
 def _training_vectors(
     encoded: DataFrame, n_examples: int, encoding: InputEncoding, slicer: VectorSlicer | None = None
 ) -> DataFrame:
@@ -154,22 +175,26 @@ def _training_vectors(
     A learner makes several passes before it caches anything, and each of its hundreds of jobs is sent the plan behind
     its rows. Stored, they are encoded once, that plan is a bare scan, and a lost executor's share is simply reread.
     """
-    width = len(slicer.getIndices()) if slicer else encoding.width
-    tasks = max(math.ceil(n_examples * width / TASK_CELLS), 1)
+    tasks = max(math.ceil(_cells(n_examples, encoding, slicer) / TASK_CELLS), 1)
     # Split points come from a sample of each partition, so the rows alone decide how they are arranged.
     vectors = encoding.with_vector(encoded.repartition(tasks, "order").sortWithinPartitions("order", "label"))
     vectors = vectors.select(VECTOR, "label", "weight")
     return checkpointed(slicer.transform(vectors).drop(VECTOR) if slicer else vectors)
 
 
-def _possible_splits(vectors: DataFrame, encoding: InputEncoding, min_leaf_rows: int) -> VectorSlicer:
+def _possible_splits(encoded: DataFrame, encoding: InputEncoding, min_leaf_rows: int) -> VectorSlicer:
     """Spare the trees testing, at every node, splits that their own leaf size forbids. The trees come out the same.
 
     An indicator that is set in fewer training rows than a leaf needs would leave one side of any split too small.
     """
-    sums = vectors.agg(Summarizer.sum(F.col(VECTOR), F.col("weight").cast("double"))).first()[0]
+    sizes = [encoding.sizes.get(name, 0) for name in encoding.inputs]
     first_indicator = encoding.width - encoding.n_levels
-    possible = [at for at, rows in enumerate(sums.toArray()) if at < first_indicator or rows > min_leaf_rows - 0.5]
+    at, index, starts = F.col("at"), F.col("index"), list(accumulate(sizes, initial=first_indicator))
+    cells = encoded.select(F.posexplode(ENCODED).alias("at", "index"), "weight")
+    hot = cells.where((index >= 0) & (index < F.lit(sizes)[at]))
+    slots = hot.groupBy((F.lit(starts)[at] + index).cast("int").alias("slot"))
+    common = slots.agg(F.sum("weight").alias("rows")).where(F.col("rows") >= min_leaf_rows)
+    possible = [*range(first_indicator), *sorted(slot for slot, _ in common.collect())]
     return VectorSlicer(inputCol=VECTOR, outputCol="splittable", indices=possible or [0])
 
 

@@ -14,12 +14,14 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The JVM won't compile a longer method, and the code generated for a wide feature table easily is longer.
+WIDE_ROW_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM won't compile a longer method, and the code generated for a wide feature table easily is longer.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **WIDE_ROW_DEFAULTS,
     # A task writes valid and rejected rows side by side, instead of first sorting all rows by their validity.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
