@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for. They also run under Spark's defaults."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,14 @@ SQL_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
+# Spark sizes tasks by compressed bytes. A sale takes about four of them, and over a hundred in an aggregate or a sort.
+SMALL_TASK_DEFAULTS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
+INPUT_BYTES_PER_PARTITION = 4 << 20
+
 # No sale is ever too late, so streaming state only grows; it belongs on disk rather than on the heap.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,3 +60,15 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
     """Give the session those of the settings that nobody has chosen yet."""
     for name, value in defaults.items():
         spark.conf.set(name, spark.conf.get(name, value))
+
+
+def prefer_small_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Have a larger input make more tasks rather than larger ones, where its rows take far more memory than disk.
+
+    Task sizes that were chosen stay. Shuffles start with enough partitions, of which Spark merges those that are small.
+    """
+    apply_defaults(spark, SMALL_TASK_DEFAULTS)
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    needed = math.ceil(input_bytes / INPUT_BYTES_PER_PARTITION)
+    if needed > int(spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(setting, needed)

@@ -45,6 +45,12 @@ def split_bytes(spark: SparkSession) -> int:
     return int(number) << 10 * " kmgtp".index(unit or " ")
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def modified_at(spark: SparkSession, path: str) -> float:
     """When a file was last written, in seconds since 1970."""
     system, location = _locate(spark, path)

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.session import prefer_small_tasks
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import MISSING_TEXTS, scan_csv
 from shelfcast.sources.store import StoredTable
@@ -132,16 +133,18 @@ def maintained_table(spark: SparkSession, folder: str, name: str) -> StoredTable
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The declared columns of `folder/name.parquet` or, failing that, of the headered `folder/name.csv`.
 
-    A `maintained_table` comes before both, so one job's output folder can be another's input.
+    A `maintained_table` comes before both, so one job's output folder can be another's input. Reading the sales
+    makes the session `prefer_small_tasks`.
     """
     if _is_maintained(spark, folder, name):
         return conform(maintained_table(spark, folder, name).read(), name)
     parquet, csv = files.join(folder, f"{name}.parquet"), files.join(folder, f"{name}.csv")
-    if files.exists(spark, parquet):
-        return conform(spark.read.parquet(parquet), name)
-    if files.exists(spark, csv):
-        return read_csv_table(spark, folder, name)
-    raise FileNotFoundError(f"neither {parquet} nor {csv} exists")
+    is_parquet = files.exists(spark, parquet)
+    if not (is_parquet or files.exists(spark, csv)):
+        raise FileNotFoundError(f"neither {parquet} nor {csv} exists")
+    if name == "daily_sales":
+        prefer_small_tasks(spark, files.size_of(spark, parquet if is_parquet else csv))
+    return conform(spark.read.parquet(parquet), name) if is_parquet else read_csv_table(spark, folder, name)
 
 
 def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
