@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import session
-from shelfcast.plans import exploration, features
+from shelfcast.plans import exploration, features, panels
 from tests.support import sale
 
 
@@ -27,6 +27,7 @@ def sales_data(make_data):
     [
         exploration.series_lifespan,
         features.forecast_month_features,
+        panels.panel_month_refresh,
     ],
 )
 def test_sales_are_summed_in_tasks_of_a_bounded_size(untuned, sales_data, monkeypatch, job):
