@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import session
+from shelfcast.operators import terms
 from shelfcast.plans import exploration, features, panels
 from tests.support import sale
 
@@ -42,3 +43,11 @@ def test_a_chosen_task_size_stays(untuned, sales_data):
     untuned.conf.set("spark.sql.files.maxPartitionBytes", "64m")
     assert exploration.series_lifespan(untuned, sales_data).agg(F.sum("active_months")).first()[0] == 160
     assert untuned.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+
+
+def test_more_text_is_counted_by_more_tasks(untuned, monkeypatch):
+    monkeypatch.setattr(terms, "TASK_TEXT_BYTES", 700)
+    texts = untuned.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("red "), "id").alias("text"))
+    counts = terms.count_terms_of_documents(texts).where("term = 'red'")
+    sizes = [size for _, size in counts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 150
