@@ -56,6 +56,7 @@ def build_panel(
     calendar: Calendar = Calendar(),
     keys: Sequence[str] = SERIES_KEY,
     full_grid: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Give each row of `universe`, which must be distinct, its months from its first sale to the forecast month.
 
@@ -63,11 +64,13 @@ def build_panel(
     forecast row; with `full_grid`, every series has every month. Sales of keys outside `universe` are dropped.
 
     Each month with sales generates the empty months that follow it. That happens after the last shuffle, so empty
-    months never cross the network, and later windows over the series need no shuffle of their own.
+    months never cross the network, and later windows over the series need no shuffle of their own. Nor does a write
+    into buckets of series, if their number is given as `partitions`.
     """
     totals = history_totals(sales, calendar, keys).withColumnRenamed("month_no", "sold_month")
     # Both sides grow with the data, and the window below needs the partitioning of a shuffled join anyway.
     sparse = universe.join(totals.hint("merge"), list(keys), "left")
+    sparse = sparse.repartition(partitions, *keys) if partitions else sparse
 
     attributes = [column for column in universe.columns if column not in keys]
     series = Window.partitionBy(*keys, *attributes).orderBy("sold_month")

@@ -23,8 +23,15 @@ from shelfcast.operators.splits import in_training, role_in
 from shelfcast.operators.terms import describe_terms, encode_texts
 from shelfcast.scratch import materialize, output_folder
 from shelfcast.settings import Calendar, Experiment
-from shelfcast.sources.feature_store import FeatureStore
-from shelfcast.sources.inputs import load_english_names, load_keys, load_sales, load_series_features, load_targets
+from shelfcast.sources.feature_store import FeatureStore, buckets_for
+from shelfcast.sources.inputs import (
+    count_panel_series,
+    load_english_names,
+    load_keys,
+    load_sales,
+    load_series_features,
+    load_targets,
+)
 from shelfcast.sources.store import publish, read_published
 from shelfcast.sources.tables import read_table
 
@@ -39,18 +46,20 @@ def feature_table(
     """Write the wide table, with a column for each term, to the `FeatureStore`, and its gaps to `feature_audit`.
 
     The returned rows are the same, but list each dimension's terms in one text column, so that their schema doesn't
-    depend on the vocabulary.
+    depend on the vocabulary. By default the number of `buckets` grows with the series.
     """
 
     def encode(dimension: Dimension) -> tuple[DataFrame, DataFrame]:
         texts = load_english_names(spark, data_dir, dimension)
         values = materialize(encode_texts(texts, experiment.features.text))
         listed = describe_terms(texts, values).toDF(dimension.id_column, f"{dimension.label}_terms")
-        return name_matrix(dimension, texts, values), listed
+        # Once stored they are known to be small, so the series are not shuffled to meet them.
+        return materialize(name_matrix(dimension, texts, values)), materialize(listed)
 
     dimensions = [dimension for dimension in DIMENSIONS if dimension.id_column in experiment.series.attributes]
     names = map_concurrently(spark, encode, () if experiment.features.text == "none" else dimensions)
-    series, output_dir = load_series_features(spark, data_dir, experiment), output_folder(spark, output_dir)
+    buckets = buckets or buckets_for(spark, count_panel_series(spark, data_dir, experiment.series))
+    series, output_dir = load_series_features(spark, data_dir, experiment, buckets), output_folder(spark, output_dir)
     wide = FeatureTable.of(series, [matrix for matrix, _ in names], experiment.features).wide()
     store = FeatureStore(spark, output_dir)
     publish(store.replace(wide, experiment.series.key, buckets), output_dir, "feature_audit")

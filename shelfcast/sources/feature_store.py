@@ -8,6 +8,7 @@ session can declare the table again.
 
 import hashlib
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,15 @@ from shelfcast.sources import files
 from shelfcast.sources.catalog import quoted
 from shelfcast.sources.store import MARK_SUCCESS, Versions
 
+SERIES_PER_BUCKET = 50_000
+"""A task sorts its bucket's wide rows by month. Those of so many series fit in memory, and so don't spill."""
+
+
+def buckets_for(spark: SparkSession, n_series: int = 0) -> int:
+    """A bucket for each core, or for each shuffle partition if those are fewer, and more if the series need them."""
+    tasks = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return tasks * max(math.ceil(n_series / SERIES_PER_BUCKET / tasks), 1)
+
 
 class FeatureStore:
     """The table `features` of an output folder. Like any output, it is replaced by writing a new subfolder."""
@@ -35,8 +45,7 @@ class FeatureStore:
         The `buckets` bound the tasks of a reader that relies on the layout; by default there is one for each core, or
         for each shuffle partition if those are fewer. Rows that are already dealt so are not shuffled again.
         """
-        shuffle_partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = buckets or min(self._spark.sparkContext.defaultParallelism, shuffle_partitions)
+        buckets = buckets or buckets_for(self._spark)
         folder, audit = self._versions.begin(), MissingValueAudit(rows.repartition(buckets, *key))
         layout = {"schema": rows.schema.jsonValue(), "key": list(key), "buckets": buckets}
         files.write_text(self._spark, _layout_path(folder), json.dumps(layout))

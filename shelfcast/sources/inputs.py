@@ -33,21 +33,36 @@ def load_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_category(read_table(spark, data_dir, "forecast_keys"), read_table(spark, data_dir, "item_catalog"))
 
 
-def load_panel(spark: SparkSession, data_dir: str, calendar: Calendar, full_grid: bool = False) -> DataFrame:
+def load_panel(
+    spark: SparkSession, data_dir: str, calendar: Calendar, full_grid: bool = False, partitions: int | None = None
+) -> DataFrame:
     """The panel of the forecast keys, with categories."""
-    return build_panel(load_sales(spark, data_dir), load_keys(spark, data_dir), calendar, full_grid=full_grid)
+    sales, keys = load_sales(spark, data_dir), load_keys(spark, data_dir)
+    return build_panel(sales, keys, calendar, full_grid=full_grid, partitions=partitions)
 
 
 def load_series_panel(
-    spark: SparkSession, data_dir: str, calendar: Calendar, series: Series, full_grid: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    calendar: Calendar,
+    series: Series,
+    full_grid: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The panel under any series key. A coarser series counts all its sales, and its `id` is a hash of its key."""
     if series.key == SERIES_KEY:
-        return load_panel(spark, data_dir, calendar, full_grid)
-    universe = load_keys(spark, data_dir).select(*series.attributes).dropna(subset=series.key).distinct()
+        return load_panel(spark, data_dir, calendar, full_grid, partitions)
+    universe = _coarser_series(spark, data_dir, series).withColumn("id", F.xxhash64(*series.key))
     # Rolling up first keeps a busy item's daily rows out of the catalog join.
     sales = attach_category(monthly_totals(load_sales(spark, data_dir)), read_table(spark, data_dir, "item_catalog"))
-    return build_panel(sales, universe.withColumn("id", F.xxhash64(*series.key)), calendar, series.key, full_grid)
+    return build_panel(sales, universe, calendar, series.key, full_grid, partitions)
+
+
+def count_panel_series(spark: SparkSession, data_dir: str, series: Series) -> int:
+    """How many series the panel under this key has."""
+    if series.key == SERIES_KEY:
+        return read_table(spark, data_dir, "forecast_keys").count()
+    return _coarser_series(spark, data_dir, series).count()
 
 
 def load_targets(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
@@ -79,9 +94,11 @@ def load_name_tables(spark: SparkSession, data_dir: str, encoding: str) -> Seque
     )
 
 
-def load_series_features(spark: SparkSession, data_dir: str, experiment: Experiment) -> DataFrame:
+def load_series_features(
+    spark: SparkSession, data_dir: str, experiment: Experiment, partitions: int | None = None
+) -> DataFrame:
     """The experiment's panel with its target and all features but those from names."""
-    panel = load_series_panel(spark, data_dir, experiment.calendar, experiment.series, experiment.full_grid)
+    panel = load_series_panel(spark, data_dir, experiment.calendar, experiment.series, experiment.full_grid, partitions)
     return series_features(panel, experiment.features, experiment.folds.holdout_start, experiment.series)
 
 
@@ -107,3 +124,7 @@ def data_fingerprint(spark: SparkSession, data_dir: str) -> str:
     names = ["daily_sales", "forecast_keys", "item_catalog", "name_translations"]
     names += [name for dimension in DIMENSIONS for name in (dimension.table, dimension.english_table)]
     return " ".join(map_concurrently(spark, digest, [name for name in names if has_table(spark, data_dir, name)]))
+
+
+def _coarser_series(spark: SparkSession, data_dir: str, series: Series) -> DataFrame:
+    return load_keys(spark, data_dir).select(*series.attributes).dropna(subset=series.key).distinct()

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast import session
 from shelfcast.operators import terms
 from shelfcast.plans import exploration, features, panels
-from tests.support import sale
+from shelfcast.sources import feature_store
+from tests.support import plan_of, sale
 
 
 @pytest.fixture
@@ -51,3 +52,14 @@ def test_more_text_is_counted_by_more_tasks(untuned, monkeypatch):
     counts = terms.count_terms_of_documents(texts).where("term = 'red'")
     sizes = [size for _, size in counts.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000 and max(sizes) < 150
+
+
+@pytest.mark.parametrize("job", [features.feature_table])
+def test_wide_rows_are_never_shuffled_and_buckets_grow_with_the_series(untuned, sales_data, monkeypatch, job):
+    plans, audit = [], feature_store.MissingValueAudit
+    monkeypatch.setattr(feature_store, "MissingValueAudit", lambda rows: plans.append(plan_of(rows)) or audit(rows))
+    monkeypatch.setattr(feature_store, "SERIES_PER_BUCKET", 14)
+    untuned.conf.set("spark.sql.shuffle.partitions", "1")
+    assert not job(untuned, sales_data).isEmpty()
+    above_the_months, _, below = plans[0].partition("Generate explode(months")
+    assert "Exchange" not in above_the_months and ", 3), REPARTITION_BY_NUM" in below
