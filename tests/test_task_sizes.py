@@ -54,7 +54,7 @@ def test_more_text_is_counted_by_more_tasks(untuned, monkeypatch):
     assert sum(sizes) == 3000 and max(sizes) < 150
 
 
-@pytest.mark.parametrize("job", [features.feature_table, features.year_on_year_demand])
+@pytest.mark.parametrize("job", [features.feature_table, features.year_on_year_demand, features.feature_audit])
 def test_wide_rows_are_never_shuffled_and_buckets_grow_with_the_series(untuned, sales_data, monkeypatch, job):
     plans, audit = [], feature_store.MissingValueAudit
     monkeypatch.setattr(feature_store, "MissingValueAudit", lambda rows: plans.append(plan_of(rows)) or audit(rows))
