@@ -9,6 +9,7 @@ from shelfcast.operators.joins import lookup
 from shelfcast.operators.profiling import missing_values
 from shelfcast.operators.sales import in_history, monthly_totals, type_sales
 from shelfcast.scratch import output_folder
+from shelfcast.session import WRITE_DEFAULTS, apply_defaults
 from shelfcast.settings import SERIES_KEY, Calendar
 from shelfcast.sources.inputs import load_keys, load_panel, load_sales
 from shelfcast.sources.store import publish, quarantine
@@ -25,6 +26,7 @@ def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     With `strict`, an unreadable date stops the job instead, before either table is published.
     """
+    apply_defaults(spark, WRITE_DEFAULTS)
     raw, output_dir = read_table(spark, data_dir, "daily_sales"), output_folder(spark, output_dir)
     validity = F.when(F.col("reject_reason").isNull(), "valid").otherwise("rejected")
     typed = type_sales(raw, strict).withColumn("validity", validity)

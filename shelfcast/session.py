@@ -18,13 +18,15 @@ START_SETTINGS = {
 # The JVM won't compile a longer method, and the code generated for a wide feature table easily is longer.
 WIDE_ROW_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# A task writes a table's few folders, such as valid and rejected rows, side by side instead of sorting all rows.
+WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "6"}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     **WIDE_ROW_DEFAULTS,
-    # A task writes valid and rejected rows side by side, instead of first sorting all rows by their validity.
-    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    **WRITE_DEFAULTS,
 }
 
 # Spark sizes tasks by compressed bytes. A sale takes about four of them, and over a hundred in an aggregate or a sort.

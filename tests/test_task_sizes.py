@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfcast import session
 from shelfcast.operators import terms
-from shelfcast.plans import exploration, features, panels
+from shelfcast.plans import exploration, features, panels, sales
 from shelfcast.sources import feature_store
+from shelfcast.sources.store import StoredTable
 from tests.support import plan_of, sale
 
 
@@ -63,3 +64,17 @@ def test_wide_rows_are_never_shuffled_and_buckets_grow_with_the_series(untuned,
     assert not job(untuned, sales_data).isEmpty()
     above_the_months, _, below = plans[0].partition("Generate explode(months")
     assert "Exchange" not in above_the_months and ", 3), REPARTITION_BY_NUM" in below
+
+
+@pytest.mark.parametrize("job", [sales.clean_sales])
+def test_rows_are_not_sorted_into_a_few_folders(untuned, sales_data, output_dir, monkeypatch, job):
+    spare_writers, replace = [], StoredTable.replace
+
+    def counted(table, rows):
+        n_folders = rows.select(F.lit(0), *table.partition_by).distinct().count()
+        spare_writers.append(int(untuned.conf.get("spark.sql.maxConcurrentOutputFileWriters")) - n_folders)
+        replace(table, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", counted)
+    job(untuned, sales_data, output_dir)
+    assert min(spare_writers) > 0
