@@ -11,6 +11,7 @@ from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.series import lag_name
 from shelfcast.operators.splits import assign_folds, in_holdout, in_training, role_in
 from shelfcast.scratch import materialize, output_folder
+from shelfcast.session import WIDE_ROW_DEFAULTS, WRITE_DEFAULTS, apply_defaults
 from shelfcast.settings import Calendar, Experiment, FoldPlan
 from shelfcast.sources import files
 from shelfcast.sources.inputs import load_features, load_name_tables, load_panel, load_series_features, load_targets
@@ -34,6 +35,7 @@ def time_split(
     Writes the model inputs and, apart from them, the target; `read_split` gives each set. Returns every row's `role`
     and `final_role` with its longest lag, which may read months that neither split uses.
     """
+    apply_defaults(spark, WIDE_ROW_DEFAULTS | WRITE_DEFAULTS)
     roles = {"role": role_in(experiment.first_fold()), "final_role": role_in(experiment.final_fold(), "forecast")}
     features, output_dir = load_features(spark, data_dir, experiment), output_folder(spark, output_dir)
     parts = features.inputs_and_target(F.col("period") >= experiment.folds.train_start)

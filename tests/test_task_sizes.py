@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import session
 from shelfcast.operators import terms
-from shelfcast.plans import exploration, features, panels, sales
+from shelfcast.plans import exploration, features, panels, sales, splits
 from shelfcast.sources import feature_store
 from shelfcast.sources.store import StoredTable
 from tests.support import plan_of, sale
@@ -66,7 +66,7 @@ def test_wide_rows_are_never_shuffled_and_buckets_grow_with_the_series(untuned,
     assert "Exchange" not in above_the_months and ", 3), REPARTITION_BY_NUM" in below
 
 
-@pytest.mark.parametrize("job", [sales.clean_sales])
+@pytest.mark.parametrize("job", [sales.clean_sales, splits.time_split])
 def test_rows_are_not_sorted_into_a_few_folders(untuned, sales_data, output_dir, monkeypatch, job):
     spare_writers, replace = [], StoredTable.replace
 
