@@ -9,20 +9,25 @@ from shelfcast.functions.numbers import clip, total, unlog_scale, varies, weight
 from shelfcast.functions.periods import in_periods
 from shelfcast.operators.series import lag_name, with_lags
 from shelfcast.operators.splits import assign_folds
+from shelfcast.scratch import materialize
 from shelfcast.settings import Fold
 
 LAST_MONTH = lag_name(1)
 
 
-def fold_points(rows: DataFrame, folds: Sequence[Fold], segments: Sequence[str] = ()) -> DataFrame:
+def fold_points(
+    rows: DataFrame, folds: Sequence[Fold], segments: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Each fold's distinct points of lag and `y`, with the number of rows as `weight`.
 
     Rows are merged before they are repeated for the folds, so one pass over the panel serves any number of folds.
+    If they were merged before, the column `weight` says how many each stands for.
     """
     used = rows.where(in_periods(folds[0].train_start, folds[-1].holdout_end))
     # Only holdout rows are ever broken down by segment.
     labels = [F.when(F.col("period") >= folds[0].holdout_start, F.col(column)).alias(column) for column in segments]
-    return assign_folds(used.groupBy("period", LAST_MONTH, "y", *labels).agg(F.count("*").alias("weight")), folds)
+    n_rows = F.sum(weight) if weight else F.count("*")
+    return assign_folds(used.groupBy("period", LAST_MONTH, "y", *labels).agg(n_rows.alias("weight")), folds)
 
 
 def fit_lines(points: DataFrame) -> DataFrame:
@@ -45,11 +50,16 @@ def predicted_units(slope: Column, intercept: Column) -> Column:
 
 
 def line_forecast(targets: DataFrame, fold: Fold) -> DataFrame:
-    """Each `id`'s clipped `predicted` units in the forecast month of a scaled panel, from the fold's line."""
-    rows = with_lags(targets, [1])
-    line = fit_lines(fold_points(rows, [fold])).select(F.struct("slope", "intercept")).scalar()
+    """Each `id`'s clipped `predicted` units in the forecast month of a scaled panel, from the fold's line.
+
+    The panel is built once: one pass merges its history into distinct points and keeps its forecast rows apart.
+    """
+    rows = with_lags(targets, [1]).withColumn("id", F.when(F.col("is_forecast"), F.col("id")))
+    merged = materialize(rows.groupBy("id", "is_forecast", "period", LAST_MONTH, "y").count())
+    line = fit_lines(fold_points(merged, [fold], weight="count")).select(F.struct("slope", "intercept")).scalar()
     units = clip(predicted_units(F.col("line.slope"), F.col("line.intercept")))
-    return rows.where("is_forecast").withColumn("line", line).select("id", units.alias("predicted"))
+    each_row = F.explode(F.array_repeat("id", F.col("count").cast("int"))).alias("id")
+    return merged.where("is_forecast").withColumn("line", line).select(each_row, units.alias("predicted"))
 
 
 def holdout_errors(points: DataFrame, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import clip
 from shelfcast.functions.periods import month_of_day
 from shelfcast.models.baseline import line_forecast
-from shelfcast.months import month_number, period_of
+from shelfcast.months import add_months, month_number, period_of
 from shelfcast.operators.panel import build_panel, scale_panel
 from shelfcast.operators.sales import monthly_totals
 from shelfcast.scratch import materialize, output_folder
@@ -43,12 +43,17 @@ def publish_monthly_forecasts(
     history = ForecastHistory(spark, output_folder(spark, output_dir), publish_as)
     # Sums by the first month on whose first day they were known let one scan of the sales serve every version.
     sales = load_sales(spark, data_dir).withColumn("known_from", month_of_day(F.date_sub("load_date", 1)) + 1)
-    sums = materialize(monthly_totals(sales, [*SERIES_KEY, "known_from"]))
+    totals = monthly_totals(sales, [*SERIES_KEY, "known_from"]).hint("rebalance", *SERIES_KEY)
+    sums = materialize(totals.join(keys, list(SERIES_KEY), "left_semi"))
 
     for period in periods:
-        then = replace(calendar, forecast_period=period)
+        # The line looks one month back, so months before that only have to tell that a series had begun.
+        start = max(calendar.history_start, add_months(min(folds.train_start, period), -1))
+        then = replace(calendar, history_start=start, forecast_period=period)
         known = sums.where(F.coalesce("known_from", F.col("month_no") + 1) <= then.forecast_month)
-        predictions = line_forecast(scale_panel(build_panel(known, keys, then)), folds.final(then))
+        # The sums hardly combine any further, and dealt by series they need no second shuffle to meet their keys.
+        panel = build_panel(known.repartition(*SERIES_KEY), keys, then)
+        predictions = line_forecast(scale_panel(panel), folds.final(then))
         history.publish(as_forecast(predictions), period, source="baseline")
 
     published = [publication.period for publication in history.publications()]

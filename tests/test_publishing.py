@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import FoldPlan
+from shelfcast.models.baseline import line_forecast
 from shelfcast.operators.frames import literal_table
 from shelfcast.plans.publishing import publish_monthly_forecasts
+from shelfcast.settings import Calendar
 from shelfcast.sources.forecasts import ForecastHistory, publish_forecast
 from tests.support import Stop, assert_rows, csv_records, sale, stop_at_call
 
@@ -81,3 +83,18 @@ def test_a_forecast_knows_only_what_was_loaded_by_its_first_day(spark, make_data
     october = [(1, 0, "201510", 3.0, False, 20.0), (1, 1, "201510", 3.0, False, 0.0)]
     assert_rows(found, [*october, (2, 0, "201511", 20.0, True, None), (2, 1, "201511", 7.0, True, None)])
     assert_rows(spark.table("monthly"), [(0, 20.0), (1, 7.0)])
+
+
+def test_the_line_and_its_forecast_come_from_one_pass_over_the_panel(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [(key, 1, key, period, 0.0, period == "201511") for key in (1, None) for period in ("201510", "201511")]
+    panel = literal_table(spark, rows, "id int, shop_id int, item_id int, period string, y double, is_forecast boolean")
+    predicted = line_forecast(panel.mapInArrow(count_rows, panel.schema), FoldPlan().final(Calendar()))
+    assert_rows(predicted, [(1, 0.0), (None, 0.0)])
+    assert seen.value == len(rows)
