@@ -66,15 +66,17 @@ def in_history(calendar: Calendar) -> Column:
     return F.col("month_no").between(calendar.first_month, calendar.forecast_month - 1)
 
 
-def monthly_totals(sales: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+def monthly_totals(sales: DataFrame, keys: Sequence[str] = SERIES_KEY, extra: Sequence[Column] = ()) -> DataFrame:
     """Per key and month: net units, the unweighted mean price and the number of sales. Works on streams too.
 
-    Each task combines its own rows first, so even the busiest series sends one row per month and task.
+    Each task combines its own rows first, so even the busiest series sends one row per month and task. `extra`
+    lists further aggregates.
     """
     totals = sales.groupBy(*keys, "month_no").agg(
         total("item_cnt_day").alias("item_cnt_day"),
         F.avg("item_price").alias("item_price"),
         F.count("*").alias("n_rows"),
+        *extra,
     )
     return totals.withColumn("period", to_period(F.col("month_no")))
 

@@ -10,6 +10,7 @@ from shelfcast.scratch import temporary_table
 from shelfcast.session import STREAM_DEFAULTS, apply_defaults
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import follow_csv
+from shelfcast.sources.store import Versions
 from shelfcast.sources.tables import SCHEMAS, from_csv_texts, read_table
 
 MIN_BATCHES = 3
@@ -42,6 +43,20 @@ def for_each_batch(rows: DataFrame, mode: str, store: Callable[[DataFrame], None
     return rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch))
 
 
+def for_each_new_batch(
+    rows: DataFrame, table: Versions, store: Callable[[DataFrame, int, str], None]
+) -> DataStreamWriter:
+    """A writer that hands `store` each batch that `table` lacks, with its number and the name for its write there."""
+
+    def store_once(batch: DataFrame, number: int) -> None:
+        # A stream keeps its id as long as its checkpoint, and numbers its batches from 0 again under a new one.
+        name = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}.{number}"
+        if not table.has(name):
+            store(batch, number, name)
+
+    return rows.writeStream.foreachBatch(store_once)
+
+
 def catch_up(spark: SparkSession, output_dir: str, **writers: DataStreamWriter) -> None:
     """Run the named queries over all that has arrived since their checkpoints in `output_dir`, and wait for them."""
     apply_defaults(spark, STREAM_DEFAULTS)

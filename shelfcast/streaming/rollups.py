@@ -1,22 +1,33 @@
 """Monthly totals that stay current as sales arrive.
 
 There is no watermark, because a sale may come months late and still has to count. Running sums are kept between
-batches, so a batch costs as much as the series and months that it touches, however long the history is.
+batches, so no sale is read twice, and what a batch writes is in proportion to its own size.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import total
-from shelfcast.functions.periods import month_of_day
+from shelfcast.functions.periods import month_of_day, to_period
 from shelfcast.operators.bitmaps import PAGE_KEY, count_series, series_pages
 from shelfcast.operators.sales import monthly_totals, rejected_sales, valid_sales
 from shelfcast.scratch import output_folder, temporary_table
 from shelfcast.settings import SERIES_KEY
 from shelfcast.sources import files
 from shelfcast.sources.store import StoredTable
-from shelfcast.streaming.arrivals import catch_up, for_each_batch, sales_stream
+from shelfcast.streaming.arrivals import catch_up, for_each_batch, for_each_new_batch, sales_stream
+
+LARGE_BATCH_ROWS, LARGE_BATCH_SHARE = 100_000, 0.25
+"""A batch of so many sales, and this share of the rollup's rows, rewrites it. Readers then have nothing to merge."""
 
+_SERIES_MONTH = [*SERIES_KEY, "month_no"]
+_SUMS = ("item_cnt_day", "n_rows", "price_sum", "n_prices")
+_ROLLUP_SCHEMA = (
+    "shop_id bigint, item_id bigint, period string, item_cnt_day double, item_price double, n_rows bigint, "
+    "month_no int, price_sum double, n_prices bigint"
+)
 _TREND_SCHEMA = "period string, units double, active_series bigint, n_rows bigint, n_late bigint"
 _PAGES_SCHEMA = f"{_TREND_SCHEMA}, shop_id bigint, item_page bigint, items binary"
 
@@ -24,20 +35,34 @@ _PAGES_SCHEMA = f"{_TREND_SCHEMA}, shop_id bigint, item_page bigint, items binar
 def stream_monthly_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored `monthly_rollup` up to date and return it. Invalid rows go to `quarantine/streamed_sales`.
 
-    Each batch upserts the new totals of the months that it touched, so storing a batch twice changes nothing.
+    The table itself holds the running sums, so the stream keeps no state. Each batch upserts the new totals of the
+    months that it touched, in one write that is named after it, so storing a batch twice changes nothing.
     """
     output_dir = output_folder(spark, output_dir)
-    raw, key = sales_stream(spark, data_dir, output_dir), [*SERIES_KEY, "period"]
-    totals = monthly_totals(valid_sales(raw)).select(*key, "item_cnt_day", "item_price", "n_rows")
-    rollup = StoredTable(spark, files.join(output_dir, "monthly_rollup"), totals.schema, key)
+    raw = sales_stream(spark, data_dir, output_dir)
+    rollup = StoredTable(spark, files.join(output_dir, "monthly_rollup"), _ROLLUP_SCHEMA, [*SERIES_KEY, "period"])
+
+    def store(batch: DataFrame, number: int, name: str) -> None:
+        prices = total("item_price").alias("price_sum"), F.count("item_price").alias("n_prices")
+        totals = monthly_totals(valid_sales(batch), extra=prices)
+        if number == 0:
+            rollup.replace(totals, name)
+            return
+        stored, n_sales = replace(rollup, spark=batch.sparkSession).read(), batch.count()
+        if n_sales >= LARGE_BATCH_ROWS and n_sales >= LARGE_BATCH_SHARE * stored.count():
+            rollup.replace(_added(stored, totals), name)
+            return
+        with temporary_table(totals) as new:
+            rollup.upsert(_added(stored.join(new, _SERIES_MONTH, "left_semi"), new), name)
+
     rejected = rejected_sales(raw).writeStream.format("parquet")
     catch_up(
         spark,
         output_dir,
-        monthly_rollup=for_each_batch(totals, "update", rollup.upsert),
+        monthly_sums=for_each_new_batch(raw, rollup, store),
         rejected_sales=rejected.option("path", files.join(output_dir, "quarantine", "streamed_sales")),
     )
-    return rollup.read()
+    return rollup.read().drop("month_no", "price_sum", "n_prices")
 
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,5 +97,14 @@ def streamed_series_between(spark: SparkSession, output_dir: str, first_period:
     return count_series(pages, []).first()["active_series"] or 0
 
 
+def _added(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The totals of both tables together. Each has a series' month once at most, so no task gets a hot key."""
+    earlier = stored.select(*_SERIES_MONTH, *(F.col(name).alias(f"earlier_{name}") for name in _SUMS))
+    both = earlier.join(new.hint("shuffle_hash"), _SERIES_MONTH, "full")
+    sums = ((F.coalesce(name, F.lit(0)) + F.coalesce(f"earlier_{name}", F.lit(0))).alias(name) for name in _SUMS)
+    derived = {"period": to_period(F.col("month_no")), "item_price": F.try_divide("price_sum", "n_prices")}
+    return both.select(*_SERIES_MONTH, *sums).withColumns(derived)
+
+
 def _pages(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, files.join(output_dir, "series_pages"), _PAGES_SCHEMA, ["period", *PAGE_KEY])
