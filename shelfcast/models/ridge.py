@@ -1,14 +1,68 @@
-"""Ridge regression on sparse vectors of any width."""
+"""Ridge regression on sparse vectors of any width, by conjugate gradients whose vectors all stay on the executors.
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+The examples are dealt into blocks, and the inputs into as many shares. In each pass, a share sends every block the
+numbers of the inputs that it uses, and gets back their part of the product with the normal equations' matrix. Only two
+sums a pass reach the driver. The method is that of Chronopoulos and Gear (1989), scaled by the matrix's diagonal.
+"""
+
+import logging
+import math
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from operator import add
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.ml.linalg import SparseVector
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfcast.scratch import materialize, shared_folder
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+logger = logging.getLogger(__name__)
+
 MAX_PASSES = 2000
-TOLERANCE = 1e-12
+TOLERANCE = 1e-16
+"""The fit ends when the squared residual of the normal equations has fallen to this share of its first value."""
+
+TASK_ENTRIES = 1 << 20
+"""A block has about so many non-zero values at most."""
+
+CHECKPOINT_PASSES = 10
+
+_INTERCEPT = -1
+
+Letters = Iterable[tuple[int, np.ndarray]]
+"""The arrays that a block or a share has been sent, each after the number of its sender."""
+
+
+@dataclass(frozen=True)
+class RidgeModel:
+    """An `intercept`, and a table with the `weight` of each `slot` below `width` that an example had."""
+
+    weights: DataFrame
+    intercept: float
+    width: int
+
+    @property
+    def coefficients(self) -> SparseVector:
+        """All weights, fetched for inspection. Scoring doesn't need this."""
+        return SparseVector(self.width, dict(self.weights.collect()))
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the `prediction` from each row's `features`."""
+        keyed = rows.withColumn("_vector", F.unhex(F.sha2(F.to_json(F.unwrap_udt("features")), 256)))
+        vectors = keyed.select("_vector", *_entries()).distinct()
+        terms = vectors.select("_vector", F.inline(F.arrays_zip("slot", "value"))).join(self.weights, "slot")
+        sums = terms.groupBy("_vector").agg(F.sum(F.col("value") * F.col("weight")).alias("_sum"))
+        prediction = F.coalesce("_sum", F.lit(0.0)) + self.intercept
+        return keyed.join(sums, "_vector", "left").select(*rows.columns, prediction.alias("prediction"))
 
-def fit_ridge(examples: DataFrame, penalty: float) -> LinearRegressionModel | None:
+
+def fit_ridge(examples: DataFrame, penalty: float) -> RidgeModel | None:
     """The model of `y` from `features` with the least sum of squared errors plus `penalty` times squared weights.
 
     The intercept is free, and an input that no example has weighs 0. Each pass over the examples touches only their
@@ -16,19 +70,174 @@ def fit_ridge(examples: DataFrame, penalty: float) -> LinearRegressionModel | No
     """
     if penalty <= 0:
         raise ValueError("penalty must be positive")
-    n_examples, spread = examples.agg(F.count("*"), F.stddev_samp("y")).first()
-    if not n_examples:
+    spark, rows = examples.sparkSession, examples.select(*_entries(), "y", "features")
+    size = F.coalesce(F.unwrap_udt("features")["size"], F.size("value"))
+    n_entries, width, mean = rows.agg(F.sum(F.size("value") + 1), F.max(size), F.avg("y")).first()
+    if not n_entries:
         return None
-    regression = LinearRegression(
-        labelCol="y",
-        # Spark penalises the mean error, and divides its penalty by the spread of the target.
-        regParam=penalty * (spread or 0.0) / n_examples,
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=MAX_PASSES,
-        tol=TOLERANCE,
-    )
-    model = regression.fit(examples)
-    if model.summary.totalIterations >= MAX_PASSES:
-        raise RuntimeError(f"the regression did not converge in {MAX_PASSES} passes; raise the penalty")
-    return model
+
+    shared_folder(spark)
+    tasks, cached = math.ceil(n_entries / TASK_ENTRIES), []
+    dealt = rows.select("slot", "value", F.col("y") - mean).repartition(tasks).rdd.glom().filter(len)
+    blocks = dealt.mapPartitionsWithIndex(lambda at, lists: [(at, _Block.of(at, own, tasks)) for own in lists])
+    try:
+        if tasks == 1:
+            # A lone block has nothing to exchange, and so needs no job for each pass.
+            shares = blocks.values().map(lambda block: _fit_in_place(block, penalty))
+        else:
+            shares = _fit_spread(blocks.partitionBy(tasks), penalty, cached).values()
+        found = shares.flatMap(lambda share: zip(share.slots.tolist(), share.weights.tolist()))
+        weights = materialize(spark.createDataFrame(found, "slot int, weight double"))
+    finally:
+        for own in cached:
+            own.unpersist()
+    is_intercept = F.col("slot") == _INTERCEPT
+    return RidgeModel(weights.where(~is_intercept), mean + weights.where(is_intercept).first()["weight"], width)
+
+
+class _Block(NamedTuple):
+    """Some examples' non-zero `values`, by their `rows` and their `places` among the block's distinct `slots`.
+
+    `owned` lists the places that belong to each share.
+    """
+
+    number: int
+    rows: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+    y: np.ndarray
+    slots: np.ndarray
+    owned: dict[int, np.ndarray]
+
+    @classmethod
+    def of(cls, number: int, examples: list[Row], n_shares: int) -> "_Block":
+        slots, values, y = zip(*examples)
+        rows = np.repeat(np.arange(len(y), dtype=np.int32), [len(own) + 1 for own in slots])
+        slots, places = np.unique([slot for own in slots for slot in (*own, _INTERCEPT)], return_inverse=True)
+        values = np.array([value for own in values for value in (*own, 1.0)])
+        by_share = np.argsort(slots % n_shares, kind="stable")
+        shares, starts = np.unique(slots[by_share] % n_shares, return_index=True)
+        owned = dict(zip(shares.tolist(), np.split(by_share, starts[1:])))
+        return cls(number, rows, places.astype(np.int32), values, np.array(y), slots, owned)
+
+    def introduce(self) -> Iterator[tuple]:
+        """For each share, the block's slots with their sums of squares and of products with `y`."""
+        sums = (np.bincount(self.places, self.values * other) for other in (self.values, self.y[self.rows]))
+        return self._send(np.column_stack([self.slots, *sums]))
+
+    def multiply(self, letters: Letters) -> Iterator[tuple]:
+        """For each share, its part of the product of the examples' Gram matrix with the vector that was sent."""
+        vector = np.empty(len(self.slots))
+        for share, numbers in letters:
+            vector[self.owned[share]] = numbers
+        by_row = np.bincount(self.rows, self.values * vector[self.places])
+        return self._send(np.bincount(self.places, self.values * by_row[self.rows]))
+
+    def _send(self, by_slot: np.ndarray) -> Iterator[tuple]:
+        return ((share, (self.number, by_slot[places])) for share, places in self.owned.items())
+
+
+class _Share(NamedTuple):
+    """The solver's vectors at some `slots`. `used` lists the places that each block needs.
+
+    `product` is the matrix times the scaled `residual`, and `effect` the matrix times the `direction`.
+    """
+
+    number: int
+    slots: np.ndarray
+    used: dict[int, np.ndarray]
+    penalties: np.ndarray
+    diagonal: np.ndarray
+    residual: np.ndarray
+    weights: np.ndarray
+    direction: np.ndarray
+    effect: np.ndarray
+    product: np.ndarray
+
+    @classmethod
+    def of(cls, number: int, letters: Letters, penalty: float) -> "_Share":
+        blocks, parts = zip(*sorted(letters))
+        slots, squares, products = np.concatenate(parts).T
+        slots, places = np.unique(slots.astype(int), return_inverse=True)
+        used = dict(zip(blocks, np.split(places, np.cumsum([*map(len, parts)]))))
+        penalties, zeros = np.where(slots == _INTERCEPT, 0.0, penalty), np.zeros((4, len(slots)))
+        diagonal = np.bincount(places, squares) + penalties
+        return cls(number, slots, used, penalties, diagonal, np.bincount(places, products), *zeros)
+
+    def moved(self, step: float, momentum: float) -> "_Share":
+        direction = self.residual / self.diagonal + momentum * self.direction
+        effect = self.product + momentum * self.effect
+        weights, residual = self.weights + step * direction, self.residual - step * effect
+        return self._replace(weights=weights, residual=residual, direction=direction, effect=effect)
+
+    def ask(self) -> Iterator[tuple]:
+        scaled = self.residual / self.diagonal
+        return ((block, (self.number, scaled[places])) for block, places in self.used.items())
+
+    def answered(self, letters: Letters) -> "_Share":
+        product = self.penalties * self.residual / self.diagonal
+        for block, numbers in sorted(letters):
+            product[self.used[block]] += numbers
+        return self._replace(product=product)
+
+    def sums(self) -> np.ndarray:
+        return (np.array([self.residual, self.product]) * (self.residual / self.diagonal)).sum(axis=1)
+
+
+def _entries() -> tuple[Column, Column]:
+    """The arrays `slot` and `value` of a sparse or dense vector of `features`."""
+    vector = F.unwrap_udt("features")
+    slots = F.coalesce(vector["indices"], F.transform(vector["values"], lambda _, at: at))
+    return slots.alias("slot"), vector["values"].alias("value")
+
+
+def _solve(shares: object, advance: Callable[[object, float, float], tuple[object, np.ndarray]]) -> object:
+    """Shares of any form at the solution, given the pass that moves them, multiplies, and adds up their `sums`."""
+    step, momentum, squares = 0.0, 0.0, []
+    while len(squares) < MAX_PASSES:
+        shares, (square, curvature) = advance(shares, step, momentum)
+        squares.append(square)
+        if square <= TOLERANCE * squares[0]:
+            logger.info("the regression converged in %d passes", len(squares))
+            return shares
+        if step:
+            momentum = square / squares[-2]
+            curvature -= momentum * square / step
+        step = square / curvature
+    raise RuntimeError(f"the regression did not converge in {MAX_PASSES} passes; raise the penalty")
+
+
+def _fit_in_place(block: _Block, penalty: float) -> _Share:
+    def advance(share: _Share, step: float, momentum: float) -> tuple[_Share, np.ndarray]:
+        share = share.moved(step, momentum)
+        share = share.answered(dict(block.multiply(dict(share.ask()).values())).values())
+        return share, share.sums()
+
+    return _solve(_Share.of(0, dict(block.introduce()).values(), penalty), advance)
+
+
+def _fit_spread(blocks: RDD, penalty: float, cached: list[RDD]) -> RDD:
+    """Blocks and shares keep their partitions, so only their letters are shuffled. `cached` lists what is persisted."""
+    tasks, level = blocks.getNumPartitions(), StorageLevel.MEMORY_AND_DISK_DESER
+
+    def deliver(letters: RDD, receivers: RDD, receive: Callable) -> RDD:
+        return receivers.cogroup(letters, tasks).flatMapValues(lambda met: [receive(one, met[1]) for one in met[0]])
+
+    def advance(shares: RDD, step: float, momentum: float) -> tuple[RDD, np.ndarray]:
+        nonlocal n_passes
+        moved = shares.mapValues(lambda share: share.moved(step, momentum))
+        answers = deliver(moved.values().flatMap(_Share.ask), blocks, _Block.multiply).values().flatMap(list)
+        cached.append(deliver(answers, moved, _Share.answered).persist(level))
+        if n_passes % CHECKPOINT_PASSES == 0:
+            cached[-1].checkpoint()
+        sums, n_passes = cached[-1].values().map(_Share.sums).reduce(add), n_passes + 1
+        while len(cached) > 2:
+            cached.pop(1).unpersist()
+        return cached[-1], sums
+
+    cached.append(blocks.persist(level))
+    # Otherwise every job would be sent the plan behind the blocks.
+    blocks.checkpoint()
+    blocks.count()
+    introduced, n_passes = blocks.values().flatMap(_Block.introduce).groupByKey(tasks), 0
+    return _solve(introduced.map(lambda own: (own[0], _Share.of(*own, penalty)), preservesPartitioning=True), advance)

@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from shelfcast.models import ridge
 from shelfcast.models.ridge import fit_ridge
 from shelfcast.operators import terms
 from shelfcast.operators.frames import literal_table
@@ -70,3 +72,18 @@ def test_a_hundred_thousand_terms_become_model_input_without_a_column_each(spark
     assert index.width == 100_001 and len(vectors.schema.json()) < 2000 and "Python" not in plan_of(vectors)
     model = fit_ridge(vectors, penalty=10.0)
     assert model.coefficients[0] == pytest.approx(1250 / 1260, abs=1e-5)
+
+
+@pytest.mark.parametrize("task_entries", [150, 10**6], ids=["spread", "one_block"])
+def test_weights_stay_in_a_table_however_the_examples_are_dealt(spark, monkeypatch, task_entries):
+    monkeypatch.setattr(ridge, "TASK_ENTRIES", task_entries)
+    monkeypatch.setattr(ridge, "CHECKPOINT_PASSES", 3)
+    rng = np.random.default_rng(4)
+    x, y = rng.poisson([0.2, 1, 0, 3, 0.5], (80, 5)).astype(float), rng.normal(2, 1, 80)
+    sparse = [Vectors.sparse(5, {at: value for at, value in enumerate(row) if value}) for row in x[:60]]
+    rows = spark.createDataFrame(zip([*sparse, *map(Vectors.dense, x[60:])], y.tolist()), ["features", "y"])
+    model, centred = fit_ridge(rows, 10.0), x - x.mean(axis=0)
+    weights = np.linalg.solve(centred.T @ centred + 10 * np.eye(5), centred.T @ y)
+    assert dict(model.weights.collect()) == pytest.approx(dict(enumerate(weights)), abs=1e-8)
+    found = dict(model.transform(rows).select("y", "prediction").collect())
+    assert [found[own] for own in y] == pytest.approx(centred @ weights + y.mean(), abs=1e-8)
