@@ -9,20 +9,22 @@ import json
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
+from itertools import count
 from operator import add
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.encoding import ENCODED, InputEncoding
-from shelfcast.models.histograms import INDICATORS, NOMINAL, ORDERED, Bins, Block, Booster, Tree, goes_right, pack
+from shelfcast.models.encoding import ENCODED, InputEncoding, InputRun
+from shelfcast.models.histograms import INDICATORS, NOMINAL, ORDERED, Bins, Block, Booster, Group, Tree, pack
 from shelfcast.scratch import materialize, shared_folder
 from shelfcast.settings import BoostedTrees
 
@@ -31,7 +33,7 @@ BLOCK_CELLS = 1 << 25
 """A task packs so many rows at a time, or fewer if they would have more inputs than this in all."""
 
 TASK_ROWS, MAX_TASK_ROWS = 1 << 21, 1 << 23
-"""A task with fewer rows would be mostly overhead. Once every core has one, tasks grow up to the larger size."""
+"""No task holds more rows than the larger size. Rows that need several tasks use idle cores, down to the smaller."""
 
 CHECKPOINT_TREES = 25
 
@@ -56,41 +58,28 @@ class PackedTreesModel(Transformer, DefaultParamsReadable, DefaultParamsWritable
         @F.arrow_udf("double")
         def predict(encoded: pa.Array) -> pa.Array:
             inputs = encoded.flatten().to_numpy().reshape(len(encoded), len(bins))
-            columns = [Bins(*own).of(values) for own, values in zip(bins, inputs.T)]
-            total = np.zeros(len(encoded))
-            for tree in (Tree(*map(dict, parts)) for parts in trees):
-                total += tree.predict(len(total), lambda split, rows: goes_right(split, columns[split[0]].take(rows)))
+            column, total = cache(lambda at: Bins(*bins[at]).of(inputs[:, at])), np.zeros(len(encoded))
+            for parts in trees:
+                total += Tree(*map(dict, parts)).predict(column)
             return pa.array(total * unit)
 
         return dataset.withColumn("prediction", predict(ENCODED))
 
 
 def fit_packed_trees(
-    encoded: DataFrame, bins: Sequence[Bins], settings: BoostedTrees, n_examples: int, largest_sum: float
+    examples: DataFrame,
+    runs: Sequence[InputRun],
+    bins: Sequence[Bins],
+    settings: BoostedTrees,
+    n_examples: int,
+    largest_sum: float,
 ) -> PackedTreesModel:
-    """Fit rows of `encoded`, `label`, `weight` and a hash `order`. `largest_sum` bounds any sum of weighted labels."""
-    cores, block_rows = encoded.sparkSession.sparkContext.defaultParallelism, min(BLOCK_ROWS, BLOCK_CELLS // len(bins))
-    tasks = max(min(math.ceil(n_examples / TASK_ROWS), cores), math.ceil(n_examples / MAX_TASK_ROWS))
+    """Fit the `y` of examples with a `weight` from the inputs of `runs`. `largest_sum` bounds any weighted sum of y."""
+    cores, needed = examples.sparkSession.sparkContext.defaultParallelism, math.ceil(n_examples / MAX_TASK_ROWS)
+    tasks = needed if needed == 1 else max(min(math.ceil(n_examples / TASK_ROWS), cores), needed)
     booster = Booster(bins, settings.trees, settings.learning_rate, settings.max_depth, settings.min_leaf_rows)
     unit = 2.0 ** (math.frexp(largest_sum)[1] - 52)
 
-    def pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-            weights, labels, *columns = map(np.concatenate, zip(*parts))
-            block = pack(bins, columns, weights, np.rint(weights * labels / unit))
-            return pa.record_batch({"block": [pickle.dumps(tuple(block))]})
-
-        held, n_held = [], 0
-        for batch in batches:
-            inputs = batch[ENCODED].flatten().to_numpy().reshape(len(batch), len(bins))
-            held.append([batch[name].to_numpy().copy() for name in ("weight", "label")])
-            held[-1] += map(Bins.of, bins, inputs.T)
-            if (n_held := n_held + len(batch)) >= block_rows:
-                yield packed(held)
-                held, n_held = [], 0
-        if n_held:
-            yield packed(held)
-
     def summed(blocks: Iterable[tuple], splits: dict, nodes: list[int]) -> np.ndarray:
         return sum(Block(*block).histograms(splits, nodes) for block in blocks)
 
@@ -100,13 +89,13 @@ def fit_packed_trees(
     def fit_in_place(blocks: Iterable[tuple]) -> Iterator[tuple]:
         return map(tuple, booster.fit(list(blocks), summed, lambda blocks, tree: list(reduced(blocks, tree))))
 
-    dealt = encoded.repartition(tasks, "order").select(ENCODED, "label", "weight")
-    blocks = dealt.mapInArrow(pack_batches, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
+    dealt = packed_blocks(examples, runs, bins, unit).repartitionById(tasks, (F.col("turn") % tasks).cast("int"))
+    blocks = dealt.rdd.map(lambda row: pickle.loads(row["block"]))
     if tasks == 1:
         # A lone partition has no other to add its histograms to, and so needs no job for each level.
         return PackedTreesModel.of(bins, blocks.mapPartitions(fit_in_place).collect(), unit)
 
-    shared_folder(encoded.sparkSession)
+    shared_folder(examples.sparkSession)
     cached, n_trees = [blocks.persist(_CACHED)], 0
 
     def histograms(blocks: RDD, splits: dict, nodes: list[int]) -> np.ndarray:
@@ -131,6 +120,65 @@ def fit_packed_trees(
             rows.unpersist()
 
 
+def packed_blocks(examples: DataFrame, runs: Sequence[InputRun], bins: Sequence[Bins], unit: float) -> DataFrame:
+    """The examples, packed where they are read, as a `block` and its `turn` in being dealt out.
+
+    The terms of a name are binned once, and reach its rows as a few bytes that no task has to take apart row by row.
+    """
+    bin_type = np.min_scalar_type(max(len(own.points) for own in bins))
+
+    def binned(places: range, numbers: np.ndarray) -> np.ndarray:
+        by_input = numbers.reshape(-1, len(places)).T
+        return np.array([bins[at].of(values) for at, values in zip(places, by_input)], bin_type)
+
+    def as_bytes(places: range, numbers: Column) -> Column:
+        @F.arrow_udf("binary")
+        def term_bins(terms: pa.Array) -> pa.Array:
+            return pa.array([own.tobytes() for own in binned(places, terms.flatten().to_numpy()).T], pa.binary())
+
+        return term_bins(numbers)
+
+    columns, layout = [], [(run.places, run.table is not None) for run in runs]
+    for run in runs:
+        column = run.numbers
+        if run.table is not None:
+            examples, column = run.attach(examples, as_bytes(run.places, run.numbers))
+            column = F.coalesce(column, F.lit(binned(run.places, np.array(run.fallbacks)).tobytes()))
+        columns.append(column.alias(f"run{len(columns)}"))
+    block_rows = min(BLOCK_ROWS, BLOCK_CELLS // sum(1 if of_names else len(places) for places, of_names in layout))
+
+    def reduced(batch: pa.RecordBatch) -> Iterator[np.ndarray | pa.Array]:
+        yield from (batch[name].to_numpy().copy() for name in ("weight", "y"))
+        for (places, of_names), values in zip(layout, batch.columns):
+            yield values.dictionary_encode() if of_names else binned(places, values.flatten().to_numpy())
+
+    def groups_of(parts: Sequence[np.ndarray | pa.Array]) -> list[Group]:
+        if isinstance(parts[0], np.ndarray):
+            return [(own, np.arange(int(own.max()) + 1)[:, None]) for own in np.hstack(parts)]
+        names = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
+        table = np.frombuffer(b"".join(names.dictionary.to_pylist()), bin_type)
+        return [(names.indices.to_numpy(), table.reshape(len(names.dictionary), -1))]
+
+    def pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(held: list[list]) -> pa.RecordBatch:
+            weights, labels, *inputs = zip(*held)
+            weights, labels = np.concatenate(weights), np.concatenate(labels)
+            groups = [group for parts in inputs for group in groups_of(parts)]
+            block = pack(bins, groups, weights, np.rint(weights * labels / unit))
+            return pa.record_batch({"block": [pickle.dumps(tuple(block))], "turn": [next(turns)]})
+
+        held, n_held, turns = [], 0, count(TaskContext.get().partitionId())
+        for batch in batches:
+            held.append([*reduced(batch)])
+            if (n_held := n_held + len(batch)) >= block_rows:
+                yield packed(held)
+                held, n_held = [], 0
+        if n_held:
+            yield packed(held)
+
+    return examples.select(*columns, "weight", "y").mapInArrow(pack_batches, "block binary, turn bigint")
+
+
 def split_sample(examples: DataFrame, fraction: float, parts: int, seed: int) -> DataFrame:
     """The examples that Spark ML takes split points from, if they are dealt into `parts` and sorted by `order`."""
     if fraction >= 1:
@@ -139,11 +187,11 @@ def split_sample(examples: DataFrame, fraction: float, parts: int, seed: int) ->
     rows, own_seed = orders.sortWithinPartitions("order")._jdf, spark._jvm.org.apache.spark.util.random.XORShiftRandom
     drawn = rows.javaRDD().sample(False, fraction, own_seed(seed).nextInt())
     drawn = DataFrame(spark._jsparkSession.createDataFrame(drawn, rows.schema()), spark)
-    return examples.join(materialize(drawn.repartition(1)), "order", "left_semi")
+    return materialize(examples.join(materialize(drawn.repartition(1)), "order", "left_semi").hint("rebalance"))
 
 
-def learn_bins(sample: DataFrame, encoding: InputEncoding, n_bins: int, expected_rows: float) -> list[Bins]:
-    """Each input's bins, from an encoded sample whose weights should add up to about `expected_rows`."""
+def learn_bins(counts: DataFrame, encoding: InputEncoding, n_bins: int, expected_rows: float) -> list[Bins]:
+    """Each input's bins, from the `value_weights` of a sample whose weights should add up to about `expected_rows`."""
     kinds = [
         INDICATORS if encoding.one_hot and name in encoding.sizes else NOMINAL if name in encoding.arities else ORDERED
         for name in encoding.inputs
@@ -166,8 +214,6 @@ def learn_bins(sample: DataFrame, encoding: InputEncoding, n_bins: int, expected
                 target += stride
         return pd.DataFrame({"at": [at], "points": [found]})
 
-    cells = sample.select(F.posexplode(ENCODED).alias("at", "value"), "weight")
-    counts = cells.groupBy("at", "value").agg(F.sum("weight").alias("weight"))
     learned = dict(counts.groupBy("at").applyInPandas(points, "at int, points array<double>").collect())
     return [
         Bins(kind, list(range(encoding.sizes[name])) if kind == NOMINAL else learned[at])

@@ -15,7 +15,8 @@ weighs all levels, so an input with more than `MAX_NOMINAL_LEVELS` is an error.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
+from itertools import groupby
+from typing import NamedTuple, Self
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -26,6 +27,7 @@ from shelfcast.functions.numbers import total
 from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.frames import stack
 from shelfcast.scratch import materialize
+from shelfcast.sources.catalog import quoted
 
 ENCODED, VECTOR, PART = "encoded", "features", "part"
 
@@ -42,6 +44,31 @@ MAX_NOMINAL_LEVELS = 1 << 20
 """Each task sends 32 bytes for every level and node. Level means have no such limit."""
 
 
+class InputRun(NamedTuple):
+    """The inputs at consecutive `places` that come from one `table` of names or, without that, from the rows.
+
+    `numbers` is their array over that source. A table has a row for each key and `PART`, its first two columns, and a
+    key that it lacks gets the `fallbacks`.
+    """
+
+    places: range
+    numbers: Column
+    fallbacks: list[float]
+    table: DataFrame | None
+
+    def attach(self, rows: DataFrame, value: Column) -> tuple[DataFrame, Column]:
+        """The rows joined with a `value` that is computed once for each row of the table, and its column there."""
+        key, name = self.table.columns[:2], f"_terms{self.places.start}"
+        return rows.join(self.table.select(*key, value.alias(name)), key, "left"), F.col(name)
+
+    def of(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """The rows with the join that they need, and their numbers."""
+        if self.table is None:
+            return rows, self.numbers
+        rows, numbers = self.attach(rows, self.numbers)
+        return rows, F.coalesce(numbers, F.expr(f"array({', '.join(map(_double, self.fallbacks))})"))
+
+
 @dataclass(frozen=True)
 class InputEncoding:
     """A number for each of the `inputs`; `sizes` counts the levels of those that are categorical.
@@ -110,20 +137,40 @@ class InputEncoding:
 
     def transform(self, rows: DataFrame, name_tables: Sequence[DataFrame] = ()) -> DataFrame:
         """Add the array `encoded` to series rows. Terms are encoded once per shop or category, not once per row."""
-        found = {*rows.columns, *(column for table in name_tables for column in table.columns[1:])}
-        if missing := [column for column in self.inputs if column not in found]:
+        (joined, runs), arrays = self.runs(rows, name_tables), []
+        for run in runs:
+            joined, numbers = run.of(joined)
+            arrays.append(numbers)
+        return joined.select(*rows.columns, F.concat(*arrays or [F.array()]).cast("array<double>").alias(ENCODED))
+
+    def runs(self, rows: DataFrame, name_tables: Sequence[DataFrame]) -> tuple[DataFrame, list[InputRun]]:
+        """The rows with their `PART` and the joins that their own inputs need, and all inputs by their source."""
+        sources = dict.fromkeys(rows.columns)
+        sources |= {column: at for at, table in enumerate(name_tables) for column in table.columns[1:]}
+        if missing := [column for column in self.inputs if column not in sources]:
             raise ValueError(f"the rows lack the model's inputs {missing}")
 
-        own = [column for column in self.inputs if column in rows.columns]
-        joined, numbers = self._numbers(rows if PART in rows.columns else rows.withColumn(PART, F.lit(PARTS)), own)
-        for at, table in enumerate(name_tables):
-            key, terms = table.columns[0], [column for column in table.columns[1:] if column in self.inputs]
-            parted, of_terms = self._numbers(table.withColumn(PART, F.explode(F.lit(list(range(PARTS + 1))))), terms)
-            encoded = F.array(*of_terms.values()).cast("array<double>").alias(f"_terms{at}")
-            joined = joined.join(parted.select(key, PART, encoded), [key, PART], "left")
-            numbers |= {term: F.col(f"_terms{at}")[place] for place, term in enumerate(terms)}
-        filled = (F.coalesce(numbers[column], F.lit(self._fallback(column))) for column in self.inputs)
-        return joined.select(*rows.columns, F.array(*filled).cast("array<double>").alias(ENCODED))
+        rows, runs, places = rows if PART in rows.columns else rows.withColumn(PART, F.lit(PARTS)), [], range(0)
+        for source, (*columns,) in groupby(self.inputs, sources.get):
+            places, table = range(places.stop, places.stop + len(columns)), None
+            if source is None:
+                rows, numbers = self._numbers(rows, places)
+            else:
+                names, parts = name_tables[source], f"explode(sequence(0, {PARTS})) AS {PART}"
+                parted = names.selectExpr(quoted(names.columns[0]), parts, *map(quoted, columns))
+                table, numbers = self._numbers(parted, places)
+            runs.append(InputRun(places, numbers, [*map(self._fallback, columns)], table))
+        return rows, runs
+
+    def value_weights(self, examples: DataFrame, name_tables: Sequence[DataFrame]) -> DataFrame:
+        """The `weight` of each encoded `value` of the input `at` each place. Terms are counted by name, not by row."""
+        (rows, runs), cells = self.runs(examples, name_tables), []
+        for run in runs:
+            by_name = run.table and examples.groupBy(*run.table.columns[:2]).agg(F.sum("weight").alias("weight"))
+            source, numbers = run.of(by_name or rows)
+            own = source.select(F.posexplode(numbers).alias("at", "value"), "weight")
+            cells.append(own.withColumn("at", F.col("at") + run.places.start))
+        return stack(cells).groupBy("at", "value").agg(F.sum("weight").alias("weight"))
 
     def with_vector(self, encoded: DataFrame) -> DataFrame:
         """Add the vector `features` to encoded rows."""
@@ -170,19 +217,23 @@ class InputEncoding:
             attributes.setdefault(kind, []).append({"idx": at, "name": column, **levels})
         return attributes
 
-    def _numbers(self, rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
-        """The rows with the joins that they need, and each column's number, which is null if it has none."""
-        numbers = {}
-        for at, column in enumerate(columns):
+    def _numbers(self, rows: DataFrame, places: range) -> tuple[DataFrame, Column]:
+        """The rows with the joins that they need, and the array of some inputs' numbers.
+
+        The array is one SQL text, since building hundreds of columns one by one takes the session seconds.
+        """
+        numbers = []
+        for at, column in zip(places, self.inputs[places.start :]):
             if column not in self.sizes:
-                numbers[column] = F.col(column).try_cast("double")
+                number = f"try_cast({quoted(column)} AS double)"
             elif column in self._constants:
-                numbers[column] = F.expr(self._constants[column])[F.xxhash64(column)][F.col(PART)]
+                number = f"{self._constants[column]}[xxhash64({quoted(column)})][{PART}]"
             else:
                 levels = self.levels.where(F.col("input") == column).drop("input").toDF(f"_level{at}", f"_numbers{at}")
                 rows = rows.join(levels, F.xxhash64(column) == F.col(f"_level{at}"), "left")
-                numbers[column] = F.col(f"_numbers{at}")[F.col(PART)]
-        return rows, numbers
+                number = f"_numbers{at}[{PART}]"
+            numbers.append(f"coalesce({number}, {_double(self._fallback(column))})")
+        return rows, F.expr(f"array({', '.join(numbers)})")
 
     def _fallback(self, column: str) -> float:
         if column not in self.sizes:
@@ -192,10 +243,15 @@ class InputEncoding:
         return self._null_indexes.get(column, float(self.sizes[column]))
 
 
+def _double(number: float) -> str:
+    return f"double('{number}')"
+
+
 def _long_form(rows: DataFrame, columns: Sequence[str], with_nulls: bool) -> DataFrame:
     """A row for each of the `columns` that the rows have, with its value of any type as a 64-bit `level`."""
     entries = []
     for column in (column for column in columns if column in rows.columns):
-        entries += [F.lit(column), F.when(F.col(column).isNotNull() | F.lit(with_nulls), F.xxhash64(column))]
+        value = quoted(column)
+        entries += [F.lit(column), F.expr(f"if({value} IS NOT NULL OR {with_nulls}, xxhash64({value}), NULL)")]
     levels = F.explode(F.create_map(*entries).cast("map<string, bigint>")).alias("input", "level")
     return rows.select(PART, "y", "weight", levels).where(F.col("level").isNotNull())

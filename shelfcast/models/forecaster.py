@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import MAX_CONCURRENT_JOBS, map_concurrently
 from shelfcast.functions.numbers import total, unlog_scale, weighted_mean
-from shelfcast.models.boosting import fit_packed_trees, learn_bins, split_sample
+from shelfcast.models.boosting import PackedTreesModel, fit_packed_trees, learn_bins, split_sample
 from shelfcast.models.encoding import ENCODED, PART, PARTS, VECTOR, InputEncoding
 from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.splits import in_training
@@ -53,7 +53,9 @@ class Forecaster:
         """Add the `prediction` of `y` to rows that are already encoded."""
         if self.model is None:
             return encoded.withColumn("prediction", F.lit(self.encoding.overall_mean))
-        return self.model.transform(self.encoding.with_vector(encoded)).select(*encoded.columns, "prediction")
+        stages = self.model.stages if isinstance(self.model, PipelineModel) else [self.model]
+        inputs = encoded if isinstance(stages[0], PackedTreesModel) else self.encoding.with_vector(encoded)
+        return self.model.transform(inputs).select(*encoded.columns, "prediction")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted`, the unclipped units."""
@@ -139,27 +141,32 @@ def _fit(features: FeatureTable, examples: DataFrame, experiment: Experiment) ->
     if not train_rows:
         return untrained
 
-    def encode(rows: DataFrame) -> DataFrame:
-        return untrained.encode(rows).select(ENCODED, F.col("y").alias("label"), "weight", "order")
+    ordered, learner = examples.withColumn("order", F.xxhash64(*examples.drop("y").columns)), experiment.learner
+
+    def vectors(slicer: VectorSlicer | None = None) -> DataFrame:
+        encoded = untrained.encode(ordered).select(ENCODED, F.col("y").alias("label"), "weight", "order")
+        return _training_vectors(encoded, n_examples, encoding, slicer)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return encoding.value_weights(rows, features.name_tables)
 
-    ordered = examples.withColumn("order", F.xxhash64(*examples.drop("y").columns))
-    encoded, learner = encode(ordered), experiment.learner
     if not isinstance(learner, BoostedTrees):
-        return replace(untrained, model=learner.fit(_training_vectors(encoded, n_examples, encoding)))
+        return replace(untrained, model=learner.fit(vectors()))
 
-    slicer = _possible_splits(encoded, encoding, learner.min_leaf_rows) if encoding.one_hot else None
+    slicer = _possible_splits(counted(examples), encoding, learner.min_leaf_rows) if encoding.one_hot else None
     cells, max_bins = _cells(n_examples, encoding, slicer), max([MAX_BINS, *encoding.arities.values()])
     if cells * learner.trees * learner.max_depth > LIGHT_FIT_CELLS:
         n_bins = min(max_bins, n_examples)
         fraction = min(n_bins**2 / n_examples, 1.0)
-        sample = encode(split_sample(ordered, fraction, math.ceil(cells / TASK_CELLS), experiment.seed))
-        bins = learn_bins(sample, encoding, n_bins, fraction * train_rows)
-        return replace(untrained, model=fit_packed_trees(encoded, bins, learner, n_examples, train_rows * top_y))
+        sample = split_sample(ordered, fraction, math.ceil(cells / TASK_CELLS), experiment.seed)
+        bins = learn_bins(counted(sample), encoding, n_bins, fraction * train_rows)
+        rows, runs = encoding.runs(examples, features.name_tables)
+        return replace(untrained, model=fit_packed_trees(rows, runs, bins, learner, n_examples, train_rows * top_y))
 
     trees = boosted_trees(learner, train_rows, experiment.seed).setMaxBins(max_bins)
     if not slicer:
-        return replace(untrained, model=trees.fit(_training_vectors(encoded, n_examples, encoding)))
-    fitted = trees.setFeaturesCol(slicer.getOutputCol()).fit(_training_vectors(encoded, n_examples, encoding, slicer))
+        return replace(untrained, model=trees.fit(vectors()))
+    fitted = trees.setFeaturesCol(slicer.getOutputCol()).fit(vectors(slicer))
     return replace(untrained, model=PipelineModel([slicer, fitted]))
 
 
@@ -182,16 +189,15 @@ def _training_vectors(
     return checkpointed(slicer.transform(vectors).drop(VECTOR) if slicer else vectors)
 
 
-def _possible_splits(encoded: DataFrame, encoding: InputEncoding, min_leaf_rows: int) -> VectorSlicer:
+def _possible_splits(counts: DataFrame, encoding: InputEncoding, min_leaf_rows: int) -> VectorSlicer:
     """Spare the trees testing, at every node, splits that their own leaf size forbids. The trees come out the same.
 
     An indicator that is set in fewer training rows than a leaf needs would leave one side of any split too small.
     """
     sizes = [encoding.sizes.get(name, 0) for name in encoding.inputs]
     first_indicator = encoding.width - encoding.n_levels
-    at, index, starts = F.col("at"), F.col("index"), list(accumulate(sizes, initial=first_indicator))
-    cells = encoded.select(F.posexplode(ENCODED).alias("at", "index"), "weight")
-    hot = cells.where((index >= 0) & (index < F.lit(sizes)[at]))
+    at, index, starts = F.col("at"), F.col("value"), list(accumulate(sizes, initial=first_indicator))
+    hot = counts.where((index >= 0) & (index < F.lit(sizes)[at]))
     slots = hot.groupBy((F.lit(starts)[at] + index).cast("int").alias("slot"))
     common = slots.agg(F.sum("weight").alias("rows")).where(F.col("rows") >= min_leaf_rows)
     possible = [*range(first_indicator), *sorted(slot for slot, _ in common.collect())]

@@ -2,7 +2,8 @@
 
 Inputs are reduced to bins, and inputs that vary together, such as a shop and the terms of its name, share one code. A
 row is thus counted once for each code, not once for each input. Of two sibling nodes only the smaller is counted; the
-other is their parent less that one.
+other is their parent less that one. The root is carried from tree to tree, and corrected by the rows outside the
+largest leaf.
 
 A sum is a complex number: the weighted residuals in its real part and the weights in its imaginary one. Residuals are
 whole multiples of a tiny unit, so sums are exact, and neither the order of rows nor their partitions reach a model.
@@ -10,7 +11,7 @@ Node 1 is the root, and the children of node n are 2n and 2n + 1.
 """
 
 import sys
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +27,14 @@ ROWS_PER_CODE = 100
 MAX_PASS_SLOTS = 1 << 20
 """One pass over the rows fills no more sums than this, or one node's. A wider level of a tree takes several."""
 
-Split = tuple[int, int | list[int]]
-"""An input, and its bins that go right: those from a number on, or those of a list."""
+MASK_SHARE = 0.25
+"""A node with a larger share of its block's rows holds them as a mask, and any other as their numbers."""
+
+Split = tuple[int, int | list[int] | str]
+"""An input, and its bins that go right: those from a number on, those of a list, or those of a hexadecimal bitmap."""
+
+Group = tuple[np.ndarray, np.ndarray]
+"""Some inputs' bins: a number for each row, and a table with a line for each number and a column for each input."""
 
 
 class Bins(NamedTuple):
@@ -50,19 +57,23 @@ class Tree(NamedTuple):
     splits: dict[int, Split]
     leaves: dict[int, float]
 
-    def predict(self, n_rows: int, test: Callable[[Split, np.ndarray], np.ndarray]) -> np.ndarray:
-        """The value of each row. `test` tells which of some rows a split sends right."""
-        values, rows = np.empty(n_rows), _route(self.splits, self.leaves, n_rows, test)
-        for leaf, value in self.leaves.items():
-            values[rows[leaf]] = value
-        return values
+    def predict(self, column: Callable[[int], np.ndarray]) -> np.ndarray:
+        """The value of each row, or the one value of a tree without splits. `column` gives the bins of an input."""
+        numbers = dict(zip(self.leaves, _narrow(np.arange(len(self.leaves)))))
+        for node, split in sorted(self.splits.items(), reverse=True):
+            left, right = numbers.pop(2 * node), numbers.pop(2 * node + 1)
+            # Unlike `np.where`, this does not branch on each row.
+            numbers[node] = left ^ goes_right(split, column(split[0])) * (left ^ right)
+        return np.array([*self.leaves.values()]).take(numbers[1])
 
 
 class Block(NamedTuple):
     """Training rows. `lookups` has, for each input, which of the `codes` holds it and the bin for each value of that.
 
     A histogram has a slot for every bin but an input's first, and a last one for all rows. The values of all codes are
-    numbered through, from each one's place in `starts`, and each of the `cells` adds to its partner among the `slots`.
+    numbered through, from each one's place in `starts`, and `totals` has their sums over all rows. All inputs' bins are
+    numbered likewise, from `firsts`. Each of `slots` adds up the `cells` from its place in `bounds` on, and an input's
+    `commonest` bin gets what is left. `reached` remembers the rows of the growing tree's newest nodes.
     """
 
     codes: list[np.ndarray]
@@ -70,32 +81,68 @@ class Block(NamedTuple):
     starts: np.ndarray
     cells: np.ndarray
     slots: np.ndarray
-    n_slots: int
+    bounds: np.ndarray
+    firsts: np.ndarray
+    commonest: np.ndarray
     weights: np.ndarray
     residuals: np.ndarray
+    totals: np.ndarray
+    reached: dict[int, np.ndarray]
 
     def histograms(self, splits: dict[int, Split], nodes: Sequence[int]) -> np.ndarray:
         """A histogram for each of the nodes of a tree that has these splits so far."""
-        sums = np.zeros((len(nodes), self.n_slots + 1), complex)
-        reached = _route(splits, nodes, len(self.weights), self._test)
+        sums = np.zeros((len(nodes), self.firsts[-1] + 1), complex)
         for node, histogram in zip(nodes, sums):
-            columns = [self.residuals, self.weights, *self.codes]
-            residuals, weights, *codes = columns if node == 1 else (column.take(reached[node]) for column in columns)
-            values, by_code = residuals.astype(complex), np.zeros(self.starts[-1], complex)
-            values.imag = weights
-            for start, code in zip(self.starts, codes):
-                np.add.at(by_code[start:], code.astype(np.intp), values)
-            np.add.at(histogram, self.slots.astype(np.intp), by_code.take(self.cells))
+            if node == 1:
+                by_code = self.totals
+            elif len(rows := _numbered(self._rows(splits, node))):
+                values = self.residuals.take(rows).astype(complex)
+                values.imag = self.weights.take(rows)
+                by_code = self._by_code(rows, values)
+            else:
+                continue
+            histogram[self.slots] = np.add.reduceat(by_code.take(self.cells), self.bounds)
             histogram[-1] = by_code[: self.starts[1]].sum()
-        return sums
+        sums[:, self.commonest] = sums[:, -1:] - np.add.reduceat(sums, self.firsts, axis=1)[:, :-1]
+        return np.delete(sums, self.firsts[:-1], axis=1)
 
     def less(self, tree: Tree) -> "Block":
         """The block with what the tree leaves unexplained."""
-        return self._replace(residuals=self.residuals - self.weights * tree.predict(len(self.weights), self._test))
+        rows = [self._rows(tree.splits, leaf) for leaf in tree.leaves]
+        self.reached.clear()
+        values, largest = np.array([*tree.leaves.values()]), np.argmax([*map(_count, rows)])
+        rows[largest] = np.empty(0, np.intp)
+        rows = [*map(_numbered, rows)]
+        others, usual = np.concatenate(rows), values[largest]
+        extra = np.repeat(values - usual, [*map(len, rows)]) * self.weights.take(others)
+        residuals = self.weights * -usual
+        residuals += self.residuals
+        np.subtract.at(residuals, others, extra)
+        totals = self.totals - (usual * self.totals.imag + self._by_code(others, extra))
+        return self._replace(residuals=residuals, totals=totals, reached={})
+
+    def _by_code(self, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.starts[-1], values.dtype)
+        for start, code in zip(self.starts, self.codes):
+            np.add.at(sums[start:], code.take(rows).astype(np.intp), values)
+        return sums
 
-    def _test(self, split: Split, rows: np.ndarray) -> np.ndarray:
-        code, bins = self.lookups[split[0]]
-        return goes_right(split, bins).take(self.codes[code].take(rows))
+    def _rows(self, splits: dict[int, Split], node: int) -> np.ndarray:
+        if node == 1:
+            return np.ones(len(self.weights), bool)
+        if node not in self.reached:
+            split, own = splits[node // 2], self._rows(splits, node // 2)
+            home, bins = self.lookups[split[0]]
+            is_right, code = goes_right(split, bins), self.codes[home]
+            if own.dtype == bool:
+                right = is_right.take(code) & own
+                sides = [one if _count(one) > MASK_SHARE * len(own) else _numbered(one) for one in (own ^ right, right)]
+            else:
+                right = is_right.take(code.take(own))
+                sides = [own.compress(~right), own.compress(right)]
+            self.reached.pop(node // 2, None)
+            self.reached[node & ~1], self.reached[node | 1] = sides
+        return self.reached[node]
 
 
 class Booster:
@@ -157,17 +204,20 @@ class Booster:
         (start, end), kind = self._starts[at : at + 2], self._bins[at].kind
         chosen = int(slot - start + 1)
         if kind == NOMINAL:
+            is_right = np.zeros(end - start + 1, bool)
+            is_right[order[slot:end] - start + 1] = True
             # An unseen value follows the larger set of levels.
-            chosen = (order[slot:end] - start + 1).tolist() + [0] * int(slot - start <= (end - start) // 2)
+            is_right[0] = slot - start <= (end - start) // 2
+            chosen = np.packbits(is_right).tobytes().hex()
         return (at, [chosen] if kind == INDICATORS else chosen), complex(*left[:, slot]), complex(*right[:, slot])
 
 
-def pack(bins: Sequence[Bins], columns: Sequence[np.ndarray], weights: np.ndarray, residuals: np.ndarray) -> Block:
-    """A block from each input's bins. An input joins the code that it adds the fewest values to, or starts its own."""
-    limit, codes, sizes, homes = max(len(weights) // ROWS_PER_CODE, 256), [], [], []
-    for column in columns:
-        span, home, growth, joined = int(column.max()) + 1, len(codes), np.inf, column.astype(np.intp)
-        for at in sorted(range(len(codes)), key=lambda at: at != homes[-1]):
+def pack(bins: Sequence[Bins], groups: Sequence[Group], weights: np.ndarray, residuals: np.ndarray) -> Block:
+    """A block from all inputs' bins. A group joins the code that it adds the fewest values to, or starts its own."""
+    limit, codes, sizes, homes = max(len(weights) // ROWS_PER_CODE, 256), [], [], {}
+    for place, (column, table) in sorted(enumerate(groups), key=lambda group: -group[1][1].shape[1]):
+        span, home, growth, joined = len(table), len(codes), np.inf, column.astype(np.intp)
+        for at in reversed(range(len(codes))):
             if growth > 1 and max(sizes[at], span) <= limit:
                 pairs = codes[at] * span + column
                 size = np.count_nonzero(np.bincount(pairs))
@@ -176,33 +226,44 @@ def pack(bins: Sequence[Bins], columns: Sequence[np.ndarray], weights: np.ndarra
         if growth > 1:
             ranks = np.cumsum(np.bincount(joined) > 0) - 1
             codes[home : home + 1], sizes[home : home + 1] = [ranks[joined]], [int(ranks[-1]) + 1]
-        homes.append(home)
+        homes[place] = home
 
     starts, examples = np.cumsum([0, *sizes]), [np.empty(size, np.intp) for size in sizes]
     for code, example in zip(codes, examples):
         example[code] = np.arange(len(code))
-    lookups = [(home, column[examples[home]]) for home, column in zip(homes, columns)]
-    firsts = np.cumsum([0, *(len(own.points) for own in bins)])
-    cells = np.concatenate([starts[home] + np.flatnonzero(own) for home, own in lookups])
-    slots = np.concatenate([first - 1 + own[own > 0].astype(np.intp) for first, (_, own) in zip(firsts, lookups)])
-    cells, slots, weights, *codes = map(_narrow, [cells, slots, weights, *codes])
-    return Block(codes, lookups, starts, cells, slots, int(firsts[-1]), weights, residuals)
+    lookups = []
+    for place, (column, table) in enumerate(groups):
+        lookups += [(homes[place], _narrow(own)) for own in table[column[examples[homes[place]]]].T]
+    firsts = np.cumsum([0, *(len(own.points) + 1 for own in bins)])
+    cells, slots, commonest = [], [], []
+    for first, (home, own) in zip(firsts, lookups):
+        commonest.append(first + np.bincount(own).argmax())
+        counted = np.flatnonzero(first + own != commonest[-1])
+        cells.append(starts[home] + counted)
+        slots.append(first + own[counted])
+    cells, slots, commonest = np.concatenate(cells), np.concatenate(slots), np.array(commonest)
+    by_slot = np.argsort(slots, kind="stable")
+    slots, bounds = np.unique(slots[by_slot], return_index=True)
+    totals = np.concatenate([np.bincount(code, residuals) + 1j * np.bincount(code, weights) for code in codes])
+    cells, weights, *codes = map(_narrow, [cells[by_slot], weights, *codes])
+    return Block(codes, lookups, starts, cells, slots, bounds, firsts, commonest, weights, residuals, totals, {})
 
 
 def goes_right(split: Split, bins: np.ndarray) -> np.ndarray:
     """Which of these bins of its input the split sends right."""
-    return bins >= split[1] if isinstance(split[1], int) else np.isin(bins, split[1])
-
-
-def _route(splits: dict[int, Split], nodes: Collection[int], n_rows: int, test: Callable) -> dict[int, np.ndarray]:
-    """The rows of each of the nodes, none of which lies below another."""
-    rows, on_the_way = {1: np.arange(n_rows)}, {node >> up for node in nodes for up in range(node.bit_length() - 1)}
-    for parent in sorted({node // 2 for node in on_the_way}):
-        own = rows.pop(parent)
-        right = test(splits[parent], own)
-        for child in on_the_way & {2 * parent, 2 * parent + 1}:
-            rows[child] = own.compress(right if child % 2 else ~right)
-    return rows
+    if isinstance(chosen := split[1], str):
+        return np.unpackbits(np.frombuffer(bytes.fromhex(chosen), np.uint8)).view(bool).take(bins)
+    if isinstance(chosen, int):
+        return bins >= chosen
+    return bins == chosen[0] if len(chosen) == 1 else np.isin(bins, chosen)
+
+
+def _count(rows: np.ndarray) -> int:
+    return np.count_nonzero(rows) if rows.dtype == bool else len(rows)
+
+
+def _numbered(rows: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(rows) if rows.dtype == bool else rows
 
 
 def _narrow(numbers: np.ndarray) -> np.ndarray:

@@ -5,10 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from shelfcast import BoostedTrees, Experiment, FeatureSet
 from shelfcast.models import boosting, histograms
 from shelfcast.models import forecaster as fitting
+from shelfcast.models.encoding import ENCODED, PART, PARTS, InputEncoding
 from shelfcast.models.forecaster import fit_forecaster
 from shelfcast.models.storage import StoredForecaster, store_forecaster
 from shelfcast.operators.features import FeatureTable
@@ -64,3 +66,31 @@ def test_a_small_table_needs_no_job_for_each_of_many_trees(spark, features):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("hundred trees")) < BoostedTrees.trees
+
+
+def test_carried_sums_equal_a_fresh_count_and_spare_the_largest_leaf(monkeypatch):
+    rng, bins = np.random.default_rng(5), [histograms.Bins(histograms.ORDERED, [0.5, 1.5, 2.5])] * 3
+    own, names, terms = rng.integers(4, size=900), rng.integers(7, size=900), rng.integers(4, size=(7, 2))
+    weights, residuals = rng.integers(1, 4, size=900), rng.integers(-99, 99, size=900).astype(float)
+    block = histograms.pack(bins, [(own, np.arange(4)[:, None]), (names, terms)], weights, residuals)
+    visited, by_code = [], histograms.Block._by_code
+    monkeypatch.setattr(histograms.Block, "_by_code", lambda *args: visited.append(len(args[1])) or by_code(*args))
+    (found,) = block.less(histograms.Tree({1: (0, 3)}, {2: 5.0, 3: -7.0})).histograms({}, [1])
+    sums = residuals - weights * np.where(own >= 3, -7, 5) + 1j * weights
+    expected = [sums[column == value].sum() for column in (own, *terms[names].T) for value in (1, 2, 3)]
+    assert found.tolist() == [*expected, sums.sum()] and visited == [(own >= 3).sum()]
+
+
+@pytest.mark.parametrize("kind", ["level_means", "nominal", "one_hot"])
+def test_terms_counted_by_name_weigh_as_if_counted_by_row(features, kind):
+    examples = features.examples(FOLD).where("price > 1.5").withColumn(PART, F.col("lag") % PARTS)
+    encoding = InputEncoding.fit(features, examples, ["shop_id", "mall"], kind, 1.0)
+    cells = encoding.transform(examples, features.name_tables).select(F.posexplode(ENCODED), "weight")
+    assert_rows(encoding.value_weights(examples, features.name_tables), cells.groupBy(1, 2).sum("weight").collect())
+
+
+def test_a_split_of_many_levels_takes_a_bit_for_each():
+    levels, bins = np.arange(1, 4001), [histograms.Bins(histograms.NOMINAL, list(range(4000)))]
+    block = histograms.pack(bins, [(levels, np.arange(4001)[:, None])], np.ones(4000, int), 8.0 * (levels % 2))
+    (tree,) = histograms.Booster(bins, 1, 0.1, 1, 1).fit(block, histograms.Block.histograms, histograms.Block.less)
+    assert tree.predict(lambda _: levels).tolist() == (8 * (levels % 2)).tolist() and len(repr(tree)) < 1100
