@@ -5,7 +5,7 @@ still open at the end of a partition are, to be merged with those of a bounded n
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import count, islice
 from operator import attrgetter
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.arrays import SLICE_BYTES, release_memory, text_slices
+from shelfcast.llm.arrays import SLICE_BYTES, find, hash_spans, release_memory, text_bytes, text_slices
 from shelfcast.llm.corpus import id_and_text, prefer_small_batches
 from shelfcast.llm.pretokens import SharedTokenizer
 from shelfcast.scratch import materialize
@@ -112,6 +112,39 @@ class Packer:
             yield window
 
 
+class KnownPreTokens:
+    """The `ids` of the pre-tokens met so far. A sorted hash finds each one, and its text confirms it.
+
+    Only the pre-tokens that are looked for get hashed. Arrow's `index_in` would hash all known ones on every call.
+    """
+
+    def __init__(self) -> None:
+        self.ids, self._texts = pa.array([], pa.list_(pa.uint32())), pa.array([], pa.string())
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self.ids, self._texts, self._hashes, self._places))
+
+    def places_of(self, pre_tokens: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> np.ndarray:
+        """The place in `ids` of each of some distinct pre-tokens. The new ones are encoded and added."""
+        data, offsets = text_bytes(pre_tokens)
+        hashes = hash_spans(data, offsets[:-1], np.diff(offsets))
+        by_hash, places = np.argsort(hashes), np.full(len(hashes), -1)
+        found = find(self._hashes, hashes[by_hash])
+        met, candidates = by_hash[found >= 0], self._places[found[found >= 0]]
+        is_same = pc.equal(self._texts.take(candidates), pre_tokens.take(met)).to_numpy(False)
+        places[met[is_same]] = candidates[is_same]
+
+        new, added = pre_tokens.filter(places < 0), by_hash[places[by_hash] < 0]
+        places[places < 0] = len(self._texts) + np.arange(len(new))
+        at = np.searchsorted(self._hashes, hashes[added])
+        self._hashes = np.insert(self._hashes, at, hashes[added])
+        self._places = np.insert(self._places, at, places[added])
+        self._texts, self.ids = pa.concat_arrays([self._texts, new]), pa.concat_arrays([self.ids, encode(new)])
+        return places
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packer: Packer = Packer()) -> DataFrame:
     """Encode each text with a `tokenizers` JSON file, append `end_id`, and pack all ids into sequences.
 
@@ -153,20 +186,14 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
 
 def encode_documents(batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, end_id: int) -> Iterator[Piece]:
     """Each row's ids as one piece. The tokenizer sees only pre-tokens that the task has not met lately."""
-    loaded = tokenizer.load()
-    known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+    loaded, known = tokenizer.load(), KnownPreTokens()
     for batch in text_slices(batches, 2 * SLICE_BYTES):
-        if known.nbytes + known_ids.nbytes > REMEMBERED_BYTES:
-            known, known_ids = known[:0], known_ids[:0]
+        if known.nbytes > REMEMBERED_BYTES:
+            known = KnownPreTokens()
         release_memory()
         texts = tokenizer.pre_tokenize(batch["text"])
-        places = pc.index_in(texts.distinct, known).fill_null(-1).to_numpy().copy()
-        new = texts.distinct.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new))
-        known = pa.concat_arrays([known, new])
-        known_ids = pa.concat_arrays([known_ids, tokenizer.encode_each(loaded, new)])
-
-        encoded = known_ids.take(places[texts.indexes])
+        places = known.places_of(texts.distinct, lambda new: tokenizer.encode_each(loaded, new))
+        encoded = known.ids.take(places[texts.indexes])
         ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()[texts.offsets].tolist()
         for doc_id, start, end in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):
             yield Piece(doc_id, 0, end - start + 1, np.append(ids[start:end], np.uint32(end_id)))

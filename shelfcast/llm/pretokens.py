@@ -19,8 +19,13 @@ _ENCODED_BYTES_AT_ONCE = 1 << 12
 # A word of common lower-case Latin or Cyrillic letters is one pre-token, and no normaliser changes it.
 _PLAIN_WORD = "^ ?[a-zß-öø-ÿа-я]+$"
 
+# Without a normaliser, the same goes for a word with capitals.
+_CASED_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+
 # A byte-level vocabulary spells the bytes that are not printable in Latin-1 with the characters from U+0100 on.
-_BYTE_SPELLING = {byte: 0x100 + at for at, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = np.arange(0x100, dtype="<u2")
+_BYTE_SPELLING[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
 
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -96,11 +101,13 @@ class SharedTokenizer:
 
     def encode_each(self, loaded: Tokenizer, pre_tokens: pa.Array) -> pa.Array:
         """The list of ids of each pre-token. Plain words go straight to the tokenizer's model, which is far faster."""
-        is_plain = pc.match_substring_regex(pre_tokens, _PLAIN_WORD).to_numpy(False) & self.splits_at_words
+        plain = _PLAIN_WORD if loaded.normalizer else _CASED_WORD
+        is_plain = pc.match_substring_regex(pre_tokens, plain).to_numpy(False) & self.splits_at_words
         words = pre_tokens.filter(is_plain)
         joined = "|".join((pc.ascii_ltrim(words, " ") if self.drops_spaces else words).to_pylist())
         ids, sizes, tokenize = [], [], loaded.model.tokenize
-        for word in joined.encode().decode("latin-1").translate(_BYTE_SPELLING).split("|")[: len(words)]:
+        spelled = _BYTE_SPELLING.take(np.frombuffer(joined.encode(), np.uint8)).tobytes().decode("utf-16-le")
+        for word in spelled.split("|")[: len(words)]:
             pieces = tokenize(word)
             ids += [piece.id for piece in pieces]
             sizes.append(len(pieces))

@@ -114,3 +114,19 @@ def test_empty_tables_and_repeated_rows(spark):
     assert_rows(count_tokens(table(spark, [(1, None)]), path), [(1, 0, 0)])
     (sequence,) = pack_documents(table(spark, [(1, None)] * 4), path, 9).collect()
     assert np.frombuffer(sequence.ids, "<u4").tolist() == [9] * 4
+
+
+@pytest.mark.parametrize("collide", [False, True], ids=["distinct_hashes", "equal_hashes"])
+def test_known_pre_tokens_are_not_hashed_again_and_never_confused(spark, monkeypatch, collide):
+    hashed, hash_spans = [], packing.hash_spans
+
+    def counted(data, starts, lengths):
+        hashed.append(len(starts))
+        return hash_spans(data, starts, lengths) * np.uint64(not collide)
+
+    monkeypatch.setattr(packing, "hash_spans", counted)
+    texts = ["one Two ÉTÉ Жук four", None, "one five Two", "one"]
+    tokenizer = SharedTokenizer.from_file(spark, tokenizer_file(jobs.PACKING_TOKENIZER))
+    batches = (pa.record_batch({"doc_id": [1], "text": pa.array([text], pa.string())}) for text in texts)
+    found = [piece.ids[:-1].tolist() for piece in packing.encode_documents(batches, tokenizer, 0)]
+    assert found == encoded(jobs.PACKING_TOKENIZER, texts) and hashed == [5, 0, 3, 1]
