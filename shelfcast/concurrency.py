@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,12 +13,19 @@ MAX_CONCURRENT_JOBS = 16
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_sharers = ContextVar("sharers", default=1)
+
 
 def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int | None = None
 ) -> list[Result]:
-    """`job(item)` for each item, in order. The first failure is raised, and jobs not yet started are dropped."""
-    pool = ThreadPoolExecutor(at_once)
+    """`job(item)` for each item, in order. The first failure is raised, and jobs not yet started are dropped.
+
+    Heavy jobs state how many run `at_once`, and each then has that part of the caller's `share_of_cores`.
+    """
+    items = list(items)
+    sharers = _sharers.get() * min(at_once or 1, len(items))
+    pool = ThreadPoolExecutor(at_once or MAX_CONCURRENT_JOBS, initializer=_sharers.set, initargs=(sharers,))
     try:
         # Each job gets its own copy of the caller's job group and scheduler pool.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
@@ -29,3 +37,8 @@ def map_concurrently(
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """The results of jobs that take no arguments."""
     return map_concurrently(spark, lambda job: job(), jobs)
+
+
+def share_of_cores(spark: SparkSession) -> int:
+    """How many cores the calling job can hold for long without keeping those beside it waiting."""
+    return max(spark.sparkContext.defaultParallelism // _sharers.get(), 1)

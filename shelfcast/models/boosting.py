@@ -1,8 +1,11 @@
-"""Gradient boosting over cached blocks of packed rows, for fits that are too much work for Spark ML's trees.
+"""Gradient boosting over blocks of packed rows, for fits that are too much work for Spark ML's trees.
 
 Spark ML keeps four bytes for every input or indicator of a row, and visits them all at each level of each tree. Here a
-row takes about thirty bytes in all. Tasks sum their blocks' histograms, and only those reach the driver. Split points,
-gains and leaf sizes follow Spark ML's rules, so the trees are the same, except where two splits are equally good.
+row takes about fifty bytes in all. Tasks sum their blocks' histograms, and only those leave them. Split points, gains
+and leaf sizes follow Spark ML's rules, so the trees are the same, except where two splits are equally good.
+
+If all tasks can run at once, they keep their blocks and grow the trees in lockstep. Otherwise the blocks are cached,
+and each level of each tree is a job.
 """
 
 import json
@@ -20,21 +23,26 @@ from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import share_of_cores
 from shelfcast.models.encoding import ENCODED, InputEncoding, InputRun
 from shelfcast.models.histograms import INDICATORS, NOMINAL, ORDERED, Bins, Block, Booster, Group, Tree, pack
+from shelfcast.models.lockstep import Total, lockstep_slots, run_in_lockstep
 from shelfcast.scratch import materialize, shared_folder
 from shelfcast.settings import BoostedTrees
 
-BLOCK_ROWS = 1 << 18
+BLOCK_ROWS = 1 << 19
 BLOCK_CELLS = 1 << 25
 """A task packs so many rows at a time, or fewer if they would have more inputs than this in all."""
 
 TASK_ROWS, MAX_TASK_ROWS = 1 << 21, 1 << 23
 """No task holds more rows than the larger size. Rows that need several tasks use idle cores, down to the smaller."""
 
+LOCKSTEP_ROWS = 1 << 18
+"""Tasks in lockstep cost no job for each level, so idle cores are worth using down to so many rows."""
+
 CHECKPOINT_TREES = 25
 
 # Blocks are bytes to the JVM, which need no serializing again.
@@ -75,8 +83,8 @@ def fit_packed_trees(
     largest_sum: float,
 ) -> PackedTreesModel:
     """Fit the `y` of examples with a `weight` from the inputs of `runs`. `largest_sum` bounds any weighted sum of y."""
-    cores, needed = examples.sparkSession.sparkContext.defaultParallelism, math.ceil(n_examples / MAX_TASK_ROWS)
-    tasks = needed if needed == 1 else max(min(math.ceil(n_examples / TASK_ROWS), cores), needed)
+    spark, slots = examples.sparkSession, lockstep_slots(examples.sparkSession)
+    tasks = _count_tasks(spark, n_examples, slots)
     booster = Booster(bins, settings.trees, settings.learning_rate, settings.max_depth, settings.min_leaf_rows)
     unit = 2.0 ** (math.frexp(largest_sum)[1] - 52)
 
@@ -84,18 +92,25 @@ def fit_packed_trees(
         return sum(Block(*block).histograms(splits, nodes) for block in blocks)
 
     def reduced(blocks: Iterable[tuple], tree: Tree) -> Iterator[tuple]:
-        return (tuple(Block(*block).less(tree)) for block in blocks)
+        return (tuple(Block(*block).less(tree)._replace(columns={})) for block in blocks)
 
-    def fit_in_place(blocks: Iterable[tuple]) -> Iterator[tuple]:
-        return map(tuple, booster.fit(list(blocks), summed, lambda blocks, tree: list(reduced(blocks, tree))))
+    def fit_in_place(blocks: Iterable[tuple], total: Total = lambda sums: sums) -> Iterator[tuple]:
+        trees = booster.fit(
+            [Block(*block) for block in blocks],
+            lambda held, splits, nodes: total(summed(held, splits, nodes)),
+            lambda held, tree: [block.less(tree) for block in held],
+        )
+        return map(tuple, trees)
 
     dealt = packed_blocks(examples, runs, bins, unit).repartitionById(tasks, (F.col("turn") % tasks).cast("int"))
     blocks = dealt.rdd.map(lambda row: pickle.loads(row["block"]))
     if tasks == 1:
         # A lone partition has no other to add its histograms to, and so needs no job for each level.
         return PackedTreesModel.of(bins, blocks.mapPartitions(fit_in_place).collect(), unit)
+    if tasks <= slots:
+        return PackedTreesModel.of(bins, run_in_lockstep(spark, blocks, fit_in_place), unit)
 
-    shared_folder(examples.sparkSession)
+    shared_folder(spark)
     cached, n_trees = [blocks.persist(_CACHED)], 0
 
     def histograms(blocks: RDD, splits: dict, nodes: list[int]) -> np.ndarray:
@@ -120,6 +135,15 @@ def fit_packed_trees(
             rows.unpersist()
 
 
+def _count_tasks(spark: SparkSession, n_examples: int, slots: int) -> int:
+    """A fit keeps to its share of the cores. Fits that are too large for theirs take turns at all of them."""
+    needed, cores = math.ceil(n_examples / MAX_TASK_ROWS), spark.sparkContext.defaultParallelism
+    if needed > slots:
+        return needed if needed == 1 else max(min(math.ceil(n_examples / TASK_ROWS), cores), needed)
+    share = share_of_cores(spark) if needed <= share_of_cores(spark) else slots
+    return max(min(math.ceil(n_examples / LOCKSTEP_ROWS), share, slots), needed)
+
+
 def packed_blocks(examples: DataFrame, runs: Sequence[InputRun], bins: Sequence[Bins], unit: float) -> DataFrame:
     """The examples, packed where they are read, as a `block` and its `turn` in being dealt out.
 
