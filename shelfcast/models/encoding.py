@@ -66,7 +66,7 @@ class InputRun(NamedTuple):
         if self.table is None:
             return rows, self.numbers
         rows, numbers = self.attach(rows, self.numbers)
-        return rows, F.coalesce(numbers, F.expr(f"array({', '.join(map(_double, self.fallbacks))})"))
+        return rows, F.coalesce(numbers, F.expr(_array(self.fallbacks)))
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ class InputEncoding:
                 # An id without a name has null terms, and a tree accepts no training value that is not a level.
                 sources.append(by_id.join(table, key, "left" if kind == "nominal" else "inner").drop(key))
         occurrences = stack(_long_form(rows, columns, with_nulls=kind != "one_hot") for rows in sources)
-        by_level = occurrences.groupBy("input", "level")
+        by_level = occurrences.groupBy("at", "level")
 
         def mean_without(part: int) -> Column:
             y, weight = (total(F.when(F.col(PART) != part, F.col(column))) for column in ("y", "weight"))
@@ -107,6 +107,7 @@ class InputEncoding:
             return F.round((y + PRIOR_ROWS * overall_mean) / (weight + PRIOR_ROWS), 8)
 
         levels = by_level.agg(F.array(*map(mean_without, range(PARTS + 1))).alias("numbers"))
+        levels = levels.select(F.lit(columns).cast("array<string>")[F.col("at")].alias("input"), "level", "numbers")
         if kind != "level_means":
             # Every task of the learner will hold all levels, so one task can number an input's.
             index = F.row_number().over(Window.partitionBy("input").orderBy("level")) - 1.0
@@ -197,12 +198,14 @@ class InputEncoding:
         return F.size(F.filter(ENCODED, lambda number, at: number == unseen[at]))
 
     @cached_property
-    def _constants(self) -> dict[str, str]:
-        """For each input with few levels, their numbers as an SQL map."""
+    def _constants(self) -> dict[str, tuple[str, str]]:
+        """For each input with few levels, two SQL arrays: its levels, and by part its fallback and then their numbers."""
         few, entries = [column for column, size in self.sizes.items() if size <= FEW_LEVELS], {}
         for column, level, numbers in self.levels.where(F.col("input").isin(few)).collect():
-            entries.setdefault(column, []).append(f"{level}L, array({', '.join(f'{one!r}D' for one in numbers)})")
-        return {column: f"map({', '.join(listed)})" for column, listed in entries.items()}
+            levels, by_part = entries.setdefault(column, ([], [self._fallback(column)] * (PARTS + 1)))
+            levels.append(level)
+            by_part += numbers
+        return {column: (_array(levels, "bigint"), _array(by_part)) for column, (levels, by_part) in entries.items()}
 
     @cached_property
     def _null_indexes(self) -> dict[str, float]:
@@ -220,19 +223,22 @@ class InputEncoding:
     def _numbers(self, rows: DataFrame, places: range) -> tuple[DataFrame, Column]:
         """The rows with the joins that they need, and the array of some inputs' numbers.
 
-        The array is one SQL text, since building hundreds of columns one by one takes the session seconds.
+        The array is one SQL text, since building hundreds of columns one by one takes the session seconds. Learned
+        numbers stand only in arrays, which Spark keeps out of generated code, so all folds run the same compiled code.
         """
         numbers = []
         for at, column in zip(places, self.inputs[places.start :]):
             if column not in self.sizes:
-                number = f"try_cast({quoted(column)} AS double)"
+                number = f"coalesce(try_cast({quoted(column)} AS double), {self._fallback(column)}D)"
             elif column in self._constants:
-                number = f"{self._constants[column]}[xxhash64({quoted(column)})][{PART}]"
+                levels, by_part = self._constants[column]
+                place = f"map_from_arrays({levels}, sequence(1, size({levels})))[xxhash64({quoted(column)})]"
+                number = f"{by_part}[coalesce({place}, 0) * {PARTS + 1} + {PART}]"
             else:
                 levels = self.levels.where(F.col("input") == column).drop("input").toDF(f"_level{at}", f"_numbers{at}")
                 rows = rows.join(levels, F.xxhash64(column) == F.col(f"_level{at}"), "left")
-                number = f"_numbers{at}[{PART}]"
-            numbers.append(f"coalesce({number}, {_double(self._fallback(column))})")
+                number = f"coalesce(_numbers{at}, {_array([self._fallback(column)] * (PARTS + 1))})[{PART}]"
+            numbers.append(number)
         return rows, F.expr(f"array({', '.join(numbers)})")
 
     def _fallback(self, column: str) -> float:
@@ -243,15 +249,17 @@ class InputEncoding:
         return self._null_indexes.get(column, float(self.sizes[column]))
 
 
-def _double(number: float) -> str:
-    return f"double('{number}')"
+def _array(numbers: Sequence[float], kind: str = "double") -> str:
+    """A constant array in SQL. As one text, it costs the planner the same whatever its length."""
+    return f"cast(split('{','.join(map(repr, numbers))}', ',') AS array<{kind}>)"
 
 
 def _long_form(rows: DataFrame, columns: Sequence[str], with_nulls: bool) -> DataFrame:
-    """A row for each of the `columns` that the rows have, with its value of any type as a 64-bit `level`."""
-    entries = []
-    for column in (column for column in columns if column in rows.columns):
-        value = quoted(column)
-        entries += [F.lit(column), F.expr(f"if({value} IS NOT NULL OR {with_nulls}, xxhash64({value}), NULL)")]
-    levels = F.explode(F.create_map(*entries).cast("map<string, bigint>")).alias("input", "level")
+    """A row for each of the `columns` that the rows have: the place it is `at`, and its value as a 64-bit `level`."""
+    entries = [
+        f"struct({at}, if({quoted(column)} IS NOT NULL OR {with_nulls}, xxhash64({quoted(column)}), NULL))"
+        for at, column in enumerate(columns)
+        if column in rows.columns
+    ]
+    levels = F.inline(F.expr(f"array({', '.join(entries)})").cast("array<struct<at: int, level: bigint>>"))
     return rows.select(PART, "y", "weight", levels).where(F.col("level").isNotNull())

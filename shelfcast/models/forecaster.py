@@ -74,7 +74,7 @@ def fit_forecasters(features: FeatureTable, folds: Sequence[Fold], experiment: E
     examples = features.examples(widest, merged=isinstance(experiment.learner, BoostedTrees))
     parted = examples.withColumn(PART, F.pmod(F.hash(*examples.drop("y", "weight").columns), F.lit(PARTS)))
 
-    with temporary_table(parted) as stored:
+    with temporary_table(parted.withColumn("order", F.xxhash64(*parted.drop("y").columns))) as stored:
         fitted = map_concurrently(
             stored.sparkSession,
             lambda fold: _fit(features, stored.where(in_training(fold)), experiment),
@@ -141,10 +141,10 @@ def _fit(features: FeatureTable, examples: DataFrame, experiment: Experiment) ->
     if not train_rows:
         return untrained
 
-    ordered, learner = examples.withColumn("order", F.xxhash64(*examples.drop("y").columns)), experiment.learner
+    learner = experiment.learner
 
     def vectors(slicer: VectorSlicer | None = None) -> DataFrame:
-        encoded = untrained.encode(ordered).select(ENCODED, F.col("y").alias("label"), "weight", "order")
+        encoded = untrained.encode(examples).select(ENCODED, F.col("y").alias("label"), "weight", "order")
         return _training_vectors(encoded, n_examples, encoding, slicer)
 
     def counted(rows: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def _fit(features: FeatureTable, examples: DataFrame, experiment: Experiment) ->
     if cells * learner.trees * learner.max_depth > LIGHT_FIT_CELLS:
         n_bins = min(max_bins, n_examples)
         fraction = min(n_bins**2 / n_examples, 1.0)
-        sample = split_sample(ordered, fraction, math.ceil(cells / TASK_CELLS), experiment.seed)
+        sample = split_sample(examples, fraction, math.ceil(cells / TASK_CELLS), experiment.seed)
         bins = learn_bins(counted(sample), encoding, n_bins, fraction * train_rows)
         rows, runs = encoding.runs(examples, features.name_tables)
         return replace(untrained, model=fit_packed_trees(rows, runs, bins, learner, n_examples, train_rows * top_y))
