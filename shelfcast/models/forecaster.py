@@ -33,7 +33,7 @@ LIGHT_FIT_CELLS = 1 << 26
 """Up to so many cells times tree levels, Spark ML grows the trees: packing the rows first would not pay."""
 
 CORE_CELLS = 1 << 29
-"""Fits run side by side until they have so many rows times inputs per core. Packed, a cell takes under a byte."""
+"""Fits run side by side until they have so many rows times inputs per core. Packed rows hold no terms of names."""
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,8 @@ def room_for_fits(features: FeatureTable, experiment: Experiment) -> int:
     counts = map(F.approx_count_distinct, columns if experiment.encoding == "one_hot" and not packs else [])
     n_rows, *levels = features.series.agg(F.count("*"), *counts).first()
     capacity = features.series.sparkSession.sparkContext.defaultParallelism * CORE_CELLS // (1 if packs else 8)
-    return min(math.ceil(capacity / max(n_rows * (len(features.inputs) + sum(levels)), 1)), MAX_CONCURRENT_JOBS)
+    held = [name for name in features.inputs if not packs or name in features.series.columns]
+    return min(math.ceil(capacity / max(n_rows * (len(held) + sum(levels)), 1)), MAX_CONCURRENT_JOBS)
 
 
 def in_equal_waves(wanted: int, limit: int) -> int:
