@@ -25,7 +25,7 @@ def walk_forward_backtest(
 ) -> DataFrame:
     """Fit and score a fresh model for each fold, and write the scores and their mean to `backtests/<name>`."""
     folds = experiment.backtest_folds()
-    scores = run_backtest(load_features(spark, data_dir, experiment), folds, experiment)
+    scores = run_backtest(load_features(spark, data_dir, experiment, folds), folds, experiment)
     return publish(score_table(spark, scores), output_folder(spark, output_dir), "backtests", experiment_name)
 
 
@@ -38,7 +38,8 @@ def full_grid_backtest(
 
 def holdout_predictions(spark: SparkSession, data_dir: str, experiment: Experiment = Experiment()) -> DataFrame:
     """Every row of the first holdout with its clipped `actual` units and the model's unclipped `predicted` ones."""
-    fold, features = experiment.first_fold(), load_features(spark, data_dir, experiment)
+    fold = experiment.first_fold()
+    features = load_features(spark, data_dir, experiment, [fold])
     scored = fit_forecaster(features, fold, experiment).predict(features.holdout(fold))
     return scored.select("id", *experiment.series.key, actual_units().alias("actual"), "predicted")
 
@@ -51,7 +52,8 @@ def permutation_importance(
     experiment_name: str = "default",
 ) -> DataFrame:
     """How far each fold's score drops when an input is shuffled. All folds are written to `importances/<name>`."""
-    folds, features = experiment.backtest_folds(), load_features(spark, data_dir, experiment)
+    folds = experiment.backtest_folds()
+    features = load_features(spark, data_dir, experiment, folds)
     importances = importance_table(features, fit_folds(features, folds, experiment), experiment)
     return publish(importances, output_folder(spark, output_dir), "importances", experiment_name)
 
@@ -64,7 +66,8 @@ def final_forecast(
     experiment_name: str = "default",
 ) -> DataFrame:
     """Refit on all training months, write every key's clipped forecast as CSV, and return it read back."""
-    return _forecast(load_features(spark, data_dir, experiment), experiment, output_dir, experiment_name)
+    features = load_features(spark, data_dir, experiment, [experiment.final_fold()])
+    return _forecast(features, experiment, output_dir, experiment_name)
 
 
 def full_grid_forecast(
@@ -80,8 +83,8 @@ def full_grid_forecast(
     """
     if not experiment.features.recency:
         raise ValueError("the sales history of a key is read from its recency, which the experiment leaves out")
-    experiment = replace(experiment, full_grid=True)
-    features, identity = load_features(spark, data_dir, experiment), list(experiment.series.identity)
+    experiment, identity = replace(experiment, full_grid=True), list(experiment.series.identity)
+    features = load_features(spark, data_dir, experiment, [experiment.final_fold()])
     forecast = _forecast(features, experiment, output_dir, experiment_name)
 
     months = F.col("months_since_sale")
