@@ -74,8 +74,8 @@ class InputEncoding:
     """A number for each of the `inputs`; `sizes` counts the levels of those that are categorical.
 
     `levels` has a row for each `input` and `level`, with its `numbers` by part: means or, for the other `kind`s, its
-    index. A value that is no level gets the `overall_mean`, or the index after the last. Null is a level, but has no
-    indicator.
+    index; and the `weight` of its training rows. A value that is no level gets the `overall_mean`, or the index after
+    the last. Null is a level, but has no indicator.
     """
 
     inputs: Sequence[str]
@@ -106,8 +106,9 @@ class InputEncoding:
             # Rounding keeps the order of summation from reaching the model.
             return F.round((y + PRIOR_ROWS * overall_mean) / (weight + PRIOR_ROWS), 8)
 
-        levels = by_level.agg(F.array(*map(mean_without, range(PARTS + 1))).alias("numbers"))
-        levels = levels.select(F.lit(columns).cast("array<string>")[F.col("at")].alias("input"), "level", "numbers")
+        means = F.array(*map(mean_without, range(PARTS + 1)))
+        levels = by_level.agg(means.alias("numbers"), F.sum("weight").alias("weight"))
+        levels = levels.select(F.lit(columns).cast("array<string>")[F.col("at")].alias("input"), *levels.columns[1:])
         if kind != "level_means":
             # Every task of the learner will hold all levels, so one task can number an input's.
             index = F.row_number().over(Window.partitionBy("input").orderBy("level")) - 1.0
@@ -201,7 +202,7 @@ class InputEncoding:
     def _constants(self) -> dict[str, tuple[str, str]]:
         """For each input with few levels, two SQL arrays: its levels, and by part its fallback and then their numbers."""
         few, entries = [column for column, size in self.sizes.items() if size <= FEW_LEVELS], {}
-        for column, level, numbers in self.levels.where(F.col("input").isin(few)).collect():
+        for column, level, numbers in self.levels.where(F.col("input").isin(few)).drop("weight").collect():
             levels, by_part = entries.setdefault(column, ([], [self._fallback(column)] * (PARTS + 1)))
             levels.append(level)
             by_part += numbers
@@ -235,7 +236,8 @@ class InputEncoding:
                 place = f"map_from_arrays({levels}, sequence(1, size({levels})))[xxhash64({quoted(column)})]"
                 number = f"{by_part}[coalesce({place}, 0) * {PARTS + 1} + {PART}]"
             else:
-                levels = self.levels.where(F.col("input") == column).drop("input").toDF(f"_level{at}", f"_numbers{at}")
+                levels = self.levels.where(F.col("input") == column).select("level", "numbers")
+                levels = levels.toDF(f"_level{at}", f"_numbers{at}")
                 rows = rows.join(levels, F.xxhash64(column) == F.col(f"_level{at}"), "left")
                 number = f"coalesce(_numbers{at}, {_array([self._fallback(column)] * (PARTS + 1))})[{PART}]"
             numbers.append(number)

@@ -148,19 +148,16 @@ def _fit(features: FeatureTable, examples: DataFrame, experiment: Experiment) ->
         encoded = untrained.encode(examples).select(ENCODED, F.col("y").alias("label"), "weight", "order")
         return _training_vectors(encoded, n_examples, encoding, slicer)
 
-    def counted(rows: DataFrame) -> DataFrame:
-        return encoding.value_weights(rows, features.name_tables)
-
     if not isinstance(learner, BoostedTrees):
         return replace(untrained, model=learner.fit(vectors()))
 
-    slicer = _possible_splits(counted(examples), encoding, learner.min_leaf_rows) if encoding.one_hot else None
+    slicer = _possible_splits(encoding.levels, encoding, learner.min_leaf_rows) if encoding.one_hot else None
     cells, max_bins = _cells(n_examples, encoding, slicer), max([MAX_BINS, *encoding.arities.values()])
     if cells * learner.trees * learner.max_depth > LIGHT_FIT_CELLS:
         n_bins = min(max_bins, n_examples)
         fraction = min(n_bins**2 / n_examples, 1.0)
         sample = split_sample(examples, fraction, math.ceil(cells / TASK_CELLS), experiment.seed)
-        bins = learn_bins(counted(sample), encoding, n_bins, fraction * train_rows)
+        bins = learn_bins(encoding.value_weights(sample, features.name_tables), encoding, n_bins, fraction * train_rows)
         rows, runs = encoding.runs(examples, features.name_tables)
         return replace(untrained, model=fit_packed_trees(rows, runs, bins, learner, n_examples, train_rows * top_y))
 
@@ -190,18 +187,16 @@ def _training_vectors(
     return checkpointed(slicer.transform(vectors).drop(VECTOR) if slicer else vectors)
 
 
-def _possible_splits(counts: DataFrame, encoding: InputEncoding, min_leaf_rows: int) -> VectorSlicer:
+def _possible_splits(levels: DataFrame, encoding: InputEncoding, min_leaf_rows: int) -> VectorSlicer:
     """Spare the trees testing, at every node, splits that their own leaf size forbids. The trees come out the same.
 
     An indicator that is set in fewer training rows than a leaf needs would leave one side of any split too small.
     """
     sizes = [encoding.sizes.get(name, 0) for name in encoding.inputs]
     first_indicator = encoding.width - encoding.n_levels
-    at, index, starts = F.col("at"), F.col("value"), list(accumulate(sizes, initial=first_indicator))
-    hot = counts.where((index >= 0) & (index < F.lit(sizes)[at]))
-    slots = hot.groupBy((F.lit(starts)[at] + index).cast("int").alias("slot"))
-    common = slots.agg(F.sum("weight").alias("rows")).where(F.col("rows") >= min_leaf_rows)
-    possible = [*range(first_indicator), *sorted(slot for slot, _ in common.collect())]
+    starts = dict(zip(encoding.inputs, accumulate(sizes, initial=first_indicator)))
+    common = levels.where(F.col("weight") >= min_leaf_rows).select("input", F.col("numbers")[0].cast("int"))
+    possible = [*range(first_indicator), *sorted(starts[name] + index for name, index in common.collect())]
     return VectorSlicer(inputCol=VECTOR, outputCol="splittable", indices=possible or [0])
 
 
