@@ -5,11 +5,11 @@ from dataclasses import replace
 import pytest
 
 from shelfcast import BoostedTrees, Experiment
-from shelfcast.models import encoding
+from shelfcast.models import boosting, encoding
 from shelfcast.models import forecaster as fitting
 from shelfcast.operators.features import FeatureTable
 from shelfcast.settings import Fold
-from tests.support import stop_at_call
+from tests.support import plan_of, stop_at_call
 
 FOLD = Fold(1, "201401", "201404", "201405")
 FEW_TREES = Experiment(learner=BoostedTrees(trees=3, max_depth=3))
@@ -33,3 +33,16 @@ def test_rare_indicators_are_found_without_another_pass_over_the_rows(features):
         fitted = fitting.fit_forecaster(features, FOLD, replace(FEW_TREES, encoding="one_hot"))
     (rare,) = fitted.encoding.levels.where("level = xxhash64(9L)").selectExpr("int(numbers[0])").first()
     assert fitted.model.stages[0].getIndices() == [slot for slot in range(9) if slot != 2 + rare]
+
+
+@pytest.mark.parametrize("kind", ["level_means", "nominal", "one_hot"])
+def test_levels_that_tasks_look_up_give_the_trees_of_joined_ones(features, monkeypatch, kind):
+    packed, pack = [], boosting.packed_blocks
+    monkeypatch.setattr(boosting, "packed_blocks", lambda *args: packed.append(pack(*args)) or packed[-1])
+    monkeypatch.setattr(fitting, "LIGHT_FIT_CELLS", 0)
+    monkeypatch.setattr(encoding, "FEW_LEVELS", 0)
+    held = fitting.fit_forecaster(features, FOLD, replace(FEW_TREES, encoding=kind)).model
+    assert "_numbers" not in plan_of(packed[0])
+    monkeypatch.setattr(encoding, "TASK_LEVELS", 0)
+    joined = fitting.fit_forecaster(features, FOLD, replace(FEW_TREES, encoding=kind)).model
+    assert "_numbers" in plan_of(packed[1]) and held.getOrDefault("forest") == joined.getOrDefault("forest")
