@@ -5,7 +5,8 @@ binned once, and reach its rows as a few bytes that no task has to take apart ro
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -105,3 +106,22 @@ def binning_columns(
             columns.append(F.coalesce(terms, F.lit(as_bytes(run.places, np.array(run.fallbacks))[0])))
             readers.append(TermsReader())
     return rows, [*columns, F.col(PART)], BinReader(readers, bin_type)
+
+
+def with_value_of_bins(
+    rows: DataFrame,
+    encoding: InputEncoding,
+    name_tables: Sequence[DataFrame],
+    bins: Sequence[Bins],
+    name: str,
+    value: Callable[[Callable[[int], np.ndarray]], np.ndarray | float],
+) -> DataFrame:
+    """Add the number that `value` computes for a batch of rows, given a function from an input's place to its bins."""
+    joined, columns, reader = binning_columns(rows, encoding, name_tables, bins)
+
+    @F.arrow_udf("double")
+    def from_bins(*batch: pa.Array) -> pa.Array:
+        inputs = [(own, lines) for lines, table in reader.groups([reader.read(batch)]) for own in table.T]
+        return pa.array(np.zeros(len(batch[0])) + value(cache(lambda at: np.take(*inputs[at]))))
+
+    return joined.select(*rows.columns, from_bins(*columns).alias(name))

@@ -11,7 +11,7 @@ and each level of each tree is a job.
 import json
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import count
 from operator import add
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import share_of_cores
-from shelfcast.models.binning import binning_columns
+from shelfcast.models.binning import binning_columns, with_value_of_bins
 from shelfcast.models.encoding import ENCODED, InputEncoding
 from shelfcast.models.histograms import INDICATORS, NOMINAL, ORDERED, Bins, Block, Booster, Tree, pack
 from shelfcast.models.lockstep import Total, lockstep_slots, run_in_lockstep
@@ -61,19 +61,27 @@ class PackedTreesModel(Transformer, DefaultParamsReadable, DefaultParamsWritable
         model.set(model.forest, json.dumps([bins, [[sorted(part.items()) for part in tree] for tree in trees], unit]))
         return model
 
+    def with_prediction(self, rows: DataFrame, encoding: InputEncoding, name_tables: Sequence[DataFrame]) -> DataFrame:
+        """`transform` for rows that are not encoded, which spares building an array of all inputs for each."""
+        bins, predict = self._predictor()
+        return with_value_of_bins(rows, encoding, name_tables, bins, "prediction", predict)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        bins, trees, unit = json.loads(self.getOrDefault(self.forest))
+        bins, from_bins = self._predictor()
 
         @F.arrow_udf("double")
         def predict(encoded: pa.Array) -> pa.Array:
             inputs = encoded.flatten().to_numpy().reshape(len(encoded), len(bins))
-            column, total = cache(lambda at: Bins(*bins[at]).of(inputs[:, at])), np.zeros(len(encoded))
-            for parts in trees:
-                total += Tree(*map(dict, parts)).predict(column)
-            return pa.array(total * unit)
+            return pa.array(np.zeros(len(encoded)) + from_bins(cache(lambda at: bins[at].of(inputs[:, at]))))
 
         return dataset.withColumn("prediction", predict(ENCODED))
 
+    def _predictor(self) -> tuple[list[Bins], Callable]:
+        """Each input's bins, and the `Tree.predict` of the whole forest."""
+        bins, listed, unit = json.loads(self.getOrDefault(self.forest))
+        trees = [Tree(*map(dict, parts)) for parts in listed]
+        return [Bins(*own) for own in bins], lambda column: sum(tree.predict(column) for tree in trees) * unit
+
 
 def fit_packed_trees(
     examples: DataFrame,

@@ -4,10 +4,11 @@ The rows, the settings and the seed decide a model. Cores, partitions and what e
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GBTRegressor
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import MAX_CONCURRENT_JOBS, map_concurrently
 from shelfcast.functions.numbers import total, unlog_scale, weighted_mean
+from shelfcast.models.binning import with_value_of_bins
 from shelfcast.models.boosting import PackedTreesModel, fit_packed_trees, learn_bins, split_sample
 from shelfcast.models.encoding import ENCODED, PART, PARTS, VECTOR, InputEncoding
+from shelfcast.models.histograms import INDICATORS, Bins
 from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.splits import in_training
 from shelfcast.scratch import checkpointed, temporary_table
@@ -53,13 +56,35 @@ class Forecaster:
         """Add the `prediction` of `y` to rows that are already encoded."""
         if self.model is None:
             return encoded.withColumn("prediction", F.lit(self.encoding.overall_mean))
-        stages = self.model.stages if isinstance(self.model, PipelineModel) else [self.model]
-        inputs = encoded if isinstance(stages[0], PackedTreesModel) else self.encoding.with_vector(encoded)
+        inputs = encoded if self._packed_trees() else self.encoding.with_vector(encoded)
         return self.model.transform(inputs).select(*encoded.columns, "prediction")
 
+    def with_prediction(self, rows: DataFrame) -> DataFrame:
+        """Add the `prediction` of `y` to series rows."""
+        if trees := self._packed_trees():
+            return trees.with_prediction(rows, self.encoding, self.name_tables)
+        return self.score(self.encode(rows)).select(*rows.columns, "prediction")
+
+    def with_unseen(self, rows: DataFrame) -> DataFrame:
+        """Add `n_unseen`: how many of a series row's inputs set no indicator, or null if the model has none."""
+        encoding = self.encoding
+        if not encoding.one_hot:
+            return rows.withColumn("n_unseen", F.lit(None).cast("int"))
+        bins = [Bins(INDICATORS, [encoding.sizes[name]] if name in encoding.sizes else []) for name in encoding.inputs]
+
+        def count(column: Callable[[int], np.ndarray]) -> np.ndarray:
+            return np.sum([column(at) for at in range(len(bins))], axis=0, dtype=np.int32)
+
+        counted = with_value_of_bins(rows, encoding, self.name_tables, bins, "n_unseen", count)
+        return counted.withColumn("n_unseen", F.col("n_unseen").cast("int"))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted`, the unclipped units."""
-        return self.score(self.encode(rows)).select(*rows.columns, unlog_scale(F.col("prediction")).alias("predicted"))
+        return self.with_prediction(rows).select(*rows.columns, unlog_scale(F.col("prediction")).alias("predicted"))
+
+    def _packed_trees(self) -> PackedTreesModel | None:
+        first = self.model.stages[0] if isinstance(self.model, PipelineModel) else self.model
+        return first if isinstance(first, PackedTreesModel) else None
 
 
 def fit_forecasters(features: FeatureTable, folds: Sequence[Fold], experiment: Experiment) -> list[Forecaster]:

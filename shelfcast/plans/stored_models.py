@@ -64,11 +64,11 @@ def _score(stored: StoredForecaster, features: FeatureTable, experiment: Experim
     forecaster, period = stored.load(features.name_tables), F.col("period")
     encoding, later = forecaster.encoding, features.series.where(period >= experiment.folds.holdout_start)
     predicted = clip(unlog_scale(F.col("prediction")), experiment.series.target_bounds)
-    return forecaster.score(forecaster.encode(later)).select(
+    return forecaster.with_prediction(forecaster.with_unseen(later)).select(
         *experiment.series.identity,
         period,
         F.lit(encoding.width).cast("bigint").alias("width"),
-        F.when(F.lit(encoding.one_hot), encoding.count_unseen()).alias("n_unseen"),
+        "n_unseen",
         F.when(period < experiment.calendar.forecast_period, actual_units()).alias("actual"),
         F.when(F.lit(forecaster.train_rows > 0), predicted).alias("predicted"),
     )

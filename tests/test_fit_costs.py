@@ -9,7 +9,7 @@ from shelfcast.models import boosting, encoding
 from shelfcast.models import forecaster as fitting
 from shelfcast.operators.features import FeatureTable
 from shelfcast.settings import Fold
-from tests.support import plan_of, stop_at_call
+from tests.support import assert_rows, plan_of, stop_at_call
 
 FOLD = Fold(1, "201401", "201404", "201405")
 FEW_TREES = Experiment(learner=BoostedTrees(trees=3, max_depth=3))
@@ -46,3 +46,15 @@ def test_levels_that_tasks_look_up_give_the_trees_of_joined_ones(features, monke
     monkeypatch.setattr(encoding, "TASK_LEVELS", 0)
     joined = fitting.fit_forecaster(features, FOLD, replace(FEW_TREES, encoding=kind)).model
     assert "_numbers" in plan_of(packed[1]) and held.getOrDefault("forest") == joined.getOrDefault("forest")
+
+
+@pytest.mark.parametrize("task_levels", [0, 100])
+def test_rows_are_scored_without_an_array_of_all_inputs(features, monkeypatch, task_levels):
+    monkeypatch.setattr(fitting, "LIGHT_FIT_CELLS", 0)
+    monkeypatch.setattr(encoding, "TASK_LEVELS", task_levels)
+    fitted = fitting.fit_forecaster(features, FOLD, replace(FEW_TREES, encoding="one_hot", all_categorical=True))
+    rows = features.holdout(FOLD)
+    expected = fitted.score(fitted.encode(rows)).select("id", fitted.encoding.count_unseen(), "prediction").collect()
+    with stop_at_call(encoding.InputEncoding, "transform"):
+        assert_rows(fitted.with_prediction(fitted.with_unseen(rows)).select("id", "n_unseen", "prediction"), expected)
+    assert {n_unseen for _, n_unseen, _ in expected} == {0, 1, 2, 3}
