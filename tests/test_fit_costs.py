@@ -1,6 +1,7 @@
 """Work that fitting and scoring avoid, without a change to any model or prediction."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
@@ -58,3 +59,14 @@ def test_rows_are_scored_without_an_array_of_all_inputs(features, monkeypatch, t
     with stop_at_call(encoding.InputEncoding, "transform"):
         assert_rows(fitted.with_prediction(fitted.with_unseen(rows)).select("id", "n_unseen", "prediction"), expected)
     assert {n_unseen for _, n_unseen, _ in expected} == {0, 1, 2, 3}
+
+
+def test_levels_are_counted_once_for_all_folds_and_each_sees_only_its_months(features):
+    folds = [FOLD, replace(FOLD, train_start="201402"), replace(FOLD, holdout_start="201403")]
+    stump = Experiment(learner=BoostedTrees(trees=1, max_depth=1))
+    with patch.object(encoding, "_long_form", wraps=encoding._long_form) as passes:
+        together = fitting.fit_forecasters(features, folds, stump)
+    assert passes.call_count == 1
+    for fold, fitted in zip(folds, together):
+        alone = fitting.fit_forecaster(features, fold, stump)
+        assert sorted(fitted.encoding.levels.collect()) == sorted(alone.encoding.levels.collect())
