@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from shelfcast import BoostedTrees, Experiment
-from shelfcast.models import boosting, encoding
+from shelfcast.models import binning, boosting, encoding, histograms
 from shelfcast.models import forecaster as fitting
 from shelfcast.operators.features import FeatureTable
 from shelfcast.settings import Fold
@@ -70,3 +70,15 @@ def test_levels_are_counted_once_for_all_folds_and_each_sees_only_its_months(fea
     for fold, fitted in zip(folds, together):
         alone = fitting.fit_forecaster(features, fold, stump)
         assert sorted(fitted.encoding.levels.collect()) == sorted(alone.encoding.levels.collect())
+
+
+def test_more_inputs_reach_a_task_in_no_more_columns(spark):
+    names = [f"input{at}" for at in range(12)]
+    rows = spark.range(9).selectExpr("1D AS y", *(f"(id + {at}) % 3 AS {name}" for at, name in enumerate(names)))
+    examples = rows.selectExpr("*", "1L AS weight", "0 AS part")
+    fitted = encoding.InputEncoding.fit(FeatureTable(rows), examples, [], "level_means", 1.0)
+    bins = [histograms.Bins(histograms.ORDERED, [1.5])] * 12
+    joined, columns, reader = binning.binning_columns(rows, fitted, [], bins)
+    found = reader.read([column.combine_chunks() for column in joined.select(*columns).toArrow().columns])
+    assert [own.tolist() for own in found] == [[(row + at) % 3 // 2 for row in range(9)] for at in range(12)]
+    assert len(columns) == 2
