@@ -5,15 +5,16 @@ from unittest.mock import patch
 
 import pytest
 
-from shelfcast import BoostedTrees, Experiment
-from shelfcast.models import binning, boosting, encoding, histograms
+from shelfcast import BoostedTrees, Experiment, FeatureSet
+from shelfcast.models import binning, boosting, encoding, histograms, variants
 from shelfcast.models import forecaster as fitting
 from shelfcast.operators.features import FeatureTable
-from shelfcast.settings import Fold
-from tests.support import assert_rows, plan_of, stop_at_call
+from shelfcast.settings import Fold, FoldPlan
+from tests.support import assert_rows, plan_of, sale, stop_at_call
 
 FOLD = Fold(1, "201401", "201404", "201405")
 FEW_TREES = Experiment(learner=BoostedTrees(trees=3, max_depth=3))
+STUMP = Experiment(folds=FoldPlan(count=1), features=FeatureSet((1,), text="none"), learner=BoostedTrees(1, 0.1, 1, 1))
 
 
 @pytest.fixture(scope="module")
@@ -63,12 +64,11 @@ def test_rows_are_scored_without_an_array_of_all_inputs(features, monkeypatch, t
 
 def test_levels_are_counted_once_for_all_folds_and_each_sees_only_its_months(features):
     folds = [FOLD, replace(FOLD, train_start="201402"), replace(FOLD, holdout_start="201403")]
-    stump = Experiment(learner=BoostedTrees(trees=1, max_depth=1))
     with patch.object(encoding, "_long_form", wraps=encoding._long_form) as passes:
-        together = fitting.fit_forecasters(features, folds, stump)
+        together = fitting.fit_forecasters(features, folds, STUMP)
     assert passes.call_count == 1
     for fold, fitted in zip(folds, together):
-        alone = fitting.fit_forecaster(features, fold, stump)
+        alone = fitting.fit_forecaster(features, fold, STUMP)
         assert sorted(fitted.encoding.levels.collect()) == sorted(alone.encoding.levels.collect())
 
 
@@ -82,3 +82,28 @@ def test_more_inputs_reach_a_task_in_no_more_columns(spark):
     found = reader.read([column.combine_chunks() for column in joined.select(*columns).toArrow().columns])
     assert [own.tolist() for own in found] == [[(row + at) % 3 // 2 for row in range(9)] for at in range(12)]
     assert len(columns) == 2
+
+
+@pytest.fixture
+def few_sales(make_data):
+    days = ("1.2.2013", "1.3.2014", "1.4.2014", "1.5.2015", "1.6.2015")
+    sales = [sale(day, 1, item, float(item + at)) for item in (1, 2) for at, day in enumerate(days)]
+    return make_data(daily_sales=sales, forecast_keys=[(0, 1, 1), (1, 1, 2)])
+
+
+@pytest.fixture
+def stored_examples(monkeypatch):
+    """The columns of each table of examples that is stored."""
+    stored, store = [], fitting.temporary_table
+    for module in (fitting, variants):
+        monkeypatch.setattr(module, "temporary_table", lambda rows: stored.append(rows.columns) or store(rows), False)
+    return stored
+
+
+def test_variants_with_the_same_series_inputs_store_their_examples_once(spark, few_sales, stored_examples):
+    other_lag = replace(STUMP, features=replace(STUMP.features, lags=(2,)))
+    experiments = {"stump": STUMP, "other_lag": other_lag, "other_seed": replace(STUMP, seed=1)}
+    found = variants.backtest_variants(spark, few_sales, experiments)
+    assert ["item_cnt_day_lag1" in columns for columns in stored_examples] == [True, False]
+    features, scores = found["stump"]
+    assert scores == found["other_seed"][1] == variants.run_backtest(features, STUMP.backtest_folds(), STUMP)
