@@ -8,6 +8,7 @@ import pytest
 from shelfcast import BoostedTrees, Experiment, FeatureSet
 from shelfcast.models import binning, boosting, encoding, histograms, variants
 from shelfcast.models import forecaster as fitting
+from shelfcast.models.trials import Trials
 from shelfcast.operators.features import FeatureTable
 from shelfcast.settings import Fold, FoldPlan
 from tests.support import assert_rows, plan_of, sale, stop_at_call
@@ -107,3 +108,10 @@ def test_variants_with_the_same_series_inputs_store_their_examples_once(spark, f
     assert ["item_cnt_day_lag1" in columns for columns in stored_examples] == [True, False]
     features, scores = found["stump"]
     assert scores == found["other_seed"][1] == variants.run_backtest(features, STUMP.backtest_folds(), STUMP)
+
+
+def test_trials_that_differ_in_their_first_month_share_examples(spark, few_sales, stored_examples, output_dir):
+    experiments = [replace(STUMP, folds=FoldPlan(start, count=1)) for start in ("201401", "201301")]
+    scores = Trials(spark, few_sales, output_dir, experiments).score_fold(experiments, 1)
+    assert len(stored_examples) == 1 and [score.train_rows for score in scores] == [2 * 17, 2 * 28]
+    assert scores[:1] == variants.backtest_variants(spark, few_sales, {"alone": experiments[0]})["alone"][1]
