@@ -13,6 +13,7 @@ from shelfcast.operators.panel import scale_panel
 from shelfcast.operators.prices import with_imputed_price
 from shelfcast.operators.series import lag_name, rolling_mean_name, with_lags, with_recency, with_rolling_means
 from shelfcast.operators.splits import in_holdout, in_training
+from shelfcast.scratch import materialize
 from shelfcast.settings import SCALED_NAMES, FeatureSet, Fold, Series
 
 ROW_KEY = ("id", "period")
@@ -74,11 +75,14 @@ class FeatureTable:
 
     Terms are most of the inputs, yet depend only on the shop or the category. Joining them last keeps them out of
     every shuffle and scratch table.
+
+    With `merged_examples`, the table serves one fold: `series` has only its holdout, and those stand for its training.
     """
 
     series: DataFrame
     name_tables: Sequence[DataFrame] = ()
     settings: FeatureSet = FeatureSet()
+    merged_examples: DataFrame | None = None
 
     @classmethod
     def of(cls, series: DataFrame, name_tables: Sequence[DataFrame], settings: FeatureSet) -> Self:
@@ -111,13 +115,31 @@ class FeatureTable:
         If `merged`, a month's rows with equal inputs become one, with their mean `y`. Squared error gives the same
         model either way, and the many idle series of a large panel all look alike.
         """
+        if self.merged_examples is not None:
+            if not merged:
+                raise ValueError("this table holds its training rows only merged")
+            return self.merged_examples.where(in_training(fold))
         needed = {"period", *self.inputs, *(table.columns[0] for table in self.name_tables)}
         columns = [column for column in self.series.columns if column in needed]
         rows = self.series.where(in_training(fold) & F.col("y").isNotNull())
         if not merged:
             return rows.select(*columns, "y", F.lit(1).cast("bigint").alias("weight"))
-        # Rounding keeps the order of summation from reaching the model.
-        return rows.groupBy(*columns).agg(F.round(F.avg("y"), 10).alias("y"), F.count("*").alias("weight"))
+        return _merged(rows, columns)
+
+    def reduced_to(self, fold: Fold) -> Self:
+        """The table with only the fold's merged examples and its holdout, stored from one pass over the series."""
+        columns, is_scored = self.examples(fold).drop("y", "weight").columns, in_holdout(fold)
+        rest = [column for column in self.series.columns if column not in columns]
+        rows = self.series.where(is_scored | in_training(fold) & F.col("y").isNotNull())
+        # A holdout row is grouped by all its columns, so it merges only with exact copies, which `weight` restores.
+        apart = {f"_own_{column}": F.when(is_scored, F.col(column)) for column in rest}
+        stored = materialize(_merged(rows.withColumns(apart), [*columns, *apart]))
+        holdout = stored.where(is_scored).withColumn("_copy", F.explode(F.sequence(F.lit(1), "weight"))).drop("y")
+        return replace(
+            self,
+            series=holdout.withColumnsRenamed(dict(zip(apart, rest))).select(*self.series.columns),
+            merged_examples=stored.where(~is_scored).select(*columns, "y", "weight"),
+        )
 
     def inputs_and_target(self, belongs: Column) -> dict[str, DataFrame]:
         """Some rows as two tables that share the `ROW_KEY`: the model's `inputs`, and its `target`."""
@@ -126,3 +148,8 @@ class FeatureTable:
             "inputs": self.wide().where(belongs).select(*ROW_KEY, *inputs),
             "target": self.series.where(belongs).select(*ROW_KEY, "y"),
         }
+
+
+def _merged(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # Rounding keeps the order of summation from reaching the model.
+    return rows.groupBy(*columns).agg(F.round(F.avg("y"), 10).alias("y"), F.count("*").alias("weight"))

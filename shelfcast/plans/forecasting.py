@@ -12,7 +12,7 @@ from shelfcast.operators.features import FeatureTable
 from shelfcast.scratch import output_folder
 from shelfcast.settings import Experiment
 from shelfcast.sources.forecasts import publish_forecast
-from shelfcast.sources.inputs import load_features
+from shelfcast.sources.inputs import load_features, load_fold_features
 from shelfcast.sources.store import publish
 
 
@@ -84,7 +84,7 @@ def full_grid_forecast(
     if not experiment.features.recency:
         raise ValueError("the sales history of a key is read from its recency, which the experiment leaves out")
     experiment, identity = replace(experiment, full_grid=True), list(experiment.series.identity)
-    features = load_features(spark, data_dir, experiment, [experiment.final_fold()])
+    features = load_fold_features(spark, data_dir, experiment, experiment.final_fold())
     forecast = _forecast(features, experiment, output_dir, experiment_name)
 
     months = F.col("months_since_sale")

@@ -14,7 +14,7 @@ from shelfcast.operators.sales import monthly_totals, rejected_sales, valid_sale
 from shelfcast.operators.terms import as_texts
 from shelfcast.operators.translation import entries_for, translate
 from shelfcast.scratch import materialize
-from shelfcast.settings import SERIES_KEY, Calendar, Experiment, Fold, Series
+from shelfcast.settings import SERIES_KEY, BoostedTrees, Calendar, Experiment, Fold, Series
 from shelfcast.sources.store import quarantine
 from shelfcast.sources.tables import has_table, read_table
 
@@ -123,6 +123,15 @@ def load_features(
     return FeatureTable.of(series, name_tables, experiment.features)
 
 
+def load_fold_features(spark: SparkSession, data_dir: str, experiment: Experiment, fold: Fold) -> FeatureTable:
+    """`load_features` for one fit. Boosted trees learn from merged rows, so theirs are never stored one by one."""
+    if not isinstance(experiment.learner, BoostedTrees):
+        return load_features(spark, data_dir, experiment, [fold])
+    series = load_series_features(spark, data_dir, experiment)
+    name_tables = load_name_tables(spark, data_dir, experiment.features.text)
+    return FeatureTable.of(series, name_tables, experiment.features).reduced_to(fold)
+
+
 def data_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A text that changes with any row of the tables that features are made from, but not with their order."""
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast import BoostedTrees, Experiment, FeatureSet
 from shelfcast.models import binning, boosting, encoding, histograms, variants
@@ -115,3 +116,13 @@ def test_trials_that_differ_in_their_first_month_share_examples(spark, few_sales
     scores = Trials(spark, few_sales, output_dir, experiments).score_fold(experiments, 1)
     assert len(stored_examples) == 1 and [score.train_rows for score in scores] == [2 * 17, 2 * 28]
     assert scores[:1] == variants.backtest_variants(spark, few_sales, {"alone": experiments[0]})["alone"][1]
+
+
+def test_a_table_for_one_fold_stores_merged_examples_and_every_holdout_row(spark, features):
+    copies = features.series.where("id < 40").withColumn("y", F.when(F.col("id") < 20, F.col("y")))
+    whole = replace(features, series=features.series.union(copies))
+    reduced = whole.reduced_to(FOLD)
+    assert_rows(reduced.examples(FOLD), examples := whole.examples(FOLD).collect())
+    assert_rows(reduced.holdout(FOLD), whole.holdout(FOLD).collect())
+    n_stored = spark.read.parquet(*reduced.series.inputFiles()).count()
+    assert n_stored == len(examples) + whole.holdout(FOLD).distinct().count() < 600
