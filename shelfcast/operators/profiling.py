@@ -33,6 +33,17 @@ def missing_values(rows: DataFrame) -> DataFrame:
     return _by_column(rows.agg(*_counts(rows)), rows.columns)
 
 
+def missing_values_when_joined(rows: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
+    """`missing_values` of the rows left-joined with each table on its first column. Only counts by key are joined."""
+    joined, columns = rows.groupBy(*{table.columns[0] for table in tables}).agg(*_counts(rows)), list(rows.columns)
+    present = [total(F.col("present")[at]) for at in range(len(columns))]
+    for table in tables:
+        key, *others = table.columns
+        joined, columns = joined.join(table, key, "left"), columns + others
+        present += [total(F.when(value.isNotNull(), F.col("n_rows"))) for value in _values(table)[1:]]
+    return _by_column(joined.agg(total("n_rows").alias("n_rows"), F.array(*present).alias("present")), columns)
+
+
 def matching_rows(rows: DataFrame, equals: Mapping[str, object]) -> DataFrame:
     """The rows that have all the given column values; `None` matches null."""
     for column, value in equals.items():
@@ -87,9 +98,12 @@ def _pool_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     return parts.withColumns(offsets).groupBy(*by).agg(total(n).alias("n_rows"), corr.alias("corr"))
 
 
+def _values(rows: DataFrame) -> list[Column]:
+    return [finite(F.col(name)) if kind in ("float", "double") else F.col(name) for name, kind in rows.dtypes]
+
+
 def _counts(rows: DataFrame) -> tuple[Column, Column]:
-    values = [finite(F.col(name)) if kind in ("float", "double") else F.col(name) for name, kind in rows.dtypes]
-    return F.count("*").alias("n_rows"), F.array(*map(F.count, values)).alias("present")
+    return F.count("*").alias("n_rows"), F.array(*map(F.count, _values(rows))).alias("present")
 
 
 def _by_column(counted: DataFrame, columns: list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from shelfcast.models import binning, boosting, encoding, histograms, variants
 from shelfcast.models import forecaster as fitting
 from shelfcast.models.trials import Trials
 from shelfcast.operators.features import FeatureTable
+from shelfcast.operators.profiling import missing_values, missing_values_when_joined
 from shelfcast.settings import Fold, FoldPlan
 from tests.support import assert_rows, plan_of, sale, stop_at_call
 
@@ -126,3 +127,10 @@ def test_a_table_for_one_fold_stores_merged_examples_and_every_holdout_row(spark
     assert_rows(reduced.holdout(FOLD), whole.holdout(FOLD).collect())
     n_stored = spark.read.parquet(*reduced.series.inputFiles()).count()
     assert n_stored == len(examples) + whole.holdout(FOLD).distinct().count() < 600
+
+
+@pytest.mark.parametrize("kept", ["true", "false"])
+def test_gaps_counted_by_name_equal_those_of_the_wide_rows(features, kept):
+    names = [features.name_tables[0].selectExpr("*", "if(shop_id = 3, double('NaN'), nullif(mall, 1)) AS share")]
+    table = FeatureTable(features.series.where(kept), names)
+    assert_rows(missing_values_when_joined(table.series, names), missing_values(table.wide()).collect())
