@@ -35,7 +35,9 @@ class PanelStore:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._sums = StoredTable(spark, files.join(output_dir, "panel_sums"), _SUMS_SCHEMA)
-        self._panel = StoredTable(spark, files.join(output_dir, "panel"), _PANEL_SCHEMA, key=["id", "slot"])
+        self._panel = StoredTable(
+            spark, files.join(output_dir, "panel"), _PANEL_SCHEMA, key=["id", "slot"], distinct_keys=True
+        )
 
     def is_started(self) -> bool:
         """Whether a first panel has been stored."""
@@ -69,10 +71,12 @@ class PanelStore:
 
         is_open = (loaded == last_day) | loaded.isNull()
         tagged = recent.where(is_open | (loaded < last_day)).withColumn("open_day", F.when(is_open, last_day))
-        negated = {name: -F.col(name) for name in ("units", "price_sum", "n_prices", "n_rows")}
-        taken_back = self._sums.read().where(F.col("open_day") == open_day).withColumns(negated).drop("delivery")
-        changes = _monthly_sums(tagged, calendar).unionByName(taken_back).groupBy(*_SERIES_MONTH, "open_day")
-        net = changes.agg(*(F.sum(name).alias(name) for name in negated))
+        net = _monthly_sums(tagged, calendar)
+        if begun:
+            negated = {name: -F.col(name) for name in ("units", "price_sum", "n_prices", "n_rows")}
+            taken_back = self._sums.read().where(F.col("open_day") == open_day).withColumns(negated).drop("delivery")
+            changes = net.unionByName(taken_back).groupBy(*_SERIES_MONTH, "open_day")
+            net = changes.agg(*(F.sum(name).alias(name) for name in negated))
         self._sums.upsert(net.withColumn("delivery", F.lit(delivery)), delivery)
         self._apply(delivery, universe, calendar)
         return delivery

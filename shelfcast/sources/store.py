@@ -97,13 +97,15 @@ class Versions:
 class StoredTable(Versions):
     """A Parquet table that can be replaced, appended to or, if it has a `key`, upserted into.
 
-    Several jobs may start and upsert into a `shared` table at once. Any other expects one writer at a time.
+    Several jobs may start and upsert into a `shared` table at once. Any other expects one writer at a time. If a write
+    is expected to have `distinct_keys`, reading does not gather them first; the rows are the same either way.
     """
 
     schema: StructType | str | None = None
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     shared: bool = False
+    distinct_keys: bool = False
 
     def replace(self, rows: DataFrame, name: str | None = None) -> None:
         """Make `rows` the whole table."""
@@ -137,7 +139,8 @@ class StoredTable(Versions):
         deltas = stack(part.withColumn("_write", F.lit(number)) for number, part in enumerate(parts[1:]))
         newest = deltas.groupBy(*key).agg(F.max("_write").alias("_write"))
         changed = deltas if len(parts) == 2 else deltas.join(newest, [*key, "_write"], "left_semi")
-        return base.join(newest, key, "left_anti").unionByName(changed.drop("_write")).select(*base.columns)
+        replaced = deltas.select(*key) if self.distinct_keys else newest
+        return base.join(replaced, key, "left_anti").unionByName(changed.drop("_write")).select(*base.columns)
 
     def _turn(self) -> AbstractContextManager:
         """Without turns, a full write could supersede a change that it has not seen."""

@@ -78,3 +78,11 @@ def test_rows_are_not_sorted_into_a_few_folders(untuned, sales_data, output_dir,
     monkeypatch.setattr(StoredTable, "replace", counted)
     job(untuned, sales_data, output_dir)
     assert min(spare_writers) > 0
+
+
+def test_a_refresh_sums_the_history_once_and_does_not_gather_the_changed_keys(untuned, sales_data, monkeypatch):
+    plans, upsert = [], StoredTable.upsert
+    monkeypatch.setattr(StoredTable, "upsert", lambda *args: plans.append(plan_of(args[1])) or upsert(*args))
+    panel = panels.panel_month_refresh(untuned, sales_data)
+    assert plans[0].count("Exchange hashpartitioning") == 1
+    assert "Aggregate" not in plan_of(panel) and panel.count() == 40 * 22
